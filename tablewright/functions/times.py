@@ -1,0 +1,39 @@
+"""Times as magnitudes, and the time format of feed posts."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tablewright.functions.names import ColumnOrName, column
+
+MICROSECONDS_PER_DAY = 86_400e6
+
+# Posts write their time like 'Tue Mar 06 09:05:01 +0200 2018'. Spark cannot parse a weekday, so the
+# pattern checks the whole shape and captures the rest.
+POST_TIME_SHAPE = (
+    r"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
+    r"([A-Z][a-z]{2} [0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-][0-9]{4} [0-9]{4})\z"
+)
+POST_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
+
+
+def days_before(time: ColumnOrName, as_of: datetime) -> Column:
+    """Fractional days from a date or time to ``as_of``: positive for the past, negative for the future."""
+    elapsed = F.lit(as_of.isoformat()).cast("timestamp_ntz") - column(time).cast("timestamp_ntz")
+    microseconds = (elapsed.cast("decimal(18, 6)") * 1_000_000).cast("long")
+    return microseconds / MICROSECONDS_PER_DAY
+
+
+def parse_post_instant(text: ColumnOrName) -> Column:
+    """A post's time as a ``timestamp``; null unless it is a real time. The weekday need not fit the date."""
+    dated = F.nullif(F.regexp_extract(column(text), POST_TIME_SHAPE, 1), F.lit(""))
+    return F.try_to_timestamp(dated, F.lit(POST_TIME_FORMAT))
+
+
+def parse_post_time(text: ColumnOrName) -> Column:
+    """:func:`parse_post_instant` as a ``timestamp_ntz`` that shows UTC."""
+    seconds = F.unix_seconds(parse_post_instant(text))
+    return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))

@@ -1,0 +1,48 @@
+"""Feature vectors and per-class score lists, both held as ``array<double>``."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tablewright.functions.names import ColumnOrName, column
+
+
+def is_complete(vector: ColumnOrName, size: int) -> Column:
+    """Whether the list holds exactly ``size`` finite numbers; never null."""
+    vector = column(vector)
+    # array_contains gives null, not false, if the list holds a null. NaN sorts above infinity.
+    all_finite = ~F.array_contains(vector, -math.inf) & (F.array_max(vector) < math.inf)
+    return F.coalesce((F.size(vector) == size) & all_finite, F.lit(False))
+
+
+def complete_or_null(vector: ColumnOrName, size: int) -> Column:
+    """The list if it holds exactly ``size`` finite numbers, else null."""
+    return F.when(is_complete(vector, size), column(vector))
+
+
+def class_index(label: ColumnOrName, classes: Sequence) -> Column:
+    """The label's position among the classes, from 0; null if it is none of them."""
+    return (F.nullifzero(F.array_position(F.lit(list(classes)), column(label))) - 1).cast("int")
+
+
+def class_at(index: ColumnOrName, classes: Sequence) -> Column:
+    """The class at a position from 0; the inverse of :func:`class_index`."""
+    return F.get(F.lit(list(classes)), column(index))
+
+
+def top_class(scores: ColumnOrName, classes: Sequence) -> Column:
+    """The class with the highest score, ties to the earliest."""
+    scores = column(scores)
+    return class_at((F.array_position(scores, F.array_max(scores)) - 1).cast("int"), classes)
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value as a one-row generator, for use as a whole output column.
+
+    Spark copies an expression into every later filter that refers to it, but never copies a generator.
+    """
+    return F.explode(F.array(value))

@@ -1,0 +1,89 @@
+"""Moving feature vectors between Spark and NumPy, a whole Arrow batch at a time."""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.vectors import complete_or_null, evaluated_once
+from tablewright.runtime import cached, task_count
+
+BLOCK_BYTES = 16 << 20
+MERGE_FAN_IN = 32
+
+Block = tuple[np.ndarray, ...]
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The non-null vectors, which all have this width, as the rows of a matrix."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy().reshape(-1, width)
+
+
+def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListArray:
+    """The rows of a matrix as lists, with a null inserted wherever ``present`` is false."""
+    present = np.ones(len(matrix), bool) if present is None else present
+    offsets = np.append(0, np.cumsum(present) * matrix.shape[1]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~present))
+
+
+def map_vectors(vectors: Column | str, width: int, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Apply a matrix-to-matrix function to the complete vectors of a column; any other gives null."""
+
+    @F.arrow_udf("array<double>")
+    def apply(batch: pa.Array) -> pa.Array:
+        return to_lists(function(to_matrix(batch, width)), batch.is_valid().to_numpy(zero_copy_only=False))
+
+    return evaluated_once(apply(complete_or_null(vectors, width).cast("array<double>")))
+
+
+def _as_row(value: object) -> pa.RecordBatch:
+    return pa.record_batch({"block": [pickle.dumps(value, protocol=5)]})
+
+
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator:
+    """The blocks in the batches of a :func:`packed` table."""
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch.column("block"))
+
+
+@contextmanager
+def packed(rows: DataFrame, to_arrays: Callable[[pa.RecordBatch], Block]) -> Iterator[DataFrame]:
+    """Cache rows as blocks of NumPy arrays, so that an iterative fit converts them once rather than per pass.
+
+    The cache spills to disk, and a lost block is rebuilt from its lineage.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            parts.append(to_arrays(batch))
+            size += sum(array.nbytes for array in parts[-1])
+            if size >= BLOCK_BYTES:
+                yield _as_row(tuple(map(np.concatenate, zip(*parts))))
+                parts, size = [], 0
+        if parts:
+            yield _as_row(tuple(map(np.concatenate, zip(*parts))))
+
+    with cached(rows.mapInArrow(pack, "block binary")) as blocks:
+        # Every task returns a partial result per pass, so their number follows the cluster, not the data.
+        yield blocks.coalesce(task_count(rows.sparkSession))
+
+
+def sum_over_blocks(blocks: DataFrame, function: Callable[[Block], np.ndarray]) -> np.ndarray:
+    """Add up a fixed-size array over all blocks. On a large cluster, the partial sums merge in a tree."""
+
+    def total(values: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        yield _as_row(sum(values))
+
+    partials = blocks.mapInArrow(lambda batches: total(map(function, unpack(batches))), blocks.schema)
+    if task_count(blocks.sparkSession) > MERGE_FAN_IN:
+        grouped = partials.withColumn("task", F.spark_partition_id()).repartition(MERGE_FAN_IN, "task")
+        partials = grouped.mapInArrow(lambda batches: total(unpack(batches)), blocks.schema)
+    return sum(unpack(partials.toArrow().to_batches()))

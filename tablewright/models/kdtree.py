@@ -1,0 +1,142 @@
+"""The k-d tree that cuts feature space into Spark partitions, and that searches inside one of them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+LEAF_POINTS = 192
+MAX_DISTANCES_AT_ONCE = 1 << 20
+# Rounding allowance of the fast distance formula, relative to the squared norms involved.
+ROUNDING = 1e-12
+
+
+@dataclass(frozen=True)
+class KdTree:
+    """Per node: its box, and either a split, whose children are ``left`` and ``left + 1``, or its points."""
+
+    axis: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    members: dict[int, np.ndarray]
+
+    @classmethod
+    def build(cls, points: np.ndarray, leaf_size: int, min_size: int, tight: bool) -> KdTree:
+        """Split at medians. ``tight`` boxes enclose just these points; the others tile all of space."""
+        everywhere = np.full(points.shape[1], np.inf)
+        nodes, splits, members = [(np.arange(len(points)), -everywhere, everywhere)], [], {}
+        for node, (inside, low, high) in enumerate(nodes):
+            own = points[inside]
+            least, greatest = own.min(axis=0), own.max(axis=0)
+            axis, cut = _median_split(own, greatest - least, min_size) if len(own) > leaf_size else (-1, 0.0)
+            splits.append((axis, cut, len(nodes), *((least, greatest) if tight else (low, high))))
+            if axis < 0:
+                members[node] = inside
+                continue
+            goes_left, at_axis = own[:, axis] <= cut, np.arange(len(low)) == axis
+            nodes.append((inside[goes_left], low, np.where(at_axis, cut, high)))
+            nodes.append((inside[~goes_left], np.where(at_axis, cut, low), high))
+        return cls(*map(np.array, zip(*splits)), members if tight else {})
+
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        """The leaf that each point falls in."""
+        node, moving = np.zeros(len(points), np.int32), np.arange(len(points))
+        while len(moving := moving[self.axis[node[moving]] >= 0]):
+            at = node[moving]
+            node[moving] = self.left[at] + (points[moving, self.axis[at]] > self.cut[at])
+        return node
+
+    def reach(self, points: np.ndarray, radius: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the points that come within their radius of its box."""
+        limit = radius**2 * (1 + ROUNDING)
+        pending = [(0, np.arange(len(points)), points)]
+        while pending:
+            node, near, where = pending.pop()
+            gap = where - np.minimum(np.maximum(where, self.low[node]), self.high[node])
+            close = np.einsum("ij,ij->i", gap, gap) <= limit[near]
+            near = near[close]
+            if len(near) and self.axis[node] < 0:
+                yield node, near
+            elif len(near):
+                where = where[close]
+                pending += [(child, near, where) for child in (self.left[node], self.left[node] + 1)]
+
+
+def _median_split(points: np.ndarray, extent: np.ndarray, min_size: int) -> tuple[int, float]:
+    """The widest axis that ties allow to cut with ``min_size`` points on either side, and the cut."""
+    size = len(points)
+    for axis in np.argsort(-extent).tolist():
+        values = points[:, axis]
+        median = np.partition(values, size // 2)[size // 2]
+        options = [(np.count_nonzero(values <= cut), cut) for cut in (np.nextafter(median, -np.inf), median)]
+        below, cut = min(options, key=lambda option: abs(2 * option[0] - size))
+        if min(below, size - below) >= min_size:
+            return axis, cut
+    return -1, 0.0
+
+
+class PointIndex:
+    """Finds the k nearest of some points, which are given in the order that breaks ties."""
+
+    def __init__(self, points: np.ndarray, k: int) -> None:
+        self.points, self.k = points, k
+        self.tree = KdTree.build(points, max(LEAF_POINTS, 12 * k), k, tight=True)
+        self.leaves = {}
+        for leaf, members in self.tree.members.items():
+            center = points[members].mean(axis=0)
+            local = points[members] - center
+            self.leaves[leaf] = center, np.vstack([-2 * local.T, np.einsum("ij,ij->i", local, local)])
+
+    def _screen(self, leaf: int, queries: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """In chunks: the rows, their squared distances to a leaf's points less ``own``, ``own``, the error."""
+        center, terms = self.leaves[leaf]
+        step = max(1, MAX_DISTANCES_AT_ONCE // terms.shape[1])
+        for chunk in (rows[start : start + step] for start in range(0, len(rows), step)):
+            local = np.ones((len(chunk), len(terms)))
+            offset = np.subtract(queries[chunk], center, out=local[:, :-1])
+            own = np.einsum("ij,ij->i", offset, offset)
+            yield chunk, local @ terms, own, ROUNDING * (own + terms[-1].max())
+
+    def _radius_at_home(self, queries: np.ndarray) -> np.ndarray:
+        """An upper bound on the distance to the k-th neighbour, from the query's own leaf."""
+        squared = np.full(len(queries), np.inf)
+        if len(self.points) >= self.k:
+            home = self.tree.locate(queries)
+            order = np.argsort(home)
+            leaves, starts = np.unique(home[order], return_index=True)
+            for leaf, rows in zip(leaves.tolist(), np.split(order, starts[1:])):
+                for chunk, partial, own, error in self._screen(leaf, queries, rows):
+                    squared[chunk] = np.partition(partial, self.k - 1, axis=1)[:, self.k - 1] + own + error
+        return np.sqrt(np.maximum(squared, 0))
+
+    def search(self, queries: np.ndarray, radius: np.ndarray | None, slack: float) -> tuple[np.ndarray, ...]:
+        """Query position, point position and distance of up to k neighbours per query, nearest first.
+
+        A matrix product shortlists the points within the radius, and only those are measured exactly.
+        """
+        radius = self._radius_at_home(queries) if radius is None else radius
+        pairs = [np.empty(0, np.int64)]
+        for leaf, rows in self.tree.reach(queries, self._reach(queries, radius, slack)):
+            for chunk, partial, own, error in self._screen(leaf, queries, rows):
+                hits = np.flatnonzero(partial <= (radius[chunk] ** 2 - own + error)[:, None])
+                row, member = np.divmod(hits, partial.shape[1])
+                pairs.append(chunk[row] * len(self.points) + self.tree.members[leaf][member])
+        owner, found = np.divmod(np.sort(np.concatenate(pairs)), len(self.points))
+        offset = queries[owner] - self.points[found]
+        distance = np.sqrt(np.einsum("ij,ij->i", offset, offset))
+        # Complex numbers sort by real and then imaginary part; a stable sort leaves ties in point order.
+        order = np.argsort(owner + 1j * np.minimum(distance, np.finfo(float).max), kind="stable")
+        nearest = order[np.arange(len(owner)) - np.searchsorted(owner, owner) < self.k]
+        return owner[nearest], found[nearest], distance[nearest]
+
+    def _reach(self, queries: np.ndarray, radius: np.ndarray, slack: float) -> np.ndarray:
+        """How far to look for leaves: the radius less the slack, but always as far as the home leaf."""
+        if not slack:
+            return radius
+        home = self.tree.locate(queries)
+        gap = np.linalg.norm(queries - np.clip(queries, self.tree.low[home], self.tree.high[home]), axis=1)
+        return np.maximum(radius / (1 + slack), np.minimum(gap, radius))

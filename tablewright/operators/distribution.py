@@ -1,0 +1,44 @@
+"""Empirical cumulative distributions."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.names import columns
+from tablewright.functions.numeric import finite, is_finite
+from tablewright.operators.ranking import rank_rows
+
+
+def ecdf(df: DataFrame, name: str, id_col: str) -> DataFrame:
+    """Every finite value with its id, its ``place`` from 1 to n and its ``height``, place / n.
+
+    Equal values get different heights, in order of their ids.
+    """
+    ranked = rank_rows(df.select(columns([id_col, name])).where(is_finite(name)), [name, id_col], name="place")
+    return ranked.rows.withColumn("height", F.col("place") / ranked.sizes.get((), 1))
+
+
+def ecdf_summary(df: DataFrame, names: Sequence[str], points: int = 100, rank_error: float = 1e-4) -> DataFrame:
+    """Each column's distribution as a short curve, from one pass of a quantile sketch.
+
+    ``x`` is a value of the column whose rank lies within ``rank_error * n_values`` of the share
+    ``point / points``; the last is the maximum. A column without finite values gives no rows.
+    """
+    shares = F.expr(f"array({', '.join(f'{point}D / {points}' for point in range(1, points + 1))})")
+
+    def curve(name: str) -> F.Column:
+        value = finite(name)
+        inner = F.slice(F.percentile_approx(value, shares, math.ceil(1 / rank_error)), 1, points - 1)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(value).alias("n_values"),
+            F.array_append(inner, F.max(value)).alias("curve"),
+        )
+
+    curves = df.agg(F.array(*map(curve, names)).alias("curves")).select(F.inline("curves"))
+    steps = curves.select("column_name", "n_values", F.posexplode("curve").alias("position", "x"))
+    return steps.selectExpr("column_name", "position + 1 AS point", "n_values", "x")

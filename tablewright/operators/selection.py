@@ -1,0 +1,142 @@
+"""Exact order statistics without sorting the table.
+
+A histogram shows which range of values holds each wanted rank, and further histograms inside those
+ranges narrow them until each holds one value. Only counts are shuffled, so ties and hot groups cost
+nothing. Two scans are usual, and a trillion rows take about four.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from fractions import Fraction
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tablewright.functions.names import ColumnOrName, column, columns
+from tablewright.functions.numeric import is_finite
+from tablewright.runtime import collect_bounded, small_frame
+
+BANDS_PER_LOG_UNIT = 64
+SLOTS_PER_RANGE = 4096
+MAX_HISTOGRAM_CELLS = 4_000_000
+
+Group = tuple
+
+
+class ValueRange(NamedTuple):
+    """The ``count`` values from ``low`` to ``high`` in one band, above ``below`` others of their group."""
+
+    band: int
+    low: float
+    high: float
+    below: int
+    count: int
+
+
+@dataclass(frozen=True)
+class OrderStatistics:
+    """Each group's number of finite values, and the run of equal values at each wanted rank."""
+
+    sizes: dict[Group, int]
+    runs: dict[tuple[Group, int], ValueRange]
+
+    def value(self, group: Group, rank: int) -> float:
+        """The value at a rank from 0."""
+        return self.runs[group, rank].low
+
+
+def order_statistics(
+    df: DataFrame,
+    value: ColumnOrName,
+    ranks: Callable[[dict[Group, int]], dict[Group, Iterable[int]]],
+    by: Sequence[str] = (),
+) -> OrderStatistics:
+    """Find the values at exact ranks among the finite values of a numeric column, per group.
+
+    ``ranks`` receives the group sizes and returns each group's wanted ranks, counted from 0. A group
+    is the tuple of its ``by`` values.
+    """
+    keys = [f"key{number}" for number in range(len(by))]
+    values = df.select(*columns(by), column(value)).toDF(*keys, "value").where(is_finite("value"))
+    if not values.dtypes[-1][1].endswith("int"):
+        values = values.withColumn("value", F.col("value").cast("double"))
+    band = F.expr(f"floor(signum(value) * log1p(abs(double(value))) * {BANDS_PER_LOG_UNIT})")
+    values = values.withColumn("band", band)
+
+    cells = _histogram(values, keys)
+    sizes = {group: int(histogram["count"].sum()) for group, histogram in cells.items()}
+    runs = {
+        (group, rank): _range_holding(rank, cells[group], 0)
+        for group, wanted in ranks(sizes).items()
+        for rank in wanted
+    }
+    while wide := list({(group, run) for (group, _), run in runs.items() if run.low != run.high}):
+        cells = _narrow(values, keys, wide)
+        inside = {item: cells[(number,)] for number, item in enumerate(wide)}
+        for (group, rank), run in runs.items():
+            if (group, run) in inside:
+                runs[group, rank] = _range_holding(rank, inside[group, run], run.below)
+    return OrderStatistics(sizes, runs)
+
+
+def exact_quantiles(
+    df: DataFrame, value: ColumnOrName, shares: Sequence[Fraction | float], by: Sequence[str] = ()
+) -> dict[Group, list[float]]:
+    """Per group, the value at position ``(n - 1) * share``, interpolated linearly between its neighbours."""
+
+    def positions(size: int) -> list[tuple[int, Fraction]]:
+        return [divmod((size - 1) * Fraction(str(share)), 1) for share in shares]
+
+    def neighbours(sizes: dict[Group, int]) -> dict[Group, set[int]]:
+        return {
+            group: {rank + step for rank, rest in positions(size) for step in (0, bool(rest))}
+            for group, size in sizes.items()
+        }
+
+    found = order_statistics(df, value, neighbours, by)
+
+    def interpolate(group: Group, rank: int, rest: Fraction) -> float:
+        low, high = found.value(group, rank), found.value(group, rank + bool(rest))
+        return low + (high - low) * float(rest)
+
+    return {group: [interpolate(group, *at) for at in positions(size)] for group, size in found.sizes.items()}
+
+
+def _histogram(values: DataFrame, keys: list[str], *slot: F.Column) -> dict[Group, dict[str, np.ndarray]]:
+    """Per group, the band, count, least and greatest value of every occupied cell, in ascending order."""
+    cells = values.groupBy(*keys, "band", *slot).agg(
+        F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    table: pa.Table = collect_bounded(cells, "groups to rank", MAX_HISTOGRAM_CELLS).sort_by("low")
+    members = defaultdict(list)
+    for row, *group in zip(range(table.num_rows), *(table[key].to_pylist() for key in keys)):
+        members[tuple(group)].append(row)
+    fields = {name: table[name].to_numpy() for name in ("band", "low", "high", "count")}
+    return {group: {name: array[rows] for name, array in fields.items()} for group, rows in members.items()}
+
+
+def _narrow(values: DataFrame, keys: list[str], wide: list[tuple[Group, ValueRange]]) -> dict:
+    """A histogram inside each of the ranges, keyed by the range's position in the list."""
+    value_type = values.schema["value"].dataType
+    schema = StructType([values.schema[name] for name in (*keys, "band")])
+    schema = schema.add("first", value_type).add("last", value_type).add("range_no", "integer")
+    rows = [(*group, run.band, run.low, run.high, number) for number, (group, run) in enumerate(wide)]
+    ranges = small_frame(values.sparkSession, rows, schema)
+    inside = values.join(F.broadcast(ranges), [values[name].eqNullSafe(ranges[name]) for name in (*keys, "band")])
+    inside = inside.where("value BETWEEN first AND last").drop(ranges["band"])
+    slots = max(2, min(SLOTS_PER_RANGE, MAX_HISTOGRAM_CELLS // len(wide) - 1))
+    return _histogram(inside, ["range_no"], F.expr(f"floor((value - first) / (last - first) * {slots}) AS slot"))
+
+
+def _range_holding(rank: int, cells: dict[str, np.ndarray], below: int) -> ValueRange:
+    ends = below + np.cumsum(cells["count"])
+    at = np.searchsorted(ends, rank, side="right")
+    cell = {name: array[at].item() for name, array in cells.items()}
+    return ValueRange(below=int(ends[at]) - cell["count"], **cell)

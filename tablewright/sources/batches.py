@@ -1,0 +1,54 @@
+"""Loading a large result in batches that commit one by one, so that a stopped load can be finished."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.names import column, columns, quote
+from tablewright.functions.numeric import sum_sql
+from tablewright.runtime import concurrently
+from tablewright.sources.tables import append_missing, create_table, insert_rows, read_table
+from tablewright.sources.workspace import fresh_folder, unique_name
+
+log = logging.getLogger(__name__)
+
+
+def batch_bounds(df: DataFrame, id_col: str, n_batches: int) -> list[int]:
+    """The last whole-number id of every batch but the final one, for batches of about equal size."""
+    if n_batches < 2:
+        return []
+    shares = [step / n_batches for step in range(1, n_batches)]
+    return sorted(set(df.agg(F.percentile_approx(column(id_col), shares, 100)).first()[0] or []))
+
+
+def append_in_batches(
+    df: DataFrame, id_col: str, bounds: Sequence[int], tables: Mapping[str, Sequence[str]]
+) -> list[DataFrame]:
+    """Append ``df``, in batches of consecutive ids, to Parquet tables given by their folder and columns.
+
+    ``df`` is evaluated once, into a staging folder partitioned by batch. Running again after a stop, even
+    with other bounds, adds only the rows that are missing. Returns the stored tables.
+    """
+    spark, staging = df.sparkSession, fresh_folder(df.sparkSession, "batches")
+    numbered = df.withColumn("_batch", F.expr(sum_sql([f"int({quote(id_col)} > {b}L)" for b in bounds] or ["0"])))
+    numbered.write.partitionBy("_batch").parquet(staging)
+    staged = spark.read.schema(numbered.schema).parquet(staging)
+
+    def load(folder: str, names: Sequence[str]) -> DataFrame:
+        table = unique_name("batched")
+        resumed = create_table(spark, table, df.select(columns(names)).schema, folder)
+        for batch in range(len(bounds) + 1):
+            rows = staged.where(F.col("_batch") == batch).select(columns(names))
+            if resumed:
+                append_missing(rows, table, id_col)
+            else:
+                insert_rows(rows, table)
+            log.info("Stored batch %d of %d in %s", batch + 1, len(bounds) + 1, folder)
+        return read_table(spark, table)
+
+    return concurrently(spark, *[partial(load, *table) for table in tables.items()])

@@ -1,0 +1,34 @@
+"""A data folder that holds each table as ``<name>.parquet``, either one file or a folder of files."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewright.runtime import core_count, leaves_cores_idle
+
+
+def read_parquet(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the data folder."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_parquet(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """One table of the data folder as a stream; files added to it later arrive as new batches."""
+    stored = read_parquet(spark, data_dir, name)
+    reader = spark.readStream.schema(stored.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # The file source refuses the path of a single file, but accepts a glob that matches only that file.
+    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
+    stream = reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return stream.repartition(core_count(spark)) if leaves_cores_idle(stored) else stream
+
+
+def write_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as stored. An existing path is an error, never replaced."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
