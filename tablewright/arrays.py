@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from tablewright.functions.vectors import complete_or_null, evaluated_once
-from tablewright.runtime import cached, task_count
+from tablewright.runtime import MAX_SUMMARY_ROWS, cached, core_count, spread, task_count
 
 BLOCK_BYTES = 16 << 20
 MERGE_FAN_IN = 32
+BLOCKS = StructType().add("block", BinaryType())
 
 Block = tuple[np.ndarray, ...]
+Summary = tuple[np.ndarray | float, ...]
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -34,7 +38,7 @@ def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListAr
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~present))
 
 
-def map_vectors(vectors: Column | str, width: int, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+def map_vectors(vectors: str, width: int, function: Callable[[np.ndarray], np.ndarray]) -> Column:
     """Apply a matrix-to-matrix function to the complete vectors of a column; any other gives null."""
 
     @F.arrow_udf("array<double>")
@@ -54,10 +58,11 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator:
 
 
 @contextmanager
-def packed(rows: DataFrame, to_arrays: Callable[[pa.RecordBatch], Block]) -> Iterator[DataFrame]:
+def packed(rows: DataFrame, to_arrays: Callable[[pa.RecordBatch], Block], tasks: float) -> Iterator[DataFrame]:
     """Cache rows as blocks of NumPy arrays, so that an iterative fit converts them once rather than per pass.
 
-    The cache spills to disk, and a lost block is rebuilt from its lineage.
+    ``tasks`` is how many tasks one pass has work for. The cache spills to disk, and a lost block is
+    rebuilt from its lineage.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,19 +76,41 @@ def packed(rows: DataFrame, to_arrays: Callable[[pa.RecordBatch], Block]) -> Ite
         if parts:
             yield _as_row(tuple(map(np.concatenate, zip(*parts))))
 
-    with cached(rows.mapInArrow(pack, "block binary")) as blocks:
+    with cached(spread(rows, tasks).mapInArrow(pack, BLOCKS)) as blocks:
         # Every task returns a partial result per pass, so their number follows the cluster, not the data.
-        yield blocks.coalesce(task_count(rows.sparkSession))
+        yield blocks.coalesce(math.ceil(min(tasks, task_count(rows.sparkSession))))
 
 
-def sum_over_blocks(blocks: DataFrame, function: Callable[[Block], np.ndarray]) -> np.ndarray:
-    """Add up a fixed-size array over all blocks. On a large cluster, the partial sums merge in a tree."""
+def _add_parts(a: Summary, b: Summary) -> Summary:
+    return tuple(mine + theirs for mine, theirs in zip(a, b))
 
-    def total(values: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        yield _as_row(sum(values))
 
-    partials = blocks.mapInArrow(lambda batches: total(map(function, unpack(batches))), blocks.schema)
-    if task_count(blocks.sparkSession) > MERGE_FAN_IN:
+def sum_over_batches(
+    df: DataFrame,
+    function: Callable[[pa.RecordBatch], Iterable[tuple[Hashable, Summary]]],
+    add: Callable[[Summary, Summary], Summary] = _add_parts,
+) -> dict[Hashable, Summary]:
+    """Add up, under a few keys, the tuples of numbers and arrays that ``function`` yields for every batch.
+
+    Each task returns one total. On a large cluster, these merge in a tree before they are collected.
+    """
+
+    def add_up(items: Iterable[tuple[Hashable, Summary]]) -> dict:
+        totals = {}
+        for key, value in items:
+            totals[key] = tuple(add(totals[key], value) if key in totals else value)
+            if len(totals) > MAX_SUMMARY_ROWS:
+                raise ValueError(f"Too many groups: at most {MAX_SUMMARY_ROWS:,} are supported")
+        return totals
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _as_row(add_up(item for batch in batches for item in function(batch)))
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> dict:
+        return add_up(item for totals in unpack(batches) for item in totals.items())
+
+    partials = df.mapInArrow(summarise, BLOCKS)
+    if core_count(df.sparkSession) > MERGE_FAN_IN:
         grouped = partials.withColumn("task", F.spark_partition_id()).repartition(MERGE_FAN_IN, "task")
-        partials = grouped.mapInArrow(lambda batches: total(unpack(batches)), blocks.schema)
-    return sum(unpack(partials.toArrow().to_batches()))
+        partials = grouped.mapInArrow(lambda batches: [_as_row(merge(batches))], BLOCKS)
+    return merge(partials.toArrow().to_batches())

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.evaluation.metrics import judged_rows
 from tablewright.functions.names import columns, distinct_names
 from tablewright.functions.numeric import double_sql
-from tablewright.functions.vectors import class_at, class_index, complete_or_null, evaluated_once, top_class
-from tablewright.runtime import settle
+from tablewright.functions.vectors import class_at, class_index, complete_or_null, evaluated_once, top_class, top_index
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +57,7 @@ def _tally(scored: DataFrame, classes: Sequence, thresholds: Sequence[float], by
     """Per group, top class and label: the row count, and how many rows are ``above`` each threshold."""
     rows = judged_rows(scored, classes).select(
         *columns(by),
-        F.expr("int(array_position(probability, array_max(probability))) - 1 AS said"),
+        top_index("probability").alias("said"),
         class_index("label", classes).alias("actual"),
         F.array_max("probability").alias("top"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import column, quote
 from tablewright.functions.numeric import finite
-from tablewright.functions.vectors import class_at, is_complete
+from tablewright.functions.vectors import class_at, is_complete, top_index
 from tablewright.runtime import collect_bounded, settle
 
 MODEL = "model"
@@ -55,9 +55,8 @@ def weighted_vote(
 
     Each model gives its whole weight to its top class. All ties go to the earliest class.
     """
-    top = F.array_position(column(score_col), F.array_max(column(score_col))) - 1
     ballots = [f"double(_top = {k})" for k in range(len(classes))]
-    votes = _per_case(scores.withColumn("_top", top), weights, case_col, score_col, ballots)
+    votes = _per_case(scores.withColumn("_top", top_index(score_col)), weights, case_col, score_col, ballots)
     leads = ", ".join(f"means[{k}] >= array_max(means) - {TIE}D" for k in range(len(classes)))
     return votes.select(
         column(case_col),

@@ -6,13 +6,14 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.evaluation.abstention import confident_rows
 from tablewright.evaluation.metrics import metric_table
-from tablewright.functions.names import as_names, column, columns
+from tablewright.functions.names import as_names, column, columns, quote
 from tablewright.functions.vectors import top_class
 from tablewright.models.base import (
     FEATURES,
@@ -30,7 +31,6 @@ from tablewright.models.ensemble import VotingEnsemble, default_members, score_s
 from tablewright.models.regression import finite_rows
 from tablewright.models.svm import SupportVectorMachine
 from tablewright.operators.cleaning import drop_sparse_rows
-from tablewright.operators.scaling import Standardizer
 from tablewright.operators.splitting import IS_TEST, mark_test_rows
 from tablewright.runtime import concurrently, spread
 from tablewright.sources.workspace import checkpoint
@@ -84,7 +84,7 @@ class Surfaces:
                 if len(model.classes) == 2:
                     shown = F.when(margins[1] >= margins[0], model.classes[1]).otherwise(model.classes[0])
                 else:
-                    shown = top_class(margins, model.classes)
+                    shown = top_class(f"{name}_{MARGIN}", model.classes)
                 scored = scored.withColumn(name, shown)
         return scored.drop(ID, FEATURES)
 
@@ -130,24 +130,36 @@ def fit_surfaces(
     complete = drop_sparse_rows(finite_rows(df, features), [label], "any")
     whole_number = len(ids) == 1 and dict(df.dtypes)[ids[0]].endswith("int")
     row_id = column(ids[0]) if whole_number else F.xxhash64(*columns(ids))
-    rows = checkpoint(spread(complete.select(*columns([*ids, *features]), column(label).alias(LABEL))))
+    rows = complete.select(*columns([*ids, *features]), column(label).alias(LABEL))
     if certainty is not None:
         first_fit = next(iter(classifiers.values())).fit_predict(as_examples(rows, row_id, features))
         rows = checkpoint(confident_rows(first_fit, certainty).rows.select(columns(rows.columns)))
 
-    axes = [f"{name}_s" for name in features]
-
-    def scaled_with_ranges() -> tuple[dict, list]:
-        values = columns(features)
-        if scale:
-            values = list(map(Standardizer(features, population=True).fit(rows).scaled, features))
-        padded = [F.struct(F.min(value) - MESH_PADDING, F.max(value) + MESH_PADDING) for value in values]
-        return dict(zip(axes, values)), list(rows.agg(*padded).first())
-
-    (scaled, ranges), marked = concurrently(
-        spark, scaled_with_ranges, lambda: mark_test_rows(rows, ids, test_share, seed, portable=True)
+    axes, marked = concurrently(
+        spark, partial(_axes, rows, features, scale), partial(mark_test_rows, rows, ids, test_share, seed, portable=True)
     )
-    examples = checkpoint(as_examples(marked.withColumns(scaled), row_id, axes))
+    scaled = {f"{name}_s": axis.scaled(column(name)) for name, axis in zip(features, axes)}
+    examples = checkpoint(spread(as_examples(marked.withColumns(scaled), row_id, list(scaled))))
     training = TrainingSet(examples.where(~F.col(IS_TEST)))
     models = concurrently(spark, *[partial(classifier.train, training) for classifier in classifiers.values()])
+    ranges = [(axis.scaled(axis.least) - MESH_PADDING, axis.scaled(axis.greatest) + MESH_PADDING) for axis in axes]
     return Surfaces(examples, mesh_grid(spark, *ranges, step), dict(zip(classifiers, models)))
+
+
+class _Axis(NamedTuple):
+    least: float
+    greatest: float
+    mean: float = 0.0
+    deviation: float = 1.0
+
+    def scaled(self, value: Column | float) -> Column | float:
+        return (value - self.mean) / (self.deviation or 1.0)
+
+
+def _axes(rows: DataFrame, features: Sequence[str], scale: bool) -> list[_Axis]:
+    measures = ["min", "max", "avg", "stddev_pop"] if scale else ["min", "max"]
+    summaries = [f"array({', '.join(f'{m}(double({quote(name)}))' for m in measures)})" for name in features]
+    axes = [_Axis(*summary) for summary in rows.selectExpr(*summaries).first()]
+    if axes[0].least is None:
+        raise ValueError(f"There are no rows with a label and finite {list(features)}")
+    return axes

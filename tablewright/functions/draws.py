@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import ColumnOrName, columns
+from tablewright.functions.names import ColumnOrName, columns, quote
 
 # P(X <= k) for a Poisson variable of mean 1, up to where a double can no longer tell it from 1.
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(17)))
@@ -37,10 +37,8 @@ def uniform(seed: int, *ids: ColumnOrName) -> Column:
     return F.shiftrightunsigned(random_key(seed, *ids), 11) * 2.0**-53
 
 
-def poisson_copies(seed: int, *ids: ColumnOrName) -> Column:
-    """How often a row is drawn into a resample of about its table's size: Poisson with mean 1."""
-    draw = uniform(seed, *ids)
-    copies = F.when(draw < _POISSON_CDF[0], 0)
-    for count, below in enumerate(_POISSON_CDF[1:], start=1):
-        copies = copies.when(draw < below, count)
-    return copies.otherwise(len(_POISSON_CDF))
+def poisson_copies(key_col: str) -> Column:
+    """From a :func:`random_key`, how often a row is drawn into a resample: Poisson with mean 1."""
+    limits = [int((share - 0.5) * 2**64) for share in _POISSON_CDF]
+    cases = " ".join(f"WHEN {quote(key_col)} < {limit}L THEN {count}" for count, limit in enumerate(limits))
+    return F.expr(f"CASE {cases} ELSE {len(limits)} END")

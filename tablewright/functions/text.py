@@ -17,7 +17,8 @@ from tablewright.functions.numeric import finite
 DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 # A run of the characters that a number inside free text is made of.
 NUMBER_TOKEN = r"[-0-9.]+"
-WORD_CHARACTER = r"[\p{L}\p{N}_]"
+# Java looks behind by whole code points only in a pattern that names one beyond 16 bits, here a letter.
+WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010000]"
 
 
 def parse_number(text: ColumnOrName) -> Column:

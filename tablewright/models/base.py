@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 from abc import abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -21,15 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.arrays import sum_over_batches
 from tablewright.evaluation.metrics import score_predictions
 from tablewright.functions.draws import uniform
 from tablewright.functions.names import ColumnOrName, column, columns
 from tablewright.functions.vectors import class_index, is_complete
 from tablewright.operators.bootstrap import expand_copies
-from tablewright.operators.cleaning import drop_sparse_rows
+from tablewright.operators.cleaning import drop_sparse_rows, value_sql
 from tablewright.operators.encoding import MAX_CLASSES
 from tablewright.operators.moments import Moments, vector_moments
-from tablewright.runtime import collect_bounded, computed_once, concurrently
+from tablewright.runtime import cached, collect_bounded, computed_once, concurrently, spread
 from tablewright.stages import Fitted, Learner
 
 ID, FEATURES, LABEL, CLASS_INDEX = "id", "features", "label", "class_index"
@@ -67,15 +69,19 @@ class TrainingSet:
     """The labelled, complete rows of a table. What is counted about them is shared by all fits."""
 
     def __init__(self, df: DataFrame) -> None:
-        labelled = drop_sparse_rows(df, [LABEL], "any")
-        self.n_features: int = df.schema[FEATURES].metadata.get(WIDTH) or self._commonest_width(labelled)
+        labelled = df.where(f"{value_sql(df, LABEL)} IS NOT NULL")
+        declared = df.schema[FEATURES].metadata.get(WIDTH)
+        self.n_features: int = declared or labelled.agg(F.mode(F.array_size(FEATURES), True)).first()[0] or 1
+        vector = F.expr(f"CAST({FEATURES} AS array<double>)").alias(FEATURES, metadata={WIDTH: self.n_features})
         complete = labelled.where(is_complete(FEATURES, self.n_features))
-        vector = F.col(FEATURES).cast("array<double>").alias(FEATURES, metadata={WIDTH: self.n_features})
-        self.rows = complete.select(F.col(ID).cast("long"), vector, LABEL)
+        self.rows = complete.select(F.expr(f"bigint({ID}) AS {ID}"), vector, LABEL)
 
-    @staticmethod
-    def _commonest_width(df: DataFrame) -> int:
-        return df.agg(F.mode(F.array_size(FEATURES), True)).first()[0] or 0
+    @contextmanager
+    def held(self) -> Iterator[TrainingSet]:
+        """The same rows, cached and spread over the cores, for the many passes of a search."""
+        training = TrainingSet(spread(self.rows))
+        with cached(training.rows):
+            yield training
 
     @computed_once
     def class_counts(self) -> dict:
@@ -122,6 +128,7 @@ class Folds:
 
     source: TrainingSet
     rows: DataFrame
+    n_rows: int
     n_resamples: int
     n_folds: int
     resampled: bool
@@ -139,22 +146,20 @@ class Folds:
 
         ``predict(resample, fold, held_out)`` gives one array of class indexes per setting.
         """
-        shape = (self.n_resamples, n_settings, self.n_folds)
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hits, seen = np.zeros(shape, np.int64), np.zeros(shape, np.int64)
-            for batch in batches:
-                splits = batch["resample"].to_numpy() * shape[2] + batch["fold"].to_numpy()
-                for split in np.unique(splits).tolist():
-                    (resample, fold), held_out = divmod(split, shape[2]), batch.filter(splits == split)
-                    actual, copies = held_out[CLASS_INDEX].to_numpy(), held_out["copies"].to_numpy()
-                    hits[resample, :, fold] += [copies[p == actual].sum() for p in predict(resample, fold, held_out)]
-                    seen[resample, :, fold] += copies.sum()
-            yield pa.record_batch({"cell": np.arange(hits.size), "hits": hits.ravel(), "seen": seen.ravel()})
-
-        tallies = rows.mapInArrow(tally, "cell long, hits long, seen long")
-        shares = tallies.groupBy("cell").agg(F.expr("try_divide(sum(hits), sum(seen)) AS share")).toArrow()
-        return shares.sort_by("cell")["share"].to_numpy().reshape(shape)
+        n_folds = self.n_folds
+
+        def tally(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], tuple]]:
+            splits = batch["resample"].to_numpy() * n_folds + batch["fold"].to_numpy()
+            for split in np.unique(splits).tolist():
+                held_out = batch.filter(splits == split)
+                actual, copies = held_out[CLASS_INDEX].to_numpy(), held_out["copies"].to_numpy()
+                hits = [copies[predicted == actual].sum() for predicted in predict(*divmod(split, n_folds), held_out)]
+                yield divmod(split, n_folds), (np.array(hits), copies.sum())
+
+        accuracy = np.full((self.n_resamples, n_settings, n_folds), np.nan)
+        for (resample, fold), (hits, seen) in sum_over_batches(rows, tally).items():
+            accuracy[resample, :, fold] = hits / seen
+        return accuracy
 
 
 @dataclass(eq=False)

@@ -28,7 +28,7 @@ from tablewright.models.gaussian import LinearDiscriminant, NaiveBayes, Quadrati
 from tablewright.models.knn import NearestNeighbours
 from tablewright.models.tree import DecisionTree
 from tablewright.models.tuning import Grid, bootstrap_folds, grid_points, tune
-from tablewright.runtime import cached, concurrently
+from tablewright.runtime import concurrently
 from tablewright.stages import saveable
 
 log = logging.getLogger(__name__)
@@ -134,7 +134,7 @@ class VotingEnsemble(Classifier):
     seed: int = 0
 
     def train(self, training: TrainingSet) -> EnsembleModel:
-        with cached(training.rows):
+        with training.held() as training:
             folds = bootstrap_folds(training, self.resamples, self.folds, self.seed)
             tuned = concurrently(training.rows.sparkSession, *[partial(self._tune, n, folds) for n in self.members])
         members = dict(zip(self.members, tuned))

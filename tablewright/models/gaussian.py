@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import double_sql, linear_sql, sum_sql
 from tablewright.functions.vectors import evaluated_once, is_complete, top_class
-from tablewright.models.arrays import map_vectors, to_matrix
+from tablewright.arrays import map_vectors, to_matrix
 from tablewright.models.base import (
     FEATURES,
     LABEL,

@@ -7,10 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LEAF_POINTS = 192
-MAX_DISTANCES_AT_ONCE = 1 << 20
+LEAF_POINTS = 640
+MAX_DISTANCES_AT_ONCE = 1 << 17
 # Rounding allowance of the fast distance formula, relative to the squared norms involved.
 ROUNDING = 1e-12
+# Limits under which squared distances are still finite.
+MAX_COORDINATE, MAX_RADIUS = 1e140, 1e150
 
 
 @dataclass(frozen=True)
@@ -27,17 +29,17 @@ class KdTree:
     @classmethod
     def build(cls, points: np.ndarray, leaf_size: int, min_size: int, tight: bool) -> KdTree:
         """Split at medians. ``tight`` boxes enclose just these points; the others tile all of space."""
-        everywhere = np.full(points.shape[1], np.inf)
+        everywhere, by_axis = np.full(points.shape[1], np.inf), points.T.copy()
         nodes, splits, members = [(np.arange(len(points)), -everywhere, everywhere)], [], {}
         for node, (inside, low, high) in enumerate(nodes):
-            own = points[inside]
-            least, greatest = own.min(axis=0), own.max(axis=0)
-            axis, cut = _median_split(own, greatest - least, min_size) if len(own) > leaf_size else (-1, 0.0)
+            own = by_axis.take(inside, axis=1)
+            least, greatest = own.min(axis=1, initial=np.inf), own.max(axis=1, initial=-np.inf)
+            axis, cut = _median_split(own, greatest - least, min_size) if len(inside) > leaf_size else (-1, 0.0)
             splits.append((axis, cut, len(nodes), *((least, greatest) if tight else (low, high))))
             if axis < 0:
                 members[node] = inside
                 continue
-            goes_left, at_axis = own[:, axis] <= cut, np.arange(len(low)) == axis
+            goes_left, at_axis = own[axis] <= cut, np.arange(len(low)) == axis
             nodes.append((inside[goes_left], low, np.where(at_axis, cut, high)))
             nodes.append((inside[~goes_left], np.where(at_axis, cut, low), high))
         return cls(*map(np.array, zip(*splits)), members if tight else {})
@@ -53,24 +55,23 @@ class KdTree:
     def reach(self, points: np.ndarray, radius: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the points that come within their radius of its box."""
         limit = radius**2 * (1 + ROUNDING)
-        pending = [(0, np.arange(len(points)), points)]
+        pending = [(0, np.arange(len(points)), points.T.copy())]
         while pending:
             node, near, where = pending.pop()
-            gap = where - np.minimum(np.maximum(where, self.low[node]), self.high[node])
-            close = np.einsum("ij,ij->i", gap, gap) <= limit[near]
-            near = near[close]
-            if len(near) and self.axis[node] < 0:
-                yield node, near
-            elif len(near):
-                where = where[close]
-                pending += [(child, near, where) for child in (self.left[node], self.left[node] + 1)]
+            gap = where - np.minimum(np.maximum(where, self.low[node, :, None]), self.high[node, :, None])
+            close = np.flatnonzero(np.einsum("ij,ij->j", gap, gap) <= limit[near])
+            if len(close) and self.axis[node] < 0:
+                yield node, near[close]
+            elif len(close):
+                survivors = near[close], where.take(close, axis=1)
+                pending += [(self.left[node], *survivors), (self.left[node] + 1, *survivors)]
 
 
-def _median_split(points: np.ndarray, extent: np.ndarray, min_size: int) -> tuple[int, float]:
+def _median_split(by_axis: np.ndarray, extent: np.ndarray, min_size: int) -> tuple[int, float]:
     """The widest axis that ties allow to cut with ``min_size`` points on either side, and the cut."""
-    size = len(points)
+    size = by_axis.shape[1]
     for axis in np.argsort(-extent).tolist():
-        values = points[:, axis]
+        values = by_axis[axis]
         median = np.partition(values, size // 2)[size // 2]
         options = [(np.count_nonzero(values <= cut), cut) for cut in (np.nextafter(median, -np.inf), median)]
         below, cut = min(options, key=lambda option: abs(2 * option[0] - size))
@@ -79,59 +80,44 @@ def _median_split(points: np.ndarray, extent: np.ndarray, min_size: int) -> tupl
     return -1, 0.0
 
 
+def _squared_norms(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
+
+
 class PointIndex:
     """Finds the k nearest of some points, which are given in the order that breaks ties."""
 
     def __init__(self, points: np.ndarray, k: int) -> None:
-        self.points, self.k = points, k
-        self.tree = KdTree.build(points, max(LEAF_POINTS, 12 * k), k, tight=True)
+        self.size, self.k = len(points), k
+        self.tree = KdTree.build(points, max(LEAF_POINTS, 30 * k), k, tight=True)
         self.leaves = {}
         for leaf, members in self.tree.members.items():
-            center = points[members].mean(axis=0)
-            local = points[members] - center
-            self.leaves[leaf] = center, np.vstack([-2 * local.T, np.einsum("ij,ij->i", local, local)])
-
-    def _screen(self, leaf: int, queries: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """In chunks: the rows, their squared distances to a leaf's points less ``own``, ``own``, the error."""
-        center, terms = self.leaves[leaf]
-        step = max(1, MAX_DISTANCES_AT_ONCE // terms.shape[1])
-        for chunk in (rows[start : start + step] for start in range(0, len(rows), step)):
-            local = np.ones((len(chunk), len(terms)))
-            offset = np.subtract(queries[chunk], center, out=local[:, :-1])
-            own = np.einsum("ij,ij->i", offset, offset)
-            yield chunk, local @ terms, own, ROUNDING * (own + terms[-1].max())
+            own = points.take(members, axis=0)
+            center = np.sort(own, axis=0)[len(own) // 2]
+            norms = (1 - ROUNDING) * _squared_norms(own - center)
+            self.leaves[leaf] = own, center, np.vstack([-2 * (own - center).T, norms, np.ones(len(own))])
+
+    def _excess(self, leaf: int, queries: np.ndarray, rows: np.ndarray, radius: np.ndarray) -> Iterator[tuple]:
+        """In chunks: the rows, a lower bound on how far their squared distances to a leaf's points exceed
+        their squared radius, and their squared distances to the leaf's center.
+        """
+        own, center, terms = self.leaves[leaf]
+        step = max(1, MAX_DISTANCES_AT_ONCE // len(own))
+        local = np.ones((len(rows), len(terms)))
+        norms = _squared_norms(np.subtract(queries.take(rows, axis=0), center, out=local[:, :-2]))
+        local[:, -1] = (1 - ROUNDING) * norms - radius[rows] ** 2
+        for chunk in (slice(start, start + step) for start in range(0, len(rows), step)):
+            yield rows[chunk], local[chunk] @ terms, norms[chunk]
 
     def _radius_at_home(self, queries: np.ndarray) -> np.ndarray:
         """An upper bound on the distance to the k-th neighbour, from the query's own leaf."""
-        squared = np.full(len(queries), np.inf)
-        if len(self.points) >= self.k:
-            home = self.tree.locate(queries)
-            order = np.argsort(home)
-            leaves, starts = np.unique(home[order], return_index=True)
-            for leaf, rows in zip(leaves.tolist(), np.split(order, starts[1:])):
-                for chunk, partial, own, error in self._screen(leaf, queries, rows):
-                    squared[chunk] = np.partition(partial, self.k - 1, axis=1)[:, self.k - 1] + own + error
-        return np.sqrt(np.maximum(squared, 0))
-
-    def search(self, queries: np.ndarray, radius: np.ndarray | None, slack: float) -> tuple[np.ndarray, ...]:
-        """Query position, point position and distance of up to k neighbours per query, nearest first.
-
-        A matrix product shortlists the points within the radius, and only those are measured exactly.
-        """
-        radius = self._radius_at_home(queries) if radius is None else radius
-        pairs = [np.empty(0, np.int64)]
-        for leaf, rows in self.tree.reach(queries, self._reach(queries, radius, slack)):
-            for chunk, partial, own, error in self._screen(leaf, queries, rows):
-                hits = np.flatnonzero(partial <= (radius[chunk] ** 2 - own + error)[:, None])
-                row, member = np.divmod(hits, partial.shape[1])
-                pairs.append(chunk[row] * len(self.points) + self.tree.members[leaf][member])
-        owner, found = np.divmod(np.sort(np.concatenate(pairs)), len(self.points))
-        offset = queries[owner] - self.points[found]
-        distance = np.sqrt(np.einsum("ij,ij->i", offset, offset))
-        # Complex numbers sort by real and then imaginary part; a stable sort leaves ties in point order.
-        order = np.argsort(owner + 1j * np.minimum(distance, np.finfo(float).max), kind="stable")
-        nearest = order[np.arange(len(owner)) - np.searchsorted(owner, owner) < self.k]
-        return owner[nearest], found[nearest], distance[nearest]
+        squared, home, no_radius = np.zeros(len(queries)), self.tree.locate(queries), np.zeros(len(queries))
+        order, kth = np.argsort(home), min(self.k, self.size) - 1
+        leaves, starts = np.unique(home[order], return_index=True)
+        for leaf, rows in zip(leaves.tolist(), np.split(order, starts[1:])):
+            for chunk, excess, norms in self._excess(leaf, queries, rows, no_radius):
+                squared[chunk] = np.partition(excess, kth, axis=1)[:, kth] + 8 * ROUNDING * norms
+        return (1 + 4 * ROUNDING) * np.sqrt(np.maximum(squared, 0))
 
     def _reach(self, queries: np.ndarray, radius: np.ndarray, slack: float) -> np.ndarray:
         """How far to look for leaves: the radius less the slack, but always as far as the home leaf."""
@@ -140,3 +126,35 @@ class PointIndex:
         home = self.tree.locate(queries)
         gap = np.linalg.norm(queries - np.clip(queries, self.tree.low[home], self.tree.high[home]), axis=1)
         return np.maximum(radius / (1 + slack), np.minimum(gap, radius))
+
+    def search(self, queries: np.ndarray, radius: np.ndarray | None, slack: float) -> tuple[np.ndarray, ...]:
+        """Each query's number of neighbours, up to k, and their positions and distances, nearest first.
+
+        A matrix product shortlists the points within the radius, and only those are measured exactly.
+        """
+        radius = self._radius_at_home(queries) if radius is None else np.minimum(radius, MAX_RADIUS)
+        parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for leaf, rows in self.tree.reach(queries, self._reach(queries, radius, slack)):
+            own, members = self.leaves[leaf][0], self.tree.members[leaf]
+            for chunk, excess, _ in self._excess(leaf, queries, rows, radius):
+                hits = np.flatnonzero(excess <= 0)
+                row = hits // len(own)
+                owner, member = chunk[row], hits - row * len(own)
+                squared = _squared_norms(queries.take(owner, axis=0) - own.take(member, axis=0))
+                parts.append((owner, members[member], np.sqrt(squared)))
+        return _nearest_per_owner(*map(np.concatenate, zip(*parts)), len(queries), self.k)
+
+
+def _nearest_per_owner(owner: np.ndarray, found: np.ndarray, distance: np.ndarray, size: int, k: int) -> tuple:
+    # A fast integer sort, by owner and the leading bits of the distance, leaves little for the exact sort.
+    key = owner << 32 | distance.view(np.int64) >> 32
+    counts = np.bincount(owner, minlength=size)
+    last = np.cumsum(counts) - counts + np.minimum(counts, k) - 1
+    close = np.flatnonzero(key <= np.sort(key)[last[owner]])
+    close = close[np.argsort(key[close])]
+    tied = np.flatnonzero(np.diff(key[close]) == 0)
+    tied = np.union1d(tied, tied + 1)
+    close[tied] = close[tied][np.lexsort((found[close[tied]], distance[close[tied]], owner[close[tied]]))]
+    counts = np.bincount(owner[close], minlength=size)
+    close = close[np.arange(len(close)) - np.repeat(np.cumsum(counts) - counts, counts) < k]
+    return np.minimum(counts, k), found[close], distance[close]

@@ -12,8 +12,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tablewright.functions.names import column
 from tablewright.functions.vectors import is_complete
-from tablewright.models.arrays import to_matrix
-from tablewright.runtime import collect_bounded
+from tablewright.arrays import to_matrix
+from tablewright.runtime import collect_bounded, spread
 from tablewright.stages import saveable
 
 MAX_LANDMARKS = 100_000
@@ -113,4 +113,4 @@ def kernel_values(
             values = [np.asarray(f(to_matrix(rows[1], n_features), vectors), float).ravel() for f in functions]
             yield pa.record_batch([rows[0].take(row), landmark_ids.take(landmark), *values], names=names)
 
-    return usable(df, id_col).mapInArrow(compute, StructType(fields))
+    return spread(usable(df, id_col)).mapInArrow(compute, StructType(fields))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import sum_sql
 from tablewright.functions.vectors import top_class
-from tablewright.models.arrays import to_lists
+from tablewright.arrays import to_lists
 from tablewright.models.base import (
     CLASS_INDEX,
     FEATURES,
@@ -50,6 +50,7 @@ class NeighboursModel(ClassifierModel):
     """The training rows themselves, as a table. ``probability`` is each class's share of the vote."""
 
     examples: DataFrame
+    n_rows: int
     n_features: int
     k: int
     weighting: str
@@ -57,7 +58,8 @@ class NeighboursModel(ClassifierModel):
 
     def with_neighbours(self, df: DataFrame, exclude_self: bool = False) -> DataFrame:
         """Add ``neighbours``, nearest first. With ``exclude_self``, a row's own id is never among them."""
-        found = nearest_neighbours(df, self.examples, Search(self.n_features, self.k + exclude_self, self.slack))
+        search = Search(self.n_features, self.k + exclude_self, self.slack)
+        found = nearest_neighbours(df, self.examples, self.n_rows, search)
         if not exclude_self:
             return found
         others = F.filter(NEIGHBOURS, lambda neighbour: neighbour[ID] != F.col(ID))
@@ -101,7 +103,8 @@ class NearestNeighbours(Classifier):
 
     def train(self, training: TrainingSet) -> NeighboursModel:
         examples = training.indexed.select(ID, FEATURES, CLASS_INDEX)
-        return NeighboursModel(training.classes, examples, training.n_features, self.k, self.weighting, self.slack)
+        shape = training.n_rows, training.n_features
+        return NeighboursModel(training.classes, examples, *shape, self.k, self.weighting, self.slack)
 
     def cross_validate(self, folds: Folds, candidates: Sequence[Settings]) -> Validation:
         """One search, for the largest k, serves every resample, fold and candidate."""
@@ -109,7 +112,7 @@ class NearestNeighbours(Classifier):
         rules, n_classes = [(variant.k, variant.weighting) for variant in variants], len(folds.source.classes)
         search = Search(folds.source.n_features, max(v.k for v in variants), min(v.slack for v in variants))
         queries = folds.rows.select("resample", "fold", "copies", CLASS_INDEX, ID, FEATURES)
-        found = nearest_neighbours(queries, folds.rows, search, folded=True).drop(ID, FEATURES)
+        found = nearest_neighbours(queries, folds.rows, folds.n_rows, search, folds.n_resamples).drop(ID, FEATURES)
 
         def predict(resample: int, fold: int, rows: pa.RecordBatch) -> list[np.ndarray]:
             return [_vote_totals(rows[NEIGHBOURS], *rule, n_classes).argmax(axis=1) for rule in rules]

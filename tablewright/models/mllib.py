@@ -49,9 +49,9 @@ def _fit(estimator: Estimator, df: DataFrame, vector: Column, target: Column) ->
 
 def _apply(model: PipelineModel, df: DataFrame, vector: Column, width: int) -> DataFrame:
     """MLlib refuses incomplete vectors, so it is shown zeros for them, and ``_usable`` tells them apart."""
-    usable = is_complete(vector, width)
-    shown = array_to_vector(F.when(usable, vector).otherwise(F.array_repeat(F.lit(0.0), width)))
-    return model.transform(df.withColumns({"_usable": usable, "_vector": shown}))
+    usable = is_complete("_vector", width)
+    shown = array_to_vector(F.when(usable, F.col("_vector")).otherwise(F.array_repeat(F.lit(0.0), width)))
+    return model.transform(df.withColumn("_vector", vector).withColumns({"_usable": usable, "_vector": shown}))
 
 
 @dataclass(eq=False)

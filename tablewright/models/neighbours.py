@@ -1,41 +1,44 @@
 """The k-nearest-neighbour join, for any size of either side.
 
-Copies of a training vector are first cut to the k lowest ids, since no others can be a neighbour.
-If what remains is within the session's broadcast threshold, every task searches it directly.
+If the training rows are within the session's broadcast threshold, every task searches them directly.
 Otherwise space is cut into cells of about equal population. Each query meets its own cell, which
-bounds the distance of its k-th neighbour, and then only the other cells within that distance.
+bounds the distance of its k-th neighbour, and then only the other cells within that distance. Copies
+of a vector are cut to the k lowest ids before the shuffle, since no others can be a neighbour.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.draws import uniform
 from tablewright.functions.names import columns
 from tablewright.functions.vectors import complete_or_null, evaluated_once
-from tablewright.models.arrays import to_matrix
+from tablewright.arrays import to_matrix
 from tablewright.models.base import CLASS_INDEX, FEATURES, ID
-from tablewright.models.kdtree import KdTree, PointIndex
+from tablewright.models.kdtree import MAX_COORDINATE, KdTree, PointIndex
 from tablewright.operators.joins import row_salt
-from tablewright.runtime import broadcast_limit, collect_bounded, core_count, task_count
+from tablewright.runtime import broadcast_limit, collect_bounded, core_count, spread
 from tablewright.sources.workspace import checkpoint
 
 NEIGHBOURS = "neighbours"
+FIELDS = (ID, CLASS_INDEX, "copies")
 NEIGHBOURS_TYPE = f"array<struct<distance: double, {ID}: long, {CLASS_INDEX}: int, copies: int>>"
 ROWS_PER_CELL = 200_000
-MAX_CELLS = 1 << 17
+MAX_LEAVES = 1 << 17
 MAX_SAMPLE_ROWS = 1 << 21
-SAMPLE_ROWS_PER_CELL = 256
-QUERIES_PER_TRAINING_ROW = 4
-QUERIES_AT_ONCE = 32_768
+SAMPLE_ROWS_PER_LEAF = 256
+QUERIES_PER_TRAINING_ROW = 3
+QUERIES_AT_ONCE = 16_384
+MAX_HELD_BATCHES = 4
 
 
 @dataclass(frozen=True)
@@ -47,44 +50,57 @@ class Search:
     slack: float = 0.0
 
 
-def nearest_neighbours(queries: DataFrame, training: DataFrame, search: Search, folded: bool = False) -> DataFrame:
-    """Add ``neighbours``: the k nearest training rows by Euclidean distance, ties by lowest id.
+def nearest_neighbours(
+    queries: DataFrame, training: DataFrame, n_rows: int, search: Search, n_resamples: int | None = None
+) -> DataFrame:
+    """Add ``neighbours``: the k nearest of the ``n_rows`` training rows, by distance and then lowest id.
 
-    With ``folded``, both tables have ``resample`` and ``fold``, and a query sees only the other folds
-    of its own resample. A query with incomplete features gets an empty list.
+    With ``n_resamples``, both tables have ``resample`` and ``fold``, and a query sees only the other
+    folds of its own resample. A query with incomplete features gets an empty list.
     """
-    resample, copies = (F.col("resample"), F.col("copies")) if folded else (F.lit(0), F.lit(1))
-    points = training.select(
-        F.col(FEATURES).alias("_vector"),
-        resample.alias("_resample"),
-        (F.col("fold") if folded else F.lit(0)).alias("_fold"),
-        ID,
-        CLASS_INDEX,
-        copies.alias("copies"),
-    )
-    copy_no = F.row_number().over(Window.partitionBy("_vector", "_resample", "_fold").orderBy(ID))
-    points = checkpoint(points.withColumn("_copy", copy_no).where(F.col("_copy") <= search.k).drop("_copy"))
-    sizes = [row["count"] for row in points.groupBy("_resample").count().collect()]
-
+    resample, fold, copies = ("resample", "fold", "copies") if n_resamples else (0, 0, 1)
+    tags = [f"{resample} AS _resample", f"{fold} AS _fold", f"{copies} AS copies"]
+    points = training.selectExpr(f"{FEATURES} AS _vector", ID, CLASS_INDEX, *tags)
     probes = queries.withColumns({
         "_vector": complete_or_null(FEATURES, search.n_features).cast("array<double>"),
-        "_resample": resample,
-        "_fold": F.col("fold") if folded else F.lit(-1),
+        "_resample": F.expr(str(resample)),
+        "_fold": F.expr("fold" if n_resamples else "-1"),
     })
-    if sum(sizes) * (8 * search.n_features + 24) <= max(broadcast_limit(queries.sparkSession), 0):
-        found = _search_everywhere(probes, points.toArrow(), search)
+    if n_rows * (8 * search.n_features + 24) <= broadcast_limit(queries.sparkSession):
+        found = _search_everywhere(spread(probes), points.toArrow(), search)
     else:
-        found = _search_by_cell(probes, points, search, sizes)
+        found = _search_by_cell(probes, points, search, _cut_space(points, n_rows, n_resamples or 1, search))
     return found.select(*columns(queries.columns), NEIGHBOURS)
 
 
+def _vectors(rows: pa.Table, width: int) -> np.ndarray:
+    return np.clip(to_matrix(rows["_vector"], width), -MAX_COORDINATE, MAX_COORDINATE)
+
+
+def _runs(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal rows together, each run in its original order, and where the runs start."""
+    order = np.argsort((rows * np.sqrt(np.arange(rows.shape[1]) + np.pi)).sum(axis=1), kind="stable")
+    in_order = rows.take(order, axis=0)
+    return order, np.flatnonzero(np.append(True, (in_order[1:] != in_order[:-1]).any(axis=1))[: len(rows)])
+
+
+def _thinned(points: pa.Table, search: Search) -> tuple[pa.Table, np.ndarray]:
+    """The points in id order, without copies beyond the k-th, and whether each one has all k copies."""
+    points = points.sort_by(ID)
+    tags = [points[name].to_numpy() for name in ("_resample", "_fold")]
+    order, starts = _runs(np.column_stack([_vectors(points, search.n_features), *tags]))
+    lengths, place = np.diff(starts, append=len(order)), np.argsort(order)
+    kept = place - np.repeat(starts, lengths)[place] < search.k
+    return points.filter(kept), np.repeat(lengths >= search.k, lengths)[place[kept]]
+
+
 class _Points:
     """The training rows in one task, indexed on demand for each resample and held-out fold."""
 
     def __init__(self, table: pa.Table, search: Search) -> None:
-        table = table.sort_by(ID)
-        self.vectors, self.search = to_matrix(table["_vector"], search.n_features), search
-        self.fields = {name: table[name].to_numpy() for name in ("_resample", "_fold", ID, CLASS_INDEX, "copies")}
+        table, _ = _thinned(table, search)
+        self.vectors, self.search = _vectors(table, search.n_features), search
+        self.fields = {name: table[name].to_numpy() for name in ("_resample", "_fold", *FIELDS)}
         self.indexes: dict[tuple[int, int], tuple[np.ndarray, PointIndex | None]] = {}
 
     def _index(self, resample: int, fold: int) -> tuple[np.ndarray, PointIndex | None]:
@@ -95,34 +111,33 @@ class _Points:
 
     def nearest(self, probes: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
         """Each probe's neighbours, within its ``_radius`` if it has one, and the distance of the k-th."""
-        usable = np.flatnonzero(probes["_vector"].is_valid())
-        vectors = to_matrix(probes["_vector"], self.search.n_features)
+        usable, k = np.flatnonzero(probes["_vector"].is_valid()), self.search.k
+        vectors = _vectors(probes, self.search.n_features)
         resamples, folds = (probes[name].to_numpy()[usable] for name in ("_resample", "_fold"))
         radius = probes["_radius"].to_numpy()[usable] if "_radius" in probes.column_names else None
 
-        parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for resample in np.unique(resamples).tolist():
-            for fold in np.unique(folds).tolist():
-                asking = np.flatnonzero((resamples == resample) & (folds == fold))
-                rows, index = self._index(resample, fold)
-                if index is None:
-                    continue
-                # Queries that are near each other visit the same leaves, so they are searched together.
-                asking = asking[np.argsort(index.tree.locate(vectors[asking]))]
-                for start in range(0, len(asking), QUERIES_AT_ONCE):
-                    chunk = asking[start : start + QUERIES_AT_ONCE]
-                    limit = None if radius is None else radius[chunk]
-                    owner, found, distance = index.search(vectors[chunk], limit, self.search.slack)
-                    parts.append((usable[chunk[owner]], rows[found], distance))
-
-        owner, found, distance = map(np.concatenate, zip(*parts))
-        order, counts = np.argsort(owner, kind="stable"), np.bincount(owner, minlength=probes.num_rows)
-        found, distance, offsets = found[order], distance[order], np.append(0, np.cumsum(counts)).astype(np.int32)
-        names = [ID, CLASS_INDEX, "copies"]
-        entries = pa.StructArray.from_arrays([distance, *(self.fields[n][found] for n in names)], ["distance", *names])
-        kth = np.full(probes.num_rows, np.inf)
-        kth[counts == self.search.k] = distance[offsets[1:][counts == self.search.k] - 1]
-        return pa.ListArray.from_arrays(offsets, entries), kth
+        found, distance = np.full((probes.num_rows, k), -1), np.full((probes.num_rows, k), np.inf)
+        answered_by = np.arange(probes.num_rows)
+        for resample, fold in product(np.unique(resamples).tolist(), np.unique(folds).tolist()):
+            rows, index = self._index(resample, fold)
+            if index is None:
+                continue
+            # Equal queries are searched once, and near ones together, since they visit the same leaves.
+            asking = np.flatnonzero((resamples == resample) & (folds == fold))
+            order, starts = _runs(vectors[asking])
+            different = asking[order[starts]]
+            answered_by[usable[asking[order]]] = np.repeat(usable[different], np.diff(starts, append=len(order)))
+            different = different[np.argsort(index.tree.locate(vectors[different]))]
+            for start in range(0, len(different), QUERIES_AT_ONCE):
+                chunk = different[start : start + QUERIES_AT_ONCE]
+                counts, *hits = index.search(vectors[chunk], None if radius is None else radius[chunk], self.search.slack)
+                query, place = np.nonzero(np.arange(k) < counts[:, None])
+                found[usable[chunk][query], place], distance[usable[chunk][query], place] = rows[hits[0]], hits[1]
+
+        found, distance = found[answered_by], distance[answered_by]
+        fields = [distance[found >= 0], *(self.fields[name][found[found >= 0]] for name in FIELDS)]
+        offsets = np.append(0, np.cumsum((found >= 0).sum(axis=1))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["distance", *FIELDS])), distance[:, -1]
 
 
 def _search_everywhere(probes: DataFrame, points: pa.Table, search: Search) -> DataFrame:
@@ -137,77 +152,114 @@ def _search_everywhere(probes: DataFrame, points: pa.Table, search: Search) -> D
     return probes.withColumn(NEIGHBOURS, evaluated_once(find("_vector", "_resample", "_fold")))
 
 
-def _search_by_cell(probes: DataFrame, points: DataFrame, search: Search, sizes: list[int]) -> DataFrame:
-    cores = core_count(probes.sparkSession)
-    n_cells = min(max(math.ceil(2 * cores / len(sizes)), math.ceil(max(sizes) / ROWS_PER_CELL)), MAX_CELLS)
-    cells = _cut_space(points, search.n_features, n_cells, sum(sizes))
-    capacity = QUERIES_PER_TRAINING_ROW * math.ceil(max(sizes) / n_cells)
+@dataclass(frozen=True)
+class _Cells:
+    """Space cut by a tree, once per resample. A cell's number is ``leaf * n_resamples + resample``."""
+
+    tree: KdTree
+    n_resamples: int
+    count: int
+    rows_per_cell: int
+
+    def own(self, rows: pa.Table) -> pa.Array:
+        """Each row's cell; -1 for a null vector."""
+        cell, usable = np.full(len(rows), -1, np.int32), np.flatnonzero(rows["_vector"].is_valid())
+        leaves = self.tree.locate(_vectors(rows, self.tree.low.shape[1]))
+        cell[usable] = leaves * self.n_resamples + rows["_resample"].to_numpy()[usable]
+        return pa.array(cell)
+
+    def others(self, home: int, rows: pa.Table, radius: np.ndarray) -> pa.ListArray:
+        """For each row of one cell, the other cells that come within its radius."""
+        usable, (home_leaf, resample) = np.flatnonzero(rows["_vector"].is_valid()), divmod(home, self.n_resamples)
+        visits = [(np.empty(0, np.int64), np.empty(0, np.int32))]
+        for leaf, near in self.tree.reach(_vectors(rows, self.tree.low.shape[1]), radius[usable]):
+            if leaf != home_leaf:
+                visits.append((usable[near], np.full(len(near), leaf * self.n_resamples + resample, np.int32)))
+        owner, cell = map(np.concatenate, zip(*visits))
+        offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=len(rows)))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, cell[np.argsort(owner)])
+
 
+def _cut_space(points: DataFrame, n_rows: int, n_resamples: int, search: Search) -> _Cells:
+    """Cells of about equal population, from a sample of bounded size."""
+    wanted = max(2 * core_count(points.sparkSession), n_rows / ROWS_PER_CELL)
+    n_leaves = min(math.ceil(wanted / n_resamples), MAX_LEAVES)
+    share = min(SAMPLE_ROWS_PER_LEAF * n_leaves, MAX_SAMPLE_ROWS) / n_rows
+    sample = points.where(uniform(0, ID, "_resample") < share).select("_vector")
+    collected = collect_bounded(sample, "rows with one id", 2 * MAX_SAMPLE_ROWS)
+    different = np.unique(_vectors(collected, search.n_features), axis=0)
+    tree = KdTree.build(different, math.ceil(1.4 * len(different) / n_leaves), 1, tight=False)
+    count = max(int((tree.axis < 0).sum()), n_leaves) * n_resamples
+    return _Cells(tree, n_resamples, count, math.ceil(n_rows / count))
+
+
+def _place_points(points: DataFrame, search: Search, cells: _Cells) -> DataFrame:
+    """Add each point's ``_cell``, and let no task emit more than k copies of a hot vector."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def placed(rows: pa.Table) -> list[pa.RecordBatch]:
+            return rows.append_column("_cell", cells.own(rows)).to_batches()
+
+        held: list[pa.Table] = []
+        for batch in batches:
+            rows, is_full = _thinned(pa.concat_tables([*held, pa.table(batch)]), search)
+            is_full &= is_full.sum() <= MAX_HELD_BATCHES * len(batch)
+            held = [rows.filter(is_full)]
+            yield from placed(rows.filter(~is_full))
+        for rows in held:
+            yield from placed(rows)
+
+    return points.mapInArrow(place, StructType(list(points.schema)).add("_cell", "integer"))
+
+
+def _search_by_cell(probes: DataFrame, points: DataFrame, search: Search, cells: _Cells) -> DataFrame:
     @F.arrow_udf("int")
-    def cell_of(vectors: pa.Array) -> pa.Array:
-        cell = np.full(len(vectors), -1, np.int32)
-        cell[np.flatnonzero(vectors.is_valid())] = cells.locate(to_matrix(vectors, search.n_features))
-        return pa.array(cell)
+    def cell_of(vectors: pa.Array, resamples: pa.Array) -> pa.Array:
+        return cells.own(pa.table({"_vector": vectors, "_resample": resamples}))
 
     def search_home(key: tuple[pa.Scalar, ...], asking: pa.Table, training: pa.Table) -> pa.Table:
         neighbours, radius = _Points(training, search).nearest(asking)
-        others = _other_cells(cells, key[0].as_py(), asking["_vector"], radius / (1 + search.slack), search.n_features)
+        others = cells.others(key[0].as_py(), asking, radius / (1 + search.slack))
         added = {NEIGHBOURS: neighbours, "_radius": radius, "_cells": others}
         return pa.table(dict(zip(asking.column_names, asking.columns)) | added)
 
-    def search_abroad(key: tuple[pa.Scalar, ...], asking: pa.Table, training: pa.Table) -> pa.Table:
+    def search_abroad(asking: pa.Table, training: pa.Table) -> pa.Table:
         neighbours, _ = _Points(training, search).nearest(asking)
         found = pa.table({"_query": asking["_query"], "_more": neighbours})
         return found.filter(neighbours.value_lengths().to_numpy() > 0)
 
-    points = points.withColumn("_cell", cell_of("_vector"))
-    probes = probes.withColumns({"_cell": cell_of("_vector"), "_salt": row_salt(probes)})
-    added = StructType.fromDDL(f"{NEIGHBOURS} {NEIGHBOURS_TYPE}, _radius double, _cells array<int>")
-    home = _meet(probes, points, capacity, search_home, StructType(probes.schema.fields + added.fields).toNullable())
+    points = checkpoint(_place_points(points, search, cells))
+    probes = probes.withColumn("_salt", row_salt(probes))
+    added = StructType.fromDDL(f"_cell int, {NEIGHBOURS} {NEIGHBOURS_TYPE}, _radius double, _cells array<int>")
+    schema = StructType([*probes.schema, *added]).toNullable()
+    home = _meet(probes, cell_of("_vector", "_resample"), points, cells).applyInArrow(search_home, schema)
     home = checkpoint(home.withColumn("_query", F.monotonically_increasing_id()))
 
-    visits = home.select("_query", "_vector", "_resample", "_fold", "_radius", F.explode("_cells").alias("_cell"))
-    visits = visits.withColumn("_salt", F.hash("_query"))
-    more = _meet(visits, points, capacity, search_abroad, f"_query long, _more {NEIGHBOURS_TYPE}")
-    more = more.groupBy("_query").agg(F.flatten(F.collect_list("_more")).alias("_more"))
-    merged = F.slice(F.sort_array(F.concat(NEIGHBOURS, "_more")), 1, search.k)
-    return home.join(more, "_query", "left").withColumn(NEIGHBOURS, F.coalesce(merged, NEIGHBOURS))
+    visits = home.selectExpr("_query", "_vector", "_resample", "_fold", "_radius", "hash(_query) AS _salt", "explode(_cells) AS _cell")
+    more = _meet(visits, F.col("_cell"), points, cells).applyInArrow(search_abroad, f"_query long, _more {NEIGHBOURS_TYPE}")
+    more = more.groupBy("_query").agg(F.expr("flatten(collect_list(_more)) AS _more"))
+    merged = F.expr(f"coalesce(slice(sort_array(concat({NEIGHBOURS}, _more)), 1, {search.k}), {NEIGHBOURS})")
+    return home.join(more, "_query", "left").withColumn(NEIGHBOURS, merged)
 
 
-def _cut_space(points: DataFrame, n_features: int, n_cells: int, n_rows: int) -> KdTree:
-    """Cells of about equal population, from a sample of bounded size."""
-    size = min(SAMPLE_ROWS_PER_CELL * n_cells, MAX_SAMPLE_ROWS)
-    sample = points.where(uniform(0, ID, "_resample") < size / n_rows).select("_vector")
-    vectors = to_matrix(collect_bounded(sample, "rows with one id", 2 * MAX_SAMPLE_ROWS)["_vector"], n_features)
-    return KdTree.build(vectors, math.ceil(1.4 * len(vectors) / n_cells), 1, tight=False)
-
-
-def _other_cells(cells: KdTree, home: int, vectors: pa.ChunkedArray, radius: np.ndarray, width: int) -> pa.ListArray:
-    """For each vector, the cells besides its own that come within its radius."""
-    usable = np.flatnonzero(vectors.is_valid())
-    visits = [(np.empty(0, np.int64), np.empty(0, np.int32))]
-    for cell, near in cells.reach(to_matrix(vectors, width), radius[usable]):
-        if cell != home:
-            visits.append((usable[near], np.full(len(near), cell, np.int32)))
-    owner, cell = map(np.concatenate, zip(*visits))
-    offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=len(vectors))))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), cell[np.argsort(owner)])
-
-
-def _meet(probes: DataFrame, points: DataFrame, capacity: int, function: Callable, schema: StructType | str) -> DataFrame:
-    """Call ``function`` on the probes and points of each cell. A crowded cell's probes are dealt by their
-    ``_salt`` into groups of about ``capacity``, each of which meets its own copy of the cell's points.
+def _meet(probes: DataFrame, cell: Column, points: DataFrame, cells: _Cells) -> PandasCogroupedOps:
+    """Bring together the probes and points of each cell. The probes of a cell that a sample shows to be
+    crowded are dealt by their ``_salt`` into groups, each of which meets its own copy of the points.
     """
-    spark, keys = probes.sparkSession, ["_cell", "_resample"]
-    load = probes.groupBy(keys).agg(F.ceil(F.count("*") / capacity).cast("int").alias("_ways")).where("_ways > 1")
-    crowded = collect_bounded(load, "crowded cells", 16 * MAX_CELLS)
+    spark, capacity = probes.sparkSession, QUERIES_PER_TRAINING_ROW * cells.rows_per_cell
+    share = min(SAMPLE_ROWS_PER_LEAF / capacity, 1.0)
+    ways = F.expr(f"int(ceil(count(*) / {capacity * share})) AS _ways")
+    load = probes.sample(share, seed=0).groupBy(cell.alias("_cell")).agg(ways).where("_ways > 1")
+    crowded = collect_bounded(load, "cells", cells.count + 1)
 
     def with_ways(df: DataFrame) -> DataFrame:
         if not crowded.num_rows:
             return df.withColumn("_ways", F.lit(1))
-        return df.join(F.broadcast(spark.createDataFrame(crowded)), keys, "left").fillna(1, ["_ways"])
-
-    dealt = with_ways(probes).withColumn("_salt", F.pmod("_salt", "_ways")).select(columns(probes.columns))
-    copied = with_ways(points).withColumn("_salt", F.expr("explode(sequence(0, _ways - 1))"))
-    left, right = (side.repartition(task_count(spark), *keys, "_salt").groupBy(*keys, "_salt") for side in (dealt, copied))
-    return left.cogroup(right).applyInArrow(function, schema)
+        return df.join(F.broadcast(spark.createDataFrame(crowded)), "_cell", "left").fillna(1, ["_ways"])
+
+    probes = probes.withColumn("_cell", cell)
+    dealt = with_ways(probes).withColumn("_salt", F.expr("_cell + pmod(_salt, _ways)")).select(columns(probes.columns))
+    copied = with_ways(points).withColumn("_salt", F.expr("explode(sequence(_cell, _cell + _ways - 1))"))
+    # Cells are numbered almost consecutively, so this gives each its own task, where hashing would pile them up.
+    left, right = (side.repartitionById(cells.count, "_salt").groupBy("_cell", "_salt") for side in (dealt, copied))
+    return left.cogroup(right)

@@ -1,14 +1,12 @@
 """Soft-margin support vector machines, trained in the primal.
 
 The dual problem needs the kernel between all pairs of rows. Here the decision function is instead a
-combination of the kernel at a fixed number of sampled landmarks (Williams and Seeger, 2001), and a
-smoothed hinge loss is minimised by Newton's method (Chapelle, 2007). Every row takes part, each step
-is one pass without a shuffle, and about ten steps do where a quasi-Newton solver takes hundreds.
+combination of the kernel at a fixed number of sampled landmarks (Williams and Seeger, 2001). Every row
+takes part in the loss, at a cost that is linear in the number of rows.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass, replace
 from itertools import combinations
 
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.names import ColumnOrName, column
 from tablewright.functions.numeric import linear_sql
 from tablewright.functions.vectors import evaluated_once, is_complete, top_class
-from tablewright.models.arrays import Block, map_vectors, packed, sum_over_blocks, to_matrix
+from tablewright.arrays import Block, map_vectors, packed, to_matrix
 from tablewright.models.base import (
     CLASS_INDEX,
     FEATURES,
@@ -32,16 +30,14 @@ from tablewright.models.base import (
     ClassifierModel,
     TrainingSet,
 )
+from tablewright.models.hinge import HingeSolver
 from tablewright.models.kernels import MAX_LANDMARKS, Kernel, LinearKernel, chunks, resolve_kernel
 from tablewright.runtime import collect_bounded
 from tablewright.stages import saveable
 
-log = logging.getLogger(__name__)
-
-# The shares of a Newton step whose losses every pass also measures, so a line search needs no pass of its own.
-STEP_SHARES = np.array([1, 0.5, 0.25, 0.1, 0.03, 0.01, 1e-3, 1e-5, 0])
+EXACT_TOLERANCE, APPROXIMATE_TOLERANCE, CALIBRATION_TOLERANCE = 0.005, 0.02, 0.05
 MAX_CALIBRATION_ROWS = 5_000
-MIN_EIGENVALUE_SHARE = 1e-10
+KERNEL_VALUES_PER_TASK = 2_000_000
 
 
 @saveable
@@ -123,71 +119,6 @@ class SupportVectorModel(ClassifierModel):
         return scored.withColumn(PREDICTION, prediction).drop("_scores")
 
 
-@dataclass
-class _Machine:
-    """Newton's method for one pair of classes. ``weights`` ends with the bias, which is not penalised.
-
-    The hinge is rounded off within ``width`` of its corner, and the width shrinks as the fit improves.
-    """
-
-    pair: tuple[int, int]
-    weights: np.ndarray
-    step: np.ndarray
-    width: float = 2.0
-    converged: bool = False
-
-    def advance(self, losses: np.ndarray, gap: float, gradient: np.ndarray, hessian: np.ndarray, tolerance: float) -> None:
-        """Use what a pass measured at ``weights + step`` and along the way there."""
-        points = self.weights + np.outer(STEP_SHARES, self.step)
-        objective = (points[:, :-1] ** 2).sum(axis=1) / 2 + losses
-        if objective[0] - objective.min() > (objective[-1] - objective.min()) / 2 + 1e-12 * objective[-1]:
-            self.weights, self.step = points[objective.argmin()], np.zeros_like(self.step)
-            return
-        self.weights = points[0]
-        penalised = np.append(np.ones(len(gradient) - 1), 0)
-        gradient = gradient + penalised * self.weights
-        self.step = -np.linalg.solve(hessian + np.diag(np.maximum(penalised, 1e-3)), gradient)
-        # What Newton's step still expects to gain, plus the duality gap of the smoothing, bounds the excess loss.
-        remaining = -gradient @ self.step / 2
-        self.converged = remaining + gap <= tolerance * objective[0]
-        if not self.converged and remaining < gap:
-            self.width /= 3
-
-
-def _hinge_sums(block: Block, kernel: Kernel, landmarks: np.ndarray, trials: list[tuple]) -> np.ndarray:
-    """Per machine, in one row: the loss at each step share, then the gap, gradient and Hessian at the full step."""
-    vectors, classes = block
-    size, n_shares = len(landmarks) + 1, len(STEP_SHARES)
-    sums = np.zeros((len(trials), n_shares + 1 + size + size**2))
-    for index in np.unique(classes).tolist():
-        own = vectors[classes == index]
-        concerned = [(row, trial) for row, trial in zip(sums, trials) if index in trial[0]]
-        for chunk in chunks(len(own) if concerned else 0, size):
-            terms = np.ones((len(own[chunk]), size))
-            terms[:, :-1] = kernel(own[chunk], landmarks)
-            for row, (pair, weights, step, width) in concerned:
-                side = 1 if index == pair[1] else -1
-                shortfall = (1 - side * (terms @ weights)) - np.outer(STEP_SHARES, side * (terms @ step))
-                pull = np.clip((shortfall + width) / (2 * width), 0, 1)
-                curved = terms[np.abs(shortfall[0]) < width]
-                row[:n_shares] += (pull * (shortfall + width * (1 - pull))).sum(axis=1)
-                row[n_shares] += (np.maximum(shortfall[0], 0) - pull[0] * shortfall[0]).sum()
-                row[n_shares + 1 : n_shares + 1 + size] -= side * (pull[0] @ terms)
-                row[n_shares + 1 + size :] += (curved.T @ curved).ravel() / (2 * width)
-    return sums
-
-
-def _orthonormal_basis(kernel: Kernel, landmarks: np.ndarray) -> np.ndarray:
-    """The map to landmark coefficients and bias from weights whose plain norm is the function's norm."""
-    gram = kernel(landmarks, landmarks)
-    scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1))
-    values, directions = np.linalg.eigh(gram / np.outer(scale, scale))
-    kept = values > MIN_EIGENVALUE_SHARE * values[-1]
-    basis = np.pad(directions[:, kept] / np.sqrt(values[kept]) / scale[:, None], (0, 1))
-    basis[-1, -1] = 1
-    return basis
-
-
 def _fit_sigmoid(margins: np.ndarray, positive: np.ndarray) -> np.ndarray:
     """Slope and intercept from margin to log odds, against the smoothed targets of Platt (1999)."""
     n_positive, n_negative = positive.sum(), (~positive).sum()
@@ -204,6 +135,15 @@ def _fit_sigmoid(margins: np.ndarray, positive: np.ndarray) -> np.ndarray:
     return line
 
 
+def _calibrate(decision: DecisionFunction, rows: np.ndarray, actual: np.ndarray) -> np.ndarray:
+    """Each machine's sigmoid, from the held-out rows of its two classes."""
+    lines = []
+    for pair, margins in zip(combinations(range(decision.n_classes), 2), decision.pair_margins(rows).T):
+        in_pair = np.isin(actual, pair)
+        lines.append(_fit_sigmoid(margins[in_pair], actual[in_pair] == pair[1]))
+    return np.array(lines)
+
+
 @dataclass(eq=False)
 class SupportVectorMachine(Classifier):
     """Minimise ``|w|^2 / 2 + c * (sum of hinge losses)``, one against one if there are more than two classes.
@@ -212,7 +152,8 @@ class SupportVectorMachine(Classifier):
         kernel: A name in ``kernels.KERNELS`` or a :data:`Kernel`. The linear kernel is not approximated.
         bias: None to use the fitted bias, or a number to put in its place.
         probability: Calibrate probabilities on rows that are held out at first and then trained on too.
-        tolerance: The share by which the loss may exceed its minimum.
+        tolerance: The share by which the loss may exceed its minimum. The default is stricter for the
+            linear kernel than for others, where the choice of landmarks matters more.
     """
 
     kernel: str | Kernel = "linear"
@@ -220,7 +161,7 @@ class SupportVectorMachine(Classifier):
     bias: float | None = None
     probability: bool = False
     n_landmarks: int = 128
-    tolerance: float = 2e-3
+    tolerance: float | None = None
     max_passes: int = 200
     seed: int = 0
 
@@ -234,56 +175,29 @@ class SupportVectorMachine(Classifier):
         kernel, width, n_classes = resolve_kernel(self.kernel), training.n_features, len(training.classes)
         if n_classes < 2:
             raise ValueError(f"A support vector machine needs two classes, not only {training.classes}")
-        linear = kernel == LinearKernel()
+        n_landmarks = 0 if kernel == LinearKernel() else self.n_landmarks
         n_held_out = min(MAX_CALIBRATION_ROWS, training.n_rows // 4) if self.probability else 0
-        sample = training.sample(max(n_held_out, 0 if linear else self.n_landmarks), self.seed)
-        held_out = sample[:n_held_out]
-        held_out_ids = held_out[ID].to_numpy()
-        landmarks = np.eye(width) if linear else np.unique(to_matrix(sample[FEATURES], width)[: self.n_landmarks], axis=0)
-        basis = _orthonormal_basis(kernel, landmarks)
-        machines = [_Machine(pair, *np.zeros((2, basis.shape[1]))) for pair in combinations(range(n_classes), 2)]
-
-        def decision(calibration: np.ndarray | None = None) -> DecisionFunction:
-            weights = basis @ np.column_stack([machine.weights for machine in machines])
-            biases = weights[-1] if self.bias is None else np.full(len(machines), float(self.bias))
-            return DecisionFunction(kernel, landmarks, weights[:-1], biases, n_classes, calibration)
+        sample = training.sample(max(n_held_out, n_landmarks), self.seed)
+        held_out, held_out_ids = sample[:n_held_out], sample[ID].to_numpy()[:n_held_out]
+        # With the unit vectors as landmarks, the linear kernel's values are the features themselves.
+        landmarks = np.unique(to_matrix(sample[FEATURES], width)[:n_landmarks], axis=0) if n_landmarks else np.eye(width)
+        solver = HingeSolver(kernel, landmarks, n_classes, self.c, self.max_passes)
+        tolerance = self.tolerance or (APPROXIMATE_TOLERANCE if n_landmarks else EXACT_TOLERANCE)
+
+        def decision() -> DecisionFunction:
+            coefficients, biases = solver.solution()
+            biases = biases if self.bias is None else np.full_like(biases, self.bias)
+            return DecisionFunction(kernel, landmarks, coefficients, biases, n_classes)
 
         def to_block(batch: pa.RecordBatch) -> Block:
             is_held_out = np.isin(batch[ID].to_numpy(), held_out_ids)
             return to_matrix(batch[FEATURES], width), batch[CLASS_INDEX].to_numpy(), is_held_out
 
         calibration = None
-        with packed(training.indexed.select(ID, FEATURES, CLASS_INDEX), to_block) as blocks:
+        tasks = training.n_rows * len(landmarks) * (n_classes - 1) / KERNEL_VALUES_PER_TASK
+        with packed(training.indexed.select(ID, FEATURES, CLASS_INDEX), to_block, tasks) as blocks:
             if self.probability:
-                self._minimise(blocks, landmarks, basis, machines, skip_held_out=True)
-                margins = decision().pair_margins(to_matrix(held_out[FEATURES], width)).T
-                actual = held_out[CLASS_INDEX].to_numpy()
-                in_pair = [np.isin(actual, machine.pair) for machine in machines]
-                calibration = np.array([
-                    _fit_sigmoid(own[rows], actual[rows] == machine.pair[1])
-                    for machine, own, rows in zip(machines, margins, in_pair)
-                ])
-            self._minimise(blocks, landmarks, basis, machines, skip_held_out=False)
-        return SupportVectorModel(training.classes, decision(calibration))
-
-    def _minimise(
-        self, blocks: DataFrame, landmarks: np.ndarray, basis: np.ndarray, machines: list[_Machine], skip_held_out: bool
-    ) -> None:
-        """Advance all machines together, one pass per step, until each has converged."""
-        kernel, active = resolve_kernel(self.kernel), machines
-        for passes in range(1, self.max_passes + 1):
-            trials = [(m.pair, basis @ m.weights, basis @ m.step, m.width) for m in active]
-
-            def measure(block: Block, trials: list[tuple] = trials) -> np.ndarray:
-                vectors, classes, is_held_out = block
-                classes = np.where(is_held_out, -1, classes) if skip_held_out else classes
-                return _hinge_sums((vectors, classes), kernel, landmarks, trials)
-
-            for machine, sums in zip(active, self.c * sum_over_blocks(blocks, measure)):
-                losses, gap, gradient, hessian = np.split(sums, np.cumsum([len(STEP_SHARES), 1, len(basis)]))
-                hessian = basis.T @ hessian.reshape(len(basis), -1) @ basis
-                machine.advance(losses, gap.item(), basis.T @ gradient, hessian, self.tolerance)
-            if not (active := [machine for machine in active if not machine.converged]):
-                log.info("Trained %d machines in %d passes", len(machines), passes)
-                return
-        log.warning("%d machines had not converged after %d passes", len(active), self.max_passes)
+                solver.minimise(blocks, CALIBRATION_TOLERANCE, skip_held_out=True)
+                calibration = _calibrate(decision(), to_matrix(held_out[FEATURES], width), held_out[CLASS_INDEX].to_numpy())
+            solver.minimise(blocks, tolerance)
+        return SupportVectorModel(training.classes, replace(decision(), calibration=calibration))

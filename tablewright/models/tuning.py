@@ -17,7 +17,6 @@ from tablewright.functions.draws import random_key
 from tablewright.models.base import CLASS_INDEX, ID, Classifier, ClassifierModel, Folds, TrainingSet
 from tablewright.operators.bootstrap import REPLICATE, poisson_resamples
 from tablewright.operators.splitting import assign_folds
-from tablewright.runtime import cached
 
 TIE = 1e-12
 
@@ -39,8 +38,8 @@ def best_position(scores: np.ndarray) -> int:
 
 def consecutive_folds(training: TrainingSet, n_folds: int) -> Folds:
     """Stratified folds of the rows themselves: each class is cut, in id order, into consecutive blocks."""
-    rows = assign_folds(training.indexed, ID, n_folds, [CLASS_INDEX])
-    return Folds(training, rows.selectExpr("*", "0 AS resample", "1 AS copies"), 1, n_folds, resampled=False)
+    rows, n_rows = assign_folds(training.indexed, ID, n_folds, CLASS_INDEX)
+    return Folds(training, rows.selectExpr("*", "0 AS resample", "1 AS copies"), n_rows, 1, n_folds, resampled=False)
 
 
 def bootstrap_folds(training: TrainingSet, n_resamples: int, n_folds: int, seed: int) -> Folds:
@@ -48,8 +47,9 @@ def bootstrap_folds(training: TrainingSet, n_resamples: int, n_folds: int, seed:
     rows = poisson_resamples(training.indexed, ID, n_resamples, seed)
     rows = rows.withColumn("resample", F.col(REPLICATE) - 1).drop(REPLICATE)
     shuffled = random_key(seed, ID, "resample", F.lit("fold"))
-    rows = assign_folds(rows, shuffled, n_folds, ["resample", CLASS_INDEX])
-    return Folds(training, rows, n_resamples, n_folds, resampled=True)
+    stratum = F.expr(f"resample * {len(training.classes)} + {CLASS_INDEX}")
+    rows, n_rows = assign_folds(rows, shuffled, n_folds, stratum)
+    return Folds(training, rows, n_rows, n_resamples, n_folds, resampled=True)
 
 
 class Tuning(NamedTuple):
@@ -105,6 +105,6 @@ class GridSearch(Classifier):
 
     def train(self, training: TrainingSet) -> TunedModel:
         candidates = grid_points(self.grid, self.sample, self.seed)
-        with cached(training.rows):
+        with training.held() as training:
             found = tune(self.classifier, consecutive_folds(training, self.folds), candidates)
         return TunedModel(training.classes, found.model, candidates, found.accuracies[0].tolist(), found.best)

@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from tablewright.functions.draws import poisson_copies, random_key
 from tablewright.functions.names import as_names, column, columns
+from tablewright.functions.vectors import evaluated_once
 from tablewright.operators.selection import exact_quantiles
 from tablewright.runtime import small_frame
 
@@ -63,10 +64,11 @@ def poisson_resamples(
     Replicates count from 1; ``with_original`` adds the table itself as replicate 0.
     """
     numbers = F.explode(F.sequence(F.lit(0 if with_original else 1), F.lit(replicates), F.lit(1)))
-    copies = poisson_copies(seed, *as_names(id_cols), REPLICATE)
+    keyed = df.withColumn(REPLICATE, numbers).withColumn("copies", random_key(seed, *as_names(id_cols), REPLICATE))
+    copies = poisson_copies("copies")
     if with_original:
         copies = F.when(F.col(REPLICATE) == 0, 1).otherwise(copies)
-    return df.withColumn(REPLICATE, numbers).withColumn("copies", copies).where("copies > 0")
+    return keyed.withColumn("copies", evaluated_once(copies)).where("copies > 0")
 
 
 def expand_copies(df: DataFrame) -> DataFrame:

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import ColumnOrName, column, columns
+from tablewright.arrays import sum_over_batches
+from tablewright.functions.names import quote
 from tablewright.runtime import collect_bounded
 
-MAX_MOMENT_CELLS = 20_000_000
+# With more columns, an aggregate per pair outgrows what the JVM compiles, and matrix products are faster.
+MAX_AGGREGATED_WIDTH = 6
 
 
-@dataclass(frozen=True)
-class Moments:
+class Moments(NamedTuple):
     """``scatter`` is the sum of the outer products of the rows' deviations from ``mean``."""
 
     count: int
@@ -28,6 +30,14 @@ class Moments:
         """The moments of no rows."""
         return cls(0, np.zeros(width), np.zeros((width, width)))
 
+    @classmethod
+    def of(cls, rows: np.ndarray) -> Moments:
+        """The moments of the rows of a matrix. A constant column gets a scatter of exactly 0."""
+        shifted = rows - rows[0]
+        mean = shifted.mean(axis=0)
+        shifted -= mean
+        return cls(len(rows), rows[0] + mean, shifted.T @ shifted)
+
     def __add__(self, other: Moments) -> Moments:
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
         if not (self.count and other.count):
@@ -46,32 +56,56 @@ class Moments:
         return self.scatter + self.count * np.outer(self.mean, self.mean)
 
 
-def grouped_moments(df: DataFrame, values: Sequence[ColumnOrName], by: Sequence[str]) -> dict[tuple, Moments]:
-    """Per group, the moments of the rows in which all the values are finite, from one aggregation."""
+def grouped_moments(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> dict[tuple, Moments]:
+    """Per group, the moments of the rows in which all the columns are finite, from one scan."""
+    return _moments(df, [quote(name) for name in names], by)
+
+
+def table_moments(df: DataFrame, names: Sequence[str]) -> Moments:
+    """The moments of all rows in which all the columns are finite."""
+    return grouped_moments(df, names, ()).get((), Moments.empty(len(names)))
+
+
+def vector_moments(df: DataFrame, vector_col: str, width: int, by: Sequence[str]) -> dict[tuple, Moments]:
+    """:func:`grouped_moments` of the elements of a list column."""
+    return _moments(df, [f"get({quote(vector_col)}, {position})" for position in range(width)], by)
+
+
+def _moments(df: DataFrame, values: list[str], by: Sequence[str]) -> dict[tuple, Moments]:
     width = len(values)
     keys, names = [f"key{i}" for i in range(len(by))], [f"x{i}" for i in range(width)]
-    rows = df.select(*columns(by), *[value.cast("double") for value in columns(values)]).toDF(*keys, *names)
+    sources = [*map(quote, by), *(f"double({value})" for value in values)]
+    rows = df.selectExpr(*(f"{source} AS {name}" for source, name in zip(sources, keys + names)))
     rows = rows.where(" AND ".join(f"abs({name}) < double('inf')" for name in names))
+    return (_by_aggregates if width <= MAX_AGGREGATED_WIDTH else _by_matrix_products)(rows, keys, names)
+
 
+def _by_aggregates(rows: DataFrame, keys: list[str], names: list[str]) -> dict[tuple, Moments]:
+    width = len(names)
     upper = np.triu_indices(width)
     summary = rows.groupBy(*keys).agg(
-        F.count("*").alias("count"),
+        F.expr("count(*) AS count"),
         F.expr(f"array({', '.join(f'avg({name})' for name in names)}) AS mean"),
-        F.expr(f"array({', '.join(f'covar_pop(x{i}, x{j})' for i, j in zip(*upper))}) AS covariance"),
+        F.expr(f"array({', '.join(f'covar_pop({names[i]}, {names[j]})' for i, j in zip(*upper))}) AS covariance"),
     )
     result = {}
-    for row in collect_bounded(summary.where("count > 0"), "groups", MAX_MOMENT_CELLS // width**2).to_pylist():
-        scatter = np.zeros((width, width))
-        scatter[upper] = scatter.T[upper] = np.array(row["covariance"]) * row["count"]
-        result[tuple(row[key] for key in keys)] = Moments(row["count"], np.array(row["mean"]), scatter)
+    for row in collect_bounded(summary, "groups").to_pylist():
+        if row["count"]:
+            scatter = np.zeros((width, width))
+            scatter[upper] = scatter.T[upper] = np.array(row["covariance"]) * row["count"]
+            result[tuple(row[key] for key in keys)] = Moments(row["count"], np.array(row["mean"]), scatter)
     return result
 
 
-def table_moments(df: DataFrame, values: Sequence[ColumnOrName]) -> Moments:
-    """The moments of all rows in which all the values are finite."""
-    return grouped_moments(df, values, ()).get((), Moments.empty(len(values)))
+def _by_matrix_products(rows: DataFrame, keys: list[str], names: list[str]) -> dict[tuple, Moments]:
+    def of_batch(batch: pa.RecordBatch) -> Iterator[tuple[tuple, Moments]]:
+        values = np.array([batch[name].to_numpy() for name in names]).T
+        if not keys:
+            yield (), Moments.of(values)
+            return
+        numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(values))))
+        for group in numbered.group_by(keys, use_threads=False).aggregate([("row", "list")]).to_pylist():
+            yield tuple(group[key] for key in keys), Moments.of(values[group["row_list"]])
 
-
-def vector_moments(df: DataFrame, vector_col: str, width: int, by: Sequence[str]) -> dict[tuple, Moments]:
-    """:func:`grouped_moments` of the elements of a list column."""
-    return grouped_moments(df, [F.get(column(vector_col), position) for position in range(width)], by)
+    totals = sum_over_batches(rows, of_batch, lambda a, b: Moments(*a) + Moments(*b))
+    return {group: Moments(*parts) for group, parts in totals.items()}

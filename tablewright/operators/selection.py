@@ -17,10 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tablewright.functions.names import ColumnOrName, column, columns
-from tablewright.functions.numeric import is_finite
+from tablewright.functions.vectors import evaluated_once
 from tablewright.runtime import collect_bounded, small_frame
 
 BANDS_PER_LOG_UNIT = 64
@@ -64,11 +64,11 @@ def order_statistics(
     is the tuple of its ``by`` values.
     """
     keys = [f"key{number}" for number in range(len(by))]
-    values = df.select(*columns(by), column(value)).toDF(*keys, "value").where(is_finite("value"))
-    if not values.dtypes[-1][1].endswith("int"):
-        values = values.withColumn("value", F.col("value").cast("double"))
-    band = F.expr(f"floor(signum(value) * log1p(abs(double(value))) * {BANDS_PER_LOG_UNIT})")
-    values = values.withColumn("band", band)
+    values = df.select(*columns(by), evaluated_once(column(value))).toDF(*keys, "value")
+    if not isinstance(values.schema["value"].dataType, IntegralType):
+        values = values.selectExpr(*keys, "double(value) AS value")
+    band = f"floor(signum(value) * log1p(abs(double(value))) * {BANDS_PER_LOG_UNIT}) AS band"
+    values = values.where("abs(double(value)) < double('inf')").selectExpr("*", band)
 
     cells = _histogram(values, keys)
     sizes = {group: int(histogram["count"].sum()) for group, histogram in cells.items()}

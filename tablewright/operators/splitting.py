@@ -16,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tablewright.functions.draws import md5_digest, md5_key, random_key
 from tablewright.functions.names import ColumnOrName, as_names, column, columns
+from tablewright.functions.vectors import evaluated_once
 from tablewright.operators.selection import Group, order_statistics
 from tablewright.runtime import collect_bounded, small_frame
 
@@ -73,7 +74,7 @@ def mark_test_rows(
         return run.low, sorted(row[-1] for row in rows if row[:-1] == group)[quota - run.below - 1]
 
     cuts = {group: (quota, *cut(group, quota)) for group, quota in holdout_quotas(found.sizes, test_share).items()}
-    marked = _attach_per_group(df.withColumn("_key", key), by, cuts, "_quota long, _last long, _digest string")
+    marked = _attach_per_group(df.withColumn("_key", evaluated_once(key)), by, cuts, "_quota long, _last long, _digest string")
     on_cut = (F.col("_key") == F.col("_last")) & (F.isnull("_digest") | (digest <= F.col("_digest")))
     is_test = F.coalesce((F.col("_key") < F.col("_last")) | on_cut, F.lit(False))
     quota = [F.col("_quota").alias(quota_col)] if quota_col else []
@@ -85,11 +86,12 @@ def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where(~F.col(IS_TEST)).drop(IS_TEST), marked.where(IS_TEST).drop(IS_TEST)
 
 
-def assign_folds(df: DataFrame, key: ColumnOrName, folds: int, by: Sequence[str], name: str = "fold") -> DataFrame:
-    """Cut each group, in order of a unique whole-number key, into blocks numbered from 0.
+def assign_folds(df: DataFrame, key: ColumnOrName, folds: int, stratum: ColumnOrName) -> tuple[DataFrame, int]:
+    """Cut each stratum, in order of a unique whole-number key, into blocks. Gives the rows with ``fold``,
+    from 0, and their count.
 
-    Block sizes differ by at most one, the larger first. Grouping by label gives stratified folds; use
-    the id as the key for consecutive blocks, or a ``random_key`` of it for shuffled ones.
+    Strata are numbered from 0, like class indexes. Block sizes differ by at most one, the larger first.
+    Use the id as the key for consecutive blocks, or a ``random_key`` of it for shuffled ones.
     """
 
     def last_ranks(size: int) -> list[int]:
@@ -98,11 +100,13 @@ def assign_folds(df: DataFrame, key: ColumnOrName, folds: int, by: Sequence[str]
 
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least 2 folds, not {folds}")
-    found = order_statistics(df, key, lambda sizes: {group: last_ranks(n) for group, n in sizes.items()}, by)
-    ends = {group: [found.value(group, rank) for rank in last_ranks(n)] for group, n in found.sizes.items()}
-    end_cols = [f"_end{block}" for block in range(folds - 1)]
-    marked = _attach_per_group(df.withColumn("_key", column(key)), by, ends, " long, ".join(end_cols) + " long")
-    return marked.select(*columns(df.columns), F.expr(" + ".join(f"int(_key > {e})" for e in end_cols)).alias(name))
+    keyed = df.withColumns({"_key": column(key), "_stratum": column(stratum)})
+    found = order_statistics(keyed, "_key", lambda sizes: {g: last_ranks(n) for g, n in sizes.items()}, ["_stratum"])
+    ends = [[0] * (folds - 1)] * (max(found.sizes, default=(0,))[0] + 1)
+    for group, size in found.sizes.items():
+        ends[group[0]] = [found.value(group, rank) for rank in last_ranks(size)]
+    passed = [f"int(_key > array({', '.join(f'{end}L' for end in block)})[_stratum])" for block in zip(*ends)]
+    return keyed.withColumn("fold", F.expr(" + ".join(passed))).drop("_key", "_stratum"), sum(found.sizes.values())
 
 
 def _attach_per_group(df: DataFrame, by: Sequence[str], values: dict[Group, Sequence], schema: str) -> DataFrame:

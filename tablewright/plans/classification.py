@@ -68,7 +68,7 @@ def decision_tree_classify(spark: SparkSession, data_dir: str, output_dir: str |
 
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each unlabelled vector by the plain and the weighted vote of its five exact nearest neighbours."""
-    examples = usable_vectors(spark, data_dir, spread_out=True)
+    examples = usable_vectors(spark, data_dir)
     model = NearestNeighbours(k=5).fit(examples)
     found = model.with_neighbours(examples.where("label IS NULL").select("vec_id", "features"))
     return found.withColumns({"plain": model.votes("uniform"), "weighted": model.votes("distance")}).select(
@@ -82,7 +82,7 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_classify_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """List five near labelled neighbours of every vector and their vote, skipping barely reachable cells."""
-    examples = usable_vectors(spark, data_dir, spread_out=True)
+    examples = usable_vectors(spark, data_dir)
     model = NearestNeighbours(k=5, slack=1.0).fit(examples)
     found = model.with_neighbours(examples.select("id", "features"), exclude_self=True)
     listed = found.withColumn("votes", model.votes()).withColumn("prediction", top_class("votes", model.classes))
@@ -104,7 +104,7 @@ def kernel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         "k_gaussian": GaussianKernel(gamma=1),
         "k_custom": laplacian_kernel,
     }
-    vectors, landmarks = usable_vectors(spark, data_dir, spread_out=True), read_parquet(spark, data_dir, "landmarks")
+    vectors, landmarks = usable_vectors(spark, data_dir), read_parquet(spark, data_dir, "landmarks")
     return kernel_values(vectors, landmarks, kernels, "vec_id", "landmark_id", N_FEATURES)
 
 
@@ -124,9 +124,9 @@ def svm_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_kernel(usable_vectors(spark, data_dir), {name: stored.with_kernel(name) for name in KERNELS})
 
 
-def _two_sided(spark: SparkSession, data_dir: str, spread_out: bool = False) -> DataFrame:
+def _two_sided(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable vectors, labelled -1 for their smallest class and +1 for all others."""
-    examples = usable_vectors(spark, data_dir, spread_out)
+    examples = usable_vectors(spark, data_dir)
     return examples.withColumn("label", LabelEncoder().fit(examples).side()).withColumn("side", F.col("label"))
 
 
@@ -140,7 +140,7 @@ def svm_fit_predict(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save Gaussian and polynomial machines for the smallest class, and score every vector."""
-    folder, examples = output_folder(spark, output_dir, "kernel_svm"), _two_sided(spark, data_dir, spread_out=True)
+    folder, examples = output_folder(spark, output_dir, "kernel_svm"), _two_sided(spark, data_dir)
     kernels, training = ["gaussian", "polynomial"], TrainingSet(examples)
 
     def train(kernel: str) -> ClassifierModel:
@@ -155,7 +155,7 @@ def kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def svm_probability(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a multi-class Gaussian machine, and give every vector a calibrated probability per class."""
-    examples = usable_vectors(spark, data_dir, spread_out=True)
+    examples = usable_vectors(spark, data_dir)
     machine = SupportVectorMachine("gaussian", c=1, probability=True, seed=SEED)
     model = _fit_and_save(machine, examples, output_folder(spark, output_dir, "svm_probability"))
     listed = model.transform(examples).select("vec_id", F.posexplode("probability").alias("index", "probability"))

@@ -109,6 +109,11 @@ def drop_sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(F.explode(F.array(*passed)).alias("rule"), "*").dropna(subset="rule")
 
 
+def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the respondents whose test scores and log wage are all filled in."""
+    return cleaning.complete_cases(read_parquet(spark, data_dir, "wage_survey"), ["person_id", "iq", "kww", "lwage"])
+
+
 def drop_null_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop sparse rows and then sparse columns under a lax and a strict minimum, and store both tables."""
     folder, listings = output_folder(spark, output_dir, "drop_null_columns"), read_parquet(spark, data_dir, "listings")

@@ -36,6 +36,9 @@ DROP_SPARSE_ROWS = f"""
     FROM (SELECT row_id, {_filled([name for name in LISTING_COLUMNS if name != "blank"])} AS filled FROM {_LISTINGS})
     JOIN (VALUES ('all', 1), ('thresh', 14), ('any', 16)) AS rules(rule, needed) ON filled >= needed"""
 
+COMPLETE_CASES = """
+    SELECT person_id, iq, kww, lwage FROM wage_survey WHERE NOT (isnan(iq) OR isnan(kww) OR isnan(lwage))"""
+
 DROP_NULL_COLUMNS = " UNION ALL ".join(
     _each(f"""SELECT {needed} AS min_filled, '{{}}' AS column_name, count({{}}) AS filled, filled >= {needed} AS kept
               FROM {_LISTINGS} WHERE {_filled(LISTING_COLUMNS)} >= {needed}""")

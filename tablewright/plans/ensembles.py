@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.evaluation.blending import blend_scores, member_weights, models_without, weighted_vote
+from tablewright.evaluation.metrics import accuracy_and_precision
 from tablewright.functions.vectors import class_at
 from tablewright.models.base import Classifier, ClassifierModel
 from tablewright.models.ensemble import PRESET_GRIDS, EnsembleModel, VotingEnsemble
@@ -16,7 +17,8 @@ from tablewright.models.gaussian import QuadraticDiscriminant
 from tablewright.models.knn import NearestNeighbours
 from tablewright.models.tree import DecisionTree
 from tablewright.models.tuning import GridSearch
-from tablewright.plans.inputs import SCORE_CLASSES, SEED, output_folder, usable_vectors
+from tablewright.operators.splitting import mark_test_rows, split_marked
+from tablewright.plans.inputs import SCORE_CLASSES, SEED, TEST_SHARE, output_folder, usable_vectors
 from tablewright.runtime import small_frame
 from tablewright.sources.parquet import read_parquet
 
@@ -26,7 +28,7 @@ SEARCH_RESULT = "mean_accuracy double, is_best boolean"
 
 
 def _fit_and_save(classifier: Classifier, spark: SparkSession, data_dir: str, folder: str) -> ClassifierModel:
-    model = classifier.fit(usable_vectors(spark, data_dir, spread_out=True))
+    model = classifier.fit(usable_vectors(spark, data_dir))
     model.save(spark, f"{folder}/model")
     return model
 
@@ -81,11 +83,21 @@ def ensemble_predict(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, output_dir, "ensemble_predict")
     _fit_and_save(VotingEnsemble(seed=SEED), spark, data_dir, folder)
     model = EnsembleModel.load(spark, f"{folder}/model")
-    unlabelled = usable_vectors(spark, data_dir, spread_out=True).where("label IS NULL").select("vec_id", "features")
+    unlabelled = usable_vectors(spark, data_dir).where("label IS NULL").select("vec_id", "features")
     weights = [F.lit(weight).alias(f"w_{name}") for name, weight in model.weights.items()]
     return model.transform(unlabelled).select("vec_id", *model.members, *weights, "prediction")
 
 
+def ensemble_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether the vote beats its own members, by accuracy and weighted precision on held-out vectors."""
+    labelled = usable_vectors(spark, data_dir).dropna(subset="label")
+    train, test = split_marked(mark_test_rows(labelled, "vec_id", TEST_SHARE, SEED, stratify="label"))
+    model = VotingEnsemble(seed=SEED).fit(train)
+    votes = model.transform(test).withColumnRenamed("prediction", "ensemble")
+    stacked = votes.unpivot("label", [*model.members, "ensemble"], "model", "prediction")
+    return accuracy_and_precision(stacked, model.classes, ["model"])
+
+
 def _scores_and_weights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     weights = member_weights(read_parquet(spark, data_dir, "model_rounds"), "cv_score")
     return read_parquet(spark, data_dir, "model_scores"), weights

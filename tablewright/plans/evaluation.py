@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tablewright.functions.numeric import double_sql, sum_sql
 from tablewright.functions.vectors import is_complete, top_class
 from tablewright.models.base import Classifier, ClassifierModel, TrainingSet
 from tablewright.models.gaussian import LinearDiscriminant, QuadraticDiscriminant
+from tablewright.models.mllib import MLlibClassifier
 from tablewright.plans.inputs import SCORE_CLASSES, SEED, TEST_SHARE, output_folder, usable_vectors
 from tablewright.runtime import settle
 from tablewright.sources.parquet import read_parquet, write_parquet
@@ -99,6 +101,14 @@ def lift_curve_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.selectExpr("model", PERCENT, "targeted", "hits", "lift")
 
 
+def mllib_lift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tabulate the lift of MLlib's logistic regression for every class, on a stratified held-out part."""
+    classifiers = {"logistic": MLlibClassifier(LogisticRegression(maxIter=20))}
+    examples, deciles = usable_vectors(spark, data_dir), [step / 10 for step in range(1, 11)]
+    curves = lift.classifier_lift(examples, classifiers, None, deciles, TEST_SHARE, SEED, stratify=True)
+    return curves.selectExpr("target AS target_label", PERCENT, "targeted", "hits", "prior", "lift")
+
+
 @dataclass(eq=False)
 class NearestMeanModel(ClassifierModel):
     """A row's margin for a class is minus its squared distance to the class's mean."""

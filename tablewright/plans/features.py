@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import finite, interaction
 from tablewright.functions.vectors import class_index
+from tablewright.operators.cleaning import TIME_TYPES, columns_of_type
 from tablewright.operators.encoding import LabelEncoder, OneHotEncoder, OrdinalEncoder
-from tablewright.operators.features import add_powers, add_transformations
+from tablewright.operators.features import add_powers, add_transformations, dates_to_days
 from tablewright.operators.scaling import QuantileBinner, Standardizer
-from tablewright.plans.inputs import output_folder
+from tablewright.plans.inputs import LISTINGS_AS_OF, output_folder
 from tablewright.sources.parquet import read_parquet, write_parquet
 
 
+def days_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every time column of the listings into fractional days before the start of 2019."""
+    listings = read_parquet(spark, data_dir, "listings")
+    return dates_to_days(listings.select("row_id", *columns_of_type(listings, TIME_TYPES)), LISTINGS_AS_OF)
+
+
 def signed_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take logarithms of savings and tenure, carrying the sign of negative amounts over."""
     logged = add_transformations(read_parquet(spark, data_dir, "wage_survey"), ["savings", "tenure"], F.log, suffix="_log")
@@ -70,6 +77,13 @@ def ordinal_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.withColumns(dict.fromkeys(model.dropped, F.lit(None).cast("int"))).select("row_id", *names)
 
 
+def ordinal_encode_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code sellers and properties by first appearance, though there are too many to hold in one place."""
+    names = ["seller_id", "ref_code"]
+    listings = read_parquet(spark, data_dir, "listings").select("row_id", *names)
+    return OrdinalEncoder(names, "row_id", max_categories=None).fit(listings).transform(listings)
+
+
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each vector's label as a class index and as a side of a binary problem, and decode it again."""
     vectors = read_parquet(spark, data_dir, "feature_vectors")
@@ -85,6 +99,12 @@ def standardize_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return Standardizer(names).fit(answers).transform(answers)
 
 
+def standardize_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the test scores beside their standard scores under the population standard deviation."""
+    answers = read_parquet(spark, data_dir, "wage_survey").select("person_id", "iq", "kww")
+    return Standardizer(["iq", "kww"], population=True, suffix="_s").fit(answers).transform(answers)
+
+
 def quantile_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each respondent their exact wage decile, with its edges."""
     answers = read_parquet(spark, data_dir, "wage_survey")

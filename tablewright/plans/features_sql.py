@@ -1,10 +1,13 @@
 """The results of the feature jobs, in DuckDB's SQL."""
 
-from tablewright.plans.inputs_sql import finite
+from tablewright.plans.inputs_sql import days_before_2019, finite
 
 _MEASURES = "iq kww schooling experience tenure weekly_hours children savings lwage".split()
 _ANSWERS = f"(SELECT person_id, {', '.join(f'{finite(name)} AS {name}' for name in _MEASURES)} FROM wage_survey)"
 
+DAYS_SINCE = f"""
+    SELECT row_id, {days_before_2019("listed")} AS listed, {days_before_2019("updated")} AS updated FROM listings"""
+
 SIGNED_TRANSFORM = f"""
     SELECT person_id, sign(savings) * ln(nullif(abs(savings), 0)) AS savings_log,
            sign(savings) * ln(1 + abs(savings)) AS savings_log1p,
@@ -47,6 +50,12 @@ _CODES = ", ".join(
 _FIRST_SEEN = ", ".join(f"min(row_id) OVER (PARTITION BY {name}) AS first_{name}" for name in _CODED)
 ORDINAL_ENCODE = f"SELECT row_id, {_CODES} FROM (SELECT row_id, {_FIRST_SEEN} FROM listings)"
 
+ORDINAL_ENCODE_UNCAPPED = """
+    SELECT row_id, dense_rank() OVER (ORDER BY first_seller) - 1 AS seller_id,
+           dense_rank() OVER (ORDER BY first_property) - 1 AS ref_code
+    FROM (SELECT row_id, min(row_id) OVER (PARTITION BY seller_id) AS first_seller,
+                 min(row_id) OVER (PARTITION BY ref_code) AS first_property FROM listings)"""
+
 LABEL_CODES = """
     SELECT vec_id, label_index, CASE WHEN label_index = 0 THEN -1 WHEN label_index > 0 THEN 1 END AS side,
            label AS decoded
@@ -60,6 +69,11 @@ _STANDARD_SCORES = ", ".join(
 )
 STANDARDIZE_SAMPLE = f"SELECT person_id, {_STANDARD_SCORES} FROM {_ANSWERS}"
 
+STANDARDIZE_POPULATION = f"""
+    SELECT person_id, iq, kww, (a - avg(a) OVER ()) / coalesce(nullif(stddev_pop(a) OVER (), 0), 1) AS iq_s,
+           (b - avg(b) OVER ()) / coalesce(nullif(stddev_pop(b) OVER (), 0), 1) AS kww_s
+    FROM (SELECT *, {finite("iq")} AS a, {finite("kww")} AS b FROM wage_survey)"""
+
 QUANTILE_BIN = f"""
     WITH sorted AS (SELECT list(lwage ORDER BY lwage) AS v, count(*) - 1 AS top FROM {_ANSWERS} WHERE lwage IS NOT NULL),
     steps AS (SELECT j, v[top * j // 10 + 1] AS low, v[(top * j + 9) // 10 + 1] AS high, top * j % 10 / 10 AS rest

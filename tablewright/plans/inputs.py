@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.models.base import as_examples
 from tablewright.operators.cleaner import TableCleaner
-from tablewright.runtime import spread
 from tablewright.sources.parquet import read_parquet
 from tablewright.sources.stata import StataLoad, read_stata_files
 from tablewright.sources.workspace import fresh_folder
@@ -47,10 +46,9 @@ def listing_cleaner(**settings: object) -> TableCleaner:
     return TableCleaner(**defaults | settings)
 
 
-def usable_vectors(spark: SparkSession, data_dir: str, spread_out: bool = False) -> DataFrame:
-    """The feature vectors that are complete, ready for classifiers; ``spread_out`` for CPU-heavy ones."""
-    examples = as_examples(read_parquet(spark, data_dir, "feature_vectors"), "vec_id", "features", n_features=N_FEATURES)
-    return spread(examples) if spread_out else examples
+def usable_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature vectors that are complete, ready for classifiers."""
+    return as_examples(read_parquet(spark, data_dir, "feature_vectors"), "vec_id", "features", n_features=N_FEATURES)
 
 
 def office_returns(files: DataFrame) -> StataLoad:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -61,12 +62,13 @@ def task_count(spark: SparkSession) -> int:
 def leaves_cores_idle(df: DataFrame) -> bool:
     """Whether the input is a few small files, whose scan would occupy only some of the cores."""
     cores = core_count(df.sparkSession)
-    return estimated_bytes(df) < cores * SPREAD_BYTES_PER_CORE and len(df.inputFiles()) < cores
+    return estimated_bytes(df) < cores * SPREAD_BYTES_PER_CORE and 0 < len(df.inputFiles()) < cores
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small input over all cores before CPU-heavy work. Large inputs are never shuffled."""
-    return df.repartition(core_count(df.sparkSession)) if leaves_cores_idle(df) else df
+def spread(df: DataFrame, max_tasks: float = math.inf) -> DataFrame:
+    """Deal a small input over the cores before CPU-heavy work. Large inputs are never shuffled."""
+    tasks = math.ceil(min(core_count(df.sparkSession), max_tasks))
+    return df.repartition(tasks) if tasks > 1 and not df.isStreaming and leaves_cores_idle(df) else df
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -19,6 +20,8 @@ from tablewright.sources.workspace import unique_name
 log = logging.getLogger(__name__)
 
 WIDTH = "max_length"
+# Where Spark notes the CHAR or VARCHAR type of a column that was declared in SQL.
+SQL_DECLARATION = "__CHAR_VARCHAR_TYPE_STRING"
 POST_TABLE_COLUMNS = "posted_at TIMESTAMP_NTZ, username VARCHAR(20), tweet VARCHAR(280)"
 
 
@@ -63,11 +66,14 @@ def read_table(spark: SparkSession, name: str, query: str | None = None) -> Data
     return table if query is None else spark.sql(query, table=table)
 
 
+def _declared_width(field: StructField) -> int | None:
+    in_sql = re.fullmatch(r"(?:var)?char\((\d+)\)", field.metadata.get(SQL_DECLARATION, ""))
+    return int(in_sql[1]) if in_sql else field.metadata.get(WIDTH)
+
+
 def exceeds_widths(schema: StructType) -> Column:
     """Whether a row holds a text with more code points than its column declares."""
-    too_long = [
-        F.length(column(field.name)) > field.metadata[WIDTH] for field in schema if WIDTH in field.metadata
-    ]
+    too_long = [F.length(column(field.name)) > width for field in schema if (width := _declared_width(field))]
     return F.coalesce(reduce(or_, too_long, F.lit(False)), F.lit(False))
 
 

@@ -1,9 +1,11 @@
+import contextlib
 import logging
 import os
 from pathlib import Path
 
 import pytest
 
+from tablewright.runtime import small_frame
 from tablewright.session import build_session
 from tests.odd_tables import write_odd_tables
 
@@ -27,7 +29,9 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {"spark.driver.memory": "6g", "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
-    session = build_session(local_cores=4, settings=settings)
+    # Started outside the checkout, the Python workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("executors")):
+        session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -66,3 +70,9 @@ def reports(caplog):
     """What the library logs."""
     caplog.set_level(logging.INFO, logger="tablewright")
     return caplog
+
+
+@pytest.fixture
+def table(spark):
+    """Build a DataFrame from a schema and rows."""
+    return lambda schema, *rows: small_frame(spark, rows, schema)

@@ -131,3 +131,12 @@ def test_stream_classify_vectors(spark, data_dir):
     assert_close(result.loc[ids].iloc[:, 1:].T, [np.where(sure, predictions, np.nan), posteriors.max(axis=1)])
     invalid = result.drop(ids)
     assert (invalid.outcome == "invalid").all() and invalid.iloc[:, 1:].isna().all(axis=None)
+
+
+def test_mllib_lift_curve(spark, data_dir):
+    _, _, labels = labelled_vectors(data_dir)
+    result = to_pandas(evaluation.mllib_lift_curve(spark, data_dir), "target_label", "pct")
+    everyone, (classes, counts) = result[result.pct == 100], np.unique(labels, return_counts=True)
+    assert list(everyone.target_label) == list(classes) and (abs(everyone.hits - 0.3 * counts) < 2).all()
+    assert_close(everyone.lift, 1)
+    assert result[result.pct == 10].lift.median() > 2

@@ -86,3 +86,10 @@ def test_ensemble_predict(spark, data_dir):
     assert weights.min() > 0 and math.isclose(weights.sum(), 1)
     totals = np.column_stack([(result[MEMBERS] == label).to_numpy() @ weights for label in classes])
     assert list(result.prediction) == list(classes[totals.argmax(axis=1)])
+
+
+def test_the_vote_is_at_least_as_good_as_its_typical_member_on_held_out_rows(spark, data_dir):
+    result = to_pandas(ensembles.ensemble_holdout_scores(spark, data_dir), "model").set_index("model")
+    assert set(result.n_rows) == {-(-3 * len(labelled_vectors(data_dir)[0]) // 10)}
+    noise = 1 / math.sqrt(result.n_rows["ensemble"])
+    assert result.accuracy["ensemble"] >= max(result.accuracy[MEMBERS].median() - noise, 0.7)

@@ -9,6 +9,8 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from tablewright.runtime import small_frame
+
 
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
@@ -65,3 +67,10 @@ def assert_rows(df, expected):
 
 def assert_close(actual, expected, tolerance=1e-8):
     np.testing.assert_allclose(np.asarray(actual, float), expected, rtol=tolerance, atol=tolerance)
+
+
+def examples_of(spark, features, labels=None):
+    """Rows for a classifier, with their positions as ids."""
+    labels = [None] * len(features) if labels is None else [int(label) for label in labels]
+    rows = zip(range(len(features)), np.asarray(features, float).tolist(), labels)
+    return small_frame(spark, rows, "id long, features array<double>, label int")
