@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.evaluation.abstention import preferred_scores
+from tablewright.evaluation.metrics import with_complete_scores
 from tablewright.functions.names import column, columns
-from tablewright.functions.numeric import double_sql, sum_sql
-from tablewright.functions.vectors import is_complete
+from tablewright.functions.numeric import double_sql
+from tablewright.functions.vectors import class_at
 from tablewright.models.base import ID, LABEL, Classifier, ClassifierModel, TrainingSet
+from tablewright.operators.joins import attach_per_group
 from tablewright.operators.ranking import rank_rows
+from tablewright.operators.selection import value_band
 from tablewright.operators.splitting import mark_test_rows, split_marked
-from tablewright.runtime import collect_bounded, concurrently, settle, small_frame
+from tablewright.runtime import collect_bounded, concurrently, small_frame
 from tablewright.sources.workspace import checkpoint
 
 TARGET = "target"
 SKETCH_ACCURACY = 10_000
+BANDS_PER_LOG_UNIT = 512
+MAX_BANDS = 2_000_000
 
 
 def curve_portions(points: int = 50) -> list[float]:
@@ -37,48 +42,78 @@ def target_scores(
     """The input of the lift functions: per row and ``target`` class, its ``id``, ``score`` and ``hit``."""
     if unknown := [target for target in targets if target not in classes]:
         raise ValueError(f"The target class {unknown[0]!r} is not among the classes {list(classes)}")
-    picks = [F.struct(F.lit(t).alias(TARGET), column(score_col)[classes.index(t)].alias("score")) for t in targets]
-    usable = scored.where(F.isnotnull(LABEL) & is_complete(score_col, len(classes)))
-    rows = usable.select(*columns(by), column(id_col).alias(ID), LABEL, F.inline(F.array(*picks)))
-    return rows.withColumn("hit", F.col(LABEL) == F.col(TARGET)).drop(LABEL)
-
-
-def _group_summary(rows: DataFrame, keys: Sequence[str], portions: Sequence[float]) -> tuple[DataFrame, DataFrame]:
-    """Per group its ``n``, ``prior`` and approximate ``cuts`` at the portions; and the rows with all that."""
-    shares = ", ".join(double_sql(max(1 - portion, 0)) for portion in portions)
-    summary = rows.groupBy(columns(keys)).agg(
-        F.count("*").alias("n"),
-        F.expr("count_if(hit) / count(*) AS prior"),
-        F.expr(f"percentile_approx(score, array({shares}), {SKETCH_ACCURACY}) AS cuts"),
-    )
-    summary = settle(summary.withColumn("group_no", F.monotonically_increasing_id()), "groups")
-    same_group = [rows[f"`{key}`"].eqNullSafe(summary[f"`{key}`"]) for key in keys]
-    return summary, rows.join(F.broadcast(summary), same_group).select("group_no", "n", "cuts", ID, "score", "hit")
-
-
-def _lift_rows(hits: DataFrame, summary: DataFrame, keys: Sequence[str], portions: Sequence[float]) -> DataFrame:
-    """From each group's list of ``hits`` to one row per portion."""
-    points = hits.join(F.broadcast(summary), "group_no").select(
-        *columns(keys), "n", "prior", F.posexplode("hits").alias("position", "hits")
-    )
-    points = points.withColumn("portion", F.expr(f"array({', '.join(map(double_sql, portions))})[position]"))
-    return points.withColumn("targeted", F.expr("floor(portion * n)")).select(
-        *columns(keys), "portion", "targeted", "hits", "prior", F.expr("try_divide(hits, targeted * prior) AS lift")
-    )
+    usable = with_complete_scores(scored.where(F.isnotnull(LABEL)), score_col, len(classes))
+    picks = F.posexplode(F.array(*[column(score_col)[classes.index(target)] for target in targets]))
+    rows = usable.select(*columns(by), column(id_col).alias(ID), LABEL, picks.alias(TARGET, "score"))
+    return rows.withColumn(TARGET, class_at(TARGET, targets)).withColumn("hit", F.col(LABEL) == F.col(TARGET)).drop(LABEL)
+
+
+class _Bands(NamedTuple):
+    """One group's bands of scores, best first, with the running totals of rows and hits from 0."""
+
+    numbers: np.ndarray
+    rows: np.ndarray
+    hits: np.ndarray
+
+    def targeted(self, portions: Sequence[float]) -> np.ndarray:
+        return np.floor(np.multiply(portions, self.rows[-1])).astype(np.int64)
+
+
+def _count_bands(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, _Bands]:
+    counts = rows.groupBy(*columns(keys), "band").agg(F.count("*"), F.count_if("hit"))
+    per_group = defaultdict(list)
+    for *group, band, size, hits in zip(*collect_bounded(counts, "groups", MAX_BANDS).sort_by("band").to_pydict().values()):
+        per_group[tuple(group)].append((band, size, hits))
+    return {
+        group: _Bands(np.array(bands)[:, 0], *np.cumsum([(0, 0, 0), *bands], axis=0).T[1:])
+        for group, bands in per_group.items()
+    }
+
+
+def _lift_table(
+    rows: DataFrame, keys: Sequence[str], portions: Sequence[float], bands: dict[tuple, _Bands], hits: dict, hits_type: str
+) -> DataFrame:
+    points = []
+    for group, own in bands.items():
+        prior = float(own.hits[-1] / own.rows[-1])
+        for portion, targeted, found in zip(portions, own.targeted(portions).tolist(), hits[group].tolist()):
+            points.append((*group, portion, targeted, found, prior, found / (targeted * prior) if targeted * prior else None))
+    measures = StructType.fromDDL(f"portion double, targeted long, hits {hits_type}, prior double, lift double")
+    return small_frame(rows.sparkSession, points, StructType([*(rows.schema[key] for key in keys), *measures]))
+
+
+def _check(portions: Sequence[float]) -> None:
+    if not portions or not all(0 <= portion <= 1 for portion in portions):
+        raise ValueError(f"Portions must lie between 0 and 1, not {list(portions)}")
 
 
 def exact_lift(rows: DataFrame, portions: Sequence[float] = (0.1,), by: Sequence[str] = ()) -> DataFrame:
     """Per group of :func:`target_scores` and ``portion``: ``targeted``, ``hits``, ``prior`` and ``lift``.
 
-    The first ``floor(portion * n)`` rows by falling score, ties by lowest id, are targeted. A sketch
-    with a known rank error first rules out the rows that cannot be among them, and only the rest are sorted.
+    The first ``floor(portion * n)`` rows by falling score, ties by lowest id, are targeted. Whole bands
+    of scores are just counted, and only the rows of the bands that a cut-off runs through are sorted.
     """
-    keys, reach = [*by, TARGET], max(portions) + 100 / SKETCH_ACCURACY
-    summary, rows = _group_summary(rows, keys, [reach])
-    candidates = rows.where("score >= cuts[0]").drop("cuts")
-    ranked = rank_rows(candidates, [F.desc("score"), ID], ["group_no"]).rows
-    counts = ", ".join(f"count_if(hit AND rank <= {double_sql(portion)} * n)" for portion in portions)
-    return _lift_rows(ranked.groupBy("group_no").agg(F.expr(f"array({counts}) AS hits")), summary, keys, portions)
+    _check(portions)
+    keys, rows = [*by, TARGET], rows.withColumn("band", -value_band("score", BANDS_PER_LOG_UNIT))
+    bands, hits, split = _count_bands(rows, keys), {}, defaultdict(list)
+    for group, own in bands.items():
+        whole = np.searchsorted(own.rows, own.targeted(portions), side="right") - 1
+        hits[group] = own.hits[whole]
+        for point, rest in enumerate((own.targeted(portions) - own.rows[whole]).tolist()):
+            if rest:
+                split[*group, int(own.numbers[whole[point]])].append({"point": point, "rest": rest})
+
+    if split:
+        cuts = {band: (number, points) for number, (band, points) in enumerate(split.items())}
+        cut_rows = attach_per_group(rows, [*keys, "band"], {band: cut[:1] for band, cut in cuts.items()}, "cut int")
+        ranked = rank_rows(cut_rows.select("cut", "score", ID, "hit"), [F.desc("score"), ID], ["cut"]).rows
+        limits = {(number,): (points,) for number, points in cuts.values()}
+        reached = attach_per_group(ranked.where("hit"), ["cut"], limits, "points array<struct<point: int, rest: long>>")
+        counts = reached.select("cut", "rank", F.inline("points")).where("rank <= rest").groupBy("cut", "point").count()
+        groups = [band[:-1] for band in cuts]
+        for number, point, count in counts.collect():
+            hits[groups[number]][point] += count
+    return _lift_table(rows, keys, portions, bands, hits, "long")
 
 
 def approximate_lift(rows: DataFrame, portions: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
@@ -87,21 +122,18 @@ def approximate_lift(rows: DataFrame, portions: Sequence[float], by: Sequence[st
     The hits above and at approximate cut-off scores are counted exactly and interpolated between, so
     tied scores share their hits evenly.
     """
-    keys = [*by, TARGET]
-    summary, rows = _group_summary(rows, keys, portions)
-    band = sum_sql([f"int(score < cuts[{i}]) + int(score <= cuts[{i}])" for i in range(len(portions))])
-    bands = rows.groupBy("group_no", F.expr(f"{band} AS band")).agg(F.count("*"), F.count_if("hit"))
-    counted = collect_bounded(bands, "groups", 2_000_000).sort_by("band")
-
-    per_group = defaultdict(lambda: [(0, 0)])
-    for group_no, _, *counts in zip(*counted.to_pydict().values()):
-        per_group[group_no].append(counts)
-    estimates = []
-    for group_no, counts in per_group.items():
-        seen, found = np.cumsum(counts, axis=0).T
-        estimates.append((group_no, np.interp([math.floor(p * seen[-1]) for p in portions], seen, found).tolist()))
-    hits = small_frame(rows.sparkSession, estimates, "group_no long, hits array<double>")
-    return _lift_rows(hits, summary, keys, portions)
+    _check(portions)
+    keys, shares = [*by, TARGET], ", ".join(double_sql(1 - portion) for portion in sorted(portions))
+    sketched = rows.groupBy(columns(keys)).agg(F.expr(f"percentile_approx(score, array({shares}), {SKETCH_ACCURACY})"))
+    cuts = {tuple(group): (own,) for *group, own in zip(*collect_bounded(sketched, "groups").to_pydict().values())}
+
+    # A binary search, unrolled, counts the cut-offs above each score.
+    placed = attach_per_group(rows, keys, cuts, "cuts array<double>").withColumn("above", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(portions).bit_length()))):
+        placed = placed.withColumn("above", F.expr(f"above + if(get(cuts, above + {step - 1}) > score, {step}, 0)"))
+    bands = _count_bands(placed.withColumn("band", F.expr("2 * above + int(get(cuts, above) <=> score)")), keys)
+    hits = {group: np.interp(own.targeted(portions), own.rows, own.hits) for group, own in bands.items()}
+    return _lift_table(rows, keys, portions, bands, hits, "double")
 
 
 def classifier_lift(

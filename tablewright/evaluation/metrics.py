@@ -10,14 +10,19 @@ from pyspark.sql.types import ArrayType
 
 from tablewright.functions.names import column, columns
 from tablewright.functions.numeric import double_sql, finite, sum_sql
-from tablewright.functions.vectors import class_index, is_complete
+from tablewright.functions.vectors import class_index, evaluated_once, is_complete
 
 METRICS = ("accuracy", "precision", "log_loss")
 
 
+def with_complete_scores(scored: DataFrame, score_col: str, n_classes: int) -> DataFrame:
+    """The rows with one finite score per class. A model's formula is not copied into the test."""
+    return scored.withColumn(score_col, evaluated_once(column(score_col))).where(is_complete(score_col, n_classes))
+
+
 def judged_rows(scored: DataFrame, classes: Sequence, score_col: str = "probability") -> DataFrame:
     """The rows whose label is one of the classes and that have one finite score per class."""
-    return scored.where(F.col("label").isin(list(classes)) & is_complete(score_col, len(classes)))
+    return with_complete_scores(scored.where(F.col("label").isin(list(classes))), score_col, len(classes))
 
 
 def accuracy_and_precision(predicted: DataFrame, classes: Sequence, by: Sequence[str] = ()) -> DataFrame:

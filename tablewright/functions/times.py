@@ -12,10 +12,10 @@ from tablewright.functions.names import ColumnOrName, column
 MICROSECONDS_PER_DAY = 86_400e6
 
 # Posts write their time like 'Tue Mar 06 09:05:01 +0200 2018'. Spark cannot parse a weekday, so the
-# pattern checks the whole shape and captures the rest.
+# pattern checks the whole shape and the format reads what follows the weekday.
 POST_TIME_SHAPE = (
     r"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
-    r"([A-Z][a-z]{2} [0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-][0-9]{4} [0-9]{4})\z"
+    r"[A-Z][a-z]{2} [0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] [+-][0-9]{4} [0-9]{4}\z"
 )
 POST_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
@@ -29,7 +29,7 @@ def days_before(time: ColumnOrName, as_of: datetime) -> Column:
 
 def parse_post_instant(text: ColumnOrName) -> Column:
     """A post's time as a ``timestamp``; null unless it is a real time. The weekday need not fit the date."""
-    dated = F.nullif(F.regexp_extract(column(text), POST_TIME_SHAPE, 1), F.lit(""))
+    dated = F.when(column(text).rlike(POST_TIME_SHAPE), F.substring(column(text), 5, 26))
     return F.try_to_timestamp(dated, F.lit(POST_TIME_FORMAT))
 
 

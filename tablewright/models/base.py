@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
-from typing import Any, NamedTuple, Self
+from typing import Any, ClassVar, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from tablewright.arrays import sum_over_batches
 from tablewright.evaluation.metrics import score_predictions
 from tablewright.functions.draws import uniform
 from tablewright.functions.names import ColumnOrName, column, columns
+from tablewright.functions.numeric import sum_sql
 from tablewright.functions.vectors import class_index, is_complete
 from tablewright.operators.bootstrap import expand_copies
 from tablewright.operators.cleaning import drop_sparse_rows, value_sql
@@ -65,6 +66,13 @@ def as_examples(
     return df.withColumns(named).where(is_complete(FEATURES, n_features)).withMetadata(FEATURES, {WIDTH: n_features})
 
 
+def with_shares(df: DataFrame, totals_col: str, size: int, name: str) -> DataFrame:
+    """Add a list of ``size`` totals divided by their sum; null if any total is."""
+    totals = [f"get({totals_col}, {k})" for k in range(size)]
+    shares = f"if({name} IS NULL, NULL, array({', '.join(f'{total} / {name}' for total in totals)}))"
+    return df.withColumn(name, F.expr(sum_sql(totals))).withColumn(name, F.expr(shares))
+
+
 class TrainingSet:
     """The labelled, complete rows of a table. What is counted about them is shared by all fits."""
 
@@ -166,6 +174,7 @@ class Folds:
 class ClassifierModel(Fitted):
     """A fitted classifier. Subclasses implement :meth:`add_scores`."""
 
+    shuffles_rows: ClassVar[bool] = False
     classes: list
 
     @abstractmethod
@@ -173,7 +182,8 @@ class ClassifierModel(Fitted):
         """Add ``prediction`` and whichever of ``probability`` and ``margin`` the model has."""
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return self.add_scores(df.drop(*SCORE_COLUMNS))
+        stale = set(SCORE_COLUMNS) & set(df.columns)
+        return self.add_scores(df.drop(*stale) if stale else df)
 
     def score(self, df: DataFrame, metric: str = "accuracy") -> float | None:
         """The 'accuracy', support-weighted 'precision' or 'log_loss' on the labelled rows of a table."""

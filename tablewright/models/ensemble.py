@@ -8,13 +8,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import column, columns, quote
-from tablewright.functions.numeric import linear_sql
-from tablewright.functions.vectors import class_index, top_class
+from tablewright.functions.names import columns, quote
+from tablewright.functions.numeric import double_sql, linear_sql
 from tablewright.models.base import (
     MARGIN,
     PREDICTION,
@@ -54,11 +52,12 @@ def default_members() -> dict[str, Classifier]:
 
 def score_side_by_side(df: DataFrame, models: Mapping[str, ClassifierModel]) -> DataFrame:
     """Add each model's prediction under its name, and its scores as ``<name>_probability`` and ``<name>_margin``."""
-    for name, model in models.items():
+    # A model that joins with its training rows goes first, so that no other scores cross its shuffles.
+    for name, model in sorted(models.items(), key=lambda item: not item[1].shuffles_rows):
         scored = model.transform(df)
-        added = {PREDICTION: name, PROBABILITY: f"{name}_{PROBABILITY}", MARGIN: f"{name}_{MARGIN}"}
-        kept = columns(old for old in df.columns if old not in added)
-        df = scored.select(*kept, *[F.col(old).alias(new) for old, new in added.items() if old in scored.columns])
+        renamed = {PREDICTION: name, PROBABILITY: f"{name}_{PROBABILITY}", MARGIN: f"{name}_{MARGIN}"}
+        wanted = [old for old in scored.columns if old in renamed or old in df.columns]
+        df = scored.selectExpr(*[f"{quote(old)} AS {quote(renamed.get(old, old))}" for old in wanted])
     return df
 
 
@@ -89,26 +88,33 @@ class EnsembleModel(ClassifierModel):
     members: dict[str, Member]
     weights: dict[str, float]
 
-    def _blend(self, terms: Mapping[str, str]) -> Column:
-        """The weighted mean per class of the members' SQL terms, in which ``{}`` is the class index."""
-        weights = np.array([self.weights[name] for name in terms])
-        shares = weights / (weights.sum() or 1)
-        means = [linear_sql(shares, [term.replace("{}", str(k)) for term in terms.values()]) for k in range(len(self.classes))]
-        return F.expr(f"if({means[0]} IS NULL, NULL, array({', '.join(means)}))")
+    def _vote(self) -> Column:
+        """Each member's choice is backed by the weights of all members who made the same one."""
+        weights, ballots = [self.weights[name] for name in self.members], [quote(name) for name in self.members]
+        backed = [
+            f"struct(-{linear_sql(weights, [f'int({other} <=> {own})' for other in ballots])} AS against, {own} AS label)"
+            for own in ballots
+        ]
+        return F.expr(f"array_min(array({', '.join(backed)})).label")
+
+    def _blend(self, scores: Mapping[str, str]) -> Column:
+        """The weighted mean of the score lists in these columns, by member."""
+        total, blend = sum(self.weights[name] for name in scores) or 1, None
+        for name, own in scores.items():
+            share = double_sql(self.weights[name] / total)
+            if blend is None:
+                blend = f"transform({quote(own)}, score -> {share} * score)"
+            else:
+                blend = f"zip_with({blend}, {quote(own)}, (sum, score) -> sum + {share} * score)"
+        return F.expr(blend)
 
     def add_scores(self, df: DataFrame) -> DataFrame:
         scored = score_side_by_side(df, {name: member.model for name, member in self.members.items()})
-        ballots = {name: f"_ballot{number}" for number, name in enumerate(self.members)}
-        scored = scored.withColumns({ballot: class_index(name, self.classes) for name, ballot in ballots.items()})
-        scored = scored.withColumn("_votes", self._blend({name: f"int({b} = {{}})" for name, b in ballots.items()}))
-
         blends = []
         for kind in (PROBABILITY, MARGIN):
-            terms = {name: quote(f"{name}_{kind}") + "[{}]" for name in self.members if f"{name}_{kind}" in scored.columns}
-            if terms:
-                blends.append(self._blend(terms).alias(kind))
-        vote = top_class("_votes", self.classes).alias(PREDICTION)
-        return scored.select(*columns(df.columns), *map(column, self.members), vote, *blends)
+            if given := {name: f"{name}_{kind}" for name in self.members if f"{name}_{kind}" in scored.columns}:
+                blends.append(self._blend(given).alias(kind))
+        return scored.select(*columns([*df.columns, *self.members]), self._vote().alias(PREDICTION), *blends)
 
     def score(self, df: DataFrame, metric: str = "precision") -> float | None:
         return super().score(df, metric)

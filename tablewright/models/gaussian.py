@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.names import quote
 from tablewright.functions.numeric import double_sql, linear_sql, sum_sql
 from tablewright.functions.vectors import evaluated_once, is_complete, top_class
 from tablewright.arrays import map_vectors, to_matrix
@@ -27,6 +28,7 @@ from tablewright.models.base import (
     Settings,
     TrainingSet,
     Validation,
+    with_shares,
 )
 from tablewright.operators.moments import Moments
 from tablewright.stages import saveable
@@ -74,7 +76,7 @@ class GaussianModel(ClassifierModel):
             return df.withColumn(MARGIN, map_vectors(FEATURES, len(d.center), d))
         limit = double_sql(MAX_DEVIATION)
         z = {
-            f"_z{j}": F.expr(f"least(greatest(get({FEATURES}, {j}) - {double_sql(center)}, -{limit}), {limit})")
+            f"_z{j}": f"least(greatest(get({FEATURES}, {j}) - {double_sql(center)}, -{limit}), {limit}) AS _z{j}"
             for j, center in enumerate(d.center)
         }
         formulas = []
@@ -82,16 +84,15 @@ class GaussianModel(ClassifierModel):
             squares = [f"pow({linear_sql(row, z, shift)}, 2)" for row, shift in zip(whitening, offset)]
             formulas.append(f"{linear_sql(linear, z, constant)} - 0.5D * {sum_sql(squares or ['0D'])}")
         margins = F.when(is_complete(FEATURES, len(z)), F.expr(f"array({', '.join(formulas)})"))
-        return df.withColumns(z).withColumn(MARGIN, evaluated_once(margins)).drop(*z)
+        return df.selectExpr("*", *z.values()).withColumn(MARGIN, evaluated_once(margins))
 
     def add_scores(self, df: DataFrame) -> DataFrame:
-        odds = {f"_odds{k}": F.expr(f"exp({MARGIN}[{k}] - array_max({MARGIN}))") for k in range(len(self.classes))}
-        posterior = F.expr(f"array({', '.join(f'{name} / _total' for name in odds)})")
-        scored = self._with_margins(df).withColumns(odds).withColumn("_total", F.expr(sum_sql(list(odds))))
-        scored = scored.withColumns(
-            {PROBABILITY: F.when(F.isnotnull(MARGIN), posterior), PREDICTION: top_class(MARGIN, self.classes)}
+        odds = [f"exp(get({MARGIN}, {k}) - array_max({MARGIN}))" for k in range(len(self.classes))]
+        scored = self._with_margins(df).withColumns(
+            {"_odds": F.expr(f"array({', '.join(odds)})"), PREDICTION: top_class(MARGIN, self.classes)}
         )
-        return scored.drop("_total", *odds, *([] if self.gives_margins else [MARGIN]))
+        scores = [PREDICTION, PROBABILITY, MARGIN] if self.gives_margins else [PREDICTION, PROBABILITY]
+        return with_shares(scored, "_odds", len(odds), PROBABILITY).selectExpr(*map(quote, df.columns), *scores)
 
 
 class GaussianClassifier(Classifier):

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.numeric import sum_sql
 from tablewright.functions.vectors import top_class
 from tablewright.arrays import to_lists
 from tablewright.models.base import (
@@ -25,6 +25,7 @@ from tablewright.models.base import (
     Settings,
     TrainingSet,
     Validation,
+    with_shares,
 )
 from tablewright.models.neighbours import NEIGHBOURS, Search, nearest_neighbours
 
@@ -49,6 +50,7 @@ def _vote_totals(neighbours: pa.ListArray, k: int, weighting: str, n_classes: in
 class NeighboursModel(ClassifierModel):
     """The training rows themselves, as a table. ``probability`` is each class's share of the vote."""
 
+    shuffles_rows: ClassVar[bool] = True
     examples: DataFrame
     n_rows: int
     n_features: int
@@ -77,11 +79,9 @@ class NeighboursModel(ClassifierModel):
         return count(NEIGHBOURS)
 
     def add_scores(self, df: DataFrame) -> DataFrame:
-        each = [f"_votes[{k}]" for k in range(len(self.classes))]
-        shares = F.expr(f"if(_votes IS NULL, NULL, array({', '.join(f'{own} / _total' for own in each)}))")
-        voted = self.with_neighbours(df).withColumn("_votes", self.votes()).withColumn("_total", F.expr(sum_sql(each)))
-        scores = {PREDICTION: top_class("_votes", self.classes), PROBABILITY: shares}
-        return voted.withColumns(scores).drop(NEIGHBOURS, "_votes", "_total")
+        voted = self.with_neighbours(df).withColumn("_votes", self.votes())
+        scored = with_shares(voted, "_votes", len(self.classes), PROBABILITY)
+        return scored.withColumn(PREDICTION, top_class("_votes", self.classes)).drop(NEIGHBOURS, "_votes")
 
 
 @dataclass(eq=False)

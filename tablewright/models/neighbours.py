@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.functions.draws import uniform
@@ -213,6 +214,11 @@ def _place_points(points: DataFrame, search: Search, cells: _Cells) -> DataFrame
 
 
 def _search_by_cell(probes: DataFrame, points: DataFrame, search: Search, cells: _Cells) -> DataFrame:
+    probes = probes.withColumn("_salt", row_salt(probes))
+    added = StructType.fromDDL(f"_cell int, {NEIGHBOURS} {NEIGHBOURS_TYPE}, _radius double, _cells array<int>")
+    schema = StructType([*probes.schema, *added]).toNullable()
+    layout = to_arrow_schema(schema)
+
     @F.arrow_udf("int")
     def cell_of(vectors: pa.Array, resamples: pa.Array) -> pa.Array:
         return cells.own(pa.table({"_vector": vectors, "_resample": resamples}))
@@ -220,8 +226,7 @@ def _search_by_cell(probes: DataFrame, points: DataFrame, search: Search, cells:
     def search_home(key: tuple[pa.Scalar, ...], asking: pa.Table, training: pa.Table) -> pa.Table:
         neighbours, radius = _Points(training, search).nearest(asking)
         others = cells.others(key[0].as_py(), asking, radius / (1 + search.slack))
-        added = {NEIGHBOURS: neighbours, "_radius": radius, "_cells": others}
-        return pa.table(dict(zip(asking.column_names, asking.columns)) | added)
+        return pa.table([*asking.columns, neighbours, radius, others], schema=layout)
 
     def search_abroad(asking: pa.Table, training: pa.Table) -> pa.Table:
         neighbours, _ = _Points(training, search).nearest(asking)
@@ -229,9 +234,6 @@ def _search_by_cell(probes: DataFrame, points: DataFrame, search: Search, cells:
         return found.filter(neighbours.value_lengths().to_numpy() > 0)
 
     points = checkpoint(_place_points(points, search, cells))
-    probes = probes.withColumn("_salt", row_salt(probes))
-    added = StructType.fromDDL(f"_cell int, {NEIGHBOURS} {NEIGHBOURS_TYPE}, _radius double, _cells array<int>")
-    schema = StructType([*probes.schema, *added]).toNullable()
     home = _meet(probes, cell_of("_vector", "_resample"), points, cells).applyInArrow(search_home, schema)
     home = checkpoint(home.withColumn("_query", F.monotonically_increasing_id()))
 

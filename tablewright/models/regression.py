@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import columns, quote
 from tablewright.functions.numeric import INTERACTIONS, double_sql, finite, interaction, linear_sql
+from tablewright.operators.bootstrap import resampled_moments
 from tablewright.operators.features import Degrees, power_terms
 from tablewright.operators.moments import Moments, grouped_moments, table_moments
 from tablewright.runtime import concurrently, small_frame
@@ -102,6 +103,15 @@ class LeastSquares(Learner):
         return LinearModel(list(self.predictors), slopes.tolist(), intercept, moments.count, r2)
 
 
+def bootstrap_lines(df: DataFrame, id_col: str, x: str, y: str, replicates: int, seed: int = 0) -> DataFrame:
+    """Per resample of the pairs, from 1: ``n_drawn`` and its line's ``slope`` and ``intercept``, if unique."""
+    lines = []
+    for number, (count, mean, scatter) in enumerate(resampled_moments(df, id_col, [x, y], replicates, seed), start=1):
+        (slope,), _, unique = solve_last_column(scatter)
+        lines.append((number, count, *((slope, mean[1] - slope * mean[0]) if unique else (None, None))))
+    return small_frame(df.sparkSession, lines, "replicate int, n_drawn long, slope double, intercept double")
+
+
 def with_residuals(model: Fitted, df: DataFrame, response: str) -> DataFrame:
     """Add ``fitted`` and ``residual`` to any rows, such as held-out ones."""
     return model.transform(df).withColumn("residual", finite(response) - F.col(FITTED))

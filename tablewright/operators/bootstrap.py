@@ -12,15 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from tablewright.functions.draws import poisson_copies, random_key
+from tablewright.arrays import sum_over_batches
+from tablewright.functions.draws import POISSON_CDF, poisson_copies, random_key
 from tablewright.functions.names import as_names, column, columns
 from tablewright.functions.vectors import evaluated_once
+from tablewright.operators.moments import Moments, table_moments
 from tablewright.operators.selection import exact_quantiles
 from tablewright.runtime import small_frame
 
 REPLICATE = "replicate"
 ROWS_PER_BLOCK = 1_000_000
 MIN_BLOCKS, MAX_BLOCKS = 64, 1 << 20
+DRAW_BITS = 16
+DRAWS_AT_ONCE = 1 << 15
 
 # Either an aggregate expression, or a function from the resampled rows to (replicate, value) rows.
 Statistic = Column | Callable[[DataFrame], DataFrame]
@@ -101,6 +105,44 @@ def bootstrap(
     return result.select(REPLICATE, F.coalesce("n_drawn", F.lit(0)).alias("n_drawn"), *columns(statistics))
 
 
+def resampled_moments(
+    df: DataFrame, id_cols: str | Sequence[str], names: Sequence[str], replicates: int, seed: int = 0
+) -> list[Moments]:
+    """The moments of each Poisson resample of the complete rows, for statistics such as a regression line.
+
+    Rows are not repeated. Each batch is multiplied by its matrix of copies, which makes hundreds of
+    replicates many times cheaper than with :func:`bootstrap`.
+    """
+    center, width = table_moments(df, names).mean, len(names) + 1
+    # A row's key times a random odd number per replicate has leading bits that serve as the draws.
+    multipliers = np.random.default_rng([seed]).integers(2**64, size=(2, replicates, 1), dtype=np.uint64) | np.uint64(1)
+    levels = (np.arange(1 << DRAW_BITS) + 0.5) / (1 << DRAW_BITS)
+    copies_by_draw = np.searchsorted(POISSON_CDF, levels).astype(np.uint8)
+
+    def product_sums(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
+        keys, *values = (array.to_numpy(zero_copy_only=False) for array in batch.columns)
+        terms = np.column_stack([np.ones(len(keys)), np.column_stack(values) - center])
+        terms[~np.isfinite(terms).all(axis=1)] = 0
+        products = (terms[:, :, None] * terms[:, None, :]).reshape(len(terms), -1)
+        for rows in np.array_split(np.arange(len(keys)), math.ceil(len(keys) * replicates / DRAWS_AT_ONCE)):
+            draws = keys[rows].view(np.uint64) * multipliers[0]
+            draws ^= draws >> 32
+            draws *= multipliers[1]
+            draws >>= 64 - DRAW_BITS
+            yield 0, (copies_by_draw.take(draws.view(np.int64)).astype(float) @ products[rows],)
+
+    keyed = df.select(random_key(seed, *as_names(id_cols)), *[value.cast("double") for value in columns(names)])
+    (sums,) = sum_over_batches(keyed, product_sums).get(0, [np.zeros((replicates, width**2))])
+
+    def as_moments(own: np.ndarray) -> Moments:
+        shift = own[0, 1:] / max(own[0, 0], 1)
+        scatter = own[1:, 1:] - own[0, 0] * np.outer(shift, shift)
+        varies = np.diag(scatter) > 1e-12 * np.diag(own)[1:]
+        return Moments(round(own[0, 0]), center + shift, scatter * np.outer(varies, varies))
+
+    return [as_moments(own) for own in sums.reshape(replicates, width, width)]
+
+
 def quantile(name: str, share: Fraction | float) -> Statistic:
     """The exact, interpolated quantile of a column, as a statistic for :func:`bootstrap`."""
 

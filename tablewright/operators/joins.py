@@ -9,10 +9,11 @@ from functools import partial, reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tablewright.functions.names import as_names, column, columns, quote
 from tablewright.operators.cleaning import value_sql
-from tablewright.runtime import broadcast_limit, concurrently, estimated_bytes, task_count
+from tablewright.runtime import broadcast_limit, concurrently, estimated_bytes, small_frame, task_count
 
 INDEX = "index"
 JOIN_KINDS = ("inner", "left", "right", "outer")
@@ -173,6 +174,18 @@ def attach_columns(
     return joined.drop("_left", "_right")
 
 
+def attach_per_group(df: DataFrame, by: Sequence[str], values: Mapping[tuple, Sequence], schema: str) -> DataFrame:
+    """Give the rows of a few groups their group's values, as the columns of ``schema``; drop other groups."""
+    fields = StructType.fromDDL(schema).fields
+    if not by:
+        constants = values.get((), [None] * len(fields))
+        return df.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in zip(fields, constants)})
+    keys = [StructField(f"_group{number}", df.schema[name].dataType) for number, name in enumerate(by)]
+    lookup = small_frame(df.sparkSession, [(*group, *row) for group, row in values.items()], StructType(keys + fields))
+    same_group = [F.expr(f"{quote(name)} <=> {key.name}") for name, key in zip(by, keys)]
+    return df.join(F.broadcast(lookup), same_group).drop(*[key.name for key in keys])
+
+
 def union_batches(batches: Mapping[str, DataFrame], name_col: str | None = "batch") -> DataFrame:
     """Stack tables by column name, with null for the columns that one lacks and its name in ``name_col``."""
     parts = [df.select(F.lit(name).alias(name_col), "*") if name_col else df for name, df in batches.items()]

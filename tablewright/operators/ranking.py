@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tablewright.functions.names import ColumnOrName, column, columns
-from tablewright.runtime import collect_bounded, small_frame
+from tablewright.functions.names import ColumnOrName, columns
+from tablewright.operators.joins import attach_per_group
+from tablewright.runtime import collect_bounded
 from tablewright.sources.workspace import checkpoint
 
 MAX_SPANS = 1_000_000
@@ -40,16 +40,10 @@ def rank_rows(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] =
     spans = laid_out.groupBy("_part", *columns(by)).agg(F.min("_slot").alias("_first"), F.count("*").alias("_rows"))
 
     sizes: Counter = Counter()
-    shifts = []
+    shifts = {}
     for span in collect_bounded(spans, "groups to rank", MAX_SPANS).sort_by("_first").to_pylist():
         group = tuple(span[key] for key in by)
-        shifts.append((span["_part"], *group, sizes[group] + 1 - span["_first"]))
+        shifts[span["_part"], *group] = [sizes[group] + 1 - span["_first"]]
         sizes[group] += span["_rows"]
-
-    span_keys = {f"_span{number}": key for number, key in enumerate(["_part", *by])}
-    schema = StructType()
-    for alias, key in span_keys.items():
-        schema.add(alias, laid_out.schema[key].dataType)
-    lookup = small_frame(df.sparkSession, shifts, schema.add("_shift", "long"))
-    joined = laid_out.join(F.broadcast(lookup), [column(key).eqNullSafe(F.col(a)) for a, key in span_keys.items()])
-    return Ranked(joined.select(*columns(df.columns), F.expr("_slot + _shift").alias(name)), dict(sizes))
+    shifted = attach_per_group(laid_out, ["_part", *by], shifts, "_shift long")
+    return Ranked(shifted.select(*columns(df.columns), F.expr("_slot + _shift").alias(name)), dict(sizes))

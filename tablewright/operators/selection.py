@@ -15,11 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from tablewright.functions.names import ColumnOrName, column, columns
+from tablewright.functions.names import ColumnOrName, column, columns, quote
 from tablewright.functions.vectors import evaluated_once
 from tablewright.runtime import collect_bounded, small_frame
 
@@ -52,6 +52,11 @@ class OrderStatistics:
         return self.runs[group, rank].low
 
 
+def value_band(name: str, per_log_unit: int = BANDS_PER_LOG_UNIT) -> Column:
+    """A whole number that never falls as a finite value rises, and takes few values whatever their scale."""
+    return F.expr(f"floor(signum({quote(name)}) * log1p(abs(double({quote(name)}))) * {per_log_unit})")
+
+
 def order_statistics(
     df: DataFrame,
     value: ColumnOrName,
@@ -64,11 +69,11 @@ def order_statistics(
     is the tuple of its ``by`` values.
     """
     keys = [f"key{number}" for number in range(len(by))]
-    values = df.select(*columns(by), evaluated_once(column(value))).toDF(*keys, "value")
+    value = column(value) if isinstance(value, str) else evaluated_once(value)
+    values = df.select(*columns(by), value).toDF(*keys, "value")
     if not isinstance(values.schema["value"].dataType, IntegralType):
         values = values.selectExpr(*keys, "double(value) AS value")
-    band = f"floor(signum(value) * log1p(abs(double(value))) * {BANDS_PER_LOG_UNIT}) AS band"
-    values = values.where("abs(double(value)) < double('inf')").selectExpr("*", band)
+    values = values.where("abs(double(value)) < double('inf')").withColumn("band", value_band("value"))
 
     cells = _histogram(values, keys)
     sizes = {group: int(histogram["count"].sum()) for group, histogram in cells.items()}
@@ -109,7 +114,7 @@ def exact_quantiles(
     return {group: [interpolate(group, *at) for at in positions(size)] for group, size in found.sizes.items()}
 
 
-def _histogram(values: DataFrame, keys: list[str], *slot: F.Column) -> dict[Group, dict[str, np.ndarray]]:
+def _histogram(values: DataFrame, keys: list[str], *slot: Column) -> dict[Group, dict[str, np.ndarray]]:
     """Per group, the band, count, least and greatest value of every occupied cell, in ascending order."""
     cells = values.groupBy(*keys, "band", *slot).agg(
         F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
@@ -129,7 +134,9 @@ def _narrow(values: DataFrame, keys: list[str], wide: list[tuple[Group, ValueRan
     schema = schema.add("first", value_type).add("last", value_type).add("range_no", "integer")
     rows = [(*group, run.band, run.low, run.high, number) for number, (group, run) in enumerate(wide)]
     ranges = small_frame(values.sparkSession, rows, schema)
-    inside = values.join(F.broadcast(ranges), [values[name].eqNullSafe(ranges[name]) for name in (*keys, "band")])
+    near = values.where(F.col("value").between(min(run.low for _, run in wide), max(run.high for _, run in wide)))
+    same_band = [near["band"] == ranges["band"], *(near[name].eqNullSafe(ranges[name]) for name in keys)]
+    inside = near.join(F.broadcast(ranges), same_band)
     inside = inside.where("value BETWEEN first AND last").drop(ranges["band"])
     slots = max(2, min(SLOTS_PER_RANGE, MAX_HISTOGRAM_CELLS // len(wide) - 1))
     return _histogram(inside, ["range_no"], F.expr(f"floor((value - first) / (last - first) * {slots}) AS slot"))

@@ -12,13 +12,13 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tablewright.functions.draws import md5_digest, md5_key, random_key
 from tablewright.functions.names import ColumnOrName, as_names, column, columns
 from tablewright.functions.vectors import evaluated_once
+from tablewright.operators.joins import attach_per_group
 from tablewright.operators.selection import Group, order_statistics
-from tablewright.runtime import collect_bounded, small_frame
+from tablewright.runtime import collect_bounded
 
 IS_TEST = "is_test"
 
@@ -74,7 +74,7 @@ def mark_test_rows(
         return run.low, sorted(row[-1] for row in rows if row[:-1] == group)[quota - run.below - 1]
 
     cuts = {group: (quota, *cut(group, quota)) for group, quota in holdout_quotas(found.sizes, test_share).items()}
-    marked = _attach_per_group(df.withColumn("_key", evaluated_once(key)), by, cuts, "_quota long, _last long, _digest string")
+    marked = attach_per_group(df.withColumn("_key", evaluated_once(key)), by, cuts, "_quota long, _last long, _digest string")
     on_cut = (F.col("_key") == F.col("_last")) & (F.isnull("_digest") | (digest <= F.col("_digest")))
     is_test = F.coalesce((F.col("_key") < F.col("_last")) | on_cut, F.lit(False))
     quota = [F.col("_quota").alias(quota_col)] if quota_col else []
@@ -107,14 +107,3 @@ def assign_folds(df: DataFrame, key: ColumnOrName, folds: int, stratum: ColumnOr
         ends[group[0]] = [found.value(group, rank) for rank in last_ranks(size)]
     passed = [f"int(_key > array({', '.join(f'{end}L' for end in block)})[_stratum])" for block in zip(*ends)]
     return keyed.withColumn("fold", F.expr(" + ".join(passed))).drop("_key", "_stratum"), sum(found.sizes.values())
-
-
-def _attach_per_group(df: DataFrame, by: Sequence[str], values: dict[Group, Sequence], schema: str) -> DataFrame:
-    """Give every row its group's values, which were collected under a size check."""
-    fields = StructType.fromDDL(schema).fields
-    if not by:
-        constants = values.get((), [None] * len(fields))
-        return df.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in zip(fields, constants)})
-    keys = [StructField(f"_group{number}", df.schema[name].dataType) for number, name in enumerate(by)]
-    lookup = small_frame(df.sparkSession, [(*group, *row) for group, row in values.items()], StructType(keys + fields))
-    return df.join(F.broadcast(lookup), [column(name).eqNullSafe(F.col(key.name)) for name, key in zip(by, keys)])

@@ -105,7 +105,7 @@ def clean_prune_regress(spark: SparkSession, data_dir: str, output_dir: str | No
     names = ["rooms", "size_text", "listed", "qty", "visits"]
     listings = read_parquet(spark, data_dir, "listings")
     cleaned = listing_cleaner(target="price", one_hot=[]).fit(listings).transform(listings)
-    design = checkpoint(finite_rows(cleaned.select("row_id", *names, LABEL), [*names, LABEL]))
+    design = finite_rows(checkpoint(cleaned.select("row_id", *names, LABEL)), [*names, LABEL])
     pruning = CollinearityPruner(names, threshold=3).fit(design)
     model, _ = concurrently(
         spark,

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.models.regression import finite_rows
+from tablewright.models.regression import bootstrap_lines, finite_rows
 from tablewright.operators.bootstrap import bootstrap, correlation, exact_resamples, median
 from tablewright.operators.splitting import mark_test_rows, split_marked
 from tablewright.plans.inputs import SEED, TEST_SHARE, output_folder
@@ -42,8 +42,8 @@ def _wage_pairs(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def bootstrap_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the uncertainty of the return to schooling by refitting its line on 200 resamples."""
-    line = {"slope": F.regr_slope("lwage", "schooling"), "intercept": F.regr_intercept("lwage", "schooling")}
-    return bootstrap(_wage_pairs(spark, data_dir, "schooling"), "person_id", line, replicates=200, seed=SEED)
+    pairs = _wage_pairs(spark, data_dir, "schooling")
+    return bootstrap_lines(pairs, "person_id", "schooling", "lwage", replicates=200, seed=SEED)
 
 
 def bootstrap_custom_statistic(spark: SparkSession, data_dir: str) -> DataFrame:

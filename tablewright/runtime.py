@@ -12,11 +12,13 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_SUMMARY_ROWS = 100_000
 SPREAD_BYTES_PER_CORE = 32 << 20
+UNSPLIT_BYTES = 8 << 20
 
 
 def collect_bounded(df: DataFrame, what: str, max_rows: int = MAX_SUMMARY_ROWS) -> pa.Table:
@@ -60,9 +62,16 @@ def task_count(spark: SparkSession) -> int:
 
 
 def leaves_cores_idle(df: DataFrame) -> bool:
-    """Whether the input is a few small files, whose scan would occupy only some of the cores."""
-    cores = core_count(df.sparkSession)
-    return estimated_bytes(df) < cores * SPREAD_BYTES_PER_CORE and 0 < len(df.inputFiles()) < cores
+    """Whether the input is a few small files, whose scan would occupy at most half of the cores."""
+    spark, size = df.sparkSession, estimated_bytes(df)
+    half = core_count(spark) / 2
+    if size > 2 * half * SPREAD_BYTES_PER_CORE or not 0 < len(files := df.inputFiles()) <= half:
+        return False
+    if size < UNSPLIT_BYTES or not all(file.endswith(".parquet") for file in files):
+        return True
+    # A Parquet file is split only between row groups. Scanning none of its columns shows how many tasks get any.
+    tasks = spark.read.schema("_no_column int").parquet(*files).select(F.spark_partition_id()).distinct()
+    return len(tasks.collect()) <= half
 
 
 def spread(df: DataFrame, max_tasks: float = math.inf) -> DataFrame:

@@ -44,14 +44,14 @@ def _with_record(feed: DataFrame, names: Sequence[str]) -> DataFrame:
     return feed.withColumn("_record", evaluated_once(parsed)).withColumn("_record", record)
 
 
-def _field(path: str) -> Column:
+def _field(path: str, kind: str) -> Column:
     top, *inner = path.split(".")
-    value = F.col("_record")[top]
-    return F.try_variant_get(value, "$" + "".join(f'["{key}"]' for key in inner), "variant") if inner else value
+    return F.try_variant_get(F.col("_record")[top], "$" + "".join(f'["{key}"]' for key in inner), kind)
 
 
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _text(path: str) -> Column:
+    # Any JSON value converts to a string, but only a JSON string converts to bytes.
+    return _field(path, "binary").cast("string")
 
 
 def _unparsed_reason() -> Column:
@@ -66,9 +66,9 @@ def parse_posts(feed: DataFrame) -> DataFrame:
     ``created_at`` or ``user.screen_name`` is absent or no string) and 'bad_time'.
     """
     fields = F.struct(
-        _text(_field("created_at")).alias("_time"),
-        _text(_field("user.screen_name")).alias("username"),
-        _text(_field("text")).alias("tweet"),
+        _text("created_at").alias("_time"),
+        _text("user.screen_name").alias("username"),
+        _text("text").alias("tweet"),
     )
     parsed = _with_record(feed, ["created_at", "user", "text"]).select("*", F.inline(F.array(fields)))
     incomplete = F.isnull("_time") | F.isnull("username") | F.isnull("tweet")
@@ -99,15 +99,15 @@ class FieldMapping:
             raise ValueError(f"The column names {sorted(reserved)} belong to the feed")
 
 
-def _converted(value: Column, kind: DataType) -> Column:
+def _converted(path: str, kind: DataType) -> Column:
     if isinstance(kind, TimestampNTZType):
-        return parse_post_time(value.cast("string"))
+        return parse_post_time(_text(path))
     if isinstance(kind, TimestampType):
-        return parse_post_instant(value.cast("string"))
+        return parse_post_instant(_text(path))
     if isinstance(kind, IntegralType):
         # By way of text, 1.5 and true give null instead of being cut to 1.
-        return value.cast("string").try_cast(kind)
-    return F.try_variant_get(value, "$", kind.simpleString())
+        return _field(path, "string").try_cast(kind)
+    return _field(path, kind.simpleString())
 
 
 def project_fields(feed: DataFrame, mapping: FieldMapping, text_col: str | None = None) -> DataFrame:
@@ -117,10 +117,10 @@ def project_fields(feed: DataFrame, mapping: FieldMapping, text_col: str | None
     """
     declared = declared_schema(mapping.columns)
     paths = list(mapping.fields)
-    values = [_converted(_field(path), to.dataType).alias(to.name) for path, to in zip(paths, declared)]
+    values = [_converted(path, to.dataType).alias(to.name) for path, to in zip(paths, declared)]
     if text_col:
         paths.append("text")
-        values.append(_text(_field("text")).alias(text_col))
+        values.append(_text("text").alias(text_col))
     parsed = _with_record(feed.drop(*declared.names), [path.split(".")[0] for path in paths])
     incomplete = reduce(or_, [column(name).isNull() for name in mapping.required], F.lit(False))
     reason = _unparsed_reason().when(incomplete, "missing_field")
