@@ -45,7 +45,8 @@ def target_scores(
     usable = with_complete_scores(scored.where(F.isnotnull(LABEL)), score_col, len(classes))
     picks = F.posexplode(F.array(*[column(score_col)[classes.index(target)] for target in targets]))
     rows = usable.select(*columns(by), column(id_col).alias(ID), LABEL, picks.alias(TARGET, "score"))
-    return rows.withColumn(TARGET, class_at(TARGET, targets)).withColumn("hit", F.col(LABEL) == F.col(TARGET)).drop(LABEL)
+    named = rows.withColumn(TARGET, class_at(TARGET, targets))
+    return named.withColumn("hit", F.col(LABEL) == F.col(TARGET)).drop(LABEL)
 
 
 class _Bands(NamedTuple):
@@ -62,7 +63,9 @@ class _Bands(NamedTuple):
 def _count_bands(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, _Bands]:
     counts = rows.groupBy(*columns(keys), "band").agg(F.count("*"), F.count_if("hit"))
     per_group = defaultdict(list)
-    for *group, band, size, hits in zip(*collect_bounded(counts, "groups", MAX_BANDS).sort_by("band").to_pydict().values()):
+    for *group, band, size, hits in zip(
+        *collect_bounded(counts, "groups", MAX_BANDS).sort_by("band").to_pydict().values()
+    ):
         per_group[tuple(group)].append((band, size, hits))
     return {
         group: _Bands(np.array(bands)[:, 0], *np.cumsum([(0, 0, 0), *bands], axis=0).T[1:])
@@ -71,13 +74,20 @@ def _count_bands(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, _Bands]:
 
 
 def _lift_table(
-    rows: DataFrame, keys: Sequence[str], portions: Sequence[float], bands: dict[tuple, _Bands], hits: dict, hits_type: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    portions: Sequence[float],
+    bands: dict[tuple, _Bands],
+    hits: dict[tuple, np.ndarray],
+    hits_type: str,
 ) -> DataFrame:
     points = []
     for group, own in bands.items():
         prior = float(own.hits[-1] / own.rows[-1])
         for portion, targeted, found in zip(portions, own.targeted(portions).tolist(), hits[group].tolist()):
-            points.append((*group, portion, targeted, found, prior, found / (targeted * prior) if targeted * prior else None))
+            points.append(
+                (*group, portion, targeted, found, prior, found / (targeted * prior) if targeted * prior else None)
+            )
     measures = StructType.fromDDL(f"portion double, targeted long, hits {hits_type}, prior double, lift double")
     return small_frame(rows.sparkSession, points, StructType([*(rows.schema[key] for key in keys), *measures]))
 

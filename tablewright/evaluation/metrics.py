@@ -33,10 +33,8 @@ def accuracy_and_precision(predicted: DataFrame, classes: Sequence, by: Sequence
     rows = predicted.where("label IS NOT NULL AND prediction IS NOT NULL").select(
         *columns(by), class_index("label", classes).alias("_actual"), class_index("prediction", classes).alias("_said")
     )
-    weighted = [
-        f"count_if(_actual = {k}) * zeroifnull(try_divide(count_if(_said = {k} AND _actual = {k}), count_if(_said = {k})))"
-        for k in range(len(classes))
-    ]
+    precision = "zeroifnull(try_divide(count_if(_said = {0} AND _actual = {0}), count_if(_said = {0})))"
+    weighted = [f"count_if(_actual = {k}) * {precision.format(k)}" for k in range(len(classes))]
     return rows.groupBy(columns(by)).agg(
         F.count("*").alias("n_rows"),
         F.expr("try_divide(count_if(_actual = _said), count(*)) AS accuracy"),

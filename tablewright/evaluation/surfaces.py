@@ -136,7 +136,9 @@ def fit_surfaces(
         rows = checkpoint(confident_rows(first_fit, certainty).rows.select(columns(rows.columns)))
 
     axes, marked = concurrently(
-        spark, partial(_axes, rows, features, scale), partial(mark_test_rows, rows, ids, test_share, seed, portable=True)
+        spark, partial(_axes, rows, features, scale), partial(
+            mark_test_rows, rows, ids, test_share, seed, portable=True
+        )
     )
     scaled = {f"{name}_s": axis.scaled(column(name)) for name, axis in zip(features, axes)}
     examples = checkpoint(spread(as_examples(marked.withColumns(scaled), row_id, list(scaled))))

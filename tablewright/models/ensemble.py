@@ -91,11 +91,9 @@ class EnsembleModel(ClassifierModel):
     def _vote(self) -> Column:
         """Each member's choice is backed by the weights of all members who made the same one."""
         weights, ballots = [self.weights[name] for name in self.members], [quote(name) for name in self.members]
-        backed = [
-            f"struct(-{linear_sql(weights, [f'int({other} <=> {own})' for other in ballots])} AS against, {own} AS label)"
-            for own in ballots
-        ]
-        return F.expr(f"array_min(array({', '.join(backed)})).label")
+        backing = {own: linear_sql(weights, [f"int({other} <=> {own})" for other in ballots]) for own in ballots}
+        choices = [f"struct(-{total} AS against, {own} AS label)" for own, total in backing.items()]
+        return F.expr(f"array_min(array({', '.join(choices)})).label")
 
     def _blend(self, scores: Mapping[str, str]) -> Column:
         """The weighted mean of the score lists in these columns, by member."""

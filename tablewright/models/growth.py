@@ -136,7 +136,9 @@ def _splits_from_sums(blocks: DataFrame, frontiers: dict[int, _Frontier], shape:
     def count(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
         for block in unpack([batch]):
             for number, frontier in frontiers.items():
-                yield number, (np.bincount(*_count_block(block, frontier, shape), len(frontier.nodes) * math.prod(shape)),)
+                yield number, (
+                    np.bincount(*_count_block(block, frontier, shape), len(frontier.nodes) * math.prod(shape)),
+                )
 
     return {
         number: pa.table(_choose_splits(histogram.reshape(-1, *shape), frontiers[number].plan.criterion))
@@ -168,7 +170,9 @@ def _splits_by_shuffle(blocks: DataFrame, frontiers: dict[int, _Frontier], shape
         for block in unpack(batches):
             for number, frontier in frontiers.items():
                 found = _add_up(*_count_block(block, frontier, shape))
-                totals[number] = _add_up(*map(np.concatenate, zip(totals[number], found))) if number in totals else found
+                totals[number] = _add_up(
+                    *map(np.concatenate, zip(totals[number], found))
+                ) if number in totals else found
             if sum(len(cells) for cells, _ in totals.values()) > MAX_CELLS_PER_TASK:
                 yield from emit(totals)
         yield from emit(totals)

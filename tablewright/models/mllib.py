@@ -88,7 +88,9 @@ class MLlibClassifier(Classifier):
     def train(self, training: TrainingSet) -> MLlibClassifierModel:
         model = _fit(self.estimator, training.indexed, F.col(FEATURES), F.col(CLASS_INDEX))
         has = self.estimator.hasParam
-        margins = isinstance(self.estimator, LogisticRegression) or (has("rawPredictionCol") and not has("probabilityCol"))
+        margins = isinstance(self.estimator, LogisticRegression) or (
+            has("rawPredictionCol") and not has("probabilityCol")
+        )
         return MLlibClassifierModel(training.classes, model, training.n_features, margins)
 
 
@@ -102,7 +104,9 @@ class MLlibRegressorModel(Fitted):
     def _transform(self, df: DataFrame) -> DataFrame:
         vector = F.array(*columns(self.predictors)).cast("array<double>")
         scored = _apply(self.model, df, vector, len(self.predictors))
-        return scored.withColumn(FITTED, F.expr("if(_usable, _prediction, NULL)")).drop("_usable", *_COLUMN_PARAMS.values())
+        return scored.withColumn(
+            FITTED, F.expr("if(_usable, _prediction, NULL)")
+        ).drop("_usable", *_COLUMN_PARAMS.values())
 
 
 @dataclass(eq=False)

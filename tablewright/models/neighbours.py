@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.arrays import to_matrix
 from tablewright.functions.draws import uniform
 from tablewright.functions.names import columns
 from tablewright.functions.vectors import complete_or_null, evaluated_once
-from tablewright.arrays import to_matrix
 from tablewright.models.base import CLASS_INDEX, FEATURES, ID
 from tablewright.models.kdtree import MAX_COORDINATE, KdTree, PointIndex
 from tablewright.operators.joins import row_salt
@@ -131,14 +131,18 @@ class _Points:
             different = different[np.argsort(index.tree.locate(vectors[different]))]
             for start in range(0, len(different), QUERIES_AT_ONCE):
                 chunk = different[start : start + QUERIES_AT_ONCE]
-                counts, *hits = index.search(vectors[chunk], None if radius is None else radius[chunk], self.search.slack)
+                counts, *hits = index.search(
+                    vectors[chunk], None if radius is None else radius[chunk], self.search.slack
+                )
                 query, place = np.nonzero(np.arange(k) < counts[:, None])
                 found[usable[chunk][query], place], distance[usable[chunk][query], place] = rows[hits[0]], hits[1]
 
         found, distance = found[answered_by], distance[answered_by]
         fields = [distance[found >= 0], *(self.fields[name][found[found >= 0]] for name in FIELDS)]
         offsets = np.append(0, np.cumsum((found >= 0).sum(axis=1))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["distance", *FIELDS])), distance[:, -1]
+        return pa.ListArray.from_arrays(
+            offsets, pa.StructArray.from_arrays(fields, ["distance", *FIELDS])
+        ), distance[:, -1]
 
 
 def _search_everywhere(probes: DataFrame, points: pa.Table, search: Search) -> DataFrame:
@@ -237,8 +241,12 @@ def _search_by_cell(probes: DataFrame, points: DataFrame, search: Search, cells:
     home = _meet(probes, cell_of("_vector", "_resample"), points, cells).applyInArrow(search_home, schema)
     home = checkpoint(home.withColumn("_query", F.monotonically_increasing_id()))
 
-    visits = home.selectExpr("_query", "_vector", "_resample", "_fold", "_radius", "hash(_query) AS _salt", "explode(_cells) AS _cell")
-    more = _meet(visits, F.col("_cell"), points, cells).applyInArrow(search_abroad, f"_query long, _more {NEIGHBOURS_TYPE}")
+    visits = home.selectExpr(
+        "_query", "_vector", "_resample", "_fold", "_radius", "hash(_query) AS _salt", "explode(_cells) AS _cell"
+    )
+    more = _meet(visits, F.col("_cell"), points, cells).applyInArrow(
+        search_abroad, f"_query long, _more {NEIGHBOURS_TYPE}"
+    )
     more = more.groupBy("_query").agg(F.expr("flatten(collect_list(_more)) AS _more"))
     merged = F.expr(f"coalesce(slice(sort_array(concat({NEIGHBOURS}, _more)), 1, {search.k}), {NEIGHBOURS})")
     return home.join(more, "_query", "left").withColumn(NEIGHBOURS, merged)

@@ -198,7 +198,9 @@ class PolynomialModel(Fitted):
 
     def powers(self) -> dict[str, Column]:
         """The columns that the inner model reads."""
-        scaled = {name: "({} - {}) / {}".format(quote(name), *map(double_sql, self._window(name))) for name in self.ranges}
+        scaled = {
+            name: "({} - {}) / {}".format(quote(name), *map(double_sql, self._window(name))) for name in self.ranges
+        }
         return {f"_power{i}": F.expr(f"pow({scaled[name]}, {degree})") for i, (name, degree) in enumerate(self.terms)}
 
     def raw_coefficients(self) -> dict[tuple[str, int], float | None]:

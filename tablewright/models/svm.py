@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.arrays import Block, map_vectors, packed, to_matrix
 from tablewright.functions.names import ColumnOrName, column
 from tablewright.functions.numeric import linear_sql
 from tablewright.functions.vectors import evaluated_once, is_complete, top_class
-from tablewright.arrays import Block, map_vectors, packed, to_matrix
 from tablewright.models.base import (
     CLASS_INDEX,
     FEATURES,
@@ -93,7 +93,9 @@ class SupportVectorModel(ClassifierModel):
         stored = stored.select(F.col(FEATURES).cast("array<double>"), column(weight).cast("double"))
         features, weights = collect_bounded(stored, "support vectors", MAX_LANDMARKS).columns
         coefficients, biases = weights.to_numpy()[:, None], np.array([float(bias)])
-        return cls([-1, 1], DecisionFunction(resolve_kernel(kernel), to_matrix(features, n_features), coefficients, biases))
+        return cls(
+            [-1, 1], DecisionFunction(resolve_kernel(kernel), to_matrix(features, n_features), coefficients, biases)
+        )
 
     def with_kernel(self, kernel: str | Kernel) -> SupportVectorModel:
         """The same vectors, weights and bias under another kernel."""
@@ -180,7 +182,9 @@ class SupportVectorMachine(Classifier):
         sample = training.sample(max(n_held_out, n_landmarks), self.seed)
         held_out, held_out_ids = sample[:n_held_out], sample[ID].to_numpy()[:n_held_out]
         # With the unit vectors as landmarks, the linear kernel's values are the features themselves.
-        landmarks = np.unique(to_matrix(sample[FEATURES], width)[:n_landmarks], axis=0) if n_landmarks else np.eye(width)
+        landmarks = np.unique(
+            to_matrix(sample[FEATURES], width)[:n_landmarks], axis=0
+        ) if n_landmarks else np.eye(width)
         solver = HingeSolver(kernel, landmarks, n_classes, self.c, self.max_passes)
         tolerance = self.tolerance or (APPROXIMATE_TOLERANCE if n_landmarks else EXACT_TOLERANCE)
 
@@ -198,6 +202,8 @@ class SupportVectorMachine(Classifier):
         with packed(training.indexed.select(ID, FEATURES, CLASS_INDEX), to_block, tasks) as blocks:
             if self.probability:
                 solver.minimise(blocks, CALIBRATION_TOLERANCE, skip_held_out=True)
-                calibration = _calibrate(decision(), to_matrix(held_out[FEATURES], width), held_out[CLASS_INDEX].to_numpy())
+                calibration = _calibrate(
+                    decision(), to_matrix(held_out[FEATURES], width), held_out[CLASS_INDEX].to_numpy()
+                )
             solver.minimise(blocks, tolerance)
         return SupportVectorModel(training.classes, replace(decision(), calibration=calibration))

@@ -74,7 +74,9 @@ def mark_test_rows(
         return run.low, sorted(row[-1] for row in rows if row[:-1] == group)[quota - run.below - 1]
 
     cuts = {group: (quota, *cut(group, quota)) for group, quota in holdout_quotas(found.sizes, test_share).items()}
-    marked = attach_per_group(df.withColumn("_key", evaluated_once(key)), by, cuts, "_quota long, _last long, _digest string")
+    marked = attach_per_group(
+        df.withColumn("_key", evaluated_once(key)), by, cuts, "_quota long, _last long, _digest string"
+    )
     on_cut = (F.col("_key") == F.col("_last")) & (F.isnull("_digest") | (digest <= F.col("_digest")))
     is_test = F.coalesce((F.col("_key") < F.col("_last")) | on_cut, F.lit(False))
     quota = [F.col("_quota").alias(quota_col)] if quota_col else []

@@ -113,7 +113,9 @@ def _per_kernel(examples: DataFrame, machines: Mapping[str, ClassifierModel], *c
     entries = [
         f"struct('{name}' AS kernel, {name}_margin[1] AS margin, {name} AS prediction)" for name in machines
     ]
-    scored = score_side_by_side(examples, machines).selectExpr("vec_id", *carried, f"inline(array({', '.join(entries)}))")
+    scored = score_side_by_side(examples, machines).selectExpr(
+        "vec_id", *carried, f"inline(array({', '.join(entries)}))"
+    )
     return scored.select("vec_id", "kernel", *carried, "margin", "prediction")
 
 
@@ -133,7 +135,9 @@ def _two_sided(spark: SparkSession, data_dir: str) -> DataFrame:
 def svm_fit_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a linear machine that tells the smallest class from the rest, and score every vector."""
     examples = _two_sided(spark, data_dir)
-    model = _fit_and_save(SupportVectorMachine("linear", c=1), examples, output_folder(spark, output_dir, "svm_fit_predict"))
+    model = _fit_and_save(
+        SupportVectorMachine("linear", c=1), examples, output_folder(spark, output_dir, "svm_fit_predict")
+    )
     log.info("Training accuracy: %.4f", model.score(examples))
     return model.transform(examples).selectExpr("vec_id", "side", "margin[1] AS margin", "prediction")
 

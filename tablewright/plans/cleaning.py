@@ -47,7 +47,10 @@ def in_fixed_columns(cleaned: DataFrame, rules: CleaningRules) -> DataFrame:
     """Cleaned listings in a schema that does not depend on the data: indicators are listed in ``dummies``."""
     listed = cleaned.withColumn("dummies", rules.one_hot.active_names())
     return listed.select(
-        [name if name in listed.columns else F.lit(None).cast(kind).alias(name) for name, kind in CLEAN_LISTING_TYPES.items()]
+        [
+            name if name in listed.columns else F.lit(None).cast(kind).alias(name)
+            for name, kind in CLEAN_LISTING_TYPES.items()
+        ]
     )
 
 
@@ -86,9 +89,13 @@ def clean_batches(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     folder, listings = output_folder(spark, output_dir, "clean_batches"), read_parquet(spark, data_dir, "listings")
     cleaner = listing_cleaner(normalize_levels=True, drop_first_level=False)
-    rules, bounds = concurrently(spark, partial(cleaner.fit, listings), partial(batch_bounds, listings, "row_id", n_batches))
+    rules, bounds = concurrently(
+        spark, partial(cleaner.fit, listings), partial(batch_bounds, listings, "row_id", n_batches)
+    )
     cleaned = rules.transform(listings)
-    layout = {f"{folder}/{name}": part.columns for name, part in zip(["features", "target"], rules.split_target(cleaned))}
+    layout = {
+        f"{folder}/{name}": part.columns for name, part in zip(["features", "target"], rules.split_target(cleaned))
+    }
     features, target = append_in_batches(cleaned, "row_id", bounds, layout)
     concurrently(spark, partial(_log_missing, features, []), partial(_log_missing, target, [LABEL]))
     return in_fixed_columns(features.join(target, "row_id"), rules)
@@ -104,7 +111,9 @@ def drop_sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = read_parquet(spark, data_dir, "listings").drop("blank")
     subset = _data_columns(listings)
     rules = {"all": ("all", None), "thresh": ("any", MOSTLY_FILLED), "any": ("any", None)}
-    passed = [F.when(F.col("filled") >= cleaning.least_filled(*rule, len(subset)), name) for name, rule in rules.items()]
+    passed = [
+        F.when(F.col("filled") >= cleaning.least_filled(*rule, len(subset)), name) for name, rule in rules.items()
+    ]
     counted = listings.select("row_id", cleaning.filled_count(listings, subset).alias("filled"))
     return counted.select(F.explode(F.array(*passed)).alias("rule"), "*").dropna(subset="rule")
 
@@ -133,7 +142,9 @@ def coercion_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Parse rooms and size as numbers, store the result, and report how much of each ends up missing."""
     names = ["rooms", "size_text"]
     texts = read_parquet(spark, data_dir, "listings").select("row_id", *names)
-    write_parquet(profiling.coerce_numeric(texts, names), f"{output_folder(spark, output_dir, 'coercion_report')}/parsed")
+    write_parquet(
+        profiling.coerce_numeric(texts, names), f"{output_folder(spark, output_dir, 'coercion_report')}/parsed"
+    )
     return profiling.coercion_report(texts, names)
 
 

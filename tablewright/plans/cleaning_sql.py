@@ -18,11 +18,12 @@ DROP_DUPLICATES = f"SELECT min(row_id) AS row_id, {', '.join(LISTING_COLUMNS)} F
 
 def _cleaned(level: str, condition: str) -> str:
     dummy = f"CASE WHEN (SELECT count(DISTINCT {{}}) FROM kept) < 5 AND {condition} THEN '{{}}_dummy_' || {level} END"
+    dummies = ", ".join(dummy.replace("{}", name) for name in ("city", "deal", "heating"))
     return f"""
         WITH kept AS (SELECT * FROM ({DROP_DUPLICATES}) WHERE {_filled(LISTING_COLUMNS)} > 0)
         SELECT row_id, seller_id, price, price_change, qty, visits, grade,
                {days_before_2019("listed")} AS listed, {days_before_2019("updated")} AS updated,
-               concat_ws('|', {", ".join(dummy.replace("{}", name) for name in ("city", "deal", "heating"))}) AS dummies,
+               concat_ws('|', {dummies}) AS dummies,
                {number("rooms")} AS rooms, {first_number("size_text")} AS size_text, sold AS label
         FROM kept"""
 

@@ -37,7 +37,9 @@ def regex_weighted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every archived post its author's numbers of posts with links and with hashtags."""
-    return counting.attach_pattern_counts(read_parquet(spark, data_dir, "post_archive"), "tweet", [LINK, HASHTAG], "username")
+    return counting.attach_pattern_counts(
+        read_parquet(spark, data_dir, "post_archive"), "tweet", [LINK, HASHTAG], "username"
+    )
 
 
 def seller_keyword_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ def classify_or_abstain(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each model how accuracy rises and coverage falls with the certainty that is demanded."""
     thresholds = [0.25, 0.4, 0.5, 0.6, 0.8, 0.9, 1.0]
-    return abstention.threshold_sweep(read_parquet(spark, data_dir, "model_scores"), SCORE_CLASSES, thresholds, ["model"])
+    return abstention.threshold_sweep(
+        read_parquet(spark, data_dir, "model_scores"), SCORE_CLASSES, thresholds, ["model"]
+    )
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ def days_since(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signed_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take logarithms of savings and tenure, carrying the sign of negative amounts over."""
-    logged = add_transformations(read_parquet(spark, data_dir, "wage_survey"), ["savings", "tenure"], F.log, suffix="_log")
+    logged = add_transformations(
+        read_parquet(spark, data_dir, "wage_survey"), ["savings", "tenure"], F.log, suffix="_log"
+    )
     logged = add_transformations(logged, ["savings"], F.log1p, suffix="_log1p")
     return logged.select("person_id", "savings_log", "savings_log1p", "tenure_log")
 

@@ -75,7 +75,8 @@ STANDARDIZE_POPULATION = f"""
     FROM (SELECT *, {finite("iq")} AS a, {finite("kww")} AS b FROM wage_survey)"""
 
 QUANTILE_BIN = f"""
-    WITH sorted AS (SELECT list(lwage ORDER BY lwage) AS v, count(*) - 1 AS top FROM {_ANSWERS} WHERE lwage IS NOT NULL),
+    WITH sorted AS (
+        SELECT list(lwage ORDER BY lwage) AS v, count(*) - 1 AS top FROM {_ANSWERS} WHERE lwage IS NOT NULL),
     steps AS (SELECT j, v[top * j // 10 + 1] AS low, v[(top * j + 9) // 10 + 1] AS high, top * j % 10 / 10 AS rest
               FROM (SELECT *, unnest(range(11)) AS j FROM sorted)),
     cut AS (SELECT *, (SELECT list(low + (high - low) * rest ORDER BY j) FROM steps) AS edges FROM {_ANSWERS})

@@ -88,7 +88,9 @@ def vif_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vif_prune(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop collinear wage predictors one at a time, and store the design matrix that remains."""
-    design = finite_rows(read_parquet(spark, data_dir, "wage_survey").select("person_id", *DESIGN_COLUMNS), DESIGN_COLUMNS)
+    design = finite_rows(
+        read_parquet(spark, data_dir, "wage_survey").select("person_id", *DESIGN_COLUMNS), DESIGN_COLUMNS
+    )
     pruning = CollinearityPruner(DESIGN_COLUMNS, threshold=5).fit(design)
     write_parquet(pruning.transform(design), f"{output_folder(spark, output_dir, 'vif_prune')}/design")
     return pruning.report(spark)
@@ -97,7 +99,9 @@ def vif_prune(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the gradient descent of the monthly wage on four scaled predictors."""
     answers = read_parquet(spark, data_dir, "wage_survey").withColumn("wage", F.exp(finite("lwage")))
-    return GradientDescent(["iq", "kww", "experience", "tenure"], "wage", rate=1, tolerance=10).fit(answers).trace(spark)
+    return GradientDescent(
+        ["iq", "kww", "experience", "tenure"], "wage", rate=1, tolerance=10
+    ).fit(answers).trace(spark)
 
 
 def clean_prune_regress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,7 +114,11 @@ def clean_prune_regress(spark: SparkSession, data_dir: str, output_dir: str | No
     model, _ = concurrently(
         spark,
         lambda: LeastSquares(list(pruning.kept), LABEL).fit(design),
-        lambda: write_parquet(pruning.transform(design), f"{output_folder(spark, output_dir, 'clean_prune_regress')}/design"),
+        lambda: write_parquet(
+            pruning.transform(design), f"{output_folder(spark, output_dir, 'clean_prune_regress')}/design"
+        ),
     )
-    rows = [(term, term in model.terms, model.terms.get(term), model.r2, model.n_rows) for term in ["intercept", *names]]
+    rows = [
+        (term, term in model.terms, model.terms.get(term), model.r2, model.n_rows) for term in ["intercept", *names]
+    ]
     return small_frame(spark, rows, "term string, kept boolean, coefficient double, r2 double, n_rows long")

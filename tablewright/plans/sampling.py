@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.models.regression import bootstrap_lines, finite_rows
 from tablewright.operators.bootstrap import bootstrap, correlation, exact_resamples, median
@@ -20,7 +19,9 @@ def train_test_split(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, output_dir, "train_test_split")
     marked = mark_test_rows(read_parquet(spark, data_dir, "wage_survey"), "person_id", TEST_SHARE, SEED)
     train, test = split_marked(marked)
-    concurrently(spark, partial(write_parquet, train, f"{folder}/train"), partial(write_parquet, test, f"{folder}/test"))
+    concurrently(
+        spark, partial(write_parquet, train, f"{folder}/train"), partial(write_parquet, test, f"{folder}/test")
+    )
     return marked.select("person_id", "is_test")
 
 

@@ -77,8 +77,12 @@ def stream_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily counts of the records that a capture sees, keeps and finds malformed, logging every batch."""
     records = mark_kept(parse_posts(stream_parquet(spark, data_dir, "post_feed")), TRACKED_PHRASES)
-    days = records.observe("capture", *outcome_counts()).groupBy(F.col("received_at").cast("date").alias("received_day"))
-    return _keep_current(days.agg(*outcome_counts()), _destination(spark, output_dir, "stream_metrics"), ["received_day"])
+    days = records.observe("capture", *outcome_counts()).groupBy(
+        F.col("received_at").cast("date").alias("received_day")
+    )
+    return _keep_current(
+        days.agg(*outcome_counts()), _destination(spark, output_dir, "stream_metrics"), ["received_day"]
+    )
 
 
 def stream_phrase_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

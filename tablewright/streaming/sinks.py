@@ -82,7 +82,8 @@ def keep_counts_current(counts: DataFrame, to: Destination, keys: Sequence[str])
     spark, changes = counts.sparkSession, f"{to.table}_changes"
     create_table(spark, changes, StructType(list(counts.schema)).add(BATCH_NO, "long"), f"{to.folder}/changes")
     latest = [
-        quote(name) if name in keys else f"max_by({quote(name)}, {BATCH_NO}) AS {quote(name)}" for name in counts.columns
+        quote(name) if name in keys else f"max_by({quote(name)}, {BATCH_NO}) AS {quote(name)}"
+        for name in counts.columns
     ]
     grouped = f"SELECT {', '.join(latest)} FROM {changes} GROUP BY {', '.join(map(quote, keys))}"
     spark.sql(f"CREATE VIEW IF NOT EXISTS {to.table} AS {grouped}")

@@ -12,7 +12,11 @@ from tests.support import assert_close, labelled_vectors, load, to_pandas, usabl
 
 @pytest.mark.parametrize(
     ("kind", "job"),
-    [("lda", classification.lda_classify), ("qda", classification.qda_classify), ("gnb", classification.gaussian_nb_classify)],
+    [
+        ("lda", classification.lda_classify),
+        ("qda", classification.qda_classify),
+        ("gnb", classification.gaussian_nb_classify),
+    ],
 )
 def test_gaussian_classifiers_and_their_saved_models(spark, data_dir, tmp_path, kind, job):
     (ids, features, _), (_, train, labels) = usable_vectors(data_dir), labelled_vectors(data_dir)
@@ -54,7 +58,9 @@ def test_knn_classify_approx(spark, data_dir, request, partitioned):
     if partitioned:
         request.getfixturevalue("no_broadcast")
     (ids, features, given), (train_ids, train, labels) = usable_vectors(data_dir), labelled_vectors(data_dir)
-    fifth = plain.neighbours(train, features, 5, np.where(np.isnan(given), -1, np.searchsorted(train_ids, ids)))[1][:, -1:]
+    fifth = plain.neighbours(
+        train, features, 5, np.where(np.isnan(given), -1, np.searchsorted(train_ids, ids))
+    )[1][:, -1:]
     result = to_pandas(classification.knn_classify_approx(spark, data_dir), "vec_id", "distance", "neighbour_id")
     found, distances = np.searchsorted(train_ids, result.neighbour_id).reshape(-1, 5), result.distance.to_numpy()
     assert list(result.vec_id) == list(ids.repeat(5)) and list(result.place) == [1, 2, 3, 4, 5] * len(ids)

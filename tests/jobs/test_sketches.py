@@ -51,7 +51,9 @@ def test_lift_curve_approx_lies_between_the_worst_and_the_best_order_of_ties(spa
     result = to_pandas(evaluation.lift_curve_approx(spark, data_dir), "model", "pct")
     for model, rows in load(data_dir, "model_scores").groupby("model"):
         scores = rows.probability if rows.probability.notna().any() else rows.margin
-        used = rows.label.isin(list("abcd")) & scores.map(lambda s: s is not None and len(s) == 4 and np.isfinite(s).all())
+        used = rows.label.isin(list("abcd")) & scores.map(
+            lambda s: s is not None and len(s) == 4 and np.isfinite(s).all()
+        )
         ranked = pd.DataFrame({"score": scores[used].str[3], "hit": rows.label[used] == "d"})
         curve, n = result[result.model == model], len(ranked)
         assert list(curve.pct) == list(range(1, 100, 2)) and list(curve.targeted) == list(np.floor(curve.pct / 100 * n))
@@ -59,6 +61,7 @@ def test_lift_curve_approx_lies_between_the_worst_and_the_best_order_of_ties(spa
             np.append(0, ranked.sort_values(["score", "hit"], ascending=[False, up]).hit.cumsum())[curve.targeted]
             for up in (True, False)
         )
-        assert curve.hits.between(worst - 0.002 * n - 1, best + 0.002 * n + 1).all() and curve.hits.is_monotonic_increasing
+        assert curve.hits.between(worst - 0.002 * n - 1, best + 0.002 * n + 1).all()
+        assert curve.hits.is_monotonic_increasing
         assert_close(curve.prior, ranked.hit.mean())
         assert_close(curve.lift, curve.hits / (curve.targeted * curve.prior))

@@ -39,7 +39,9 @@ def test_ingest_stata_files(spark, data_dir, tmp_path):
     expected, unreadable = office_returns(data_dir)
     result = to_pandas(storage.ingest_stata_files(spark, data_dir, str(tmp_path)), "file_id", "obs_no")
     pd.testing.assert_frame_equal(result, expected[list(result)], check_dtype=False, check_exact=True)
-    assert {row.file_id for row in spark.read.parquet(f"{tmp_path}/unreadable_files").collect() if row.reason} == unreadable
+    assert {
+        row.file_id for row in spark.read.parquet(f"{tmp_path}/unreadable_files").collect() if row.reason
+    } == unreadable
 
 
 def test_wage_decision_surfaces(spark, data_dir, reports):
@@ -62,7 +64,9 @@ def test_wage_model_leaderboard(spark, data_dir):
     result = to_pandas(surfaces.wage_model_leaderboard(spark, data_dir), "model").set_index("model")
     assert len(result) == 6 and (result.n_train == (~test).sum()).all() and (result.n_test == test.sum()).all()
     for kind in ("lda", "qda", "gnb"):
-        held_out, shown = (plain.predict(kind, scaled[~test], deciles[~test], r) for r in (scaled[test], plain.mesh(scaled)))
+        held_out, shown = (
+            plain.predict(kind, scaled[~test], deciles[~test], r) for r in (scaled[test], plain.mesh(scaled))
+        )
         assert_close(result.accuracy[kind], np.mean(held_out == deciles[test]))
         assert result.surface_classes[kind] == ",".join(str(int(decile)) for decile in np.unique(shown))
     assert (result.accuracy >= result.accuracy["lda"] - 0.08 - 2 / math.sqrt(test.sum())).all()
@@ -73,7 +77,9 @@ def test_score_observations(spark, data_dir):
     predictions, posteriors = plain.gaussian("lda", scaled[~test], deciles[~test], scaled)
     result = to_pandas(surfaces.score_observations(spark, data_dir), "person_id")
     assert list(result.person_id) == list(answers.person_id)
-    assert_close(result.iloc[:, 1:].T, [test, answers.iq, answers.kww, *scaled.T, deciles, predictions, posteriors.max(axis=1)])
+    assert_close(
+        result.iloc[:, 1:].T, [test, answers.iq, answers.kww, *scaled.T, deciles, predictions, posteriors.max(axis=1)]
+    )
 
 
 def test_confident_decision_surface(spark, data_dir, reports):

@@ -32,8 +32,13 @@ ODD_PAYLOADS = [
     *[post(text) for text in ["#Solar!", "solarium", "solar_farm", "solaré", "ésolar", "HIKE\nthe rent", "rent"]],
     *[post("CAFÉ solar-rent"), post("cafe 50% https://x #tag"), post("no", quoted=json.loads(post(name="bo")))],
     *[post(created_at=time) for time in ["", "Wed Feb 30 11:02:45 +0000 2018", "Tue Mar 06 24:00:00 +0000 2018"]],
-    *[post(created_at=time) for time in ["Sun Feb 29 23:59:59 -0930 2020", TIME + "\n", "Tue Mar 6 09:05:01 +0200 2018"]],
-    post(id=2**63 - 1, lang="", share_count="100+", user={"screen_name": "é", "followers_count": "n/a", "verified": True}),
+    *[
+        post(created_at=time)
+        for time in ["Sun Feb 29 23:59:59 -0930 2020", TIME + "\n", "Tue Mar 6 09:05:01 +0200 2018"]
+    ],
+    post(
+        id=2**63 - 1, lang="", share_count="100+", user={"screen_name": "é", "followers_count": "n/a", "verified": True}
+    ),
     post(id=2**63, lang=None, share_count=1.5, user={"followers_count": 2**53 + 1, "verified": "n/a"}),
 ]
 
@@ -78,9 +83,29 @@ class _Builder:
             "deal": pick(size, *deals, None),
             "heating": pick(size, "Gas", "Oil", "oil", "Écö  Pump", None),
             "city": pick(size, "Port Ann", "port ann", "Port  Ann ", "", "é", "e\u0301", *"abcdefghijklmnopqrs", None),
-            "rooms": spoil(pick(size, *"123456"), " 4 ", "\t4", "4\n", "1e1", "1e999", "1d", "NaN", ".", "４", None, share=0.3),
-            "size_text": spoil([f"{m} m²" for m in self.whole(size, 20, 200)], "10-20", "1,200", "a. 7", "-.5x3.", "55", None, share=0.3),
-            "blurb": pick(size, "GARDEN\nsea view", "a garden (new)", "2bed BALCONY", "new", "x " * 3000 + "3 bed Lake View", "", None),
+            "rooms": spoil(
+                pick(size, *"123456"), " 4 ", "\t4", "4\n", "1e1", "1e999", "1d", "NaN", ".", "４", None, share=0.3
+            ),
+            "size_text": spoil(
+                [f"{m} m²" for m in self.whole(size, 20, 200)],
+                "10-20",
+                "1,200",
+                "a. 7",
+                "-.5x3.",
+                "55",
+                None,
+                share=0.3,
+            ),
+            "blurb": pick(
+                size,
+                "GARDEN\nsea view",
+                "a garden (new)",
+                "2bed BALCONY",
+                "new",
+                "x " * 3000 + "3 bed Lake View",
+                "",
+                None,
+            ),
             "blank": pa.nulls(size, pa.string()),
             "sold": pick(size, 0, 1, 1, None),
         }
@@ -91,11 +116,15 @@ class _Builder:
         def around(mean, spread):
             return self.random.normal(mean, spread, size).round()
 
-        columns = {name: around(*shape) for name, shape in {"iq": (100, 15), "kww": (35, 7), "schooling": (13, 2)}.items()}
+        columns = {
+            name: around(*shape) for name, shape in {"iq": (100, 15), "kww": (35, 7), "schooling": (13, 2)}.items()
+        }
         columns |= {"experience": abs(around(12, 6)), "tenure": abs(around(4, 4))}
         columns["age"] = columns["schooling"] + columns["experience"] + around(6, 0.6)
         columns |= {"weekly_hours": around(40, 5), "children": abs(around(1, 1)), "savings": around(0, 300) / 10}
-        columns["lwage"] = np.log(np.exp(5 + 0.01 * columns["iq"] + 0.06 * columns["schooling"] + around(0, 30) / 100).round(-1))
+        columns["lwage"] = np.log(
+            np.exp(5 + 0.01 * columns["iq"] + 0.06 * columns["schooling"] + around(0, 30) / 100).round(-1)
+        )
         spoiled = {name: self.spoil(values.tolist(), None, NAN, -INF, share=0.02) for name, values in columns.items()}
         waves = pa.array(self.pick(size, 2015, 2016, 2017, 2018, 2019, None), pa.int32())
         return {"person_id": self.ids(size), "wave": waves, "sector": self.pick(size, "a", "b", None)} | spoiled
@@ -155,7 +184,13 @@ class _Builder:
             for text, name in zip(pick(400, "solar", "hike rent #up", "other 5%"), self.hot(pick(400, *names), "Ann"))
         ]
         later = self.listings(120, ["FOR SALE", "Swap ", "Rent To Own", "to let"]).drop(["visits", "heating", "blank"])
-        rounds = {"bayes": [0.6, 0.6], "nearest": [0.5, 0.6, 0.7], "kernel": [0.7, NAN], "linear": [0.3, 0.4, None], "tree": [0.0]}
+        rounds = {
+            "bayes": [0.6, 0.6],
+            "nearest": [0.5, 0.6, 0.7],
+            "kernel": [0.7, NAN],
+            "linear": [0.3, 0.4, None],
+            "tree": [0.0],
+        }
         return {
             "listings": self.listings(600, ["For Sale", "for sale", "Swap", "To Let"]),
             "new_listings": later.append_column("energy_class", pa.array(pick(120, "A", None))),
@@ -182,7 +217,9 @@ class _Builder:
                 for name, scores in rounds.items()
                 for number, score in enumerate(scores, start=1)
             ]),
-            "post_feed": {"seq": self.ids(len(payloads)), "received_at": self.times(len(payloads), 3), "payload": payloads},
+            "post_feed": {
+                "seq": self.ids(len(payloads)), "received_at": self.times(len(payloads), 3), "payload": payloads
+            },
             "post_archive": {
                 "posted_at": spoil(pick(400, *self.times(9, 4)), None),
                 "username": spoil(self.hot(pick(400, *names), "a.b"), None, "USER1", "a name longer than its width"),

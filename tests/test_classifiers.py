@@ -66,7 +66,9 @@ def test_saving_never_replaces_a_model_and_loading_checks_its_kind(spark, thirds
 @pytest.mark.parametrize("inline_terms", [200, 0])
 def test_gaussian_scores_are_the_same_in_sql_and_numpy_and_finite_far_away(spark, thirds, monkeypatch, inline_terms):
     monkeypatch.setattr(gaussian, "MAX_INLINE_TERMS", inline_terms)
-    scored = to_pandas(QuadraticDiscriminant(0.3).fit(thirds).transform(examples_of(spark, [*POINTS, [1e300, -1e300]])), "id")
+    scored = to_pandas(
+        QuadraticDiscriminant(0.3).fit(thirds).transform(examples_of(spark, [*POINTS, [1e300, -1e300]])), "id"
+    )
     assert_close(np.vstack(scored.probability[:-1]), plain.gaussian("qda", POINTS, THIRDS, POINTS, 0.3)[1])
     assert math.isclose(scored.probability.iloc[-1].sum(), 1)
 
@@ -76,7 +78,9 @@ def test_a_singular_class_is_named_but_a_redundant_feature_does_not_hurt_the_poo
     with pytest.raises(ValueError, match="class 1 is singular"):
         QuadraticDiscriminant().fit(examples_of(spark, flat, THIRDS))
     redundant = examples_of(spark, np.column_stack([POINTS * [1e-6, 1e6] + 5, POINTS[:, 1]]), THIRDS)
-    assert list(to_pandas(LinearDiscriminant().fit_predict(redundant), "id").prediction) == list(plain.predict("lda", POINTS, THIRDS, POINTS))
+    assert list(
+        to_pandas(LinearDiscriminant().fit_predict(redundant), "id").prediction
+    ) == list(plain.predict("lda", POINTS, THIRDS, POINTS))
 
 
 @pytest.mark.parametrize("criterion", tree.CRITERIA)
@@ -95,7 +99,9 @@ def test_with_a_bin_per_value_the_tree_is_the_exact_greedy_tree(spark, monkeypat
 
 @pytest.mark.parametrize(("features", "labels"), [([[1.0]] * 3, [4, 2, 2]), ([[1.0], [2.0], [3.0]], [2, 2, 2])])
 def test_a_tree_does_not_split_equal_vectors_or_one_class(spark, features, labels):
-    assert_rows(DecisionTree().fit_predict(examples_of(spark, features, labels)).select("leaf", "prediction"), [(0, 2)] * 3)
+    assert_rows(
+        DecisionTree().fit_predict(examples_of(spark, features, labels)).select("leaf", "prediction"), [(0, 2)] * 3
+    )
 
 
 @pytest.mark.parametrize(
@@ -108,7 +114,10 @@ def test_a_tree_does_not_split_equal_vectors_or_one_class(spark, features, label
 )
 def test_shared_passes_score_like_one_fit_per_fold(spark, classifier, grid):
     folds = bootstrap_folds(TrainingSet(examples_of(spark, np.clip(np.round(POINTS), -1, 1), THIRDS)), 2, 2, seed=0)
-    shared, separate = (method(classifier, folds, grid_points(grid)) for method in (type(classifier).cross_validate, Classifier.cross_validate))
+    shared, separate = (
+        method(classifier, folds, grid_points(grid))
+        for method in (type(classifier).cross_validate, Classifier.cross_validate)
+    )
     assert_close(shared.accuracy, separate.accuracy)
 
 

@@ -96,8 +96,12 @@ def test_the_hard_vote_can_disagree_with_the_blend(table):
     model = EnsembleModel(["a", "b"], members, {"x": 0.45, "y": 0.3, "z": 0.25})
     row = model.transform(rows).first()
     assert row.prediction == "b" and model.score(rows) == 0
-    assert_close([*row.probability, *row.margin, model.score(rows, "log_loss")], [0.6375, 0.3625, 1, -1, 0.450201], 1e-6)
-    assert EnsembleModel(["a", "b"], members, {"x": 0.5, "y": 0.25, "z": 0.25}).transform(rows).first().prediction == "a"
+    assert_close(
+        [*row.probability, *row.margin, model.score(rows, "log_loss")], [0.6375, 0.3625, 1, -1, 0.450201], 1e-6
+    )
+    assert EnsembleModel(
+        ["a", "b"], members, {"x": 0.5, "y": 0.25, "z": 0.25}
+    ).transform(rows).first().prediction == "a"
 
 
 def test_the_mesh_stops_below_the_end_of_each_range(spark):
@@ -106,9 +110,14 @@ def test_the_mesh_stops_below_the_end_of_each_range(spark):
 
 
 def test_unscaled_surfaces_with_text_ids_and_labels(spark):
-    rows = spark.range(200).selectExpr("string(id) AS key", "id % 20 AS `a.x`", "id % 7 AS b", "if(id % 20 < 10, 'lo', 'hi') AS y")
+    rows = spark.range(200).selectExpr(
+        "string(id) AS key", "id % 20 AS `a.x`", "id % 7 AS b", "if(id % 20 < 10, 'lo', 'hi') AS y"
+    )
     surfaces = fit_surfaces(rows, "key", ("a.x", "b"), "y", ["lda", "gnb"], scale=False, step=1)
-    assert_rows(surfaces.table().where("iy = 0 AND ix IN (0, 19)").select("x1", "lda", "gnb"), [(-0.5, "lo", "lo"), (18.5, "hi", "hi")])
+    assert_rows(
+        surfaces.table().where("iy = 0 AND ix IN (0, 19)").select("x1", "lda", "gnb"),
+        [(-0.5, "lo", "lo"), (18.5, "hi", "hi")],
+    )
     assert all(0 < row.score < 0.3 for row in surfaces.held_out_scores("log_loss").collect())
     with pytest.raises(ValueError, match="Unknown classifiers"):
         classifiers_by_name(["forest"])

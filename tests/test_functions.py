@@ -41,7 +41,9 @@ def test_extract_number(check, position, expected):
 
 
 def test_normalize_category_neither_trims_nor_collapses(check):
-    check("string", text.normalize_category("x"), [(" New  York", "_new__york"), ("É\t", "é\t"), ("", ""), (None, None)])
+    check(
+        "string", text.normalize_category("x"), [(" New  York", "_new__york"), ("É\t", "é\t"), ("", ""), (None, None)]
+    )
 
 
 @pytest.mark.parametrize(
@@ -60,7 +62,9 @@ def test_patterns(check, pattern, matching, other):
 
 
 def test_a_phrase_needs_all_its_words_whole(check):
-    texts = {"HIKE, the #rent": True, "rents rent\nhike": True, "rent hikes": False, "rent_ hike": False, "𝒜rent hike": False}
+    texts = {
+        "HIKE, the #rent": True, "rents rent\nhike": True, "rent hikes": False, "rent_ hike": False, "𝒜rent hike": False
+    }
     check("string", text.holds_phrase("x", "rent-hike"), [*texts.items(), ("😀rent😀hike", True)])
     with pytest.raises(ValueError, match="no word"):
         text.holds_phrase("x", "?!")
@@ -73,7 +77,9 @@ def test_times_ignore_the_session_time_zone(check, configure, zone):
     moments = [(datetime(2018, 3, 11, 2, 24), 0.9), (datetime(2018, 3, 13, 12), -1.5), (None, None)]
     check("timestamp_ntz", times.days_before("x", as_of), moments)
     check("date", times.days_before("x", as_of), [(date(2018, 3, 2), 10.0)])
-    written = [("Mon Mar 11 04:30:01 +0200 2018", datetime(2018, 3, 11, 2, 30, 1)), ("Wed Feb 30 11:02:45 +0000 2018", None)]
+    written = [
+        ("Mon Mar 11 04:30:01 +0200 2018", datetime(2018, 3, 11, 2, 30, 1)), ("Wed Feb 30 11:02:45 +0000 2018", None)
+    ]
     check("string", times.parse_post_time("x"), written)
 
 
@@ -82,7 +88,9 @@ def test_threshold_flag_is_strict_and_zero_for_missing_values(check):
 
 
 def test_signed_logarithm(check):
-    check("double", numeric.signed("x"), [(math.e, 1.0), (-math.e, -1.0), (-0.5, math.log(2)), (0.0, None), (-INF, None)])
+    check(
+        "double", numeric.signed("x"), [(math.e, 1.0), (-math.e, -1.0), (-0.5, math.log(2)), (0.0, None), (-INF, None)]
+    )
 
 
 def test_interactions_are_null_unless_finite(check):
@@ -95,7 +103,9 @@ def test_interactions_are_null_unless_finite(check):
 
 def test_a_numpy_transformation_of_all_numeric_columns(table):
     rows = table("name string, x double", ("a", -8.0), ("b", NAN), ("c", None))
-    assert_rows(add_transformations(rows, function=from_numpy(np.cbrt)).drop("x"), [("a", -2.0), ("b", None), ("c", None)])
+    assert_rows(
+        add_transformations(rows, function=from_numpy(np.cbrt)).drop("x"), [("a", -2.0), ("b", None), ("c", None)]
+    )
 
 
 @pytest.mark.parametrize("degrees", [0, 2.0, True, "2", [2], {"y": 2}, {"x": -1}])
@@ -118,8 +128,11 @@ def test_md5_key_is_the_start_of_the_digest(check):
 
 
 def test_poisson_copies_have_mean_and_variance_one(spark):
-    copies = spark.range(200_000).select(draws.random_key(1, "id").alias("key")).select(draws.poisson_copies("key").alias("n"))
-    assert tuple(copies.selectExpr("avg(n)", "var_pop(n)", "avg(int(n = 0))").first()) == pytest.approx((1, 1, 1 / math.e), abs=0.01)
+    keys = spark.range(200_000).select(draws.random_key(1, "id").alias("key"))
+    copies = keys.select(draws.poisson_copies("key").alias("n"))
+    assert tuple(
+        copies.selectExpr("avg(n)", "var_pop(n)", "avg(int(n = 0))").first()
+    ) == pytest.approx((1, 1, 1 / math.e), abs=0.01)
 
 
 def test_clashing_names_are_numbered():

@@ -30,7 +30,9 @@ def test_either_side_merges_on_its_index_when_it_has_no_key(table):
 def skewed(spark):
     """Null and -1 are hot on the left, 5 and -2 on the right; the negative keys have no partners."""
     left = spark.range(15_000).selectExpr("id AS l", "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS a")
-    right = spark.range(15_000).selectExpr("id AS r", "CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN -2 ELSE nullif(id, 8) END AS b")
+    right = spark.range(15_000).selectExpr(
+        "id AS r", "CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN -2 ELSE nullif(id, 8) END AS b"
+    )
     return left, right
 
 
@@ -39,11 +41,14 @@ def test_salting_never_changes_a_join(skewed, no_broadcast, how):
     left, right = skewed
     assert {row[0] for row in joins.hot_keys(left, ["a"]).collect()} == {None, -1}
     assert {row[0] for row in joins.hot_keys(right, ["b"]).collect()} == {5, -2}
-    assert_rows(joins.salted_join(left, right, ["a"], ["b"], how), left.join(right, left.a.eqNullSafe(right.b), how).collect())
+    assert_rows(
+        joins.salted_join(left, right, ["a"], ["b"], how), left.join(right, left.a.eqNullSafe(right.b), how).collect()
+    )
 
 
 def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark, no_broadcast):
-    left, right = spark.range(4_000).selectExpr("id AS l", "0 * id AS a"), spark.range(4_000).selectExpr("id AS r", "0 * id AS b")
+    left = spark.range(4_000).selectExpr("id AS l", "0 * id AS a")
+    right = spark.range(4_000).selectExpr("id AS r", "0 * id AS b")
     assert joins.hot_keys(left, ["a"]) is not None
     totals = joins.salted_join(left, right, ["a"], ["b"], "outer").selectExpr("count(*)", "sum(l * r)")
     assert_rows(totals, [(4_000**2, sum(range(4_000)) ** 2)])
@@ -60,12 +65,21 @@ def test_copies_under_a_hot_key_are_spread_over_tasks(spark, configure, no_broad
 def test_pattern_counts_count_rows_and_drop_null_groups(table):
     rows = table(
         "grp string, text string, weight double",
-        *[("a", "cat cat", 2), ("a", "Dog", 3), ("a", None, 5), ("b", "catalog dog", 7), ("b", "cat", NAN), (None, "cat", 11)],
+        *[
+            ("a", "cat cat", 2),
+            ("a", "Dog", 3),
+            ("a", None, 5),
+            ("b", "catalog dog", 7),
+            ("b", "cat", NAN),
+            (None, "cat", 11),
+        ],
     )
     counts = counting.pattern_counts(rows, "text", ["cat", "dog", Pattern("DOG", ignore_case=True)], "grp", sort=True)
     assert counts.columns == ["grp", "cat_count", "dog_count", "DOG_count_2"]
     assert [tuple(row) for row in counts.collect()] == [("a", 1, 0, 1), ("b", 2, 1, 1)]
-    assert_rows(counting.pattern_counts(rows, "text", ["cat", "d.g"], "grp", "weight"), [("a", 2.0, 0.0), ("b", 7.0, 7.0)])
+    assert_rows(
+        counting.pattern_counts(rows, "text", ["cat", "d.g"], "grp", "weight"), [("a", 2.0, 0.0), ("b", 7.0, 7.0)]
+    )
     attached = counting.attach_pattern_counts(rows, "text", ["d.g"], "grp").drop("text", "weight")
     assert_rows(attached, [("a", 0)] * 3 + [("b", 1)] * 2 + [(None, None)])
 

@@ -55,11 +55,15 @@ def test_few_training_rows_twins_and_unusable_queries(spark, table, either_way):
 def test_cross_validation_counts_every_copy_and_never_sees_its_own_fold(spark, either_way):
     random = np.random.default_rng(1)
     features = np.round(random.normal(size=(400, 2)) * 4)
-    folds = bootstrap_folds(TrainingSet(examples_of(spark, features, features[:, 0] + random.normal(0, 3, 400) > 0)), 2, 3, 0)
+    folds = bootstrap_folds(
+        TrainingSet(examples_of(spark, features, features[:, 0] + random.normal(0, 3, 400) > 0)), 2, 3, 0
+    )
     accuracy = NearestNeighbours().cross_validate(folds, [{"k": 3}, {"k": 8}]).accuracy
     rows = to_pandas(folds.rows, "resample", "id")
     rows = rows.loc[rows.index.repeat(rows.copies)]
     for (resample, fold), asked in rows.groupby(["resample", "fold"]):
         known = rows[(rows["resample"] == resample) & (rows.fold != fold)]
         labels = known.label.to_numpy()[plain.neighbours(features[known.id], features[asked.id], 8)[0]]
-        assert_close(accuracy[resample, :, fold], [np.mean(plain.vote(labels[:, :k])[0] == asked.label) for k in (3, 8)])
+        assert_close(
+            accuracy[resample, :, fold], [np.mean(plain.vote(labels[:, :k])[0] == asked.label) for k in (3, 8)]
+        )

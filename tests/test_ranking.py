@@ -27,7 +27,9 @@ def test_order_statistics_are_exact_however_many_passes_it_takes(table, monkeypa
     monkeypatch.setattr(selection, "SLOTS_PER_RANGE", 8)
     missing = [None, NAN, INF, -INF] if kind == "double" else [None]
     ranks = {0, len(values) // 3, len(values) // 2, len(values) - 1}
-    found = selection.order_statistics(table(f"x {kind}", *[(x,) for x in values + missing]), "x", lambda _: {(): ranks})
+    found = selection.order_statistics(
+        table(f"x {kind}", *[(x,) for x in values + missing]), "x", lambda _: {(): ranks}
+    )
     assert found.sizes == {(): len(values)}
     assert {rank: found.value((), rank) for rank in ranks} == {rank: sorted(values)[rank] for rank in ranks}
 
@@ -46,12 +48,16 @@ def test_ranks_continue_across_partitions_and_restart_per_group(spark, configure
     ranked = rank_rows(rows, [F.desc("score"), "id"], ["g"])
     assert ranked.sizes == {(0,): 300, (None,): 300, (2,): 2_400}
     assert ranked.rows.where("g = 2").select(F.spark_partition_id()).distinct().count() > 1
-    assert_rows(ranked.rows, rows.selectExpr("*", "row_number() OVER (PARTITION BY g ORDER BY score DESC, id)").collect())
+    assert_rows(
+        ranked.rows, rows.selectExpr("*", "row_number() OVER (PARTITION BY g ORDER BY score DESC, id)").collect()
+    )
 
 
 def test_ties_get_different_heights(table):
     rows = table("id int, y double", (1, 2), (2, 4), (3, 5), (4, 4), (5, 5), (6, NAN))
-    assert_rows(ecdf(rows, "y", "id").select("y", "height"), [(2.0, 0.2), (4.0, 0.4), (4.0, 0.6), (5.0, 0.8), (5.0, 1.0)])
+    assert_rows(
+        ecdf(rows, "y", "id").select("y", "height"), [(2.0, 0.2), (4.0, 0.4), (4.0, 0.6), (5.0, 0.8), (5.0, 1.0)]
+    )
     assert ecdf(rows.where("id = 6"), "y", "id").isEmpty() and ecdf_summary(rows.where("id = 6"), ["y"]).isEmpty()
 
 
@@ -63,7 +69,9 @@ def test_a_split_depends_on_the_seed_and_not_on_the_layout(spark):
     rows = spark.range(101)
     chosen = held_out(rows, seed=1)
     assert len(chosen) == 31 and chosen == held_out(rows.repartition(7), seed=1) != held_out(rows, seed=2)
-    assert (len(held_out(rows, test_share=0)), len(held_out(rows, test_share=1)), held_out(rows.limit(0))) == (0, 101, set())
+    assert (
+        len(held_out(rows, test_share=0)), len(held_out(rows, test_share=1)), held_out(rows.limit(0))
+    ) == (0, 101, set())
 
 
 @pytest.mark.parametrize("bits", [60, 2])
@@ -74,7 +82,9 @@ def test_a_portable_split_follows_the_whole_digest_when_keys_collide(spark, monk
 
 
 def test_spare_places_go_to_the_largest_remainders_and_then_the_smallest_class():
-    assert splitting.holdout_quotas({(10,): 5, (2,): 5, (None,): 5, (7,): 5}, 0.3) == {(2,): 2, (7,): 2, (10,): 1, (None,): 1}
+    assert splitting.holdout_quotas(
+        {(10,): 5, (2,): 5, (None,): 5, (7,): 5}, 0.3
+    ) == {(2,): 2, (7,): 2, (10,): 1, (None,): 1}
 
 
 def test_folds_are_consecutive_blocks_of_each_class(table):
@@ -87,7 +97,9 @@ def test_resamples_depend_on_the_seed_and_not_on_the_layout(spark):
     rows = spark.range(300).selectExpr("string(id) AS id")
     for draw in (bootstrap.exact_resamples, bootstrap.poisson_resamples):
         drawn = set(draw(rows, "id", 2, seed=1).collect())
-        assert drawn == set(draw(rows.repartition(5), "id", 2, seed=1).collect()) != set(draw(rows, "id", 2, seed=2).collect())
+        assert drawn == set(
+            draw(rows.repartition(5), "id", 2, seed=1).collect()
+        ) != set(draw(rows, "id", 2, seed=2).collect())
         assert draw(rows.limit(0), "id", 2).isEmpty()
 
 

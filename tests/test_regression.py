@@ -49,7 +49,9 @@ def test_no_rows_give_no_fit(pairs):
 def test_moments_stay_accurate_far_from_zero(table, monkeypatch, width, fan_in):
     monkeypatch.setattr(arrays, "MERGE_FAN_IN", fan_in)
     values, names = np.random.default_rng(0).normal(1e7, 1, (200, width)), [f"c{i}" for i in range(width)]
-    rows = table(f"g string, {' double, '.join(names)} double", *[("a" if i % 2 else None, *v) for i, v in enumerate(values)])
+    rows = table(
+        f"g string, {' double, '.join(names)} double", *[("a" if i % 2 else None, *v) for i, v in enumerate(values)]
+    )
     found = grouped_moments(rows, names, ["g"])
     for group, own in {None: values[::2], "a": values[1::2]}.items():
         assert found[(group,)].count == 100
@@ -69,7 +71,9 @@ def test_a_cubic_in_years_is_recovered_and_saved(spark, tmp_path):
 def test_any_mllib_regressor_can_stand_in_for_least_squares(spark):
     rows = spark.range(60).selectExpr("id % 7 AS a", "id % 4 AS b", "sin(id) + id % 7 * (id % 4) AS y")
     regressor, keys = partial(MLlibRegressor, LinearRegression()), ("interaction", "with_term")
-    own, other = (to_pandas(compare_interactions(rows, "a", "b", "y", ["*", "/"], r), *keys) for r in (LeastSquares, regressor))
+    own, other = (
+        to_pandas(compare_interactions(rows, "a", "b", "y", ["*", "/"], r), *keys) for r in (LeastSquares, regressor)
+    )
     assert_close(own.iloc[:, 2:], other.iloc[:, 2:])
     curves = [PolynomialRegression(["a"], "y", 2, r).fit(rows).curve(spark, 5) for r in (LeastSquares, regressor)]
     assert_close(*[to_pandas(curve, "point_no") for curve in curves])

@@ -33,7 +33,9 @@ def test_the_widths_of_a_table_declared_in_sql_hold_too(spark, table):
 @pytest.mark.parametrize("managed", [True, False])
 def test_a_drained_table_is_empty_and_usable_and_its_rows_stay_readable(spark, table, tmp_path, managed):
     name = workspace.unique_name("staging")
-    tables.append_rows(table("x int", (1,), (1,), (None,)), name, "x int", None if managed else f"{tmp_path}/a b's/rows")
+    tables.append_rows(
+        table("x int", (1,), (1,), (None,)), name, "x int", None if managed else f"{tmp_path}/a b's/rows"
+    )
     first, second = tables.drain_table(spark, name), tables.drain_table(spark, name)
     tables.append_rows(table("x int", (2,)), name)
     assert_rows(tables.read_table(spark, name), [(2,)])
@@ -75,8 +77,12 @@ def test_a_summary_that_is_too_large_fails_instead_of_being_cut(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
-    assert workspace.fresh_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "job").startswith("hdfs:///shared/job_")
+    assert workspace.fresh_folder(
+        cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "job"
+    ).startswith("hdfs:///shared/job_")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster({}))

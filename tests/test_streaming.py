@@ -67,7 +67,9 @@ def crash(monkeypatch):
 
 
 @pytest.mark.parametrize("stored_before_the_stop", ["false", "seq % 2 = 0", "true"])
-def test_a_capture_resumes_without_losing_or_repeating_a_record(spark, feed, to, crash, reports, stored_before_the_stop):
+def test_a_capture_resumes_without_losing_or_repeating_a_record(
+    spark, feed, to, crash, reports, stored_before_the_stop
+):
     crash(to.table, 2, stored_before_the_stop)
     with pytest.raises(StreamingQueryException, match="stopped"):
         capture_posts(feed.deliver(2), to, ["solar"]).wait()
@@ -83,7 +85,9 @@ def test_the_quota_survives_a_stop_and_the_loss_of_the_catalog(spark, feed, to,
     with pytest.raises(StreamingQueryException):
         capture_posts(feed.deliver(4), to, ["solar"], limit=10).wait()
     renamed = replace(sinks.Destination.named_after(spark, "again", to.folder), interval="0 seconds")
-    assert_rows(capture_posts(feed.deliver(0), renamed, ["solar"], limit=10).wait().select("seq"), feed.seqs(0, 3, 6, 9)[:10])
+    assert_rows(
+        capture_posts(feed.deliver(0), renamed, ["solar"], limit=10).wait().select("seq"), feed.seqs(0, 3, 6, 9)[:10]
+    )
 
 
 def test_a_temporary_capture_stops_an_endless_stream_and_reports_each_fifth(spark, feed, reports):
@@ -94,13 +98,22 @@ def test_a_temporary_capture_stops_an_endless_stream_and_reports_each_fifth(spar
 
 
 def test_custom_fields_are_appended_to_a_table_with_a_history(spark, table, feed, to):
-    tables.append_rows(table("seq long, n int, who string", (0, 99, "old")), to.table, "seq long, n int, who varchar(4)")
-    capture = capture_posts(feed.deliver(1), to, ["wind", "solar"], mapping=FieldMapping(["id", "user.screen_name"], "n int, who string"))
+    tables.append_rows(
+        table("seq long, n int, who string", (0, 99, "old")), to.table, "seq long, n int, who varchar(4)"
+    )
+    capture = capture_posts(
+        feed.deliver(1), to, ["wind", "solar"], mapping=FieldMapping(["id", "user.screen_name"], "n int, who string")
+    )
     assert_rows(capture.wait(), [(0, 99, "old"), (1, None, "ann"), (4, None, "ann"), (7, None, "ann")])
-    assert_rows(tables.read_table(spark, capture.rejected_table).where("reason = 'too_wide'").select("seq"), feed.seqs(0, 3, 6, 9))
+    assert_rows(
+        tables.read_table(spark, capture.rejected_table).where("reason = 'too_wide'").select("seq"),
+        feed.seqs(0, 3, 6, 9),
+    )
 
 
-@pytest.mark.parametrize("arguments", [(["id"], ""), ([], "n int"), (["id", "lang"], "n int"), (["id"], "n int", ["m"]), (["id"], "seq int")])
+@pytest.mark.parametrize(
+    "arguments", [(["id"], ""), ([], "n int"), (["id", "lang"], "n int"), (["id"], "n int", ["m"]), (["id"], "seq int")]
+)
 def test_fields_and_columns_must_pair_up(spark, arguments):
     with pytest.raises(ValueError):
         FieldMapping(*arguments)
@@ -122,4 +135,6 @@ def test_one_restart_catches_up_with_records_that_arrived_during_the_stop(spark,
     crash(to.table, 1, "seq < 5")
     with pytest.raises(StreamingQueryException):
         sinks.finish(spark, sinks.append_stream(feed.deliver(2), to, "seq"), to)
-    assert_rows(sinks.finish(spark, sinks.append_stream(feed.deliver(1), to, "seq"), to).select("seq"), feed.seqs(*range(10)))
+    assert_rows(
+        sinks.finish(spark, sinks.append_stream(feed.deliver(1), to, "seq"), to).select("seq"), feed.seqs(*range(10))
+    )
