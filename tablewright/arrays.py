@@ -16,7 +16,7 @@ from pyspark.sql.types import BinaryType, StructType
 from tablewright.functions.vectors import complete_or_null, evaluated_once
 from tablewright.runtime import MAX_SUMMARY_ROWS, cached, core_count, spread, task_count
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 MERGE_FAN_IN = 32
 BLOCKS = StructType().add("block", BinaryType())
 
@@ -38,6 +38,16 @@ def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListAr
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~present))
 
 
+def runs_of_copies(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal rows together, each run in its original order, and where the runs start.
+
+    Rows are sorted by one projection. Should different rows share it, copies merely fall into several runs.
+    """
+    order = np.argsort((rows * np.sqrt(np.arange(rows.shape[1]) + np.pi)).sum(axis=1), kind="stable")
+    in_order = rows.take(order, axis=0)
+    return order, np.flatnonzero(np.append(True, (in_order[1:] != in_order[:-1]).any(axis=1))[: len(rows)])
+
+
 def map_vectors(vectors: str, width: int, function: Callable[[np.ndarray], np.ndarray]) -> Column:
     """Apply a matrix-to-matrix function to the complete vectors of a column; any other gives null."""
 
@@ -58,7 +68,7 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator:
 
 
 @contextmanager
-def packed(rows: DataFrame, to_arrays: Callable[[pa.RecordBatch], Block], tasks: float) -> Iterator[DataFrame]:
+def packed(rows: DataFrame, to_block: Callable[[pa.Table], Block], tasks: float) -> Iterator[DataFrame]:
     """Cache rows as blocks of NumPy arrays, so that an iterative fit converts them once rather than per pass.
 
     ``tasks`` is how many tasks one pass has work for. The cache spills to disk, and a lost block is
@@ -66,15 +76,15 @@ def packed(rows: DataFrame, to_arrays: Callable[[pa.RecordBatch], Block], tasks:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
+        pending, size = [], 0
         for batch in batches:
-            parts.append(to_arrays(batch))
-            size += sum(array.nbytes for array in parts[-1])
+            pending.append(batch)
+            size += batch.nbytes
             if size >= BLOCK_BYTES:
-                yield _as_row(tuple(map(np.concatenate, zip(*parts))))
-                parts, size = [], 0
-        if parts:
-            yield _as_row(tuple(map(np.concatenate, zip(*parts))))
+                yield _as_row(to_block(pa.Table.from_batches(pending)))
+                pending, size = [], 0
+        if pending:
+            yield _as_row(to_block(pa.Table.from_batches(pending)))
 
     with cached(spread(rows, tasks).mapInArrow(pack, BLOCKS)) as blocks:
         # Every task returns a partial result per pass, so their number follows the cluster, not the data.

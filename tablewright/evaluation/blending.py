@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import column, quote
-from tablewright.functions.numeric import finite
 from tablewright.functions.vectors import class_at, is_complete, top_index
-from tablewright.runtime import collect_bounded, settle
+from tablewright.operators.selection import exact_quantiles
+from tablewright.runtime import collect_bounded, settle, small_frame
 
 MODEL = "model"
 # Totals that differ by less than this share differ only in the order of their additions, and count as tied.
@@ -19,7 +19,9 @@ TIE = 1e-12
 
 def member_weights(validation: DataFrame, score_col: str) -> DataFrame:
     """Each ``model`` with the median of its finite validation scores as ``member_weight``, if positive."""
-    return validation.groupBy(MODEL).agg(F.median(finite(score_col)).alias("member_weight")).where("member_weight > 0")
+    medians = exact_quantiles(validation, score_col, [0.5], [MODEL])
+    positive = [(model, median) for (model,), (median,) in medians.items() if median > 0]
+    return small_frame(validation.sparkSession, positive, f"{MODEL} string, member_weight double")
 
 
 def models_without(scores: DataFrame, score_col: str) -> list[str]:

@@ -39,6 +39,7 @@ ID, FEATURES, LABEL, CLASS_INDEX = "id", "features", "label", "class_index"
 PREDICTION, PROBABILITY, MARGIN = "prediction", "probability", "margin"
 SCORE_COLUMNS = (PREDICTION, PROBABILITY, MARGIN)
 WIDTH = "n_features"
+NO_ROWS = "There are no labelled rows with complete features to train on"
 
 Settings = Mapping[str, Any]
 
@@ -96,13 +97,15 @@ class TrainingSet:
         """The number of rows of each class, in class order."""
         counts = collect_bounded(self.rows.groupBy(LABEL).count(), "classes", MAX_CLASSES).to_pydict()
         if not counts[LABEL]:
-            raise ValueError("There are no labelled rows with complete features to train on")
+            raise ValueError(NO_ROWS)
         return dict(sorted(zip(counts[LABEL], counts["count"])))
 
     @computed_once
     def class_moments(self) -> dict[object, Moments]:
         """The moments of each class's features, in class order."""
         moments = vector_moments(self.rows, FEATURES, self.n_features, [LABEL])
+        if not moments:
+            raise ValueError(NO_ROWS)
         return {label: moments[(label,)] for (label,) in sorted(moments)}
 
     @property

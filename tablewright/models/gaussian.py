@@ -20,6 +20,7 @@ from tablewright.models.base import (
     FEATURES,
     LABEL,
     MARGIN,
+    NO_ROWS,
     PREDICTION,
     PROBABILITY,
     Classifier,
@@ -106,7 +107,7 @@ class GaussianClassifier(Classifier):
 
     def _solve(self, moments: dict[object, Moments]) -> Discriminant:
         if not moments:
-            raise ValueError("There are no labelled rows with complete features to train on")
+            raise ValueError(NO_ROWS)
         first, *others = moments.values()
         return self.discriminant(moments, sum(others, first))
 

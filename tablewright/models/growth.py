@@ -217,7 +217,7 @@ def grow_trees(rows: DataFrame, n_rows: int, edges: np.ndarray, n_classes: int,
     """Grow the planned trees, each on up to ``n_rows`` rows. ``edges`` holds each feature's thresholds."""
     shape = (len(edges), edges.shape[1] + 1, n_classes)
 
-    def to_block(batch: pa.RecordBatch) -> Block:
+    def to_block(batch: pa.Table) -> Block:
         vectors = to_matrix(batch[FEATURES], len(edges))
         bins = np.column_stack([np.searchsorted(own, values) for own, values in zip(edges, vectors.T)])
         tags = (batch[name].to_numpy().astype(np.int16) for name in (CLASS_INDEX, "copies", "resample", "fold"))

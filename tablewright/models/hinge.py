@@ -49,7 +49,7 @@ class _Sums(NamedTuple):
     hessian: np.ndarray
 
     @classmethod
-    def of(cls, terms: np.ndarray, side: int, trial: _Trial) -> _Sums:
+    def of(cls, terms: np.ndarray, copies: np.ndarray, side: int, trial: _Trial) -> _Sums:
         """The sums over rows of one side, given as their kernel values and a final 1 for the bias."""
         weights, step, width = trial
         shortfall = (1 - side * (terms @ weights)) - np.outer(STEP_SHARES, side * (terms @ step))
@@ -57,12 +57,12 @@ class _Sums(NamedTuple):
         # Written so that nothing cancels for the many rows that lie far on their right side.
         excess = width**2 / (2 * (rounded + np.abs(shortfall)))
         losses = np.maximum(shortfall, 0) + excess
-        curvature = width**2 / (2 * rounded[0] ** 3)
+        curvature = copies * width**2 / (2 * rounded[0] * rounded[0] ** 2)
         weighted = terms * np.sqrt(curvature)[:, None]
         return cls(
-            losses=losses.sum(axis=1),
-            gap=np.abs(shortfall[0]) @ (excess[0] / rounded[0]),
-            gradient=-side * ((losses[0] / rounded[0]) @ terms),
+            losses=losses @ copies,
+            gap=np.abs(shortfall[0]) @ (copies * excess[0] / rounded[0]),
+            gradient=-side * ((copies * losses[0] / rounded[0]) @ terms),
             drift=-side * ((curvature * shortfall[0]) @ terms),
             hessian=weighted.T @ weighted,
         )
@@ -109,7 +109,7 @@ class HingeSolver:
         return weights[:-1], weights[-1]
 
     def minimise(self, blocks: DataFrame, tolerance: float, skip_held_out: bool = False) -> None:
-        """Continue from the present weights over packed blocks of vectors, class indexes and held-out flags."""
+        """Continue from the present weights, over blocks of vectors, class indexes, held-out flags and copies."""
         active, basis = dict(self.machines), self.basis
         for passes in range(1, self.max_passes + 1):
             trials = {pair: _Trial(basis @ m.weights, basis @ m.step, m.width) for pair, m in active.items()}
@@ -130,14 +130,13 @@ class HingeSolver:
         kernel, landmarks = self.kernel, self.landmarks
 
         def sums_of(batch: pa.RecordBatch) -> Iterator[tuple[Pair, _Sums]]:
-            for vectors, classes, is_held_out in unpack([batch]):
+            for vectors, classes, is_held_out, copies in unpack([batch]):
                 for index in sorted({index for pair in trials for index in pair}):
-                    own = vectors[(classes == index) & ~(is_held_out & skip_held_out)]
-                    for chunk in chunks(len(own), len(landmarks) + len(STEP_SHARES)):
-                        terms = np.ones((len(own[chunk]), len(landmarks) + 1))
-                        terms[:, :-1] = kernel(own[chunk], landmarks)
+                    own = np.flatnonzero((classes == index) & ~(is_held_out & skip_held_out))
+                    for rows in (own[chunk] for chunk in chunks(len(own), len(landmarks) + len(STEP_SHARES))):
+                        terms = np.column_stack([kernel(vectors[rows], landmarks), np.ones(len(rows))])
                         for pair in (pair for pair in trials if index in pair):
-                            yield pair, _Sums.of(terms, 1 if index == pair[1] else -1, trials[pair])
+                            yield pair, _Sums.of(terms, copies[rows], 1 if index == pair[1] else -1, trials[pair])
 
         return sum_over_batches(blocks, sums_of)
 

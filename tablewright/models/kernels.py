@@ -57,7 +57,7 @@ class GaussianKernel:
 
     def __call__(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
         # Centring keeps the expanded square accurate for vectors that lie far from the origin.
-        center = np.median(v, axis=0) if len(v) else 0
+        center = np.sort(v, axis=0)[len(v) // 2] if len(v) else 0
         u, v = u - center, v - center
         exponent = u @ (2 * self.gamma * v.T)
         exponent -= self.gamma * np.einsum("ij,ij->i", u, u)[:, None]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewright.arrays import to_matrix
+from tablewright.arrays import runs_of_copies, to_matrix
 from tablewright.functions.draws import uniform
 from tablewright.functions.names import columns
 from tablewright.functions.vectors import complete_or_null, evaluated_once
@@ -78,18 +78,11 @@ def _vectors(rows: pa.Table, width: int) -> np.ndarray:
     return np.clip(to_matrix(rows["_vector"], width), -MAX_COORDINATE, MAX_COORDINATE)
 
 
-def _runs(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that brings equal rows together, each run in its original order, and where the runs start."""
-    order = np.argsort((rows * np.sqrt(np.arange(rows.shape[1]) + np.pi)).sum(axis=1), kind="stable")
-    in_order = rows.take(order, axis=0)
-    return order, np.flatnonzero(np.append(True, (in_order[1:] != in_order[:-1]).any(axis=1))[: len(rows)])
-
-
 def _thinned(points: pa.Table, search: Search) -> tuple[pa.Table, np.ndarray]:
     """The points in id order, without copies beyond the k-th, and whether each one has all k copies."""
     points = points.sort_by(ID)
     tags = [points[name].to_numpy() for name in ("_resample", "_fold")]
-    order, starts = _runs(np.column_stack([_vectors(points, search.n_features), *tags]))
+    order, starts = runs_of_copies(np.column_stack([_vectors(points, search.n_features), *tags]))
     lengths, place = np.diff(starts, append=len(order)), np.argsort(order)
     kept = place - np.repeat(starts, lengths)[place] < search.k
     return points.filter(kept), np.repeat(lengths >= search.k, lengths)[place[kept]]
@@ -125,7 +118,7 @@ class _Points:
                 continue
             # Equal queries are searched once, and near ones together, since they visit the same leaves.
             asking = np.flatnonzero((resamples == resample) & (folds == fold))
-            order, starts = _runs(vectors[asking])
+            order, starts = runs_of_copies(vectors[asking])
             different = asking[order[starts]]
             answered_by[usable[asking[order]]] = np.repeat(usable[different], np.diff(starts, append=len(order)))
             different = different[np.argsort(index.tree.locate(vectors[different]))]

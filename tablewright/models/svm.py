@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.arrays import Block, map_vectors, packed, to_matrix
+from tablewright.arrays import Block, map_vectors, packed, runs_of_copies, to_matrix
 from tablewright.functions.names import ColumnOrName, column
 from tablewright.functions.numeric import linear_sql
 from tablewright.functions.vectors import evaluated_once, is_complete, top_class
@@ -31,12 +31,13 @@ from tablewright.models.base import (
     TrainingSet,
 )
 from tablewright.models.hinge import HingeSolver
-from tablewright.models.kernels import MAX_LANDMARKS, Kernel, LinearKernel, chunks, resolve_kernel
+from tablewright.models.kernels import MAX_LANDMARKS, Kernel, LinearKernel, resolve_kernel
 from tablewright.runtime import collect_bounded
 from tablewright.stages import saveable
 
 EXACT_TOLERANCE, APPROXIMATE_TOLERANCE, CALIBRATION_TOLERANCE = 0.005, 0.02, 0.05
 MAX_CALIBRATION_ROWS = 5_000
+ROWS_AT_ONCE = 384
 KERNEL_VALUES_PER_TASK = 2_000_000
 
 
@@ -57,24 +58,33 @@ class DecisionFunction:
 
     def pair_margins(self, rows: np.ndarray) -> np.ndarray:
         """Every machine's decision value for every row."""
-        margins = np.empty((len(rows), len(self.biases)))
-        for chunk in chunks(len(rows), len(self.vectors)):
-            margins[chunk] = self.kernel(rows[chunk], self.vectors) @ self.coefficients + self.biases
-        return margins
+        # Matrix products round differently by shape. With one fixed shape, equal rows get equal margins.
+        padded = np.pad(rows, ((0, -len(rows) % ROWS_AT_ONCE), (0, 0)))
+        margins = np.empty((len(padded), len(self.biases)))
+        for chunk in (slice(start, start + ROWS_AT_ONCE) for start in range(0, len(rows), ROWS_AT_ONCE)):
+            margins[chunk] = self.kernel(padded[chunk], self.vectors) @ self.coefficients + self.biases
+        return margins[: len(rows)]
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:
         """Per class its margin and then, if calibrated, per class its probability."""
         margins = self.pair_margins(rows)
-        earlier, later = (np.eye(self.n_classes)[list(side)] for side in zip(*combinations(range(self.n_classes), 2)))
-        scores = margins @ (later - earlier)
+        earlier, later = np.triu_indices(self.n_classes, 1)
+
+        def per_class(for_earlier: np.ndarray, for_later: np.ndarray) -> np.ndarray:
+            totals = np.zeros((self.n_classes, len(rows)))
+            for index, values in zip([*earlier, *later], [*for_earlier.T, *for_later.T]):
+                totals[index] += values
+            return totals.T.copy()
+
+        scores = per_class(-margins, margins)
         if self.n_classes > 2:
             # A class's margin is its number of wins; the summed decision values only break ties.
-            scores = (margins >= 0) @ later + (margins < 0) @ earlier + scores / (3 * (np.abs(scores) + 1))
+            scores = per_class(margins < 0, margins >= 0) + scores / (3 * (np.abs(scores) + 1))
         if self.calibration is None:
             return scores
         # Pairwise odds are coupled as by Price, Knerr, Personnaz and Dreyfus (1994).
         odds = np.exp(np.clip(margins * self.calibration[:, 0] + self.calibration[:, 1], -200, 200))
-        coupled = 1 / (1 + odds @ earlier + (1 / odds) @ later)
+        coupled = 1 / (1 + per_class(odds, 1 / odds))
         return np.hstack([scores, coupled / coupled.sum(axis=1, keepdims=True)])
 
 
@@ -193,9 +203,11 @@ class SupportVectorMachine(Classifier):
             biases = biases if self.bias is None else np.full_like(biases, self.bias)
             return DecisionFunction(kernel, landmarks, coefficients, biases, n_classes)
 
-        def to_block(batch: pa.RecordBatch) -> Block:
-            is_held_out = np.isin(batch[ID].to_numpy(), held_out_ids)
-            return to_matrix(batch[FEATURES], width), batch[CLASS_INDEX].to_numpy(), is_held_out
+        def to_block(rows: pa.Table) -> Block:
+            is_held_out = np.isin(rows[ID].to_numpy(), held_out_ids)
+            arrays = to_matrix(rows[FEATURES], width), rows[CLASS_INDEX].to_numpy(), is_held_out
+            order, starts = runs_of_copies(np.column_stack(arrays))
+            return *(array[order[starts]] for array in arrays), np.diff(starts, append=len(order))
 
         calibration = None
         tasks = training.n_rows * len(landmarks) * (n_classes - 1) / KERNEL_VALUES_PER_TASK

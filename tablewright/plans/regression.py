@@ -109,6 +109,8 @@ def clean_prune_regress(spark: SparkSession, data_dir: str, output_dir: str | No
     names = ["rooms", "size_text", "listed", "qty", "visits"]
     listings = read_parquet(spark, data_dir, "listings")
     cleaned = listing_cleaner(target="price", one_hot=[]).fit(listings).transform(listings)
+    if empty := [name for name in names if name not in cleaned.columns]:
+        raise ValueError(f"No listing has a value in {empty}")
     design = finite_rows(checkpoint(cleaned.select("row_id", *names, LABEL)), [*names, LABEL])
     pruning = CollinearityPruner(names, threshold=3).fit(design)
     model, _ = concurrently(

@@ -50,7 +50,7 @@ def capture_to_table(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def capture_temporary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hand back the feed's first hundred posts about solar power, leaving no rows in any capture table."""
+    """Hand back the feed's first hundred posts about solar power, through a table that is left empty."""
     folder = output_folder(spark, output_dir, "capture_temporary")
     return capture_temporarily(stream_parquet(spark, data_dir, "post_feed"), ["solar"], limit=100, folder=folder)
 

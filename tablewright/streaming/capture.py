@@ -69,7 +69,7 @@ class Capture:
 
     def wait(self) -> DataFrame:
         """Wait until the feed is exhausted or the limit is reached, stop the stream and return the table."""
-        return finish(self.spark, self.query, self.destination, self.is_full.is_set)
+        return finish(self.spark, self.query, self.destination, self.is_full)
 
 
 def capture_posts(

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tablewright.sources.workspace import fresh_folder, unique_name
 log = logging.getLogger(__name__)
 
 BATCH_NO = "batch_no"
-POLL_SECONDS = 0.1
+POLL_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -94,20 +95,28 @@ def keep_counts_current(counts: DataFrame, to: Destination, keys: Sequence[str])
     return to.start(counts, store, mode="update")
 
 
-def finish(spark: SparkSession, query: StreamingQuery, to: Destination, until: Callable[[], bool] = bool) -> DataFrame:
-    """Wait for the stream to end, or stop it once ``until()`` holds, and return its table.
+def finish(spark: SparkSession, query: StreamingQuery, to: Destination, until: Event | None = None) -> DataFrame:
+    """Wait for the stream to end, or stop it once ``until`` is set, and return its table.
 
     Meanwhile, every batch's size and observed metrics are logged.
     """
     reported, ended = -1, False
     try:
         while not ended:
-            ended = query.awaitTermination(POLL_SECONDS) or until()
-            for progress in query.recentProgress:
-                if progress.batchId > reported and progress.numInputRows:
-                    observed = {name: row.asDict() for name, row in progress.observedMetrics.items()}
-                    log.info("%s, batch %d: %d records %s", to.table, progress.batchId, progress.numInputRows, observed)
-                    reported = progress.batchId
+            ended = query.awaitTermination(POLL_SECONDS) or (until is not None and until.is_set())
+            reported = _log_progress(query, to.table, reported)
     finally:
         query.stop()
     return read_table(spark, to.table)
+
+
+def _log_progress(query: StreamingQuery, table: str, reported: int) -> int:
+    """Log the batches after ``reported``, and return the last one logged."""
+    if (latest := query.lastProgress) is None:
+        return reported
+    for progress in [latest] if latest.batchId <= reported + 1 else query.recentProgress:
+        if progress.batchId > reported and progress.numInputRows:
+            observed = {name: row.asDict() for name, row in progress.observedMetrics.items()}
+            log.info("%s, batch %d: %d records %s", table, progress.batchId, progress.numInputRows, observed)
+            reported = progress.batchId
+    return max(reported, latest.batchId - 1)

@@ -70,6 +70,11 @@ def test_knn_classify_approx(spark, data_dir, request, partitioned):
     assert np.mean(distances.reshape(-1, 5) <= fifth + 1e-12) >= 0.93
 
 
+def assert_equal_for_equal_vectors(data_dir, values):
+    _, first, copy_of = np.unique(usable_vectors(data_dir)[1], axis=0, return_index=True, return_inverse=True)
+    assert len(first) < len(copy_of) and (np.asarray(values) == np.asarray(values)[first[copy_of]]).all()
+
+
 def sides_of(labels):
     return np.where(np.isnan(labels), np.nan, np.where(labels == np.nanmin(labels), -1.0, 1.0))
 
@@ -92,6 +97,7 @@ def test_kernel_svm_is_about_as_accurate_as_nearest_neighbours(spark, data_dir):
     result = to_pandas(classification.kernel_svm(spark, data_dir), "kernel", "vec_id")
     assert list(result.vec_id) == list(ids) * 2 and (result.prediction == np.where(result.margin >= 0, 1, -1)).all()
     assert ((result.side == result.prediction).groupby(result.kernel).sum() / len(labels) >= floor).all()
+    assert_equal_for_equal_vectors(data_dir, result.pivot(index="vec_id", columns="kernel", values="margin"))
 
 
 def test_svm_probability_is_accurate_and_calibrated(spark, data_dir):
@@ -100,6 +106,7 @@ def test_svm_probability_is_accurate_and_calibrated(spark, data_dir):
     wide = result.pivot(index="vec_id", columns="class_label", values="probability")
     assert list(wide.index) == list(usable_vectors(data_dir)[0]) and result.probability.between(0, 1).all()
     assert_close(wide.sum(axis=1), 1)
+    assert_equal_for_equal_vectors(data_dir, wide)
     accuracy, noise = np.mean(wide.loc[ids].idxmax(axis=1) == labels), 1 / math.sqrt(len(ids))
     assert accuracy >= plain.leave_one_out_accuracy(train, labels) - 0.04 - noise
     assert abs(wide.loc[ids].max(axis=1).mean() - accuracy) <= 0.05 + 2 * noise
