@@ -6,6 +6,7 @@ import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -67,8 +68,24 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator:
     return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch.column("block"))
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """A cached table with one block per row, in at most ``n_tasks`` partitions."""
+
+    table: DataFrame
+    n_tasks: int
+
+    def sum(self, function: Callable[[Block], Iterable[tuple[Hashable, Summary]]]) -> dict[Hashable, Summary]:
+        """One pass of :func:`sum_over_batches` over the blocks."""
+
+        def of_batch(batch: pa.RecordBatch) -> Iterator[tuple[Hashable, Summary]]:
+            return (item for block in unpack([batch]) for item in function(block))
+
+        return sum_over_batches(self.table, of_batch, n_tasks=self.n_tasks)
+
+
 @contextmanager
-def packed(rows: DataFrame, to_block: Callable[[pa.Table], Block], tasks: float) -> Iterator[DataFrame]:
+def packed(rows: DataFrame, to_block: Callable[[pa.Table], Block], tasks: float) -> Iterator[Blocks]:
     """Cache rows as blocks of NumPy arrays, so that an iterative fit converts them once rather than per pass.
 
     ``tasks`` is how many tasks one pass has work for. The cache spills to disk, and a lost block is
@@ -88,7 +105,8 @@ def packed(rows: DataFrame, to_block: Callable[[pa.Table], Block], tasks: float)
 
     with cached(spread(rows, tasks).mapInArrow(pack, BLOCKS)) as blocks:
         # Every task returns a partial result per pass, so their number follows the cluster, not the data.
-        yield blocks.coalesce(math.ceil(min(tasks, task_count(rows.sparkSession))))
+        n_tasks = math.ceil(min(tasks, task_count(rows.sparkSession)))
+        yield Blocks(blocks.coalesce(n_tasks), n_tasks)
 
 
 def _add_parts(a: Summary, b: Summary) -> Summary:
@@ -99,10 +117,11 @@ def sum_over_batches(
     df: DataFrame,
     function: Callable[[pa.RecordBatch], Iterable[tuple[Hashable, Summary]]],
     add: Callable[[Summary, Summary], Summary] = _add_parts,
+    n_tasks: int | None = None,
 ) -> dict[Hashable, Summary]:
     """Add up, under a few keys, the tuples of numbers and arrays that ``function`` yields for every batch.
 
-    Each task returns one total. On a large cluster, these merge in a tree before they are collected.
+    Each task returns one total. With many tasks, these merge in a tree before they are collected.
     """
 
     def add_up(items: Iterable[tuple[Hashable, Summary]]) -> dict:
@@ -120,7 +139,7 @@ def sum_over_batches(
         return add_up(item for totals in unpack(batches) for item in totals.items())
 
     partials = df.mapInArrow(summarise, BLOCKS)
-    if core_count(df.sparkSession) > MERGE_FAN_IN:
+    if (n_tasks or core_count(df.sparkSession)) > MERGE_FAN_IN:
         grouped = partials.withColumn("task", F.spark_partition_id()).repartition(MERGE_FAN_IN, "task")
         partials = grouped.mapInArrow(lambda batches: [_as_row(merge(batches))], BLOCKS)
     return merge(partials.toArrow().to_batches())

@@ -154,11 +154,13 @@ def classifier_lift(
     test_share: float | None = 0.3,
     seed: int = 0,
     stratify: bool = False,
+    lowest_first: bool = False,
 ) -> DataFrame:
     """Split, fit and give :func:`exact_lift` per ``model`` on the held-out rows, by default for every class.
 
     Without a ``test_share``, all rows serve for both. A model that is already fitted is used as it is.
-    Rows are ranked by probability where a model gives one, and else by margin.
+    Rows are ranked by probability where a model gives one, and else by margin; ``lowest_first``
+    targets the least likely rows instead.
     """
     train = test = TrainingSet(examples).rows
     if test_share is not None:
@@ -171,4 +173,5 @@ def classifier_lift(
         return target_scores(scored, model.classes, targets or model.classes, preferred_scores(scored), ID, ["model"])
 
     parts = concurrently(examples.sparkSession, *[partial(scores_of, *item) for item in classifiers.items()])
-    return exact_lift(checkpoint(reduce(DataFrame.unionByName, parts)), portions, ["model"])
+    rows = checkpoint(reduce(DataFrame.unionByName, parts))
+    return exact_lift(rows.withColumn("score", -F.col("score")) if lowest_first else rows, portions, ["model"])

@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tablewright.arrays import Block, packed, sum_over_batches, to_lists, to_matrix, unpack
+from tablewright.arrays import Block, Blocks, packed, to_lists, to_matrix, unpack
 from tablewright.models.base import CLASS_INDEX, FEATURES
-from tablewright.runtime import task_count
+from tablewright.runtime import core_count
 from tablewright.stages import saveable
 
 MAX_SUMMED_CELLS = 1 << 19
@@ -130,23 +130,21 @@ def _choose_splits(histogram: np.ndarray, criterion: str) -> dict[str, np.ndarra
     }
 
 
-def _splits_from_sums(blocks: DataFrame, frontiers: dict[int, _Frontier], shape: Shape) -> dict[int, pa.Table]:
+def _splits_from_sums(blocks: Blocks, frontiers: dict[int, _Frontier], shape: Shape) -> dict[int, pa.Table]:
     """Each tree's best splits, from dense histograms that are added up over all tasks."""
 
-    def count(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
-        for block in unpack([batch]):
-            for number, frontier in frontiers.items():
-                yield number, (
-                    np.bincount(*_count_block(block, frontier, shape), len(frontier.nodes) * math.prod(shape)),
-                )
+    def count(block: Block) -> Iterator[tuple[int, tuple]]:
+        for number, frontier in frontiers.items():
+            cells, weights = _count_block(block, frontier, shape)
+            yield number, (np.bincount(cells, weights, len(frontier.nodes) * math.prod(shape)),)
 
     return {
         number: pa.table(_choose_splits(histogram.reshape(-1, *shape), frontiers[number].plan.criterion))
-        for number, (histogram,) in sum_over_batches(blocks, count).items()
+        for number, (histogram,) in blocks.sum(count).items()
     }
 
 
-def _splits_by_shuffle(blocks: DataFrame, frontiers: dict[int, _Frontier], shape: Shape) -> dict[int, pa.Table]:
+def _splits_by_shuffle(blocks: Blocks, frontiers: dict[int, _Frontier], shape: Shape) -> dict[int, pa.Table]:
     """Each tree's best splits, from sparse histograms that meet by group of nodes."""
     node_cells = math.prod(shape)
     group_nodes = max(1, CELLS_PER_GROUP // node_cells)
@@ -170,9 +168,9 @@ def _splits_by_shuffle(blocks: DataFrame, frontiers: dict[int, _Frontier], shape
         for block in unpack(batches):
             for number, frontier in frontiers.items():
                 found = _add_up(*_count_block(block, frontier, shape))
-                totals[number] = _add_up(
-                    *map(np.concatenate, zip(totals[number], found))
-                ) if number in totals else found
+                if number in totals:
+                    found = _add_up(*map(np.concatenate, zip(totals[number], found)))
+                totals[number] = found
             if sum(len(cells) for cells, _ in totals.values()) > MAX_CELLS_PER_TASK:
                 yield from emit(totals)
         yield from emit(totals)
@@ -188,8 +186,8 @@ def _splits_by_shuffle(blocks: DataFrame, frontiers: dict[int, _Frontier], shape
         yield pa.record_batch({"tree": np.full(len(slots), number), "slot": slots} | chosen)
 
     n_groups = sum(-(-n_open // group_nodes) for _, n_open in rules.values())
-    partials = blocks.mapInArrow(count, "tree long, group long, cells array<int>, weights array<double>")
-    grouped = partials.repartition(min(n_groups, task_count(blocks.sparkSession)), "tree", "group")
+    partials = blocks.table.mapInArrow(count, "tree long, group long, cells array<int>, weights array<double>")
+    grouped = partials.repartition(min(n_groups, core_count(partials.sparkSession)), "tree", "group")
     schema = "tree long, slot long, feature long, last_bin long, sides array<double>"
     splits = grouped.groupBy("tree", "group").applyInArrow(choose, schema).toArrow().sort_by("slot")
     return {number: splits.filter(splits["tree"].to_numpy() == number) for number in frontiers}

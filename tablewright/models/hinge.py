@@ -13,10 +13,8 @@ from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from tablewright.arrays import sum_over_batches, unpack
+from tablewright.arrays import Block, Blocks
 from tablewright.models.kernels import Kernel, chunks
 
 log = logging.getLogger(__name__)
@@ -52,6 +50,7 @@ class _Sums(NamedTuple):
     def of(cls, terms: np.ndarray, copies: np.ndarray, side: int, trial: _Trial) -> _Sums:
         """The sums over rows of one side, given as their kernel values and a final 1 for the bias."""
         weights, step, width = trial
+        # The hinge max(u, 0) of a row's shortfall u becomes (u + sqrt(u^2 + width^2)) / 2.
         shortfall = (1 - side * (terms @ weights)) - np.outer(STEP_SHARES, side * (terms @ step))
         rounded = np.sqrt(shortfall**2 + width**2)
         # Written so that nothing cancels for the many rows that lie far on their right side.
@@ -108,7 +107,7 @@ class HingeSolver:
         weights = self.basis @ np.column_stack([machine.weights for machine in self.machines.values()])
         return weights[:-1], weights[-1]
 
-    def minimise(self, blocks: DataFrame, tolerance: float, skip_held_out: bool = False) -> None:
+    def minimise(self, blocks: Blocks, tolerance: float, skip_held_out: bool = False) -> None:
         """Continue from the present weights, over blocks of vectors, class indexes, held-out flags and copies."""
         active, basis = dict(self.machines), self.basis
         for passes in range(1, self.max_passes + 1):
@@ -126,19 +125,19 @@ class HingeSolver:
         losses, gap, gradient, drift, hessian = (self.c * part for part in sums)
         return _Sums(losses, gap, gradient @ self.basis, drift @ self.basis, self.basis.T @ hessian @ self.basis)
 
-    def _measure(self, blocks: DataFrame, trials: dict[Pair, _Trial], skip_held_out: bool) -> dict[Pair, tuple]:
+    def _measure(self, blocks: Blocks, trials: dict[Pair, _Trial], skip_held_out: bool) -> dict[Pair, tuple]:
         kernel, landmarks = self.kernel, self.landmarks
 
-        def sums_of(batch: pa.RecordBatch) -> Iterator[tuple[Pair, _Sums]]:
-            for vectors, classes, is_held_out, copies in unpack([batch]):
-                for index in sorted({index for pair in trials for index in pair}):
-                    own = np.flatnonzero((classes == index) & ~(is_held_out & skip_held_out))
-                    for rows in (own[chunk] for chunk in chunks(len(own), len(landmarks) + len(STEP_SHARES))):
-                        terms = np.column_stack([kernel(vectors[rows], landmarks), np.ones(len(rows))])
-                        for pair in (pair for pair in trials if index in pair):
-                            yield pair, _Sums.of(terms, copies[rows], 1 if index == pair[1] else -1, trials[pair])
+        def sums_of(block: Block) -> Iterator[tuple[Pair, _Sums]]:
+            vectors, classes, is_held_out, copies = block
+            for index in sorted({index for pair in trials for index in pair}):
+                own = np.flatnonzero((classes == index) & ~(is_held_out & skip_held_out))
+                for rows in (own[chunk] for chunk in chunks(len(own), len(landmarks) + len(STEP_SHARES))):
+                    terms = np.column_stack([kernel(vectors[rows], landmarks), np.ones(len(rows))])
+                    for pair in (pair for pair in trials if index in pair):
+                        yield pair, _Sums.of(terms, copies[rows], 1 if index == pair[1] else -1, trials[pair])
 
-        return sum_over_batches(blocks, sums_of)
+        return blocks.sum(sums_of)
 
 
 def _orthonormal_basis(gram: np.ndarray) -> np.ndarray:

@@ -7,12 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LEAF_POINTS = 640
-MAX_DISTANCES_AT_ONCE = 1 << 17
-# Rounding allowance of the fast distance formula, relative to the squared norms involved.
+# The allowance for rounding in squared distances, relative to their size.
 ROUNDING = 1e-12
-# Limits under which squared distances are still finite.
-MAX_COORDINATE, MAX_RADIUS = 1e140, 1e150
 
 
 @dataclass(frozen=True)
@@ -31,6 +27,7 @@ class KdTree:
         """Split at medians. ``tight`` boxes enclose just these points; the others tile all of space."""
         everywhere, by_axis = np.full(points.shape[1], np.inf), points.T.copy()
         nodes, splits, members = [(np.arange(len(points)), -everywhere, everywhere)], [], {}
+        # Children are appended while the list is walked, so nodes are numbered level by level.
         for node, (inside, low, high) in enumerate(nodes):
             own = by_axis.take(inside, axis=1)
             least, greatest = own.min(axis=1, initial=np.inf), own.max(axis=1, initial=-np.inf)
@@ -78,83 +75,3 @@ def _median_split(by_axis: np.ndarray, extent: np.ndarray, min_size: int) -> tup
         if min(below, size - below) >= min_size:
             return axis, cut
     return -1, 0.0
-
-
-def _squared_norms(rows: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", rows, rows)
-
-
-class PointIndex:
-    """Finds the k nearest of some points, which are given in the order that breaks ties."""
-
-    def __init__(self, points: np.ndarray, k: int) -> None:
-        self.size, self.k = len(points), k
-        self.tree = KdTree.build(points, max(LEAF_POINTS, 30 * k), k, tight=True)
-        self.leaves = {}
-        for leaf, members in self.tree.members.items():
-            own = points.take(members, axis=0)
-            center = np.sort(own, axis=0)[len(own) // 2]
-            norms = (1 - ROUNDING) * _squared_norms(own - center)
-            self.leaves[leaf] = own, center, np.vstack([-2 * (own - center).T, norms, np.ones(len(own))])
-
-    def _excess(self, leaf: int, queries: np.ndarray, rows: np.ndarray, radius: np.ndarray) -> Iterator[tuple]:
-        """In chunks: the rows, a lower bound on how far their squared distances to a leaf's points exceed
-        their squared radius, and their squared distances to the leaf's center.
-        """
-        own, center, terms = self.leaves[leaf]
-        step = max(1, MAX_DISTANCES_AT_ONCE // len(own))
-        local = np.ones((len(rows), len(terms)))
-        norms = _squared_norms(np.subtract(queries.take(rows, axis=0), center, out=local[:, :-2]))
-        local[:, -1] = (1 - ROUNDING) * norms - radius[rows] ** 2
-        for chunk in (slice(start, start + step) for start in range(0, len(rows), step)):
-            yield rows[chunk], local[chunk] @ terms, norms[chunk]
-
-    def _radius_at_home(self, queries: np.ndarray) -> np.ndarray:
-        """An upper bound on the distance to the k-th neighbour, from the query's own leaf."""
-        squared, home, no_radius = np.zeros(len(queries)), self.tree.locate(queries), np.zeros(len(queries))
-        order, kth = np.argsort(home), min(self.k, self.size) - 1
-        leaves, starts = np.unique(home[order], return_index=True)
-        for leaf, rows in zip(leaves.tolist(), np.split(order, starts[1:])):
-            for chunk, excess, norms in self._excess(leaf, queries, rows, no_radius):
-                squared[chunk] = np.partition(excess, kth, axis=1)[:, kth] + 8 * ROUNDING * norms
-        return (1 + 4 * ROUNDING) * np.sqrt(np.maximum(squared, 0))
-
-    def _reach(self, queries: np.ndarray, radius: np.ndarray, slack: float) -> np.ndarray:
-        """How far to look for leaves: the radius less the slack, but always as far as the home leaf."""
-        if not slack:
-            return radius
-        home = self.tree.locate(queries)
-        gap = np.linalg.norm(queries - np.clip(queries, self.tree.low[home], self.tree.high[home]), axis=1)
-        return np.maximum(radius / (1 + slack), np.minimum(gap, radius))
-
-    def search(self, queries: np.ndarray, radius: np.ndarray | None, slack: float) -> tuple[np.ndarray, ...]:
-        """Each query's number of neighbours, up to k, and their positions and distances, nearest first.
-
-        A matrix product shortlists the points within the radius, and only those are measured exactly.
-        """
-        radius = self._radius_at_home(queries) if radius is None else np.minimum(radius, MAX_RADIUS)
-        parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for leaf, rows in self.tree.reach(queries, self._reach(queries, radius, slack)):
-            own, members = self.leaves[leaf][0], self.tree.members[leaf]
-            for chunk, excess, _ in self._excess(leaf, queries, rows, radius):
-                hits = np.flatnonzero(excess <= 0)
-                row = hits // len(own)
-                owner, member = chunk[row], hits - row * len(own)
-                squared = _squared_norms(queries.take(owner, axis=0) - own.take(member, axis=0))
-                parts.append((owner, members[member], np.sqrt(squared)))
-        return _nearest_per_owner(*map(np.concatenate, zip(*parts)), len(queries), self.k)
-
-
-def _nearest_per_owner(owner: np.ndarray, found: np.ndarray, distance: np.ndarray, size: int, k: int) -> tuple:
-    # A fast integer sort, by owner and the leading bits of the distance, leaves little for the exact sort.
-    key = owner << 32 | distance.view(np.int64) >> 32
-    counts = np.bincount(owner, minlength=size)
-    last = np.cumsum(counts) - counts + np.minimum(counts, k) - 1
-    close = np.flatnonzero(key <= np.sort(key)[last[owner]])
-    close = close[np.argsort(key[close])]
-    tied = np.flatnonzero(np.diff(key[close]) == 0)
-    tied = np.union1d(tied, tied + 1)
-    close[tied] = close[tied][np.lexsort((found[close[tied]], distance[close[tied]], owner[close[tied]]))]
-    counts = np.bincount(owner[close], minlength=size)
-    close = close[np.arange(len(close)) - np.repeat(np.cumsum(counts) - counts, counts) < k]
-    return np.minimum(counts, k), found[close], distance[close]

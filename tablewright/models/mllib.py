@@ -104,9 +104,8 @@ class MLlibRegressorModel(Fitted):
     def _transform(self, df: DataFrame) -> DataFrame:
         vector = F.array(*columns(self.predictors)).cast("array<double>")
         scored = _apply(self.model, df, vector, len(self.predictors))
-        return scored.withColumn(
-            FITTED, F.expr("if(_usable, _prediction, NULL)")
-        ).drop("_usable", *_COLUMN_PARAMS.values())
+        fitted = scored.withColumn(FITTED, F.expr("if(_usable, _prediction, NULL)"))
+        return fitted.drop("_usable", *_COLUMN_PARAMS.values())
 
 
 @dataclass(eq=False)

@@ -25,7 +25,8 @@ from tablewright.functions.draws import uniform
 from tablewright.functions.names import columns
 from tablewright.functions.vectors import complete_or_null, evaluated_once
 from tablewright.models.base import CLASS_INDEX, FEATURES, ID
-from tablewright.models.kdtree import MAX_COORDINATE, KdTree, PointIndex
+from tablewright.models.kdtree import KdTree
+from tablewright.models.point_index import MAX_COORDINATE, PointIndex
 from tablewright.operators.joins import row_salt
 from tablewright.runtime import broadcast_limit, collect_bounded, core_count, spread
 from tablewright.sources.workspace import checkpoint
@@ -38,7 +39,7 @@ MAX_LEAVES = 1 << 17
 MAX_SAMPLE_ROWS = 1 << 21
 SAMPLE_ROWS_PER_LEAF = 256
 QUERIES_PER_TRAINING_ROW = 3
-QUERIES_AT_ONCE = 16_384
+MAX_QUERIES_PER_GROUP = 2_000_000
 MAX_HELD_BATCHES = 4
 
 
@@ -105,37 +106,24 @@ class _Points:
 
     def nearest(self, probes: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
         """Each probe's neighbours, within its ``_radius`` if it has one, and the distance of the k-th."""
-        usable, k = np.flatnonzero(probes["_vector"].is_valid()), self.search.k
-        vectors = _vectors(probes, self.search.n_features)
+        usable, vectors = np.flatnonzero(probes["_vector"].is_valid()), _vectors(probes, self.search.n_features)
         resamples, folds = (probes[name].to_numpy()[usable] for name in ("_resample", "_fold"))
-        radius = probes["_radius"].to_numpy()[usable] if "_radius" in probes.column_names else None
-
-        found, distance = np.full((probes.num_rows, k), -1), np.full((probes.num_rows, k), np.inf)
-        answered_by = np.arange(probes.num_rows)
+        found = np.full((len(probes), self.search.k), -1)
+        distances = np.full(found.shape, np.inf)
         for resample, fold in product(np.unique(resamples).tolist(), np.unique(folds).tolist()):
             rows, index = self._index(resample, fold)
-            if index is None:
-                continue
-            # Equal queries are searched once, and near ones together, since they visit the same leaves.
-            asking = np.flatnonzero((resamples == resample) & (folds == fold))
-            order, starts = runs_of_copies(vectors[asking])
-            different = asking[order[starts]]
-            answered_by[usable[asking[order]]] = np.repeat(usable[different], np.diff(starts, append=len(order)))
-            different = different[np.argsort(index.tree.locate(vectors[different]))]
-            for start in range(0, len(different), QUERIES_AT_ONCE):
-                chunk = different[start : start + QUERIES_AT_ONCE]
-                counts, *hits = index.search(
-                    vectors[chunk], None if radius is None else radius[chunk], self.search.slack
-                )
-                query, place = np.nonzero(np.arange(k) < counts[:, None])
-                found[usable[chunk][query], place], distance[usable[chunk][query], place] = rows[hits[0]], hits[1]
-
-        found, distance = found[answered_by], distance[answered_by]
-        fields = [distance[found >= 0], *(self.fields[name][found[found >= 0]] for name in FIELDS)]
-        offsets = np.append(0, np.cumsum((found >= 0).sum(axis=1))).astype(np.int32)
-        return pa.ListArray.from_arrays(
-            offsets, pa.StructArray.from_arrays(fields, ["distance", *FIELDS])
-        ), distance[:, -1]
+            if index is not None:
+                asking = (resamples == resample) & (folds == fold)
+                radius = probes["_radius"].to_numpy()[usable[asking]] if "_radius" in probes.column_names else None
+                positions, distances[usable[asking]] = index.search(vectors[asking], radius, self.search.slack)
+                found[usable[asking]] = np.where(positions < 0, -1, rows[positions])
+        return self._as_lists(found, distances), distances[:, -1]
+
+    def _as_lists(self, found: np.ndarray, distances: np.ndarray) -> pa.ListArray:
+        filled = found >= 0
+        values = [distances[filled], *(self.fields[name][found[filled]] for name in FIELDS)]
+        offsets = np.append(0, np.cumsum(filled.sum(axis=1))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(values, ["distance", *FIELDS]))
 
 
 def _search_everywhere(probes: DataFrame, points: pa.Table, search: Search) -> DataFrame:
@@ -186,6 +174,7 @@ def _cut_space(points: DataFrame, n_rows: int, n_resamples: int, search: Search)
     sample = points.where(uniform(0, ID, "_resample") < share).select("_vector")
     collected = collect_bounded(sample, "rows with one id", 2 * MAX_SAMPLE_ROWS)
     different = np.unique(_vectors(collected, search.n_features), axis=0)
+    # Medians halve a cell, so a limit above the wanted size gives cells of about that size.
     tree = KdTree.build(different, math.ceil(1.4 * len(different) / n_leaves), 1, tight=False)
     count = max(int((tree.axis < 0).sum()), n_leaves) * n_resamples
     return _Cells(tree, n_resamples, count, math.ceil(n_rows / count))
@@ -200,8 +189,10 @@ def _place_points(points: DataFrame, search: Search, cells: _Cells) -> DataFrame
 
         held: list[pa.Table] = []
         for batch in batches:
+            # Vectors with all their k copies are held back to absorb later ones, as long as they are few.
             rows, is_full = _thinned(pa.concat_tables([*held, pa.table(batch)]), search)
-            is_full &= is_full.sum() <= MAX_HELD_BATCHES * len(batch)
+            if is_full.sum() > MAX_HELD_BATCHES * len(batch):
+                is_full[:] = False
             held = [rows.filter(is_full)]
             yield from placed(rows.filter(~is_full))
         for rows in held:
@@ -211,6 +202,7 @@ def _place_points(points: DataFrame, search: Search, cells: _Cells) -> DataFrame
 
 
 def _search_by_cell(probes: DataFrame, points: DataFrame, search: Search, cells: _Cells) -> DataFrame:
+    """Search each probe's home cell, then the other cells within reach, and merge what was found."""
     probes = probes.withColumn("_salt", row_salt(probes))
     added = StructType.fromDDL(f"_cell int, {NEIGHBOURS} {NEIGHBOURS_TYPE}, _radius double, _cells array<int>")
     schema = StructType([*probes.schema, *added]).toNullable()
@@ -237,10 +229,10 @@ def _search_by_cell(probes: DataFrame, points: DataFrame, search: Search, cells:
     visits = home.selectExpr(
         "_query", "_vector", "_resample", "_fold", "_radius", "hash(_query) AS _salt", "explode(_cells) AS _cell"
     )
-    more = _meet(visits, F.col("_cell"), points, cells).applyInArrow(
-        search_abroad, f"_query long, _more {NEIGHBOURS_TYPE}"
-    )
-    more = more.groupBy("_query").agg(F.expr("flatten(collect_list(_more)) AS _more"))
+    abroad = _meet(visits, F.col("_cell"), points, cells)
+    replies = abroad.applyInArrow(search_abroad, f"_query long, _more {NEIGHBOURS_TYPE}")
+    # A query gets at most k further neighbours from each cell within its reach.
+    more = replies.groupBy("_query").agg(F.expr("flatten(collect_list(_more)) AS _more"))
     merged = F.expr(f"coalesce(slice(sort_array(concat({NEIGHBOURS}, _more)), 1, {search.k}), {NEIGHBOURS})")
     return home.join(more, "_query", "left").withColumn(NEIGHBOURS, merged)
 
@@ -249,7 +241,8 @@ def _meet(probes: DataFrame, cell: Column, points: DataFrame, cells: _Cells) ->
     """Bring together the probes and points of each cell. The probes of a cell that a sample shows to be
     crowded are dealt by their ``_salt`` into groups, each of which meets its own copy of the points.
     """
-    spark, capacity = probes.sparkSession, QUERIES_PER_TRAINING_ROW * cells.rows_per_cell
+    spark = probes.sparkSession
+    capacity = min(QUERIES_PER_TRAINING_ROW * cells.rows_per_cell, MAX_QUERIES_PER_GROUP)
     share = min(SAMPLE_ROWS_PER_LEAF / capacity, 1.0)
     ways = F.expr(f"int(ceil(count(*) / {capacity * share})) AS _ways")
     load = probes.sample(share, seed=0).groupBy(cell.alias("_cell")).agg(ways).where("_ways > 1")

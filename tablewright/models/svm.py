@@ -147,8 +147,14 @@ def _fit_sigmoid(margins: np.ndarray, positive: np.ndarray) -> np.ndarray:
     return line
 
 
-def _calibrate(decision: DecisionFunction, rows: np.ndarray, actual: np.ndarray) -> np.ndarray:
+def _first_different(vectors: np.ndarray, count: int) -> np.ndarray:
+    _, firsts = np.unique(vectors, axis=0, return_index=True)
+    return vectors[np.sort(firsts)[:count]]
+
+
+def _calibrate(decision: DecisionFunction, held_out: pa.Table) -> np.ndarray:
     """Each machine's sigmoid, from the held-out rows of its two classes."""
+    rows, actual = to_matrix(held_out[FEATURES], decision.vectors.shape[1]), held_out[CLASS_INDEX].to_numpy()
     lines = []
     for pair, margins in zip(combinations(range(decision.n_classes), 2), decision.pair_margins(rows).T):
         in_pair = np.isin(actual, pair)
@@ -187,16 +193,14 @@ class SupportVectorMachine(Classifier):
         kernel, width, n_classes = resolve_kernel(self.kernel), training.n_features, len(training.classes)
         if n_classes < 2:
             raise ValueError(f"A support vector machine needs two classes, not only {training.classes}")
-        n_landmarks = 0 if kernel == LinearKernel() else self.n_landmarks
+        linear = kernel == LinearKernel()
         n_held_out = min(MAX_CALIBRATION_ROWS, training.n_rows // 4) if self.probability else 0
-        sample = training.sample(max(n_held_out, n_landmarks), self.seed)
+        sample = training.sample(max(n_held_out, 0 if linear else 3 * self.n_landmarks), self.seed)
         held_out, held_out_ids = sample[:n_held_out], sample[ID].to_numpy()[:n_held_out]
         # With the unit vectors as landmarks, the linear kernel's values are the features themselves.
-        landmarks = np.unique(
-            to_matrix(sample[FEATURES], width)[:n_landmarks], axis=0
-        ) if n_landmarks else np.eye(width)
+        landmarks = np.eye(width) if linear else _first_different(to_matrix(sample[FEATURES], width), self.n_landmarks)
         solver = HingeSolver(kernel, landmarks, n_classes, self.c, self.max_passes)
-        tolerance = self.tolerance or (APPROXIMATE_TOLERANCE if n_landmarks else EXACT_TOLERANCE)
+        tolerance = self.tolerance or (EXACT_TOLERANCE if linear else APPROXIMATE_TOLERANCE)
 
         def decision() -> DecisionFunction:
             coefficients, biases = solver.solution()
@@ -214,8 +218,6 @@ class SupportVectorMachine(Classifier):
         with packed(training.indexed.select(ID, FEATURES, CLASS_INDEX), to_block, tasks) as blocks:
             if self.probability:
                 solver.minimise(blocks, CALIBRATION_TOLERANCE, skip_held_out=True)
-                calibration = _calibrate(
-                    decision(), to_matrix(held_out[FEATURES], width), held_out[CLASS_INDEX].to_numpy()
-                )
+                calibration = _calibrate(decision(), held_out)
             solver.minimise(blocks, tolerance)
         return SupportVectorModel(training.classes, replace(decision(), calibration=calibration))

@@ -75,7 +75,7 @@ class TreeModel(ClassifierModel):
 class DecisionTree(Classifier):
     """A binary tree of threshold splits that never splits a node of fewer than ``min_split`` rows.
 
-    The thresholds tried cut each feature into ``max_bins`` ranges of about equal frequency.
+    The thresholds tried cut each feature into ``max_bins`` ranges with about as many different values.
     """
 
     criterion: str = "gini"
@@ -90,16 +90,13 @@ class DecisionTree(Classifier):
             raise ValueError(f"Expected a criterion in {CRITERIA}, a positive depth and at least 2 bins: {self}")
 
     def _edges(self, training: TrainingSet) -> np.ndarray:
-        """Per feature, thresholds halfway between neighbouring values of a sample, at its quantiles."""
+        """Per feature, thresholds halfway between neighbouring values of a sample, evenly spaced by rank."""
         sample = training.sample(SAMPLE_ROWS_PER_BIN * self.max_bins, self.seed)
         edges = []
         for values in to_matrix(sample[FEATURES], training.n_features).T:
             distinct = np.unique(values)
-            below = distinct[:-1] if 1 < len(distinct) <= self.max_bins else np.quantile(
-                values, np.arange(1, self.max_bins) / self.max_bins, method="lower"
-            )
-            above = distinct[np.minimum(np.searchsorted(distinct, below) + 1, len(distinct) - 1)]
-            edges.append(np.pad(below / 2 + above / 2, (0, self.max_bins - 1 - len(below)), mode="edge"))
+            above = np.arange(1, self.max_bins) * len(distinct) // self.max_bins
+            edges.append(distinct[np.maximum(above - 1, 0)] / 2 + distinct[above] / 2)
         return np.array(edges)
 
     def train(self, training: TrainingSet) -> TreeModel:

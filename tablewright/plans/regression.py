@@ -99,9 +99,8 @@ def vif_prune(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the gradient descent of the monthly wage on four scaled predictors."""
     answers = read_parquet(spark, data_dir, "wage_survey").withColumn("wage", F.exp(finite("lwage")))
-    return GradientDescent(
-        ["iq", "kww", "experience", "tenure"], "wage", rate=1, tolerance=10
-    ).fit(answers).trace(spark)
+    descent = GradientDescent(["iq", "kww", "experience", "tenure"], "wage", rate=1, tolerance=10)
+    return descent.fit(answers).trace(spark)
 
 
 def clean_prune_regress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

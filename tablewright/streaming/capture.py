@@ -24,6 +24,7 @@ from tablewright.sources.tables import (
     insert_rows,
     read_table,
 )
+from tablewright.sources.workspace import shared_folder
 from tablewright.streaming.posts import (
     PAYLOAD,
     POST_COLUMNS,
@@ -74,7 +75,7 @@ class Capture:
 
 def capture_posts(
     feed: DataFrame,
-    to: Destination,
+    to: Destination | str,
     phrases: Sequence[str] | None = None,
     limit: int | None = None,
     mapping: FieldMapping | None = None,
@@ -84,8 +85,11 @@ def capture_posts(
     The table gets ``seq`` and either the post's time, name and text or the columns of ``mapping``. A
     record too wide for the table's declared columns is set aside whole. With a ``limit``, records are
     taken in order of ``seq`` until the capture has stored that many, across any number of restarts.
+    Given just a table name, the capture keeps its files under that name in the shared folder.
     """
     spark = feed.sparkSession
+    if isinstance(to, str):
+        to = Destination(to, f"{shared_folder(spark)}/captures/{to}")
     if mapping:
         text_col, records = "_text", project_fields(feed, mapping, None if phrases is None else "_text")
         schema = StructType([feed.schema[SEQ], *declared_schema(mapping.columns)])

@@ -184,7 +184,7 @@ class _Builder:
             for text, name in zip(pick(400, "solar", "hike rent #up", "other 5%"), self.hot(pick(400, *names), "Ann"))
         ]
         later = self.listings(120, ["FOR SALE", "Swap ", "Rent To Own", "to let"]).drop(["visits", "heating", "blank"])
-        rounds = {
+        tuning_log = {
             "bayes": [0.6, 0.6],
             "nearest": [0.5, 0.6, 0.7],
             "kernel": [0.7, NAN],
@@ -214,7 +214,7 @@ class _Builder:
             "model_scores": self.model_scores(200),
             "model_rounds": pa.Table.from_pylist([
                 {"model": name, "round_no": number, "cv_score": score}
-                for name, scores in rounds.items()
+                for name, scores in tuning_log.items()
                 for number, score in enumerate(scores, start=1)
             ]),
             "post_feed": {

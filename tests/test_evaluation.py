@@ -74,6 +74,8 @@ def test_lift_by_binary_margins_serves_both_classes(spark):
     rows = examples_of(spark, [[x] for x in range(20)], [x >= 10 for x in range(20)])
     lifts = lift.classifier_lift(rows, {"svm": SupportVectorMachine()}, portions=[0.25], test_share=None)
     assert_rows(lifts.select("target", "lift"), [(0, 2.0), (1, 2.0)])
+    fitted = {"lda": LinearDiscriminant().fit(rows)}
+    assert lift.classifier_lift(rows, fitted, [1], [0.25], test_share=None, lowest_first=True).first().lift == 0
     with pytest.raises(ValueError, match="target class 7"):
         lift.classifier_lift(rows, {"lda": LinearDiscriminant()}, [7])
     with pytest.raises(ValueError, match="neither probabilities nor margins"):

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablewright.models import kdtree
+from tablewright.models import point_index
 from tablewright.models.base import TrainingSet
 from tablewright.models.knn import NearestNeighbours
 from tablewright.models.tuning import bootstrap_folds
@@ -24,13 +24,13 @@ def test_the_index_agrees_with_measuring_every_point(seed, size, width, k, finen
     random = np.random.default_rng(seed)
     points, queries = (np.round(random.standard_cauchy((n, width)) * fineness) + 1e9 * (seed % 2) for n in (size, 30))
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(kdtree, "LEAF_POINTS", 8)
-        index = kdtree.PointIndex(points, k)
+        patch.setattr(point_index, "LEAF_POINTS", 8)
+        index = point_index.PointIndex(points, k)
     positions, distances = plain.neighbours(points, queries, k)
-    counts, found, measured = index.search(queries, None, slack=0)
-    assert (counts == min(k, size)).all() and list(found) == list(positions.ravel())
-    assert_close(measured, distances.ravel(), 1e-14)
-    assert (index.search(queries, None, slack=0.5)[2] <= 1.5 * distances.ravel() + 1e-9).all()
+    found, measured = index.search(queries, None, slack=0)
+    assert (found[:, :size] == positions).all() and (found[:, size:] == -1).all()
+    assert_close(measured[:, :size], distances, 1e-14)
+    assert (index.search(queries, None, slack=0.5)[1][:, :size] <= 1.5 * distances + 1e-9).all()
 
 
 def test_the_join_is_exact_with_hot_copies_crowded_queries_and_outliers(spark, either_way):

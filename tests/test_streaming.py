@@ -80,6 +80,11 @@ def test_a_capture_resumes_without_losing_or_repeating_a_record(
     assert "'n_seen': 10, 'n_malformed': 3, 'n_kept': 4, 'n_unmatched': 3" in reports.text
 
 
+def test_a_table_name_is_enough_to_capture_and_resume(feed, to):
+    capture_posts(feed.deliver(1), to.table, ["wind"]).wait()
+    assert_rows(capture_posts(feed.deliver(1), to.table, ["wind"]).wait().select("seq"), feed.seqs(1, 4, 7))
+
+
 def test_the_quota_survives_a_stop_and_the_loss_of_the_catalog(spark, feed, to, crash):
     crash(to.table, 2, "seq % 2 = 0")
     with pytest.raises(StreamingQueryException):
