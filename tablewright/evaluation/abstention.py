@@ -24,9 +24,9 @@ def default_threshold(classes: Sequence) -> float:
     return 2 / len(classes)
 
 
-def preferred_scores(scored: DataFrame, order: Sequence[str] = ("probability", "margin")) -> str:
-    """The first of these score columns that a model has given."""
-    for name in order:
+def preferred_scores(scored: DataFrame, prefix: str = "") -> str:
+    """The column of a model's probabilities if it has given any, and else that of its margins."""
+    for name in (f"{prefix}probability", f"{prefix}margin"):
         if name in scored.columns:
             return name
     raise ValueError("The classifier gives neither probabilities nor margins")

@@ -15,9 +15,9 @@ from pyspark.sql.types import StructType
 from tablewright.evaluation.abstention import preferred_scores
 from tablewright.evaluation.metrics import with_complete_scores
 from tablewright.functions.names import column, columns
-from tablewright.functions.numeric import double_sql
+from tablewright.functions.numeric import double_sql, is_finite
 from tablewright.functions.vectors import class_at
-from tablewright.models.base import ID, LABEL, Classifier, ClassifierModel, TrainingSet
+from tablewright.models.base import ID, LABEL, Classifier, ClassifierModel, TrainingSet, score_side_by_side
 from tablewright.operators.joins import attach_per_group
 from tablewright.operators.ranking import rank_rows
 from tablewright.operators.selection import value_band
@@ -36,14 +36,18 @@ def curve_portions(points: int = 50) -> list[float]:
     return [min((step * 100 / points + 1) / 100, 1.0) for step in range(points)]
 
 
+def _position(target: object, classes: Sequence) -> int:
+    if target not in classes:
+        raise ValueError(f"The target class {target!r} is not among the classes {list(classes)}")
+    return classes.index(target)
+
+
 def target_scores(
     scored: DataFrame, classes: Sequence, targets: Sequence, score_col: str, id_col: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """The input of the lift functions: per row and ``target`` class, its ``id``, ``score`` and ``hit``."""
-    if unknown := [target for target in targets if target not in classes]:
-        raise ValueError(f"The target class {unknown[0]!r} is not among the classes {list(classes)}")
     usable = with_complete_scores(scored.where(F.isnotnull(LABEL)), score_col, len(classes))
-    picks = F.posexplode(F.array(*[column(score_col)[classes.index(target)] for target in targets]))
+    picks = F.posexplode(F.array(*[column(score_col)[_position(target, classes)] for target in targets]))
     rows = usable.select(*columns(by), column(id_col).alias(ID), LABEL, picks.alias(TARGET, "score"))
     named = rows.withColumn(TARGET, class_at(TARGET, targets))
     return named.withColumn("hit", F.col(LABEL) == F.col(TARGET)).drop(LABEL)
@@ -167,11 +171,17 @@ def classifier_lift(
         train, test = split_marked(mark_test_rows(train, ID, test_share, seed, [LABEL] * stratify, portable=True))
     training = TrainingSet(train)
 
-    def scores_of(name: str, classifier: Classifier | ClassifierModel) -> DataFrame:
-        model = classifier if isinstance(classifier, ClassifierModel) else classifier.train(training)
-        scored = model.transform(test).withColumn("model", F.lit(name))
-        return target_scores(scored, model.classes, targets or model.classes, preferred_scores(scored), ID, ["model"])
-
-    parts = concurrently(examples.sparkSession, *[partial(scores_of, *item) for item in classifiers.items()])
-    rows = checkpoint(reduce(DataFrame.unionByName, parts))
+    def fitted(classifier: Classifier | ClassifierModel) -> ClassifierModel:
+        return classifier if isinstance(classifier, ClassifierModel) else classifier.train(training)
+
+    fits = concurrently(examples.sparkSession, *[partial(fitted, classifier) for classifier in classifiers.values()])
+    models = dict(zip(classifiers, fits))
+    scored, picks = score_side_by_side(test, models), []
+    for name, model in models.items():
+        scores = column(preferred_scores(scored, f"{name}_"))
+        for target in targets or model.classes:
+            score = F.get(scores, _position(target, model.classes)).alias("score")
+            picks.append(F.struct(F.lit(name).alias("model"), F.lit(target).alias(TARGET), score))
+    rows = scored.select(ID, LABEL, F.inline(F.array(*picks))).where(is_finite("score"))
+    rows = checkpoint(rows.withColumn("hit", F.col(LABEL) == F.col(TARGET)).drop(LABEL))
     return exact_lift(rows.withColumn("score", -F.col("score")) if lowest_first else rows, portions, ["model"])

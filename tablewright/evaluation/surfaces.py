@@ -26,13 +26,14 @@ from tablewright.models.base import (
     ClassifierModel,
     TrainingSet,
     as_examples,
+    score_side_by_side,
 )
-from tablewright.models.ensemble import VotingEnsemble, default_members, score_side_by_side
+from tablewright.models.ensemble import VotingEnsemble, default_members
 from tablewright.models.regression import finite_rows
 from tablewright.models.svm import SupportVectorMachine
 from tablewright.operators.cleaning import drop_sparse_rows
 from tablewright.operators.splitting import IS_TEST, mark_test_rows
-from tablewright.runtime import concurrently, spread
+from tablewright.runtime import concurrently, small_frame, spread
 from tablewright.sources.workspace import checkpoint
 
 MESH_PADDING = 0.5
@@ -102,6 +103,18 @@ class Surfaces:
         stacked = scored.unpivot(LABEL, [column(name + suffix).alias(name) for name in self.models], "model", kind)
         return metric_table(stacked, next(iter(self.models.values())).classes, metric, ["model"])
 
+    def leaderboard(self, metric: str = "accuracy") -> DataFrame:
+        """Per ``model``: ``n_train``, ``n_test``, its held-out ``score`` and the ``classes`` on its surface."""
+        sizes, scores, shown = concurrently(
+            self.rows.sparkSession,
+            self.rows.selectExpr(f"count_if(NOT {IS_TEST})", f"count_if({IS_TEST})").first,
+            lambda: dict(self.held_out_scores(metric).collect()),
+            lambda: dict(self.classes_shown().collect()),
+        )
+        label_type = self.rows.schema[LABEL].dataType.simpleString()
+        schema = f"model string, n_train long, n_test long, score double, classes array<{label_type}>"
+        return small_frame(self.rows.sparkSession, [(m, *sizes, scores.get(m), shown[m]) for m in self.models], schema)
+
     def observations(self, name: str) -> DataFrame:
         """Every row, training and held out, with one model's ``prediction`` and top ``probability``."""
         scored = self.models[name].transform(self.rows)

@@ -26,6 +26,7 @@ from tablewright.models.base import (
     TrainingSet,
 )
 from tablewright.models.regression import FITTED, finite_rows
+from tablewright.runtime import cached, spread
 from tablewright.stages import Fitted, Learner
 
 _COLUMN_PARAMS = {
@@ -44,7 +45,8 @@ def _with_params(estimator: Estimator, values: Settings) -> Estimator:
 def _fit(estimator: Estimator, df: DataFrame, vector: Column, target: Column) -> PipelineModel:
     named = _with_params(estimator, {name: col for name, col in _COLUMN_PARAMS.items() if estimator.hasParam(name)})
     rows = df.select(array_to_vector(vector).alias("_vector"), target.cast("double").alias("_target"))
-    return PipelineModel([named.fit(rows)])
+    with cached(spread(rows)) as held:
+        return PipelineModel([named.fit(held)])
 
 
 def _apply(model: PipelineModel, df: DataFrame, vector: Column, width: int) -> DataFrame:

@@ -181,7 +181,7 @@ class OrdinalEncoder(Learner):
 
 @dataclass(eq=False)
 class LabelCodes(Fitted):
-    """The sorted classes of a label. Adds ``label_index`` and ``side``, both null for a null label."""
+    """The sorted classes of a label. Adds ``label_index`` and ``side``, both null for any other label."""
 
     label_col: str
     classes: list
@@ -192,7 +192,7 @@ class LabelCodes(Fitted):
 
     def side(self) -> Column:
         """-1 for the smallest class and +1 for every other."""
-        return F.when(self.index() == 0, -1).when(column(self.label_col).isNotNull(), 1)
+        return F.when(self.index() == 0, -1).when(self.index() > 0, 1)
 
     def decode(self, index: ColumnOrName) -> Column:
         """The label that an index stands for."""

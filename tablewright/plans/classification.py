@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.vectors import class_at, top_class
-from tablewright.models.base import Classifier, ClassifierModel, TrainingSet
-from tablewright.models.ensemble import score_side_by_side
+from tablewright.models.base import Classifier, ClassifierModel, TrainingSet, score_side_by_side
 from tablewright.models.gaussian import LinearDiscriminant, NaiveBayes, QuadraticDiscriminant
 from tablewright.models.kernels import KERNELS, GaussianKernel, PolynomialKernel, kernel_values
 from tablewright.models.knn import NearestNeighbours

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.models.base import as_examples
 from tablewright.operators.cleaner import TableCleaner
 from tablewright.sources.parquet import read_parquet
-from tablewright.sources.stata import StataLoad, read_stata_files
 from tablewright.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
@@ -20,8 +19,6 @@ TEST_SHARE = 0.3
 N_FEATURES = 6
 SCORE_CLASSES = ["a", "b", "c", "d"]
 LISTINGS_AS_OF = datetime(2019, 1, 1)
-RETURN_COLUMNS = "iq int, kww int, schooling int, experience int, sector string, lwage double"
-RETURN_VARIABLES = {"iq": "IQ", "kww": "KWW"}
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -49,8 +46,3 @@ def listing_cleaner(**settings: object) -> TableCleaner:
 def usable_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vectors that are complete, ready for classifiers."""
     return as_examples(read_parquet(spark, data_dir, "feature_vectors"), "vec_id", "features", n_features=N_FEATURES)
-
-
-def office_returns(files: DataFrame) -> StataLoad:
-    """The observations in a table of Stata returns from the field offices."""
-    return read_stata_files(files, "file_id", "file_bytes", RETURN_COLUMNS, RETURN_VARIABLES)

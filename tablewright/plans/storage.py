@@ -7,13 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.inputs import office_returns, output_folder
+from tablewright.plans.inputs import output_folder
 from tablewright.runtime import cached, concurrently, spread
 from tablewright.sources import tables
 from tablewright.sources.parquet import read_parquet, write_parquet
+from tablewright.sources.stata import read_stata_files
 from tablewright.sources.workspace import unique_name
 from tablewright.streaming.posts import POST_COLUMNS, REASON, parse_posts
 
+RETURN_COLUMNS = "iq int, kww int, schooling int, experience int, sector string, lwage double"
 DAILY_ACTIVITY = """
     SELECT username, CAST(posted_at AS DATE) AS post_day, count(*) AS posts,
            count(DISTINCT tweet) AS distinct_tweets, min(posted_at) AS first_at, max(posted_at) AS last_at
@@ -26,7 +28,8 @@ DAILY_ACTIVITY = """
 def ingest_stata_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the field offices' Stata returns into one table, and list the unreadable files in another."""
     folder = output_folder(spark, output_dir, "ingest_stata_files")
-    returns = office_returns(read_parquet(spark, data_dir, "survey_files"))
+    files = read_parquet(spark, data_dir, "survey_files")
+    returns = read_stata_files(files, "file_id", "file_bytes", RETURN_COLUMNS, {"iq": "IQ", "kww": "KWW"})
     observations, _ = concurrently(
         spark,
         partial(write_parquet, returns.observations, f"{folder}/observations"),

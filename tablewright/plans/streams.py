@@ -52,7 +52,9 @@ def capture_to_table(spark: SparkSession, data_dir: str, output_dir: str | None
 def capture_temporary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand back the feed's first hundred posts about solar power, through a table that is left empty."""
     folder = output_folder(spark, output_dir, "capture_temporary")
-    return capture_temporarily(stream_parquet(spark, data_dir, "post_feed"), ["solar"], limit=100, folder=folder)
+    # The stored files need not be in arrival order, but within a batch posts are admitted by their number.
+    feed = stream_parquet(spark, data_dir, "post_feed", one_batch=True)
+    return capture_temporarily(feed, ["solar"], limit=100, folder=folder)
 
 
 def capture_custom_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

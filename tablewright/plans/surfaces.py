@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.evaluation.surfaces import Surfaces, fit_surfaces
+from tablewright.functions.names import quote
 from tablewright.operators.encoding import LabelEncoder
 from tablewright.operators.scaling import QuantileBinner
-from tablewright.plans.inputs import SEED, TEST_SHARE, office_returns, output_folder, usable_vectors
-from tablewright.runtime import concurrently, small_frame
+from tablewright.plans.inputs import SEED, TEST_SHARE, output_folder, usable_vectors
+from tablewright.runtime import concurrently
 from tablewright.sources.parquet import read_parquet, write_parquet
+from tablewright.sources.stata import read_stata_files, read_stata_folder
 
 log = logging.getLogger(__name__)
 
-TEST_SCORES = ("iq", "kww")
 SINGLE_CLASSIFIERS = ["lda", "qda", "gnb", "knn", "tree"]
 MESH_COLUMNS = ["ix", "iy", "x1", "x2"]
 
@@ -29,23 +30,30 @@ def _held_out_scores(surfaces: Surfaces, metric: str = "accuracy") -> dict[str,
     return scores
 
 
-def _classes_shown(surfaces: Surfaces) -> dict[str, list]:
-    classes = dict(surfaces.classes_shown().collect())
-    log.info("Classes on the surface: %s", classes)
-    return classes
-
-
 def store_decile_surfaces(
-    files: DataFrame, features: tuple[str, str], label: str, models: Sequence[str], folder: str
+    spark: SparkSession,
+    files: DataFrame | str,
+    features: tuple[str, str],
+    label: str,
+    models: Sequence[str],
+    folder: str,
 ) -> DataFrame:
-    """From a table of Stata returns to the stored surfaces of models that predict the label's decile."""
-    returns = office_returns(files)
-    binned = QuantileBinner(label, 10, "decile").fit(returns.observations).transform(returns.observations)
-    surfaces = fit_surfaces(binned, ["file_id", "obs_no"], features, "decile", models, TEST_SHARE, SEED)
+    """From Stata files to the stored surfaces of models that predict one variable's decile from two others.
+
+    ``files`` is a folder, or a table of ``file_id`` and ``file_bytes``.
+    """
+    schema = ", ".join(f"{quote(name)} double" for name in (*features, label))
+    if isinstance(files, str):
+        loaded = read_stata_folder(spark, files, schema)
+    else:
+        loaded = read_stata_files(files, "file_id", "file_bytes", schema)
+    binned = QuantileBinner(label, 10, "decile").fit(loaded.observations).transform(loaded.observations)
+    file_and_position = loaded.observations.columns[:2]
+    surfaces = fit_surfaces(binned, file_and_position, features, "decile", models, TEST_SHARE, SEED)
     stored, *_ = concurrently(
-        files.sparkSession,
+        spark,
         lambda: write_parquet(surfaces.table().select(*MESH_COLUMNS, *models), f"{folder}/surfaces"),
-        partial(write_parquet, returns.unreadable, f"{folder}/unreadable_files"),
+        partial(write_parquet, loaded.unreadable, f"{folder}/unreadable_files"),
         partial(_held_out_scores, surfaces),
     )
     return stored
@@ -55,26 +63,20 @@ def wage_decision_surfaces(spark: SparkSession, data_dir: str, output_dir: str |
     """Map the wage decile that five classifiers predict from IQ and KWW in the field offices' returns."""
     folder = output_folder(spark, output_dir, "wage_decision_surfaces")
     files = read_parquet(spark, data_dir, "survey_files")
-    return store_decile_surfaces(files, TEST_SCORES, "lwage", SINGLE_CLASSIFIERS, folder)
+    return store_decile_surfaces(spark, files, ("IQ", "KWW"), "lwage", SINGLE_CLASSIFIERS, folder)
 
 
 def _wage_surfaces(spark: SparkSession, data_dir: str, models: Sequence[str]) -> Surfaces:
     answers = read_parquet(spark, data_dir, "wage_survey")
     binned = QuantileBinner("lwage", 10, "decile", allow_repeated_edges=True).fit(answers).transform(answers)
-    return fit_surfaces(binned, "person_id", TEST_SCORES, "decile", models, TEST_SHARE, SEED)
+    return fit_surfaces(binned, "person_id", ("iq", "kww"), "decile", models, TEST_SHARE, SEED)
 
 
 def wage_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare six classifiers of the wage decile by held-out accuracy and by the deciles they ever predict."""
     surfaces = _wage_surfaces(spark, data_dir, [*SINGLE_CLASSIFIERS, "svm"])
-    sizes, accuracy, shown = concurrently(
-        spark,
-        surfaces.rows.selectExpr("count_if(NOT is_test)", "count_if(is_test)").first,
-        partial(_held_out_scores, surfaces),
-        partial(_classes_shown, surfaces),
-    )
-    rows = [(name, *sizes, accuracy.get(name), ",".join(map(str, shown[name]))) for name in surfaces.models]
-    return small_frame(spark, rows, "model string, n_train long, n_test long, accuracy double, surface_classes string")
+    shown = "array_join(CAST(classes AS array<string>), ',') AS surface_classes"
+    return surfaces.leaderboard("accuracy").selectExpr("model", "n_train", "n_test", "score AS accuracy", shown)
 
 
 def score_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,8 @@ def confident_decision_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     binary = (LabelEncoder().fit(labelled).side() > 0).cast("int").alias("binary")
     plane = labelled.select("vec_id", F.col("features")[0].alias("u"), F.col("features")[1].alias("v"), binary)
     surfaces = fit_surfaces(plane, "vec_id", ("u", "v"), "binary", ["qda"], TEST_SHARE, SEED, certainty=0.7)
-    concurrently(spark, partial(_held_out_scores, surfaces), partial(_classes_shown, surfaces))
+    summary = surfaces.leaderboard("accuracy").first()
+    log.info("Held-out accuracy: %s; classes on the surface: %s", summary.score, summary.classes)
     return surfaces.table().selectExpr(*MESH_COLUMNS, "qda_margin[1] - qda_margin[0] AS margin", "qda AS prediction")
 
 

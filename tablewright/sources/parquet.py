@@ -6,7 +6,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.runtime import core_count, leaves_cores_idle
+from tablewright.runtime import core_count, leaves_cores_idle, task_count
+
+BATCH_BYTES_PER_TASK = 1 << 30
 
 
 def read_parquet(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,13 +17,18 @@ def read_parquet(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, one_batch: bool = False
 ) -> DataFrame:
-    """One table of the data folder as a stream; files added to it later arrive as new batches."""
+    """One table of the data folder as a stream, oldest file first; files added later arrive as new batches.
+
+    A backlog is cut into batches sized for the cluster, or of ``files_per_batch``, unless ``one_batch`` is set.
+    """
     stored = read_parquet(spark, data_dir, name)
     reader = spark.readStream.schema(stored.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif not one_batch:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(spark))
     # The file source refuses the path of a single file, but accepts a glob that matches only that file.
     folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
     stream = reader.parquet(f"{folder}/{{{name}.parquet}}")

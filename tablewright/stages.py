@@ -7,6 +7,7 @@ Their settings are plain dataclass fields.
 from __future__ import annotations
 
 import dataclasses
+import importlib
 import json
 from datetime import datetime
 from typing import Any, Self
@@ -18,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.sources import files
 
 STATE_FILE = "state.json"
-_SAVEABLE: dict[str, type] = {}
+_SAVEABLE: dict[tuple[str, str], type] = {}
 
 
 def saveable(cls: type) -> type:
     """Allow a dataclass inside saved models. Loading builds only classes that are registered here."""
-    _SAVEABLE[cls.__name__] = cls
+    _SAVEABLE[cls.__module__, cls.__name__] = cls
     return cls
 
 
@@ -86,12 +87,21 @@ def _encode(value: Any, parts: list[DataFrame | PipelineModel]) -> Any:
     if isinstance(value, PipelineModel):
         parts.append(value)
         return {"mllib": len(parts) - 1}
-    if type(value).__name__ in _SAVEABLE:
+    if (name := (type(value).__module__, type(value).__name__)) in _SAVEABLE:
         fields = {field.name: _encode(getattr(value, field.name), parts) for field in dataclasses.fields(value)}
-        return {"class": type(value).__name__, "fields": fields}
+        return {"class": name, "fields": fields}
     raise TypeError(f"Cannot save a {type(value).__name__}; make it a dataclass marked @saveable")
 
 
+def _saved_class(module: str, name: str) -> type:
+    # A saved model may name any module, so only this package's own are imported on its word.
+    if module.startswith(f"{__package__}.") and "__" not in module:
+        importlib.import_module(module)
+    if (module, name) not in _SAVEABLE:
+        raise TypeError(f"The model holds a {name}; import {module} before loading it")
+    return _SAVEABLE[module, name]
+
+
 def _decode(state: Any, spark: SparkSession, path: str) -> Any:
     match state:
         case list():
@@ -106,6 +116,6 @@ def _decode(state: Any, spark: SparkSession, path: str) -> Any:
             return spark.read.schema(schema).parquet(f"{path}/part-{number}")
         case {"mllib": number}:
             return PipelineModel.load(f"{path}/part-{number}")
-        case {"class": name, "fields": fields}:
-            return _SAVEABLE[name](**{key: _decode(value, spark, path) for key, value in fields.items()})
+        case {"class": [module, name], "fields": fields}:
+            return _saved_class(module, name)(**{key: _decode(value, spark, path) for key, value in fields.items()})
     return state

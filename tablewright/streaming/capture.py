@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.names import columns
 from tablewright.operators.selection import order_statistics
-from tablewright.runtime import cached, concurrently, small_frame
+from tablewright.runtime import cached, small_frame
 from tablewright.sources.tables import (
     create_table,
     declared_schema,
@@ -111,12 +111,9 @@ def capture_posts(
 
     def store(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
+            reject(batch.where(F.isnotnull(REASON)).select(rejected_columns))
             kept = batch.where(F.isnull(REASON)).select(columns(schema.names))
-            concurrently(
-                batch.sparkSession,
-                lambda: keep(quota.admit(kept, batch_no) if quota else kept),
-                lambda: reject(batch.where(F.isnotnull(REASON)).select(rejected_columns)),
-            )
+            keep(quota.admit(kept, batch_no) if quota else kept)
         if quota:
             quota.confirm()
 

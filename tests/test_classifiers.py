@@ -63,6 +63,13 @@ def test_saving_never_replaces_a_model_and_loading_checks_its_kind(spark, thirds
         LinearModel.load(spark, str(tmp_path))
 
 
+def test_loading_never_builds_a_class_that_is_not_marked_saveable(spark, tmp_path):
+    # A tampered state, made up for this test.
+    (tmp_path / "state.json").write_text('{"class": ["collections", "Counter"], "fields": {}}')
+    with pytest.raises(TypeError, match="import collections"):
+        ClassifierModel.load(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("inline_terms", [200, 0])
 def test_gaussian_scores_are_the_same_in_sql_and_numpy_and_finite_far_away(spark, thirds, monkeypatch, inline_terms):
     monkeypatch.setattr(gaussian, "MAX_INLINE_TERMS", inline_terms)
