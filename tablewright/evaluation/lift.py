@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ from tablewright.operators.joins import attach_per_group
 from tablewright.operators.ranking import rank_rows
 from tablewright.operators.selection import value_band
 from tablewright.operators.splitting import mark_test_rows, split_marked
-from tablewright.runtime import collect_bounded, concurrently, small_frame
+from tablewright.runtime import cached, collect_tuples, concurrently, small_frame
 from tablewright.sources.workspace import checkpoint
 
 TARGET = "target"
@@ -56,7 +56,7 @@ def target_scores(
 class _Bands(NamedTuple):
     """One group's bands of scores, best first, with the running totals of rows and hits from 0."""
 
-    numbers: np.ndarray
+    numbers: Sequence[int]
     rows: np.ndarray
     hits: np.ndarray
 
@@ -67,14 +67,33 @@ class _Bands(NamedTuple):
 def _count_bands(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, _Bands]:
     counts = rows.groupBy(*columns(keys), "band").agg(F.count("*"), F.count_if("hit"))
     per_group = defaultdict(list)
-    for *group, band, size, hits in zip(
-        *collect_bounded(counts, "groups", MAX_BANDS).sort_by("band").to_pydict().values()
-    ):
+    for *group, band, size, hits in collect_tuples(counts, "groups", MAX_BANDS):
         per_group[tuple(group)].append((band, size, hits))
-    return {
-        group: _Bands(np.array(bands)[:, 0], *np.cumsum([(0, 0, 0), *bands], axis=0).T[1:])
-        for group, bands in per_group.items()
-    }
+
+    def accumulated(bands: list[tuple]) -> _Bands:
+        numbers, sizes, hits = zip(*sorted(bands))
+        return _Bands(numbers, np.cumsum([0, *sizes]), np.cumsum([0, *hits]))
+
+    return {group: accumulated(bands) for group, bands in per_group.items()}
+
+
+class _Cut(NamedTuple):
+    """The cut-off for the portion at position ``point`` takes the first ``rest`` rows of a band."""
+
+    point: int
+    rest: int
+
+
+def _hits_in_cut_bands(rows: DataFrame, keys: Sequence[str], cuts: dict[tuple, list[_Cut]]) -> list[tuple]:
+    """Rank the rows of the bands that are cut, given as (group..., band). Gives group, point and hits."""
+    bands = list(cuts)
+    numbered = attach_per_group(rows, [*keys, "band"], {band: [n] for n, band in enumerate(bands)}, "band_no int")
+    with cached(numbered.select("band_no", "score", ID, "hit")) as in_cut_bands:
+        ranked = rank_rows(in_cut_bands, [F.desc("score"), ID], ["band_no"]).rows
+    limits = {(number,): [cuts[band]] for number, band in enumerate(bands)}
+    hits = attach_per_group(ranked.where("hit"), ["band_no"], limits, "cuts array<struct<point: int, rest: long>>")
+    counts = hits.select("band_no", "rank", F.inline("cuts")).where("rank <= rest").groupBy("band_no", "point").count()
+    return [(bands[number][:-1], point, count) for number, point, count in counts.collect()]
 
 
 def _lift_table(
@@ -89,9 +108,8 @@ def _lift_table(
     for group, own in bands.items():
         prior = float(own.hits[-1] / own.rows[-1])
         for portion, targeted, found in zip(portions, own.targeted(portions).tolist(), hits[group].tolist()):
-            points.append(
-                (*group, portion, targeted, found, prior, found / (targeted * prior) if targeted * prior else None)
-            )
+            by_chance = targeted * prior
+            points.append((*group, portion, targeted, found, prior, found / by_chance if by_chance else None))
     measures = StructType.fromDDL(f"portion double, targeted long, hits {hits_type}, prior double, lift double")
     return small_frame(rows.sparkSession, points, StructType([*(rows.schema[key] for key in keys), *measures]))
 
@@ -109,24 +127,17 @@ def exact_lift(rows: DataFrame, portions: Sequence[float] = (0.1,), by: Sequence
     """
     _check(portions)
     keys, rows = [*by, TARGET], rows.withColumn("band", -value_band("score", BANDS_PER_LOG_UNIT))
-    bands, hits, split = _count_bands(rows, keys), {}, defaultdict(list)
+    bands = _count_bands(rows, keys)
+    hits, cuts = {}, defaultdict(list)
     for group, own in bands.items():
-        whole = np.searchsorted(own.rows, own.targeted(portions), side="right") - 1
-        hits[group] = own.hits[whole]
-        for point, rest in enumerate((own.targeted(portions) - own.rows[whole]).tolist()):
+        n_whole = np.searchsorted(own.rows, own.targeted(portions), side="right") - 1
+        hits[group] = own.hits[n_whole]
+        for point, rest in enumerate((own.targeted(portions) - own.rows[n_whole]).tolist()):
             if rest:
-                split[*group, int(own.numbers[whole[point]])].append({"point": point, "rest": rest})
-
-    if split:
-        cuts = {band: (number, points) for number, (band, points) in enumerate(split.items())}
-        cut_rows = attach_per_group(rows, [*keys, "band"], {band: cut[:1] for band, cut in cuts.items()}, "cut int")
-        ranked = rank_rows(cut_rows.select("cut", "score", ID, "hit"), [F.desc("score"), ID], ["cut"]).rows
-        limits = {(number,): (points,) for number, points in cuts.values()}
-        reached = attach_per_group(ranked.where("hit"), ["cut"], limits, "points array<struct<point: int, rest: long>>")
-        counts = reached.select("cut", "rank", F.inline("points")).where("rank <= rest").groupBy("cut", "point").count()
-        groups = [band[:-1] for band in cuts]
-        for number, point, count in counts.collect():
-            hits[groups[number]][point] += count
+                cuts[*group, own.numbers[n_whole[point]]].append(_Cut(point, rest))
+    if cuts:
+        for group, point, count in _hits_in_cut_bands(rows, keys, cuts):
+            hits[group][point] += count
     return _lift_table(rows, keys, portions, bands, hits, "long")
 
 
@@ -139,7 +150,7 @@ def approximate_lift(rows: DataFrame, portions: Sequence[float], by: Sequence[st
     _check(portions)
     keys, shares = [*by, TARGET], ", ".join(double_sql(1 - portion) for portion in sorted(portions))
     sketched = rows.groupBy(columns(keys)).agg(F.expr(f"percentile_approx(score, array({shares}), {SKETCH_ACCURACY})"))
-    cuts = {tuple(group): (own,) for *group, own in zip(*collect_bounded(sketched, "groups").to_pydict().values())}
+    cuts = {tuple(group): (own,) for *group, own in collect_tuples(sketched, "groups")}
 
     # A binary search, unrolled, counts the cut-offs above each score.
     placed = attach_per_group(rows, keys, cuts, "cuts array<double>").withColumn("above", F.lit(0))

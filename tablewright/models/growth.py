@@ -208,7 +208,8 @@ def _extend(frontier: _Frontier, splits: pa.Table) -> _Frontier:
     grown.feature[tried], grown.threshold[tried] = feature, splits["last_bin"].to_numpy()
     grown.left[tried[feature >= 0]] = numbers[::2]
     sizes = children.sum(axis=1)
-    return _Frontier(frontier.plan, grown, numbers[(sizes >= frontier.plan.min_split) & (children.max(axis=1) < sizes)])
+    splittable = (sizes >= frontier.plan.min_split) & (children.max(axis=1) < sizes)
+    return _Frontier(frontier.plan, grown, numbers[splittable])
 
 
 def grow_trees(rows: DataFrame, n_rows: int, edges: np.ndarray, n_classes: int, plans: Sequence[Plan]) -> list[Tree]:

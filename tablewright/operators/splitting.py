@@ -18,7 +18,7 @@ from tablewright.functions.names import ColumnOrName, as_names, column, columns
 from tablewright.functions.vectors import evaluated_once
 from tablewright.operators.joins import attach_per_group
 from tablewright.operators.selection import Group, order_statistics
-from tablewright.runtime import collect_bounded
+from tablewright.runtime import collect_tuples
 
 IS_TEST = "is_test"
 
@@ -70,7 +70,7 @@ def mark_test_rows(
             return run.low, None
         # Several ids share the key at the cut, so their full digests decide.
         tied = df.where(key == run.low).select(*columns(by), digest)
-        rows = zip(*(values.to_pylist() for values in collect_bounded(tied, "rows with one id").columns))
+        rows = collect_tuples(tied, "rows with one id")
         return run.low, sorted(row[-1] for row in rows if row[:-1] == group)[quota - run.below - 1]
 
     cuts = {group: (quota, *cut(group, quota)) for group, quota in holdout_quotas(found.sizes, test_share).items()}

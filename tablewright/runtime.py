@@ -30,6 +30,11 @@ def collect_bounded(df: DataFrame, what: str, max_rows: int = MAX_SUMMARY_ROWS)
     return table
 
 
+def collect_tuples(df: DataFrame, what: str, max_rows: int = MAX_SUMMARY_ROWS) -> list[tuple]:
+    """:func:`collect_bounded` as plain rows."""
+    return list(zip(*(values.to_pylist() for values in collect_bounded(df, what, max_rows).columns)))
+
+
 def settle(df: DataFrame, what: str, max_rows: int = MAX_SUMMARY_ROWS) -> DataFrame:
     """Evaluate a small summary now. The result is cheap to reuse and safe to broadcast."""
     return df.sparkSession.createDataFrame(collect_bounded(df, what, max_rows), df.schema)

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pandas as pd
 import pytest
 
+from tablewright.plans.surfaces import store_decile_surfaces
 from tablewright.runtime import collect_bounded
 from tablewright.sources import tables, workspace
 from tablewright.sources.batches import append_in_batches
@@ -69,6 +70,15 @@ def test_a_folder_of_stata_files_of_any_layout(spark, tmp_path):
     assert {row.path.rsplit("/")[-1] for row in loaded.unreadable.collect()} == {"cut.dta", "text.dta"}
 
 
+def test_surfaces_come_from_a_folder_of_stata_files_and_refuse_repeated_deciles(spark, tmp_path):
+    frame = pd.DataFrame({"a": range(200), "b": [n % 7 for n in range(200)], "wage": range(200), "flat": 1})
+    (tmp_path / "office.dta").write_bytes(stata_bytes(frame))
+    surface = store_decile_surfaces(spark, str(tmp_path), ("a", "b"), "wage", ["lda"], f"{tmp_path}/out")
+    assert surface.stat.corr("x1", "lda") > 0.95
+    with pytest.raises(ValueError, match="edges repeat"):
+        store_decile_surfaces(spark, str(tmp_path), ("a", "b"), "flat", ["lda"], f"{tmp_path}/other")
+
+
 def test_a_summary_that_is_too_large_fails_instead_of_being_cut(spark):
     assert len(collect_bounded(spark.range(3), "things", 3)) == 3
     with pytest.raises(ValueError, match="Too many things"):

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablewright.plans import cleaning, streams
 from tablewright.sources import tables
 from tablewright.sources.parquet import stream_parquet
 from tablewright.streaming import sinks
@@ -143,3 +144,14 @@ def test_one_restart_catches_up_with_records_that_arrived_during_the_stop(spark,
     assert_rows(
         sinks.finish(spark, sinks.append_stream(feed.deliver(1), to, "seq"), to).select("seq"), feed.seqs(*range(10))
     )
+
+
+@pytest.mark.parametrize(
+    "job",
+    [cleaning.clean_batches, streams.capture_temporary, streams.stream_clean_listings, streams.stream_confusion_counts],
+)
+def test_a_job_that_runs_again_in_its_folder_stores_nothing_twice(spark, tmp_path, job):
+    arguments = spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", str(tmp_path)
+    first = job(*arguments).collect()
+    assert first
+    assert_rows(job(*arguments), first)
