@@ -194,12 +194,16 @@ class ClassifierModel(Fitted):
 
 
 def score_side_by_side(df: DataFrame, models: Mapping[str, ClassifierModel]) -> DataFrame:
-    """Add each model's prediction under its name, and its scores as ``<name>_probability`` and ``<name>_margin``."""
+    """Add each model's prediction under its name, and its scores as ``<name>_probability`` and ``<name>_margin``.
+
+    Columns that already have these names are replaced.
+    """
     # A model that joins with its training rows goes first, so that no other scores cross its shuffles.
     for name, model in sorted(models.items(), key=lambda item: not item[1].shuffles_rows):
         scored = model.transform(df)
         renamed = {PREDICTION: name, PROBABILITY: f"{name}_{PROBABILITY}", MARGIN: f"{name}_{MARGIN}"}
-        wanted = [old for old in scored.columns if old in renamed or old in df.columns]
+        carried = set(df.columns) - set(renamed.values())
+        wanted = [old for old in scored.columns if old in renamed or old in carried]
         df = scored.selectExpr(*[f"{quote(old)} AS {quote(renamed.get(old, old))}" for old in wanted])
     return df
 

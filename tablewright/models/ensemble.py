@@ -102,7 +102,8 @@ class EnsembleModel(ClassifierModel):
         for kind in (PROBABILITY, MARGIN):
             if given := {name: f"{name}_{kind}" for name in self.members if f"{name}_{kind}" in scored.columns}:
                 blends.append(self._blend(given).alias(kind))
-        return scored.select(*columns([*df.columns, *self.members]), self._vote().alias(PREDICTION), *blends)
+        kept = dict.fromkeys([*df.columns, *self.members])
+        return scored.select(*columns(kept), self._vote().alias(PREDICTION), *blends)
 
     def score(self, df: DataFrame, metric: str = "precision") -> float | None:
         return super().score(df, metric)

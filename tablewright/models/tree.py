@@ -81,7 +81,7 @@ class DecisionTree(Classifier):
     criterion: str = "gini"
     max_depth: int = 6
     min_split: int = 2
-    max_bins: int = 32
+    max_bins: int = 64
     seed: int = 0
 
     def __post_init__(self) -> None:

@@ -30,6 +30,10 @@ DRAWS_AT_ONCE = 1 << 15
 Statistic = Column | Callable[[DataFrame], DataFrame]
 
 
+def _generator(seed: int, *stream: int) -> np.random.Generator:
+    return np.random.default_rng([seed % 2**64, *stream])
+
+
 def exact_resamples(df: DataFrame, id_col: str, replicates: int, seed: int = 0) -> DataFrame:
     """Draw resamples of exactly n rows, as ``replicate`` from 1, the id and its number of ``copies``.
 
@@ -43,13 +47,13 @@ def exact_resamples(df: DataFrame, id_col: str, replicates: int, seed: int = 0)
     counted = blocked.groupBy("_block").count().toArrow().sort_by("_block")
     blocks, sizes = counted["_block"].to_numpy(), counted["count"].to_numpy()
     shares = sizes / n_rows if n_rows else [1.0]
-    draws = np.random.default_rng([seed]).multinomial(n_rows, shares, size=replicates)
+    draws = _generator(seed).multinomial(n_rows, shares, size=replicates)
 
     def draw(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = key[0].as_py()
         members = pa.concat_arrays([batch.column(id_col) for batch in batches]).sort()
         for replicate, count in enumerate(draws[:, np.searchsorted(blocks, block)], start=1):
-            picks = np.random.default_rng([seed, replicate, block]).integers(len(members), size=count)
+            picks = _generator(seed, replicate, block).integers(len(members), size=count)
             copies = np.bincount(picks).astype(np.int32)
             drawn = np.flatnonzero(copies)
             arrays = [np.full(len(drawn), replicate, np.int32), members.take(drawn), copies[drawn]]
@@ -115,7 +119,7 @@ def resampled_moments(
     """
     center, width = table_moments(df, names).mean, len(names) + 1
     # A row's key times a random odd number per replicate has leading bits that serve as the draws.
-    multipliers = np.random.default_rng([seed]).integers(2**64, size=(2, replicates, 1), dtype=np.uint64) | np.uint64(1)
+    multipliers = _generator(seed).integers(2**64, size=(2, replicates, 1), dtype=np.uint64) | np.uint64(1)
     levels = (np.arange(1 << DRAW_BITS) + 0.5) / (1 << DRAW_BITS)
     copies_by_draw = np.searchsorted(POISSON_CDF, levels).astype(np.uint8)
 

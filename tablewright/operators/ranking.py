@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import ColumnOrName, columns
 from tablewright.operators.joins import attach_per_group
-from tablewright.runtime import collect_bounded
+from tablewright.runtime import collect_tuples
 from tablewright.sources.workspace import checkpoint
 
 MAX_SPANS = 1_000_000
@@ -37,13 +38,13 @@ def rank_rows(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] =
     laid_out = checkpoint(
         in_order.withColumns({"_part": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
     )
-    spans = laid_out.groupBy("_part", *columns(by)).agg(F.min("_slot").alias("_first"), F.count("*").alias("_rows"))
+    spans = laid_out.groupBy("_part", *columns(by)).agg(F.min("_slot"), F.count("*"))
 
     sizes: Counter = Counter()
     shifts = {}
-    for span in collect_bounded(spans, "groups to rank", MAX_SPANS).sort_by("_first").to_pylist():
-        group = tuple(span[key] for key in by)
-        shifts[span["_part"], *group] = [sizes[group] + 1 - span["_first"]]
-        sizes[group] += span["_rows"]
+    for part, *values, first, count in sorted(collect_tuples(spans, "groups to rank", MAX_SPANS), key=itemgetter(0)):
+        group = tuple(values)
+        shifts[part, *group] = [sizes[group] + 1 - first]
+        sizes[group] += count
     shifted = attach_per_group(laid_out, ["_part", *by], shifts, "_shift long")
     return Ranked(shifted.select(*columns(df.columns), F.expr("_slot + _shift").alias(name)), dict(sizes))

@@ -14,14 +14,13 @@ from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tablewright.functions.names import ColumnOrName, column, columns, quote
 from tablewright.functions.vectors import evaluated_once
-from tablewright.runtime import collect_bounded, small_frame
+from tablewright.runtime import as_tuples, collect_bounded, small_frame
 
 BANDS_PER_LOG_UNIT = 64
 SLOTS_PER_RANGE = 4096
@@ -119,10 +118,10 @@ def _histogram(values: DataFrame, keys: list[str], *slot: Column) -> dict[Group,
     cells = values.groupBy(*keys, "band", *slot).agg(
         F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    table: pa.Table = collect_bounded(cells, "groups to rank", MAX_HISTOGRAM_CELLS).sort_by("low")
+    table = collect_bounded(cells, "groups to rank", MAX_HISTOGRAM_CELLS).sort_by("low")
     members = defaultdict(list)
-    for row, *group in zip(range(table.num_rows), *(table[key].to_pylist() for key in keys)):
-        members[tuple(group)].append(row)
+    for row, group in enumerate(as_tuples(table.select(keys))):
+        members[group].append(row)
     fields = {name: table[name].to_numpy() for name in ("band", "low", "high", "count")}
     return {group: {name: array[rows] for name, array in fields.items()} for group, rows in members.items()}
 

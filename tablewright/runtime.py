@@ -30,9 +30,15 @@ def collect_bounded(df: DataFrame, what: str, max_rows: int = MAX_SUMMARY_ROWS)
     return table
 
 
+def as_tuples(table: pa.Table) -> list[tuple]:
+    """The rows of a small table. All NaNs become one object, so that as keys they are equal, as in Spark."""
+    values = [[value if value == value else math.nan for value in own.to_pylist()] for own in table.columns]
+    return list(zip(*values)) if values else [()] * table.num_rows
+
+
 def collect_tuples(df: DataFrame, what: str, max_rows: int = MAX_SUMMARY_ROWS) -> list[tuple]:
     """:func:`collect_bounded` as plain rows."""
-    return list(zip(*(values.to_pylist() for values in collect_bounded(df, what, max_rows).columns)))
+    return as_tuples(collect_bounded(df, what, max_rows))
 
 
 def settle(df: DataFrame, what: str, max_rows: int = MAX_SUMMARY_ROWS) -> DataFrame:

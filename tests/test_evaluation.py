@@ -96,7 +96,7 @@ def test_the_hard_vote_can_disagree_with_the_blend(table):
     members = {name: Member(Constant(["a", "b"], own), {}, [], []) for name, own in scores.items()}
     rows = table("id int, label string", (1, "a"))
     model = EnsembleModel(["a", "b"], members, {"x": 0.45, "y": 0.3, "z": 0.25})
-    row = model.transform(rows).first()
+    row = model.transform(model.transform(rows)).first()
     assert row.prediction == "b" and model.score(rows) == 0
     assert_close(
         [*row.probability, *row.margin, model.score(rows, "log_loss")], [0.6375, 0.3625, 1, -1, 0.450201], 1e-6

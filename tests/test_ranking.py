@@ -81,6 +81,12 @@ def test_a_portable_split_follows_the_whole_digest_when_keys_collide(spark, monk
     assert held_out(spark.range(200), seed=42, portable=True) == set(np.flatnonzero(held_out_by_md5(range(200))))
 
 
+def test_null_and_nan_are_strata_like_any_other(spark):
+    rows = spark.range(300).selectExpr("id", "array(1D, NULL, double('nan'))[int(id % 3)] AS stratum")
+    marked = splitting.mark_test_rows(rows, "id", stratify="stratum").groupBy("stratum")
+    assert_rows(marked.agg(F.count("*"), F.count_if("is_test")).drop("stratum"), [(100, 30)] * 3)
+
+
 def test_spare_places_go_to_the_largest_remainders_and_then_the_smallest_class():
     assert splitting.holdout_quotas(
         {(10,): 5, (2,): 5, (None,): 5, (7,): 5}, 0.3
@@ -99,7 +105,7 @@ def test_resamples_depend_on_the_seed_and_not_on_the_layout(spark):
         drawn = set(draw(rows, "id", 2, seed=1).collect())
         assert drawn == set(
             draw(rows.repartition(5), "id", 2, seed=1).collect()
-        ) != set(draw(rows, "id", 2, seed=2).collect())
+        ) != set(draw(rows, "id", 2, seed=-2).collect())
         assert draw(rows.limit(0), "id", 2).isEmpty()
 
 
