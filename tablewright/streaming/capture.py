@@ -127,7 +127,7 @@ class _Quota:
     def __init__(self, spark: SparkSession, to: Destination, limit: int) -> None:
         self.limit, self.is_full, self.ledger = limit, Event(), f"{to.table}_quota"
         resumed = create_table(spark, self.ledger, "batch_no long, admitted long", f"{to.folder}/quota")
-        self.admitted: dict[int, int] = dict(read_table(spark, self.ledger).collect()) if resumed else {}
+        self.admitted: dict[int, int] = dict(sorted(read_table(spark, self.ledger).collect())) if resumed else {}
         self.reported = 0
 
     def admit(self, rows: DataFrame, batch_no: int) -> DataFrame:

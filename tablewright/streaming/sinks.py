@@ -60,6 +60,8 @@ class Appender:
     def __init__(self, spark: SparkSession, table: str, schema: StructType, key: str, location: str) -> None:
         self.table, self.key = table, key
         self.may_repeat = create_table(spark, table, schema, location)
+        if self.may_repeat and sorted(stored := spark.table(table).columns) != sorted(schema.names):
+            raise ValueError(f"{table} has the columns {stored}, but the stream has {schema.names}")
 
     def __call__(self, rows: DataFrame, batch_no: int | None = None) -> None:
         if self.may_repeat:

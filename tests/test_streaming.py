@@ -86,6 +86,13 @@ def test_a_table_name_is_enough_to_capture_and_resume(feed, to):
     assert_rows(capture_posts(feed.deliver(1), to.table, ["wind"]).wait().select("seq"), feed.seqs(1, 4, 7))
 
 
+def test_a_table_with_other_columns_is_refused_before_the_stream_starts(spark, feed, to):
+    tables.create_table(spark, to.table)
+    with pytest.raises(ValueError, match="but the stream has"):
+        capture_posts(feed.deliver(1), to)
+    assert not spark.streams.active
+
+
 def test_the_quota_survives_a_stop_and_the_loss_of_the_catalog(spark, feed, to, crash):
     crash(to.table, 2, "seq % 2 = 0")
     with pytest.raises(StreamingQueryException):
