@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tablewright.evaluation.metrics import judged_rows
 from tablewright.functions.names import columns, distinct_names
-from tablewright.functions.numeric import double_sql
 from tablewright.functions.vectors import class_at, class_index, complete_or_null, evaluated_once, top_class, top_index
 
 log = logging.getLogger(__name__)
@@ -61,29 +60,35 @@ def _tally(scored: DataFrame, classes: Sequence, thresholds: Sequence[float], by
         class_index("label", classes).alias("actual"),
         F.array_max("probability").alias("top"),
     )
-    above = ", ".join(f"count_if(top > {double_sql(threshold)})" for threshold in thresholds)
-    return rows.groupBy(*columns(by), "said", "actual").agg(F.count("*").alias("n"), F.expr(f"array({above}) AS above"))
+    above = F.array(*[F.count_if(F.col("top") > float(threshold)) for threshold in thresholds])
+    return rows.groupBy(*columns(by), "said", "actual").agg(F.count("*").alias("n"), above.alias("above"))
 
 
 def _sweep(tally: DataFrame, thresholds: Sequence[float], by: Sequence[str], *carried: Column) -> DataFrame:
     """One row per group and threshold, along with any further aggregates of the group's tally."""
-    steps = ", ".join(
-        f"struct({double_sql(threshold)} AS threshold, sum(above[{i}]) AS n_classified, "
-        f"sum(if(said = actual, above[{i}], 0)) AS n_correct)"
-        for i, threshold in enumerate(thresholds)
-    )
-    totals = tally.groupBy(columns(by)).agg(*carried, F.sum("n").alias("n_rows"), F.expr(f"array({steps}) AS steps"))
-    rates = F.expr("transform(steps, step -> try_divide(step.n_correct, step.n_classified)) AS rates")
-    return totals.where("n_rows > 0").select("*", rates, F.posexplode("steps").alias("position", "step")).select(
+    above, is_correct = F.col("above"), F.col("said") == F.col("actual")
+    steps = [
+        F.struct(
+            F.lit(float(threshold)).alias("threshold"),
+            F.sum(above[position]).alias("n_classified"),
+            F.sum(F.when(is_correct, above[position]).otherwise(0)).alias("n_correct"),
+        )
+        for position, threshold in enumerate(thresholds)
+    ]
+    totals = tally.groupBy(columns(by)).agg(*carried, F.sum("n").alias("n_rows"), F.array(*steps).alias("steps"))
+    rates = F.transform("steps", lambda step: F.try_divide(step["n_correct"], step["n_classified"])).alias("rates")
+    listed = totals.where(F.col("n_rows") > 0).select("*", rates, F.posexplode("steps").alias("position", "step"))
+    threshold_no = F.col("position") + 1
+    return listed.select(
         *columns(totals.columns[:-2]),
-        F.expr("position + 1 AS threshold_no"),
+        threshold_no.alias("threshold_no"),
         "step.threshold",
         "n_rows",
         "step.n_classified",
         "step.n_correct",
-        F.expr("rates[position] AS rate"),
-        F.expr("step.n_correct / n_rows AS rate_all"),
-        F.expr("position + 1 = coalesce(array_position(rates, array_max(rates)), 1) AS is_best"),
+        F.get("rates", "position").alias("rate"),
+        (F.col("step.n_correct") / F.col("n_rows")).alias("rate_all"),
+        (threshold_no == F.coalesce(F.array_position("rates", F.array_max("rates")), F.lit(1))).alias("is_best"),
     )
 
 
@@ -111,13 +116,15 @@ def confusion_matrix(
     thresholds = thresholds or [default_threshold(classes)]
     # A group's tally has at most one row per pair of classes.
     tallies = F.collect_list(F.struct("said", "actual", "n", "above")).alias("tallies")
-    best = _sweep(_tally(scored, classes, thresholds, by), thresholds, by, tallies).where("is_best")
+    best = _sweep(_tally(scored, classes, thresholds, by), thresholds, by, tallies).where(F.col("is_best"))
     cells = best.select("*", F.inline("tallies")).withColumn("sure", F.element_at("above", F.col("threshold_no")))
-    cells = cells.selectExpr("*", "stack(2, said, sure, NULL, n - sure) AS (outcome, cell)").where("cell > 0")
+    outcomes = F.stack(F.lit(2), "said", "sure", F.lit(None), F.col("n") - F.col("sure")).alias("outcome", "cell")
+    cells = cells.select("*", outcomes).where(F.col("cell") > 0)
 
     predicted = F.coalesce(class_at("outcome", classes).cast("string"), F.lit(UNCLASSIFIED)).alias("predicted")
     names = distinct_names(f"actual_{label}" for label in classes)
-    counts = [F.expr(f"sum(if(actual = {k}, cell, 0))").alias(name) for k, name in enumerate(names)]
+    actual, cell = F.col("actual"), F.col("cell")
+    counts = [F.sum(F.when(actual == k, cell).otherwise(0)).alias(name) for k, name in enumerate(names)]
     return cells.groupBy(*columns(by), predicted, "threshold", "rate", "n_rows", "n_classified").agg(*counts)
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import column, quote
+from tablewright.functions.names import column
 from tablewright.functions.vectors import class_at, is_complete, top_index
 from tablewright.operators.selection import exact_quantiles
 from tablewright.runtime import collect_bounded, settle, small_frame
@@ -26,18 +26,19 @@ def member_weights(validation: DataFrame, score_col: str) -> DataFrame:
 
 def models_without(scores: DataFrame, score_col: str) -> list[str]:
     """The models whose scores of this kind are null throughout."""
-    lacking = scores.groupBy(MODEL).agg(F.count(column(score_col)).alias("given")).where("given = 0")
+    lacking = scores.groupBy(MODEL).agg(F.count(column(score_col)).alias("given")).where(F.col("given") == 0)
     return sorted(collect_bounded(lacking, "models")[MODEL].to_pylist())
 
 
-def _per_case(scores: DataFrame, weights: DataFrame, case_col: str, score_col: str, terms: list[str]) -> DataFrame:
+def _per_case(scores: DataFrame, weights: DataFrame, case_col: str, score_col: str, terms: list[Column]) -> DataFrame:
     """Per case, ``n_members`` and the weighted ``means`` of the terms, over its members with usable scores."""
     members = F.broadcast(settle(weights, "models"))
     usable = scores.where(is_complete(score_col, len(terms))).join(members, MODEL)
+    n_members, weight = F.count("*"), F.col("member_weight")
     # A lone member's scores pass through untouched by rounding.
-    means = [f"if(count(*) = 1, max({t}), sum(member_weight * {t}) / sum(member_weight))" for t in terms]
+    means = [F.when(n_members == 1, F.max(term)).otherwise(F.sum(weight * term) / F.sum(weight)) for term in terms]
     return usable.groupBy(column(case_col)).agg(
-        F.count("*").cast("int").alias("n_members"), F.expr(f"array({', '.join(means)}) AS means")
+        n_members.cast("int").alias("n_members"), F.array(*means).alias("means")
     )
 
 
@@ -46,7 +47,7 @@ def blend_scores(scores: DataFrame, weights: DataFrame, classes: Sequence, case_
 
     The weights are rescaled over each case's own members, so a missing model does not shrink the result.
     """
-    terms = [f"{quote(score_col)}[{k}]" for k in range(len(classes))]
+    terms = [column(score_col)[k] for k in range(len(classes))]
     return _per_case(scores, weights, case_col, score_col, terms).withColumnRenamed("means", score_col)
 
 
@@ -57,12 +58,12 @@ def weighted_vote(
 
     Each model gives its whole weight to its top class. All ties go to the earliest class.
     """
-    ballots = [f"double(_top = {k})" for k in range(len(classes))]
+    ballots = [(F.col("_top") == k).cast("double") for k in range(len(classes))]
     votes = _per_case(scores.withColumn("_top", top_index(score_col)), weights, case_col, score_col, ballots)
-    leads = ", ".join(f"means[{k}] >= array_max(means) - {TIE}D" for k in range(len(classes)))
+    leads = F.array(*[F.col("means")[k] >= F.array_max("means") - TIE for k in range(len(classes))])
     return votes.select(
         column(case_col),
         F.col("n_members").alias("n_voters"),
-        class_at(F.expr(f"int(array_position(array({leads}), true)) - 1"), classes).alias("prediction"),
+        class_at(F.array_position(leads, True).cast("int") - 1, classes).alias("prediction"),
         F.array_max("means").alias("vote_share"),
     )

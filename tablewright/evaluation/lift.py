@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tablewright.evaluation.abstention import preferred_scores
 from tablewright.evaluation.metrics import with_complete_scores
 from tablewright.functions.names import column, columns
-from tablewright.functions.numeric import double_sql, is_finite
+from tablewright.functions.numeric import is_finite
 from tablewright.functions.vectors import class_at
 from tablewright.models.base import ID, LABEL, Classifier, ClassifierModel, TrainingSet, score_side_by_side
 from tablewright.operators.joins import attach_per_group
@@ -91,8 +91,10 @@ def _hits_in_cut_bands(rows: DataFrame, keys: Sequence[str], cuts: dict[tuple, l
     with cached(numbered.select("band_no", "score", ID, "hit")) as in_cut_bands:
         ranked = rank_rows(in_cut_bands, [F.desc("score"), ID], ["band_no"]).rows
     limits = {(number,): [cuts[band]] for number, band in enumerate(bands)}
-    hits = attach_per_group(ranked.where("hit"), ["band_no"], limits, "cuts array<struct<point: int, rest: long>>")
-    counts = hits.select("band_no", "rank", F.inline("cuts")).where("rank <= rest").groupBy("band_no", "point").count()
+    hits = ranked.where(F.col("hit"))
+    hits = attach_per_group(hits, ["band_no"], limits, "cuts array<struct<point: int, rest: long>>")
+    targeted = hits.select("band_no", "rank", F.inline("cuts")).where(F.col("rank") <= F.col("rest"))
+    counts = targeted.groupBy("band_no", "point").count()
     return [(bands[number][:-1], point, count) for number, point, count in counts.collect()]
 
 
@@ -148,15 +150,17 @@ def approximate_lift(rows: DataFrame, portions: Sequence[float], by: Sequence[st
     tied scores share their hits evenly.
     """
     _check(portions)
-    keys, shares = [*by, TARGET], ", ".join(double_sql(1 - portion) for portion in sorted(portions))
-    sketched = rows.groupBy(columns(keys)).agg(F.expr(f"percentile_approx(score, array({shares}), {SKETCH_ACCURACY})"))
+    keys, shares = [*by, TARGET], [1.0 - float(portion) for portion in sorted(portions)]
+    sketched = rows.groupBy(columns(keys)).agg(F.percentile_approx("score", shares, SKETCH_ACCURACY))
     cuts = {tuple(group): (own,) for *group, own in collect_tuples(sketched, "groups")}
 
     # A binary search, unrolled, counts the cut-offs above each score.
     placed = attach_per_group(rows, keys, cuts, "cuts array<double>").withColumn("above", F.lit(0))
+    above, score = F.col("above"), F.col("score")
     for step in (1 << bit for bit in reversed(range(len(portions).bit_length()))):
-        placed = placed.withColumn("above", F.expr(f"above + if(get(cuts, above + {step - 1}) > score, {step}, 0)"))
-    bands = _count_bands(placed.withColumn("band", F.expr("2 * above + int(get(cuts, above) <=> score)")), keys)
+        placed = placed.withColumn("above", above + F.when(F.get("cuts", above + step - 1) > score, step).otherwise(0))
+    on_cut = F.get("cuts", above).eqNullSafe(score).cast("int")
+    bands = _count_bands(placed.withColumn("band", 2 * above + on_cut), keys)
     hits = {group: np.interp(own.targeted(portions), own.rows, own.hits) for group, own in bands.items()}
     return _lift_table(rows, keys, portions, bands, hits, "double")
 

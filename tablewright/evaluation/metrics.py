@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tablewright.functions.names import column, columns
-from tablewright.functions.numeric import double_sql, finite, sum_sql
+from tablewright.functions.numeric import add_up, finite
 from tablewright.functions.vectors import class_index, evaluated_once, is_complete
 
 METRICS = ("accuracy", "precision", "log_loss")
@@ -30,15 +30,20 @@ def accuracy_and_precision(predicted: DataFrame, classes: Sequence, by: Sequence
 
     Each class's precision counts by its number of labelled rows, and is 0 if it is never predicted.
     """
-    rows = predicted.where("label IS NOT NULL AND prediction IS NOT NULL").select(
+    rows = predicted.where(F.isnotnull("label") & F.isnotnull("prediction")).select(
         *columns(by), class_index("label", classes).alias("_actual"), class_index("prediction", classes).alias("_said")
     )
-    precision = "zeroifnull(try_divide(count_if(_said = {0} AND _actual = {0}), count_if(_said = {0})))"
-    weighted = [f"count_if(_actual = {k}) * {precision.format(k)}" for k in range(len(classes))]
+    actual, said = F.col("_actual"), F.col("_said")
+
+    def weighted_precision(k: int) -> Column:
+        precision = F.try_divide(F.count_if((said == k) & (actual == k)), F.count_if(said == k))
+        return F.count_if(actual == k) * F.zeroifnull(precision)
+
+    weighted = add_up([weighted_precision(k) for k in range(len(classes))])
     return rows.groupBy(columns(by)).agg(
         F.count("*").alias("n_rows"),
-        F.expr("try_divide(count_if(_actual = _said), count(*)) AS accuracy"),
-        F.expr(f"try_divide({sum_sql(weighted)}, count(*)) AS weighted_precision"),
+        F.try_divide(F.count_if(actual == said), F.count("*")).alias("accuracy"),
+        F.try_divide(weighted, F.count("*")).alias("weighted_precision"),
     )
 
 
@@ -54,22 +59,22 @@ def log_loss(
     if len(set(classes)) < 2:
         raise ValueError(f"Log loss needs at least two classes, not {list(classes)}")
     if not isinstance(scored.schema["probability"].dataType, ArrayType):
-        scored = scored.withColumn("probability", F.expr("array(1 - probability, probability)"))
+        scored = scored.withColumn("probability", F.array(1 - F.col("probability"), "probability"))
 
-    def clipped(index: object) -> str:
-        return f"least(greatest(get(probability, {index}), {double_sql(eps)}), {double_sql(1 - eps)})"
+    def clipped(index: Column | int) -> Column:
+        return F.least(F.greatest(F.get("probability", index), F.lit(float(eps))), F.lit(1.0 - eps))
 
-    loss = F.expr(f"-ln({clipped('_actual')} / {sum_sql([clipped(k) for k in range(len(classes))])})")
+    loss = -F.ln(clipped(F.col("_actual")) / add_up([clipped(k) for k in range(len(classes))]))
     rows = scored.withColumn("_actual", class_index("label", classes)).withColumns({
         "_loss": F.when(F.isnotnull("_actual") & is_complete("probability", len(classes)), loss),
         "_weight": finite(weight_col) if weight_col else F.lit(1.0),
     })
-    counted = "FILTER (WHERE _weight > 0 AND _loss IS NOT NULL)"
+    weight = F.when((F.col("_weight") > 0) & F.isnotnull("_loss"), F.col("_weight"))
     return rows.groupBy(columns(by)).agg(
         F.count("_loss").alias("n_rows"),
         F.sum("_loss").alias("total_loss"),
         F.avg("_loss").alias("mean_loss"),
-        F.expr(f"sum(_loss * _weight) {counted} / sum(_weight) {counted} AS weighted_loss"),
+        (F.sum(F.col("_loss") * weight) / F.sum(weight)).alias("weighted_loss"),
         F.count_if(F.array_size("probability") != len(classes)).alias("n_wrong_length"),
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.evaluation.abstention import confident_rows
 from tablewright.evaluation.metrics import metric_table
-from tablewright.functions.names import as_names, column, columns, quote
+from tablewright.functions.names import as_names, column, columns
 from tablewright.functions.vectors import top_class
 from tablewright.models.base import (
     FEATURES,
@@ -58,7 +58,7 @@ def mesh_grid(spark: SparkSession, first: tuple[float, float], second: tuple[flo
         return next(count for count in range(estimate, estimate + 3) if start + step * count >= end)
 
     nx, ny = points(*first), points(*second)
-    cells = spark.range(nx * ny).selectExpr(ID, f"int(id div {ny}) AS ix", f"int(id % {ny}) AS iy")
+    cells = spark.range(nx * ny).withColumns({"ix": (F.col(ID) / ny).cast("int"), "iy": (F.col(ID) % ny).cast("int")})
     return cells.withColumns({"x1": first[0] + step * F.col("ix"), "x2": second[0] + step * F.col("iy")})
 
 
@@ -107,7 +107,7 @@ class Surfaces:
         """Per ``model``: ``n_train``, ``n_test``, its held-out ``score`` and the ``classes`` on its surface."""
         sizes, scores, shown = concurrently(
             self.rows.sparkSession,
-            self.rows.selectExpr(f"count_if(NOT {IS_TEST})", f"count_if({IS_TEST})").first,
+            self.rows.agg(F.count_if(~F.col(IS_TEST)), F.count_if(IS_TEST)).first,
             lambda: dict(self.held_out_scores(metric).collect()),
             lambda: dict(self.classes_shown().collect()),
         )
@@ -172,9 +172,9 @@ class _Axis(NamedTuple):
 
 
 def _axes(rows: DataFrame, features: Sequence[str], scale: bool) -> list[_Axis]:
-    measures = ["min", "max", "avg", "stddev_pop"] if scale else ["min", "max"]
-    summaries = [f"array({', '.join(f'{m}(double({quote(name)}))' for m in measures)})" for name in features]
-    axes = [_Axis(*summary) for summary in rows.selectExpr(*summaries).first()]
+    measures = [F.min, F.max, F.avg, F.stddev_pop] if scale else [F.min, F.max]
+    summaries = [F.array(*[measure(value.cast("double")) for measure in measures]) for value in columns(features)]
+    axes = [_Axis(*summary) for summary in rows.agg(*summaries).first()]
     if axes[0].least is None:
         raise ValueError(f"There are no rows with a label and finite {list(features)}")
     return axes

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import ColumnOrName, columns, quote
+from tablewright.functions.names import ColumnOrName, column, columns
 
 # P(X <= k) for a Poisson variable of mean 1, up to where a double can no longer tell it from 1.
 POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(17)))
@@ -40,5 +40,8 @@ def uniform(seed: int, *ids: ColumnOrName) -> Column:
 def poisson_copies(key_col: str) -> Column:
     """From a :func:`random_key`, how often a row is drawn into a resample: Poisson with mean 1."""
     limits = [int((share - 0.5) * 2**64) for share in POISSON_CDF]
-    cases = " ".join(f"WHEN {quote(key_col)} < {limit}L THEN {count}" for count, limit in enumerate(limits))
-    return F.expr(f"CASE {cases} ELSE {len(limits)} END")
+    key = column(key_col)
+    copies = F.when(key < limits[0], 0)
+    for count, limit in enumerate(limits[1:], start=1):
+        copies = copies.when(key < limit, count)
+    return copies.otherwise(len(limits))

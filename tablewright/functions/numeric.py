@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(column(value).cast("double")) < math.inf
 
 
+def all_finite(values: Iterable[ColumnOrName]) -> Column:
+    """Whether every one of the values is finite; false or null if not."""
+    return reduce(and_, map(is_finite, values))
+
+
 def finite(value: ColumnOrName) -> Column:
     """The value as a double if it is finite, else null."""
     number = column(value).cast("double")
@@ -55,21 +62,15 @@ def power(value: ColumnOrName, degree: int) -> Column:
     return finite(F.pow(column(value), F.lit(float(degree))))
 
 
-def double_sql(number: float) -> str:
-    """A SQL literal that reads back as exactly this double."""
-    number = float(number)
-    return f"{number!r}D" if math.isfinite(number) else f"double('{number}')"
-
-
-def linear_sql(weights: Iterable[float], terms: Iterable[str], offset: float = 0.0) -> str:
-    """SQL for ``offset + sum(weight * term)``. Fitted formulas are built as text, which is parsed at once."""
-    parts = [f"{double_sql(weight)} * {term}" for weight, term in zip(weights, terms, strict=True) if weight]
-    return sum_sql([*parts, double_sql(offset)])
+def add_up(terms: Sequence[Column]) -> Column:
+    """The sum of the terms, added pairwise so that a long sum stays a shallow expression."""
+    if len(terms) < 2:
+        return terms[0] if terms else F.lit(0)
+    half = len(terms) // 2
+    return add_up(terms[:half]) + add_up(terms[half:])
 
 
-def sum_sql(terms: list[str]) -> str:
-    """SQL for the sum of the terms, bracketed pairwise so that a long sum stays a shallow expression."""
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return f"({sum_sql(terms[:half])} + {sum_sql(terms[half:])})"
+def weighted_sum(weights: Iterable[float], terms: Iterable[Column], offset: float = 0.0) -> Column:
+    """``offset + sum(weight * term)``, without the terms whose weight is zero."""
+    parts = [term * float(weight) for weight, term in zip(weights, terms, strict=True) if weight]
+    return add_up(parts) + float(offset)

@@ -36,4 +36,4 @@ def parse_post_instant(text: ColumnOrName) -> Column:
 def parse_post_time(text: ColumnOrName) -> Column:
     """:func:`parse_post_instant` as a ``timestamp_ntz`` that shows UTC."""
     seconds = F.unix_seconds(parse_post_instant(text))
-    return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))

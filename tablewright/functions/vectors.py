@@ -2,49 +2,41 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import ColumnOrName, column, quote
-
-
-def _complete_sql(name: str, size: int) -> str:
-    # array_contains gives null, not false, if the list holds a null. NaN sorts above infinity.
-    finite = f"NOT array_contains({quote(name)}, double('-inf')) AND array_max({quote(name)}) < double('inf')"
-    return f"coalesce(size({quote(name)}) = {size} AND {finite}, false)"
+from tablewright.functions.names import ColumnOrName, column
 
 
 def is_complete(name: str, size: int) -> Column:
     """Whether the list holds exactly ``size`` finite numbers; never null."""
-    return F.expr(_complete_sql(name, size))
+    values = column(name)
+    # array_contains gives null, not false, if the list holds a null. NaN sorts above infinity.
+    finite = ~F.array_contains(values, -math.inf) & (F.array_max(values) < math.inf)
+    return ((F.size(values) == size) & finite).eqNullSafe(True)
 
 
 def complete_or_null(name: str, size: int) -> Column:
     """The list if it holds exactly ``size`` finite numbers, else null."""
-    return F.expr(f"if({_complete_sql(name, size)}, {quote(name)}, NULL)")
-
-
-def _class_list(classes: Sequence) -> Column:
-    if all(type(label) is int for label in classes):
-        return F.expr(f"array({', '.join(map(str, classes))})")
-    return F.lit(list(classes))
+    return F.when(is_complete(name, size), column(name))
 
 
 def class_index(label: ColumnOrName, classes: Sequence) -> Column:
     """The label's position among the classes, from 0; null if it is none of them."""
-    return (F.nullifzero(F.array_position(_class_list(classes), column(label))) - 1).cast("int")
+    return (F.nullifzero(F.array_position(F.lit(list(classes)), column(label))) - 1).cast("int")
 
 
 def class_at(index: ColumnOrName, classes: Sequence) -> Column:
     """The class at a position from 0; the inverse of :func:`class_index`."""
-    return F.get(_class_list(classes), column(index))
+    return F.get(F.lit(list(classes)), column(index))
 
 
 def top_index(name: str) -> Column:
     """The position, from 0, of the highest score in a list, ties to the earliest."""
-    return F.expr(f"int(array_position({quote(name)}, array_max({quote(name)}))) - 1")
+    return F.array_position(column(name), F.array_max(column(name))).cast("int") - 1
 
 
 def top_class(name: str, classes: Sequence) -> Column:

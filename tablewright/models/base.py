@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from tablewright.arrays import sum_over_batches
 from tablewright.evaluation.metrics import score_predictions
 from tablewright.functions.draws import uniform
-from tablewright.functions.names import ColumnOrName, column, columns, quote
-from tablewright.functions.numeric import sum_sql
+from tablewright.functions.names import ColumnOrName, column, columns
+from tablewright.functions.numeric import add_up
 from tablewright.functions.vectors import class_index, is_complete
 from tablewright.operators.bootstrap import expand_copies
-from tablewright.operators.cleaning import drop_sparse_rows, value_sql
+from tablewright.operators.cleaning import drop_sparse_rows, value_or_null
 from tablewright.operators.encoding import MAX_CLASSES
 from tablewright.operators.moments import Moments, vector_moments
 from tablewright.runtime import cached, collect_bounded, computed_once, concurrently, spread
@@ -69,21 +69,21 @@ def as_examples(
 
 def with_shares(df: DataFrame, totals_col: str, size: int, name: str) -> DataFrame:
     """Add a list of ``size`` totals divided by their sum; null if any total is."""
-    totals = [f"get({totals_col}, {k})" for k in range(size)]
-    shares = f"if({name} IS NULL, NULL, array({', '.join(f'{total} / {name}' for total in totals)}))"
-    return df.withColumn(name, F.expr(sum_sql(totals))).withColumn(name, F.expr(shares))
+    totals, overall = [F.get(totals_col, k) for k in range(size)], F.col(name)
+    shares = F.when(overall.isNotNull(), F.array(*[total / overall for total in totals]))
+    return df.withColumn(name, add_up(totals)).withColumn(name, shares)
 
 
 class TrainingSet:
     """The labelled, complete rows of a table. What is counted about them is shared by all fits."""
 
     def __init__(self, df: DataFrame) -> None:
-        labelled = df.where(f"{value_sql(df, LABEL)} IS NOT NULL")
+        labelled = df.where(value_or_null(df, LABEL).isNotNull())
         declared = df.schema[FEATURES].metadata.get(WIDTH)
         self.n_features: int = declared or labelled.agg(F.mode(F.array_size(FEATURES), True)).first()[0] or 1
-        vector = F.expr(f"CAST({FEATURES} AS array<double>)").alias(FEATURES, metadata={WIDTH: self.n_features})
+        vector = F.col(FEATURES).cast("array<double>").alias(FEATURES, metadata={WIDTH: self.n_features})
         complete = labelled.where(is_complete(FEATURES, self.n_features))
-        self.rows = complete.select(F.expr(f"bigint({ID}) AS {ID}"), vector, LABEL)
+        self.rows = complete.select(F.col(ID).cast("long"), vector, LABEL)
 
     @contextmanager
     def held(self) -> Iterator[TrainingSet]:
@@ -204,7 +204,7 @@ def score_side_by_side(df: DataFrame, models: Mapping[str, ClassifierModel]) ->
         renamed = {PREDICTION: name, PROBABILITY: f"{name}_{PROBABILITY}", MARGIN: f"{name}_{MARGIN}"}
         carried = set(df.columns) - set(renamed.values())
         wanted = [old for old in scored.columns if old in renamed or old in carried]
-        df = scored.selectExpr(*[f"{quote(old)} AS {quote(renamed.get(old, old))}" for old in wanted])
+        df = scored.select([column(old).alias(renamed[old]) if old in renamed else column(old) for old in wanted])
     return df
 
 

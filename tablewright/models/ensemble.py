@@ -6,13 +6,13 @@ import logging
 import statistics
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import columns, quote
-from tablewright.functions.numeric import double_sql, linear_sql
+from tablewright.functions.names import column, columns
+from tablewright.functions.numeric import weighted_sum
 from tablewright.models.base import (
     MARGIN,
     PREDICTION,
@@ -80,21 +80,22 @@ class EnsembleModel(ClassifierModel):
 
     def _vote(self) -> Column:
         """Each member's choice is backed by the weights of all members who made the same one."""
-        weights, ballots = [self.weights[name] for name in self.members], [quote(name) for name in self.members]
-        backing = {own: linear_sql(weights, [f"int({other} <=> {own})" for other in ballots]) for own in ballots}
-        choices = [f"struct(-{total} AS against, {own} AS label)" for own, total in backing.items()]
-        return F.expr(f"array_min(array({', '.join(choices)})).label")
+        weights, ballots = [self.weights[name] for name in self.members], columns(self.members)
+
+        def choice(own: Column) -> Column:
+            backing = weighted_sum(weights, [other.eqNullSafe(own).cast("int") for other in ballots])
+            return F.struct((-backing).alias("against"), own.alias("label"))
+
+        return F.array_min(F.array(*map(choice, ballots)))["label"]
 
     def _blend(self, scores: Mapping[str, str]) -> Column:
         """The weighted mean of the score lists in these columns, by member."""
-        total, blend = sum(self.weights[name] for name in scores) or 1, None
-        for name, own in scores.items():
-            share = double_sql(self.weights[name] / total)
-            if blend is None:
-                blend = f"transform({quote(own)}, score -> {share} * score)"
-            else:
-                blend = f"zip_with({blend}, {quote(own)}, (sum, score) -> sum + {share} * score)"
-        return F.expr(blend)
+        total = sum(self.weights[name] for name in scores) or 1
+
+        def weighted(name: str) -> Column:
+            return F.transform(column(scores[name]), lambda score: score * (self.weights[name] / total))
+
+        return reduce(lambda so_far, more: F.zip_with(so_far, more, lambda a, b: a + b), map(weighted, scores))
 
     def add_scores(self, df: DataFrame) -> DataFrame:
         scored = score_side_by_side(df, {name: member.model for name, member in self.members.items()})

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.arrays import map_vectors, to_matrix
-from tablewright.functions.names import quote
-from tablewright.functions.numeric import double_sql, linear_sql, sum_sql
+from tablewright.functions.names import columns
+from tablewright.functions.numeric import add_up, weighted_sum
 from tablewright.functions.vectors import evaluated_once, is_complete, top_class
 from tablewright.models.base import (
     FEATURES,
@@ -75,25 +75,27 @@ class GaussianModel(ClassifierModel):
         d = self.discriminant
         if np.count_nonzero(d.linear) + np.count_nonzero(d.whitening) > MAX_INLINE_TERMS:
             return df.withColumn(MARGIN, map_vectors(FEATURES, len(d.center), d))
-        limit = double_sql(MAX_DEVIATION)
-        z = {
-            f"_z{j}": f"least(greatest(get({FEATURES}, {j}) - {double_sql(center)}, -{limit}), {limit}) AS _z{j}"
-            for j, center in enumerate(d.center)
+        low, high, two = F.lit(-MAX_DEVIATION), F.lit(MAX_DEVIATION), F.lit(2.0)
+        deviations = {
+            f"_z{j}": F.least(F.greatest(F.get(FEATURES, j) - center, low), high)
+            for j, center in enumerate(d.center.tolist())
         }
-        formulas = []
+        z, formulas = [F.col(name) for name in deviations], []
         for constant, linear, whitening, offset in zip(d.constant, d.linear, d.whitening, d.offset):
-            squares = [f"pow({linear_sql(row, z, shift)}, 2)" for row, shift in zip(whitening, offset)]
-            formulas.append(f"{linear_sql(linear, z, constant)} - 0.5D * {sum_sql(squares or ['0D'])}")
-        margins = F.when(is_complete(FEATURES, len(z)), F.expr(f"array({', '.join(formulas)})"))
-        return df.selectExpr("*", *z.values()).withColumn(MARGIN, evaluated_once(margins))
+            squares = [F.pow(weighted_sum(row, z, shift), two) for row, shift in zip(whitening, offset)]
+            score = weighted_sum(linear, z, constant)
+            formulas.append(score - add_up(squares) * 0.5 if squares else score)
+        margins = F.when(is_complete(FEATURES, len(z)), F.array(*formulas))
+        return df.withColumns(deviations).withColumn(MARGIN, evaluated_once(margins))
 
     def add_scores(self, df: DataFrame) -> DataFrame:
-        odds = [f"exp(get({MARGIN}, {k}) - array_max({MARGIN}))" for k in range(len(self.classes))]
+        margins, top = F.col(MARGIN), F.array_max(MARGIN)
+        odds = [F.exp(margins[k] - top) for k in range(len(self.classes))]
         scored = self._with_margins(df).withColumns(
-            {"_odds": F.expr(f"array({', '.join(odds)})"), PREDICTION: top_class(MARGIN, self.classes)}
+            {"_odds": F.array(*odds), PREDICTION: top_class(MARGIN, self.classes)}
         )
         scores = [PREDICTION, PROBABILITY, MARGIN] if self.gives_margins else [PREDICTION, PROBABILITY]
-        return with_shares(scored, "_odds", len(odds), PROBABILITY).selectExpr(*map(quote, df.columns), *scores)
+        return with_shares(scored, "_odds", len(odds), PROBABILITY).select(*columns(df.columns), *scores)
 
 
 class GaussianClassifier(Classifier):

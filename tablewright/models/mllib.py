@@ -106,7 +106,7 @@ class MLlibRegressorModel(Fitted):
     def _transform(self, df: DataFrame) -> DataFrame:
         vector = F.array(*columns(self.predictors)).cast("array<double>")
         scored = _apply(self.model, df, vector, len(self.predictors))
-        fitted = scored.withColumn(FITTED, F.expr("if(_usable, _prediction, NULL)"))
+        fitted = scored.withColumn(FITTED, F.when(F.col("_usable"), F.col("_prediction")))
         return fitted.drop("_usable", *_COLUMN_PARAMS.values())
 
 

@@ -60,13 +60,13 @@ def nearest_neighbours(
     With ``n_resamples``, both tables have ``resample`` and ``fold``, and a query sees only the other
     folds of its own resample. A query with incomplete features gets an empty list.
     """
-    resample, fold, copies = ("resample", "fold", "copies") if n_resamples else (0, 0, 1)
-    tags = [f"{resample} AS _resample", f"{fold} AS _fold", f"{copies} AS copies"]
-    points = training.selectExpr(f"{FEATURES} AS _vector", ID, CLASS_INDEX, *tags)
+    resample, fold, copies = columns(["resample", "fold", "copies"]) if n_resamples else map(F.lit, [0, 0, 1])
+    tags = [resample.alias("_resample"), fold.alias("_fold"), copies.alias("copies")]
+    points = training.select(F.col(FEATURES).alias("_vector"), ID, CLASS_INDEX, *tags)
     probes = queries.withColumns({
         "_vector": complete_or_null(FEATURES, search.n_features).cast("array<double>"),
-        "_resample": F.expr(str(resample)),
-        "_fold": F.expr("fold" if n_resamples else "-1"),
+        "_resample": resample,
+        "_fold": fold if n_resamples else F.lit(-1),
     })
     if n_rows * (8 * search.n_features + 24) <= broadcast_limit(queries.sparkSession):
         found = _search_everywhere(spread(probes), points.toArrow(), search)
@@ -226,14 +226,13 @@ def _search_by_cell(probes: DataFrame, points: DataFrame, search: Search, cells:
     home = _meet(probes, cell_of("_vector", "_resample"), points, cells).applyInArrow(search_home, schema)
     home = checkpoint(home.withColumn("_query", F.monotonically_increasing_id()))
 
-    visits = home.selectExpr(
-        "_query", "_vector", "_resample", "_fold", "_radius", "hash(_query) AS _salt", "explode(_cells) AS _cell"
-    )
+    visits = home.select("_query", "_vector", "_resample", "_fold", "_radius", F.explode("_cells").alias("_cell"))
+    visits = visits.withColumn("_salt", F.hash("_query"))
     abroad = _meet(visits, F.col("_cell"), points, cells)
     replies = abroad.applyInArrow(search_abroad, f"_query long, _more {NEIGHBOURS_TYPE}")
     # A query gets at most k further neighbours from each cell within its reach.
-    more = replies.groupBy("_query").agg(F.expr("flatten(collect_list(_more)) AS _more"))
-    merged = F.expr(f"coalesce(slice(sort_array(concat({NEIGHBOURS}, _more)), 1, {search.k}), {NEIGHBOURS})")
+    more = replies.groupBy("_query").agg(F.flatten(F.collect_list("_more")).alias("_more"))
+    merged = F.coalesce(F.slice(F.sort_array(F.concat(NEIGHBOURS, "_more")), 1, search.k), NEIGHBOURS)
     return home.join(more, "_query", "left").withColumn(NEIGHBOURS, merged)
 
 
@@ -244,8 +243,8 @@ def _meet(probes: DataFrame, cell: Column, points: DataFrame, cells: _Cells) ->
     spark = probes.sparkSession
     capacity = min(QUERIES_PER_TRAINING_ROW * cells.rows_per_cell, MAX_QUERIES_PER_GROUP)
     share = min(SAMPLE_ROWS_PER_LEAF / capacity, 1.0)
-    ways = F.expr(f"int(ceil(count(*) / {capacity * share})) AS _ways")
-    load = probes.sample(share, seed=0).groupBy(cell.alias("_cell")).agg(ways).where("_ways > 1")
+    ways = F.ceil(F.count("*") / (capacity * share)).cast("int").alias("_ways")
+    load = probes.sample(share, seed=0).groupBy(cell.alias("_cell")).agg(ways).where(F.col("_ways") > 1)
     crowded = collect_bounded(load, "cells", cells.count + 1)
 
     def with_ways(df: DataFrame) -> DataFrame:
@@ -253,9 +252,9 @@ def _meet(probes: DataFrame, cell: Column, points: DataFrame, cells: _Cells) ->
             return df.withColumn("_ways", F.lit(1))
         return df.join(F.broadcast(spark.createDataFrame(crowded)), "_cell", "left").fillna(1, ["_ways"])
 
-    probes = probes.withColumn("_cell", cell)
-    dealt = with_ways(probes).withColumn("_salt", F.expr("_cell + pmod(_salt, _ways)")).select(columns(probes.columns))
-    copied = with_ways(points).withColumn("_salt", F.expr("explode(sequence(_cell, _cell + _ways - 1))"))
+    probes, first = probes.withColumn("_cell", cell), F.col("_cell")
+    dealt = with_ways(probes).withColumn("_salt", first + F.pmod("_salt", "_ways")).select(columns(probes.columns))
+    copied = with_ways(points).withColumn("_salt", F.explode(F.sequence(first, first + F.col("_ways") - 1)))
     # Cells are numbered almost consecutively, so this gives each its own task, where hashing would pile them up.
     left, right = (side.repartitionById(cells.count, "_salt").groupBy("_cell", "_salt") for side in (dealt, copied))
     return left.cogroup(right)

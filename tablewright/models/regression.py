@@ -16,8 +16,8 @@ from numpy.polynomial import Polynomial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import columns, quote
-from tablewright.functions.numeric import INTERACTIONS, double_sql, finite, interaction, linear_sql
+from tablewright.functions.names import column, columns
+from tablewright.functions.numeric import INTERACTIONS, all_finite, finite, interaction, weighted_sum
 from tablewright.operators.bootstrap import resampled_moments
 from tablewright.operators.features import Degrees, power_terms
 from tablewright.operators.moments import Moments, grouped_moments, table_moments
@@ -59,7 +59,7 @@ def solve_last_column(products: np.ndarray) -> Solution:
 
 def finite_rows(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows in which all the named columns are finite."""
-    return df.where(" AND ".join(f"abs(double({quote(name)})) < double('inf')" for name in names))
+    return df.where(all_finite(names))
 
 
 @dataclass(eq=False)
@@ -82,8 +82,8 @@ class LinearModel(Fitted):
     def _transform(self, df: DataFrame) -> DataFrame:
         if self.coefficients is None:
             return df.withColumn(FITTED, F.lit(None).cast("double"))
-        formula = linear_sql(self.coefficients, map(quote, self.predictors), self.intercept)
-        return df.withColumn(FITTED, finite(F.expr(formula)))
+        formula = weighted_sum(self.coefficients, columns(self.predictors), self.intercept)
+        return df.withColumn(FITTED, finite(formula))
 
 
 @dataclass(eq=False)
@@ -129,11 +129,11 @@ def _scores(n_predictors: Column) -> list[Column]:
 
 
 def _error_sums(fitted: DataFrame, response: str, by: Sequence[str] = ()) -> DataFrame:
-    y = quote(response)
+    y = column(response)
     return fitted.groupBy(columns(by)).agg(
         F.count("*").alias("n_rows"),
-        F.expr(f"sum(pow({y} - {FITTED}, 2)) AS residual_sum"),
-        F.expr(f"var_pop({y}) * count(*) AS total_sum"),
+        F.sum((y - F.col(FITTED)) ** 2).alias("residual_sum"),
+        (F.var_pop(y) * F.count("*")).alias("total_sum"),
     )
 
 
@@ -198,10 +198,9 @@ class PolynomialModel(Fitted):
 
     def powers(self) -> dict[str, Column]:
         """The columns that the inner model reads."""
-        scaled = {
-            name: "({} - {}) / {}".format(quote(name), *map(double_sql, self._window(name))) for name in self.ranges
-        }
-        return {f"_power{i}": F.expr(f"pow({scaled[name]}, {degree})") for i, (name, degree) in enumerate(self.terms)}
+        windows = {name: self._window(name) for name in self.ranges}
+        scaled = {name: (column(name) - middle) / half for name, (middle, half) in windows.items()}
+        return {f"_power{i}": scaled[name] ** degree for i, (name, degree) in enumerate(self.terms)}
 
     def raw_coefficients(self) -> dict[tuple[str, int], float | None]:
         """For least squares, the coefficient of every unscaled power, with ('intercept', 0) first."""
@@ -222,7 +221,7 @@ class PolynomialModel(Fitted):
         ((name, (low, high)),) = self.ranges.items()
         x = low + (high - low) * F.col("id") / max(points - 1, 1)
         grid = spark.range(points, numPartitions=1).select(F.col("id").cast("int").alias("_point"), x.alias(name))
-        return self.transform(grid).selectExpr("_point AS point_no", f"{quote(name)} AS x", FITTED).dropna()
+        return self.transform(grid).select("_point", column(name), FITTED).toDF("point_no", "x", FITTED).dropna()
 
     def _transform(self, df: DataFrame) -> DataFrame:
         powers = self.powers()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.arrays import Block, map_vectors, packed, runs_of_copies, to_matrix
 from tablewright.functions.names import ColumnOrName, column
-from tablewright.functions.numeric import linear_sql
+from tablewright.functions.numeric import weighted_sum
 from tablewright.functions.vectors import evaluated_once, is_complete, top_class
 from tablewright.models.base import (
     CLASS_INDEX,
@@ -116,9 +116,9 @@ class SupportVectorModel(ClassifierModel):
         width = decision.vectors.shape[1]
         if decision.kernel == LinearKernel() and n_classes == 2 and decision.calibration is None:
             normal = decision.vectors.T @ decision.coefficients[:, 0]
-            plane = linear_sql(normal, [f"get({FEATURES}, {j})" for j in range(width)], decision.biases[0])
-            scored = df.withColumn("_scores", evaluated_once(F.when(is_complete(FEATURES, width), F.expr(plane))))
-            scored = scored.withColumn(MARGIN, F.expr("if(_scores IS NULL, NULL, array(-_scores, _scores))"))
+            plane = weighted_sum(normal, [F.get(FEATURES, j) for j in range(width)], decision.biases[0])
+            scored = df.withColumn("_scores", evaluated_once(F.when(is_complete(FEATURES, width), plane)))
+            scored = scored.withColumn(MARGIN, F.when(F.isnotnull("_scores"), F.array(-F.col("_scores"), "_scores")))
         else:
             scored = df.withColumn("_scores", map_vectors(FEATURES, width, decision))
             scored = scored.withColumn(MARGIN, F.slice("_scores", 1, n_classes))

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.arrays import map_vectors, to_matrix
-from tablewright.functions.numeric import double_sql
 from tablewright.functions.vectors import evaluated_once, is_complete, top_class
 from tablewright.models.base import (
     FEATURES,
@@ -46,20 +45,20 @@ class TreeModel(ClassifierModel):
     tree: Tree
     n_features: int
 
-    def _leaf_sql(self, node: int = 0) -> str:
-        feature, left = self.tree.feature[node], self.tree.left[node]
+    def _leaf_below(self, node: int) -> Column:
+        feature, left = self.tree.feature[node], int(self.tree.left[node])
         if feature < 0:
-            return str(node)
-        test = f"_x{feature} <= {double_sql(self.tree.threshold[node])}"
-        return f"if({test}, {self._leaf_sql(left)}, {self._leaf_sql(left + 1)})"
+            return F.lit(node)
+        goes_left = F.col(f"_x{feature}") <= float(self.tree.threshold[node])
+        return F.when(goes_left, self._leaf_below(left)).otherwise(self._leaf_below(left + 1))
 
     def _with_leaf(self, df: DataFrame) -> DataFrame:
         tree = self.tree
         if len(tree.left) > MAX_INLINE_NODES:
             found = map_vectors(FEATURES, self.n_features, lambda vectors: tree.leaves(vectors)[:, None].astype(float))
             return df.withColumn(LEAF, found).withColumn(LEAF, F.col(LEAF)[0].cast("int"))
-        values = {f"_x{j}": F.expr(f"coalesce(get({FEATURES}, {j}), 0D)") for j in set(tree.feature) - {-1}}
-        leaf = F.when(is_complete(FEATURES, self.n_features), F.expr(self._leaf_sql()))
+        values = {f"_x{j}": F.coalesce(F.get(FEATURES, j), F.lit(0.0)) for j in set(tree.feature.tolist()) - {-1}}
+        leaf = F.when(is_complete(FEATURES, self.n_features), self._leaf_below(0))
         return df.withColumns(values).withColumn(LEAF, evaluated_once(leaf)).drop(*values)
 
     def _shares(self) -> Column:
@@ -133,4 +132,4 @@ class DecisionTree(Classifier):
 
 
 def _as_resample(training: TrainingSet, number: int) -> DataFrame:
-    return training.indexed.selectExpr("*", "1 AS copies", f"{number} AS resample", "0 AS fold")
+    return training.indexed.withColumns({"copies": F.lit(1), "resample": F.lit(number), "fold": F.lit(0)})

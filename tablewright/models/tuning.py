@@ -39,7 +39,8 @@ def best_position(scores: np.ndarray) -> int:
 def consecutive_folds(training: TrainingSet, n_folds: int) -> Folds:
     """Stratified folds of the rows themselves: each class is cut, in id order, into consecutive blocks."""
     rows, n_rows = assign_folds(training.indexed, ID, n_folds, CLASS_INDEX)
-    return Folds(training, rows.selectExpr("*", "0 AS resample", "1 AS copies"), n_rows, 1, n_folds, resampled=False)
+    rows = rows.withColumns({"resample": F.lit(0), "copies": F.lit(1)})
+    return Folds(training, rows, n_rows, 1, n_folds, resampled=False)
 
 
 def bootstrap_folds(training: TrainingSet, n_resamples: int, n_folds: int, seed: int) -> Folds:
@@ -47,7 +48,7 @@ def bootstrap_folds(training: TrainingSet, n_resamples: int, n_folds: int, seed:
     rows = poisson_resamples(training.indexed, ID, n_resamples, seed)
     rows = rows.withColumn("resample", F.col(REPLICATE) - 1).drop(REPLICATE)
     shuffled = random_key(seed, ID, "resample", F.lit("fold"))
-    stratum = F.expr(f"resample * {len(training.classes)} + {CLASS_INDEX}")
+    stratum = F.col("resample") * len(training.classes) + F.col(CLASS_INDEX)
     rows, n_rows = assign_folds(rows, shuffled, n_folds, stratum)
     return Folds(training, rows, n_rows, n_resamples, n_folds, resampled=True)
 

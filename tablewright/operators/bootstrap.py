@@ -76,7 +76,7 @@ def poisson_resamples(
     copies = poisson_copies("copies")
     if with_original:
         copies = F.when(F.col(REPLICATE) == 0, 1).otherwise(copies)
-    return keyed.withColumn("copies", evaluated_once(copies)).where("copies > 0")
+    return keyed.withColumn("copies", evaluated_once(copies)).where(F.col("copies") > 0)
 
 
 def expand_copies(df: DataFrame) -> DataFrame:

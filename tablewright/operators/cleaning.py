@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,31 +21,30 @@ from pyspark.sql.types import (
 )
 
 from tablewright.functions.names import as_names, column, columns, distinct_names, quote
-from tablewright.functions.numeric import sum_sql
+from tablewright.functions.numeric import add_up
 
 CATEGORICAL = "categorical"
 TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
 
 
-def value_sql(df: DataFrame, name: str) -> str:
-    """SQL for a column with NaN as null."""
-    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
-        return f"if(isnan({quote(name)}), NULL, {quote(name)})"
-    return quote(name)
+def value_or_null(df: DataFrame, name: str) -> Column:
+    """A column of any type, with NaN as null."""
+    value = column(name)
+    return F.when(~F.isnan(value), value) if isinstance(df.schema[name].dataType, (DoubleType, FloatType)) else value
 
 
-def fingerprint_sql(df: DataFrame, name: str) -> str:
-    """SQL for a value that is equal where the column is, but short: long texts become their SHA-256."""
+def fingerprint(df: DataFrame, name: str) -> Column:
+    """A value that is equal where the column is, but short: long texts become their SHA-256."""
     if df.schema[name].dataType == StringType():
-        text = f"binary({quote(name)})"
-        return f"if(octet_length({quote(name)}) < 32, {text}, unhex(sha2({text}, 256)))"
-    return value_sql(df, name)
+        text = column(name).cast("binary")
+        return F.when(F.octet_length(column(name)) < 32, text).otherwise(F.unhex(F.sha2(text, 256)))
+    return value_or_null(df, name)
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Make every NaN null. Spark counts NaN as a value and sorts it above all numbers."""
     floats = [field for field in df.schema if isinstance(field.dataType, (DoubleType, FloatType))]
-    cleaned = {f.name: F.expr(value_sql(df, f.name)).alias(f.name, metadata=f.metadata) for f in floats}
+    cleaned = {f.name: value_or_null(df, f.name).alias(f.name, metadata=f.metadata) for f in floats}
     return df.select([cleaned.get(name, quote(name)) for name in df.columns])
 
 
@@ -55,14 +56,14 @@ def drop_duplicates(df: DataFrame, id_col: str, keep: Sequence[str] | None = Non
     """
     data = [name for name in df.columns if name != id_col]
     kept = [name for name in data if keep is None or name in keep]
-    compared = [F.expr(fingerprint_sql(df, name)) for name in data if name not in kept]
+    compared = [fingerprint(df, name) for name in data if name not in kept]
     first = nan_to_null(df).groupBy(*columns(kept), *compared).agg(F.min(column(id_col)).alias(id_col))
     return first.select(columns(name for name in df.columns if name == id_col or name in kept))
 
 
 def filled_count(df: DataFrame, subset: Sequence[str]) -> Column:
     """How many of the columns are filled in a row."""
-    return F.expr(sum_sql([f"int({value_sql(df, name)} IS NOT NULL)" for name in subset] or ["0"]))
+    return add_up([value_or_null(df, name).isNotNull().cast("int") for name in subset])
 
 
 def least_filled(how: str, min_filled: int | None, size: int) -> int:
@@ -85,7 +86,7 @@ def drop_sparse_rows(
     enough = filled_count(df, subset) >= needed
     if subset and needed == len(subset):
         # Stated this way too, the condition reaches the file scan.
-        enough &= F.expr(" AND ".join(f"{quote(name)} IS NOT NULL" for name in subset))
+        enough &= reduce(and_, [column(name).isNotNull() for name in subset])
     return df.where(enough)
 
 
@@ -96,7 +97,7 @@ def complete_cases(df: DataFrame, subset: Sequence[str]) -> DataFrame:
 
 def count_filled(df: DataFrame, subset: Sequence[str]) -> tuple[int, dict[str, int]]:
     """The row count and each column's number of filled values, from one scan."""
-    n_rows, *filled = df.selectExpr("count(*)", *[f"count({value_sql(df, name)})" for name in subset]).first()
+    n_rows, *filled = df.agg(F.count("*"), *[F.count(value_or_null(df, name)) for name in subset]).first()
     return n_rows, dict(zip(subset, filled))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import as_names, column, columns, distinct_names
 from tablewright.functions.text import Pattern
-from tablewright.operators.cleaning import drop_sparse_rows, value_sql
+from tablewright.operators.cleaning import drop_sparse_rows, value_or_null
 from tablewright.operators.joins import merge, set_index
 
 
@@ -35,7 +35,7 @@ def pattern_counts(
     patterns share one scan; case and literal matching are options of each :class:`Pattern`.
     """
     keys = as_names(by)
-    weight = None if weight_col is None else F.expr(value_sql(df, weight_col))
+    weight = None if weight_col is None else value_or_null(df, weight_col)
     counts = drop_sparse_rows(df, keys, "any").groupBy(columns(keys)).agg(*match_totals(text_col, patterns, weight))
     return counts.orderBy(columns(keys)) if sort else counts
 
@@ -59,7 +59,7 @@ def _row_counts(df: DataFrame, name: str) -> DataFrame:
 
 def value_counts(df: DataFrame, name: str) -> DataFrame:
     """Every filled value of a column with its ``n_rows`` and its ``share`` of the filled rows."""
-    total = df.selectExpr(f"count({value_sql(df, name)})").scalar()
+    total = df.agg(F.count(value_or_null(df, name))).scalar()
     return _row_counts(df, name).withColumn("share", F.col("n_rows") / total)
 
 

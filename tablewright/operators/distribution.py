@@ -28,7 +28,7 @@ def ecdf_summary(df: DataFrame, names: Sequence[str], points: int = 100, rank_er
     ``x`` is a value of the column whose rank lies within ``rank_error * n_values`` of the share
     ``point / points``; the last is the maximum. A column without finite values gives no rows.
     """
-    shares = F.expr(f"array({', '.join(f'{point}D / {points}' for point in range(1, points + 1))})")
+    shares = F.lit([point / points for point in range(1, points + 1)])
 
     def curve(name: str) -> F.Column:
         value = finite(name)
@@ -41,4 +41,4 @@ def ecdf_summary(df: DataFrame, names: Sequence[str], points: int = 100, rank_er
 
     curves = df.agg(F.array(*map(curve, names)).alias("curves")).select(F.inline("curves"))
     steps = curves.select("column_name", "n_values", F.posexplode("curve").alias("position", "x"))
-    return steps.selectExpr("column_name", "position + 1 AS point", "n_values", "x")
+    return steps.select("column_name", (F.col("position") + 1).alias("point"), "n_values", "x")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.names import ColumnOrName, column, columns, distinct_names
 from tablewright.functions.text import normalize_category
 from tablewright.functions.vectors import class_at, class_index
-from tablewright.operators.cleaning import value_sql
+from tablewright.operators.cleaning import value_or_null
 from tablewright.operators.joins import salted_join
 from tablewright.operators.ranking import rank_rows
 from tablewright.runtime import collect_bounded
@@ -26,13 +26,10 @@ MAX_CLASSES = 10_000
 MAX_INLINE_CODES = 500
 
 
-def _as_text(df: DataFrame, name: str) -> Column:
-    return F.expr(f"string({value_sql(df, name)})")
-
-
 def _cells(df: DataFrame, names: Sequence[str], *carried: Column) -> DataFrame:
     """One row per cell: the column's ``number`` and its ``value`` as text."""
-    return df.select(F.posexplode(F.array(*[_as_text(df, name) for name in names])).alias("number", "value"), *carried)
+    texts = [value_or_null(df, name).cast("string") for name in names]
+    return df.select(F.posexplode(F.array(*texts)).alias("number", "value"), *carried)
 
 
 def _first_per_column(values: DataFrame, order: str, count: int) -> list[dict]:
@@ -100,7 +97,7 @@ class OneHotEncoder(Learner):
     def _fit(self, df: DataFrame) -> OneHotModel:
         if not self.names:
             return OneHotModel({}, [], self.normalize)
-        values = _cells(df, self.names).where("value IS NOT NULL").distinct()
+        values = _cells(df, self.names).dropna(subset="value").distinct()
         values = values.withColumn("level", normalize_category("value") if self.normalize else F.col("value"))
         found = _first_per_column(values, "value", self.max_categories)
 
@@ -126,7 +123,7 @@ class OrdinalModel(Fitted):
     def _transform(self, df: DataFrame) -> DataFrame:
         df = df.drop(*self.dropped)
         for name, values in self.codes.items():
-            text = _as_text(df, name)
+            text = value_or_null(df, name).cast("string")
             if isinstance(values, DataFrame):
                 keyed, lookup = df.withColumn("_text", text), values.toDF("_value", "_code")
                 joined = salted_join(keyed, lookup, ["_text"], ["_value"], "left")
@@ -173,7 +170,7 @@ class OrdinalEncoder(Learner):
         ranked = rank_rows(checkpoint(values), ["seen"], by=["number"]).rows
         sizes = dict(ranked.groupBy("number").agg(F.count("value")).collect())
         codes = {
-            name: ranked.where(F.col("number") == number).selectExpr("value", "rank - 1 AS code")
+            name: ranked.where(F.col("number") == number).select("value", (F.col("rank") - 1).alias("code"))
             for number, name in enumerate(self.names)
         }
         return codes, {name: sizes.get(number, 0) for number, name in enumerate(self.names)}
@@ -209,5 +206,5 @@ class LabelEncoder(Learner):
     label_col: str = "label"
 
     def _fit(self, df: DataFrame) -> LabelCodes:
-        labels = df.select(F.expr(value_sql(df, self.label_col)).alias("label")).dropna().distinct()
+        labels = df.select(value_or_null(df, self.label_col).alias("label")).dropna().distinct()
         return LabelCodes(self.label_col, sorted(collect_bounded(labels, "classes", MAX_CLASSES)["label"].to_pylist()))

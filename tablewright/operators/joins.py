@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tablewright.functions.names import as_names, column, columns, quote
-from tablewright.operators.cleaning import value_sql
+from tablewright.operators.cleaning import value_or_null
 from tablewright.runtime import broadcast_limit, concurrently, estimated_bytes, small_frame, task_count
 
 INDEX = "index"
@@ -92,7 +92,7 @@ def salted_join(
         sides[light] = _with_ways(sides[light], keys[light], hot, ways).withColumn(copy, copies)
         match.append(F.col(salt) == F.col(copy))
         # A copied row has partners under some salt, so a copy that met none is not an unmatched row.
-        wanted &= F.expr(f"{salt} IS NOT NULL OR {ways} = 1")
+        wanted &= F.col(salt).isNotNull() | (F.col(ways) == 1)
     return sides[0].join(sides[1], match, how).where(wanted).select(columns(left.columns + right.columns))
 
 
@@ -123,6 +123,10 @@ def index_of(df: DataFrame) -> list[str]:
     return sorted(places, key=places.get)
 
 
+def _found_in(left: Column, right: Column) -> Column:
+    return F.when(left & right, "both").when(left, "left").otherwise("right")
+
+
 def merge(
     left: DataFrame,
     right: DataFrame,
@@ -145,22 +149,22 @@ def merge(
     clashing = {name.lower() for name in left.columns} & {name.lower() for name in right.columns}
 
     def prefixed(df: DataFrame, keys: list[str], side: str) -> tuple[DataFrame, list[str]]:
-        compared = {f"{side}key{number}": value_sql(df, key) for number, key in enumerate(keys)}
-        renamed = [f"{quote(name)} AS {quote(f'{side}_{name}')}" for name in df.columns]
-        extra = [f"{sql} AS {name}" for name, sql in compared.items()]
-        return df.selectExpr(*renamed, *extra, f"true AS {side}found"), list(compared)
+        compared = {f"{side}key{number}": value_or_null(df, key) for number, key in enumerate(keys)}
+        renamed = [column(name).alias(f"{side}_{name}") for name in df.columns]
+        extra = [value.alias(name) for name, value in compared.items()]
+        return df.select(*renamed, *extra, F.lit(True).alias(f"{side}found")), list(compared)
 
-    def output(name: str, side: str, suffix: str) -> str:
+    def output(name: str, side: str, suffix: str) -> Column:
         if name in shared:
-            return f"coalesce({quote('l_' + name)}, {quote('r_' + name)}) AS {quote(name)}"
-        return f"{quote(f'{side}_{name}')} AS {quote(name + suffix if name.lower() in clashing else name)}"
+            return F.coalesce(column(f"l_{name}"), column(f"r_{name}")).alias(name)
+        return column(f"{side}_{name}").alias(name + suffix if name.lower() in clashing else name)
 
     (a, a_keys), (b, b_keys) = prefixed(left, left_keys, "l"), prefixed(right, right_keys, "r")
     outputs = [output(name, "l", suffixes[0]) for name in left.columns]
     outputs += [output(name, "r", suffixes[1]) for name in right.columns if name not in shared]
     if indicator:
-        outputs.append(f"if(lfound AND rfound, 'both', if(lfound, 'left', 'right')) AS {quote(indicator)}")
-    return salted_join(a, b, a_keys, b_keys, how, (left_on is None, right_on is None)).selectExpr(*outputs)
+        outputs.append(_found_in(F.col("lfound"), F.col("rfound")).alias(indicator))
+    return salted_join(a, b, a_keys, b_keys, how, (left_on is None, right_on is None)).select(outputs)
 
 
 def attach_columns(
@@ -170,7 +174,7 @@ def attach_columns(
     keys = as_names(index)
     joined = left.withColumn("_left", F.lit(True)).join(right.withColumn("_right", F.lit(True)), keys, how)
     if indicator:
-        joined = joined.withColumn(indicator, F.expr("if(_left AND _right, 'both', if(_left, 'left', 'right'))"))
+        joined = joined.withColumn(indicator, _found_in(F.col("_left"), F.col("_right")))
     return joined.drop("_left", "_right")
 
 
@@ -182,7 +186,7 @@ def attach_per_group(df: DataFrame, by: Sequence[str], values: Mapping[tuple, Se
         return df.withColumns({f.name: F.lit(value).cast(f.dataType) for f, value in zip(fields, constants)})
     keys = [StructField(f"_group{number}", df.schema[name].dataType) for number, name in enumerate(by)]
     lookup = small_frame(df.sparkSession, [(*group, *row) for group, row in values.items()], StructType(keys + fields))
-    same_group = [F.expr(f"{quote(name)} <=> {key.name}") for name, key in zip(by, keys)]
+    same_group = [column(name).eqNullSafe(F.col(key.name)) for name, key in zip(by, keys)]
     return df.join(F.broadcast(lookup), same_group).drop(*[key.name for key in keys])
 
 

@@ -7,11 +7,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.arrays import sum_over_batches
-from tablewright.functions.names import quote
+from tablewright.functions.names import column, columns
+from tablewright.functions.numeric import all_finite
 from tablewright.runtime import collect_bounded
 
 # With more columns, an aggregate per pair outgrows what the JVM compiles, and matrix products are faster.
@@ -58,7 +59,7 @@ class Moments(NamedTuple):
 
 def grouped_moments(df: DataFrame, names: Sequence[str], by: Sequence[str]) -> dict[tuple, Moments]:
     """Per group, the moments of the rows in which all the columns are finite, from one scan."""
-    return _moments(df, [quote(name) for name in names], by)
+    return _moments(df, columns(names), by)
 
 
 def table_moments(df: DataFrame, names: Sequence[str]) -> Moments:
@@ -68,25 +69,24 @@ def table_moments(df: DataFrame, names: Sequence[str]) -> Moments:
 
 def vector_moments(df: DataFrame, vector_col: str, width: int, by: Sequence[str]) -> dict[tuple, Moments]:
     """:func:`grouped_moments` of the elements of a list column."""
-    return _moments(df, [f"get({quote(vector_col)}, {position})" for position in range(width)], by)
+    return _moments(df, [F.get(column(vector_col), position) for position in range(width)], by)
 
 
-def _moments(df: DataFrame, values: list[str], by: Sequence[str]) -> dict[tuple, Moments]:
+def _moments(df: DataFrame, values: list[Column], by: Sequence[str]) -> dict[tuple, Moments]:
     width = len(values)
     keys, names = [f"key{i}" for i in range(len(by))], [f"x{i}" for i in range(width)]
-    sources = [*map(quote, by), *(f"double({value})" for value in values)]
-    rows = df.selectExpr(*(f"{source} AS {name}" for source, name in zip(sources, keys + names)))
-    rows = rows.where(" AND ".join(f"abs({name}) < double('inf')" for name in names))
+    rows = df.select(*columns(by), *[value.cast("double") for value in values]).toDF(*keys, *names)
+    rows = rows.where(all_finite(names))
     return (_by_aggregates if width <= MAX_AGGREGATED_WIDTH else _by_matrix_products)(rows, keys, names)
 
 
 def _by_aggregates(rows: DataFrame, keys: list[str], names: list[str]) -> dict[tuple, Moments]:
     width = len(names)
-    upper = np.triu_indices(width)
+    upper, values = np.triu_indices(width), columns(names)
     summary = rows.groupBy(*keys).agg(
-        F.expr("count(*) AS count"),
-        F.expr(f"array({', '.join(f'avg({name})' for name in names)}) AS mean"),
-        F.expr(f"array({', '.join(f'covar_pop({names[i]}, {names[j]})' for i, j in zip(*upper))}) AS covariance"),
+        F.count("*").alias("count"),
+        F.array(*map(F.avg, values)).alias("mean"),
+        F.array(*[F.covar_pop(values[i], values[j]) for i, j in zip(*upper)]).alias("covariance"),
     )
     result = {}
     for row in collect_bounded(summary, "groups").to_pylist():

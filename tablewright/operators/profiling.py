@@ -2,37 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import column, quote
+from tablewright.functions.names import column
 from tablewright.functions.text import parse_number
-from tablewright.operators.cleaning import Screened, fingerprint_sql, value_sql
+from tablewright.operators.cleaning import Screened, fingerprint, value_or_null
 
 
-def _per_column(df: DataFrame, names: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per column from a single aggregation: ``column_name``, ``n_rows`` and its own measures.
-
-    Each item of ``measures`` is a SQL list of named aggregates.
-    """
-    structs = ", ".join(f"struct({number} AS number, {sql})" for number, sql in enumerate(measures))
-    totals = df.selectExpr("count(*) AS n_rows", f"array({structs}) AS measures")
+def _per_column(df: DataFrame, names: Sequence[str], measures: Sequence[Mapping[str, Column]]) -> DataFrame:
+    """One row per column from a single aggregation: ``column_name``, ``n_rows`` and its own named aggregates."""
+    structs = [
+        F.struct(F.lit(number).alias("number"), *[value.alias(name) for name, value in own.items()])
+        for number, own in enumerate(measures)
+    ]
+    totals = df.agg(F.count("*").alias("n_rows"), F.array(*structs).alias("measures"))
     rows = totals.select("n_rows", F.inline("measures"))
     return rows.select(F.get(F.lit(list(names)), "number").alias("column_name"), "*").drop("number")
 
 
 def null_profile(df: DataFrame, target: str | None = None) -> DataFrame:
     """The number and percent of missing values in every column that has any, and always in the target."""
-    measures = [f"count(*) - count({value_sql(df, name)}) AS n_missing" for name in df.columns]
+    measures = [{"n_missing": F.count_if(value_or_null(df, name).isNull())} for name in df.columns]
     profile = _per_column(df, df.columns, measures).select(
         "column_name",
         F.col("column_name").eqNullSafe(target).alias("is_target"),
         "n_missing",
-        F.expr("try_divide(100D * n_missing, n_rows) AS pct_missing"),
+        F.try_divide(100.0 * F.col("n_missing"), "n_rows").alias("pct_missing"),
     )
-    return profile.where("is_target OR n_missing > 0")
+    return profile.where(F.col("is_target") | (F.col("n_missing") > 0))
 
 
 def coerce_numeric(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -47,15 +47,16 @@ def coercion_report(df: DataFrame, names: Sequence[str]) -> DataFrame:
         *[parse_number(name).alias(f"parsed{i}") for i, name in enumerate(names)],
     )
     measures = [
-        f"count_if(was_null{i}) AS n_null, count(parsed{i}) AS n_parsed, avg(parsed{i}) AS mean_value"
+        {"n_null": F.count_if(f"was_null{i}"), "n_parsed": F.count(f"parsed{i}"), "mean_value": F.avg(f"parsed{i}")}
         for i in range(len(names))
     ]
-    return _per_column(pairs, names, measures).selectExpr(
+    n_missing = F.col("n_rows") - F.col("n_parsed")
+    return _per_column(pairs, names, measures).select(
         "column_name",
         "n_rows",
         "n_null",
-        "n_rows - n_null - n_parsed AS n_failed",
-        "try_divide(100D * (n_rows - n_parsed), n_rows) AS pct_missing",
+        (n_missing - F.col("n_null")).alias("n_failed"),
+        F.try_divide(100.0 * n_missing, "n_rows").alias("pct_missing"),
         "mean_value",
     )
 
@@ -65,15 +66,15 @@ def distinct_counts(df: DataFrame, names: Sequence[str]) -> dict[str, int]:
 
     All columns share one scan and one shuffle of narrow rows, with a slot per type rather than per column.
     """
-    values = df.selectExpr(*[f"{fingerprint_sql(df, name)} AS {quote(name)}" for name in names])
+    values = df.select([fingerprint(df, name).alias(name) for name in names])
     slots = {kind: f"slot{number}" for number, kind in enumerate(dict.fromkeys(dict(values.dtypes).values()))}
 
-    def cell(number: int, name: str, own_kind: str) -> str:
-        fields = [f"{quote(name) if kind == own_kind else 'NULL'} AS {slot}" for kind, slot in slots.items()]
-        return f"struct(if({quote(name)} IS NULL, NULL, {number}) AS number, {', '.join(fields)})"
+    def cell(number: int, name: str, own_kind: str) -> Column:
+        fields = [(column(name) if kind == own_kind else F.lit(None)).alias(slot) for kind, slot in slots.items()]
+        return F.struct(F.when(column(name).isNotNull(), number).alias("number"), *fields)
 
-    cells = ", ".join(cell(number, *typed) for number, typed in enumerate(values.dtypes))
-    different = values.selectExpr(f"inline(array({cells}))").where("number IS NOT NULL").distinct()
+    cells = [cell(number, *typed) for number, typed in enumerate(values.dtypes)]
+    different = values.select(F.inline(F.array(*cells))).dropna(subset="number").distinct()
     counts = dict(different.groupBy("number").count().collect())
     return {name: counts.get(number, 0) for number, name in enumerate(names)}
 
@@ -91,8 +92,8 @@ def estimate_distinct_counts(df: DataFrame, names: Sequence[str], precision: int
     The relative standard error is about ``2 ** (-precision / 2)``, which is 0.8% by default.
     """
 
-    def measures(value: str) -> str:
-        sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {precision})"
-        return f"count({value}) AS n_filled, hll_sketch_estimate({sketch}) AS n_distinct"
+    def measures(value: Column) -> dict[str, Column]:
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), precision)
+        return {"n_filled": F.count(value), "n_distinct": F.hll_sketch_estimate(sketch)}
 
-    return _per_column(df, names, [measures(value_sql(df, name)) for name in names]).drop("n_rows")
+    return _per_column(df, names, [measures(value_or_null(df, name)) for name in names]).drop("n_rows")

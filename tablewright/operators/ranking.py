@@ -47,4 +47,4 @@ def rank_rows(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] =
         shifts[part, *group] = [sizes[group] + 1 - first]
         sizes[group] += count
     shifted = attach_per_group(laid_out, ["_part", *by], shifts, "_shift long")
-    return Ranked(shifted.select(*columns(df.columns), F.expr("_slot + _shift").alias(name)), dict(sizes))
+    return Ranked(shifted.select(*columns(df.columns), (F.col("_slot") + F.col("_shift")).alias(name)), dict(sizes))

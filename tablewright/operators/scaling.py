@@ -10,8 +10,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import quote
-from tablewright.functions.numeric import double_sql, finite, is_finite, sum_sql
+from tablewright.functions.names import column
+from tablewright.functions.numeric import add_up, finite, is_finite
 from tablewright.operators.cleaning import columns_of_type
 from tablewright.operators.selection import exact_quantiles
 from tablewright.stages import Fitted, Learner
@@ -70,8 +70,8 @@ class Bins(Fitted):
         return F.get(F.lit(self.edges).cast("array<double>"), number)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        passed = [f"int({quote(self.name)} > {double_sql(edge)})" for edge in self.edges[1:-1]]
-        return df.withColumn(self.output_col, F.when(is_finite(self.name), F.expr(sum_sql(passed or ["0"]))))
+        passed = [(column(self.name) > float(edge)).cast("int") for edge in self.edges[1:-1]]
+        return df.withColumn(self.output_col, F.when(is_finite(self.name), add_up(passed)))
 
 
 @dataclass(eq=False)

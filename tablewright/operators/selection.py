@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from tablewright.functions.names import ColumnOrName, column, columns, quote
+from tablewright.functions.names import ColumnOrName, column, columns
+from tablewright.functions.numeric import is_finite
 from tablewright.functions.vectors import evaluated_once
 from tablewright.runtime import as_tuples, collect_bounded, small_frame
 
@@ -53,7 +54,8 @@ class OrderStatistics:
 
 def value_band(name: str, per_log_unit: int = BANDS_PER_LOG_UNIT) -> Column:
     """A whole number that never falls as a finite value rises, and takes few values whatever their scale."""
-    return F.expr(f"floor(signum({quote(name)}) * log1p(abs(double({quote(name)}))) * {per_log_unit})")
+    value = column(name).cast("double")
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * per_log_unit)
 
 
 def order_statistics(
@@ -71,8 +73,8 @@ def order_statistics(
     value = column(value) if isinstance(value, str) else evaluated_once(value)
     values = df.select(*columns(by), value).toDF(*keys, "value")
     if not isinstance(values.schema["value"].dataType, IntegralType):
-        values = values.selectExpr(*keys, "double(value) AS value")
-    values = values.where("abs(double(value)) < double('inf')").withColumn("band", value_band("value"))
+        values = values.withColumn("value", F.col("value").cast("double"))
+    values = values.where(is_finite("value")).withColumn("band", value_band("value"))
 
     cells = _histogram(values, keys)
     sizes = {group: int(histogram["count"].sum()) for group, histogram in cells.items()}
@@ -136,9 +138,10 @@ def _narrow(values: DataFrame, keys: list[str], wide: list[tuple[Group, ValueRan
     near = values.where(F.col("value").between(min(run.low for _, run in wide), max(run.high for _, run in wide)))
     same_band = [near["band"] == ranges["band"], *(near[name].eqNullSafe(ranges[name]) for name in keys)]
     inside = near.join(F.broadcast(ranges), same_band)
-    inside = inside.where("value BETWEEN first AND last").drop(ranges["band"])
+    value, first, last = F.col("value"), F.col("first"), F.col("last")
+    inside = inside.where(value.between(first, last)).drop(ranges["band"])
     slots = max(2, min(SLOTS_PER_RANGE, MAX_HISTOGRAM_CELLS // len(wide) - 1))
-    return _histogram(inside, ["range_no"], F.expr(f"floor((value - first) / (last - first) * {slots}) AS slot"))
+    return _histogram(inside, ["range_no"], F.floor((value - first) / (last - first) * slots).alias("slot"))
 
 
 def _range_holding(rank: int, cells: dict[str, np.ndarray], below: int) -> ValueRange:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.draws import md5_digest, md5_key, random_key
 from tablewright.functions.names import ColumnOrName, as_names, column, columns
+from tablewright.functions.numeric import add_up
 from tablewright.functions.vectors import evaluated_once
 from tablewright.operators.joins import attach_per_group
 from tablewright.operators.selection import Group, order_statistics
@@ -85,7 +86,7 @@ def mark_test_rows(
 
 def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training and the test rows of a table that has ``is_test``, without that column."""
-    return marked.where(~F.col(IS_TEST)).drop(IS_TEST), marked.where(IS_TEST).drop(IS_TEST)
+    return marked.where(~F.col(IS_TEST)).drop(IS_TEST), marked.where(F.col(IS_TEST)).drop(IS_TEST)
 
 
 def assign_folds(df: DataFrame, key: ColumnOrName, folds: int, stratum: ColumnOrName) -> tuple[DataFrame, int]:
@@ -107,5 +108,5 @@ def assign_folds(df: DataFrame, key: ColumnOrName, folds: int, stratum: ColumnOr
     ends = [[0] * (folds - 1)] * (max(found.sizes, default=(0,))[0] + 1)
     for group, size in found.sizes.items():
         ends[group[0]] = [found.value(group, rank) for rank in last_ranks(size)]
-    passed = [f"int(_key > array({', '.join(f'{end}L' for end in block)})[_stratum])" for block in zip(*ends)]
-    return keyed.withColumn("fold", F.expr(" + ".join(passed))).drop("_key", "_stratum"), sum(found.sizes.values())
+    passed = [(F.col("_key") > F.get(F.lit(list(block)), "_stratum")).cast("int") for block in zip(*ends)]
+    return keyed.withColumn("fold", add_up(passed)).drop("_key", "_stratum"), sum(found.sizes.values())

@@ -20,7 +20,6 @@ from tablewright.models.tree import DecisionTree
 from tablewright.operators.encoding import LabelEncoder
 from tablewright.plans.inputs import N_FEATURES, SEED, output_folder, usable_vectors
 from tablewright.runtime import concurrently
-from tablewright.sources.parquet import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +68,7 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each unlabelled vector by the plain and the weighted vote of its five exact nearest neighbours."""
     examples = usable_vectors(spark, data_dir)
     model = NearestNeighbours(k=5).fit(examples)
-    found = model.with_neighbours(examples.where("label IS NULL").select("vec_id", "features"))
+    found = model.with_neighbours(examples.where(F.isnull("label")).select("vec_id", "features"))
     return found.withColumns({"plain": model.votes("uniform"), "weighted": model.votes("distance")}).select(
         "vec_id",
         top_class("plain", model.classes).alias("prediction"),
@@ -85,8 +84,12 @@ def knn_classify_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     model = NearestNeighbours(k=5, slack=1.0).fit(examples)
     found = model.with_neighbours(examples.select("id", "features"), exclude_self=True)
     listed = found.withColumn("votes", model.votes()).withColumn("prediction", top_class("votes", model.classes))
-    return listed.select("id", "prediction", F.posexplode("neighbours").alias("position", "near")).selectExpr(
-        "id AS vec_id", "position + 1 AS place", "near.id AS neighbour_id", "near.distance", "prediction"
+    return listed.select("id", "prediction", F.posexplode("neighbours").alias("position", "near")).select(
+        F.col("id").alias("vec_id"),
+        (F.col("position") + 1).alias("place"),
+        F.col("near.id").alias("neighbour_id"),
+        "near.distance",
+        "prediction",
     )
 
 
@@ -103,25 +106,27 @@ def kernel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         "k_gaussian": GaussianKernel(gamma=1),
         "k_custom": laplacian_kernel,
     }
-    vectors, landmarks = usable_vectors(spark, data_dir), read_parquet(spark, data_dir, "landmarks")
+    vectors, landmarks = usable_vectors(spark, data_dir), spark.read.parquet(f"{data_dir}/landmarks.parquet")
     return kernel_values(vectors, landmarks, kernels, "vec_id", "landmark_id", N_FEATURES)
 
 
 def _per_kernel(examples: DataFrame, machines: Mapping[str, ClassifierModel], *carried: str) -> DataFrame:
     """One row per example and kernel, from one scan."""
     entries = [
-        f"struct('{name}' AS kernel, {name}_margin[1] AS margin, {name} AS prediction)" for name in machines
+        F.struct(
+            F.lit(name).alias("kernel"), F.col(f"{name}_margin")[1].alias("margin"), F.col(name).alias("prediction")
+        )
+        for name in machines
     ]
-    scored = score_side_by_side(examples, machines).selectExpr(
-        "vec_id", *carried, f"inline(array({', '.join(entries)}))"
-    )
+    scored = score_side_by_side(examples, machines).select("vec_id", *carried, F.inline(F.array(*entries)))
     return scored.select("vec_id", "kernel", *carried, "margin", "prediction")
 
 
 def svm_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every vector with the stored support vectors, under each of the three built-in kernels."""
-    support = read_parquet(spark, data_dir, "landmarks").where(F.col("alpha") > MIN_SUPPORT_WEIGHT)
-    stored = SupportVectorModel.from_support_vectors(support, F.expr("alpha * side"), N_FEATURES, "linear", STORED_BIAS)
+    support = spark.read.parquet(f"{data_dir}/landmarks.parquet").where(F.col("alpha") > MIN_SUPPORT_WEIGHT)
+    weight = F.col("alpha") * F.col("side")
+    stored = SupportVectorModel.from_support_vectors(support, weight, N_FEATURES, "linear", STORED_BIAS)
     return _per_kernel(usable_vectors(spark, data_dir), {name: stored.with_kernel(name) for name in KERNELS})
 
 
@@ -138,7 +143,7 @@ def svm_fit_predict(spark: SparkSession, data_dir: str, output_dir: str | None =
         SupportVectorMachine("linear", c=1), examples, output_folder(spark, output_dir, "svm_fit_predict")
     )
     log.info("Training accuracy: %.4f", model.score(examples))
-    return model.transform(examples).selectExpr("vec_id", "side", "margin[1] AS margin", "prediction")
+    return model.transform(examples).select("vec_id", "side", F.col("margin")[1].alias("margin"), "prediction")
 
 
 def kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

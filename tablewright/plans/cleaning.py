@@ -15,7 +15,6 @@ from tablewright.operators.cleaner import LABEL, CleaningRules, TableCleaner
 from tablewright.plans.inputs import listing_cleaner, output_folder
 from tablewright.runtime import concurrently, small_frame
 from tablewright.sources.batches import append_in_batches, batch_bounds
-from tablewright.sources.parquet import read_parquet, write_parquet
 from tablewright.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -68,8 +67,8 @@ def store_clean_table(df: DataFrame, cleaner: TableCleaner, folder: str) -> tupl
     features, target = rules.split_target(cleaned)
     concurrently(
         df.sparkSession,
-        partial(write_parquet, features, f"{folder}/features"),
-        partial(write_parquet, target, f"{folder}/target"),
+        lambda: features.write.parquet(f"{folder}/features"),
+        lambda: target.write.parquet(f"{folder}/target"),
         partial(_log_missing, cleaned, [*rules.numeric_text, *rules.embedded_numbers, LABEL]),
     )
     return rules, cleaned
@@ -78,7 +77,7 @@ def store_clean_table(df: DataFrame, cleaner: TableCleaner, folder: str) -> tupl
 def clean_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the listings into a model-ready feature table and the target ``sold``, and store both."""
     folder = output_folder(spark, output_dir, "clean_table")
-    rules, cleaned = store_clean_table(read_parquet(spark, data_dir, "listings"), listing_cleaner(), folder)
+    rules, cleaned = store_clean_table(spark.read.parquet(f"{data_dir}/listings.parquet"), listing_cleaner(), folder)
     return in_fixed_columns(cleaned, rules)
 
 
@@ -87,7 +86,8 @@ def clean_batches(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Running again with the same ``output_dir`` finishes a load that was stopped.
     """
-    folder, listings = output_folder(spark, output_dir, "clean_batches"), read_parquet(spark, data_dir, "listings")
+    folder = output_folder(spark, output_dir, "clean_batches")
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet")
     cleaner = listing_cleaner(normalize_levels=True, drop_first_level=False)
     rules, bounds = concurrently(
         spark, partial(cleaner.fit, listings), partial(batch_bounds, listings, "row_id", n_batches)
@@ -103,12 +103,12 @@ def clean_batches(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of every set of listings that are equal in all their data columns."""
-    return cleaning.drop_duplicates(read_parquet(spark, data_dir, "listings"), "row_id")
+    return cleaning.drop_duplicates(spark.read.parquet(f"{data_dir}/listings.parquet"), "row_id")
 
 
 def drop_sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the listings that survive each rule for missing values, with their number of filled columns."""
-    listings = read_parquet(spark, data_dir, "listings").drop("blank")
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet").drop("blank")
     subset = _data_columns(listings)
     rules = {"all": ("all", None), "thresh": ("any", MOSTLY_FILLED), "any": ("any", None)}
     passed = [
@@ -120,18 +120,20 @@ def drop_sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the respondents whose test scores and log wage are all filled in."""
-    return cleaning.complete_cases(read_parquet(spark, data_dir, "wage_survey"), ["person_id", "iq", "kww", "lwage"])
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
+    return cleaning.complete_cases(answers, ["person_id", "iq", "kww", "lwage"])
 
 
 def drop_null_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop sparse rows and then sparse columns under a lax and a strict minimum, and store both tables."""
-    folder, listings = output_folder(spark, output_dir, "drop_null_columns"), read_parquet(spark, data_dir, "listings")
+    folder = output_folder(spark, output_dir, "drop_null_columns")
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet")
     subset = _data_columns(listings)
 
     def reduce_table(min_filled: int) -> list[tuple]:
         rows = cleaning.drop_sparse_rows(listings, subset, min_filled=min_filled)
         screened = cleaning.drop_sparse_columns(rows, subset, min_filled=min_filled)
-        write_parquet(screened.table, f"{folder}/min_filled_{min_filled}")
+        screened.table.write.parquet(f"{folder}/min_filled_{min_filled}")
         return [(min_filled, *verdict) for verdict in screened.verdicts]
 
     lax, strict = concurrently(spark, partial(reduce_table, 1), partial(reduce_table, MOSTLY_FILLED))
@@ -141,10 +143,9 @@ def drop_null_columns(spark: SparkSession, data_dir: str, output_dir: str | None
 def coercion_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse rooms and size as numbers, store the result, and report how much of each ends up missing."""
     names = ["rooms", "size_text"]
-    texts = read_parquet(spark, data_dir, "listings").select("row_id", *names)
-    write_parquet(
-        profiling.coerce_numeric(texts, names), f"{output_folder(spark, output_dir, 'coercion_report')}/parsed"
-    )
+    texts = spark.read.parquet(f"{data_dir}/listings.parquet").select("row_id", *names)
+    folder = output_folder(spark, output_dir, "coercion_report")
+    profiling.coerce_numeric(texts, names).write.parquet(f"{folder}/parsed")
     return profiling.coercion_report(texts, names)
 
 
@@ -152,32 +153,34 @@ def extract_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the first, second and last number out of each listing's size text."""
     positions = {"first_number": 0, "second_number": 1, "last_number": -1}
     numbers = [text.extract_number("size_text", position).alias(name) for name, position in positions.items()]
-    return read_parquet(spark, data_dir, "listings").select("row_id", *numbers)
+    return spark.read.parquet(f"{data_dir}/listings.parquet").select("row_id", *numbers)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the percent of missing values in every incomplete column of the listings and in the target."""
-    return profiling.null_profile(read_parquet(spark, data_dir, "listings"), target="sold")
+    return profiling.null_profile(spark.read.parquet(f"{data_dir}/listings.parquet"), target="sold")
 
 
 def cardinality_screen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each column's values exactly, and store the listings without the columns that have too many."""
-    listings = read_parquet(spark, data_dir, "listings")
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet")
     screened = profiling.drop_high_cardinality(listings, _data_columns(listings), MAX_CATEGORIES)
-    write_parquet(screened.table, f"{output_folder(spark, output_dir, 'cardinality_screen')}/categories")
+    screened.table.write.parquet(f"{output_folder(spark, output_dir, 'cardinality_screen')}/categories")
     return small_frame(spark, screened.verdicts, "column_name string, n_distinct long, kept boolean")
 
 
 def cardinality_screen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the category columns of the listings from sketches of their distinct counts."""
-    listings = read_parquet(spark, data_dir, "listings")
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet")
     estimates = profiling.estimate_distinct_counts(listings, _data_columns(listings))
     return estimates.withColumn("kept", F.col("n_distinct") <= MAX_CATEGORIES)
 
 
 def promote_header(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sheet of viewings under the names in its first line, and list its cells."""
-    table, names = cleaning.promote_header(read_parquet(spark, data_dir, "sheet_rows"), "line_no")
-    stored = write_parquet(table, f"{output_folder(spark, output_dir, 'promote_header')}/sheet")
+    table, names = cleaning.promote_header(spark.read.parquet(f"{data_dir}/sheet_rows.parquet"), "line_no")
+    folder = output_folder(spark, output_dir, "promote_header")
+    table.write.parquet(f"{folder}/sheet")
+    stored = spark.read.parquet(f"{folder}/sheet")
     cells = stored.select("line_no", F.posexplode(F.array(*columns(stored.columns[1:]))).alias("column_no", "cell"))
     return cells.select("line_no", "column_no", F.get(F.lit(names), "column_no").alias("column_name"), "cell")

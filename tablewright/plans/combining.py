@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import joins
-from tablewright.sources.parquet import read_parquet
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack both deliveries of listings, whose columns differ in order and presence."""
-    return joins.union_batches({name: read_parquet(spark, data_dir, name) for name in ("listings", "new_listings")})
+    deliveries = {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("listings", "new_listings")}
+    return joins.union_batches(deliveries)
 
 
 def merge_key_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every listing its seller's entry in the register, though one seller has much of the table."""
-    listings = read_parquet(spark, data_dir, "listings").select("row_id", "seller_id", "price", "city")
-    sellers = joins.set_index(read_parquet(spark, data_dir, "sellers"), "seller_id")
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet").select("row_id", "seller_id", "price", "city")
+    sellers = joins.set_index(spark.read.parquet(f"{data_dir}/sellers.parquet"), "seller_id")
     merged = joins.merge(listings, sellers, left_on="seller_id", how="left")
     return merged.select("row_id", "seller_id", "price", "city_x", "seller_name", "city_y", "rating")
 
@@ -24,7 +24,7 @@ def merge_key_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_on_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the listings of both deliveries by property code, keeping those without a partner."""
     earlier, later = (
-        read_parquet(spark, data_dir, name).select("row_id", "ref_code", "price", "deal")
+        spark.read.parquet(f"{data_dir}/{name}.parquet").select("row_id", "ref_code", "price", "deal")
         for name in ("listings", "new_listings")
     )
     merged = joins.merge(earlier, later, "ref_code", "ref_code", how="outer")
@@ -33,6 +33,6 @@ def merge_on_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put documents and their labels side by side, and say in which of the two each id was found."""
-    documents = read_parquet(spark, data_dir, "documents").select("doc_id", "lang", "n_chars")
-    labels = read_parquet(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "lang", "n_chars")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality", "toxic")
     return joins.attach_columns(documents, labels, "doc_id", indicator="found_in")

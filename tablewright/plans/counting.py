@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import Pattern
 from tablewright.operators import counting, distribution
 from tablewright.operators.features import add_threshold_flag
-from tablewright.sources.parquet import read_parquet
 
 VIEW, BEDROOMS = "(sea|lake) view", "[0-9]+ ?bed"
 LINK = Pattern("https?://", "link_count")
@@ -24,27 +23,28 @@ def regex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         Pattern(BEDROOMS, "bed_count"),
         Pattern("(new)", "new_count", literal=True),
     ]
-    return counting.pattern_counts(read_parquet(spark, data_dir, "listings"), "blurb", patterns, by="seller_id")
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet")
+    return counting.pattern_counts(listings, "blurb", patterns, by="seller_id")
 
 
 def regex_weighted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, per city and kind of deal, the visits to listings that mention a garden, a view or bedrooms."""
     expressions = {"garden_visits": "garden", "view_visits": VIEW, "bed_visits": BEDROOMS}
     patterns = [Pattern(expression, name, ignore_case=True) for name, expression in expressions.items()]
-    listings = read_parquet(spark, data_dir, "listings")
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet")
     return counting.pattern_counts(listings, "blurb", patterns, by=["city", "deal"], weight_col="visits")
 
 
 def attach_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every archived post its author's numbers of posts with links and with hashtags."""
-    return counting.attach_pattern_counts(
-        read_parquet(spark, data_dir, "post_archive"), "tweet", [LINK, HASHTAG], "username"
-    )
+    posts = spark.read.parquet(f"{data_dir}/post_archive.parquet")
+    return counting.attach_pattern_counts(posts, "tweet", [LINK, HASHTAG], "username")
 
 
 def seller_keyword_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the sellers who advertise a balcony, and those rated above 4."""
-    listings, sellers = (read_parquet(spark, data_dir, name) for name in ("listings", "sellers"))
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet")
+    sellers = spark.read.parquet(f"{data_dir}/sellers.parquet")
     balcony = Pattern("balcony", ignore_case=True)
     register = sellers.select("seller_id", "rating")
     counted = counting.attach_pattern_counts(listings, "blurb", [balcony], "seller_id", onto=register)
@@ -53,20 +53,21 @@ def seller_keyword_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the listings of every city, as spelled, with its share."""
-    return counting.value_counts(read_parquet(spark, data_dir, "listings"), "city")
+    return counting.value_counts(spark.read.parquet(f"{data_dir}/listings.parquet"), "city")
 
 
 def frequency_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the twenty most active authors among those who are neither occasional nor prolific."""
-    return counting.frequency_band(read_parquet(spark, data_dir, "post_archive"), "username", lower=3, upper=100)
+    posts = spark.read.parquet(f"{data_dir}/post_archive.parquet")
+    return counting.frequency_band(posts, "username", lower=3, upper=100)
 
 
 def frequent_name_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose twenty active authors, then count for each day the posts that mention each of them."""
-    posts = read_parquet(spark, data_dir, "post_archive")
+    posts = spark.read.parquet(f"{data_dir}/post_archive.parquet")
     names = [row.username for row in counting.frequency_band(posts, "username", lower=1, upper=1000).collect()]
     mentions = [Pattern(f"@{name}", f"mentions{number}", literal=True) for number, name in enumerate(names)]
-    days = posts.where("posted_at IS NOT NULL").groupBy(F.col("posted_at").cast("date").alias("post_day"))
+    days = posts.dropna(subset="posted_at").groupBy(F.col("posted_at").cast("date").alias("post_day"))
     totals = days.agg(F.array(*counting.match_totals("tweet", mentions)).cast("array<long>").alias("totals"))
     listed = totals.select("post_day", F.posexplode("totals").alias("number", "mentions"))
     return listed.select(F.get(F.lit(names), "number").cast("string").alias("username"), "post_day", "mentions")
@@ -74,11 +75,12 @@ def frequent_name_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every log wage its place and height on the empirical cumulative distribution."""
-    heights = distribution.ecdf(read_parquet(spark, data_dir, "wage_survey"), "lwage", "person_id")
+    heights = distribution.ecdf(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), "lwage", "person_id")
     return heights.select("place", "lwage", "height")
 
 
 def ecdf_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the distributions of price, price change and visits by their hundred percentiles."""
-    curves = distribution.ecdf_summary(read_parquet(spark, data_dir, "listings"), ["price", "price_change", "visits"])
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet")
+    curves = distribution.ecdf_summary(listings, ["price", "price_change", "visits"])
     return curves.withColumnRenamed("point", "pct")

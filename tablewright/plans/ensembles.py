@@ -20,7 +20,6 @@ from tablewright.models.tuning import GridSearch
 from tablewright.operators.splitting import mark_test_rows, split_marked
 from tablewright.plans.inputs import SCORE_CLASSES, SEED, TEST_SHARE, output_folder, usable_vectors
 from tablewright.runtime import small_frame
-from tablewright.sources.parquet import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +82,7 @@ def ensemble_predict(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, output_dir, "ensemble_predict")
     _fit_and_save(VotingEnsemble(seed=SEED), spark, data_dir, folder)
     model = EnsembleModel.load(spark, f"{folder}/model")
-    unlabelled = usable_vectors(spark, data_dir).where("label IS NULL").select("vec_id", "features")
+    unlabelled = usable_vectors(spark, data_dir).where(F.isnull("label")).select("vec_id", "features")
     weights = [F.lit(weight).alias(f"w_{name}") for name, weight in model.weights.items()]
     return model.transform(unlabelled).select("vec_id", *model.members, *weights, "prediction")
 
@@ -99,8 +98,8 @@ def ensemble_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scores_and_weights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    weights = member_weights(read_parquet(spark, data_dir, "model_rounds"), "cv_score")
-    return read_parquet(spark, data_dir, "model_scores"), weights
+    weights = member_weights(spark.read.parquet(f"{data_dir}/model_rounds.parquet"), "cv_score")
+    return spark.read.parquet(f"{data_dir}/model_scores.parquet"), weights
 
 
 def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,43 +6,44 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.evaluation import abstention, lift, metrics
 from tablewright.evaluation.blending import models_without
-from tablewright.functions.numeric import double_sql, sum_sql
+from tablewright.functions.numeric import add_up
 from tablewright.functions.vectors import is_complete, top_class
 from tablewright.models.base import Classifier, ClassifierModel, TrainingSet
 from tablewright.models.gaussian import LinearDiscriminant, QuadraticDiscriminant
 from tablewright.models.mllib import MLlibClassifier
 from tablewright.plans.inputs import SCORE_CLASSES, SEED, TEST_SHARE, output_folder, usable_vectors
 from tablewright.runtime import settle
-from tablewright.sources.parquet import read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
 
-PERCENT = "int(round(100 * portion)) AS pct"
+
+def _whole_percent() -> Column:
+    return F.round(100 * F.col("portion")).cast("int").alias("pct")
 
 
 def classify_or_abstain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify a scored case only where the model gives one class over twice the chance of a blind guess."""
-    scores = read_parquet(spark, data_dir, "model_scores").where(is_complete("probability", len(SCORE_CLASSES)))
-    decided = abstention.classify_or_abstain(scores, SCORE_CLASSES)
+    scores = spark.read.parquet(f"{data_dir}/model_scores.parquet")
+    usable = scores.where(is_complete("probability", len(SCORE_CLASSES)))
+    decided = abstention.classify_or_abstain(usable, SCORE_CLASSES)
     return decided.select("case_id", "model", "top_probability", "classified", "prediction")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each model how accuracy rises and coverage falls with the certainty that is demanded."""
     thresholds = [0.25, 0.4, 0.5, 0.6, 0.8, 0.9, 1.0]
-    return abstention.threshold_sweep(
-        read_parquet(spark, data_dir, "model_scores"), SCORE_CLASSES, thresholds, ["model"]
-    )
+    scores = spark.read.parquet(f"{data_dir}/model_scores.parquet")
+    return abstention.threshold_sweep(scores, SCORE_CLASSES, thresholds, ["model"])
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate predicted against actual classes at each model's best certainty threshold."""
-    scores = read_parquet(spark, data_dir, "model_scores")
+    scores = spark.read.parquet(f"{data_dir}/model_scores.parquet")
     matrix = settle(abstention.confusion_matrix(scores, SCORE_CLASSES, [0.4, 0.5, 0.6, 0.8], ["model"]), "models")
     for summary in dict.fromkeys(matrix.select("model", "rate", "threshold", "n_classified", "n_rows").collect()):
         log.info("%s has its best rate, %s, above %g, where it classifies %d of %d rows", *summary)
@@ -53,30 +54,31 @@ def confident_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the labelled vectors that a linear discriminant classifies with a certainty above 0.8."""
     labelled = usable_vectors(spark, data_dir).dropna(subset="label")
     kept = abstention.confident_rows(LinearDiscriminant().fit_predict(labelled), threshold=0.8)
-    rows = kept.rows.selectExpr("vec_id", "features", "label", "certainty AS top_probability")
-    stored = write_parquet(rows, f"{output_folder(spark, output_dir, 'confident_rows')}/rows")
-    return stored.drop("features").selectExpr("*", f"{kept.n_before}L AS n_before", f"{kept.n_after}L AS n_after")
+    path = f"{output_folder(spark, output_dir, 'confident_rows')}/rows"
+    kept.rows.select("vec_id", "features", "label", F.col("certainty").alias("top_probability")).write.parquet(path)
+    counts = {"n_before": F.lit(kept.n_before).cast("long"), "n_after": F.lit(kept.n_after).cast("long")}
+    return spark.read.parquet(path).drop("features").withColumns(counts)
 
 
 def accuracy_and_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every outside model by accuracy and by support-weighted precision."""
-    scores = metrics.judged_rows(read_parquet(spark, data_dir, "model_scores"), SCORE_CLASSES)
+    scores = metrics.judged_rows(spark.read.parquet(f"{data_dir}/model_scores.parquet"), SCORE_CLASSES)
     predicted = scores.withColumn("prediction", top_class("probability", SCORE_CLASSES))
     return metrics.accuracy_and_precision(predicted, SCORE_CLASSES, ["model"])
 
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every outside model's probabilities by total, mean and sample-weighted log loss."""
-    scores = read_parquet(spark, data_dir, "model_scores")
+    scores = spark.read.parquet(f"{data_dir}/model_scores.parquet")
     losses = settle(metrics.log_loss(scores, SCORE_CLASSES, ["model"], weight_col="weight"), "models")
-    for row in losses.where("n_wrong_length > 0").collect():
+    for row in losses.where(F.col("n_wrong_length") > 0).collect():
         log.info("%s has %d rows without one probability per class", row.model, row.n_wrong_length)
-    return losses.where("n_rows > 0").drop("n_wrong_length")
+    return losses.where(F.col("n_rows") > 0).drop("n_wrong_length")
 
 
 def _target_scores(spark: SparkSession, data_dir: str, targets: list[str]) -> DataFrame:
     """The outside models' scores for some classes: probabilities, or margins for a model without any."""
-    scores = read_parquet(spark, data_dir, "model_scores")
+    scores = spark.read.parquet(f"{data_dir}/model_scores.parquet")
     by_margin = F.col("model").isin(models_without(scores, "probability"))
     scores = scores.withColumn("scores", F.when(by_margin, F.col("margin")).otherwise(F.col("probability")))
     judged = scores.where(F.col("label").isin(SCORE_CLASSES))
@@ -86,13 +88,13 @@ def _target_scores(spark: SparkSession, data_dir: str, targets: list[str]) -> Da
 def lift_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, for each model and class, how much better than chance its top tenth of cases is."""
     lifts = lift.exact_lift(_target_scores(spark, data_dir, SCORE_CLASSES), [0.1], ["model"])
-    return lifts.selectExpr("model", "target AS target_class", "targeted", "hits", "prior", "lift")
+    return lifts.select("model", F.col("target").alias("target_class"), "targeted", "hits", "prior", "lift")
 
 
 def lift_curve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each model's whole lift curve for the rare class d, without sorting the scores."""
     curves = lift.approximate_lift(_target_scores(spark, data_dir, ["d"]), lift.curve_portions(50), ["model"])
-    return curves.selectExpr("model", PERCENT, "targeted", "prior", "hits", "lift")
+    return curves.select("model", _whole_percent(), "targeted", "prior", "hits", "lift")
 
 
 def lift_curve_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,7 @@ def lift_curve_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     classifiers = {"lda": LinearDiscriminant(), "qda": QuadraticDiscriminant()}
     examples = usable_vectors(spark, data_dir)
     curves = lift.classifier_lift(examples, classifiers, [5], lift.curve_portions(50), TEST_SHARE, SEED)
-    return curves.selectExpr("model", PERCENT, "targeted", "hits", "lift")
+    return curves.select("model", _whole_percent(), "targeted", "hits", "lift")
 
 
 def mllib_lift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +110,7 @@ def mllib_lift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     classifiers = {"logistic": MLlibClassifier(LogisticRegression(maxIter=20))}
     examples, deciles = usable_vectors(spark, data_dir), [step / 10 for step in range(1, 11)]
     curves = lift.classifier_lift(examples, classifiers, None, deciles, TEST_SHARE, SEED, stratify=True)
-    return curves.selectExpr("target AS target_label", PERCENT, "targeted", "hits", "prior", "lift")
+    return curves.select(F.col("target").alias("target_label"), _whole_percent(), "targeted", "hits", "prior", "lift")
 
 
 @dataclass(eq=False)
@@ -119,10 +121,9 @@ class NearestMeanModel(ClassifierModel):
 
     def add_scores(self, df: DataFrame) -> DataFrame:
         distances = [
-            sum_sql([f"pow(get(features, {j}) - {double_sql(value)}, 2)" for j, value in enumerate(mean)])
-            for mean in self.means
+            add_up([(F.get("features", j) - value) ** 2 for j, value in enumerate(mean)]) for mean in self.means
         ]
-        scored = df.withColumn("margin", F.array(*[-F.expr(distance) for distance in distances]))
+        scored = df.withColumn("margin", F.array(*[-distance for distance in distances]))
         return scored.withColumn("prediction", top_class("margin", self.classes))
 
 
@@ -138,4 +139,4 @@ class NearestMean(Classifier):
 def custom_estimator_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the top-tenth lift of a nearest-mean classifier for every class, on its own training rows."""
     lifts = lift.classifier_lift(usable_vectors(spark, data_dir), {"nearest_mean": NearestMean()}, test_share=None)
-    return lifts.selectExpr("target AS target_label", "targeted", "hits", "prior", "lift")
+    return lifts.select(F.col("target").alias("target_label"), "targeted", "hits", "prior", "lift")

@@ -12,20 +12,18 @@ from tablewright.operators.encoding import LabelEncoder, OneHotEncoder, OrdinalE
 from tablewright.operators.features import add_powers, add_transformations, dates_to_days
 from tablewright.operators.scaling import QuantileBinner, Standardizer
 from tablewright.plans.inputs import LISTINGS_AS_OF, output_folder
-from tablewright.sources.parquet import read_parquet, write_parquet
 
 
 def days_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every time column of the listings into fractional days before the start of 2019."""
-    listings = read_parquet(spark, data_dir, "listings")
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet")
     return dates_to_days(listings.select("row_id", *columns_of_type(listings, TIME_TYPES)), LISTINGS_AS_OF)
 
 
 def signed_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take logarithms of savings and tenure, carrying the sign of negative amounts over."""
-    logged = add_transformations(
-        read_parquet(spark, data_dir, "wage_survey"), ["savings", "tenure"], F.log, suffix="_log"
-    )
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
+    logged = add_transformations(answers, ["savings", "tenure"], F.log, suffix="_log")
     logged = add_transformations(logged, ["savings"], F.log1p, suffix="_log1p")
     return logged.select("person_id", "savings_log", "savings_log1p", "tenure_log")
 
@@ -37,7 +35,7 @@ def custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         return 1 / (1 + F.exp(-value / 100))
 
     names = ["savings", "weekly_hours"]
-    answers = read_parquet(spark, data_dir, "wage_survey").select("person_id", *names)
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet").select("person_id", *names)
     return add_transformations(answers, names, logistic, keep_sign=False).drop(*names)
 
 
@@ -46,16 +44,17 @@ def interaction_and_power_terms(spark: SparkSession, data_dir: str) -> DataFrame
     kinds = {"a_times_b": "*", "a_plus_b": "+", "a_over_b": "/", "a_power_b": "**", "reciprocal": "reciprocal"}
     degrees = {"experience": 3, "tenure": 2}
     terms = [interaction("schooling", "children", kind).alias(name) for name, kind in kinds.items()]
-    answers = read_parquet(spark, data_dir, "wage_survey").select("person_id", *terms, *degrees)
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet").select("person_id", *terms, *degrees)
     return add_powers(answers, list(degrees), degrees).drop(*degrees)
 
 
 def one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store 0/1 indicators for the listings' categories, and list which one each listing sets."""
     names = ["grade", "deal", "heating", "city"]
-    listings = read_parquet(spark, data_dir, "listings").select("row_id", *names)
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet").select("row_id", *names)
     model = OneHotEncoder(names, max_categories=10).fit(listings)
-    write_parquet(model.transform(listings).drop(*names), f"{output_folder(spark, output_dir, 'one_hot')}/indicators")
+    folder = output_folder(spark, output_dir, "one_hot")
+    model.transform(listings).drop(*names).write.parquet(f"{folder}/indicators")
 
     def entry(name: str) -> Column:
         levels = model.levels.get(name, [])
@@ -73,22 +72,24 @@ def one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
 def ordinal_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Code the listings' categories by first appearance. A column with too many values is null throughout."""
     names = ["grade", "deal", "heating", "qty", "city"]
-    listings = read_parquet(spark, data_dir, "listings").select("row_id", *names)
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet").select("row_id", *names)
     model = OrdinalEncoder(names, "row_id", max_categories=20).fit(listings)
-    stored = write_parquet(model.transform(listings), f"{output_folder(spark, output_dir, 'ordinal_encode')}/codes")
-    return stored.withColumns(dict.fromkeys(model.dropped, F.lit(None).cast("int"))).select("row_id", *names)
+    folder = output_folder(spark, output_dir, "ordinal_encode")
+    model.transform(listings).write.parquet(f"{folder}/codes")
+    stored = spark.read.parquet(f"{folder}/codes").withColumns(dict.fromkeys(model.dropped, F.lit(None)))
+    return stored.select("row_id", *[F.col(name).cast("int") for name in names])
 
 
 def ordinal_encode_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code sellers and properties by first appearance, though there are too many to hold in one place."""
     names = ["seller_id", "ref_code"]
-    listings = read_parquet(spark, data_dir, "listings").select("row_id", *names)
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet").select("row_id", *names)
     return OrdinalEncoder(names, "row_id", max_categories=None).fit(listings).transform(listings)
 
 
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each vector's label as a class index and as a side of a binary problem, and decode it again."""
-    vectors = read_parquet(spark, data_dir, "feature_vectors")
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
     codes = LabelEncoder("label").fit(vectors)
     decoded = codes.decode("label_index").cast(vectors.schema["label"].dataType)
     return codes.transform(vectors).select("vec_id", "label_index", "side", decoded.alias("decoded"))
@@ -97,19 +98,19 @@ def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale test scores, savings and log wage to mean 0 and sample standard deviation 1."""
     names = ["iq", "kww", "savings", "lwage"]
-    answers = read_parquet(spark, data_dir, "wage_survey").select("person_id", *names)
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet").select("person_id", *names)
     return Standardizer(names).fit(answers).transform(answers)
 
 
 def standardize_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the test scores beside their standard scores under the population standard deviation."""
-    answers = read_parquet(spark, data_dir, "wage_survey").select("person_id", "iq", "kww")
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet").select("person_id", "iq", "kww")
     return Standardizer(["iq", "kww"], population=True, suffix="_s").fit(answers).transform(answers)
 
 
 def quantile_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each respondent their exact wage decile, with its edges."""
-    answers = read_parquet(spark, data_dir, "wage_survey")
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
     bins = QuantileBinner("lwage", 10).fit(answers)
     edges = [bins.edge(F.col("bin")).alias("lower_edge"), bins.edge(F.col("bin") + 1).alias("upper_edge")]
     return bins.transform(answers).select("person_id", "bin", *edges)
@@ -117,6 +118,6 @@ def quantile_bin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_bin_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the listings' prices into twenty nearly equal classes, from one pass of a sketch."""
-    prices = read_parquet(spark, data_dir, "listings").select("row_id", finite("price").alias("price"))
+    prices = spark.read.parquet(f"{data_dir}/listings.parquet").select("row_id", finite("price").alias("price"))
     bins = QuantileBinner("price", 20, rank_error=1e-4, allow_repeated_edges=True).fit(prices)
     return bins.transform(prices).withColumn("upper_edge", bins.edge(F.col("bin") + 1))

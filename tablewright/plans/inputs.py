@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.models.base import as_examples
 from tablewright.operators.cleaner import TableCleaner
-from tablewright.sources.parquet import read_parquet
 from tablewright.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
@@ -45,4 +44,5 @@ def listing_cleaner(**settings: object) -> TableCleaner:
 
 def usable_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vectors that are complete, ready for classifiers."""
-    return as_examples(read_parquet(spark, data_dir, "feature_vectors"), "vec_id", "features", n_features=N_FEATURES)
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    return as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)

@@ -21,7 +21,6 @@ from tablewright.models.regression import (
 from tablewright.operators.cleaner import LABEL
 from tablewright.plans.inputs import listing_cleaner, output_folder
 from tablewright.runtime import concurrently, small_frame
-from tablewright.sources.parquet import read_parquet, write_parquet
 from tablewright.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -33,14 +32,14 @@ DESIGN_COLUMNS = ["age", "schooling", "experience", "tenure", "iq", "kww", "week
 def linear_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Regress log wage on test scores, schooling, experience and tenure, and save the model."""
     predictors = ["iq", "kww", "schooling", "experience", "tenure"]
-    model = LeastSquares(predictors, "lwage").fit(read_parquet(spark, data_dir, "wage_survey"))
+    model = LeastSquares(predictors, "lwage").fit(spark.read.parquet(f"{data_dir}/wage_survey.parquet"))
     model.save(spark, f"{output_folder(spark, output_dir, 'linear_fit')}/model")
     rows = [(term, coefficient, model.n_rows) for term, coefficient in model.terms.items()]
     return small_frame(spark, rows, "term string, coefficient double, n_rows long")
 
 
 def _split_by_wave(spark: SparkSession, data_dir: str, predictors: list[str]) -> DataFrame:
-    answers = finite_rows(read_parquet(spark, data_dir, "wage_survey"), ["wave", "lwage", *predictors])
+    answers = finite_rows(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), ["wave", "lwage", *predictors])
     return answers.withColumn("is_test", F.col("wave") >= FIRST_HELD_OUT_WAVE)
 
 
@@ -48,7 +47,7 @@ def holdout_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the earlier waves, and list all residuals beside experience, which the model leaves out."""
     predictors = ["iq", "schooling"]
     answers = _split_by_wave(spark, data_dir, predictors)
-    model = LeastSquares(predictors, "lwage").fit(answers.where("NOT is_test"))
+    model = LeastSquares(predictors, "lwage").fit(answers.where(~F.col("is_test")))
     residuals = with_residuals(model, answers, "lwage")
     return residuals.select("person_id", "is_test", finite("experience").alias("experience"), "fitted", "residual")
 
@@ -56,49 +55,51 @@ def holdout_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a wage regression on the earlier waves that it was fitted on, and on the latest."""
     predictors = ["iq", "kww", "schooling", "experience"]
-    answers = _split_by_wave(spark, data_dir, predictors).withColumn("subset", F.expr("if(is_test, 'test', 'train')"))
-    model = LeastSquares(predictors, "lwage").fit(answers.where("NOT is_test"))
+    subset = F.when(F.col("is_test"), "test").otherwise("train")
+    answers = _split_by_wave(spark, data_dir, predictors).withColumn("subset", subset)
+    model = LeastSquares(predictors, "lwage").fit(answers.where(~F.col("is_test")))
     return regression_scores(model, answers, predictors, "lwage", by=["subset"])
 
 
 def compare_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether any interaction of schooling and children improves the fit of log wage."""
-    return compare_interactions(read_parquet(spark, data_dir, "wage_survey"), "schooling", "children", "lwage")
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
+    return compare_interactions(answers, "schooling", "children", "lwage")
 
 
 def polynomial_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit log wage as cubic in experience, quadratic in tenure and linear in schooling."""
     degrees = {"experience": 3, "tenure": 2, "schooling": 1}
-    fit = PolynomialRegression(list(degrees), "lwage", degrees).fit(read_parquet(spark, data_dir, "wage_survey"))
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
+    fit = PolynomialRegression(list(degrees), "lwage", degrees).fit(answers)
     rows = [(*term, value, fit.model.r2, fit.model.n_rows) for term, value in fit.raw_coefficients().items()]
     return small_frame(spark, rows, "column_name string, degree int, coefficient double, r2 double, n_rows long")
 
 
 def polynomial_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate the cubic fit of log wage on experience at 500 points across its range."""
-    fit = PolynomialRegression(["experience"], "lwage", 3).fit(read_parquet(spark, data_dir, "wage_survey"))
+    fit = PolynomialRegression(["experience"], "lwage", 3).fit(spark.read.parquet(f"{data_dir}/wage_survey.parquet"))
     log.info("In-sample R-squared: %s", fit.model.r2)
     return fit.curve(spark)
 
 
 def vif_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how collinear each wage predictor is with the others, without and with an intercept."""
-    return inflation_factors(read_parquet(spark, data_dir, "wage_survey"), DESIGN_COLUMNS)
+    return inflation_factors(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), DESIGN_COLUMNS)
 
 
 def vif_prune(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop collinear wage predictors one at a time, and store the design matrix that remains."""
-    design = finite_rows(
-        read_parquet(spark, data_dir, "wage_survey").select("person_id", *DESIGN_COLUMNS), DESIGN_COLUMNS
-    )
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
+    design = finite_rows(answers.select("person_id", *DESIGN_COLUMNS), DESIGN_COLUMNS)
     pruning = CollinearityPruner(DESIGN_COLUMNS, threshold=5).fit(design)
-    write_parquet(pruning.transform(design), f"{output_folder(spark, output_dir, 'vif_prune')}/design")
+    pruning.transform(design).write.parquet(f"{output_folder(spark, output_dir, 'vif_prune')}/design")
     return pruning.report(spark)
 
 
 def gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the gradient descent of the monthly wage on four scaled predictors."""
-    answers = read_parquet(spark, data_dir, "wage_survey").withColumn("wage", F.exp(finite("lwage")))
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet").withColumn("wage", F.exp(finite("lwage")))
     descent = GradientDescent(["iq", "kww", "experience", "tenure"], "wage", rate=1, tolerance=10)
     return descent.fit(answers).trace(spark)
 
@@ -106,18 +107,17 @@ def gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_prune_regress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From raw listings to a price model: clean, prune collinear features, store the rest and regress."""
     names = ["rooms", "size_text", "listed", "qty", "visits"]
-    listings = read_parquet(spark, data_dir, "listings")
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet")
     cleaned = listing_cleaner(target="price", one_hot=[]).fit(listings).transform(listings)
     if empty := [name for name in names if name not in cleaned.columns]:
         raise ValueError(f"No listing has a value in {empty}")
     design = finite_rows(checkpoint(cleaned.select("row_id", *names, LABEL)), [*names, LABEL])
     pruning = CollinearityPruner(names, threshold=3).fit(design)
+    folder = output_folder(spark, output_dir, "clean_prune_regress")
     model, _ = concurrently(
         spark,
         lambda: LeastSquares(list(pruning.kept), LABEL).fit(design),
-        lambda: write_parquet(
-            pruning.transform(design), f"{output_folder(spark, output_dir, 'clean_prune_regress')}/design"
-        ),
+        lambda: pruning.transform(design).write.parquet(f"{folder}/design"),
     )
     rows = [
         (term, term in model.terms, model.terms.get(term), model.r2, model.n_rows) for term in ["intercept", *names]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.models.regression import bootstrap_lines, finite_rows
@@ -11,33 +9,32 @@ from tablewright.operators.bootstrap import bootstrap, correlation, exact_resamp
 from tablewright.operators.splitting import mark_test_rows, split_marked
 from tablewright.plans.inputs import SEED, TEST_SHARE, output_folder
 from tablewright.runtime import concurrently, spread
-from tablewright.sources.parquet import read_parquet, write_parquet
 
 
 def train_test_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hold out exactly 30% of the respondents at random, and store the two parts as tables."""
     folder = output_folder(spark, output_dir, "train_test_split")
-    marked = mark_test_rows(read_parquet(spark, data_dir, "wage_survey"), "person_id", TEST_SHARE, SEED)
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
+    marked = mark_test_rows(answers, "person_id", TEST_SHARE, SEED)
     train, test = split_marked(marked)
-    concurrently(
-        spark, partial(write_parquet, train, f"{folder}/train"), partial(write_parquet, test, f"{folder}/test")
-    )
+    concurrently(spark, lambda: train.write.parquet(f"{folder}/train"), lambda: test.write.parquet(f"{folder}/test"))
     return marked.select("person_id", "is_test")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out exactly 30% of the labelled vectors at random, keeping each class's share."""
-    labelled = read_parquet(spark, data_dir, "feature_vectors").select("vec_id", "label").dropna(subset="label")
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    labelled = vectors.select("vec_id", "label").dropna(subset="label")
     return mark_test_rows(labelled, "vec_id", TEST_SHARE, SEED, stratify="label", quota_col="class_quota")
 
 
 def bootstrap_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw five resamples of the respondents with replacement, each exactly as large as the table."""
-    return exact_resamples(read_parquet(spark, data_dir, "wage_survey"), "person_id", replicates=5, seed=SEED)
+    return exact_resamples(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), "person_id", replicates=5, seed=SEED)
 
 
 def _wage_pairs(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    answers = read_parquet(spark, data_dir, "wage_survey").select("person_id", name, "lwage")
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet").select("person_id", name, "lwage")
     return spread(finite_rows(answers, [name, "lwage"]))
 
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.plans.inputs import output_folder
 from tablewright.runtime import cached, concurrently, spread
 from tablewright.sources import tables
-from tablewright.sources.parquet import read_parquet, write_parquet
+from tablewright.sources.files import absolute
 from tablewright.sources.stata import read_stata_files
 from tablewright.sources.workspace import unique_name
 from tablewright.streaming.posts import POST_COLUMNS, REASON, parse_posts
@@ -28,20 +26,20 @@ DAILY_ACTIVITY = """
 def ingest_stata_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the field offices' Stata returns into one table, and list the unreadable files in another."""
     folder = output_folder(spark, output_dir, "ingest_stata_files")
-    files = read_parquet(spark, data_dir, "survey_files")
+    files = spark.read.parquet(f"{data_dir}/survey_files.parquet")
     returns = read_stata_files(files, "file_id", "file_bytes", RETURN_COLUMNS, {"iq": "IQ", "kww": "KWW"})
-    observations, _ = concurrently(
+    concurrently(
         spark,
-        partial(write_parquet, returns.observations, f"{folder}/observations"),
-        partial(write_parquet, returns.unreadable, f"{folder}/unreadable_files"),
+        lambda: returns.observations.write.parquet(f"{folder}/observations"),
+        lambda: returns.unreadable.write.parquet(f"{folder}/unreadable_files"),
     )
-    return observations
+    return spark.read.parquet(f"{folder}/observations")
 
 
 def query_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the post archive as a table, where it lies, and ask it for each author's daily activity."""
     name = unique_name("post_archive")
-    tables.register_table(spark, name, f"{data_dir}/post_archive.parquet")
+    spark.catalog.createTable(name, absolute(spark, f"{data_dir}/post_archive.parquet"), source="parquet")
     return tables.read_table(spark, name, DAILY_ACTIVITY)
 
 
@@ -50,7 +48,7 @@ def _archive_copy(spark: SparkSession, data_dir: str, prefix: str, location: str
     name = unique_name(prefix)
     if tables.create_table(spark, name, location=location):
         raise FileExistsError(f"{location} already holds a table")
-    tables.insert_rows(read_parquet(spark, data_dir, "post_archive"), name)
+    tables.insert_rows(spark.read.parquet(f"{data_dir}/post_archive.parquet"), name)
     return name
 
 
@@ -58,9 +56,9 @@ def append_posts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Append the feed's posts to a copy of the archive, setting aside those too long for its columns."""
     folder = output_folder(spark, output_dir, "append_posts")
     name = _archive_copy(spark, data_dir, "posts", f"{folder}/posts")
-    feed = spread(read_parquet(spark, data_dir, "post_feed").select("payload"))
+    feed = spread(spark.read.parquet(f"{data_dir}/post_feed.parquet").select("payload"))
     with cached(parse_posts(feed).where(F.isnull(REASON)).select(*POST_COLUMNS)) as posts:
-        write_parquet(tables.append_rows(posts, name), f"{folder}/too_wide")
+        tables.append_rows(posts, name).write.parquet(f"{folder}/too_wide")
     return tables.read_table(spark, name)
 
 

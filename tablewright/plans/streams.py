@@ -14,7 +14,7 @@ from tablewright.operators.counting import match_totals
 from tablewright.plans.cleaning import in_fixed_columns
 from tablewright.plans.counting import HASHTAG, LINK
 from tablewright.plans.inputs import SCORE_CLASSES, listing_cleaner, output_folder, usable_vectors
-from tablewright.sources.parquet import read_parquet, stream_parquet
+from tablewright.sources.parquet import stream_parquet
 from tablewright.stages import Fitted
 from tablewright.streaming.capture import capture_posts, capture_temporarily, mark_kept, outcome_counts
 from tablewright.streaming.posts import PAYLOAD, REASON, SEQ, FieldMapping, parse_posts, route_to_phrases
@@ -106,7 +106,7 @@ def stream_clean_listings(spark: SparkSession, data_dir: str, output_dir: str |
     """Learn the cleaning rules on the stored listings, and apply them unchanged to the stream of new ones."""
     to = _destination(spark, output_dir, "stream_clean_listings")
     cleaner = listing_cleaner(one_hot=["deal"], normalize_levels=True, drop_first_level=False)
-    rules = _fixed_model(spark, to, lambda: cleaner.fit(read_parquet(spark, data_dir, "listings")))
+    rules = _fixed_model(spark, to, lambda: cleaner.fit(spark.read.parquet(f"{data_dir}/listings.parquet")))
     stored = _append(rules.transform(stream_parquet(spark, data_dir, "new_listings")), to, "row_id")
     return in_fixed_columns(stored, rules).drop("seller_id", "price_change", "visits", "updated")
 
@@ -116,8 +116,8 @@ def stream_classify_vectors(spark: SparkSession, data_dir: str, output_dir: str
     to = _destination(spark, output_dir, "stream_classify_vectors")
     model = _fixed_model(spark, to, lambda: LinearDiscriminant().fit(usable_vectors(spark, data_dir)))
     decided = classify_or_abstain(model.transform(stream_parquet(spark, data_dir, "feature_vectors")), model.classes)
-    outcome = "CASE classified WHEN true THEN 'classified' WHEN false THEN 'unclassified' ELSE 'invalid' END AS outcome"
-    return _append(decided.selectExpr("vec_id", outcome, "prediction", "top_probability"), to, "vec_id")
+    outcome = F.when(F.col("classified"), "classified").when(~F.col("classified"), "unclassified").otherwise("invalid")
+    return _append(decided.select("vec_id", outcome.alias("outcome"), "prediction", "top_probability"), to, "vec_id")
 
 
 def stream_confusion_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

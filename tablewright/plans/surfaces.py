@@ -15,7 +15,6 @@ from tablewright.operators.encoding import LabelEncoder
 from tablewright.operators.scaling import QuantileBinner
 from tablewright.plans.inputs import SEED, TEST_SHARE, output_folder, usable_vectors
 from tablewright.runtime import concurrently
-from tablewright.sources.parquet import read_parquet, write_parquet
 from tablewright.sources.stata import read_stata_files, read_stata_folder
 
 log = logging.getLogger(__name__)
@@ -50,24 +49,24 @@ def store_decile_surfaces(
     binned = QuantileBinner(label, 10, "decile").fit(loaded.observations).transform(loaded.observations)
     file_and_position = loaded.observations.columns[:2]
     surfaces = fit_surfaces(binned, file_and_position, features, "decile", models, TEST_SHARE, SEED)
-    stored, *_ = concurrently(
+    concurrently(
         spark,
-        lambda: write_parquet(surfaces.table().select(*MESH_COLUMNS, *models), f"{folder}/surfaces"),
-        partial(write_parquet, loaded.unreadable, f"{folder}/unreadable_files"),
+        lambda: surfaces.table().select(*MESH_COLUMNS, *models).write.parquet(f"{folder}/surfaces"),
+        lambda: loaded.unreadable.write.parquet(f"{folder}/unreadable_files"),
         partial(_held_out_scores, surfaces),
     )
-    return stored
+    return spark.read.parquet(f"{folder}/surfaces")
 
 
 def wage_decision_surfaces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Map the wage decile that five classifiers predict from IQ and KWW in the field offices' returns."""
     folder = output_folder(spark, output_dir, "wage_decision_surfaces")
-    files = read_parquet(spark, data_dir, "survey_files")
+    files = spark.read.parquet(f"{data_dir}/survey_files.parquet")
     return store_decile_surfaces(spark, files, ("IQ", "KWW"), "lwage", SINGLE_CLASSIFIERS, folder)
 
 
 def _wage_surfaces(spark: SparkSession, data_dir: str, models: Sequence[str]) -> Surfaces:
-    answers = read_parquet(spark, data_dir, "wage_survey")
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
     binned = QuantileBinner("lwage", 10, "decile", allow_repeated_edges=True).fit(answers).transform(answers)
     return fit_surfaces(binned, "person_id", ("iq", "kww"), "decile", models, TEST_SHARE, SEED)
 
@@ -75,15 +74,15 @@ def _wage_surfaces(spark: SparkSession, data_dir: str, models: Sequence[str]) ->
 def wage_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare six classifiers of the wage decile by held-out accuracy and by the deciles they ever predict."""
     surfaces = _wage_surfaces(spark, data_dir, [*SINGLE_CLASSIFIERS, "svm"])
-    shown = "array_join(CAST(classes AS array<string>), ',') AS surface_classes"
-    return surfaces.leaderboard("accuracy").selectExpr("model", "n_train", "n_test", "score AS accuracy", shown)
+    shown = F.array_join(F.col("classes").cast("array<string>"), ",").alias("surface_classes")
+    leaderboard = surfaces.leaderboard("accuracy")
+    return leaderboard.select("model", "n_train", "n_test", F.col("score").alias("accuracy"), shown)
 
 
 def score_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every respondent behind the linear discriminant's surface, with its prediction and certainty."""
-    return _wage_surfaces(spark, data_dir, ["lda"]).observations("lda").selectExpr(
-        "person_id", "is_test", "iq", "kww", "iq_s", "kww_s", "label AS actual", "prediction", "probability"
-    )
+    scored = _wage_surfaces(spark, data_dir, ["lda"]).observations("lda").withColumnRenamed("label", "actual")
+    return scored.select("person_id", "is_test", "iq", "kww", "iq_s", "kww_s", "actual", "prediction", "probability")
 
 
 def confident_decision_surface(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +93,8 @@ def confident_decision_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     surfaces = fit_surfaces(plane, "vec_id", ("u", "v"), "binary", ["qda"], TEST_SHARE, SEED, certainty=0.7)
     summary = surfaces.leaderboard("accuracy").first()
     log.info("Held-out accuracy: %s; classes on the surface: %s", summary.score, summary.classes)
-    return surfaces.table().selectExpr(*MESH_COLUMNS, "qda_margin[1] - qda_margin[0] AS margin", "qda AS prediction")
+    log_odds = F.col("qda_margin")[1] - F.col("qda_margin")[0]
+    return surfaces.table().select(*MESH_COLUMNS, log_odds.alias("margin"), F.col("qda").alias("prediction"))
 
 
 def ensemble_decision_surface(spark: SparkSession, data_dir: str) -> DataFrame:

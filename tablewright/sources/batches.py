@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import column, columns, quote
-from tablewright.functions.numeric import sum_sql
+from tablewright.functions.names import column, columns
+from tablewright.functions.numeric import add_up
 from tablewright.runtime import concurrently
 from tablewright.sources.tables import append_missing, create_table, insert_rows, read_table
 from tablewright.sources.workspace import fresh_folder, unique_name
@@ -35,7 +35,7 @@ def append_in_batches(
     with other bounds, adds only the rows that are missing. Returns the stored tables.
     """
     spark, staging = df.sparkSession, fresh_folder(df.sparkSession, "batches")
-    numbered = df.withColumn("_batch", F.expr(sum_sql([f"int({quote(id_col)} > {b}L)" for b in bounds] or ["0"])))
+    numbered = df.withColumn("_batch", add_up([(column(id_col) > bound).cast("int") for bound in bounds]))
     numbered.write.partitionBy("_batch").parquet(staging)
     staged = spark.read.schema(numbered.schema).parquet(staging)
 

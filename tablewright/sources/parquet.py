@@ -1,4 +1,4 @@
-"""A data folder that holds each table as ``<name>.parquet``, either one file or a folder of files."""
+"""A table of a data folder, stored as the file or folder ``<name>.parquet``, read as a stream."""
 
 from __future__ import annotations
 
@@ -11,11 +11,6 @@ from tablewright.runtime import core_count, leaves_cores_idle, task_count
 BATCH_BYTES_PER_TASK = 1 << 30
 
 
-def read_parquet(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def stream_parquet(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, one_batch: bool = False
 ) -> DataFrame:
@@ -23,7 +18,7 @@ def stream_parquet(
 
     A backlog is cut into batches sized for the cluster, or of ``files_per_batch``, unless ``one_batch`` is set.
     """
-    stored = read_parquet(spark, data_dir, name)
+    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
     reader = spark.readStream.schema(stored.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -33,9 +28,3 @@ def stream_parquet(
     folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
     stream = reader.parquet(f"{folder}/{{{name}.parquet}}")
     return stream.repartition(core_count(spark)) if leaves_cores_idle(stored) else stream
-
-
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as stored. An existing path is an error, never replaced."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -54,11 +54,6 @@ def create_table(
     return existed
 
 
-def register_table(spark: SparkSession, name: str, location: str) -> None:
-    """Give a name to existing Parquet data, where it lies and with the schema found in it."""
-    spark.catalog.createTable(name, absolute(spark, location), source="parquet")
-
-
 def read_table(spark: SparkSession, name: str, query: str | None = None) -> DataFrame:
     """The stored table as it is now, or the answer to a SQL query that calls it ``{table}``."""
     spark.catalog.refreshTable(name)
