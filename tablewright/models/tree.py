@@ -30,11 +30,11 @@ from tablewright.models.base import (
     Validation,
 )
 from tablewright.models.growth import Plan, Tree, grow_trees
+from tablewright.operators.selection import ValueRange, value_ranges
 
 LEAF = "leaf"
 NO_FOLD = -1
 CRITERIA = ("gini", "entropy")
-SAMPLE_ROWS_PER_BIN = 64
 MAX_INLINE_NODES = 127
 
 
@@ -74,14 +74,14 @@ class TreeModel(ClassifierModel):
 class DecisionTree(Classifier):
     """A binary tree of threshold splits that never splits a node of fewer than ``min_split`` rows.
 
-    The thresholds tried cut each feature into ``max_bins`` ranges with about as many different values.
+    The thresholds tried cut each feature into ``max_bins`` bins. They come from exact counts over all rows:
+    a value that holds many rows gets a bin of its own, and so does every value if there are few.
     """
 
     criterion: str = "gini"
     max_depth: int = 6
     min_split: int = 2
     max_bins: int = 64
-    seed: int = 0
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -89,14 +89,9 @@ class DecisionTree(Classifier):
             raise ValueError(f"Expected a criterion in {CRITERIA}, a positive depth and at least 2 bins: {self}")
 
     def _edges(self, training: TrainingSet) -> np.ndarray:
-        """Per feature, thresholds halfway between neighbouring values of a sample, evenly spaced by rank."""
-        sample = training.sample(SAMPLE_ROWS_PER_BIN * self.max_bins, self.seed)
-        edges = []
-        for values in to_matrix(sample[FEATURES], training.n_features).T:
-            distinct = np.unique(values)
-            above = np.arange(1, self.max_bins) * len(distinct) // self.max_bins
-            edges.append(distinct[np.maximum(above - 1, 0)] / 2 + distinct[above] / 2)
-        return np.array(edges)
+        values = training.rows.select(F.posexplode(FEATURES).alias("feature", "value"))
+        ranges = value_ranges(values, "value", 1 / self.max_bins, by=["feature"])
+        return np.array([_thresholds(ranges[(feature,)], self.max_bins) for feature in range(training.n_features)])
 
     def train(self, training: TrainingSet) -> TreeModel:
         plan = Plan(0, NO_FOLD, self.criterion, self.max_depth, self.min_split)
@@ -131,5 +126,19 @@ class DecisionTree(Classifier):
         return Validation(folds.accuracy(folds.rows.drop(LABEL), len(candidates), predict), refitted)
 
 
+def _thresholds(ranges: list[ValueRange], n_bins: int) -> np.ndarray:
+    """Halve the fullest bin that can be cut between two ranges until there are ``n_bins``, or none can."""
+    low, high = np.array([(run.low, run.high) for run in ranges]).T
+    rows_before, cuts = np.cumsum([0, *(run.count for run in ranges)]), np.array([0, len(ranges)])
+    for _ in range(min(n_bins, len(ranges)) - 1):
+        fullest = np.where(np.diff(cuts) > 1, np.diff(rows_before[cuts]), 0).argmax()
+        first, last = cuts[fullest : fullest + 2]
+        imbalance = np.abs(2 * rows_before[first + 1 : last] - rows_before[first] - rows_before[last])
+        cuts = np.insert(cuts, fullest + 1, first + 1 + imbalance.argmin())
+    below, above = high[cuts[1:-1] - 1], low[cuts[1:-1]]
+    halfway = np.clip(below / 2 + above / 2, below, np.nextafter(above, -np.inf))
+    return np.pad(halfway, (0, n_bins - 1 - len(halfway)), constant_values=high[-1])
+
+
 def _as_resample(training: TrainingSet, number: int) -> DataFrame:
     return training.indexed.withColumns({"copies": F.lit(1), "resample": F.lit(number), "fold": F.lit(0)})

@@ -7,7 +7,7 @@ nothing. Two scans are usual, and a trillion rows take about four.
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -58,6 +58,16 @@ def value_band(name: str, per_log_unit: int = BANDS_PER_LOG_UNIT) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * per_log_unit)
 
 
+def _banded(df: DataFrame, value: ColumnOrName, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The finite values with their ``band``, and the names that the grouping columns were given."""
+    keys = [f"key{number}" for number in range(len(by))]
+    value = column(value) if isinstance(value, str) else evaluated_once(value)
+    values = df.select(*columns(by), value).toDF(*keys, "value")
+    if not isinstance(values.schema["value"].dataType, IntegralType):
+        values = values.withColumn("value", F.col("value").cast("double"))
+    return values.where(is_finite("value")).withColumn("band", value_band("value")), keys
+
+
 def order_statistics(
     df: DataFrame,
     value: ColumnOrName,
@@ -69,13 +79,7 @@ def order_statistics(
     ``ranks`` receives the group sizes and returns each group's wanted ranks, counted from 0. A group
     is the tuple of its ``by`` values.
     """
-    keys = [f"key{number}" for number in range(len(by))]
-    value = column(value) if isinstance(value, str) else evaluated_once(value)
-    values = df.select(*columns(by), value).toDF(*keys, "value")
-    if not isinstance(values.schema["value"].dataType, IntegralType):
-        values = values.withColumn("value", F.col("value").cast("double"))
-    values = values.where(is_finite("value")).withColumn("band", value_band("value"))
-
+    values, keys = _banded(df, value, by)
     cells = _histogram(values, keys)
     sizes = {group: int(histogram["count"].sum()) for group, histogram in cells.items()}
     runs = {
@@ -84,7 +88,7 @@ def order_statistics(
         for rank in wanted
     }
     while wide := list({(group, run) for (group, _), run in runs.items() if run.low != run.high}):
-        cells = _narrow(values, keys, wide)
+        cells = _narrow(values, keys, wide, SLOTS_PER_RANGE)
         inside = {item: cells[(number,)] for number, item in enumerate(wide)}
         for (group, rank), run in runs.items():
             if (group, run) in inside:
@@ -115,20 +119,42 @@ def exact_quantiles(
     return {group: [interpolate(group, *at) for at in positions(size)] for group, size in found.sizes.items()}
 
 
+def value_ranges(
+    df: DataFrame, value: ColumnOrName, max_share: float, by: Sequence[str] = ()
+) -> dict[Group, list[ValueRange]]:
+    """Per group, all finite values in ascending ranges that hold one value or at most ``max_share`` of the rows."""
+
+    def listed(cells: dict[str, np.ndarray], below: int) -> list[ValueRange]:
+        fields = cells | {"below": below + np.cumsum(cells["count"]) - cells["count"]}
+        return [ValueRange(*cell) for cell in zip(*(fields[name].tolist() for name in ValueRange._fields))]
+
+    values, keys = _banded(df, value, by)
+    found = {group: listed(cells, 0) for group, cells in _histogram(values, keys).items()}
+    most = {group: max_share * sum(run.count for run in runs) for group, runs in found.items()}
+    while wide := [(g, run) for g, runs in found.items() for run in runs if run.count > most[g] and run.low < run.high]:
+        cells = _narrow(values, keys, wide, math.ceil(4 / max_share))
+        finer = {item: listed(cells[(number,)], item[1].below) for number, item in enumerate(wide)}
+        found = {g: [part for run in runs for part in finer.get((g, run), [run])] for g, runs in found.items()}
+    return found
+
+
 def _histogram(values: DataFrame, keys: list[str], *slot: Column) -> dict[Group, dict[str, np.ndarray]]:
     """Per group, the band, count, least and greatest value of every occupied cell, in ascending order."""
     cells = values.groupBy(*keys, "band", *slot).agg(
         F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
     )
     table = collect_bounded(cells, "groups to rank", MAX_HISTOGRAM_CELLS).sort_by("low")
-    members = defaultdict(list)
-    for row, group in enumerate(as_tuples(table.select(keys))):
-        members[group].append(row)
-    fields = {name: table[name].to_numpy() for name in ("band", "low", "high", "count")}
-    return {group: {name: array[rows] for name, array in fields.items()} for group, rows in members.items()}
+    names = ["band", "low", "high", "count"]
+    if not keys:
+        return {(): {name: table[name].to_numpy() for name in names}} if table.num_rows else {}
+    grouped = table.group_by(keys, use_threads=False).aggregate([(name, "list") for name in names])
+    return {
+        group: {name: grouped[f"{name}_list"][row].values.to_numpy() for name in names}
+        for row, group in enumerate(as_tuples(grouped.select(keys)))
+    }
 
 
-def _narrow(values: DataFrame, keys: list[str], wide: list[tuple[Group, ValueRange]]) -> dict:
+def _narrow(values: DataFrame, keys: list[str], wide: list[tuple[Group, ValueRange]], slots: int) -> dict:
     """A histogram inside each of the ranges, keyed by the range's position in the list."""
     value_type = values.schema["value"].dataType
     schema = StructType([values.schema[name] for name in (*keys, "band")])
@@ -140,7 +166,7 @@ def _narrow(values: DataFrame, keys: list[str], wide: list[tuple[Group, ValueRan
     inside = near.join(F.broadcast(ranges), same_band)
     value, first, last = F.col("value"), F.col("first"), F.col("last")
     inside = inside.where(value.between(first, last)).drop(ranges["band"])
-    slots = max(2, min(SLOTS_PER_RANGE, MAX_HISTOGRAM_CELLS // len(wide) - 1))
+    slots = max(2, min(slots, MAX_HISTOGRAM_CELLS // len(wide) - 1))
     return _histogram(inside, ["range_no"], F.floor((value - first) / (last - first) * slots).alias("slot"))
 
 

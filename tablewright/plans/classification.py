@@ -60,7 +60,7 @@ def gaussian_nb_classify(spark: SparkSession, data_dir: str, output_dir: str | N
 def decision_tree_classify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grow and save a Gini tree of depth 6, and give every vector its leaf and class."""
     folder = output_folder(spark, output_dir, "decision_tree_classify")
-    tree = DecisionTree("gini", max_depth=6, min_split=10, seed=SEED)
+    tree = DecisionTree("gini", max_depth=6, min_split=10)
     return _likeliest_classes(tree, usable_vectors(spark, data_dir), folder, "label", "leaf")
 
 

@@ -71,7 +71,7 @@ def test_loading_never_builds_a_class_that_is_not_marked_saveable(spark, tmp_pat
 
 
 @pytest.mark.parametrize("inline_terms", [200, 0])
-def test_gaussian_scores_are_the_same_in_sql_and_numpy_and_finite_far_away(spark, thirds, monkeypatch, inline_terms):
+def test_gaussian_scores_are_the_same_in_the_jvm_and_numpy_and_finite_far_away(spark, thirds, monkeypatch, inline_terms):
     monkeypatch.setattr(gaussian, "MAX_INLINE_TERMS", inline_terms)
     scored = to_pandas(
         QuadraticDiscriminant(0.3).fit(thirds).transform(examples_of(spark, [*POINTS, [1e300, -1e300]])), "id"
@@ -104,6 +104,16 @@ def test_with_a_bin_per_value_the_tree_is_the_exact_greedy_tree(spark, monkeypat
     assert model.tree.counts[model.tree.feature >= 0].sum(axis=1).min() >= 40
 
 
+@pytest.mark.parametrize(("offset", "scale"), [(0, 1), (1e9, 1e-3)])
+def test_a_tree_cuts_between_neighbouring_heaps_of_one_value(spark, offset, scale):
+    rng = np.random.default_rng(0)
+    kind = rng.choice(3, 30_000, p=[0.4, 0.4, 0.2])
+    heaped = np.where(kind < 2, kind, rng.uniform(1.5, 2.5, len(kind)))
+    rows = examples_of(spark, np.column_stack([offset + scale * heaped, rng.normal(size=len(kind))]), kind == 0)
+    assert DecisionTree(max_depth=1).fit(rows).score(rows) == 1
+    assert GridSearch(DecisionTree(), {"max_depth": [1, 3]}).fit(rows).accuracies == [1, 1]
+
+
 @pytest.mark.parametrize(("features", "labels"), [([[1.0]] * 3, [4, 2, 2]), ([[1.0], [2.0], [3.0]], [2, 2, 2])])
 def test_a_tree_does_not_split_equal_vectors_or_one_class(spark, features, labels):
     assert_rows(
