@@ -4,6 +4,9 @@ If the training rows are within the session's broadcast threshold, every task se
 Otherwise space is cut into cells of about equal population. Each query meets its own cell, which
 bounds the distance of its k-th neighbour, and then only the other cells within that distance. Copies
 of a vector are cut to the k lowest ids before the shuffle, since no others can be a neighbour.
+
+What an approximate search skips depends on the cells. It therefore goes by cell at every size, with cells
+that depend on the training rows alone.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ NEIGHBOURS = "neighbours"
 FIELDS = (ID, CLASS_INDEX, "copies")
 NEIGHBOURS_TYPE = f"array<struct<distance: double, {ID}: long, {CLASS_INDEX}: int, copies: int>>"
 ROWS_PER_CELL = 200_000
+MIN_APPROXIMATE_CELLS = 16
 MAX_LEAVES = 1 << 17
 MAX_SAMPLE_ROWS = 1 << 21
 SAMPLE_ROWS_PER_LEAF = 256
@@ -68,7 +72,7 @@ def nearest_neighbours(
         "_resample": resample,
         "_fold": fold if n_resamples else F.lit(-1),
     })
-    if n_rows * (8 * search.n_features + 24) <= broadcast_limit(queries.sparkSession):
+    if not search.slack and n_rows * (8 * search.n_features + 24) <= broadcast_limit(queries.sparkSession):
         found = _search_everywhere(spread(probes), points.toArrow(), search)
     else:
         found = _search_by_cell(probes, points, search, _cut_space(points, n_rows, n_resamples or 1, search))
@@ -168,7 +172,8 @@ class _Cells:
 
 def _cut_space(points: DataFrame, n_rows: int, n_resamples: int, search: Search) -> _Cells:
     """Cells of about equal population, from a sample of bounded size."""
-    wanted = max(2 * core_count(points.sparkSession), n_rows / ROWS_PER_CELL)
+    least = MIN_APPROXIMATE_CELLS if search.slack else 2 * core_count(points.sparkSession)
+    wanted = max(least, n_rows / ROWS_PER_CELL)
     n_leaves = min(math.ceil(wanted / n_resamples), MAX_LEAVES)
     share = min(SAMPLE_ROWS_PER_LEAF * n_leaves, MAX_SAMPLE_ROWS) / n_rows
     sample = points.where(uniform(0, ID, "_resample") < share).select("_vector")

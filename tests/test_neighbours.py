@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablewright.models import point_index
+from tablewright.models import neighbours, point_index
 from tablewright.models.base import TrainingSet
 from tablewright.models.knn import NearestNeighbours
 from tablewright.models.tuning import bootstrap_folds
@@ -43,6 +43,20 @@ def test_the_join_is_exact_with_hot_copies_crowded_queries_and_outliers(spark, e
     assert (np.vstack(found.ids) == plain.neighbours(train, queries, 4)[0]).all()
 
 
+def test_the_approximate_search_does_not_depend_on_the_session_or_the_layout(spark, configure, monkeypatch):
+    points = np.random.default_rng(0).normal(size=(3_000, 6))
+    rows = examples_of(spark, points, np.zeros(len(points)))
+
+    def found_with(threshold, cores):
+        configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+        monkeypatch.setattr(neighbours, "core_count", lambda spark: cores)
+        found = NearestNeighbours(slack=1.0).fit(rows.repartition(cores)).with_neighbours(rows.repartition(cores))
+        return np.vstack(to_pandas(found.select("id", found["neighbours.id"].alias("ids")), "id").ids)
+
+    found = found_with("10m", 2)
+    assert (found == found_with("-1", 11)).all() and (found != plain.neighbours(points, points, 5)[0]).any()
+
+
 def test_few_training_rows_twins_and_unusable_queries(spark, table, either_way):
     train = examples_of(spark, [[0.0], [2.0], [3.0]], [7, 1, 1])
     queries = table("id long, features array<double>", (1, [0.0]), (2, [0.5]), (3, None), (4, [1.0, 2.0]))
