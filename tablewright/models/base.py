@@ -19,7 +19,7 @@ from typing import Any, ClassVar, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.arrays import sum_over_batches
@@ -128,6 +128,14 @@ class TrainingSet:
         drawn = self.indexed.withColumn("draw", uniform(seed, ID, F.lit("sample")))
         return drawn.where(F.col("draw") < (2 * size + 50) / self.n_rows).orderBy("draw", ID).limit(size).toArrow()
 
+    def sample_by_class(self, sizes: Sequence[int], seed: int) -> pa.Table:
+        """At most ``sizes[k]`` random rows of each class k of :attr:`indexed` in id order, whatever the layout."""
+        shares = [(2 * size + 50) / count for size, count in zip(sizes, self.class_counts.values(), strict=True)]
+        drawn = self.indexed.withColumn("draw", uniform(seed, ID, F.lit("sample by class")))
+        shortlist = drawn.where(F.col("draw") < F.get(F.lit(shares), CLASS_INDEX))
+        ranked = shortlist.withColumn("place", F.row_number().over(Window.partitionBy(CLASS_INDEX).orderBy("draw", ID)))
+        return ranked.where(F.col("place") <= F.get(F.lit(list(sizes)), CLASS_INDEX)).toArrow().sort_by(ID)
+
 
 @dataclass(frozen=True)
 class Folds:

@@ -119,7 +119,7 @@ class HingeSolver:
             if not active:
                 log.info("Trained %d machines in %d passes", len(self.machines), passes)
                 return
-        log.warning("%d machines had not converged after %d passes", len(active), self.max_passes)
+        raise RuntimeError(f"{len(active)} machines had not converged after {self.max_passes} passes; raise max_passes")
 
     def _in_basis(self, sums: tuple) -> _Sums:
         losses, gap, gradient, drift, hessian = (self.c * part for part in sums)

@@ -36,7 +36,6 @@ from tablewright.runtime import collect_bounded
 from tablewright.stages import saveable
 
 EXACT_TOLERANCE, APPROXIMATE_TOLERANCE, CALIBRATION_TOLERANCE = 0.005, 0.02, 0.05
-MAX_CALIBRATION_ROWS = 5_000
 ROWS_AT_ONCE = 384
 KERNEL_VALUES_PER_TASK = 2_000_000
 
@@ -152,13 +151,15 @@ def _first_different(vectors: np.ndarray, count: int) -> np.ndarray:
     return vectors[np.sort(firsts)[:count]]
 
 
-def _calibrate(decision: DecisionFunction, held_out: pa.Table) -> np.ndarray:
-    """Each machine's sigmoid, from the held-out rows of its two classes."""
+def _calibrate(decision: DecisionFunction, held_out: pa.Table, class_sizes: list[int]) -> np.ndarray:
+    """Each machine's sigmoid, from the held-out rows of its two classes, at the odds that all rows give them."""
     rows, actual = to_matrix(held_out[FEATURES], decision.vectors.shape[1]), held_out[CLASS_INDEX].to_numpy()
+    log_weights = np.log(class_sizes) - np.log(np.maximum(np.bincount(actual, minlength=len(class_sizes)), 1))
     lines = []
-    for pair, margins in zip(combinations(range(decision.n_classes), 2), decision.pair_margins(rows).T):
-        in_pair = np.isin(actual, pair)
-        lines.append(_fit_sigmoid(margins[in_pair], actual[in_pair] == pair[1]))
+    for (earlier, later), margins in zip(combinations(range(decision.n_classes), 2), decision.pair_margins(rows).T):
+        in_pair = np.isin(actual, (earlier, later))
+        slope, intercept = _fit_sigmoid(margins[in_pair], actual[in_pair] == later)
+        lines.append((slope, intercept + log_weights[later] - log_weights[earlier]))
     return np.array(lines)
 
 
@@ -170,14 +171,20 @@ class SupportVectorMachine(Classifier):
         kernel: A name in ``kernels.KERNELS`` or a :data:`Kernel`. The linear kernel is not approximated.
         bias: None to use the fitted bias, or a number to put in its place.
         probability: Calibrate probabilities on rows that are held out at first and then trained on too.
+        calibration_rows: The most rows of each class to hold out for that, and never over a quarter of it.
+            They are collected, and weighted to the class's share of all rows.
+        n_landmarks: At how many sampled vectors a non-linear kernel is evaluated. More fit finer borders;
+            the cost of a pass grows with their square.
         tolerance: The share by which the loss may exceed its minimum. The default is stricter for the
             linear kernel than for others, where the choice of landmarks matters more.
+        max_passes: Training raises an error if it has not reached the tolerance in so many passes.
     """
 
     kernel: str | Kernel = "linear"
     c: float = 1.0
     bias: float | None = None
     probability: bool = False
+    calibration_rows: int = 2_000
     n_landmarks: int = 128
     tolerance: float | None = None
     max_passes: int = 200
@@ -194,11 +201,16 @@ class SupportVectorMachine(Classifier):
         if n_classes < 2:
             raise ValueError(f"A support vector machine needs two classes, not only {training.classes}")
         linear = kernel == LinearKernel()
-        n_held_out = min(MAX_CALIBRATION_ROWS, training.n_rows // 4) if self.probability else 0
-        sample = training.sample(max(n_held_out, 0 if linear else 3 * self.n_landmarks), self.seed)
-        held_out, held_out_ids = sample[:n_held_out], sample[ID].to_numpy()[:n_held_out]
-        # With the unit vectors as landmarks, the linear kernel's values are the features themselves.
-        landmarks = np.eye(width) if linear else _first_different(to_matrix(sample[FEATURES], width), self.n_landmarks)
+        class_sizes, held_out_ids = list(training.class_counts.values()), []
+        if self.probability:
+            held_out = training.sample_by_class([min(self.calibration_rows, n // 4) for n in class_sizes], self.seed)
+            held_out_ids = held_out[ID].to_numpy()
+        if linear:
+            # With the unit vectors as landmarks, the linear kernel's values are the features themselves.
+            landmarks = np.eye(width)
+        else:
+            sample = training.sample(3 * self.n_landmarks, self.seed)
+            landmarks = _first_different(to_matrix(sample[FEATURES], width), self.n_landmarks)
         solver = HingeSolver(kernel, landmarks, n_classes, self.c, self.max_passes)
         tolerance = self.tolerance or (EXACT_TOLERANCE if linear else APPROXIMATE_TOLERANCE)
 
@@ -218,6 +230,6 @@ class SupportVectorMachine(Classifier):
         with packed(training.indexed.select(ID, FEATURES, CLASS_INDEX), to_block, tasks) as blocks:
             if self.probability:
                 solver.minimise(blocks, CALIBRATION_TOLERANCE, skip_held_out=True)
-                calibration = _calibrate(decision(), held_out)
+                calibration = _calibrate(decision(), held_out, class_sizes)
             solver.minimise(blocks, tolerance)
         return SupportVectorModel(training.classes, replace(decision(), calibration=calibration))

@@ -107,7 +107,7 @@ def lift_curve_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mllib_lift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate the lift of MLlib's logistic regression for every class, on a stratified held-out part."""
-    classifiers = {"logistic": MLlibClassifier(LogisticRegression(maxIter=20))}
+    classifiers = {"logistic": MLlibClassifier(LogisticRegression())}
     examples, deciles = usable_vectors(spark, data_dir), [step / 10 for step in range(1, 11)]
     curves = lift.classifier_lift(examples, classifiers, None, deciles, TEST_SHARE, SEED, stratify=True)
     return curves.select(F.col("target").alias("target_label"), _whole_percent(), "targeted", "hits", "prior", "lift")

@@ -175,6 +175,20 @@ def test_kernels_separate_rings_that_no_line_does(spark):
     assert scores[0] < 0.75 and min(scores[1:]) > 0.95
 
 
+def test_a_rare_class_is_calibrated_on_its_own_rows_and_at_its_true_share(spark):
+    rare = np.arange(20_000) < 200
+    rows = examples_of(spark, np.random.default_rng(0).normal(size=(len(rare), 2)) + 2.5 * rare[:, None], rare)
+    assert np.bincount(TrainingSet(rows).sample_by_class([300, 50], seed=0)["class_index"]).tolist() == [300, 50]
+    scored = to_pandas(SupportVectorMachine(probability=True, calibration_rows=300).fit_predict(rows), "id")
+    probabilities = np.vstack(scored.probability)[:, 1]
+    assert probabilities.mean() == pytest.approx(0.01, rel=0.4) and probabilities[rare].mean() > 0.4
+
+
+def test_a_machine_that_has_not_converged_is_an_error(thirds):
+    with pytest.raises(RuntimeError, match="not converged after 2 passes"):
+        SupportVectorMachine(max_passes=2).fit(thirds)
+
+
 def test_machine_settings(spark, thirds):
     assert SupportVectorMachine(bias=0.5).fit(thirds).decision.biases.tolist() == [0.5] * 3
     for settings in ({"c": 0}, {"c": NAN}, {"kernel": "cubic"}):
