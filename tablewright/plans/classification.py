@@ -30,7 +30,7 @@ STORED_BIAS = 0.25
 
 def _fit_and_save(classifier: Classifier, examples: DataFrame, folder: str) -> ClassifierModel:
     model = classifier.fit(examples)
-    model.save(examples.sparkSession, f"{folder}/model")
+    model.save(f"{folder}/model")
     return model
 
 
@@ -153,7 +153,7 @@ def kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
     def train(kernel: str) -> ClassifierModel:
         model = SupportVectorMachine(kernel, c=1, seed=SEED).train(training)
-        model.save(spark, f"{folder}/{kernel}")
+        model.save(f"{folder}/{kernel}")
         log.info("Training accuracy with the %s kernel: %.4f", kernel, model.score(examples))
         return model
 

@@ -28,7 +28,7 @@ SEARCH_RESULT = "mean_accuracy double, is_best boolean"
 
 def _fit_and_save(classifier: Classifier, spark: SparkSession, data_dir: str, folder: str) -> ClassifierModel:
     model = classifier.fit(usable_vectors(spark, data_dir))
-    model.save(spark, f"{folder}/model")
+    model.save(f"{folder}/model")
     return model
 
 
@@ -81,7 +81,7 @@ def ensemble_predict(spark: SparkSession, data_dir: str, output_dir: str | None
     """Fit the ensemble, save it, and label the unlabelled vectors by the weighted vote of the loaded copy."""
     folder = output_folder(spark, output_dir, "ensemble_predict")
     _fit_and_save(VotingEnsemble(seed=SEED), spark, data_dir, folder)
-    model = EnsembleModel.load(spark, f"{folder}/model")
+    model = EnsembleModel.load(f"{folder}/model")
     unlabelled = usable_vectors(spark, data_dir).where(F.isnull("label")).select("vec_id", "features")
     weights = [F.lit(weight).alias(f"w_{name}") for name, weight in model.weights.items()]
     return model.transform(unlabelled).select("vec_id", *model.members, *weights, "prediction")

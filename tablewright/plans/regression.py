@@ -33,7 +33,7 @@ def linear_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Regress log wage on test scores, schooling, experience and tenure, and save the model."""
     predictors = ["iq", "kww", "schooling", "experience", "tenure"]
     model = LeastSquares(predictors, "lwage").fit(spark.read.parquet(f"{data_dir}/wage_survey.parquet"))
-    model.save(spark, f"{output_folder(spark, output_dir, 'linear_fit')}/model")
+    model.save(f"{output_folder(spark, output_dir, 'linear_fit')}/model")
     rows = [(term, coefficient, model.n_rows) for term, coefficient in model.terms.items()]
     return small_frame(spark, rows, "term string, coefficient double, n_rows long")
 

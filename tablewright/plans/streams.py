@@ -39,8 +39,8 @@ def _fixed_model(spark: SparkSession, to: Destination, fit: Callable[[], Fitted]
     """The model saved beside a stream's table. It is fitted on the first run, so a restart cannot change it."""
     path = f"{to.folder}/model"
     if not Fitted.is_saved(spark, path):
-        fit().save(spark, path)
-    return Fitted.load(spark, path)
+        fit().save(path)
+    return Fitted.load(path)
 
 
 def capture_to_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,19 +1,22 @@
 """Base classes for everything that learns from data, and the saving and loading of fitted models.
 
-Learners and fitted models are ``pyspark.ml`` estimators and models, so they fit into a ``Pipeline``.
-Their settings are plain dataclass fields.
+Learners and fitted models are ``pyspark.ml`` estimators and models, so they fit into a ``Pipeline``,
+and a fitted pipeline can be saved. Their settings are plain dataclass fields.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import importlib
+import inspect
 import json
+from collections.abc import Callable
 from datetime import datetime
 from typing import Any, Self
 
 import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources import files
@@ -35,7 +38,7 @@ class Learner(Estimator):
         Estimator.__init__(self)
 
 
-class Fitted(Model):
+class Fitted(Model, MLWritable, MLReadable):
     """A model whose subclasses are dataclasses of plain values, arrays, tables and other models."""
 
     def __init_subclass__(cls) -> None:
@@ -45,28 +48,77 @@ class Fitted(Model):
     def __post_init__(self) -> None:
         Model.__init__(self)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder: its state as JSON and any tables it holds as Parquet."""
-        parts: list[DataFrame | PipelineModel] = []
-        state = json.dumps(_encode(self, parts))
+    def write(self) -> MLWriter:
+        """The writer behind ``save(path)``, which stores the state as JSON and any tables as Parquet."""
+        return _Writer(self)
+
+    @classmethod
+    def read(cls, **functions: Callable) -> MLReader:
+        """The reader behind :meth:`load`."""
+        return _Reader(cls, functions)
+
+    @classmethod
+    def load(cls, path: str, **functions: Callable) -> Self:
+        """Read a saved model. Code is never saved, so pass any plain function again, as in ``kernel=mine``."""
+        return cls.read(**functions).load(path)
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether the folder holds a complete model. The state is written after all its tables."""
+        return files.exists(spark, f"{path}/{STATE_FILE}")
+
+
+class _Writer(MLWriter):
+    def __init__(self, model: Fitted) -> None:
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        spark, parts = self.sparkSession, []
+        state = json.dumps(_encode(self.model, parts))
         for number, part in enumerate(parts):
             write = part.write.parquet if isinstance(part, DataFrame) else part.save
             write(f"{path}/part-{number}")
         files.write_text(spark, f"{path}/{STATE_FILE}", state)
+        # A saved pipeline looks here for the class that loads each of its stages.
+        kind = type(self.model)
+        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "uid": self.model.uid, "sparkVersion": spark.version}
+        files.write_text(spark, f"{path}/metadata/part-00000", json.dumps(metadata))
 
-    @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether the folder holds a complete model. The state is written last."""
-        return files.exists(spark, f"{path}/{STATE_FILE}")
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read a model that :meth:`save` wrote."""
-        model = _decode(json.loads(files.read_text(spark, f"{path}/{STATE_FILE}")), spark, path)
-        if not isinstance(model, cls):
-            raise TypeError(f"{path} holds a {type(model).__name__}, not a {cls.__name__}")
+class _Reader(MLReader):
+    def __init__(self, kind: type[Fitted], functions: dict[str, Callable]) -> None:
+        super().__init__()
+        self.kind, self.functions = kind, functions
+
+    def load(self, path: str) -> Fitted:
+        model = self._decode(json.loads(files.read_text(self.sparkSession, f"{path}/{STATE_FILE}")), path)
+        if not isinstance(model, self.kind):
+            raise TypeError(f"{path} holds a {type(model).__name__}, not a {self.kind.__name__}")
         return model
 
+    def _decode(self, state: Any, path: str, field: str | None = None) -> Any:
+        match state:
+            case list():
+                return [self._decode(item, path) for item in state]
+            case {"dict": items}:
+                return dict(self._decode(items, path))
+            case {"time": text}:
+                return datetime.fromisoformat(text)
+            case {"array": values, "dtype": dtype, "shape": shape}:
+                return np.array(values, dtype).reshape(shape)
+            case {"table": number, "schema": schema}:
+                return self.sparkSession.read.schema(schema).parquet(f"{path}/part-{number}")
+            case {"mllib": number}:
+                return PipelineModel.load(f"{path}/part-{number}")
+            case {"function": name}:
+                if field not in self.functions:
+                    raise TypeError(f"The model uses the function {name}; load it with {field}={name}")
+                return self.functions[field]
+            case {"class": [module, name], "fields": fields}:
+                return _saved_class(module, name)(**{key: self._decode(own, path, key) for key, own in fields.items()})
+        return state
+
 
 def _encode(value: Any, parts: list[DataFrame | PipelineModel]) -> Any:
     if value is None or isinstance(value, (bool, int, float, str)):
@@ -90,6 +142,8 @@ def _encode(value: Any, parts: list[DataFrame | PipelineModel]) -> Any:
     if (name := (type(value).__module__, type(value).__name__)) in _SAVEABLE:
         fields = {field.name: _encode(getattr(value, field.name), parts) for field in dataclasses.fields(value)}
         return {"class": name, "fields": fields}
+    if inspect.isfunction(value):
+        return {"function": value.__name__}
     raise TypeError(f"Cannot save a {type(value).__name__}; make it a dataclass marked @saveable")
 
 
@@ -100,22 +154,3 @@ def _saved_class(module: str, name: str) -> type:
     if (module, name) not in _SAVEABLE:
         raise TypeError(f"The model holds a {name}; import {module} before loading it")
     return _SAVEABLE[module, name]
-
-
-def _decode(state: Any, spark: SparkSession, path: str) -> Any:
-    match state:
-        case list():
-            return [_decode(item, spark, path) for item in state]
-        case {"dict": items}:
-            return dict(_decode(items, spark, path))
-        case {"time": text}:
-            return datetime.fromisoformat(text)
-        case {"array": values, "dtype": dtype, "shape": shape}:
-            return np.array(values, dtype).reshape(shape)
-        case {"table": number, "schema": schema}:
-            return spark.read.schema(schema).parquet(f"{path}/part-{number}")
-        case {"mllib": number}:
-            return PipelineModel.load(f"{path}/part-{number}")
-        case {"class": [module, name], "fields": fields}:
-            return _saved_class(module, name)(**{key: _decode(value, spark, path) for key, value in fields.items()})
-    return state

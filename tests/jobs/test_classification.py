@@ -24,7 +24,7 @@ def test_gaussian_classifiers_and_their_saved_models(spark, data_dir, tmp_path,
     result = to_pandas(job(spark, data_dir, str(tmp_path)), "vec_id")
     assert list(result.vec_id) == list(ids) and list(result.prediction) == list(predictions)
     assert_close(result.probability, posteriors.max(axis=1))
-    rescored = to_pandas(Fitted.load(spark, f"{tmp_path}/model").transform(usable_table(spark, data_dir)), "vec_id")
+    rescored = to_pandas(Fitted.load(f"{tmp_path}/model").transform(usable_table(spark, data_dir)), "vec_id")
     assert_close(np.vstack(rescored.probability), posteriors)
 
 

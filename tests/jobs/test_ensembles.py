@@ -26,7 +26,7 @@ def test_grid_search_qda(spark, data_dir, tmp_path):
         return plain.cross_validate(lambda *data: plain.gaussian("qda", *data, shrinkage)[0], features, labels)
 
     assert_first_best(result, [accuracy(step / 7) for step in range(8)])
-    assert result.is_best[TunedModel.load(spark, f"{tmp_path}/model").best]
+    assert result.is_best[TunedModel.load(f"{tmp_path}/model").best]
 
 
 def test_grid_search_knn(spark, data_dir):
@@ -68,7 +68,7 @@ def test_ensemble_fit(spark, data_dir):
 def test_ensemble_tuned_fit_refits_with_the_commonest_winner(spark, data_dir, tmp_path):
     result = to_pandas(ensembles.ensemble_tuned_fit(spark, data_dir, str(tmp_path)), "model", "round_no")
     assert_weighted_by_median(result)
-    saved = EnsembleModel.load(spark, f"{tmp_path}/model")
+    saved = EnsembleModel.load(f"{tmp_path}/model")
     for name, rows in result.groupby("model"):
         (final,), wins = set(rows.final_settings), rows.winning_settings.value_counts()
         assert wins[final] == wins.max() and json.loads(final) == saved.members[name].settings

@@ -15,7 +15,7 @@ def test_linear_fit_and_its_saved_model(spark, data_dir, tmp_path):
     expected = plain.least_squares(answers[names], answers.lwage)[0]
     assert_close(result.coefficient[["intercept", *names]], expected)
     assert set(result.n_rows) == {len(answers)}
-    assert_close(list(LinearModel.load(spark, f"{tmp_path}/model").terms.values()), expected)
+    assert_close(list(LinearModel.load(f"{tmp_path}/model").terms.values()), expected)
 
 
 def test_regression_metrics(spark, data_dir):

@@ -2,7 +2,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.feature import SQLTransformer
 
 from tablewright.models import gaussian, growth, tree
 from tablewright.models.base import Classifier, ClassifierModel, TrainingSet
@@ -15,6 +17,8 @@ from tablewright.models.regression import LinearModel
 from tablewright.models.svm import SupportVectorMachine, SupportVectorModel
 from tablewright.models.tree import DecisionTree
 from tablewright.models.tuning import GridSearch, bootstrap_folds, grid_points
+from tablewright.operators.scaling import Standardizer
+from tablewright.plans.classification import laplacian_kernel
 from tests import brute_force as plain
 from tests.odd_tables import NAN
 from tests.support import assert_close, assert_rows, examples_of, to_pandas
@@ -47,8 +51,8 @@ def test_every_classifier_takes_text_labels_skips_odd_vectors_and_survives_savin
     odd = table("id long, features array<double>, label int", (-1, None, 0), (-2, [1.0], 1), (-3, [NAN, 1.0], 2))
     rows = thirds.union(odd).selectExpr("id", "features", "array('low', 'mid', 'top''s')[label] AS label")
     model = CLASSIFIERS[name]().fit(rows)
-    model.save(spark, str(tmp_path))
-    scored = to_pandas(ClassifierModel.load(spark, str(tmp_path)).transform(rows), "id")
+    model.save(str(tmp_path))
+    scored = to_pandas(ClassifierModel.load(str(tmp_path)).transform(rows), "id")
     assert model.classes == ["low", "mid", "top's"] and scored[["prediction", "probability"]][:3].isna().all(axis=None)
     assert_close(np.vstack(scored.probability[3:]).sum(axis=1), 1)
     assert np.mean(scored.prediction[3:] == scored.label[3:]) == model.score(rows, "accuracy") > 0.7
@@ -56,18 +60,34 @@ def test_every_classifier_takes_text_labels_skips_odd_vectors_and_survives_savin
 
 def test_saving_never_replaces_a_model_and_loading_checks_its_kind(spark, thirds, tmp_path):
     model = LinearDiscriminant().fit(thirds)
-    model.save(spark, str(tmp_path))
+    model.save(str(tmp_path))
     with pytest.raises(FileExistsError):
-        model.save(spark, str(tmp_path))
+        model.save(str(tmp_path))
     with pytest.raises(TypeError, match="GaussianModel"):
-        LinearModel.load(spark, str(tmp_path))
+        LinearModel.load(str(tmp_path))
+
+
+def test_a_fitted_pipeline_survives_saving(thirds, tmp_path):
+    stages = [Standardizer(["id"], suffix="_s"), LinearDiscriminant(), SQLTransformer(statement="TABLE __THIS__")]
+    fitted = Pipeline(stages=stages).fit(thirds)
+    fitted.save(f"{tmp_path}/pipeline")
+    assert_rows(PipelineModel.load(f"{tmp_path}/pipeline").transform(thirds), fitted.transform(thirds).collect())
+
+
+def test_a_machine_with_the_callers_kernel_is_loaded_with_that_kernel(thirds, tmp_path):
+    model = SupportVectorMachine(laplacian_kernel, n_landmarks=20).fit(thirds)
+    model.save(str(tmp_path))
+    with pytest.raises(TypeError, match="kernel=laplacian_kernel"):
+        SupportVectorModel.load(str(tmp_path))
+    loaded = SupportVectorModel.load(str(tmp_path), kernel=laplacian_kernel)
+    assert_rows(loaded.transform(thirds), model.transform(thirds).collect())
 
 
 def test_loading_never_builds_a_class_that_is_not_marked_saveable(spark, tmp_path):
     # A tampered state, made up for this test.
     (tmp_path / "state.json").write_text('{"class": ["collections", "Counter"], "fields": {}}')
     with pytest.raises(TypeError, match="import collections"):
-        ClassifierModel.load(spark, str(tmp_path))
+        ClassifierModel.load(str(tmp_path))
 
 
 @pytest.mark.parametrize("inline_terms", [200, 0])

@@ -60,8 +60,8 @@ def test_moments_stay_accurate_far_from_zero(table, monkeypatch, width, fan_in):
 
 def test_a_cubic_in_years_is_recovered_and_saved(spark, tmp_path):
     rows = spark.range(1990, 2021).selectExpr("id AS year", "pow(id - 2000, 3) AS y")
-    PolynomialRegression(["year"], "y", 3).fit(rows).save(spark, str(tmp_path))
-    model = PolynomialModel.load(spark, str(tmp_path))
+    PolynomialRegression(["year"], "y", 3).fit(rows).save(str(tmp_path))
+    model = PolynomialModel.load(str(tmp_path))
     assert_close(list(model.raw_coefficients().values()), [-8e9, 12e6, -6e3, 1])
     assert_close(to_pandas(model.curve(spark, 4), "point_no").fitted, [-1000, 0, 1000, 8000])
     for few in (rows.limit(3), rows.limit(0)):
