@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from tablewright.functions.vectors import complete_or_null, evaluated_once
-from tablewright.runtime import MAX_SUMMARY_ROWS, cached, core_count, spread, task_count
+from tablewright.runtime import MAX_SUMMARY_ROWS, cached, spread, task_count
 
 BLOCK_BYTES = 32 << 20
 MERGE_FAN_IN = 32
@@ -121,7 +121,8 @@ def sum_over_batches(
 ) -> dict[Hashable, Summary]:
     """Add up, under a few keys, the tuples of numbers and arrays that ``function`` yields for every batch.
 
-    Each task returns one total. With many tasks, these merge in a tree before they are collected.
+    Each task returns one total. Unless ``n_tasks`` says that there are few, the totals are merged into at
+    most :data:`MERGE_FAN_IN` before they are collected.
     """
 
     def add_up(items: Iterable[tuple[Hashable, Summary]]) -> dict:
@@ -139,7 +140,7 @@ def sum_over_batches(
         return add_up(item for totals in unpack(batches) for item in totals.items())
 
     partials = df.mapInArrow(summarise, BLOCKS)
-    if (n_tasks or core_count(df.sparkSession)) > MERGE_FAN_IN:
-        grouped = partials.withColumn("task", F.spark_partition_id()).repartition(MERGE_FAN_IN, "task")
+    if n_tasks is None or n_tasks > MERGE_FAN_IN:
+        grouped = partials.withColumn("group", F.spark_partition_id() % MERGE_FAN_IN).repartition("group")
         partials = grouped.mapInArrow(lambda batches: [_as_row(merge(batches))], BLOCKS)
     return merge(partials.toArrow().to_batches())

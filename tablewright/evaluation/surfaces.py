@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -33,10 +34,14 @@ from tablewright.models.regression import finite_rows
 from tablewright.models.svm import SupportVectorMachine
 from tablewright.operators.cleaning import drop_sparse_rows
 from tablewright.operators.splitting import IS_TEST, mark_test_rows
-from tablewright.runtime import concurrently, small_frame, spread
+from tablewright.runtime import concurrently, core_count, small_frame, spread
 from tablewright.sources.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
+MESH_COLUMNS = ["ix", "iy", "x1", "x2"]
 MESH_PADDING = 0.5
+MESH_POINTS_PER_TASK = 1_000_000
 
 
 def classifiers_by_name(names: Sequence[str] | Mapping[str, Classifier]) -> Mapping[str, Classifier]:
@@ -49,18 +54,39 @@ def classifiers_by_name(names: Sequence[str] | Mapping[str, Classifier]) -> Mapp
     return {name: known[name] for name in names}
 
 
-def mesh_grid(spark: SparkSession, first: tuple[float, float], second: tuple[float, float], step: float) -> DataFrame:
-    """Points ``ix, iy, x1, x2`` from each range's start in steps, while below its end. Built without a join."""
+def mesh_grid(
+    spark: SparkSession,
+    first: tuple[float, float],
+    second: tuple[float, float],
+    step: float,
+    max_points: int | None = None,
+) -> DataFrame:
+    """Points ``ix, iy, x1, x2`` from each range's start in steps, while below its end. Built without a join.
+
+    One outlier can stretch a range, so the size is logged and decides the number of tasks. A mesh is never
+    clipped; one with more than ``max_points`` is an error.
+    """
 
     def points(start: float, end: float) -> int:
         estimate = max(math.ceil((end - start) / step) - 1, 0)
         return next(count for count in range(estimate, estimate + 3) if start + step * count >= end)
 
     nx, ny = points(*first), points(*second)
-    cells = spark.range(nx * ny).withColumns({"ix": (F.col(ID) / ny).cast("int"), "iy": (F.col(ID) % ny).cast("int")})
+    log.info("The mesh has %d x %d = %d points", nx, ny, nx * ny)
+    if max_points is not None and nx * ny > max_points:
+        raise ValueError(f"A mesh of {nx:,} x {ny:,} points exceeds {max_points:,}; remove outliers or widen the step")
+    numbers = spark.range(nx * ny, numPartitions=max(core_count(spark), math.ceil(nx * ny / MESH_POINTS_PER_TASK)))
+    cells = numbers.withColumns({"ix": (F.col(ID) / ny).cast("int"), "iy": (F.col(ID) % ny).cast("int")})
     return cells.withColumns({"x1": first[0] + step * F.col("ix"), "x2": second[0] + step * F.col("iy")})
 
 
+class Evaluation(NamedTuple):
+    """The mesh with each model's class under its name, and each model's score on the held-out rows."""
+
+    surface: DataFrame
+    scores: dict[str, float | None]
+
+
 @dataclass(frozen=True)
 class Surfaces:
     """Classifiers fitted on one split of one table, and the mesh that spans it.
@@ -77,7 +103,10 @@ class Surfaces:
 
         Where a model gives margins they decide the class, so the ensemble's surface follows its blend.
         """
-        scored = score_side_by_side(self.mesh.withColumn(FEATURES, F.array("x1", "x2")), self.models)
+        return self._score(self.mesh.withColumn(FEATURES, F.array("x1", "x2"))).drop(ID, FEATURES)
+
+    def _score(self, points: DataFrame) -> DataFrame:
+        scored = score_side_by_side(points, self.models)
         for name, model in self.models.items():
             if f"{name}_{MARGIN}" in scored.columns:
                 margins = column(f"{name}_{MARGIN}")
@@ -85,34 +114,40 @@ class Surfaces:
                     shown = F.when(margins[1] >= margins[0], model.classes[1]).otherwise(model.classes[0])
                 else:
                     shown = top_class(f"{name}_{MARGIN}", model.classes)
-                scored = scored.withColumn(name, shown)
-        return scored.drop(ID, FEATURES)
+                scored = scored.withColumn(name, F.when(F.isnull("ix"), column(name)).otherwise(shown))
+        return scored
 
-    def classes_shown(self) -> DataFrame:
-        """Per ``model``, the sorted ``classes`` that it predicts anywhere on the mesh."""
-        points = self.table().unpivot([], columns(self.models), "model", PREDICTION)
-        return points.groupBy("model").agg(F.sort_array(F.collect_set(PREDICTION)).alias("classes"))
+    def evaluate(self, metric: str = "accuracy", carried: Sequence[str] = ()) -> Evaluation:
+        """Score the mesh and the held-out rows together, so that a model joins its training rows only once.
 
-    def held_out_scores(self, metric: str = "accuracy") -> DataFrame:
-        """Per ``model``, its ``score`` on the held-out rows, all from one scan and by one metric."""
-        scored = score_side_by_side(self.rows.where(IS_TEST).select(ID, FEATURES, LABEL), self.models)
+        ``carried`` names score columns of :meth:`table` to keep in the surface.
+        """
+        mesh = self.mesh.withColumn(FEATURES, F.array("x1", "x2"))
+        held_out = self.rows.where(F.col(IS_TEST)).select(ID, FEATURES, LABEL)
+        scored = self._score(mesh.unionByName(held_out, allowMissingColumns=True))
         kind, suffix = (PROBABILITY, f"_{PROBABILITY}") if metric == "log_loss" else (PREDICTION, "")
         if lacking := [name for name in self.models if name + suffix not in scored.columns]:
             raise ValueError(f"Log loss needs probabilities, which {lacking} do not give")
-        stacked = scored.unpivot(LABEL, [column(name + suffix).alias(name) for name in self.models], "model", kind)
-        return metric_table(stacked, next(iter(self.models.values())).classes, metric, ["model"])
+
+        shown, judged = [*MESH_COLUMNS, *self.models, *carried], [name + suffix for name in self.models]
+        scored = checkpoint(scored.select(columns(dict.fromkeys([*shown, *judged, LABEL]))))
+        outcomes = [column(name + suffix).alias(name) for name in self.models]
+        stacked = scored.where(F.isnull("ix")).unpivot(LABEL, outcomes, "model", kind)
+        found = metric_table(stacked, next(iter(self.models.values())).classes, metric, ["model"]).collect()
+        scores = dict.fromkeys(self.models) | dict(found)
+        log.info("Held-out %s: %s", metric, scores)
+        return Evaluation(scored.where(F.isnotnull("ix")).select(columns(shown)), scores)
 
     def leaderboard(self, metric: str = "accuracy") -> DataFrame:
-        """Per ``model``: ``n_train``, ``n_test``, its held-out ``score`` and the ``classes`` on its surface."""
-        sizes, scores, shown = concurrently(
-            self.rows.sparkSession,
-            self.rows.agg(F.count_if(~F.col(IS_TEST)), F.count_if(IS_TEST)).first,
-            lambda: dict(self.held_out_scores(metric).collect()),
-            lambda: dict(self.classes_shown().collect()),
+        """Per ``model``: ``n_train``, ``n_test``, its held-out ``score`` and the sorted ``classes`` on its surface."""
+        spark = self.rows.sparkSession
+        sizes, (surface, scores) = concurrently(
+            spark, self.rows.agg(F.count_if(~F.col(IS_TEST)), F.count_if(IS_TEST)).first, partial(self.evaluate, metric)
         )
+        shown = surface.agg(*[F.sort_array(F.collect_set(own)) for own in columns(self.models)]).first()
         label_type = self.rows.schema[LABEL].dataType.simpleString()
         schema = f"model string, n_train long, n_test long, score double, classes array<{label_type}>"
-        return small_frame(self.rows.sparkSession, [(m, *sizes, scores.get(m), shown[m]) for m in self.models], schema)
+        return small_frame(spark, [(name, *sizes, scores[name], own) for name, own in zip(self.models, shown)], schema)
 
     def observations(self, name: str) -> DataFrame:
         """Every row, training and held out, with one model's ``prediction`` and top ``probability``."""
@@ -132,11 +167,13 @@ def fit_surfaces(
     scale: bool = True,
     step: float = 0.02,
     certainty: float | None = None,
+    max_mesh_points: int | None = None,
 ) -> Surfaces:
     """Scale the complete rows, split them once, and fit every classifier on the same training rows.
 
     With ``certainty``, the first classifier is first fitted on all rows, and only those that it
     classifies with more than that certainty are used. Scaling uses all rows, since it defines the axes.
+    The size of the mesh is logged, and checked against ``max_mesh_points``, before the models are fitted.
     """
     spark, ids, classifiers = df.sparkSession, as_names(id_cols), classifiers_by_name(classifiers)
     complete = drop_sparse_rows(finite_rows(df, features), [label], "any")
@@ -148,16 +185,18 @@ def fit_surfaces(
         rows = checkpoint(confident_rows(first_fit, certainty).rows.select(columns(rows.columns)))
 
     axes, marked = concurrently(
-        spark, partial(_axes, rows, features, scale), partial(
-            mark_test_rows, rows, ids, test_share, seed, portable=True
-        )
+        spark,
+        partial(_axes, rows, features, scale),
+        partial(mark_test_rows, rows, ids, test_share, seed, portable=True),
     )
+    ranges = [(axis.scaled(axis.least) - MESH_PADDING, axis.scaled(axis.greatest) + MESH_PADDING) for axis in axes]
+    mesh = mesh_grid(spark, *ranges, step, max_mesh_points)
+
     scaled = {f"{name}_s": axis.scaled(column(name)) for name, axis in zip(features, axes)}
     examples = checkpoint(spread(as_examples(marked.withColumns(scaled), row_id, list(scaled))))
     training = TrainingSet(examples.where(~F.col(IS_TEST)))
     models = concurrently(spark, *[partial(classifier.train, training) for classifier in classifiers.values()])
-    ranges = [(axis.scaled(axis.least) - MESH_PADDING, axis.scaled(axis.greatest) + MESH_PADDING) for axis in axes]
-    return Surfaces(examples, mesh_grid(spark, *ranges, step), dict(zip(classifiers, models)))
+    return Surfaces(examples, mesh, dict(zip(classifiers, models)))
 
 
 class _Axis(NamedTuple):

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.evaluation.surfaces import Surfaces, fit_surfaces
+from tablewright.evaluation.surfaces import MESH_COLUMNS, Surfaces, fit_surfaces
 from tablewright.functions.names import quote
 from tablewright.operators.encoding import LabelEncoder
 from tablewright.operators.scaling import QuantileBinner
@@ -20,13 +19,6 @@ from tablewright.sources.stata import read_stata_files, read_stata_folder
 log = logging.getLogger(__name__)
 
 SINGLE_CLASSIFIERS = ["lda", "qda", "gnb", "knn", "tree"]
-MESH_COLUMNS = ["ix", "iy", "x1", "x2"]
-
-
-def _held_out_scores(surfaces: Surfaces, metric: str = "accuracy") -> dict[str, float]:
-    scores = dict(surfaces.held_out_scores(metric).collect())
-    log.info("Held-out %s: %s", metric, scores)
-    return scores
 
 
 def store_decile_surfaces(
@@ -51,9 +43,8 @@ def store_decile_surfaces(
     surfaces = fit_surfaces(binned, file_and_position, features, "decile", models, TEST_SHARE, SEED)
     concurrently(
         spark,
-        lambda: surfaces.table().select(*MESH_COLUMNS, *models).write.parquet(f"{folder}/surfaces"),
+        lambda: surfaces.evaluate().surface.write.parquet(f"{folder}/surfaces"),
         lambda: loaded.unreadable.write.parquet(f"{folder}/unreadable_files"),
-        partial(_held_out_scores, surfaces),
     )
     return spark.read.parquet(f"{folder}/surfaces")
 
@@ -91,17 +82,17 @@ def confident_decision_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     binary = (LabelEncoder().fit(labelled).side() > 0).cast("int").alias("binary")
     plane = labelled.select("vec_id", F.col("features")[0].alias("u"), F.col("features")[1].alias("v"), binary)
     surfaces = fit_surfaces(plane, "vec_id", ("u", "v"), "binary", ["qda"], TEST_SHARE, SEED, certainty=0.7)
-    summary = surfaces.leaderboard("accuracy").first()
-    log.info("Held-out accuracy: %s; classes on the surface: %s", summary.score, summary.classes)
+    surface = surfaces.evaluate("accuracy", carried=["qda_margin"]).surface
+    log.info("Classes on the surface: %s", surface.agg(F.sort_array(F.collect_set("qda"))).first()[0])
     log_odds = F.col("qda_margin")[1] - F.col("qda_margin")[0]
-    return surfaces.table().select(*MESH_COLUMNS, log_odds.alias("margin"), F.col("qda").alias("prediction"))
+    return surface.select(*MESH_COLUMNS, log_odds.alias("margin"), F.col("qda").alias("prediction"))
 
 
 def ensemble_decision_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the wage decile with the ensemble's highest blended margin, beside its held-out weighted precision."""
     surfaces = _wage_surfaces(spark, data_dir, ["ensemble"])
-    scores, table = concurrently(spark, partial(_held_out_scores, surfaces, "precision"), surfaces.table)
-    return table.select(
+    surface, scores = surfaces.evaluate("precision", carried=["ensemble_margin"])
+    return surface.select(
         *MESH_COLUMNS,
         F.col("ensemble").alias("prediction"),
         F.array_max("ensemble_margin").alias("margin"),

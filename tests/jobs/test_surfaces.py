@@ -57,6 +57,10 @@ def test_wage_decision_surfaces(spark, data_dir, reports):
     untied = distances[:, 5] - distances[:, 4] > 1e-9
     assert untied.any() and (result.knn[::97] == plain.vote(labels[positions[:, :5]])[0])[untied].all()
     assert result.tree.isin(labels).all() and "Held-out accuracy" in reports.text
+    # Read at the mesh point nearest to each training row, the tree's surface is as accurate as the exact tree.
+    ix, iy = np.rint((train - mesh[0]) / 0.02).astype(int).T
+    accuracy = np.mean(result.tree.to_numpy()[ix * (result.iy.max() + 1) + iy] == labels)
+    assert abs(accuracy - np.mean(plain.tree(train, labels, train) == labels)) < 0.02
 
 
 def test_wage_model_leaderboard(spark, data_dir):
@@ -94,9 +98,21 @@ def test_confident_decision_surface(spark, data_dir, reports):
     assert f"{kept.sum()} of {len(kept)} rows" in reports.text
 
 
-def test_ensemble_decision_surface_rises_with_the_test_scores(spark, data_dir):
+def test_ensemble_decision_surface_blends_the_margins_of_its_members(spark, data_dir, reports):
+    _, scaled, deciles, test = respondents(data_dir)
+    train, labels, mesh = scaled[~test], deciles[~test], plain.mesh(scaled)
     result = to_pandas(surfaces.ensemble_decision_surface(spark, data_dir), "ix", "iy")
-    assert_close(result[["x1", "x2"]], plain.mesh(respondents(data_dir)[1]))
-    assert result.prediction.between(0, 9).all() and result.held_out_precision.between(0.02, 1).all()
-    central = result[(result.x1.abs() < 2) & (result.x2.abs() < 2)]
-    assert central.prediction.corr(central.x1 + central.x2) > 0.3
+    (weights,) = [record.args for record in reports.records if record.msg.startswith("Ensemble weights")]
+
+    # The linear discriminant's margins leave out the terms that all classes share.
+    pooled = np.cov((train - pd.DataFrame(train).groupby(labels).transform("mean")).T, ddof=10)
+    offsets = mesh - train.mean(axis=0)
+    shared = ((offsets * np.linalg.solve(pooled, offsets.T).T).sum(axis=1) + np.linalg.slogdet(pooled)[1]) / 2
+    linear, quadratic = (plain.gaussian_scores(kind, train, labels, mesh)[1] for kind in ("lda", "qda"))
+    blend = np.average([linear + shared[:, None], quadratic], axis=0, weights=[weights["lda"], weights["qda"]])
+    assert_close(result[["x1", "x2", "prediction", "margin"]].T, [*mesh.T, blend.argmax(axis=1), blend.max(axis=1)])
+
+    ballots = {kind: plain.predict(kind, train, labels, scaled[test]) for kind in weights}
+    voted = sum(weights[kind] * (own[:, None] == np.arange(10)) for kind, own in ballots.items()).argmax(axis=1)
+    precisions = pd.Series(voted == deciles[test]).groupby(voted).mean()
+    assert (result.held_out_precision - precisions.reindex(deciles[test], fill_value=0).mean()).abs().max() < 0.015

@@ -123,3 +123,11 @@ def test_unscaled_surfaces_with_text_ids_and_labels(spark):
     assert all(0 < row.score < 0.3 for row in surfaces.held_out_scores("log_loss").collect())
     with pytest.raises(ValueError, match="Unknown classifiers"):
         classifiers_by_name(["forest"])
+
+
+def test_a_mesh_is_reported_and_split_by_its_size_and_refused_before_any_fit(spark, table, reports):
+    assert mesh_grid(spark, (0, 10_000), (0, 5_000), 1).rdd.getNumPartitions() == 50
+    assert "10000 x 5000 = 50000000 points" in reports.text
+    rows = table("n int, a double, b double, y int", (1, 0, 0, 0), (2, 1, 1, 1), (3, 99_999, 99_999, 1))
+    with pytest.raises(ValueError, match="exceeds 1,000,000"):
+        fit_surfaces(rows, "n", ("a", "b"), "y", {"never fitted": None}, scale=False, max_mesh_points=10**6)
