@@ -27,7 +27,7 @@ from tablewright.models.gaussian import LinearDiscriminant, NaiveBayes, Quadrati
 from tablewright.models.knn import NearestNeighbours
 from tablewright.models.tree import DecisionTree
 from tablewright.models.tuning import Grid, bootstrap_folds, grid_points, tune
-from tablewright.runtime import concurrently
+from tablewright.runtime import cached, concurrently
 from tablewright.stages import saveable
 
 log = logging.getLogger(__name__)
@@ -132,7 +132,8 @@ class VotingEnsemble(Classifier):
     def train(self, training: TrainingSet) -> EnsembleModel:
         with training.held() as training:
             folds = bootstrap_folds(training, self.resamples, self.folds, self.seed)
-            tuned = concurrently(training.rows.sparkSession, *[partial(self._tune, n, folds) for n in self.members])
+            with cached(folds.rows) as rows:
+                tuned = concurrently(rows.sparkSession, *[partial(self._tune, name, folds) for name in self.members])
         members = dict(zip(self.members, tuned))
         total = sum(member.median_score for member in tuned)
         weights = {name: m.median_score / total if total else 1 / len(tuned) for name, m in members.items()}

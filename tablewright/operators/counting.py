@@ -11,6 +11,7 @@ from tablewright.functions.names import as_names, column, columns, distinct_name
 from tablewright.functions.text import Pattern
 from tablewright.operators.cleaning import drop_sparse_rows, value_or_null
 from tablewright.operators.joins import merge, set_index
+from tablewright.sources.workspace import checkpoint
 
 
 def match_totals(text_col: str, patterns: Sequence[Pattern | str], weight: Column | None = None) -> list[Column]:
@@ -59,8 +60,8 @@ def _row_counts(df: DataFrame, name: str) -> DataFrame:
 
 def value_counts(df: DataFrame, name: str) -> DataFrame:
     """Every filled value of a column with its ``n_rows`` and its ``share`` of the filled rows."""
-    total = df.agg(F.count(value_or_null(df, name))).scalar()
-    return _row_counts(df, name).withColumn("share", F.col("n_rows") / total)
+    counts = checkpoint(_row_counts(df, name))
+    return counts.withColumn("share", F.col("n_rows") / counts.agg(F.sum("n_rows")).scalar())
 
 
 def frequency_band(df: DataFrame, name: str, lower: int, upper: int, max_values: int = 20) -> DataFrame:

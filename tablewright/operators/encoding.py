@@ -126,12 +126,12 @@ class OrdinalModel(Fitted):
             text = value_or_null(df, name).cast("string")
             if isinstance(values, DataFrame):
                 keyed, lookup = df.withColumn("_text", text), values.toDF("_value", "_code")
-                joined = salted_join(keyed, lookup, ["_text"], ["_value"], "left")
+                joined = salted_join(keyed, lookup, ["_text"], ["_value"], "left", unique=(False, True))
                 df = joined.withColumn(name, F.col("_code")).select(columns(df.columns))
             else:
                 place = F.nullifzero(F.array_position(F.lit(values).cast("array<string>"), text)) - 1
                 missing = values.index(None) if None in values else None
-                df = df.withColumn(name, F.when(text.isNull(), missing).otherwise(place).cast("int"))
+                df = df.withColumn(name, F.when(text.isNull(), missing).otherwise(place).cast("long"))
         return df
 
 
@@ -201,10 +201,29 @@ class LabelCodes(Fitted):
 
 @dataclass(eq=False)
 class LabelEncoder(Learner):
-    """Learn a label's classes, sorted in its own type, so that 2 comes before 10."""
+    """Learn a label's classes, sorted in its own type, so that 2 comes before 10.
+
+    The model holds them as a list, so it takes at most :data:`MAX_CLASSES`; :func:`encode_labels` takes any number.
+    """
 
     label_col: str = "label"
 
     def _fit(self, df: DataFrame) -> LabelCodes:
         labels = df.select(value_or_null(df, self.label_col).alias("label")).dropna().distinct()
         return LabelCodes(self.label_col, sorted(collect_bounded(labels, "classes", MAX_CLASSES)["label"].to_pylist()))
+
+
+def encode_labels(df: DataFrame, label_col: str = "label") -> DataFrame:
+    """Add ``label_index`` and ``side`` as :class:`LabelCodes` does, and ``decoded``, the class of that index.
+
+    The classes are ranked and joined as a table, so there may be any number of them.
+    """
+    labels = df.select(value_or_null(df, label_col).alias("decoded")).dropna().distinct()
+    ranked = rank_rows(checkpoint(labels), ["decoded"])
+    index = (F.col("rank") - 1).cast("int")
+    side = F.when(index == 0, -1).otherwise(1)
+    classes = ranked.rows.select(index.alias("label_index"), side.alias("side"), "decoded")
+    rows = df.drop(*classes.columns)
+    if sum(ranked.sizes.values()) <= MAX_CLASSES:
+        return rows.join(F.broadcast(classes), column(label_col) == F.col("decoded"), "left")
+    return salted_join(rows, classes, [label_col], ["decoded"], "left", unique=(False, True))

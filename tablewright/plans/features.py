@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numeric import finite, interaction
 from tablewright.functions.vectors import class_index
 from tablewright.operators.cleaning import TIME_TYPES, columns_of_type
-from tablewright.operators.encoding import LabelEncoder, OneHotEncoder, OrdinalEncoder
+from tablewright.operators.encoding import OneHotEncoder, OrdinalEncoder, encode_labels
 from tablewright.operators.features import add_powers, add_transformations, dates_to_days
 from tablewright.operators.scaling import QuantileBinner, Standardizer
 from tablewright.plans.inputs import LISTINGS_AS_OF, output_folder
@@ -90,9 +90,7 @@ def ordinal_encode_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each vector's label as a class index and as a side of a binary problem, and decode it again."""
     vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
-    codes = LabelEncoder("label").fit(vectors)
-    decoded = codes.decode("label_index").cast(vectors.schema["label"].dataType)
-    return codes.transform(vectors).select("vec_id", "label_index", "side", decoded.alias("decoded"))
+    return encode_labels(vectors.select("vec_id", "label")).drop("label")
 
 
 def standardize_sample(spark: SparkSession, data_dir: str) -> DataFrame:

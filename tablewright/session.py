@@ -14,6 +14,7 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every Column operation dominates planning on wide tables.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
