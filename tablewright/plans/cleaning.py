@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import text
 from tablewright.functions.names import columns
+from tablewright.functions.numeric import add_up
 from tablewright.operators import cleaning, profiling
 from tablewright.operators.cleaner import LABEL, CleaningRules, TableCleaner
 from tablewright.plans.inputs import listing_cleaner, output_folder
 from tablewright.runtime import concurrently, small_frame
-from tablewright.sources.batches import append_in_batches, batch_bounds
-from tablewright.sources.workspace import checkpoint
+from tablewright.sources.batches import Journal
+from tablewright.sources.workspace import checkpoint, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +56,15 @@ def in_fixed_columns(cleaned: DataFrame, rules: CleaningRules) -> DataFrame:
     )
 
 
-def _log_missing(df: DataFrame, always: list[str]) -> None:
-    n_rows, filled = cleaning.count_filled(df, df.columns)
+def _counting_nulls(cleaned: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation of each column's filled values that their next write takes on the way."""
+    filled = Observation()
+    counts = [F.count(cleaning.value_or_null(cleaned, name)).alias(name) for name in cleaned.columns]
+    return cleaned.observe(filled, *counts), filled
+
+
+def _log_missing(filled: Mapping[str, int], id_col: str, always: Sequence[str]) -> None:
+    n_rows = filled[id_col]
     for name, count in filled.items():
         if count < n_rows or name in always:
             log.info("%s is %.2f%% null", name, 100 * (n_rows - count) / max(n_rows, 1))
@@ -64,13 +74,13 @@ def store_clean_table(df: DataFrame, cleaner: TableCleaner, folder: str) -> tupl
     """Clean any table once, write its ``features`` and ``target`` under the folder, and log what is missing."""
     rules = cleaner.fit(df)
     cleaned = checkpoint(rules.transform(df))
-    features, target = rules.split_target(cleaned)
+    observed, filled = _counting_nulls(cleaned)
     concurrently(
         df.sparkSession,
-        lambda: features.write.parquet(f"{folder}/features"),
-        lambda: target.write.parquet(f"{folder}/target"),
-        partial(_log_missing, cleaned, [*rules.numeric_text, *rules.embedded_numbers, LABEL]),
+        lambda: observed.drop(LABEL).write.parquet(f"{folder}/features"),
+        lambda: cleaned.select(columns([rules.id_col, LABEL])).write.parquet(f"{folder}/target"),
     )
+    _log_missing(filled.get, rules.id_col, always=[*rules.numeric_text, *rules.embedded_numbers, LABEL])
     return rules, cleaned
 
 
@@ -84,21 +94,38 @@ def clean_table(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def clean_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3) -> DataFrame:
     """Grow a feature table and its target batch by batch, under rules decided once for all batches.
 
-    Running again with the same ``output_dir`` finishes a load that was stopped.
+    The rules, the deduplicated rows and every finished batch are kept in ``output_dir``. Running again with the
+    same folder does only what a stopped run left undone.
     """
     folder = output_folder(spark, output_dir, "clean_batches")
     listings = spark.read.parquet(f"{data_dir}/listings.parquet")
-    cleaner = listing_cleaner(normalize_levels=True, drop_first_level=False)
-    rules, bounds = concurrently(
-        spark, partial(cleaner.fit, listings), partial(batch_bounds, listings, "row_id", n_batches)
-    )
-    cleaned = rules.transform(listings)
-    layout = {
-        f"{folder}/{name}": part.columns for name, part in zip(["features", "target"], rules.split_target(cleaned))
-    }
-    features, target = append_in_batches(cleaned, "row_id", bounds, layout)
-    concurrently(spark, partial(_log_missing, features, []), partial(_log_missing, target, [LABEL]))
-    return in_fixed_columns(features.join(target, "row_id"), rules)
+    if not CleaningRules.is_saved(spark, f"{folder}/rules"):
+        listing_cleaner(normalize_levels=True, drop_first_level=False).fit(listings).save(f"{folder}/rules")
+    rules = CleaningRules.load(f"{folder}/rules")
+
+    # Copies can lie in different batches, so they are dropped for the whole table first.
+    survivors = rules.reduce_rows(listings)
+    deduplication = Journal(spark, f"{folder}/deduplication")
+    if not deduplication.n_batches:
+        shares = [step / n_batches for step in range(1, n_batches + 1)]
+        last_ids = listings.agg(F.percentile_approx("row_id", shares, 100)).first()[0] or []
+        batch = add_up([(F.col("row_id") > last_id).cast("int") for last_id in last_ids[:-1]])
+        name = unique_name("survivors")
+        survivors.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/{name}")
+        deduplication.append({}, {"name": name, "n_batches": n_batches})
+    stored = spark.read.schema(survivors.withColumn("batch", F.lit(0)).schema)
+    survivors = stored.parquet(f"{folder}/{deduplication.last_note['name']}")
+
+    load = Journal(spark, f"{folder}/load")
+    for number in range(load.n_batches, deduplication.last_note["n_batches"]):
+        cleaned = rules.derive_features(survivors.where(F.col("batch") == number))
+        observed, filled = _counting_nulls(cleaned)
+        parts = {f"{folder}/features": observed.drop(LABEL), f"{folder}/target": cleaned.select("row_id", LABEL)}
+        so_far = Counter(load.last_note)
+        load.append(parts, lambda: {name: so_far[name] + count for name, count in filled.get.items()})
+        log.info("Stored batch %d", number + 1)
+    _log_missing(load.last_note, "row_id", always=[LABEL])
+    return in_fixed_columns(rules.derive_features(survivors), rules)
 
 
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.plans.inputs import output_folder
 from tablewright.runtime import cached, concurrently, spread
 from tablewright.sources import tables
+from tablewright.sources.batches import Journal
 from tablewright.sources.files import absolute
 from tablewright.sources.stata import read_stata_files
 from tablewright.sources.workspace import unique_name
@@ -43,19 +44,13 @@ def query_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, name, DAILY_ACTIVITY)
 
 
-def _archive_copy(spark: SparkSession, data_dir: str, prefix: str, location: str) -> str:
-    """A new post table that starts with the rows of the archive, which is itself never changed."""
-    name = unique_name(prefix)
-    if tables.create_table(spark, name, location=location):
-        raise FileExistsError(f"{location} already holds a table")
-    tables.insert_rows(spark.read.parquet(f"{data_dir}/post_archive.parquet"), name)
-    return name
-
-
 def append_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the feed's posts to a copy of the archive, setting aside those too long for its columns."""
     folder = output_folder(spark, output_dir, "append_posts")
-    name = _archive_copy(spark, data_dir, "posts", f"{folder}/posts")
+    spark.read.parquet(f"{data_dir}/post_archive.parquet").write.parquet(f"{folder}/posts")
+    name = unique_name("posts")
+    tables.create_table(spark, name, tables.POST_TABLE_COLUMNS, f"{folder}/posts")
+
     feed = spread(spark.read.parquet(f"{data_dir}/post_feed.parquet").select("payload"))
     with cached(parse_posts(feed).where(F.isnull(REASON)).select(*POST_COLUMNS)) as posts:
         tables.append_rows(posts, name).write.parquet(f"{folder}/too_wide")
@@ -65,5 +60,10 @@ def append_posts(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def drain_staging_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the archive's rows in a table, then take them all out and leave that table empty."""
     folder = output_folder(spark, output_dir, "drain_staging_table")
-    drained = tables.drain_table(spark, _archive_copy(spark, data_dir, "staged_posts", f"{folder}/staged"))
+    staging = tables.create_staging_table(spark, folder, tables.POST_TABLE_COLUMNS)
+    load = Journal(spark, f"{folder}/load")
+    if not load.n_batches:
+        load.append({tables.parquet_location(spark, staging): spark.read.parquet(f"{data_dir}/post_archive.parquet")})
+
+    drained = tables.drain_table(spark, staging, f"{folder}/drained")
     return drained.rows.withColumn("rows_left", F.lit(drained.rows_left).cast("long"))

@@ -14,7 +14,9 @@ from tablewright.operators.counting import match_totals
 from tablewright.plans.cleaning import in_fixed_columns
 from tablewright.plans.counting import HASHTAG, LINK
 from tablewright.plans.inputs import SCORE_CLASSES, listing_cleaner, output_folder, usable_vectors
+from tablewright.sources.batches import Journal
 from tablewright.sources.parquet import stream_parquet
+from tablewright.sources.tables import POST_TABLE_COLUMNS, create_table
 from tablewright.stages import Fitted
 from tablewright.streaming.capture import capture_posts, capture_temporarily, mark_kept, outcome_counts
 from tablewright.streaming.posts import PAYLOAD, REASON, SEQ, FieldMapping, parse_posts, route_to_phrases
@@ -52,11 +54,24 @@ def capture_to_table(spark: SparkSession, data_dir: str, output_dir: str | None
 def capture_temporary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand back the feed's first hundred posts about solar power, through a table that is left empty."""
     folder = output_folder(spark, output_dir, "capture_temporary")
-    # The stored files need not be in arrival order, but within a batch posts are admitted by their number.
-    feed = stream_parquet(spark, data_dir, "post_feed", one_batch=True)
+    feed = spark.read.parquet(f"{data_dir}/post_feed.parquet")
     return capture_temporarily(feed, ["solar"], limit=100, folder=folder)
 
 
+def capture_repeated(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Grow a copy of the archive by two captures of a hundred posts on solar power, and one of all rent hikes."""
+    to = _destination(spark, output_dir, "capture_repeated")
+    create_table(spark, to.table, POST_TABLE_COLUMNS, f"{to.folder}/rows")
+    first_load = Journal(spark, f"{to.folder}/first_load")
+    if not first_load.n_batches:
+        first_load.append({f"{to.folder}/rows": spark.read.parquet(f"{data_dir}/post_archive.parquet")})
+
+    feed = spark.read.parquet(f"{data_dir}/post_feed.parquet")
+    capture_posts(feed, to, ["solar"], limit=100, number=1).wait()
+    capture_posts(feed, to, ["solar"], limit=100, number=2).wait()
+    return capture_posts(feed, to, ["rent hike"], number=3).wait()
+
+
 def capture_custom_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Capture each dated record's id, language, shares and author details into declared columns."""
     mapping = FieldMapping(

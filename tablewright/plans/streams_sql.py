@@ -18,6 +18,14 @@ CAPTURE_TO_TABLE = f"SELECT seq, posted_at, username, tweet FROM {_POSTS} WHERE
 CAPTURE_TEMPORARY = f"""
     SELECT seq, posted_at, username, tweet FROM {_POSTS} WHERE {holds_words("solar")} ORDER BY seq LIMIT 100"""
 
+CAPTURE_REPEATED = f"""
+    WITH fitting AS (FROM {_POSTS} WHERE length(username) <= 20 AND length(tweet) <= 280),
+    solar AS (FROM fitting WHERE {holds_words("solar")} ORDER BY seq LIMIT 200)
+    SELECT posted_at, username, tweet FROM post_archive
+    UNION ALL SELECT posted_at, username, tweet FROM solar
+    UNION ALL SELECT posted_at, username, tweet FROM fitting
+    WHERE {holds_words("rent", "hike")} AND seq > (SELECT max(seq) FROM solar HAVING count(*) = 200)"""
+
 
 def _whole_number(path: str) -> str:
     return f"try_cast(nullif(regexp_extract(object ->> '$.{path}', '^[+-]?[0-9]+$'), '') AS BIGINT)"

@@ -1,54 +1,53 @@
-"""Loading a large result in batches that commit one by one, so that a stopped load can be finished."""
+"""Appending to Parquet tables in batches that are stored exactly once, wherever a job is stopped."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.functions.names import column, columns
-from tablewright.functions.numeric import add_up
 from tablewright.runtime import concurrently
-from tablewright.sources.tables import append_missing, create_table, insert_rows, read_table
-from tablewright.sources.workspace import fresh_folder, unique_name
+from tablewright.sources import files
+from tablewright.sources.workspace import unique_name
 
-log = logging.getLogger(__name__)
 
+class Journal:
+    """The batches that a job has stored, each with a note of how far the job had come.
 
-def batch_bounds(df: DataFrame, id_col: str, n_batches: int) -> list[int]:
-    """The last whole-number id of every batch but the final one, for batches of about equal size."""
-    if n_batches < 2:
-        return []
-    shares = [step / n_batches for step in range(1, n_batches)]
-    return sorted(set(df.agg(F.percentile_approx(column(id_col), shares, 100)).first()[0] or []))
-
-
-def append_in_batches(
-    df: DataFrame, id_col: str, bounds: Sequence[int], tables: Mapping[str, Sequence[str]]
-) -> list[DataFrame]:
-    """Append ``df``, in batches of consecutive ids, to Parquet tables given by their folder and columns.
-
-    ``df`` is evaluated once, into a staging folder partitioned by batch. Running again after a stop, even
-    with other bounds, adds only the rows that are missing. Returns the stored tables.
+    A batch is written to a staging folder, then recorded, and only then moved into its tables. One that was not
+    recorded left no trace in them, and the move of the last recorded one is finished when the journal is opened
+    again. Rows therefore need no key. A journal serves one job at a time.
     """
-    spark, staging = df.sparkSession, fresh_folder(df.sparkSession, "batches")
-    numbered = df.withColumn("_batch", add_up([(column(id_col) > bound).cast("int") for bound in bounds]))
-    numbered.write.partitionBy("_batch").parquet(staging)
-    staged = spark.read.schema(numbered.schema).parquet(staging)
-
-    def load(folder: str, names: Sequence[str]) -> DataFrame:
-        table = unique_name("batched")
-        resumed = create_table(spark, table, df.select(columns(names)).schema, folder)
-        for batch in range(len(bounds) + 1):
-            rows = staged.where(F.col("_batch") == batch).select(columns(names))
-            if resumed:
-                append_missing(rows, table, id_col)
-            else:
-                insert_rows(rows, table)
-            log.info("Stored batch %d of %d in %s", batch + 1, len(bounds) + 1, folder)
-        return read_table(spark, table)
-
-    return concurrently(spark, *[partial(load, *table) for table in tables.items()])
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, files.absolute(spark, folder)
+        beyond = 0
+        while files.exists(spark, self._entry(beyond)):
+            beyond = 2 * beyond + 1
+        self.n_batches = bisect_left(range(beyond), True, key=lambda n: not files.exists(spark, self._entry(n)))
+        self.last_note: dict = {}
+        if self.n_batches:
+            self._publish(json.loads(files.read_text(spark, self._entry(self.n_batches - 1))))
+
+    def append(self, rows_by_folder: Mapping[str, DataFrame], note: dict | Callable[[], dict] | None = None) -> None:
+        """Store one batch in the tables at these folders. A ``note`` that is a function is asked after the writes."""
+        staged = {f"{self.folder}/{unique_name('staged')}": folder for folder in rows_by_folder}
+        concurrently(self.spark, *[partial(rows_by_folder[to].write.parquet, path) for path, to in staged.items()])
+        entry = {
+            "moves": {path: files.absolute(self.spark, to) for path, to in staged.items()},
+            "note": note() if callable(note) else note or {},
+        }
+        files.write_text(self.spark, self._entry(self.n_batches), json.dumps(entry))
+        self.n_batches += 1
+        self._publish(entry)
+
+    def _entry(self, number: int) -> str:
+        return f"{self.folder}/{number}.json"
+
+    def _publish(self, entry: dict) -> None:
+        for staging, folder in entry["moves"].items():
+            files.move_parts(self.spark, staging, folder)
+        self.last_note = entry["note"]

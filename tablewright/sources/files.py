@@ -30,6 +30,30 @@ def make_folder(spark: SparkSession, path: str) -> bool:
     return not file_system.exists(location) and file_system.mkdirs(location)
 
 
+def move_parts(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of a finished write into another folder. Repeating this moves those that are left."""
+    file_system, folder = _resolve(spark, target)
+    file_system.mkdirs(folder)
+    for status in file_system.listStatus(_resolve(spark, source)[1]):
+        name = (path := status.getPath()).getName()
+        if name.startswith("part-") and not file_system.rename(path, folder.suffix(f"/{name}")):
+            raise OSError(f"Could not move {name} from {source} to {target}")
+
+
+class OwnFolder:
+    """A new folder under ``parent``. Only this object knows its name, so only it can remove what lies inside."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._file_system, self._location = _resolve(spark, f"{absolute(spark, parent)}/{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._location)
+        self.path = self._location.toString()
+
+    def remove(self, path: str) -> None:
+        """Remove a folder if it lies inside this one; any other path is left alone."""
+        if path.startswith(f"{self.path}/") and ".." not in (inside := path.removeprefix(self.path)):
+            self._file_system.delete(self._location.suffix(inside), True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new file, which appears under its name only once it is complete."""
     file_system, location = _resolve(spark, path)

@@ -11,18 +11,16 @@ from tablewright.runtime import core_count, leaves_cores_idle, task_count
 BATCH_BYTES_PER_TASK = 1 << 30
 
 
-def stream_parquet(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, one_batch: bool = False
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One table of the data folder as a stream, oldest file first; files added later arrive as new batches.
 
-    A backlog is cut into batches sized for the cluster, or of ``files_per_batch``, unless ``one_batch`` is set.
+    A backlog is cut into batches sized for the cluster, or of ``files_per_batch``.
     """
     stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
     reader = spark.readStream.schema(stored.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    elif not one_batch:
+    else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(spark))
     # The file source refuses the path of a single file, but accepts a glob that matches only that file.
     folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))

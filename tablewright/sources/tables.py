@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 from dataclasses import dataclass
@@ -14,8 +15,9 @@ from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
 from tablewright.functions.names import column, columns, quote
 from tablewright.runtime import cached
+from tablewright.sources.batches import Journal
 from tablewright.sources.files import absolute, make_folder
-from tablewright.sources.workspace import unique_name
+from tablewright.sources.workspace import fresh_folder, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +56,38 @@ def create_table(
     return existed
 
 
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    return {row.col_name: row.data_type for row in described}
+
+
+def parquet_location(spark: SparkSession, name: str) -> str:
+    """The folder of a table that takes new rows as new Parquet files in it."""
+    details = _details(spark, name)
+    if details.get("Provider", "").lower() != "parquet" or details.keys() & {"# Partition Information", "Num Buckets"}:
+        raise ValueError(f"{name} is not a plain Parquet table")
+    return details["Location"]
+
+
+def path_literal(path: str) -> str:
+    """A path as a string in a DDL statement, which takes no parameter there."""
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def create_staging_table(spark: SparkSession, job_folder: str, declaration: str | StructType) -> str:
+    """Create a managed table of one job's own in the warehouse, and return its name.
+
+    Its place there follows from ``job_folder``, so a job that resumes finds its rows even under a new catalog.
+    """
+    name = unique_name("staging")
+    spark.catalog.createTable(name, source="parquet", schema=declared_schema(declaration))
+    job = hashlib.sha256(absolute(spark, job_folder).encode()).hexdigest()[:32]
+    location = f"{parquet_location(spark, name).rsplit('/', 1)[0]}/staging_of_{job}"
+    make_folder(spark, location)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {path_literal(location)}")
+    return name
+
+
 def read_table(spark: SparkSession, name: str, query: str | None = None) -> DataFrame:
     """The stored table as it is now, or the answer to a SQL query that calls it ``{table}``."""
     spark.catalog.refreshTable(name)
@@ -104,35 +138,38 @@ def append_rows(
 
 @dataclass(frozen=True)
 class Drained:
-    """The rows taken out of a table, the table that now holds them, and the count left behind."""
+    """The rows taken out of a table, and the count left behind."""
 
     rows: DataFrame
-    table: str
     rows_left: int
 
 
-def drain_table(spark: SparkSession, name: str) -> Drained:
-    """Take all rows out of an unpartitioned file table, and leave the table in place, empty.
+def drain_table(spark: SparkSession, name: str, folder: str | None = None) -> Drained:
+    """Copy all rows of a staging table to a snapshot in ``folder``, verify the copy, and only then truncate.
 
-    The table's folder is first registered as a table of its own, and only then is the drained table
-    pointed at a new, empty folder beside it. No row is copied or deleted, so the cost does not grow
-    with the table, and after a stop at any point the rows are in at least one of the two tables.
+    The snapshot notes each row's file. Repeating a stopped drain with the same folder therefore copies only what is
+    not secured yet, and returns all rows. Only a managed table is drained; the files of an external one belong to
+    whoever named its path. Nothing else may write to the table meanwhile.
     """
-    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
-    details = {row.col_name: row.data_type for row in described}
-    if "Location" not in details or "# Partition Information" in details:
-        raise ValueError(f"{name} is not an unpartitioned file table")
-    source, folder, staged = details["Provider"], details["Location"], spark.table(name)
-
-    keeper = unique_name(f"{name}_drained")
-    rows = spark.catalog.createTable(keeper, path=folder, source=source, schema=staged.schema)
-    empty_folder = f"{folder.rsplit('/', 1)[0]}/{unique_name(details['Table'])}"
-    make_folder(spark, empty_folder)
-    literal = empty_folder.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{literal}'", {"name": name})
+    if _details(spark, name)["Type"] != "MANAGED":
+        raise ValueError(f"{name} is not a managed table; stage rows in one from create_staging_table")
+    folder = folder or fresh_folder(spark, "drained")
+    journal, snapshot = Journal(spark, f"{folder}/journal"), f"{folder}/rows"
+    make_folder(spark, snapshot)
+
+    staged = read_table(spark, name).withColumn("_file", F.col("_metadata.file_path"))
+    secured = spark.read.schema(staged.schema).parquet(snapshot)
+    missing = staged.join(secured.select("_file").distinct(), "_file", "left_anti") if journal.n_batches else staged
+    journal.append({snapshot: missing})
+
+    secured = spark.read.schema(staged.schema).parquet(snapshot)
+    present = read_table(spark, name).groupBy("_metadata.file_path").count()
+    if not present.subtract(secured.groupBy("_file").count()).isEmpty():
+        raise RuntimeError(f"The snapshot lacks rows of {name}, so nothing was deleted; is it being written to?")
+    spark.sql("TRUNCATE TABLE IDENTIFIER(:name)", {"name": name})
 
     rows_left = read_table(spark, name).count()
     if rows_left:
         raise RuntimeError(f"{name} still holds {rows_left} rows after draining; is it being written to?")
-    log.info("Drained %s into %s; 0 rows are left", name, keeper)
-    return Drained(rows, keeper, rows_left)
+    log.info("Drained %s into %s; 0 rows are left", name, snapshot)
+    return Drained(secured.drop("_file"), rows_left)

@@ -5,26 +5,19 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from threading import Event
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewright.functions.names import columns
+from tablewright.functions.names import column, columns
 from tablewright.operators.selection import order_statistics
-from tablewright.runtime import cached, small_frame
-from tablewright.sources.tables import (
-    create_table,
-    declared_schema,
-    drain_table,
-    exceeds_widths,
-    insert_rows,
-    read_table,
-)
-from tablewright.sources.workspace import shared_folder
+from tablewright.runtime import cached, spread, task_count
+from tablewright.sources import tables
+from tablewright.sources.batches import Journal
+from tablewright.sources.workspace import fresh_folder, shared_folder
 from tablewright.streaming.posts import (
     PAYLOAD,
     POST_COLUMNS,
@@ -35,12 +28,17 @@ from tablewright.streaming.posts import (
     parse_posts,
     project_fields,
 )
-from tablewright.streaming.sinks import Appender, Destination, finish
+from tablewright.streaming.sinks import Destination, finish
 
 log = logging.getLogger(__name__)
 
 KEPT = "_kept"
 PROGRESS_STEPS = 5
+# A stored feed is read in ranges of seq that start this narrow and grow until they hold a full batch.
+FIRST_RANGE = 4096
+RANGE_GROWTH = 8
+BATCH_RECORDS_PER_TASK = 1_000_000
+MAX_SEQ = (1 << 63) - 1
 
 
 def mark_kept(records: DataFrame, phrases: Sequence[str] | None, text_col: str = "tweet") -> DataFrame:
@@ -58,19 +56,163 @@ def outcome_counts() -> list[Column]:
     ]
 
 
+def _captured_schema(feed: DataFrame, mapping: FieldMapping | None) -> StructType:
+    declared = mapping.columns if mapping else "{} timestamp_ntz, {} string, {} string".format(*POST_COLUMNS)
+    return StructType([feed.schema[SEQ], *tables.declared_schema(declared)])
+
+
 @dataclass(frozen=True)
+class Progress:
+    """A destination's capture ``number``: it began ``after`` one record, has read up to ``position`` and ``added``."""
+
+    number: int = 0
+    settings: str = ""
+    after: int | None = None
+    position: int | None = None
+    added: int = 0
+    batch_no: int = -1
+    ended: bool = True
+
+
 class Capture:
-    """A running capture. Malformed records go to :attr:`rejected_table`, with their reason and payload."""
+    """A capture that :func:`capture_posts` has set up. Malformed records go to :attr:`rejected_table`."""
 
-    spark: SparkSession
-    query: StreamingQuery
-    destination: Destination
-    rejected_table: str
-    is_full: Event
+    def __init__(
+        self,
+        feed: DataFrame,
+        to: Destination,
+        phrases: Sequence[str] | None,
+        limit: int | None,
+        mapping: FieldMapping | None,
+        number: int | None,
+        rewind: bool,
+        set_aside: bool,
+    ) -> None:
+        spark = self.spark = feed.sparkSession
+        self.feed, self.to, self.phrases, self.limit, self.mapping = feed, to, phrases, limit, mapping
+        offered = _captured_schema(feed, mapping)
+        tables.create_table(spark, to.table, offered, f"{to.folder}/rows")
+        self.schema, self.location = spark.table(to.table).schema, tables.parquet_location(spark, to.table)
+        stored, wanted = ({field.name: field.dataType for field in schema} for schema in (self.schema, offered))
+        if {SEQ: wanted[SEQ]} | stored != wanted:
+            raise ValueError(f"{to.table} has {self.schema.toDDL()}, but the stream has {offered.toDDL()}")
+        self.rejected_table = f"{to.table}_rejected" if set_aside else None
+        if set_aside:
+            rejected = StructType([feed.schema[SEQ]]).add(REASON, "string").add(PAYLOAD, "string")
+            tables.create_table(spark, self.rejected_table, rejected, f"{to.folder}/rejected")
+            self.rejected_location = tables.parquet_location(spark, self.rejected_table)
+
+        self.journal, self.is_full = Journal(spark, f"{to.folder}/journal"), Event()
+        self.progress = self._resume_or_begin(Progress(**self.journal.last_note), number, rewind)
+        self.query = None
+        if feed.isStreaming and not self.progress.ended:
+            unread = feed if self.progress.after is None else feed.where(F.col(SEQ) > self.progress.after)
+            own = replace(to, folder=f"{to.folder}/capture-{self.progress.number}")
+            self.query = own.start(unread.select(SEQ, PAYLOAD), self._store)
 
     def wait(self) -> DataFrame:
-        """Wait until the feed is exhausted or the limit is reached, stop the stream and return the table."""
-        return finish(self.spark, self.query, self.destination, self.is_full)
+        """Go on until the feed is exhausted or the limit is reached, stop any stream and return the table."""
+        if self.query:
+            finish(self.spark, self.query, self.to, self.is_full)
+        elif not self.progress.ended:
+            self._read_in_ranges()
+        # An endless stream that was stopped short of its limit has only been interrupted.
+        if not self.progress.ended and not (self.query and self.to.interval):
+            self._record({}, ended=True)
+        log.info("Capture %d added %d rows to %s", self.progress.number, self.progress.added, self.to.table)
+        return tables.read_table(self.spark, self.to.table)
+
+    def _resume_or_begin(self, last: Progress, number: int | None, rewind: bool) -> Progress:
+        fields = self.mapping and [list(self.mapping.fields), self.mapping.columns, list(self.mapping.required)]
+        settings = f"phrases {self.phrases and sorted(self.phrases)}, limit {self.limit}, fields {fields}"
+        if number is None:
+            continues = last.settings == settings and (not last.ended or (self.limit is None and not rewind))
+            number = last.number if continues else last.number + 1
+        if number < last.number:
+            log.info("Capture %d into %s was completed earlier", number, self.to.table)
+            return Progress(number)
+        if number == last.number:
+            if settings != last.settings:
+                raise ValueError(f"Capture {number} began with {last.settings}, and cannot resume with {settings}")
+            return replace(last, ended=last.ended and self.limit is not None)
+
+        after = None if rewind else last.position
+        if after is not None and settings != last.settings:
+            log.warning("Capture %d has new settings, %s, for the records after %d only", number, settings, after)
+        return Progress(number, settings, after, after, ended=self.limit == 0)
+
+    def _read_in_ranges(self) -> None:
+        """Take a stored feed in order of seq, whatever the order of its files. Each range is pushed into the scan."""
+        position = self.progress.position
+        unread = self.feed if position is None else self.feed.where(F.col(SEQ) > position)
+        start, last = unread.agg(F.min(SEQ), F.max(SEQ)).first()
+        full_batch = BATCH_RECORDS_PER_TASK * task_count(self.spark)
+        width = full_batch if self.limit is None else FIRST_RANGE
+        while start is not None and start <= last and not self.progress.ended:
+            records = self.feed.where(F.col(SEQ).between(start, min(start + width - 1, MAX_SEQ)))
+            n_seen = self._store(spread(records.select(SEQ, PAYLOAD), width / FIRST_RANGE), self.progress.batch_no + 1)
+            start, width = start + width, math.ceil(width * min(RANGE_GROWTH, full_batch / max(n_seen, 1)))
+
+    def _classify(self, records: DataFrame) -> DataFrame:
+        """Parse each record once. Only kept posts retain their fields, and only rejected records their payload."""
+        if self.mapping:
+            parsed = project_fields(records, self.mapping, None if self.phrases is None else "_text")
+            marked = mark_kept(parsed, self.phrases, "_text")
+        else:
+            marked = mark_kept(parse_posts(records), self.phrases)
+        too_wide = F.col(KEPT) & tables.exceeds_widths(self.schema)
+        reason = F.when(too_wide, "too_wide").otherwise(F.col(REASON))
+        return marked.select(
+            SEQ,
+            *[F.when(F.col(KEPT), column(name)).alias(name) for name in self.schema.names if name != SEQ],
+            (F.col(KEPT) & ~too_wide).alias(KEPT),
+            reason.alias(REASON),
+            F.when(reason.isNotNull(), F.col(PAYLOAD)).alias(PAYLOAD),
+        )
+
+    def _store(self, records: DataFrame, batch_no: int) -> int:
+        """Store a batch up to the record that fills the quota, unless it is a repeat. Returns the batch's size."""
+        before = self.progress
+        if before.ended or batch_no <= before.batch_no:
+            return 0
+        with cached(self._classify(records)) as batch:
+            counts = batch.agg(*outcome_counts(), F.max(SEQ).alias("last_seq")).first()
+            log.info("%s, batch %d: %s", self.to.table, batch_no, counts.asDict())
+            if counts.n_seen == 0:
+                return 0
+            room = math.inf if self.limit is None else self.limit - before.added
+            last = counts.last_seq
+            if counts.n_kept >= room:
+                last = order_statistics(batch.where(F.col(KEPT)), SEQ, lambda _: {(): [room - 1]}).value((), room - 1)
+            read = batch.where(F.col(SEQ) <= last)
+
+            parts = {}
+            if counts.n_kept:
+                parts[self.location] = read.where(F.col(KEPT)).select(columns(self.schema.names))
+            if counts.n_malformed and self.rejected_table:
+                parts[self.rejected_location] = read.where(F.isnotnull(REASON)).select(SEQ, REASON, PAYLOAD)
+            self._record(
+                parts,
+                position=last if before.position is None else max(last, before.position),
+                added=before.added + min(counts.n_kept, room),
+                batch_no=batch_no,
+                ended=counts.n_kept >= room,
+            )
+
+        fifths = {math.ceil((self.limit or 0) * step / PROGRESS_STEPS) for step in range(1, PROGRESS_STEPS + 1)}
+        for milestone in sorted(fifths):
+            if before.added < milestone <= self.progress.added:
+                log.info("Stored %d of %d posts", milestone, self.limit)
+        if self.progress.ended:
+            self.is_full.set()
+        return counts.n_seen
+
+    def _record(self, parts: dict[str, DataFrame], **changes: int | bool) -> None:
+        progress = replace(self.progress, **changes)
+        self.journal.append(parts, asdict(progress))
+        self.progress = progress
+        for table in filter(None, [self.to.table, self.rejected_table] if parts else []):
+            self.spark.catalog.refreshTable(table)
 
 
 def capture_posts(
@@ -79,79 +221,31 @@ def capture_posts(
     phrases: Sequence[str] | None = None,
     limit: int | None = None,
     mapping: FieldMapping | None = None,
+    number: int | None = None,
+    rewind: bool = False,
+    set_aside: bool = True,
 ) -> Capture:
-    """Start appending the matching posts of a stream to a table, which is created if absent.
+    """Set up a capture of a feed's matching posts into a table; :meth:`Capture.wait` sees it through.
 
-    The table gets ``seq`` and either the post's time, name and text or the columns of ``mapping``. A
-    record too wide for the table's declared columns is set aside whole. With a ``limit``, records are
-    taken in order of ``seq`` until the capture has stored that many, across any number of restarts.
-    Given just a table name, the capture keeps its files under that name in the shared folder.
+    A new table gets ``seq`` and either the post's time, name and text or the columns of ``mapping``. An existing
+    one may lack ``seq``. Malformed records, and those too wide for the table's declared columns, are counted and,
+    with ``set_aside``, stored whole in a second table. Given just a table name, the capture keeps its files under
+    that name in the shared folder.
+
+    ``feed`` is a stream, which starts at once, or a stored table, which is read as a stream of consecutive ranges
+    of ``seq``. With a ``limit``, the capture ends at the record that stores that many rows; a stream's batches must
+    then arrive in order of ``seq``.
+
+    Calling again with the same arguments resumes a capture that was interrupted or has no limit. Any other call
+    begins the next capture, with its own limit, after the record that ended the last one, or with ``rewind`` at the
+    start of the feed. A job that gives each of its captures a ``number``, from 1, can be rerun as a whole: those
+    that have ended are skipped.
     """
-    spark = feed.sparkSession
+    if limit is not None and limit < 0:
+        raise ValueError(f"The limit cannot be negative, as {limit} is")
     if isinstance(to, str):
-        to = Destination(to, f"{shared_folder(spark)}/captures/{to}")
-    if mapping:
-        text_col, records = "_text", project_fields(feed, mapping, None if phrases is None else "_text")
-        schema = StructType([feed.schema[SEQ], *declared_schema(mapping.columns)])
-    else:
-        text_col, records = "tweet", parse_posts(feed)
-        schema = records.select(SEQ, *POST_COLUMNS).schema
-    rejected_table, rejected_columns = f"{to.table}_rejected", [SEQ, REASON, PAYLOAD]
-    keep = Appender(spark, to.table, schema, SEQ, f"{to.folder}/rows")
-    reject = Appender(spark, rejected_table, records.select(rejected_columns).schema, SEQ, f"{to.folder}/rejected")
-    quota = None if limit is None else _Quota(spark, to, limit)
-
-    too_wide = F.col(KEPT) & exceeds_widths(spark.table(to.table).schema)
-    records = mark_kept(records, phrases, text_col).withColumns(
-        {REASON: F.when(too_wide, "too_wide").otherwise(F.col(REASON)), KEPT: F.col(KEPT) & ~too_wide}
-    )
-    # Unmatched posts, usually most of a feed, are counted and then dropped before a batch is cached.
-    records = records.observe("capture", *outcome_counts()).where(F.col(KEPT) | F.isnotnull(REASON))
-    payload = F.when(F.isnotnull(REASON), F.col(PAYLOAD)).alias(PAYLOAD)
-
-    def store(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            reject(batch.where(F.isnotnull(REASON)).select(rejected_columns))
-            kept = batch.where(F.isnull(REASON)).select(columns(schema.names))
-            keep(quota.admit(kept, batch_no) if quota else kept)
-        if quota:
-            quota.confirm()
-
-    query = to.start(records.select(*columns(schema.names), REASON, payload), store)
-    return Capture(spark, query, to, rejected_table, quota.is_full if quota else Event())
-
-
-class _Quota:
-    """Admits records up to a limit. A ledger of admissions per batch carries it across restarts."""
-
-    def __init__(self, spark: SparkSession, to: Destination, limit: int) -> None:
-        self.limit, self.is_full, self.ledger = limit, Event(), f"{to.table}_quota"
-        resumed = create_table(spark, self.ledger, "batch_no long, admitted long", f"{to.folder}/quota")
-        self.admitted: dict[int, int] = dict(sorted(read_table(spark, self.ledger).collect())) if resumed else {}
-        self.reported = 0
-
-    def admit(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """The batch's first rows that fit. Only earlier batches count, so a repeated batch gets the same rows."""
-        room = self.limit - sum(count for number, count in self.admitted.items() if number < batch_no)
-        offered = rows.count()
-        if count := max(min(offered, room), 0):
-            self.admitted[batch_no] = count
-            entry = small_frame(rows.sparkSession, [(batch_no, count)], "batch_no long, admitted long")
-            insert_rows(entry, self.ledger)
-        if count in (0, offered):
-            return rows.where(F.lit(count > 0))
-        last = order_statistics(rows, SEQ, lambda sizes: {(): [count - 1]}).value((), count - 1)
-        return rows.where(F.col(SEQ) <= last)
-
-    def confirm(self) -> None:
-        """Once a batch is stored: report each fifth of the quota that it passed, and note if it is used up."""
-        stored = sum(self.admitted.values())
-        for step in range(1, PROGRESS_STEPS + 1):
-            if self.reported < (milestone := math.ceil(self.limit * step / PROGRESS_STEPS)) <= stored:
-                log.info("Stored %d of %d posts", milestone, self.limit)
-                self.reported = milestone
-        if stored >= self.limit:
-            self.is_full.set()
+        to = Destination(to, f"{shared_folder(feed.sparkSession)}/captures/{to}")
+    return Capture(feed, to, phrases, limit, mapping, number, rewind, set_aside)
 
 
 def capture_temporarily(
@@ -162,11 +256,14 @@ def capture_temporarily(
     mapping: FieldMapping | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Capture the first ``limit`` matching posts through a table of this call's own, and leave it empty.
+    """Capture the first ``limit`` matching posts through a staging table of this call's own, and purge that.
 
-    Passing the ``folder`` of a call that was interrupted resumes it with its remaining quota.
+    Malformed records are counted but not kept. Passing the ``folder`` of an earlier call resumes that call with its
+    remaining quota or, if it had ended, returns its rows again.
     """
     spark = feed.sparkSession
-    to = replace(Destination.named_after(spark, "temporary_posts", folder), interval=interval)
-    capture_posts(feed, to, phrases, limit, mapping).wait()
-    return drain_table(spark, to.table).rows
+    folder = folder or fresh_folder(spark, "temporary_posts")
+    staging = tables.create_staging_table(spark, folder, _captured_schema(feed, mapping))
+    to = Destination(staging, folder, interval)
+    capture_posts(feed, to, phrases, limit, mapping, number=1, set_aside=False).wait()
+    return tables.drain_table(spark, staging, f"{folder}/drained").rows

@@ -6,6 +6,7 @@ payload is parsed once, against a declared schema, and a record that is no post
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -32,26 +33,42 @@ from tablewright.sources.tables import declared_schema
 
 SEQ, PAYLOAD, REASON = "seq", "payload", "reason"
 POST_COLUMNS = ("posted_at", "username", "tweet")
+END_MARK = "_end_of_payload"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _with_record(feed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``_record``: these top-level fields with their JSON types intact, or null if it is no object."""
-    schema = ArrayType(StructType([StructField(name, VariantType()) for name in dict.fromkeys(names)]))
-    # from_json ignores whatever follows the first value. Inside an array, trailing text is an error.
-    parsed = F.from_json(F.concat(F.lit("["), F.col(PAYLOAD), F.lit(",null]")), schema, STRICT_JSON)
-    record = F.expr("if(array_size(_record) = 2 AND _record[1] IS NULL, _record[0], NULL)")
-    return feed.withColumn("_record", evaluated_once(parsed)).withColumn("_record", record)
+class _Fields:
+    """Some fields of a JSON object, by dotted path. Each is parsed as a variant, which keeps its JSON type."""
 
+    def __init__(self, paths: Sequence[str]) -> None:
+        self.schema = self._declare([path.split(".") for path in paths]).add(END_MARK, "string")
 
-def _field(path: str, kind: str) -> Column:
-    top, *inner = path.split(".")
-    return F.try_variant_get(F.col("_record")[top], "$" + "".join(f'["{key}"]' for key in inner), kind)
+    def _declare(self, paths: list[list[str]]) -> DataType:
+        # A variant refuses an object that repeats any key, so an object is one only if it is asked for whole.
+        if [] in paths:
+            return VariantType()
+        inner = {top: [path[1:] for path in paths if path[0] == top] for top, *_ in paths}
+        return StructType([StructField(top, self._declare(below)) for top, below in inner.items()])
 
+    def parse(self, feed: DataFrame) -> DataFrame:
+        """Add ``_record``, which is null unless the payload is one complete JSON object."""
+        # from_json ignores whatever follows the first value. So the payload goes into an array, and counts only if
+        # the next element is an end mark that no payload can know.
+        secret = secrets.token_hex(16)
+        wrapped = F.concat(F.lit("["), F.col(PAYLOAD), F.lit(f',{{"{END_MARK}":"{secret}"}}]'))
+        parsed = feed.withColumn("_record", evaluated_once(F.from_json(wrapped, ArrayType(self.schema), STRICT_JSON)))
+        return parsed.withColumn("_record", F.when(F.get("_record", 1)[END_MARK] == secret, F.get("_record", 0)))
 
-def _text(path: str) -> Column:
-    # Any JSON value converts to a string, but only a JSON string converts to bytes.
-    return _field(path, "binary").cast("string")
+    def value(self, path: str, kind: str) -> Column:
+        """A field of ``_record`` as this type; null if it is absent or does not convert."""
+        found, schema, keys = F.col("_record"), self.schema, path.split(".")
+        while isinstance(schema, StructType):
+            found, schema, keys = found[keys[0]], schema[keys[0]].dataType, keys[1:]
+        return F.try_variant_get(found, "$" + "".join(f'["{key}"]' for key in keys), kind)
+
+    def text(self, path: str) -> Column:
+        """A field that is a JSON string. Any JSON value converts to a string, but only a string to bytes."""
+        return self.value(path, "binary").cast("string")
 
 
 def _unparsed_reason() -> Column:
@@ -65,12 +82,10 @@ def parse_posts(feed: DataFrame) -> DataFrame:
     The first reason that applies is given: 'blank', 'not_object', 'missing_field' (``text``,
     ``created_at`` or ``user.screen_name`` is absent or no string) and 'bad_time'.
     """
-    fields = F.struct(
-        _text("created_at").alias("_time"),
-        _text("user.screen_name").alias("username"),
-        _text("text").alias("tweet"),
-    )
-    parsed = _with_record(feed, ["created_at", "user", "text"]).select("*", F.inline(F.array(fields)))
+    names = {"created_at": "_time", "user.screen_name": "username", "text": "tweet"}
+    fields = _Fields(list(names))
+    texts = F.struct(*[fields.text(path).alias(name) for path, name in names.items()])
+    parsed = fields.parse(feed).select("*", F.inline(F.array(texts)))
     incomplete = F.isnull("_time") | F.isnull("username") | F.isnull("tweet")
     reason = _unparsed_reason().when(incomplete, "missing_field").when(F.isnull("posted_at"), "bad_time")
     dated = parsed.withColumn("posted_at", evaluated_once(parse_post_time("_time")))
@@ -99,15 +114,15 @@ class FieldMapping:
             raise ValueError(f"The column names {sorted(reserved)} belong to the feed")
 
 
-def _converted(path: str, kind: DataType) -> Column:
+def _converted(fields: _Fields, path: str, kind: DataType) -> Column:
     if isinstance(kind, TimestampNTZType):
-        return parse_post_time(_text(path))
+        return parse_post_time(fields.text(path))
     if isinstance(kind, TimestampType):
-        return parse_post_instant(_text(path))
+        return parse_post_instant(fields.text(path))
     if isinstance(kind, IntegralType):
         # By way of text, 1.5 and true give null instead of being cut to 1.
-        return _field(path, "string").try_cast(kind)
-    return _field(path, kind.simpleString())
+        return fields.value(path, "string").try_cast(kind)
+    return fields.value(path, kind.simpleString())
 
 
 def project_fields(feed: DataFrame, mapping: FieldMapping, text_col: str | None = None) -> DataFrame:
@@ -116,12 +131,11 @@ def project_fields(feed: DataFrame, mapping: FieldMapping, text_col: str | None
     ``text_col`` names a further column for the record's top-level text, to match phrases against.
     """
     declared = declared_schema(mapping.columns)
-    paths = list(mapping.fields)
-    values = [_converted(path, to.dataType).alias(to.name) for path, to in zip(paths, declared)]
+    fields = _Fields([*mapping.fields, "text"] if text_col else mapping.fields)
+    values = [_converted(fields, path, to.dataType).alias(to.name) for path, to in zip(mapping.fields, declared)]
     if text_col:
-        paths.append("text")
-        values.append(_text("text").alias(text_col))
-    parsed = _with_record(feed.drop(*declared.names), [path.split(".")[0] for path in paths])
+        values.append(fields.text("text").alias(text_col))
+    parsed = fields.parse(feed.drop(*declared.names))
     incomplete = reduce(or_, [column(name).isNull() for name in mapping.required], F.lit(False))
     reason = _unparsed_reason().when(incomplete, "missing_field")
     return parsed.select("*", F.inline(F.array(F.struct(*values)))).withColumn(REASON, reason).drop("_record")

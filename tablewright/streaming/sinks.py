@@ -1,7 +1,7 @@
 """Streaming sinks into ordinary catalog tables that neither lose nor repeat a row across restarts.
 
 Spark's own file sink hides rows that anything else has put in its folder, so it cannot append to a
-table with a history. These sinks can, and they never delete or overwrite anything.
+table with a history. These sinks can.
 """
 
 from __future__ import annotations
@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewright.functions.names import quote
-from tablewright.sources.tables import append_missing, create_table, insert_rows, read_table
+from tablewright.functions.names import column, columns
+from tablewright.runtime import cached
+from tablewright.sources.batches import Journal
+from tablewright.sources.files import OwnFolder, absolute, make_folder
+from tablewright.sources.tables import append_missing, create_table, insert_rows, path_literal, read_table
 from tablewright.sources.workspace import fresh_folder, unique_name
 
 log = logging.getLogger(__name__)
 
-BATCH_NO = "batch_no"
+KEY_BUCKET = "key_bucket"
 POLL_SECONDS = 1
 
 
@@ -76,25 +79,55 @@ def append_stream(stream: DataFrame, to: Destination, key: str) -> StreamingQuer
     return to.start(stream, Appender(stream.sparkSession, to.table, stream.schema, key, f"{to.folder}/rows"))
 
 
-def keep_counts_current(counts: DataFrame, to: Destination, keys: Sequence[str]) -> StreamingQuery:
-    """Keep a streaming aggregation readable, one row per key, under the destination's table name.
+def keep_counts_current(counts: DataFrame, to: Destination, keys: Sequence[str], n_buckets: int = 16) -> StreamingQuery:
+    """Keep a streaming aggregation in the destination's table, with one stored row per key.
 
-    Each batch appends only the keys that it changed to ``<table>_changes``, and the table is a view of
-    every key's latest change. A batch so costs what it changes, and a repeated batch changes nothing.
+    The table is partitioned by ``key_bucket``, a hash of the key. A batch writes a new version of each bucket that it
+    changes, records the versions, and points the partitions at them, so a repeated batch changes nothing. A version
+    that this run has replaced is removed one batch later, when readers have moved on. ``n_buckets`` is fixed by the
+    first run.
     """
-    spark, changes = counts.sparkSession, f"{to.table}_changes"
-    create_table(spark, changes, StructType(list(counts.schema)).add(BATCH_NO, "long"), f"{to.folder}/changes")
-    latest = [
-        quote(name) if name in keys else f"max_by({quote(name)}, {BATCH_NO}) AS {quote(name)}"
-        for name in counts.columns
-    ]
-    grouped = f"SELECT {', '.join(latest)} FROM {changes} GROUP BY {', '.join(map(quote, keys))}"
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {to.table} AS {grouped}")
+    spark = counts.sparkSession
+    journal, versions = Journal(spark, f"{to.folder}/journal"), OwnFolder(spark, f"{to.folder}/versions")
+    current, n_buckets = journal.last_note.get("buckets", {}), journal.last_note.get("n_buckets", n_buckets)
+    bucketed = counts.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*columns(keys)), F.lit(n_buckets)))
+    make_folder(spark, root := absolute(spark, f"{to.folder}/rows"))
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {to.table} ({bucketed.schema.toNullable().toDDL()}) USING parquet "
+        f"PARTITIONED BY ({KEY_BUCKET}) LOCATION {path_literal(root)}"
+    )
+    replaced: list[str] = []
+
+    def point_at(buckets: dict[str, str]) -> None:
+        places = {f"PARTITION ({KEY_BUCKET} = {int(bucket)})": path_literal(path) for bucket, path in buckets.items()}
+        additions = " ".join(f"{partition} LOCATION {path}" for partition, path in places.items())
+        spark.sql(f"ALTER TABLE {to.table} ADD IF NOT EXISTS {additions}")
+        for bucket, (partition, path) in zip(buckets, places.items()):
+            if bucket in current:
+                spark.sql(f"ALTER TABLE {to.table} {partition} SET LOCATION {path}")
 
     def store(changed: DataFrame, batch_no: int) -> None:
-        insert_rows(changed.withColumn(BATCH_NO, F.lit(batch_no)), changes)
-
-    return to.start(counts, store, mode="update")
+        with cached(changed):
+            touched = [bucket for (bucket,) in changed.select(KEY_BUCKET).distinct().collect()]
+            if not touched:
+                return
+            stored = read_table(changed.sparkSession, to.table).where(F.col(KEY_BUCKET).isin(touched))
+            new_keys = changed.select(columns(keys)).toDF(*[f"_new{number}" for number in range(len(keys))])
+            same_key = [column(key).eqNullSafe(F.col(new)) for key, new in zip(keys, new_keys.columns)]
+            merged = stored.join(new_keys, same_key, "left_anti").unionByName(changed)
+            merged.hint("rebalance", KEY_BUCKET).write.partitionBy(KEY_BUCKET).parquet(f"{versions.path}/{batch_no}")
+
+        written = {str(bucket): f"{versions.path}/{batch_no}/{KEY_BUCKET}={bucket}" for bucket in touched}
+        journal.append({}, {"buckets": current | written, "n_buckets": n_buckets})
+        point_at(written)
+        for path in replaced:
+            versions.remove(path)
+        replaced[:] = [current[bucket] for bucket in written if bucket in current]
+        current.update(written)
+
+    if current:
+        point_at(current)
+    return to.start(bucketed, store, mode="update")
 
 
 def finish(spark: SparkSession, query: StreamingQuery, to: Destination, until: Event | None = None) -> DataFrame:
@@ -109,7 +142,7 @@ def finish(spark: SparkSession, query: StreamingQuery, to: Destination, until: E
             reported = _log_progress(query, to.table, reported)
     finally:
         query.stop()
-    return read_table(spark, to.table)
+    return read_table(spark, to.table).drop(KEY_BUCKET)
 
 
 def _log_progress(query: StreamingQuery, table: str, reported: int) -> int:

@@ -6,8 +6,8 @@ import pytest
 
 from tablewright.plans.surfaces import store_decile_surfaces
 from tablewright.runtime import collect_bounded
-from tablewright.sources import tables, workspace
-from tablewright.sources.batches import append_in_batches
+from tablewright.sources import files, tables, workspace
+from tablewright.sources.batches import Journal
 from tablewright.sources.stata import read_stata_folder
 from tests.odd_tables import NAN, stata_bytes
 from tests.support import assert_rows
@@ -31,31 +31,60 @@ def test_the_widths_of_a_table_declared_in_sql_hold_too(spark, table):
     assert_rows(tables.append_rows(table("note string", ("abc",), ("abcd",)), name), [("abcd",)])
 
 
-@pytest.mark.parametrize("managed", [True, False])
-def test_a_drained_table_is_empty_and_usable_and_its_rows_stay_readable(spark, table, tmp_path, managed):
-    name = workspace.unique_name("staging")
-    tables.append_rows(
-        table("x int", (1,), (1,), (None,)), name, "x int", None if managed else f"{tmp_path}/a b's/rows"
-    )
-    first, second = tables.drain_table(spark, name), tables.drain_table(spark, name)
+def test_a_drain_deletes_the_rows_keeps_the_table_and_loses_nothing_in_a_stop(spark, table, tmp_path, monkeypatch):
+    name = tables.create_staging_table(spark, str(tmp_path), "x int")
+    tables.append_rows(table("x int", (1,), (1,), (None,)), name)
+    run_statement, folder = spark.sql, f"{tmp_path}/a b's"
+
+    def stop_before_the_purge(statement, *arguments):
+        if statement.startswith("TRUNCATE"):
+            raise OSError("stopped")
+        return run_statement(statement, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(spark, "sql", stop_before_the_purge)
+        tables.drain_table(spark, name, folder)
+    tables.append_rows(table("x int", (1,)), name)
+    first = tables.drain_table(spark, name, folder)
+    assert first.rows_left == 0 and spark.read.schema("x int").parquet(tables.parquet_location(spark, name)).isEmpty()
+    assert tables.drain_table(spark, tables.create_staging_table(spark, str(tmp_path), "x int")).rows.isEmpty()
+
     tables.append_rows(table("x int", (2,)), name)
     assert_rows(tables.read_table(spark, name), [(2,)])
     spark.sql(f"DROP TABLE {name}")
-    assert_rows(first.rows, [(1,), (1,), (None,)])
-    assert first.rows_left == 0 and second.rows.isEmpty() and spark.table(first.table).count() == 3
+    assert_rows(first.rows, [(1,), (1,), (1,), (None,)])
+
+
+def test_a_partitioned_table_is_drained_and_an_external_one_is_left_alone(spark, table, tmp_path):
+    rows, partitioned, external = table("x int, day int", (1, 1), (2, 2)), *map(workspace.unique_name, "ab")
+    rows.write.partitionBy("day").saveAsTable(partitioned)
+    assert_rows(tables.drain_table(spark, partitioned).rows, rows.collect())
+    rows.write.saveAsTable(external, path=f"{tmp_path}/rows")
+    with pytest.raises(ValueError, match="not a managed table"):
+        tables.drain_table(spark, external)
+    assert spark.table(partitioned).isEmpty() and spark.table(external).count() == 2
+
 
+def test_a_stopped_load_is_finished_without_repeats(spark, tmp_path, monkeypatch):
+    rows, folder = spark.range(0, 100, numPartitions=4).selectExpr("nullif(id % 3, 0) AS x"), tmp_path / "rows"
+    for number in range(4):
+        Journal(spark, f"{tmp_path}/journal").append({}, {"number": number})
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "move_parts", lambda *paths: None)
+        Journal(spark, f"{tmp_path}/journal").append({str(folder): rows}, {"number": 4})
+    # The stop came when one of the four files had been moved.
+    folder.mkdir()
+    (moved := next(tmp_path.glob("journal/*/part-*"))).rename(folder / moved.name)
 
-def test_a_stopped_load_is_finished_without_repeats(spark, tmp_path):
-    rows, layout = spark.range(100).selectExpr("id", "nullif(id % 3, 0) AS x"), {f"{tmp_path}/rows": ["id", "x"]}
-    append_in_batches(rows.where("id < 45"), "id", [29, 59], layout)
-    (stored,) = append_in_batches(rows, "id", [49], layout)
-    assert_rows(stored, rows.collect())
+    for journal in (Journal(spark, f"{tmp_path}/journal") for _ in range(2)):
+        assert (journal.n_batches, journal.last_note) == (5, {"number": 4})
+        assert_rows(spark.read.parquet(str(folder)), rows.collect())
 
 
 def test_a_folder_of_stata_files_of_any_layout(spark, tmp_path):
     # The damaged files are made up for this test. Byte values above 100 are Stata's missing codes.
     small = stata_bytes(pd.DataFrame({"IQ": pd.Series([7, 8], dtype="int8")}))
-    files = {
+    contents = {
         "a.dta": stata_bytes(pd.DataFrame({"s": ["é", ""], "IQ": [100, NAN], "other": 1}), byteorder="big"),
         "office/b.DTA": small[:-1] + bytes([103]),
         "cut.dta": small[:-1],
@@ -63,7 +92,7 @@ def test_a_folder_of_stata_files_of_any_layout(spark, tmp_path):
         "notes.txt": b"ignored",
     }
     (tmp_path / "office").mkdir()
-    for name, content in files.items():
+    for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     loaded = read_stata_folder(spark, str(tmp_path), "iq int, s string", {"iq": "IQ"})
     assert_rows(loaded.observations.drop("path"), [(1, 100, "é"), (2, None, ""), (1, 7, None), (2, None, None)])

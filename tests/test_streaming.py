@@ -1,20 +1,23 @@
 """Streams that arrive in several batches, stop at awkward moments and resume. All posts are made up."""
 
 import os
+import random
 from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tablewright.plans import cleaning, streams
-from tablewright.sources import tables
+from tablewright.operators.cleaner import TableCleaner
+from tablewright.plans import cleaning, storage, streams
+from tablewright.sources import files, tables
 from tablewright.sources.parquet import stream_parquet
 from tablewright.streaming import sinks
 from tablewright.streaming.capture import capture_posts, capture_temporarily
-from tablewright.streaming.posts import FieldMapping, parse_posts
-from tests.odd_tables import post
+from tablewright.streaming.posts import FieldMapping, parse_posts, project_fields
+from tests.odd_tables import TIME, post
 from tests.support import assert_rows
 
 
@@ -34,6 +37,9 @@ class Feed:
         self.n_files += n_files
         return stream_parquet(self.spark, str(self.folder), "feed", files_per_batch=1)
 
+    def stored(self):
+        return self.spark.read.parquet(f"{self.folder}/feed.parquet")
+
     def seqs(self, *places):
         return [(seq,) for seq in range(10 * self.n_files) if seq % 10 in places]
 
@@ -67,11 +73,29 @@ def crash(monkeypatch):
     return arrange
 
 
-@pytest.mark.parametrize("stored_before_the_stop", ["false", "seq % 2 = 0", "true"])
-def test_a_capture_resumes_without_losing_or_repeating_a_record(
-    spark, feed, to, crash, reports, stored_before_the_stop
-):
-    crash(to.table, 2, stored_before_the_stop)
+@pytest.fixture
+def stop(monkeypatch):
+    """Fail once, just before the n-th call of a file operation whose first path holds a text."""
+
+    def arrange(operation, nth, path_holds=""):
+        original, paths = getattr(files, operation), []
+
+        def failing(spark, path, *more):
+            paths.extend([path] * (path_holds in path))
+            if len(paths) == nth and path_holds in path:
+                raise OSError("stopped")
+            original(spark, path, *more)
+
+        monkeypatch.setattr(files, operation, failing)
+
+    return arrange
+
+
+@pytest.mark.parametrize(
+    "moment", [("write_text", 2), ("move_parts", 3), ("move_parts", 4)], ids=["staged", "recorded", "half moved"]
+)
+def test_a_capture_resumes_without_losing_or_repeating_a_record(spark, feed, to, stop, reports, moment):
+    stop(*moment)
     with pytest.raises(StreamingQueryException, match="stopped"):
         capture_posts(feed.deliver(2), to, ["solar"]).wait()
     capture_posts(feed.deliver(0), to, ["solar"]).wait()
@@ -87,14 +111,14 @@ def test_a_table_name_is_enough_to_capture_and_resume(feed, to):
 
 
 def test_a_table_with_other_columns_is_refused_before_the_stream_starts(spark, feed, to):
-    tables.create_table(spark, to.table)
+    tables.create_table(spark, to.table, "username string, tweet string")
     with pytest.raises(ValueError, match="but the stream has"):
         capture_posts(feed.deliver(1), to)
     assert not spark.streams.active
 
 
-def test_the_quota_survives_a_stop_and_the_loss_of_the_catalog(spark, feed, to, crash):
-    crash(to.table, 2, "seq % 2 = 0")
+def test_the_quota_survives_a_stop_and_the_loss_of_the_catalog(spark, feed, to, stop):
+    stop("move_parts", 4)
     with pytest.raises(StreamingQueryException):
         capture_posts(feed.deliver(4), to, ["solar"], limit=10).wait()
     renamed = replace(sinks.Destination.named_after(spark, "again", to.folder), interval="0 seconds")
@@ -110,6 +134,69 @@ def test_a_temporary_capture_stops_an_endless_stream_and_reports_each_fifth(spar
     assert "0 rows are left" in reports.text
 
 
+@pytest.mark.parametrize("live", [True, False])
+def test_successive_captures_grow_a_table_without_seq(spark, table, feed, to, stop, reports, live):
+    tables.append_rows(table("posted_at timestamp_ntz, username string, tweet string", (None, "old", "")), to.table)
+    stream = feed.deliver(3)
+    source = stream if live else feed.stored()
+    assert capture_posts(source, to, ["solar"], limit=3).wait().count() == 4
+    stop("move_parts", 1)
+    with pytest.raises((StreamingQueryException, OSError), match="stopped"):
+        capture_posts(source, to, ["solar"], limit=3, number=2).wait()
+    with pytest.raises(ValueError, match="cannot resume"):
+        capture_posts(source, to, ["wind"], limit=3, number=2)
+    second = capture_posts(source, to, ["solar"], limit=3, number=2)
+    assert second.wait().count() == 7
+    assert_rows(tables.read_table(spark, second.rejected_table).select("seq"), [(2,), (5,), (8,), (12,)])
+
+    grown = capture_posts(source, to, ["wind"]).wait()
+    assert_rows(grown.groupBy("tweet").count(), [("", 1), ("solar", 6), ("wind", 5)])
+    assert "records after 13 only" in reports.text and "Capture 3 added 5 rows" in reports.text
+
+
+def test_new_phrases_can_be_looked_for_from_the_start(feed, to):
+    capture_posts(feed.deliver(1), to, ["solar"]).wait()
+    both = capture_posts(feed.deliver(0), to, ["wind"], rewind=True).wait()
+    assert_rows(both.select("seq"), feed.seqs(0, 1, 3, 4, 6, 7, 9))
+
+
+def test_a_temporary_capture_parses_little_of_a_shuffled_backlog_and_leaves_nothing(spark, tmp_path, stop, reports):
+    seqs = random.Random(0).sample(range(600_000), 600_000)
+    payloads = [post("solar"), "{bad", *[post("wind")] * 48]
+    for number in range(6):
+        records = pa.table({"seq": seqs[number::6], "payload": [payloads[seq % 50] for seq in seqs[number::6]]})
+        pq.write_table(records, tmp_path / f"{number}.parquet")
+    backlog, known = spark.read.parquet(f"{tmp_path}/*.parquet"), set(spark.sql("SHOW TABLES").collect())
+
+    stop("write_text", 2)
+    with pytest.raises(OSError, match="stopped"):
+        capture_temporarily(backlog, ["solar"], folder=f"{tmp_path}/out")
+    rows = capture_temporarily(backlog, ["solar"], folder=f"{tmp_path}/out")
+    assert_rows(rows.select("seq"), [(50 * n,) for n in range(100)])
+    assert sum(record.args[-1]["n_seen"] for record in reports.records if "n_seen" in record.message) < 0.12 * len(seqs)
+    assert all(tables.read_table(spark, new[1]).isEmpty() for new in set(spark.sql("SHOW TABLES").collect()) - known)
+
+
+def test_a_payload_cannot_end_itself_early_and_may_repeat_keys_that_nobody_reads(table):
+    def with_user(user):
+        return f'{{"created_at": "{TIME}", "user": {user}, "text": "hi"}}'
+
+    cases = [
+        (post() + ",null] junk", "not_object", None),
+        (post() + ',{"_end_of_payload":"guess"}] junk', "not_object", None),
+        (with_user('{"screen_name": "a", "id": 1, "id": 2}'), None, "a"),
+        (with_user('{"screen_name": "a", "id": tru}'), "not_object", None),
+        (with_user('{"screen_name": "a",}'), "not_object", None),
+        (with_user('{"screen_name": "a" "id": 1}'), "not_object", None),
+        *[(with_user(user), "missing_field", None) for user in ('""', "[1, {}]", '[{"screen_name": "a"}]', "7")],
+    ]
+    records = table("seq long, payload string", *enumerate(case[0] for case in cases))
+    assert_rows(parse_posts(records).select("payload", "reason", "username"), cases)
+    projected = project_fields(records, FieldMapping(["user.screen_name", "text"], "name string, said string"))
+    expected = [(name, None if reason == "not_object" else "hi") for _, reason, name in cases]
+    assert_rows(projected.select("name", "said"), expected)
+
+
 def test_custom_fields_are_appended_to_a_table_with_a_history(spark, table, feed, to):
     tables.append_rows(
         table("seq long, n int, who string", (0, 99, "old")), to.table, "seq long, n int, who varchar(4)"
@@ -132,16 +219,41 @@ def test_fields_and_columns_must_pair_up(spark, arguments):
         FieldMapping(*arguments)
 
 
-def test_counts_stay_right_across_a_repeated_batch_and_later_data(spark, feed, to, crash):
-    def run(n_files):
-        counts = parse_posts(feed.deliver(n_files)).where("reason IS NULL").groupBy("username").count()
+def test_counts_keep_one_stored_row_per_key_across_a_repeated_batch_and_a_new_catalog(spark, feed, to, stop):
+    def run(n_files, to):
+        counts = parse_posts(feed.deliver(n_files)).groupBy("username").count()
         return sinks.finish(spark, sinks.keep_counts_current(counts, to, ["username"]), to)
 
-    crash(f"{to.table}_changes", 2, "true")
+    stop("write_text", 2)
     with pytest.raises(StreamingQueryException):
-        run(2)
-    assert_rows(run(0), [("user0", 4), ("user1", 4), ("ann", 6)])
-    assert_rows(run(1), [("user0", 6), ("user1", 6), ("ann", 9)])
+        run(2, to)
+    assert_rows(run(0, to), [("user0", 4), ("user1", 4), ("ann", 6), (None, 6)])
+    # Without its commit mark, the last batch runs again although it has been stored.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{to.folder}/checkpoint/commits/{name}")
+    current = run(3, sinks.Destination.named_after(spark, "again", to.folder))
+    assert_rows(current, [("user0", 10), ("user1", 10), ("ann", 15), (None, 15)])
+    assert spark.read.parquet(*current.inputFiles()).count() == 4
+    last_run = current.inputFiles()[0].rsplit("/", 3)[0]
+    assert spark.read.parquet(last_run, recursiveFileLookup=True).count() == 8
+
+
+def test_cleaning_in_batches_keeps_its_rules_and_skips_finished_work(spark, tmp_path, stop, reports, monkeypatch):
+    arguments = spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", str(tmp_path)
+    stop("move_parts", 4, "/load/")
+    with pytest.raises(OSError, match="stopped"):
+        cleaning.clean_batches(*arguments)
+    reports.clear()
+    monkeypatch.delattr(TableCleaner, "_roles")
+    result = cleaning.clean_batches(*arguments)
+    assert [line for line in reports.messages if "batch " in line] == ["Stored batch 3"]
+    assert len(list(tmp_path.glob("survivors_*"))) == 1
+
+    features, target = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("features", "target"))
+    assert_rows(target, result.select("row_id", "label").collect())
+    dummies = F.concat_ws("|", *[F.when(features[name] == 1, name) for name in features.columns if "_dummy_" in name])
+    assert_rows(features.withColumn("dummies", dummies).select(result.columns[:-1]), result.drop("label").collect())
+    assert f"rooms is {100 * result.where(F.isnull('rooms')).count() / result.count():.2f}% null" in reports.text
 
 
 def test_one_restart_catches_up_with_records_that_arrived_during_the_stop(spark, feed, to, crash):
@@ -155,7 +267,14 @@ def test_one_restart_catches_up_with_records_that_arrived_during_the_stop(spark,
 
 @pytest.mark.parametrize(
     "job",
-    [cleaning.clean_batches, streams.capture_temporary, streams.stream_clean_listings, streams.stream_confusion_counts],
+    [
+        cleaning.clean_batches,
+        storage.drain_staging_table,
+        streams.capture_repeated,
+        streams.capture_temporary,
+        streams.stream_clean_listings,
+        streams.stream_confusion_counts,
+    ],
 )
 def test_a_job_that_runs_again_in_its_folder_stores_nothing_twice(spark, tmp_path, job):
     arguments = spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", str(tmp_path)
