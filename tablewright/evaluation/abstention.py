@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tablewright.evaluation.metrics import judged_rows
 from tablewright.functions.names import columns, distinct_names
 from tablewright.functions.vectors import class_at, class_index, complete_or_null, evaluated_once, top_class, top_index
+from tablewright.models.base import ID, Classifier, TrainingSet
+from tablewright.operators.splitting import mark_test_rows, split_marked
+from tablewright.runtime import settle
 
 log = logging.getLogger(__name__)
 
@@ -105,6 +108,28 @@ def threshold_sweep(
     return _sweep(_tally(scored, classes, thresholds, by), thresholds, by)
 
 
+def _matrices(scored: DataFrame, classes: Sequence, thresholds: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """Per group, threshold and ``predicted`` value: the sweep's figures, and ``counts`` by actual class."""
+    # A group's tally has at most one row per pair of classes.
+    tallies = F.collect_list(F.struct("said", "actual", "n", "above")).alias("tallies")
+    swept = _sweep(_tally(scored, classes, thresholds, by), thresholds, by, tallies)
+    cells = swept.select("*", F.inline("tallies")).withColumn("sure", F.element_at("above", F.col("threshold_no")))
+    outcomes = F.stack(F.lit(2), "said", "sure", F.lit(None), F.col("n") - F.col("sure")).alias("outcome", "cell")
+    cells = cells.select("*", outcomes).where(F.col("cell") > 0)
+
+    predicted = F.coalesce(class_at("outcome", classes).cast("string"), F.lit(UNCLASSIFIED)).alias("predicted")
+    counts = [F.sum(F.when(F.col("actual") == k, F.col("cell")).otherwise(0)) for k in range(len(classes))]
+    figures = ["threshold_no", "threshold", "rate", "n_rows", "n_classified", "is_best"]
+    return cells.groupBy(*columns(by), predicted, *figures).agg(F.array(*counts).alias("counts"))
+
+
+def _best_matrix(matrices: DataFrame, classes: Sequence, by: Sequence[str]) -> DataFrame:
+    names = distinct_names(f"actual_{label}" for label in classes)
+    counts = [F.col("counts")[k].alias(name) for k, name in enumerate(names)]
+    best = matrices.where(F.col("is_best"))
+    return best.select(*columns(by), "predicted", "threshold", "rate", "n_rows", "n_classified", *counts)
+
+
 def confusion_matrix(
     scored: DataFrame, classes: Sequence, thresholds: Sequence[float] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -114,18 +139,47 @@ def confusion_matrix(
     ``n_rows`` and ``n_classified``. One scan serves both the choice of the threshold and the counts.
     """
     thresholds = thresholds or [default_threshold(classes)]
-    # A group's tally has at most one row per pair of classes.
-    tallies = F.collect_list(F.struct("said", "actual", "n", "above")).alias("tallies")
-    best = _sweep(_tally(scored, classes, thresholds, by), thresholds, by, tallies).where(F.col("is_best"))
-    cells = best.select("*", F.inline("tallies")).withColumn("sure", F.element_at("above", F.col("threshold_no")))
-    outcomes = F.stack(F.lit(2), "said", "sure", F.lit(None), F.col("n") - F.col("sure")).alias("outcome", "cell")
-    cells = cells.select("*", outcomes).where(F.col("cell") > 0)
+    return _best_matrix(_matrices(scored, classes, thresholds, by), classes, by)
 
-    predicted = F.coalesce(class_at("outcome", classes).cast("string"), F.lit(UNCLASSIFIED)).alias("predicted")
-    names = distinct_names(f"actual_{label}" for label in classes)
-    actual, cell = F.col("actual"), F.col("cell")
-    counts = [F.sum(F.when(actual == k, cell).otherwise(0)).alias(name) for k, name in enumerate(names)]
-    return cells.groupBy(*columns(by), predicted, "threshold", "rate", "n_rows", "n_classified").agg(*counts)
+
+@dataclass(frozen=True)
+class ThresholdReport:
+    """``cells`` has ``n_rows`` per threshold, ``predicted`` and ``actual``; ``best`` is a :func:`confusion_matrix`."""
+
+    cells: DataFrame
+    best: DataFrame
+
+
+def fit_and_sweep(
+    examples: DataFrame,
+    classifier: Classifier,
+    thresholds: Sequence[float] | None = None,
+    test_share: float = 0.3,
+    seed: int = 0,
+) -> ThresholdReport:
+    """Split the labelled rows, fit, and cross-tabulate the held-out rows at every certainty threshold in one scan."""
+    labelled = TrainingSet(examples)
+    train, test = split_marked(mark_test_rows(labelled.rows, ID, test_share, seed, portable=True))
+    model, classes = classifier.fit(train), labelled.classes
+    # A class that occurs only among the held-out rows has a probability of 0.
+    known = {label: F.col("probability")[k] for k, label in enumerate(model.classes)}
+    scored = model.transform(test).withColumn("probability", F.array(*[known.get(own, F.lit(0.0)) for own in classes]))
+    matrices = settle(_matrices(scored, classes, thresholds or [default_threshold(classes)], ()), "confusion cells")
+
+    best = _best_matrix(matrices, classes, ())
+    for summary in best.select("rate", "threshold", "n_classified", "n_rows").take(1):
+        log.info("Chance is %.4f; the best rate is %s, above %g, on %d of %d rows", 1 / len(classes), *summary)
+    cells = matrices.select("*", F.posexplode("counts").alias("index", "cell")).select(
+        "threshold_no",
+        "threshold",
+        "predicted",
+        class_at("index", classes).alias("actual"),
+        F.col("cell").alias("n_rows"),
+        "n_classified",
+        "rate",
+        "is_best",
+    )
+    return ThresholdReport(cells, best)
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -15,15 +18,28 @@ from pyspark.sql.types import StructType
 from tablewright.evaluation.abstention import preferred_scores
 from tablewright.evaluation.metrics import with_complete_scores
 from tablewright.functions.names import column, columns
-from tablewright.functions.numeric import is_finite
+from tablewright.functions.numeric import all_finite, is_finite
 from tablewright.functions.vectors import class_at
-from tablewright.models.base import ID, LABEL, Classifier, ClassifierModel, TrainingSet, score_side_by_side
+from tablewright.models.base import (
+    FEATURES,
+    ID,
+    LABEL,
+    Classifier,
+    ClassifierModel,
+    TrainingSet,
+    as_examples,
+    score_side_by_side,
+)
+from tablewright.operators.cleaner import CleaningRules, TableCleaner
 from tablewright.operators.joins import attach_per_group
 from tablewright.operators.ranking import rank_rows
 from tablewright.operators.selection import value_band
 from tablewright.operators.splitting import mark_test_rows, split_marked
 from tablewright.runtime import cached, collect_tuples, concurrently, small_frame
 from tablewright.sources.workspace import checkpoint
+from tablewright.stages import Fitted
+
+log = logging.getLogger(__name__)
 
 TARGET = "target"
 SKETCH_ACCURACY = 10_000
@@ -200,3 +216,65 @@ def classifier_lift(
     rows = scored.select(ID, LABEL, F.inline(F.array(*picks))).where(is_finite("score"))
     rows = checkpoint(rows.withColumn("hit", F.col(LABEL) == F.col(TARGET)).drop(LABEL))
     return exact_lift(rows.withColumn("score", -F.col("score")) if lowest_first else rows, portions, ["model"])
+
+
+@dataclass(eq=False)
+class TargetingModel(Fitted):
+    """Cleaning rules and a classifier. Gives every raw row its id and the ``probability`` of the target class."""
+
+    rules: CleaningRules
+    features: list[str]
+    model: ClassifierModel
+    target_class: object
+    held_out_lift: float | None
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        vector = F.array(*columns(self.features)).cast("array<double>")
+        scored = self.model.transform(self.rules.derive_features(df).withColumn(FEATURES, vector))
+        probability = F.get("probability", _position(self.target_class, self.model.classes))
+        return scored.select(column(self.rules.id_col), probability.alias("probability"))
+
+
+def build_target_list(
+    history: DataFrame,
+    delivery: DataFrame,
+    cleaner: TableCleaner,
+    features: Sequence[str],
+    classifier: Classifier,
+    folder: str,
+    portion: float = 0.1,
+    test_share: float = 0.3,
+    seed: int = 0,
+) -> DataFrame:
+    """Learn a 0/1 target from a messy table, and mark the likeliest ``portion`` of a later delivery as ``targeted``.
+
+    ``cleaner`` names the id, the target and the roles of the columns. The rules and the model are saved in
+    ``folder`` and loaded to score the delivery, which is stored there too. A row that lacks a feature has no
+    ``probability`` and is not targeted. ``held_out_lift`` is what the same portion gained on held-out rows.
+    """
+    spark, rules = history.sparkSession, cleaner.fit(history)
+    cleaned = rules.transform(history)
+    if empty := [name for name in features if name not in cleaned.columns]:
+        raise ValueError(f"Cleaning leaves no column {empty}")
+    cleaned = checkpoint(cleaned.select(columns([rules.id_col, *features, LABEL])))
+    n_rows, n_complete = cleaned.agg(F.count("*"), F.count_if(all_finite(features))).first()
+    log.info("%d of %d cleaned rows to learn from lack a feature", n_rows - n_complete, n_rows)
+
+    examples = as_examples(cleaned.where(F.col(LABEL).isin(0, 1)), rules.id_col, features)
+    train, test = split_marked(mark_test_rows(examples, ID, test_share, seed, portable=True))
+    model = classifier.fit(train)
+    gain = exact_lift(target_scores(model.transform(test), model.classes, [1], "probability", ID), [portion]).first()
+    TargetingModel(rules, list(features), model, 1, gain and gain.lift).save(f"{folder}/model")
+
+    saved = TargetingModel.load(f"{folder}/model")
+    scored = checkpoint(saved.transform(delivery)).withColumn("_usable", F.isnotnull("probability"))
+    ranked = rank_rows(scored, [F.desc("probability"), rules.id_col], by=["_usable"])
+    n_usable, n_unusable = ranked.sizes.get((True,), 0), ranked.sizes.get((False,), 0)
+    log.info("%d of %d delivered rows lack a feature", n_unusable, n_usable + n_unusable)
+    ranked.rows.select(
+        column(rules.id_col),
+        "probability",
+        (F.col("_usable") & (F.col("rank") <= math.floor(portion * n_usable))).alias("targeted"),
+        F.lit(saved.held_out_lift).cast("double").alias("held_out_lift"),
+    ).write.parquet(f"{folder}/scored")
+    return spark.read.parquet(f"{folder}/scored")

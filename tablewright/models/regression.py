@@ -6,6 +6,7 @@ matrix with one row per column, leave the cluster.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,11 +20,14 @@ from pyspark.sql import functions as F
 from tablewright.functions.names import column, columns
 from tablewright.functions.numeric import INTERACTIONS, all_finite, finite, interaction, weighted_sum
 from tablewright.operators.bootstrap import resampled_moments
-from tablewright.operators.features import Degrees, power_terms
+from tablewright.operators.features import Degrees, from_numpy, power_terms
 from tablewright.operators.moments import Moments, grouped_moments, table_moments
-from tablewright.runtime import concurrently, small_frame
+from tablewright.runtime import concurrently, settle, small_frame
+from tablewright.sources.workspace import checkpoint
 from tablewright.stages import Fitted, Learner
 
+log = logging.getLogger(__name__)
+
 FITTED = "fitted"
 # A column is taken to be a combination of others when they leave less than this share of it unexplained.
 REDUNDANT_SHARE = 1e-12
@@ -247,3 +251,50 @@ class PolynomialRegression(Learner):
         ranges = {name: (float(low or 0), float(high or 0)) for name, (low, high) in zip(self.predictors, extremes)}
         powers = PolynomialModel(terms, ranges).powers()
         return PolynomialModel(terms, ranges, self.regressor(list(powers), self.response).fit(rows.withColumns(powers)))
+
+
+class Diagnosis(NamedTuple):
+    """Per row and ``design``, its fit, residual and the design's scores; and the quadratic design as a curve."""
+
+    residuals: DataFrame
+    curve: DataFrame
+
+
+def diagnose_regressor(
+    df: DataFrame,
+    a: str,
+    b: str,
+    response: str,
+    regressor: Regressor = LeastSquares,
+    transformation: Callable[[np.ndarray], np.ndarray] | None = None,
+    curve_points: int = 500,
+) -> Diagnosis:
+    """Fit any regressor in three designs: 'plain' (a, b), 'interaction' (a, b, ab) and 'polynomial' (b, b^2).
+
+    ``transformation`` maps whole arrays of ``b`` first. All designs use the rows where a, b and the response are
+    finite, and are scored in sample by ``mse``, ``r2`` and ``adjusted_r2``.
+    """
+    spark, second = df.sparkSession, F.col("_b")
+    transformed = from_numpy(transformation)(column(b)) if transformation else column(b).cast("double")
+    rows = finite_rows(checkpoint(finite_rows(df, [a, b, response]).withColumn("_b", transformed)), ["_b"])
+    rows = rows.withColumns({"_ab": column(a) * second, "_bb": second * second})
+    designs = {"plain": [a, "_b"], "interaction": [a, "_b", "_ab"], "polynomial": ["_b", "_bb"]}
+    models = concurrently(spark, *[partial(regressor(terms, response).fit, rows) for terms in designs.values()])
+
+    scored, fits = rows, []
+    for (name, terms), model in zip(designs.items(), models):
+        scored = model.transform(scored).withColumnRenamed(FITTED, f"_{name}")
+        design = F.lit(name).alias("design"), F.lit(len(terms)).alias("_terms"), F.col(f"_{name}").alias(FITTED)
+        fits.append(F.struct(*design))
+    stacked = scored.select(*columns(df.columns), F.inline(F.array(*fits)))
+    sums = _error_sums(stacked, response, ["design", "_terms"])
+    scores = settle(sums.select("design", *_scores(F.col("_terms"))), "designs")
+    for own in scores.collect():
+        log.info("The %s design has an MSE of %s, an R-squared of %s and an adjusted one of %s", *own)
+    residuals = stacked.withColumn("residual", column(response) - F.col(FITTED)).join(F.broadcast(scores), "design")
+
+    low, high = rows.agg(F.min(second), F.max(second)).first()
+    points = spark.range(0 if low is None else curve_points, numPartitions=1).toDF("point_no")
+    x = F.lit(low) + (F.lit(high) - F.lit(low)) * F.col("point_no") / max(curve_points - 1, 1)
+    curve = models[-1].transform(points.withColumn("_b", x).withColumn("_bb", second * second))
+    return Diagnosis(residuals.drop("_terms"), curve.select("point_no", second.alias("x"), FITTED))

@@ -44,19 +44,19 @@ class CleaningRules(Fitted):
     number_position: int
 
     def reduce_rows(self, df: DataFrame) -> DataFrame:
-        """The surviving rows, with the raw columns that the rules read; one that is absent is null."""
+        """The surviving rows, with those of their raw columns that the rules read."""
         data = [name for name in df.columns if name != self.id_col]
         rows = cleaning.drop_sparse_rows(df, data, self.how, self.min_filled)
         if df.isStreaming:
             rows = cleaning.nan_to_null(rows)
         else:
             rows = cleaning.drop_duplicates(rows, self.id_col, keep=list(self.source_types))
-        absent = {name: F.lit(None).cast(kind) for name, kind in self.source_types.items() if name not in data}
-        return rows.withColumns(absent)
+        return rows
 
     def derive_features(self, rows: DataFrame) -> DataFrame:
-        """One projection from raw rows to the id, the features and the label."""
-        return rows.select(
+        """One projection from raw rows to the id, the features and the label. An absent column counts as null."""
+        absent = {name: F.lit(None).cast(kind) for name, kind in self.source_types.items() if name not in rows.columns}
+        return rows.withColumns(absent).select(
             *columns([self.id_col, *self.unchanged]),
             *[days_before(name, self.as_of).alias(name) for name in self.dates],
             *self.one_hot.indicator_columns(),

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.operators import joins
+from tablewright.operators import cleaning, joins, profiling
+from tablewright.plans.inputs import output_folder
+from tablewright.sources.workspace import checkpoint
+
+log = logging.getLogger(__name__)
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +42,27 @@ def attach_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "lang", "n_chars")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality", "toxic")
     return joins.attach_columns(documents, labels, "doc_id", indicator="found_in")
+
+
+def sheet_offer_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Name and clean the columns of the sheet of offers, and store it merged with the listings and their sellers."""
+    sheet, _ = cleaning.promote_header(spark.read.parquet(f"{data_dir}/sheet_rows.parquet"), "line_no")
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet")
+    sellers = spark.read.parquet(f"{data_dir}/sellers.parquet").select("seller_id", "seller_name", "city")
+
+    _, reference, _, offer, agent, _ = sheet.columns
+    lines = cleaning.drop_duplicates(sheet, "line_no", keep=[reference, offer, agent])
+    parsed = checkpoint(profiling.coerce_numeric(lines, [offer]).toDF("line_no", "ref_code", "offer", "agent"))
+    missing = profiling.null_profile(parsed.select("offer"), target="offer").first()
+    log.info("After parsing, %r is missing in %.2f%% of the lines", offer, missing.pct_missing or 0)
+
+    offers = parsed.dropna(subset=["ref_code", "offer"])
+    adverts = listings.select("row_id", "ref_code", "seller_id", "price", "city")
+    pairs = joins.merge(offers, adverts, "ref_code", "ref_code")
+    merged = joins.merge(joins.set_index(sellers, "seller_id"), pairs, right_on="seller_id", how="right")
+
+    path = f"{output_folder(spark, output_dir, 'sheet_offer_merge')}/offers"
+    merged.select(
+        "line_no", "row_id", "ref_code", "agent", "offer", "price", "seller_id", "seller_name", "city_x", "city_y"
+    ).write.parquet(path)
+    return spark.read.parquet(path)

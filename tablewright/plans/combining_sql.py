@@ -1,5 +1,7 @@
 """The results of the stacking and merging jobs, in DuckDB's SQL."""
 
+from tablewright.plans.inputs_sql import number
+
 UNION_BATCHES = """
     SELECT 'listings' AS batch, * FROM listings
     UNION ALL BY NAME SELECT 'new_listings' AS batch, * FROM new_listings"""
@@ -17,3 +19,11 @@ ATTACH_COLUMNS = """
     SELECT coalesce(d.doc_id, l.doc_id) AS doc_id, lang, n_chars, quality, toxic,
            CASE WHEN l.doc_id IS NULL THEN 'left' WHEN d.doc_id IS NULL THEN 'right' ELSE 'both' END AS found_in
     FROM documents d FULL JOIN labels l ON d.doc_id = l.doc_id"""
+
+SHEET_OFFER_MERGE = f"""
+    WITH offers AS (
+        SELECT min(line_no) AS line_no, c0 AS ref_code, c3 AS agent, {number("c2")} AS offer
+        FROM sheet_rows WHERE line_no > (SELECT min(line_no) FROM sheet_rows) GROUP BY c0, c1, c2, c3, c4)
+    SELECT line_no, row_id, ref_code, agent, offer, price, seller_id, seller_name, s.city AS city_x, l.city AS city_y
+    FROM offers JOIN listings l USING (ref_code) LEFT JOIN sellers s USING (seller_id)
+    WHERE offer IS NOT NULL"""

@@ -16,7 +16,7 @@ from tablewright.functions.vectors import is_complete, top_class
 from tablewright.models.base import Classifier, ClassifierModel, TrainingSet
 from tablewright.models.gaussian import LinearDiscriminant, QuadraticDiscriminant
 from tablewright.models.mllib import MLlibClassifier
-from tablewright.plans.inputs import SCORE_CLASSES, SEED, TEST_SHARE, output_folder, usable_vectors
+from tablewright.plans.inputs import SCORE_CLASSES, SEED, TEST_SHARE, listing_cleaner, output_folder, usable_vectors
 from tablewright.runtime import settle
 
 log = logging.getLogger(__name__)
@@ -50,6 +50,14 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.drop("rate", "n_rows", "n_classified")
 
 
+def fit_threshold_confusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit a quadratic discriminant, cross-tabulate held-out vectors at seven thresholds, and store the best matrix."""
+    examples, thresholds = usable_vectors(spark, data_dir), [0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99]
+    report = abstention.fit_and_sweep(examples, QuadraticDiscriminant(), thresholds, TEST_SHARE, SEED)
+    report.best.write.parquet(f"{output_folder(spark, output_dir, 'fit_threshold_confusion')}/best_matrix")
+    return report.cells
+
+
 def confident_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the labelled vectors that a linear discriminant classifies with a certainty above 0.8."""
     labelled = usable_vectors(spark, data_dir).dropna(subset="label")
@@ -105,6 +113,23 @@ def lift_curve_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.select("model", _whole_percent(), "targeted", "hits", "lift")
 
 
+def clean_classify_target(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn from the listings which ones sell, and pick the tenth of the later delivery that is likeliest to."""
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet")
+    delivery = spark.read.parquet(f"{data_dir}/new_listings.parquet")
+    return lift.build_target_list(
+        listings,
+        delivery,
+        listing_cleaner(one_hot=[]),
+        features=["price", "qty", "rooms", "size_text"],
+        classifier=LinearDiscriminant(),
+        folder=output_folder(spark, output_dir, "clean_classify_target"),
+        portion=0.1,
+        test_share=TEST_SHARE,
+        seed=SEED,
+    )
+
+
 def mllib_lift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate the lift of MLlib's logistic regression for every class, on a stratified held-out part."""
     classifiers = {"logistic": MLlibClassifier(LogisticRegression())}

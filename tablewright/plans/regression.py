@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,16 +15,20 @@ from tablewright.models.collinearity import CollinearityPruner, inflation_factor
 from tablewright.models.descent import GradientDescent
 from tablewright.models.regression import (
     LeastSquares,
+    LinearModel,
     PolynomialRegression,
     compare_interactions,
+    diagnose_regressor,
     finite_rows,
     regression_scores,
     with_residuals,
 )
 from tablewright.operators.cleaner import LABEL
+from tablewright.operators.moments import table_moments
 from tablewright.plans.inputs import listing_cleaner, output_folder
 from tablewright.runtime import concurrently, small_frame
 from tablewright.sources.workspace import checkpoint
+from tablewright.stages import Learner
 
 log = logging.getLogger(__name__)
 
@@ -83,6 +90,30 @@ def polynomial_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.curve(spark)
 
 
+@dataclass(eq=False)
+class Ridge(Learner):
+    """An example of a regressor of the caller's own: least squares with a penalty on standardised coefficients."""
+
+    predictors: Sequence[str]
+    response: str
+    penalty: float = 0.1
+
+    def _fit(self, df: DataFrame) -> LinearModel:
+        n_rows, means, scatter = table_moments(df, [*self.predictors, self.response])
+        penalised = scatter[:-1, :-1] * (1 + self.penalty * np.eye(len(self.predictors)))
+        slopes = np.linalg.lstsq(penalised, scatter[:-1, -1])[0]
+        return LinearModel(list(self.predictors), slopes.tolist(), means[-1] - slopes @ means[:-1], n_rows, None)
+
+
+def custom_regressor_diagnostics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Diagnose a ridge regression of log wage on schooling and squashed savings, and store its quadratic curve."""
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
+    answers = answers.select("person_id", "schooling", "savings", "lwage", finite("experience").alias("experience"))
+    residuals, curve = diagnose_regressor(answers, "schooling", "savings", "lwage", Ridge, np.arcsinh)
+    curve.write.parquet(f"{output_folder(spark, output_dir, 'custom_regressor_diagnostics')}/curve")
+    return residuals.select("person_id", "design", "experience", "fitted", "residual", "mse", "r2", "adjusted_r2")
+
+
 def vif_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how collinear each wage predictor is with the others, without and with an intercept."""
     return inflation_factors(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), DESIGN_COLUMNS)

@@ -1,13 +1,15 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tablewright.plans import classification, evaluation, streams
+from tablewright.plans import classification, evaluation, inputs_sql, streams
+from tablewright.plans.cleaning_sql import CLEAN_TABLE
 from tablewright.plans.inputs import usable_vectors as usable_table
 from tablewright.stages import Fitted
 from tests import brute_force as plain
-from tests.support import assert_close, labelled_vectors, load, to_pandas, usable_vectors
+from tests.support import assert_close, labelled_vectors, load, run_sql, to_pandas, usable_vectors
 
 
 @pytest.mark.parametrize(
@@ -153,3 +155,52 @@ def test_mllib_lift_curve(spark, data_dir):
     assert list(everyone.target_label) == list(classes) and (abs(everyone.hits - 0.3 * counts) < 2).all()
     assert_close(everyone.lift, 1)
     assert result[result.pct == 10].lift.median() > 2
+
+
+def test_fit_threshold_confusion(spark, data_dir, tmp_path, reports):
+    ids, features, labels = labelled_vectors(data_dir)
+    test, expected = plain.held_out_by_md5(ids), []
+    likeliest, posteriors = plain.gaussian("qda", features[~test], labels[~test], features[test])
+    for number, threshold in enumerate([0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99], start=1):
+        sure = posteriors.max(axis=1) > threshold
+        said = np.where(sure, likeliest.astype(int).astype(str), "unclassified")
+        rate = np.mean((likeliest == labels[test])[sure]) if sure.any() else np.nan
+        expected += [
+            (number, threshold, value, label, np.sum((said == value) & (labels[test] == label)), sure.sum(), rate)
+            for value in np.unique(said)
+            for label in np.unique(labels)
+        ]
+    result = evaluation.fit_threshold_confusion(spark, data_dir, str(tmp_path))
+    expected = pd.DataFrame(expected, columns=result.columns[:-1])
+    expected["is_best"] = expected.threshold_no == expected.threshold_no[expected.rate.idxmax()]
+    pd.testing.assert_frame_equal(to_pandas(result, "threshold_no", "predicted", "actual"), expected, check_dtype=False)
+    best = to_pandas(spark.read.parquet(f"{tmp_path}/best_matrix"), "predicted")
+    assert list(best.filter(like="actual_").to_numpy().ravel()) == list(expected.n_rows[expected.is_best])
+    assert "Chance is 0.2500" in reports.text and f"of {test.sum()} rows" in reports.text
+
+
+def test_clean_classify_target(spark, data_dir, tmp_path, reports):
+    def features_of(sql):
+        names, rows = run_sql(data_dir, f"FROM ({sql}) ORDER BY row_id")
+        frame = pd.DataFrame(rows, columns=names)
+        values = frame[["price", "qty", "rooms", "size_text"]].to_numpy(float)
+        return frame, values, np.isfinite(values).all(axis=1)
+
+    def likeliest_tenth(rows):
+        probabilities = plain.gaussian("lda", train, labels, rows)[1][:, 1]
+        return probabilities, np.argsort(np.argsort(-probabilities.round(12), kind="stable")) < len(rows) // 10
+
+    history, values, complete = features_of(CLEAN_TABLE)
+    usable = complete & history.label.isin([0, 1])
+    test, sold = plain.held_out_by_md5(history.row_id[usable]), history.label[usable].to_numpy()
+    train, labels = values[usable][~test], sold[~test]
+    lift = sold[test][likeliest_tenth(values[usable][test])[1]].mean() / sold[test].mean()
+
+    parsed = f"{inputs_sql.number('rooms')} AS rooms, {inputs_sql.first_number('size_text')} AS size_text"
+    delivery, values, complete = features_of(f"SELECT row_id, price, qty, {parsed} FROM new_listings")
+    result = to_pandas(evaluation.clean_classify_target(spark, data_dir, str(tmp_path)), "row_id")
+    assert list(result.row_id) == list(delivery.row_id) and Fitted.is_saved(spark, f"{tmp_path}/model")
+    assert_close(result[complete][["probability", "targeted"]].T, likeliest_tenth(values[complete]))
+    assert result.probability[~complete].isna().all() and not result.targeted[~complete].any()
+    assert_close(result.held_out_lift, lift)
+    assert f"{(~complete).sum()} of {len(complete)} delivered rows" in reports.text

@@ -5,7 +5,7 @@ from tablewright.models.regression import LinearModel
 from tablewright.plans import regression
 from tablewright.plans.cleaning_sql import CLEAN_TABLE
 from tests import brute_force as plain
-from tests.support import assert_close, finite_answers, run_sql, to_pandas
+from tests.support import assert_close, assert_rows, finite_answers, run_sql, to_pandas
 
 
 def test_linear_fit_and_its_saved_model(spark, data_dir, tmp_path):
@@ -91,14 +91,36 @@ def test_gradient_descent_takes_the_same_steps_as_a_descent_over_the_rows(spark,
     assert_close(to_pandas(regression.gradient_descent(spark, data_dir), "step"), trace)
 
 
-def test_clean_prune_regress(spark, data_dir):
+def test_clean_prune_regress(spark, data_dir, tmp_path):
     names = ["rooms", "size_text", "listed", "qty", "visits"]
     header, rows = run_sql(data_dir, CLEAN_TABLE)
     cleaned = pd.DataFrame(rows, columns=header)[[*names, "price"]].astype(float)
     cleaned = cleaned[np.isfinite(cleaned).all(axis=1)]
     kept, dropped = plain.prune(cleaned[names], 3)
     expected, residuals = plain.least_squares(kept, cleaned.price)
-    result = to_pandas(regression.clean_prune_regress(spark, data_dir), "term").set_index("term")
+    result = to_pandas(regression.clean_prune_regress(spark, data_dir, str(tmp_path)), "term").set_index("term")
+    assert_rows(spark.read.parquet(f"{tmp_path}/design").drop("row_id"), cleaned[[*kept, "price"]].to_numpy().tolist())
     assert set(result.index[~result.kept]) == set(dropped) == set(result.index[result.coefficient.isna()])
     assert_close(result.coefficient[["intercept", *kept]], expected)
     assert_close(result[["r2", "n_rows"]], [[plain.r_squared(cleaned.price, residuals), len(cleaned)]] * 6)
+
+
+def test_custom_regressor_diagnostics(spark, data_dir, tmp_path, reports):
+    answers = finite_answers(data_dir, "lwage", "schooling", "savings")
+    a, b, y = answers.schooling.to_numpy(), np.arcsinh(answers.savings.to_numpy()), answers.lwage.to_numpy()
+    result = to_pandas(regression.custom_regressor_diagnostics(spark, data_dir, str(tmp_path)), "design", "person_id")
+    for design, terms in {"plain": [a, b], "interaction": [a, b, a * b], "polynomial": [b, b**2]}.items():
+        # A ridge penalty is least squares with one more row per term.
+        matrix = np.column_stack([np.ones(len(y)), *terms])
+        penalty = np.diag(np.sqrt(0.1 * len(y) * matrix.var(axis=0)))
+        coefficients = np.linalg.lstsq(np.vstack([matrix, penalty]), np.append(y, np.zeros(len(penalty))))[0]
+        fitted, own = matrix @ coefficients, result[result.design == design]
+        r2 = plain.r_squared(y, y - fitted)
+        adjusted = 1 - (1 - r2) * (len(y) - 1) / (len(y) - len(terms) - 1)
+        assert list(own.person_id) == list(answers.person_id) and f"The {design} design" in reports.text
+        assert_close(own[["fitted", "residual"]].T, [fitted, y - fitted])
+        assert_close(own.experience, answers.experience.where(np.isfinite(answers.experience)))
+        assert_close(own[["mse", "r2", "adjusted_r2"]].drop_duplicates(), [[np.mean((y - fitted) ** 2), r2, adjusted]])
+    grid = np.linspace(b.min(), b.max(), 500)
+    curve = to_pandas(spark.read.parquet(f"{tmp_path}/curve"), "point_no")
+    assert_close(curve[["x", "fitted"]].T, [grid, np.polyval(coefficients[::-1], grid)])

@@ -112,6 +112,13 @@ class _Builder:
         rows = self.spoil(self.hot(range(size), 0), None, share=0.02)
         return pa.table(columns).take(rows).add_column(0, "row_id", pa.array(self.ids(size)))
 
+    def sheet_rows(self, size):
+        header = ["a.b `c`", "A.B `C`", None, "", "line_no"]
+        cells = [["R1", "r1", "R2", "", None], ["May", None], [" 5 ", "1e2", "n/a", None], ["Bo", None], ["", "x"]]
+        return {"line_no": [5, -3, 9, 7, *self.ids(size)]} | {
+            f"c{i}": ["x", name, name, None, *self.pick(size, *cells[i])] for i, name in enumerate(header)
+        }
+
     def wage_survey(self, size):
         def around(mean, spread):
             return self.random.normal(mean, spread, size).round()
@@ -200,8 +207,7 @@ class _Builder:
                 "city": pick(40, "Port Ann", None),
                 "rating": pick(40, 4.0, 4.5, NAN, INF, None),
             },
-            "sheet_rows": {"line_no": [5, -3, 9, 7]}
-            | {f"c{i}": ["x", name, name, None] for i, name in enumerate(["a.b `c`", "A.B `C`", None, "", "line_no"])},
+            "sheet_rows": self.sheet_rows(150),
             "wage_survey": self.wage_survey(900),
             "survey_files": self.survey_files(),
             "feature_vectors": self.feature_vectors(900),

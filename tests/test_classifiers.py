@@ -91,7 +91,7 @@ def test_loading_never_builds_a_class_that_is_not_marked_saveable(spark, tmp_pat
 
 
 @pytest.mark.parametrize("inline_terms", [200, 0])
-def test_gaussian_scores_are_the_same_in_the_jvm_and_numpy_and_finite_far_away(spark, thirds, monkeypatch, inline_terms):
+def test_gaussian_scores_agree_in_the_jvm_and_numpy_and_are_finite_far_away(spark, thirds, monkeypatch, inline_terms):
     monkeypatch.setattr(gaussian, "MAX_INLINE_TERMS", inline_terms)
     scored = to_pandas(
         QuadraticDiscriminant(0.3).fit(thirds).transform(examples_of(spark, [*POINTS, [1e300, -1e300]])), "id"
