@@ -129,8 +129,9 @@ def mix_sources(
     # Running sums in two levels, over 4,096 buckets per source, so that no source has to pass through one task.
     numbered = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
     bucketed = numbered.withColumn("bucket", F.substring(F.hex("row_key"), 1, 3)).drop("name")
-    earlier_buckets = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy("source_no", "bucket").orderBy("row_key").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_buckets = earlier.partitionBy("source_no").orderBy("bucket")
+    earlier_rows = earlier.partitionBy("source_no", "bucket").orderBy("row_key")
     bucket_sizes = bucketed.groupBy("source_no", "bucket").agg(F.sum("size").alias("size"))
     bases = bucket_sizes.select("source_no", "bucket", F.zeroifnull(F.sum("size").over(earlier_buckets)).alias("base"))
     laid_out = checkpoint(
@@ -179,9 +180,8 @@ def mix_sources(
         .withColumn("block", F.explode(own_blocks))
         .join(slots, ["source_no", "block"])
         .where(span_end > span_start)
-        .withColumns(
-            {"block_offset": span_start - block_start, "first_word": span_start - start, "n_words": span_end - span_start}
-        )
+        .withColumns({"block_offset": span_start - block_start, "first_word": span_start - start})
+        .withColumn("n_words", span_end - span_start)
     )
     taken = spans.groupBy("row_key", "start").agg(F.sum("n_words").alias("taken"))
     documents = laid_out.join(taken, ["row_key", "start"], "left").fillna({"taken": 0})

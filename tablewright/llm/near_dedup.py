@@ -1,33 +1,32 @@
 """Groups of near-duplicate documents: fast similarity sketches, banding, exact verification and components.
 
 Every join here reads both sides from a fresh shuffle, which lets adaptive execution split the partition of a
-hot bucket, shingle or component. That, and cutting the lineage of the loops, is what the checkpoints are for.
+hot bucket, shingle or component. That is what the checkpoints are for. The two loops cut their lineage with
+small tables instead, because a checkpoint inherits its plan's size estimate, which every join multiplies.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
-from itertools import count, pairwise
+from itertools import batched, count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.draws import uniform
 from tablewright.llm.words import hash_words, scramble, text_slices, window_hashes
 from tablewright.runtime import spread
-from tablewright.sources.workspace import checkpoint
+from tablewright.sources.workspace import checkpoint, fresh_folder
 
 log = logging.getLogger(__name__)
 
 EMPTY_BIN = np.iinfo(np.uint64).max
-LEADER_GROWTH = 8
-# Up to this rank, Spark picks the first rows of a window within each task before it shuffles them.
-MAX_LEADERS = 1000
+LEADER_GROWTH = 32
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -42,8 +41,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])]
 
 
-def similarity_sketch(shingles: np.ndarray, size: int) -> np.ndarray:
-    """The fast similarity sketch of a set (Dahlgaard, Knudsen and Thorup, 2017).
+def similarity_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
+    """The fast similarity sketch of each set (Dahlgaard, Knudsen and Thorup, 2017).
 
     In each of ``size`` rounds, every shingle falls into a random bin, and a bin keeps the smallest value of the
     earliest round that reached it. In round ``size + i`` all shingles fall into bin i, so that no bin stays empty.
@@ -51,54 +50,65 @@ def similarity_sketch(shingles: np.ndarray, size: int) -> np.ndarray:
     the same Chernoff bounds as that of independent MinHashes. Rounds stop once all bins are filled, which for a
     large set is after the first.
     """
-    sketch = np.full(size, EMPTY_BIN)
-    if len(shingles) == 0:
-        return sketch
-    at_once = math.ceil(size * (math.log(size) + 2) / len(shingles))
-    for first in range(0, 2 * size, at_once):
-        rounds = np.arange(first, min(first + at_once, 2 * size), dtype=np.uint64)[:, None]
-        draws = scramble(shingles ^ scramble(rounds + 1))
-        bins = np.where(rounds < size, (draws & 0xFFFF) * size >> 16, rounds % size)
-        np.minimum.at(sketch, bins.astype(np.intp).ravel(), (rounds << 48 | draws >> 16).ravel())
-        if sketch.max() < EMPTY_BIN:
+    sketches = np.full((len(sets), size), EMPTY_BIN)
+    lengths, shingles = np.array(list(map(len, sets))), np.concatenate(sets)
+    unfilled = np.flatnonzero(lengths)
+    for number, key in enumerate(scramble(np.arange(1, 2 * size + 1, dtype=np.uint64))):
+        if len(unfilled) == 0:
             break
-    return sketch
+        draws = scramble(shingles ^ key)
+        bins = (draws.view(np.int64) & 0xFFFF) * size >> 16 if number < size else number - size
+        cells = np.repeat(unfilled * size, lengths[unfilled]) + bins
+        np.minimum.at(sketches.ravel(), cells, number << 48 | draws >> 16)
+        has_gap = sketches[unfilled].max(axis=1) == EMPTY_BIN
+        unfilled, shingles = unfilled[has_gap], shingles[np.repeat(has_gap, lengths[unfilled])]
+    return sketches
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links, a hundred batches at a time, by links to the smallest node that they connect."""
+    for some in batched(batches, 100):
+        links = pa.Table.from_batches(some)
+        nodes, (left, right) = np.unique([ends.to_numpy() for ends in links.columns], return_inverse=True)
+        roots = np.arange(len(nodes))
+        while (roots[left] != roots[right]).any():
+            np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pa.record_batch({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links ``(left, right)``, every ``node`` that is not the smallest of its component, and that ``root``.
 
-    Each node hooks on to its smallest neighbour, hands its other links to that parent and jumps to its grandparent,
-    until only stars are left. Jumping halves every chain, so long chains take few steps.
+    Each task contracts its share of the links. Where the tasks disagree, a node hooks on to its smallest root, hands
+    its other links to that parent and jumps to its grandparent. That halves every chain, until only stars are left.
     """
-    left, right = F.col("left"), F.col("right")
-    links = links.withColumn("moved", F.lit(True))
-    while True:
-        edges = checkpoint(
-            links.where(left != right)
-            .groupBy(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-            .agg(F.bool_or("moved").alias("moved"))
-        )
-        if edges.where(F.col("moved")).isEmpty():
-            return edges.drop("moved")
-        parents = checkpoint(edges.groupBy("node").agg(F.min("root").alias("parent")))
-        hooked = edges.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
-        to_parent = F.col("root") == F.col("parent")
-        links = hooked.select(
-            F.when(to_parent, F.col("node")).otherwise(F.col("parent")).alias("left"),
-            F.coalesce("above", "root").alias("right"),
-            (~to_parent | F.col("above").isNotNull()).alias("moved"),
-        )
-
-
-def _verified_links(members: DataFrame, leaders: DataFrame, shingled: DataFrame, min_percent: int) -> DataFrame:
+    spark = links.sparkSession
+    folder = fresh_folder(spark, "components")
+    for step in count():
+        dealt = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root"))
+        dealt.hint("rebalance", "root").mapInArrow(_contract, dealt.schema).write.parquet(f"{folder}/{step}")
+        edges = spark.read.schema(dealt.schema).parquet(f"{folder}/{step}")
+
+        # A node is settled if it is only ever a root, or else only ever has one and the same root.
+        ends = edges.select(F.explode(F.array("node", "root")).alias("node"), "root")
+        parents = checkpoint(ends.groupBy("node").agg(F.min("root").alias("parent"), F.max("root").alias("rival")))
+        if parents.where(F.col("parent") != F.col("rival")).isEmpty():
+            return parents.where(F.col("node") != F.col("parent")).select("node", F.col("parent").alias("root"))
+        parents = parents.drop("rival")
+        links = edges.join(parents, "node").join(parents.toDF("root", "right"), "root")
+        links = links.withColumn("left", F.when(links.root == links.parent, links.node).otherwise(links.parent))
+
+
+def _verified_links(members: DataFrame, shingled: DataFrame, min_percent: int) -> DataFrame:
     """Compare leaders with their buckets' members of other components, and return the components that link."""
     fields = ["set_id", "component", "size", "shareable"]
     member, leader = F.col("member"), F.col("leader")
     best_overlap = F.least(member["shareable"], leader["shareable"])
     pairs = (
         members.select("bucket", F.struct(*fields).alias("member"))
-        .join(leaders.select("bucket", F.struct(*fields).alias("leader")), "bucket")
+        .join(members.where(F.col("leads")).select("bucket", F.struct(*fields).alias("leader")), "bucket")
         .where(member["component"] != leader["component"])
         .where(100 * best_overlap >= min_percent * (member["size"] + leader["size"] - best_overlap))
         .select(F.least(member, leader).alias("a"), F.greatest(member, leader).alias("b"))
@@ -113,24 +123,25 @@ def _verified_links(members: DataFrame, leaders: DataFrame, shingled: DataFrame,
     return with_sets.where((100 + min_percent) * overlap >= min_percent * both_sizes).select("left", "right")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """Keep the buckets that hold several components. Only members outside a bucket's largest one need to lead."""
+def _unsettled(members: DataFrame, n_leaders: float) -> DataFrame:
+    """Keep the buckets that hold several components, and let about ``n_leaders`` members of each lead.
+
+    Members of a bucket's largest component never need to: the others meet them when they lead.
+    """
     shares = members.groupBy("bucket", "component").count()
-    mixed = checkpoint(
-        shares.groupBy("bucket")
-        .agg(F.count("*").alias("components"), F.max(F.struct("count", "component"))["component"].alias("largest"))
-        .where(F.col("components") > 1)
+    summaries = shares.groupBy("bucket").agg(
+        F.max_by("component", "count").alias("largest"), (F.sum("count") - F.max("count")).alias("outsiders")
     )
-    unsettled = members.join(mixed, "bucket").withColumn("may_lead", F.col("component") != F.col("largest"))
-    return checkpoint(unsettled.drop("components", "largest"))
+    mixed = checkpoint(summaries.where(F.col("outsiders") > 0))
+    leads = (F.col("component") != F.col("largest")) & (uniform(0, "set_id") * F.col("outsiders") < n_leaders)
+    return members.join(mixed, "bucket").withColumn("leads", leads).drop("largest", "outsiders")
 
 
-def _within_reach(members: DataFrame, shingled: DataFrame, min_percent: int) -> DataFrame:
+def _within_reach(members: DataFrame, owners: DataFrame, min_percent: int) -> DataFrame:
     """Count each set's shingles that occur in another component, and drop the sets with too few for any link.
 
     This empties, without comparing a pair, the buckets that boilerplate fills with documents that differ otherwise.
     """
-    owners = members.select("set_id", "component").distinct().join(shingled, "set_id")
     occurrences = owners.select("set_id", "component", F.explode("shingles").alias("shingle"))
     is_shared = (F.min("component") < F.max("component")).alias("is_shared")
     shared = checkpoint(occurrences.groupBy("shingle").agg(is_shared).where(F.col("is_shared")))
@@ -149,9 +160,9 @@ def find_near_copies(
 
     Equal sets are merged first. The others are candidates if a band of their sketches agrees; with the defaults, a
     pair at the threshold fails to in 5 cases of a million, and one at 85% in 6 of 100 billion. Every link is confirmed
-    on the full sets. A bucket is never expanded into all its pairs. Its smallest sets lead: they are compared with
-    the members that are not yet in their component, and then leave. That repeats, with more leaders each time, until
-    no bucket holds two components, so no candidate that could join two groups is passed over.
+    on the full sets. A bucket is never expanded into all its pairs. Its smallest set leads: it is compared with the
+    members that are not yet in its component, and then leaves. That repeats, with more leaders each time, until no
+    bucket holds two components, so no candidate that could join two groups is passed over.
 
     A text that is null or has no words is linked with nothing. A row without id joins the group of an equal set, if
     one has an id, and else has a null component and is kept. Rows that share an id count as one document and should
@@ -163,7 +174,7 @@ def find_near_copies(
         bin_keys = scramble(np.arange(1, bands * band_size + 1, dtype=np.uint64))
         for rows in text_slices(batches):
             sets = list(shingle_sets(rows["text"], shingle_words))
-            sketches = np.array([similarity_sketch(shingles, bands * band_size) for shingles in sets])
+            sketches = similarity_sketches(sets, bands * band_size)
             buckets = scramble(sketches ^ bin_keys).reshape(len(sets), bands, band_size).sum(axis=2).view(np.int64)
             yield pa.record_batch(
                 {
@@ -186,10 +197,11 @@ def find_near_copies(
         .agg(F.min("doc_id").alias("set_id"))
     )
     placed = sets.select("set_id", "size", F.explode("buckets").alias("bucket"))
-    shared_buckets = checkpoint(placed.groupBy("bucket").count().where(F.col("count") > 1))
-    members = checkpoint(placed.join(shared_buckets, "bucket", "left_semi")).withColumns(
-        {"component": F.col("set_id"), "shareable": F.col("size"), "may_lead": F.lit(True)}
-    )
+    smallest = F.min_by("set_id", F.col("size") + uniform(0, "set_id")).alias("smallest")
+    shared = checkpoint(placed.groupBy("bucket").agg(smallest, F.count("*").alias("sets")).where(F.col("sets") > 1))
+    members = placed.join(shared, "bucket").withColumn("leads", F.col("set_id") == F.col("smallest"))
+    members = checkpoint(members.drop("smallest", "sets"))
+    members = members.withColumns({"component": F.col("set_id"), "shareable": F.col("size")})
     candidates = members.select(F.col("set_id").alias("doc_id")).distinct().hint("shuffle_hash")
     shingled = checkpoint(
         texts.join(candidates, "doc_id", "left_semi").mapInArrow(shingle, "set_id long, shingles array<long>")
@@ -197,23 +209,23 @@ def find_near_copies(
 
     groups = sets.select("digest", F.col("set_id").alias("component"))
     merged_component = F.coalesce("root", "component")
-    for step in count():
-        n_members = members.count()
-        log.info("Near copies, step %d: %d places in unsettled buckets", step, n_members)
-        if n_members == 0:
+    folder = fresh_folder(docs.sparkSession, "unsettled_buckets")
+    for step in count(1):
+        if members.isEmpty():
             break
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("size", "set_id"))
-        ranked = members.where(F.col("may_lead")).withColumn("rank", rank)
-        leaders = checkpoint(ranked.where(F.col("rank") <= min(LEADER_GROWTH**step, MAX_LEADERS)))
-        links = _verified_links(members, leaders, shingled, min_percent)
-        merges = connected_components(links).withColumnRenamed("node", "component")
-
+        log.info("Comparing near copies with the leaders of their buckets, step %d", step)
+        merges = connected_components(_verified_links(members, shingled, min_percent)).toDF("component", "root")
         groups = groups.join(merges, "component", "left").withColumn("component", merged_component).drop("root")
-        followers = members.join(leaders, ["bucket", "set_id"], "left_anti").join(merges, "component", "left")
-        members = _unsettled(checkpoint(followers.withColumn("component", merged_component).drop("root")))
-        if step == 0 and not members.isEmpty():
-            shingled = checkpoint(shingled.join(members.select("set_id").distinct(), "set_id", "left_semi"))
-            members = _unsettled(_within_reach(members, shingled, min_percent))
+        followers = members.where(~F.col("leads")).join(merges, "component", "left")
+        followers = checkpoint(followers.withColumn("component", merged_component).drop("root"))
+        members = _unsettled(followers, LEADER_GROWTH**step)
+        if step == 1:
+            members = checkpoint(members)
+            owners = checkpoint(members.select("set_id", "component").distinct().join(shingled, "set_id"))
+            shingled = owners.drop("component")
+            members = _unsettled(_within_reach(members, owners, min_percent), LEADER_GROWTH)
+        members.write.parquet(f"{folder}/{step}")
+        members = docs.sparkSession.read.schema(members.schema).parquet(f"{folder}/{step}")
 
     component_id = F.coalesce("component", "doc_id")
     return sketched.join(groups, "digest", "left").select(
