@@ -120,7 +120,7 @@ def test_unscaled_surfaces_with_text_ids_and_labels(spark):
         surfaces.table().where("iy = 0 AND ix IN (0, 19)").select("x1", "lda", "gnb"),
         [(-0.5, "lo", "lo"), (18.5, "hi", "hi")],
     )
-    assert all(0 < row.score < 0.3 for row in surfaces.held_out_scores("log_loss").collect())
+    assert all(0 < score < 0.3 for score in surfaces.evaluate("log_loss").scores.values())
     with pytest.raises(ValueError, match="Unknown classifiers"):
         classifiers_by_name(["forest"])
 

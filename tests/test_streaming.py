@@ -140,7 +140,8 @@ def test_successive_captures_grow_a_table_without_seq(spark, table, feed, to, st
     stream = feed.deliver(3)
     source = stream if live else feed.stored()
     assert capture_posts(source, to, ["solar"], limit=3).wait().count() == 4
-    stop("move_parts", 1)
+    # Opening the journal looks at the two moves of the last batch again; the third is the new capture's first.
+    stop("move_parts", 3)
     with pytest.raises((StreamingQueryException, OSError), match="stopped"):
         capture_posts(source, to, ["solar"], limit=3, number=2).wait()
     with pytest.raises(ValueError, match="cannot resume"):
