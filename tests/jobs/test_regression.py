@@ -5,7 +5,7 @@ from tablewright.models.regression import LinearModel
 from tablewright.plans import regression
 from tablewright.plans.cleaning_sql import CLEAN_TABLE
 from tests import brute_force as plain
-from tests.support import assert_close, assert_rows, finite_answers, run_sql, to_pandas
+from tests.support import assert_close, finite_answers, run_sql, to_pandas
 
 
 def test_linear_fit_and_its_saved_model(spark, data_dir, tmp_path):
@@ -99,7 +99,8 @@ def test_clean_prune_regress(spark, data_dir, tmp_path):
     kept, dropped = plain.prune(cleaned[names], 3)
     expected, residuals = plain.least_squares(kept, cleaned.price)
     result = to_pandas(regression.clean_prune_regress(spark, data_dir, str(tmp_path)), "term").set_index("term")
-    assert_rows(spark.read.parquet(f"{tmp_path}/design").drop("row_id"), cleaned[[*kept, "price"]].to_numpy().tolist())
+    stored = to_pandas(spark.read.parquet(f"{tmp_path}/design"), "row_id").drop(columns="row_id")
+    assert_close(sorted(stored.to_numpy().tolist()), sorted(cleaned[[*kept, "price"]].to_numpy().tolist()))
     assert set(result.index[~result.kept]) == set(dropped) == set(result.index[result.coefficient.isna()])
     assert_close(result.coefficient[["intercept", *kept]], expected)
     assert_close(result[["r2", "n_rows"]], [[plain.r_squared(cleaned.price, residuals), len(cleaned)]] * 6)
