@@ -19,12 +19,14 @@ from tablewright.llm.language import fit_dictionaries, identify_language
 from tablewright.llm.mixing import mix_sources, mixed_documents, rotating_weights
 from tablewright.llm.near_dedup import find_near_copies
 from tablewright.llm.tokens import TokenizerFile, read_token_files, write_token_files
-from tablewright.sources.workspace import fresh_folder
+from tablewright.sources.workspace import checkpoint, fresh_folder
 
 log = logging.getLogger("tablewright.llm.pipeline")
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 END_OF_DOCUMENT = 2
+# Up to so many ids to drop are broadcast, and no text moves. Beyond, texts are shuffled by id but not sorted.
+MAX_BROADCAST_IDS = 4_000_000
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +44,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words and rows without id belong to no group and stay. Rows that share an id stay or go together.
     """
-    copies = find_near_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.select(DOCUMENT_COLUMNS).join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
+    copies = checkpoint(find_near_copies(docs).where(~F.col("kept")).select("doc_id"))
+    strategy = "broadcast" if copies.count() <= MAX_BROADCAST_IDS else "shuffle_hash"
+    return docs.select(DOCUMENT_COLUMNS).join(copies.hint(strategy), "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +55,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and short texts stay. Rows that share an id, or all lack one, stay or go together.
     """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = find_benchmark_overlap(docs, benchmark).select(F.col("doc_id").alias("leak_id"))
+    leaks = checkpoint(find_benchmark_overlap(docs, benchmark).select(F.col("doc_id").alias("leak_id")))
+    strategy = "broadcast" if leaks.count() <= MAX_BROADCAST_IDS else "shuffle_hash"
     is_leak = F.col("doc_id").eqNullSafe(F.col("leak_id"))
-    return docs.select(DOCUMENT_COLUMNS).join(leaks.hint("shuffle_hash"), is_leak, "left_anti")
+    return docs.select(DOCUMENT_COLUMNS).join(leaks.hint(strategy), is_leak, "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
