@@ -39,9 +39,9 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """The command line."""
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] | None = None) -> None:
+    """The command line, for the given jobs or else those of :func:`find_jobs`."""
+    jobs = jobs or find_jobs()
     parser = _parser(list(jobs))
     arguments = parser.parse_args(argv)
     if arguments.job is None:
