@@ -5,11 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Appending to an array copies it, so running byte offsets are kept only for every so many turns.
-OFFSET_STRIDE = 64
+# Appending to a text copies it, so a conversation is folded in sections of so many turns.
+SECTION_TURNS = 32
 
 
 @dataclass(frozen=True)
@@ -73,46 +73,45 @@ def format_conversations(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     gathered = turns.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-
-    def with_markers(turn: Column, index: Column) -> Column:
-        opens = ~turn["role"].eqNullSafe(F.get("turns", index - 1)["role"])
-        closes = ~turn["role"].eqNullSafe(F.get("turns", index + 1)["role"])
-        header = F.concat(F.lit(template.start), template.escape(turn["role"]), F.lit(template.body))
+    no_spans = F.array().cast("array<struct<start int, length int>>")
+
+    def escaped(turn: Column) -> Column:
+        return turn.withField("text", template.escape(turn["text"]))
+
+    def add_turn(section: Column, turn: Column) -> Column:
+        """Merge the turn into the open message if that has its role. Else close that message and open a new one."""
+        merges = turn["role"].eqNullSafe(section["role"])
+        closing = F.when(section["role"].isNull(), "").otherwise(template.end)
+        opening = F.concat(closing, F.lit(template.start), template.escape(turn["role"]), F.lit(template.body))
+        markers = F.when(merges, template.separator).otherwise(opening)
+        start = F.octet_length(section["text"]) + F.octet_length(markers)
+        span = F.struct(start.alias("start"), F.octet_length(turn["text"]).alias("length"))
+        spans = F.when(turn["role"] == loss_role, F.array_append(section["spans"], span)).otherwise(section["spans"])
         return F.struct(
-            F.when(opens, header).otherwise(template.separator).alias("before"),
-            template.escape(turn["text"]).alias("text"),
-            F.when(closes, template.end).otherwise("").alias("after"),
-            (turn["role"] == loss_role).alias("in_loss"),
+            turn["role"].alias("role"),
+            F.concat(section["text"], markers, turn["text"]).alias("text"),
+            spans.alias("spans"),
+            (section["messages"] + (~merges).cast("int")).alias("messages"),
         )
 
-    def total(sizes: Column) -> Column:
-        return F.aggregate(sizes, F.lit(0), lambda so_far, size: so_far + size)
-
-    marked = gathered.select("conv_id", "part", F.transform("turns", with_markers).alias("turns"))
-    pieces = F.transform("turns", lambda turn: F.concat(turn["before"], turn["text"], turn["after"]))
-    sized = marked.withColumn("pieces", pieces).withColumn("sizes", F.transform("pieces", F.octet_length))
-    milestones = F.aggregate(
-        F.sequence(F.lit(1), F.size("sizes"), F.lit(OFFSET_STRIDE)),
-        F.array(F.lit(0)),
-        lambda offsets, first: F.array_append(
-            offsets, F.element_at(offsets, -1) + total(F.slice("sizes", first, OFFSET_STRIDE))
-        ),
-    )
+    def fold_section(first: Column) -> Column:
+        open_role = F.get("turns", first - 2)["role"].alias("role")
+        empty = F.struct(open_role, F.lit("").alias("text"), no_spans.alias("spans"), F.lit(0).alias("messages"))
+        return F.aggregate(F.transform(F.slice("turns", first, SECTION_TURNS), escaped), empty, add_turn)
 
-    def span(turn: Column, index: Column, milestones: Column) -> Column:
-        beyond = index % OFFSET_STRIDE
-        offset = F.get(milestones, (index / OFFSET_STRIDE).cast("int"))
-        offset += total(F.slice("sizes", index - beyond + 1, beyond)) + F.octet_length(turn["before"])
-        return F.when(turn["in_loss"], F.struct(offset.alias("start"), F.octet_length(turn["text"]).alias("length")))
+    def add_spans(mask: Column, section: Column) -> Column:
+        shifted = F.transform(section["spans"], lambda span: span.withField("start", mask["bytes"] + span["start"]))
+        n_bytes = mask["bytes"] + F.octet_length(section["text"])
+        return F.struct(n_bytes.alias("bytes"), F.concat(mask["spans"], shifted).alias("spans"))
 
-    # As the only element of an array, the milestones are computed once instead of once per turn.
-    spans = F.transform(F.array(milestones), lambda known: F.transform("turns", lambda t, i: span(t, i, known)))[0]
-    return sized.select(
+    first_turns = F.sequence(F.lit(1), F.size("turns"), F.lit(SECTION_TURNS))
+    mask = F.aggregate("sections", F.struct(F.lit(0).alias("bytes"), no_spans.alias("spans")), add_spans)
+    return gathered.withColumn("sections", F.transform(first_turns, fold_section)).select(
         "conv_id",
         "part",
-        F.array_join("pieces", "").alias("formatted"),
-        F.aggregate("turns", F.lit(0), lambda n, turn: n + (turn["after"] != "").cast("int")).alias("n_messages"),
-        F.array_compact(spans).alias("loss_spans"),
+        F.concat(F.array_join("sections.text", ""), F.lit(template.end)).alias("formatted"),
+        F.aggregate("sections.messages", F.lit(0), lambda total, more: total + more).alias("n_messages"),
+        mask["spans"].alias("loss_spans"),
     )
 
 
@@ -142,3 +141,8 @@ def parse_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     return formatted.withColumns(
         {"turns": F.flatten(F.transform(roles_and_texts, turns_of)), "loss_text": F.array_join(masked, "")}
     )
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every conversation into a training text, with a loss mask over what the assistant says."""
+    return format_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet")).drop("part")
