@@ -10,6 +10,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.draws import uniform
 from tablewright.runtime import collect_tuples, spread
 
 UNDETERMINED = "und"
@@ -33,12 +34,14 @@ def fit_dictionaries(
     Rows with a null in any of the three columns, or without a letter, teach nothing. No rows give no dictionaries.
     """
     usable = labelled.select("doc_id", "text", "lang").dropna().where(F.col("text").rlike(r"\p{L}"))
-    languages = collect_tuples(labelled.select("lang").dropna().distinct(), "languages", MAX_LANGUAGES)
-    if not languages:
+    sizes = dict(collect_tuples(usable.groupBy("lang").count(), "languages", MAX_LANGUAGES))
+    if not sizes:
         return {}
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = usable.select("doc_id", "lang", draw.alias("draw")).where(F.col("draw") <= docs_per_language)
-    sample = usable.join(F.broadcast(drawn), ["doc_id", "lang"], "left_semi")
+    # Only a shortlist of about twice the sample is ranked, so that no language's rows all meet in one task.
+    shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([(2 * docs_per_language + 50) / n for n in sizes.values()]))
+    shortlist = usable.withColumn("draw", uniform(0, "doc_id")).where(F.col("draw") < shares[F.col("lang")])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    sample = shortlist.withColumn("place", place).where(F.col("place") <= docs_per_language)
 
     lines = sample.select("lang", F.explode(F.regexp_extract_all("text", F.lit(r"[^\n]{1,400}+"), 0)).alias("line"))
     counted = lines.groupBy("lang", _letters(F.col("line")).alias("line")).count().dropna()
