@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.draws import uniform
@@ -101,6 +101,48 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = links.withColumn("left", F.when(links.root == links.parent, links.node).otherwise(links.parent))
 
 
+def _is_enough(overlap: Column, size: Column, other_size: Column, min_percent: int) -> Column:
+    """Whether sets of these sizes reach the similarity with this overlap, which is evaluated only once."""
+    return (100 + min_percent) * overlap >= min_percent * (size.cast("long") + other_size)
+
+
+def _band_buckets(sets: DataFrame) -> DataFrame:
+    """The members of the bands' buckets that hold several sets, each as a component of its own.
+
+    A bucket is led by the member whose buckets are the fullest. Among variants of one text that is the variant
+    with the fewest edits, which links with the most others.
+    """
+    placed = sets.select("set_id", "size", F.explode("buckets").alias("bucket"))
+    shared = checkpoint(placed.groupBy("bucket").count().where(F.col("count") > 1))
+    company = F.sum("count").over(Window.partitionBy("set_id")) + uniform(0, "set_id")
+    members = checkpoint(placed.join(shared, "bucket").withColumn("company", company).drop("count"))
+    leaders = checkpoint(members.groupBy("bucket").agg(F.max_by("set_id", "company").alias("leader")))
+    led = members.join(leaders, "bucket").withColumn("leads", F.col("set_id") == F.col("leader"))
+    led = checkpoint(led.drop("company", "leader"))
+    return led.withColumns({"component": F.col("set_id"), "shareable": F.col("size")})
+
+
+def _prefix_buckets(owners: DataFrame, min_percent: int) -> DataFrame:
+    """Place sets in the buckets of their rarest shingles, where every two that link still meet (Xiao et al., 2008).
+
+    If a shingle is the rarest that two sets share, neither can share more than that shingle and its commoner ones.
+    A set stays out of the buckets where this ``shareable`` number is too small for any link. Boilerplate, and the
+    unedited part of many variants, are common, so they no longer bring together sets that differ otherwise.
+    """
+    size = F.size("shingles").cast("long").alias("size")
+    occurrences = owners.select("set_id", "component", size, F.explode("shingles").alias("bucket"))
+    summaries = occurrences.groupBy("bucket").agg(
+        F.count("*").alias("frequency"),
+        F.min("size").alias("least_size"),
+        (F.min("component") < F.max("component")).alias("is_mixed"),
+    )
+    mixed = checkpoint(summaries.where(F.col("is_mixed")))
+    shareable = F.dense_rank().over(Window.partitionBy("set_id").orderBy(F.desc("frequency"), "bucket"))
+    ranked = occurrences.join(mixed, "bucket").withColumn("shareable", shareable.cast("long"))
+    can_link = _is_enough(F.col("shareable"), F.col("size"), F.greatest("least_size", "shareable"), min_percent)
+    return checkpoint(ranked.where(can_link).select(*occurrences.columns, "shareable"))
+
+
 def _verified_links(members: DataFrame, shingled: DataFrame, min_percent: int) -> DataFrame:
     """Compare leaders with their buckets' members of other components, and return the components that link."""
     fields = ["set_id", "component", "size", "shareable"]
@@ -110,7 +152,7 @@ def _verified_links(members: DataFrame, shingled: DataFrame, min_percent: int) -
         members.select("bucket", F.struct(*fields).alias("member"))
         .join(members.where(F.col("leads")).select("bucket", F.struct(*fields).alias("leader")), "bucket")
         .where(member["component"] != leader["component"])
-        .where(100 * best_overlap >= min_percent * (member["size"] + leader["size"] - best_overlap))
+        .where(_is_enough(best_overlap, member["size"], leader["size"], min_percent))
         .select(F.least(member, leader).alias("a"), F.greatest(member, leader).alias("b"))
         .select("a.set_id", "a.component", "b.set_id", "b.component")
         .toDF("left_id", "left", "right_id", "right")
@@ -119,8 +161,8 @@ def _verified_links(members: DataFrame, shingled: DataFrame, min_percent: int) -
     with_sets = pairs.join(shingled.toDF("left_id", "left_set"), "left_id")
     with_sets = with_sets.join(shingled.toDF("right_id", "right_set"), "right_id")
     overlap = F.size(F.array_intersect("left_set", "right_set")).cast("long")
-    both_sizes = F.size("left_set").cast("long") + F.size("right_set")
-    return with_sets.where((100 + min_percent) * overlap >= min_percent * both_sizes).select("left", "right")
+    linked = with_sets.where(_is_enough(overlap, F.size("left_set"), F.size("right_set"), min_percent))
+    return linked.select("left", "right")
 
 
 def _unsettled(members: DataFrame, n_leaders: float) -> DataFrame:
@@ -137,19 +179,6 @@ def _unsettled(members: DataFrame, n_leaders: float) -> DataFrame:
     return members.join(mixed, "bucket").withColumn("leads", leads).drop("largest", "outsiders")
 
 
-def _within_reach(members: DataFrame, owners: DataFrame, min_percent: int) -> DataFrame:
-    """Count each set's shingles that occur in another component, and drop the sets with too few for any link.
-
-    This empties, without comparing a pair, the buckets that boilerplate fills with documents that differ otherwise.
-    """
-    occurrences = owners.select("set_id", "component", F.explode("shingles").alias("shingle"))
-    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
-    shared = checkpoint(occurrences.groupBy("shingle").agg(is_shared).where(F.col("is_shared")))
-    counts = occurrences.join(shared, "shingle", "left_semi").groupBy("set_id").count()
-    bounded = members.join(counts, "set_id").withColumn("shareable", F.least("size", "count")).drop("count")
-    return checkpoint(bounded.where(100 * F.col("shareable") >= min_percent * F.col("size")))
-
-
 def find_near_copies(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 75, bands: int = 32, band_size: int = 4
 ) -> DataFrame:
@@ -160,9 +189,10 @@ def find_near_copies(
 
     Equal sets are merged first. The others are candidates if a band of their sketches agrees; with the defaults, a
     pair at the threshold fails to in 5 cases of a million, and one at 85% in 6 of 100 billion. Every link is confirmed
-    on the full sets. A bucket is never expanded into all its pairs. Its smallest set leads: it is compared with the
-    members that are not yet in its component, and then leaves. That repeats, with more leaders each time, until no
-    bucket holds two components, so no candidate that could join two groups is passed over.
+    on the full sets. A bucket is never expanded into all its pairs. One set leads: it is compared with the members
+    that are not yet in its component, and then leaves. The sets whose buckets still hold two components move to the
+    far emptier buckets of their rarest shingles. There the step repeats, with more leaders each time, until every
+    bucket is settled, so no candidate that could join two groups is passed over.
 
     A text that is null or has no words is linked with nothing. A row without id joins the group of an equal set, if
     one has an id, and else has a null component and is kept. Rows that share an id count as one document and should
@@ -196,12 +226,7 @@ def find_near_copies(
         .groupBy("digest", "size", "buckets")
         .agg(F.min("doc_id").alias("set_id"))
     )
-    placed = sets.select("set_id", "size", F.explode("buckets").alias("bucket"))
-    smallest = F.min_by("set_id", F.col("size") + uniform(0, "set_id")).alias("smallest")
-    shared = checkpoint(placed.groupBy("bucket").agg(smallest, F.count("*").alias("sets")).where(F.col("sets") > 1))
-    members = placed.join(shared, "bucket").withColumn("leads", F.col("set_id") == F.col("smallest"))
-    members = checkpoint(members.drop("smallest", "sets"))
-    members = members.withColumns({"component": F.col("set_id"), "shareable": F.col("size")})
+    members = _band_buckets(sets)
     candidates = members.select(F.col("set_id").alias("doc_id")).distinct().hint("shuffle_hash")
     shingled = checkpoint(
         texts.join(candidates, "doc_id", "left_semi").mapInArrow(shingle, "set_id long, shingles array<long>")
@@ -218,12 +243,11 @@ def find_near_copies(
         groups = groups.join(merges, "component", "left").withColumn("component", merged_component).drop("root")
         followers = members.where(~F.col("leads")).join(merges, "component", "left")
         followers = checkpoint(followers.withColumn("component", merged_component).drop("root"))
-        members = _unsettled(followers, LEADER_GROWTH**step)
         if step == 1:
-            members = checkpoint(members)
-            owners = checkpoint(members.select("set_id", "component").distinct().join(shingled, "set_id"))
-            shingled = owners.drop("component")
-            members = _unsettled(_within_reach(members, owners, min_percent), LEADER_GROWTH)
+            remaining = _unsettled(followers, 0).select("set_id", "component").distinct()
+            owners = checkpoint(remaining.join(shingled, "set_id"))
+            shingled, followers = owners.drop("component"), _prefix_buckets(owners, min_percent)
+        members = _unsettled(followers, LEADER_GROWTH**step)
         members.write.parquet(f"{folder}/{step}")
         members = docs.sparkSession.read.schema(members.schema).parquet(f"{folder}/{step}")
 
