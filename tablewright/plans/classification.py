@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.vectors import class_at, top_class
-from tablewright.models.base import Classifier, ClassifierModel, TrainingSet, score_side_by_side
+from tablewright.models.base import ClassifierModel, TrainingSet, as_examples, score_side_by_side
 from tablewright.models.gaussian import LinearDiscriminant, NaiveBayes, QuadraticDiscriminant
 from tablewright.models.kernels import KERNELS, GaussianKernel, PolynomialKernel, kernel_values
 from tablewright.models.knn import NearestNeighbours
 from tablewright.models.svm import SupportVectorMachine, SupportVectorModel
 from tablewright.models.tree import DecisionTree
 from tablewright.operators.encoding import LabelEncoder
-from tablewright.plans.inputs import N_FEATURES, SEED, output_folder, usable_vectors
+from tablewright.plans.inputs import N_FEATURES, SEED
 from tablewright.runtime import concurrently
+from tablewright.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -28,45 +29,51 @@ MIN_SUPPORT_WEIGHT = 0.05
 STORED_BIAS = 0.25
 
 
-def _fit_and_save(classifier: Classifier, examples: DataFrame, folder: str) -> ClassifierModel:
-    model = classifier.fit(examples)
-    model.save(f"{folder}/model")
-    return model
-
-
-def _likeliest_classes(classifier: Classifier, examples: DataFrame, folder: str, *extra: str) -> DataFrame:
-    scored = _fit_and_save(classifier, examples, folder).transform(examples)
-    return scored.select("vec_id", *extra, "prediction", F.array_max("probability").alias("probability"))
-
-
 def lda_classify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a linear discriminant, and give every vector its likeliest class."""
-    folder = output_folder(spark, output_dir, "lda_classify")
-    return _likeliest_classes(LinearDiscriminant(), usable_vectors(spark, data_dir), folder)
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    model = LinearDiscriminant().fit(examples)
+    folder = output_dir or fresh_folder(spark, "lda_classify")
+    model.save(f"{folder}/model")
+    return model.transform(examples).select("vec_id", "prediction", F.array_max("probability").alias("probability"))
 
 
 def qda_classify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a quadratic discriminant, and give every vector its likeliest class."""
-    folder = output_folder(spark, output_dir, "qda_classify")
-    return _likeliest_classes(QuadraticDiscriminant(), usable_vectors(spark, data_dir), folder)
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    model = QuadraticDiscriminant().fit(examples)
+    folder = output_dir or fresh_folder(spark, "qda_classify")
+    model.save(f"{folder}/model")
+    return model.transform(examples).select("vec_id", "prediction", F.array_max("probability").alias("probability"))
 
 
 def gaussian_nb_classify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a Gaussian naive Bayes classifier, and give every vector its likeliest class."""
-    folder = output_folder(spark, output_dir, "gaussian_nb_classify")
-    return _likeliest_classes(NaiveBayes(), usable_vectors(spark, data_dir), folder)
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    model = NaiveBayes().fit(examples)
+    folder = output_dir or fresh_folder(spark, "gaussian_nb_classify")
+    model.save(f"{folder}/model")
+    return model.transform(examples).select("vec_id", "prediction", F.array_max("probability").alias("probability"))
 
 
 def decision_tree_classify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grow and save a Gini tree of depth 6, and give every vector its leaf and class."""
-    folder = output_folder(spark, output_dir, "decision_tree_classify")
-    tree = DecisionTree("gini", max_depth=6, min_split=10)
-    return _likeliest_classes(tree, usable_vectors(spark, data_dir), folder, "label", "leaf")
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    model = DecisionTree("gini", max_depth=6, min_split=10).fit(examples)
+    folder = output_dir or fresh_folder(spark, "decision_tree_classify")
+    model.save(f"{folder}/model")
+    share = F.array_max("probability").alias("probability")
+    return model.transform(examples).select("vec_id", "label", "leaf", "prediction", share)
 
 
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each unlabelled vector by the plain and the weighted vote of its five exact nearest neighbours."""
-    examples = usable_vectors(spark, data_dir)
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
     model = NearestNeighbours(k=5).fit(examples)
     found = model.with_neighbours(examples.where(F.isnull("label")).select("vec_id", "features"))
     return found.withColumns({"plain": model.votes("uniform"), "weighted": model.votes("distance")}).select(
@@ -80,7 +87,8 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_classify_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """List five near labelled neighbours of every vector and their vote, skipping barely reachable cells."""
-    examples = usable_vectors(spark, data_dir)
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
     model = NearestNeighbours(k=5, slack=1.0).fit(examples)
     found = model.with_neighbours(examples.select("id", "features"), exclude_self=True)
     listed = found.withColumn("votes", model.votes()).withColumn("prediction", top_class("votes", model.classes))
@@ -106,8 +114,10 @@ def kernel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         "k_gaussian": GaussianKernel(gamma=1),
         "k_custom": laplacian_kernel,
     }
-    vectors, landmarks = usable_vectors(spark, data_dir), spark.read.parquet(f"{data_dir}/landmarks.parquet")
-    return kernel_values(vectors, landmarks, kernels, "vec_id", "landmark_id", N_FEATURES)
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    landmarks = spark.read.parquet(f"{data_dir}/landmarks.parquet")
+    return kernel_values(examples, landmarks, kernels, "vec_id", "landmark_id", N_FEATURES)
 
 
 def _per_kernel(examples: DataFrame, machines: Mapping[str, ClassifierModel], *carried: str) -> DataFrame:
@@ -127,28 +137,32 @@ def svm_score(spark: SparkSession, data_dir: str) -> DataFrame:
     support = spark.read.parquet(f"{data_dir}/landmarks.parquet").where(F.col("alpha") > MIN_SUPPORT_WEIGHT)
     weight = F.col("alpha") * F.col("side")
     stored = SupportVectorModel.from_support_vectors(support, weight, N_FEATURES, "linear", STORED_BIAS)
-    return _per_kernel(usable_vectors(spark, data_dir), {name: stored.with_kernel(name) for name in KERNELS})
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    return _per_kernel(examples, {name: stored.with_kernel(name) for name in KERNELS})
 
 
-def _two_sided(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable vectors, labelled -1 for their smallest class and +1 for all others."""
-    examples = usable_vectors(spark, data_dir)
+def _two_sided(examples: DataFrame) -> DataFrame:
+    """Label the smallest class -1 and all others +1."""
     return examples.withColumn("label", LabelEncoder().fit(examples).side()).withColumn("side", F.col("label"))
 
 
 def svm_fit_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a linear machine that tells the smallest class from the rest, and score every vector."""
-    examples = _two_sided(spark, data_dir)
-    model = _fit_and_save(
-        SupportVectorMachine("linear", c=1), examples, output_folder(spark, output_dir, "svm_fit_predict")
-    )
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = _two_sided(as_examples(vectors, "vec_id", "features", n_features=N_FEATURES))
+    model = SupportVectorMachine("linear", c=1).fit(examples)
+    folder = output_dir or fresh_folder(spark, "svm_fit_predict")
+    model.save(f"{folder}/model")
     log.info("Training accuracy: %.4f", model.score(examples))
     return model.transform(examples).select("vec_id", "side", F.col("margin")[1].alias("margin"), "prediction")
 
 
 def kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save Gaussian and polynomial machines for the smallest class, and score every vector."""
-    folder, examples = output_folder(spark, output_dir, "kernel_svm"), _two_sided(spark, data_dir)
+    folder = output_dir or fresh_folder(spark, "kernel_svm")
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = _two_sided(as_examples(vectors, "vec_id", "features", n_features=N_FEATURES))
     kernels, training = ["gaussian", "polynomial"], TrainingSet(examples)
 
     def train(kernel: str) -> ClassifierModel:
@@ -163,8 +177,10 @@ def kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def svm_probability(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a multi-class Gaussian machine, and give every vector a calibrated probability per class."""
-    examples = usable_vectors(spark, data_dir)
-    machine = SupportVectorMachine("gaussian", c=1, probability=True, seed=SEED)
-    model = _fit_and_save(machine, examples, output_folder(spark, output_dir, "svm_probability"))
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    model = SupportVectorMachine("gaussian", c=1, probability=True, seed=SEED).fit(examples)
+    folder = output_dir or fresh_folder(spark, "svm_probability")
+    model.save(f"{folder}/model")
     listed = model.transform(examples).select("vec_id", F.posexplode("probability").alias("index", "probability"))
     return listed.select("vec_id", class_at("index", model.classes).alias("class_label"), "probability")

@@ -15,10 +15,10 @@ from tablewright.functions.names import columns
 from tablewright.functions.numeric import add_up
 from tablewright.operators import cleaning, profiling
 from tablewright.operators.cleaner import LABEL, CleaningRules, TableCleaner
-from tablewright.plans.inputs import listing_cleaner, output_folder
+from tablewright.plans.inputs import listing_cleaner
 from tablewright.runtime import concurrently, small_frame
 from tablewright.sources.batches import Journal
-from tablewright.sources.workspace import checkpoint, unique_name
+from tablewright.sources.workspace import checkpoint, fresh_folder, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +86,7 @@ def store_clean_table(df: DataFrame, cleaner: TableCleaner, folder: str) -> tupl
 
 def clean_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the listings into a model-ready feature table and the target ``sold``, and store both."""
-    folder = output_folder(spark, output_dir, "clean_table")
+    folder = output_dir or fresh_folder(spark, "clean_table")
     rules, cleaned = store_clean_table(spark.read.parquet(f"{data_dir}/listings.parquet"), listing_cleaner(), folder)
     return in_fixed_columns(cleaned, rules)
 
@@ -97,7 +97,7 @@ def clean_batches(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The rules, the deduplicated rows and every finished batch are kept in ``output_dir``. Running again with the
     same folder does only what a stopped run left undone.
     """
-    folder = output_folder(spark, output_dir, "clean_batches")
+    folder = output_dir or fresh_folder(spark, "clean_batches")
     listings = spark.read.parquet(f"{data_dir}/listings.parquet")
     if not CleaningRules.is_saved(spark, f"{folder}/rules"):
         listing_cleaner(normalize_levels=True, drop_first_level=False).fit(listings).save(f"{folder}/rules")
@@ -153,7 +153,7 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_null_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop sparse rows and then sparse columns under a lax and a strict minimum, and store both tables."""
-    folder = output_folder(spark, output_dir, "drop_null_columns")
+    folder = output_dir or fresh_folder(spark, "drop_null_columns")
     listings = spark.read.parquet(f"{data_dir}/listings.parquet")
     subset = _data_columns(listings)
 
@@ -171,7 +171,7 @@ def coercion_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Parse rooms and size as numbers, store the result, and report how much of each ends up missing."""
     names = ["rooms", "size_text"]
     texts = spark.read.parquet(f"{data_dir}/listings.parquet").select("row_id", *names)
-    folder = output_folder(spark, output_dir, "coercion_report")
+    folder = output_dir or fresh_folder(spark, "coercion_report")
     profiling.coerce_numeric(texts, names).write.parquet(f"{folder}/parsed")
     return profiling.coercion_report(texts, names)
 
@@ -192,7 +192,8 @@ def cardinality_screen(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Count each column's values exactly, and store the listings without the columns that have too many."""
     listings = spark.read.parquet(f"{data_dir}/listings.parquet")
     screened = profiling.drop_high_cardinality(listings, _data_columns(listings), MAX_CATEGORIES)
-    screened.table.write.parquet(f"{output_folder(spark, output_dir, 'cardinality_screen')}/categories")
+    folder = output_dir or fresh_folder(spark, "cardinality_screen")
+    screened.table.write.parquet(f"{folder}/categories")
     return small_frame(spark, screened.verdicts, "column_name string, n_distinct long, kept boolean")
 
 
@@ -206,7 +207,7 @@ def cardinality_screen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_header(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sheet of viewings under the names in its first line, and list its cells."""
     table, names = cleaning.promote_header(spark.read.parquet(f"{data_dir}/sheet_rows.parquet"), "line_no")
-    folder = output_folder(spark, output_dir, "promote_header")
+    folder = output_dir or fresh_folder(spark, "promote_header")
     table.write.parquet(f"{folder}/sheet")
     stored = spark.read.parquet(f"{folder}/sheet")
     cells = stored.select("line_no", F.posexplode(F.array(*columns(stored.columns[1:]))).alias("column_no", "cell"))

@@ -7,8 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import cleaning, joins, profiling
-from tablewright.plans.inputs import output_folder
-from tablewright.sources.workspace import checkpoint
+from tablewright.sources.workspace import checkpoint, fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +60,8 @@ def sheet_offer_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     pairs = joins.merge(offers, adverts, "ref_code", "ref_code")
     merged = joins.merge(joins.set_index(sellers, "seller_id"), pairs, right_on="seller_id", how="right")
 
-    path = f"{output_folder(spark, output_dir, 'sheet_offer_merge')}/offers"
+    folder = output_dir or fresh_folder(spark, "sheet_offer_merge")
+    path = f"{folder}/offers"
     merged.select(
         "line_no", "row_id", "ref_code", "agent", "offer", "price", "seller_id", "seller_name", "city_x", "city_y"
     ).write.parquet(path)

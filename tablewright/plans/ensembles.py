@@ -11,46 +11,50 @@ from pyspark.sql import functions as F
 from tablewright.evaluation.blending import blend_scores, member_weights, models_without, weighted_vote
 from tablewright.evaluation.metrics import accuracy_and_precision
 from tablewright.functions.vectors import class_at
-from tablewright.models.base import Classifier, ClassifierModel
+from tablewright.models.base import as_examples
 from tablewright.models.ensemble import PRESET_GRIDS, EnsembleModel, VotingEnsemble
 from tablewright.models.gaussian import QuadraticDiscriminant
 from tablewright.models.knn import NearestNeighbours
 from tablewright.models.tree import DecisionTree
 from tablewright.models.tuning import GridSearch
 from tablewright.operators.splitting import mark_test_rows, split_marked
-from tablewright.plans.inputs import SCORE_CLASSES, SEED, TEST_SHARE, output_folder, usable_vectors
+from tablewright.plans.inputs import N_FEATURES, SCORE_CLASSES, SEED, TEST_SHARE
 from tablewright.runtime import small_frame
+from tablewright.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
 
 SEARCH_RESULT = "mean_accuracy double, is_best boolean"
 
 
-def _fit_and_save(classifier: Classifier, spark: SparkSession, data_dir: str, folder: str) -> ClassifierModel:
-    model = classifier.fit(usable_vectors(spark, data_dir))
-    model.save(f"{folder}/model")
-    return model
-
-
 def grid_search_qda(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate eight shrinkages of the quadratic discriminant, and save the best one, refitted."""
-    search = GridSearch(QuadraticDiscriminant(), PRESET_GRIDS["qda"])
-    tuned = _fit_and_save(search, spark, data_dir, output_folder(spark, output_dir, "grid_search_qda"))
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    tuned = GridSearch(QuadraticDiscriminant(), PRESET_GRIDS["qda"]).fit(examples)
+    folder = output_dir or fresh_folder(spark, "grid_search_qda")
+    tuned.save(f"{folder}/model")
     rows = [(grid_no, *result) for grid_no, result in enumerate(tuned.results)]
     return small_frame(spark, rows, f"grid_no int, shrinkage double, {SEARCH_RESULT}")
 
 
 def grid_search_knn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate four neighbour counts under both vote weightings, and save the best with all rows."""
-    search = GridSearch(NearestNeighbours(), PRESET_GRIDS["knn"])
-    tuned = _fit_and_save(search, spark, data_dir, output_folder(spark, output_dir, "grid_search_knn"))
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    tuned = GridSearch(NearestNeighbours(), PRESET_GRIDS["knn"]).fit(examples)
+    folder = output_dir or fresh_folder(spark, "grid_search_knn")
+    tuned.save(f"{folder}/model")
     return small_frame(spark, tuned.results, f"k int, weighting string, {SEARCH_RESULT}")
 
 
 def random_search_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate five random points of the decision tree's grid, and save the best one, refitted."""
-    search = GridSearch(DecisionTree(), PRESET_GRIDS["tree"], sample=5, seed=SEED)
-    tuned = _fit_and_save(search, spark, data_dir, output_folder(spark, output_dir, "random_search_tree"))
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    tuned = GridSearch(DecisionTree(), PRESET_GRIDS["tree"], sample=5, seed=SEED).fit(examples)
+    folder = output_dir or fresh_folder(spark, "random_search_tree")
+    tuned.save(f"{folder}/model")
     return small_frame(spark, tuned.results, f"criterion string, max_depth int, min_split int, {SEARCH_RESULT}")
 
 
@@ -66,30 +70,42 @@ def _resample_scores(spark: SparkSession, model: EnsembleModel) -> DataFrame:
 
 def ensemble_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the five-member ensemble, and list each member's score per resample and its weight."""
-    model = _fit_and_save(VotingEnsemble(seed=SEED), spark, data_dir, output_folder(spark, output_dir, "ensemble_fit"))
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    model = VotingEnsemble(seed=SEED).fit(examples)
+    folder = output_dir or fresh_folder(spark, "ensemble_fit")
+    model.save(f"{folder}/model")
     return _resample_scores(spark, model).drop("winning_settings", "final_settings")
 
 
 def ensemble_tuned_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the ensemble with a random search per member, listing the winning settings as JSON."""
-    ensemble = VotingEnsemble(grids=PRESET_GRIDS, sample=5, seed=SEED)
-    folder = output_folder(spark, output_dir, "ensemble_tuned_fit")
-    return _resample_scores(spark, _fit_and_save(ensemble, spark, data_dir, folder))
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    model = VotingEnsemble(grids=PRESET_GRIDS, sample=5, seed=SEED).fit(examples)
+    folder = output_dir or fresh_folder(spark, "ensemble_tuned_fit")
+    model.save(f"{folder}/model")
+    return _resample_scores(spark, model)
 
 
 def ensemble_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the ensemble, save it, and label the unlabelled vectors by the weighted vote of the loaded copy."""
-    folder = output_folder(spark, output_dir, "ensemble_predict")
-    _fit_and_save(VotingEnsemble(seed=SEED), spark, data_dir, folder)
+    folder = output_dir or fresh_folder(spark, "ensemble_predict")
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    VotingEnsemble(seed=SEED).fit(examples).save(f"{folder}/model")
+
     model = EnsembleModel.load(f"{folder}/model")
-    unlabelled = usable_vectors(spark, data_dir).where(F.isnull("label")).select("vec_id", "features")
+    unlabelled = examples.where(F.isnull("label")).select("vec_id", "features")
     weights = [F.lit(weight).alias(f"w_{name}") for name, weight in model.weights.items()]
     return model.transform(unlabelled).select("vec_id", *model.members, *weights, "prediction")
 
 
 def ensemble_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether the vote beats its own members, by accuracy and weighted precision on held-out vectors."""
-    labelled = usable_vectors(spark, data_dir).dropna(subset="label")
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    labelled = examples.dropna(subset="label")
     train, test = split_marked(mark_test_rows(labelled, "vec_id", TEST_SHARE, SEED, stratify="label"))
     model = VotingEnsemble(seed=SEED).fit(train)
     votes = model.transform(test).withColumnRenamed("prediction", "ensemble")
@@ -97,26 +113,26 @@ def ensemble_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy_and_precision(stacked, model.classes, ["model"])
 
 
-def _scores_and_weights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    weights = member_weights(spark.read.parquet(f"{data_dir}/model_rounds.parquet"), "cv_score")
-    return spark.read.parquet(f"{data_dir}/model_scores.parquet"), weights
-
-
 def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each case by the outside models' hard vote, weighted by their median validation scores."""
-    return weighted_vote(*_scores_and_weights(spark, data_dir), SCORE_CLASSES, "case_id")
+    scores = spark.read.parquet(f"{data_dir}/model_scores.parquet")
+    weights = member_weights(spark.read.parquet(f"{data_dir}/model_rounds.parquet"), "cv_score")
+    return weighted_vote(scores, weights, SCORE_CLASSES, "case_id")
 
 
 def ensemble_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend the outside models' class probabilities for each case."""
-    blended = blend_scores(*_scores_and_weights(spark, data_dir), SCORE_CLASSES, "case_id", "probability")
+    scores = spark.read.parquet(f"{data_dir}/model_scores.parquet")
+    weights = member_weights(spark.read.parquet(f"{data_dir}/model_rounds.parquet"), "cv_score")
+    blended = blend_scores(scores, weights, SCORE_CLASSES, "case_id", "probability")
     per_class = [F.col("probability")[k].alias(f"p_{label}") for k, label in enumerate(SCORE_CLASSES)]
     return blended.select("case_id", "n_members", *per_class)
 
 
 def ensemble_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend the decision scores of those outside models that give them, for each case and class."""
-    scores, weights = _scores_and_weights(spark, data_dir)
+    scores = spark.read.parquet(f"{data_dir}/model_scores.parquet")
+    weights = member_weights(spark.read.parquet(f"{data_dir}/model_rounds.parquet"), "cv_score")
     log.info("Models that give no margins: %s", models_without(scores, "margin"))
     blended = blend_scores(scores, weights, SCORE_CLASSES, "case_id", "margin")
     listed = blended.select("case_id", "n_members", F.posexplode("margin").alias("index", "margin"))

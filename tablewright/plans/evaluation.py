@@ -13,11 +13,12 @@ from tablewright.evaluation import abstention, lift, metrics
 from tablewright.evaluation.blending import models_without
 from tablewright.functions.numeric import add_up
 from tablewright.functions.vectors import is_complete, top_class
-from tablewright.models.base import Classifier, ClassifierModel, TrainingSet
+from tablewright.models.base import Classifier, ClassifierModel, TrainingSet, as_examples
 from tablewright.models.gaussian import LinearDiscriminant, QuadraticDiscriminant
 from tablewright.models.mllib import MLlibClassifier
-from tablewright.plans.inputs import SCORE_CLASSES, SEED, TEST_SHARE, listing_cleaner, output_folder, usable_vectors
+from tablewright.plans.inputs import N_FEATURES, SCORE_CLASSES, SEED, TEST_SHARE, listing_cleaner
 from tablewright.runtime import settle
+from tablewright.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -52,17 +53,23 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_threshold_confusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a quadratic discriminant, cross-tabulate held-out vectors at seven thresholds, and store the best matrix."""
-    examples, thresholds = usable_vectors(spark, data_dir), [0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99]
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    thresholds = [0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99]
     report = abstention.fit_and_sweep(examples, QuadraticDiscriminant(), thresholds, TEST_SHARE, SEED)
-    report.best.write.parquet(f"{output_folder(spark, output_dir, 'fit_threshold_confusion')}/best_matrix")
+    folder = output_dir or fresh_folder(spark, "fit_threshold_confusion")
+    report.best.write.parquet(f"{folder}/best_matrix")
     return report.cells
 
 
 def confident_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the labelled vectors that a linear discriminant classifies with a certainty above 0.8."""
-    labelled = usable_vectors(spark, data_dir).dropna(subset="label")
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    labelled = examples.dropna(subset="label")
     kept = abstention.confident_rows(LinearDiscriminant().fit_predict(labelled), threshold=0.8)
-    path = f"{output_folder(spark, output_dir, 'confident_rows')}/rows"
+    folder = output_dir or fresh_folder(spark, "confident_rows")
+    path = f"{folder}/rows"
     kept.rows.select("vec_id", "features", "label", F.col("certainty").alias("top_probability")).write.parquet(path)
     counts = {"n_before": F.lit(kept.n_before).cast("long"), "n_after": F.lit(kept.n_after).cast("long")}
     return spark.read.parquet(path).drop("features").withColumns(counts)
@@ -108,7 +115,8 @@ def lift_curve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def lift_curve_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the lift curves of the linear and the quadratic discriminant for class 5 on held-out vectors."""
     classifiers = {"lda": LinearDiscriminant(), "qda": QuadraticDiscriminant()}
-    examples = usable_vectors(spark, data_dir)
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
     curves = lift.classifier_lift(examples, classifiers, [5], lift.curve_portions(50), TEST_SHARE, SEED)
     return curves.select("model", _whole_percent(), "targeted", "hits", "lift")
 
@@ -123,7 +131,7 @@ def clean_classify_target(spark: SparkSession, data_dir: str, output_dir: str |
         listing_cleaner(one_hot=[]),
         features=["price", "qty", "rooms", "size_text"],
         classifier=LinearDiscriminant(),
-        folder=output_folder(spark, output_dir, "clean_classify_target"),
+        folder=output_dir or fresh_folder(spark, "clean_classify_target"),
         portion=0.1,
         test_share=TEST_SHARE,
         seed=SEED,
@@ -133,7 +141,9 @@ def clean_classify_target(spark: SparkSession, data_dir: str, output_dir: str |
 def mllib_lift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate the lift of MLlib's logistic regression for every class, on a stratified held-out part."""
     classifiers = {"logistic": MLlibClassifier(LogisticRegression())}
-    examples, deciles = usable_vectors(spark, data_dir), [step / 10 for step in range(1, 11)]
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    deciles = [step / 10 for step in range(1, 11)]
     curves = lift.classifier_lift(examples, classifiers, None, deciles, TEST_SHARE, SEED, stratify=True)
     return curves.select(F.col("target").alias("target_label"), _whole_percent(), "targeted", "hits", "prior", "lift")
 
@@ -163,5 +173,7 @@ class NearestMean(Classifier):
 
 def custom_estimator_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the top-tenth lift of a nearest-mean classifier for every class, on its own training rows."""
-    lifts = lift.classifier_lift(usable_vectors(spark, data_dir), {"nearest_mean": NearestMean()}, test_share=None)
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    lifts = lift.classifier_lift(examples, {"nearest_mean": NearestMean()}, test_share=None)
     return lifts.select(F.col("target").alias("target_label"), "targeted", "hits", "prior", "lift")

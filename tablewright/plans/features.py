@@ -11,7 +11,8 @@ from tablewright.operators.cleaning import TIME_TYPES, columns_of_type
 from tablewright.operators.encoding import OneHotEncoder, OrdinalEncoder, encode_labels
 from tablewright.operators.features import add_powers, add_transformations, dates_to_days
 from tablewright.operators.scaling import QuantileBinner, Standardizer
-from tablewright.plans.inputs import LISTINGS_AS_OF, output_folder
+from tablewright.plans.inputs import LISTINGS_AS_OF
+from tablewright.sources.workspace import fresh_folder
 
 
 def days_since(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     names = ["grade", "deal", "heating", "city"]
     listings = spark.read.parquet(f"{data_dir}/listings.parquet").select("row_id", *names)
     model = OneHotEncoder(names, max_categories=10).fit(listings)
-    folder = output_folder(spark, output_dir, "one_hot")
+    folder = output_dir or fresh_folder(spark, "one_hot")
     model.transform(listings).drop(*names).write.parquet(f"{folder}/indicators")
 
     def entry(name: str) -> Column:
@@ -74,7 +75,7 @@ def ordinal_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
     names = ["grade", "deal", "heating", "qty", "city"]
     listings = spark.read.parquet(f"{data_dir}/listings.parquet").select("row_id", *names)
     model = OrdinalEncoder(names, "row_id", max_categories=20).fit(listings)
-    folder = output_folder(spark, output_dir, "ordinal_encode")
+    folder = output_dir or fresh_folder(spark, "ordinal_encode")
     model.transform(listings).write.parquet(f"{folder}/codes")
     stored = spark.read.parquet(f"{folder}/codes").withColumns(dict.fromkeys(model.dropped, F.lit(None)))
     return stored.select("row_id", *[F.col(name).cast("int") for name in names])

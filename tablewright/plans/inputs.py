@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tablewright.models.base import as_examples
 from tablewright.operators.cleaner import TableCleaner
-from tablewright.sources.workspace import fresh_folder
-
-log = logging.getLogger(__name__)
 
 SEED = 42
 TEST_SHARE = 0.3
@@ -20,13 +13,6 @@ SCORE_CLASSES = ["a", "b", "c", "d"]
 LISTINGS_AS_OF = datetime(2019, 1, 1)
 
 
-def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """The caller's folder for a job's stored results, or else a new one."""
-    folder = output_dir or fresh_folder(spark, job)
-    log.info("%s stores its results under %s", job, folder)
-    return folder
-
-
 def listing_cleaner(**settings: object) -> TableCleaner:
     """The roles of the columns of a listings export, with any of the settings overridden."""
     defaults = {
@@ -40,9 +26,3 @@ def listing_cleaner(**settings: object) -> TableCleaner:
         "embedded_numbers": ["size_text"],
     }
     return TableCleaner(**defaults | settings)
-
-
-def usable_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature vectors that are complete, ready for classifiers."""
-    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
-    return as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)

@@ -25,9 +25,9 @@ from tablewright.models.regression import (
 )
 from tablewright.operators.cleaner import LABEL
 from tablewright.operators.moments import table_moments
-from tablewright.plans.inputs import listing_cleaner, output_folder
+from tablewright.plans.inputs import listing_cleaner
 from tablewright.runtime import concurrently, small_frame
-from tablewright.sources.workspace import checkpoint
+from tablewright.sources.workspace import checkpoint, fresh_folder
 from tablewright.stages import Learner
 
 log = logging.getLogger(__name__)
@@ -40,20 +40,17 @@ def linear_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Regress log wage on test scores, schooling, experience and tenure, and save the model."""
     predictors = ["iq", "kww", "schooling", "experience", "tenure"]
     model = LeastSquares(predictors, "lwage").fit(spark.read.parquet(f"{data_dir}/wage_survey.parquet"))
-    model.save(f"{output_folder(spark, output_dir, 'linear_fit')}/model")
+    folder = output_dir or fresh_folder(spark, "linear_fit")
+    model.save(f"{folder}/model")
     rows = [(term, coefficient, model.n_rows) for term, coefficient in model.terms.items()]
     return small_frame(spark, rows, "term string, coefficient double, n_rows long")
 
 
-def _split_by_wave(spark: SparkSession, data_dir: str, predictors: list[str]) -> DataFrame:
-    answers = finite_rows(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), ["wave", "lwage", *predictors])
-    return answers.withColumn("is_test", F.col("wave") >= FIRST_HELD_OUT_WAVE)
-
-
 def holdout_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the earlier waves, and list all residuals beside experience, which the model leaves out."""
     predictors = ["iq", "schooling"]
-    answers = _split_by_wave(spark, data_dir, predictors)
+    answers = finite_rows(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), ["wave", "lwage", *predictors])
+    answers = answers.withColumn("is_test", F.col("wave") >= FIRST_HELD_OUT_WAVE)
     model = LeastSquares(predictors, "lwage").fit(answers.where(~F.col("is_test")))
     residuals = with_residuals(model, answers, "lwage")
     return residuals.select("person_id", "is_test", finite("experience").alias("experience"), "fitted", "residual")
@@ -63,7 +60,8 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a wage regression on the earlier waves that it was fitted on, and on the latest."""
     predictors = ["iq", "kww", "schooling", "experience"]
     subset = F.when(F.col("is_test"), "test").otherwise("train")
-    answers = _split_by_wave(spark, data_dir, predictors).withColumn("subset", subset)
+    answers = finite_rows(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), ["wave", "lwage", *predictors])
+    answers = answers.withColumn("is_test", F.col("wave") >= FIRST_HELD_OUT_WAVE).withColumn("subset", subset)
     model = LeastSquares(predictors, "lwage").fit(answers.where(~F.col("is_test")))
     return regression_scores(model, answers, predictors, "lwage", by=["subset"])
 
@@ -110,7 +108,8 @@ def custom_regressor_diagnostics(spark: SparkSession, data_dir: str, output_dir:
     answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
     answers = answers.select("person_id", "schooling", "savings", "lwage", finite("experience").alias("experience"))
     residuals, curve = diagnose_regressor(answers, "schooling", "savings", "lwage", Ridge, np.arcsinh)
-    curve.write.parquet(f"{output_folder(spark, output_dir, 'custom_regressor_diagnostics')}/curve")
+    folder = output_dir or fresh_folder(spark, "custom_regressor_diagnostics")
+    curve.write.parquet(f"{folder}/curve")
     return residuals.select("person_id", "design", "experience", "fitted", "residual", "mse", "r2", "adjusted_r2")
 
 
@@ -124,7 +123,8 @@ def vif_prune(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
     design = finite_rows(answers.select("person_id", *DESIGN_COLUMNS), DESIGN_COLUMNS)
     pruning = CollinearityPruner(DESIGN_COLUMNS, threshold=5).fit(design)
-    pruning.transform(design).write.parquet(f"{output_folder(spark, output_dir, 'vif_prune')}/design")
+    folder = output_dir or fresh_folder(spark, "vif_prune")
+    pruning.transform(design).write.parquet(f"{folder}/design")
     return pruning.report(spark)
 
 
@@ -144,7 +144,7 @@ def clean_prune_regress(spark: SparkSession, data_dir: str, output_dir: str | No
         raise ValueError(f"No listing has a value in {empty}")
     design = finite_rows(checkpoint(cleaned.select("row_id", *names, LABEL)), [*names, LABEL])
     pruning = CollinearityPruner(names, threshold=3).fit(design)
-    folder = output_folder(spark, output_dir, "clean_prune_regress")
+    folder = output_dir or fresh_folder(spark, "clean_prune_regress")
     model, _ = concurrently(
         spark,
         lambda: LeastSquares(list(pruning.kept), LABEL).fit(design),

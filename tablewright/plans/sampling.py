@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.models.regression import bootstrap_lines, finite_rows
 from tablewright.operators.bootstrap import bootstrap, correlation, exact_resamples, median
 from tablewright.operators.splitting import mark_test_rows, split_marked
-from tablewright.plans.inputs import SEED, TEST_SHARE, output_folder
+from tablewright.plans.inputs import SEED, TEST_SHARE
 from tablewright.runtime import concurrently, spread
+from tablewright.sources.workspace import fresh_folder
 
 
 def train_test_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hold out exactly 30% of the respondents at random, and store the two parts as tables."""
-    folder = output_folder(spark, output_dir, "train_test_split")
+    folder = output_dir or fresh_folder(spark, "train_test_split")
     answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
     marked = mark_test_rows(answers, "person_id", TEST_SHARE, SEED)
     train, test = split_marked(marked)
@@ -33,19 +34,17 @@ def bootstrap_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_resamples(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), "person_id", replicates=5, seed=SEED)
 
 
-def _wage_pairs(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet").select("person_id", name, "lwage")
-    return spread(finite_rows(answers, [name, "lwage"]))
-
-
 def bootstrap_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the uncertainty of the return to schooling by refitting its line on 200 resamples."""
-    pairs = _wage_pairs(spark, data_dir, "schooling")
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet").select("person_id", "schooling", "lwage")
+    pairs = spread(finite_rows(answers, ["schooling", "lwage"]))
     return bootstrap_lines(pairs, "person_id", "schooling", "lwage", replicates=200, seed=SEED)
 
 
 def bootstrap_custom_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap the correlation of IQ with log wage and the median log wage; replicate 0 is the table itself."""
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet").select("person_id", "iq", "lwage")
+    pairs = spread(finite_rows(answers, ["iq", "lwage"]))
     statistics = {"correlation": correlation("iq", "lwage"), "median": median("lwage")}
-    estimates = bootstrap(_wage_pairs(spark, data_dir, "iq"), "person_id", statistics, 50, SEED, with_original=True)
+    estimates = bootstrap(pairs, "person_id", statistics, 50, SEED, with_original=True)
     return estimates.unpivot("replicate", list(statistics), "statistic", "estimate")

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.inputs import output_folder
 from tablewright.runtime import cached, concurrently, spread
 from tablewright.sources import tables
 from tablewright.sources.batches import Journal
 from tablewright.sources.files import absolute
 from tablewright.sources.stata import read_stata_files
-from tablewright.sources.workspace import unique_name
+from tablewright.sources.workspace import fresh_folder, unique_name
 from tablewright.streaming.posts import POST_COLUMNS, REASON, parse_posts
 
 RETURN_COLUMNS = "iq int, kww int, schooling int, experience int, sector string, lwage double"
@@ -26,7 +25,7 @@ DAILY_ACTIVITY = """
 
 def ingest_stata_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the field offices' Stata returns into one table, and list the unreadable files in another."""
-    folder = output_folder(spark, output_dir, "ingest_stata_files")
+    folder = output_dir or fresh_folder(spark, "ingest_stata_files")
     files = spark.read.parquet(f"{data_dir}/survey_files.parquet")
     returns = read_stata_files(files, "file_id", "file_bytes", RETURN_COLUMNS, {"iq": "IQ", "kww": "KWW"})
     concurrently(
@@ -46,7 +45,7 @@ def query_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the feed's posts to a copy of the archive, setting aside those too long for its columns."""
-    folder = output_folder(spark, output_dir, "append_posts")
+    folder = output_dir or fresh_folder(spark, "append_posts")
     spark.read.parquet(f"{data_dir}/post_archive.parquet").write.parquet(f"{folder}/posts")
     name = unique_name("posts")
     tables.create_table(spark, name, tables.POST_TABLE_COLUMNS, f"{folder}/posts")
@@ -59,7 +58,7 @@ def append_posts(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def drain_staging_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the archive's rows in a table, then take them all out and leave that table empty."""
-    folder = output_folder(spark, output_dir, "drain_staging_table")
+    folder = output_dir or fresh_folder(spark, "drain_staging_table")
     staging = tables.create_staging_table(spark, folder, tables.POST_TABLE_COLUMNS)
     load = Journal(spark, f"{folder}/load")
     if not load.n_batches:

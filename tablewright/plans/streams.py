@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.evaluation.abstention import classify_or_abstain, confusion_counts
 from tablewright.functions.text import Pattern
-from tablewright.models.gaussian import LinearDiscriminant
+from tablewright.models.base import as_examples
+from tablewright.models.gaussian import GaussianModel, LinearDiscriminant
+from tablewright.operators.cleaner import CleaningRules
 from tablewright.operators.counting import match_totals
 from tablewright.plans.cleaning import in_fixed_columns
 from tablewright.plans.counting import HASHTAG, LINK
-from tablewright.plans.inputs import SCORE_CLASSES, listing_cleaner, output_folder, usable_vectors
+from tablewright.plans.inputs import N_FEATURES, SCORE_CLASSES, listing_cleaner
 from tablewright.sources.batches import Journal
 from tablewright.sources.parquet import stream_parquet
 from tablewright.sources.tables import POST_TABLE_COLUMNS, create_table
-from tablewright.stages import Fitted
+from tablewright.sources.workspace import fresh_folder
 from tablewright.streaming.capture import capture_posts, capture_temporarily, mark_kept, outcome_counts
 from tablewright.streaming.posts import PAYLOAD, REASON, SEQ, FieldMapping, parse_posts, route_to_phrases
 from tablewright.streaming.sinks import Destination, append_stream, finish, keep_counts_current
@@ -25,42 +25,22 @@ from tablewright.streaming.sinks import Destination, append_stream, finish, keep
 TRACKED_PHRASES = ["solar", "rent hike"]
 
 
-def _destination(spark: SparkSession, output_dir: str | None, job: str) -> Destination:
-    return Destination.named_after(spark, job, output_folder(spark, output_dir, job))
-
-
-def _append(stream: DataFrame, to: Destination, key: str) -> DataFrame:
-    return finish(stream.sparkSession, append_stream(stream, to, key), to)
-
-
-def _keep_current(counts: DataFrame, to: Destination, keys: list[str]) -> DataFrame:
-    return finish(counts.sparkSession, keep_counts_current(counts, to, keys), to)
-
-
-def _fixed_model(spark: SparkSession, to: Destination, fit: Callable[[], Fitted]) -> Fitted:
-    """The model saved beside a stream's table. It is fitted on the first run, so a restart cannot change it."""
-    path = f"{to.folder}/model"
-    if not Fitted.is_saved(spark, path):
-        fit().save(path)
-    return Fitted.load(path)
-
-
 def capture_to_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Capture the feed's posts about solar power or rent hikes into a lasting table."""
-    to = _destination(spark, output_dir, "capture_to_table")
+    to = Destination.named_after(spark, "capture_to_table", output_dir)
     return capture_posts(stream_parquet(spark, data_dir, "post_feed"), to, TRACKED_PHRASES).wait()
 
 
 def capture_temporary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand back the feed's first hundred posts about solar power, through a table that is left empty."""
-    folder = output_folder(spark, output_dir, "capture_temporary")
+    folder = output_dir or fresh_folder(spark, "capture_temporary")
     feed = spark.read.parquet(f"{data_dir}/post_feed.parquet")
     return capture_temporarily(feed, ["solar"], limit=100, folder=folder)
 
 
 def capture_repeated(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grow a copy of the archive by two captures of a hundred posts on solar power, and one of all rent hikes."""
-    to = _destination(spark, output_dir, "capture_repeated")
+    to = Destination.named_after(spark, "capture_repeated", output_dir)
     create_table(spark, to.table, POST_TABLE_COLUMNS, f"{to.folder}/rows")
     first_load = Journal(spark, f"{to.folder}/first_load")
     if not first_load.n_batches:
@@ -80,7 +60,7 @@ def capture_custom_fields(spark: SparkSession, data_dir: str, output_dir: str |
         "followers long, verified boolean",
         required=["posted_at"],
     )
-    to = _destination(spark, output_dir, "capture_custom_fields")
+    to = Destination.named_after(spark, "capture_custom_fields", output_dir)
     return capture_posts(stream_parquet(spark, data_dir, "post_feed"), to, mapping=mapping).wait()
 
 
@@ -88,25 +68,25 @@ def stream_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
     """Set aside every record of the feed that is no valid post, with the reason."""
     records = parse_posts(stream_parquet(spark, data_dir, "post_feed"))
     rejected = records.where(F.isnotnull(REASON)).select(SEQ, REASON, PAYLOAD)
-    return _append(rejected, _destination(spark, output_dir, "stream_quarantine"), SEQ)
+    to = Destination.named_after(spark, "stream_quarantine", output_dir)
+    return finish(spark, append_stream(rejected, to, SEQ), to)
 
 
 def stream_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily counts of the records that a capture sees, keeps and finds malformed, logging every batch."""
     records = mark_kept(parse_posts(stream_parquet(spark, data_dir, "post_feed")), TRACKED_PHRASES)
-    days = records.observe("capture", *outcome_counts()).groupBy(
-        F.col("received_at").cast("date").alias("received_day")
-    )
-    return _keep_current(
-        days.agg(*outcome_counts()), _destination(spark, output_dir, "stream_metrics"), ["received_day"]
-    )
+    received_day = F.col("received_at").cast("date").alias("received_day")
+    counts = records.observe("capture", *outcome_counts()).groupBy(received_day).agg(*outcome_counts())
+    to = Destination.named_after(spark, "stream_metrics", output_dir)
+    return finish(spark, keep_counts_current(counts, to, ["received_day"]), to)
 
 
 def stream_phrase_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Route every post of the feed to each tracked phrase that it matches."""
     posts = parse_posts(stream_parquet(spark, data_dir, "post_feed"))
     routed = route_to_phrases(posts, [*TRACKED_PHRASES, "solar rent", "café"]).select(SEQ, "phrase", "username")
-    return _append(routed, _destination(spark, output_dir, "stream_phrase_matches"), SEQ)
+    to = Destination.named_after(spark, "stream_phrase_matches", output_dir)
+    return finish(spark, append_stream(routed, to, SEQ), to)
 
 
 def stream_regex_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,29 +94,42 @@ def stream_regex_counts(spark: SparkSession, data_dir: str, output_dir: str | No
     posts = parse_posts(stream_parquet(spark, data_dir, "post_feed")).where(F.isnull(REASON))
     totals = match_totals("tweet", [LINK, HASHTAG, Pattern("[0-9]+%", "percent_count")])
     counts = posts.groupBy("username").agg(F.count("*").alias("posts"), *totals)
-    return _keep_current(counts, _destination(spark, output_dir, "stream_regex_counts"), ["username"])
+    to = Destination.named_after(spark, "stream_regex_counts", output_dir)
+    return finish(spark, keep_counts_current(counts, to, ["username"]), to)
 
 
 def stream_clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the cleaning rules on the stored listings, and apply them unchanged to the stream of new ones."""
-    to = _destination(spark, output_dir, "stream_clean_listings")
-    cleaner = listing_cleaner(one_hot=["deal"], normalize_levels=True, drop_first_level=False)
-    rules = _fixed_model(spark, to, lambda: cleaner.fit(spark.read.parquet(f"{data_dir}/listings.parquet")))
-    stored = _append(rules.transform(stream_parquet(spark, data_dir, "new_listings")), to, "row_id")
+    to = Destination.named_after(spark, "stream_clean_listings", output_dir)
+    # Only the first run fits, so a restart cannot change the rules.
+    if not CleaningRules.is_saved(spark, f"{to.folder}/model"):
+        cleaner = listing_cleaner(one_hot=["deal"], normalize_levels=True, drop_first_level=False)
+        cleaner.fit(spark.read.parquet(f"{data_dir}/listings.parquet")).save(f"{to.folder}/model")
+    rules = CleaningRules.load(f"{to.folder}/model")
+
+    cleaned = rules.transform(stream_parquet(spark, data_dir, "new_listings"))
+    stored = finish(spark, append_stream(cleaned, to, "row_id"), to)
     return in_fixed_columns(stored, rules).drop("seller_id", "price_change", "visits", "updated")
 
 
 def stream_classify_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score a stream of vectors with a saved linear discriminant, abstaining where it is unsure."""
-    to = _destination(spark, output_dir, "stream_classify_vectors")
-    model = _fixed_model(spark, to, lambda: LinearDiscriminant().fit(usable_vectors(spark, data_dir)))
+    to = Destination.named_after(spark, "stream_classify_vectors", output_dir)
+    # Only the first run fits, so a restart cannot change the model.
+    if not GaussianModel.is_saved(spark, f"{to.folder}/model"):
+        vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+        examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+        LinearDiscriminant().fit(examples).save(f"{to.folder}/model")
+    model = GaussianModel.load(f"{to.folder}/model")
+
     decided = classify_or_abstain(model.transform(stream_parquet(spark, data_dir, "feature_vectors")), model.classes)
     outcome = F.when(F.col("classified"), "classified").when(~F.col("classified"), "unclassified").otherwise("invalid")
-    return _append(decided.select("vec_id", outcome.alias("outcome"), "prediction", "top_probability"), to, "vec_id")
+    outcomes = decided.select("vec_id", outcome.alias("outcome"), "prediction", "top_probability")
+    return finish(spark, append_stream(outcomes, to, "vec_id"), to)
 
 
 def stream_confusion_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each model's confusion counts, abstentions included, current over a stream of scored cases."""
     counts = confusion_counts(stream_parquet(spark, data_dir, "model_scores"), SCORE_CLASSES, 0.5, ["model"])
-    to = _destination(spark, output_dir, "stream_confusion_counts")
-    return _keep_current(counts, to, ["model", "predicted", "actual"])
+    to = Destination.named_after(spark, "stream_confusion_counts", output_dir)
+    return finish(spark, keep_counts_current(counts, to, ["model", "predicted", "actual"]), to)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tablewright.evaluation.surfaces import MESH_COLUMNS, Surfaces, fit_surfaces
 from tablewright.functions.names import quote
+from tablewright.models.base import as_examples
 from tablewright.operators.encoding import LabelEncoder
 from tablewright.operators.scaling import QuantileBinner
-from tablewright.plans.inputs import SEED, TEST_SHARE, output_folder, usable_vectors
+from tablewright.plans.inputs import N_FEATURES, SEED, TEST_SHARE
 from tablewright.runtime import concurrently
 from tablewright.sources.stata import read_stata_files, read_stata_folder
+from tablewright.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -51,20 +53,20 @@ def store_decile_surfaces(
 
 def wage_decision_surfaces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Map the wage decile that five classifiers predict from IQ and KWW in the field offices' returns."""
-    folder = output_folder(spark, output_dir, "wage_decision_surfaces")
+    folder = output_dir or fresh_folder(spark, "wage_decision_surfaces")
     files = spark.read.parquet(f"{data_dir}/survey_files.parquet")
     return store_decile_surfaces(spark, files, ("IQ", "KWW"), "lwage", SINGLE_CLASSIFIERS, folder)
 
 
-def _wage_surfaces(spark: SparkSession, data_dir: str, models: Sequence[str]) -> Surfaces:
-    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
+def _wage_surfaces(answers: DataFrame, models: Sequence[str]) -> Surfaces:
     binned = QuantileBinner("lwage", 10, "decile", allow_repeated_edges=True).fit(answers).transform(answers)
     return fit_surfaces(binned, "person_id", ("iq", "kww"), "decile", models, TEST_SHARE, SEED)
 
 
 def wage_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare six classifiers of the wage decile by held-out accuracy and by the deciles they ever predict."""
-    surfaces = _wage_surfaces(spark, data_dir, [*SINGLE_CLASSIFIERS, "svm"])
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
+    surfaces = _wage_surfaces(answers, [*SINGLE_CLASSIFIERS, "svm"])
     shown = F.array_join(F.col("classes").cast("array<string>"), ",").alias("surface_classes")
     leaderboard = surfaces.leaderboard("accuracy")
     return leaderboard.select("model", "n_train", "n_test", F.col("score").alias("accuracy"), shown)
@@ -72,13 +74,16 @@ def wage_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every respondent behind the linear discriminant's surface, with its prediction and certainty."""
-    scored = _wage_surfaces(spark, data_dir, ["lda"]).observations("lda").withColumnRenamed("label", "actual")
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
+    scored = _wage_surfaces(answers, ["lda"]).observations("lda").withColumnRenamed("label", "actual")
     return scored.select("person_id", "is_test", "iq", "kww", "iq_s", "kww_s", "actual", "prediction", "probability")
 
 
 def confident_decision_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the log odds against the smallest class, after dropping the vectors that a first fit is unsure of."""
-    labelled = usable_vectors(spark, data_dir).dropna(subset="label")
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
+    labelled = examples.dropna(subset="label")
     binary = (LabelEncoder().fit(labelled).side() > 0).cast("int").alias("binary")
     plane = labelled.select("vec_id", F.col("features")[0].alias("u"), F.col("features")[1].alias("v"), binary)
     surfaces = fit_surfaces(plane, "vec_id", ("u", "v"), "binary", ["qda"], TEST_SHARE, SEED, certainty=0.7)
@@ -90,7 +95,8 @@ def confident_decision_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_decision_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the wage decile with the ensemble's highest blended margin, beside its held-out weighted precision."""
-    surfaces = _wage_surfaces(spark, data_dir, ["ensemble"])
+    answers = spark.read.parquet(f"{data_dir}/wage_survey.parquet")
+    surfaces = _wage_surfaces(answers, ["ensemble"])
     surface, scores = surfaces.evaluate("precision", carried=["ensemble_margin"])
     return surface.select(
         *MESH_COLUMNS,

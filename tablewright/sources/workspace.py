@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,8 +31,10 @@ def unique_name(prefix: str) -> str:
 
 
 def fresh_folder(spark: SparkSession, prefix: str) -> str:
-    """A path in the shared folder that does not exist yet."""
-    return f"{shared_folder(spark).rstrip('/')}/{unique_name(prefix)}"
+    """A path in the shared folder that does not exist yet. It is logged, since the caller did not choose it."""
+    folder = f"{shared_folder(spark).rstrip('/')}/{unique_name(prefix)}"
+    log.info("Files of %s go to %s", prefix, folder)
+    return folder
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

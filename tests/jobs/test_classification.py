@@ -6,7 +6,6 @@ import pytest
 
 from tablewright.plans import classification, evaluation, inputs_sql, streams
 from tablewright.plans.cleaning_sql import CLEAN_TABLE
-from tablewright.plans.inputs import usable_vectors as usable_table
 from tablewright.stages import Fitted
 from tests import brute_force as plain
 from tests.support import assert_close, labelled_vectors, load, run_sql, to_pandas, usable_vectors
@@ -26,7 +25,8 @@ def test_gaussian_classifiers_and_their_saved_models(spark, data_dir, tmp_path,
     result = to_pandas(job(spark, data_dir, str(tmp_path)), "vec_id")
     assert list(result.vec_id) == list(ids) and list(result.prediction) == list(predictions)
     assert_close(result.probability, posteriors.max(axis=1))
-    rescored = to_pandas(Fitted.load(f"{tmp_path}/model").transform(usable_table(spark, data_dir)), "vec_id")
+    vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
+    rescored = to_pandas(Fitted.load(f"{tmp_path}/model").transform(vectors).dropna(subset="prediction"), "vec_id")
     assert_close(np.vstack(rescored.probability), posteriors)
 
 
