@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from tablewright.functions.vectors import complete_or_null, evaluated_once
+from tablewright.functions.numeric import complete_or_null, evaluated_once
 from tablewright.runtime import MAX_SUMMARY_ROWS, cached, spread, task_count
 
 BLOCK_BYTES = 32 << 20

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.evaluation.metrics import judged_rows
 from tablewright.functions.names import columns, distinct_names
-from tablewright.functions.vectors import class_at, class_index, complete_or_null, evaluated_once, top_class, top_index
+from tablewright.functions.numeric import class_at, class_index, complete_or_null, evaluated_once, top_class, top_index
 from tablewright.models.base import ID, Classifier, TrainingSet
 from tablewright.operators.splitting import mark_test_rows, split_marked
 from tablewright.runtime import settle

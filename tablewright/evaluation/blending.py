@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import column
-from tablewright.functions.vectors import class_at, is_complete, top_index
-from tablewright.operators.selection import exact_quantiles
+from tablewright.functions.numeric import class_at, is_complete, top_index
+from tablewright.operators.ranking import exact_quantiles
 from tablewright.runtime import collect_bounded, settle, small_frame
 
 MODEL = "model"

@@ -18,8 +18,7 @@ from pyspark.sql.types import StructType
 from tablewright.evaluation.abstention import preferred_scores
 from tablewright.evaluation.metrics import with_complete_scores
 from tablewright.functions.names import column, columns
-from tablewright.functions.numeric import all_finite, is_finite
-from tablewright.functions.vectors import class_at
+from tablewright.functions.numeric import all_finite, class_at, is_finite
 from tablewright.models.base import (
     FEATURES,
     ID,
@@ -32,8 +31,7 @@ from tablewright.models.base import (
 )
 from tablewright.operators.cleaner import CleaningRules, TableCleaner
 from tablewright.operators.joins import attach_per_group
-from tablewright.operators.ranking import rank_rows
-from tablewright.operators.selection import value_band
+from tablewright.operators.ranking import rank_rows, value_band
 from tablewright.operators.splitting import mark_test_rows, split_marked
 from tablewright.runtime import cached, collect_tuples, concurrently, small_frame
 from tablewright.sources.workspace import checkpoint

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tablewright.functions.names import column, columns
-from tablewright.functions.numeric import add_up, finite
-from tablewright.functions.vectors import class_index, evaluated_once, is_complete
+from tablewright.functions.numeric import add_up, class_index, evaluated_once, finite, is_complete
 
 METRICS = ("accuracy", "precision", "log_loss")
 

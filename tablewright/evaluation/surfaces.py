@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.evaluation.abstention import confident_rows
 from tablewright.evaluation.metrics import metric_table
 from tablewright.functions.names import as_names, column, columns
-from tablewright.functions.vectors import top_class
+from tablewright.functions.numeric import top_class
 from tablewright.models.base import (
     FEATURES,
     ID,

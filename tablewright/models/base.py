@@ -26,8 +26,7 @@ from tablewright.arrays import sum_over_batches
 from tablewright.evaluation.metrics import score_predictions
 from tablewright.functions.draws import uniform
 from tablewright.functions.names import ColumnOrName, column, columns
-from tablewright.functions.numeric import add_up
-from tablewright.functions.vectors import class_index, is_complete
+from tablewright.functions.numeric import add_up, class_index, is_complete
 from tablewright.operators.bootstrap import expand_copies
 from tablewright.operators.cleaning import drop_sparse_rows, value_or_null
 from tablewright.operators.encoding import MAX_CLASSES

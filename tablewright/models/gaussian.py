@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.arrays import map_vectors, to_matrix
 from tablewright.functions.names import columns
-from tablewright.functions.numeric import add_up, weighted_sum
-from tablewright.functions.vectors import evaluated_once, is_complete, top_class
+from tablewright.functions.numeric import add_up, evaluated_once, is_complete, top_class, weighted_sum
 from tablewright.models.base import (
     FEATURES,
     LABEL,

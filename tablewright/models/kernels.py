@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tablewright.arrays import to_matrix
 from tablewright.functions.names import column
-from tablewright.functions.vectors import is_complete
+from tablewright.functions.numeric import is_complete
 from tablewright.runtime import collect_bounded, spread
 from tablewright.stages import saveable
 

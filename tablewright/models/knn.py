@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.arrays import to_lists
-from tablewright.functions.vectors import top_class
+from tablewright.functions.numeric import top_class
 from tablewright.models.base import (
     CLASS_INDEX,
     FEATURES,

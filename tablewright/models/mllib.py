@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import column, columns
-from tablewright.functions.vectors import class_at, is_complete
+from tablewright.functions.numeric import class_at, is_complete
 from tablewright.models.base import (
     CLASS_INDEX,
     FEATURES,

@@ -26,10 +26,9 @@ from pyspark.sql.types import StructType
 from tablewright.arrays import runs_of_copies, to_matrix
 from tablewright.functions.draws import uniform
 from tablewright.functions.names import columns
-from tablewright.functions.vectors import complete_or_null, evaluated_once
+from tablewright.functions.numeric import complete_or_null, evaluated_once
 from tablewright.models.base import CLASS_INDEX, FEATURES, ID
-from tablewright.models.kdtree import KdTree
-from tablewright.models.point_index import MAX_COORDINATE, PointIndex
+from tablewright.models.point_index import MAX_COORDINATE, KdTree, PointIndex
 from tablewright.operators.joins import row_salt
 from tablewright.runtime import broadcast_limit, collect_bounded, core_count, spread
 from tablewright.sources.workspace import checkpoint

@@ -1,13 +1,16 @@
-"""The search for nearest neighbours inside one task."""
+"""The k-d tree that cuts feature space into Spark partitions, and the search for neighbours inside one."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
 from tablewright.arrays import runs_of_copies
-from tablewright.models.kdtree import ROUNDING, KdTree
+
+# The allowance for rounding in squared distances, relative to their size.
+ROUNDING = 1e-12
 
 LEAF_POINTS = 640
 QUERIES_AT_ONCE = 16_384
@@ -16,6 +19,72 @@ MAX_DISTANCES_AT_ONCE = 1 << 17
 MAX_COORDINATE = 1e140
 
 
+@dataclass(frozen=True)
+class KdTree:
+    """Per node: its box, and either a split, whose children are ``left`` and ``left + 1``, or its points."""
+
+    axis: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    members: dict[int, np.ndarray]
+
+    @classmethod
+    def build(cls, points: np.ndarray, leaf_size: int, min_size: int, tight: bool) -> KdTree:
+        """Split at medians. ``tight`` boxes enclose just these points; the others tile all of space."""
+        everywhere, by_axis = np.full(points.shape[1], np.inf), points.T.copy()
+        nodes, splits, members = [(np.arange(len(points)), -everywhere, everywhere)], [], {}
+        # Children are appended while the list is walked, so nodes are numbered level by level.
+        for node, (inside, low, high) in enumerate(nodes):
+            own = by_axis.take(inside, axis=1)
+            least, greatest = own.min(axis=1, initial=np.inf), own.max(axis=1, initial=-np.inf)
+            axis, cut = _median_split(own, greatest - least, min_size) if len(inside) > leaf_size else (-1, 0.0)
+            splits.append((axis, cut, len(nodes), *((least, greatest) if tight else (low, high))))
+            if axis < 0:
+                members[node] = inside
+                continue
+            goes_left, at_axis = own[axis] <= cut, np.arange(len(low)) == axis
+            nodes.append((inside[goes_left], low, np.where(at_axis, cut, high)))
+            nodes.append((inside[~goes_left], np.where(at_axis, cut, low), high))
+        return cls(*map(np.array, zip(*splits)), members if tight else {})
+
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        """The leaf that each point falls in."""
+        node, moving = np.zeros(len(points), np.int32), np.arange(len(points))
+        while len(moving := moving[self.axis[node[moving]] >= 0]):
+            at = node[moving]
+            node[moving] = self.left[at] + (points[moving, self.axis[at]] > self.cut[at])
+        return node
+
+    def reach(self, points: np.ndarray, radius: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the points that come within their radius of its box."""
+        limit = radius**2 * (1 + ROUNDING)
+        pending = [(0, np.arange(len(points)), points.T.copy())]
+        while pending:
+            node, near, where = pending.pop()
+            gap = where - np.minimum(np.maximum(where, self.low[node, :, None]), self.high[node, :, None])
+            close = np.flatnonzero(np.einsum("ij,ij->j", gap, gap) <= limit[near])
+            if len(close) and self.axis[node] < 0:
+                yield node, near[close]
+            elif len(close):
+                survivors = near[close], where.take(close, axis=1)
+                pending += [(self.left[node], *survivors), (self.left[node] + 1, *survivors)]
+
+
+def _median_split(by_axis: np.ndarray, extent: np.ndarray, min_size: int) -> tuple[int, float]:
+    """The widest axis that ties allow to cut with ``min_size`` points on either side, and the cut."""
+    size = by_axis.shape[1]
+    for axis in np.argsort(-extent).tolist():
+        values = by_axis[axis]
+        median = np.partition(values, size // 2)[size // 2]
+        options = [(np.count_nonzero(values <= cut), cut) for cut in (np.nextafter(median, -np.inf), median)]
+        below, cut = min(options, key=lambda option: abs(2 * option[0] - size))
+        if min(below, size - below) >= min_size:
+            return axis, cut
+    return -1, 0.0
+
+
 def _squared_norms(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)
 

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.arrays import Block, map_vectors, packed, runs_of_copies, to_matrix
 from tablewright.functions.names import ColumnOrName, column
-from tablewright.functions.numeric import weighted_sum
-from tablewright.functions.vectors import evaluated_once, is_complete, top_class
+from tablewright.functions.numeric import evaluated_once, is_complete, top_class, weighted_sum
 from tablewright.models.base import (
     CLASS_INDEX,
     FEATURES,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.arrays import map_vectors, to_matrix
-from tablewright.functions.vectors import evaluated_once, is_complete, top_class
+from tablewright.functions.numeric import evaluated_once, is_complete, top_class
 from tablewright.models.base import (
     FEATURES,
     LABEL,
@@ -30,7 +30,7 @@ from tablewright.models.base import (
     Validation,
 )
 from tablewright.models.growth import Plan, Tree, grow_trees
-from tablewright.operators.selection import ValueRange, value_ranges
+from tablewright.operators.ranking import ValueRange, value_ranges
 
 LEAF = "leaf"
 NO_FOLD = -1

@@ -15,9 +15,9 @@ from pyspark.sql.types import IntegerType, StructType
 from tablewright.arrays import sum_over_batches
 from tablewright.functions.draws import POISSON_CDF, poisson_copies, random_key
 from tablewright.functions.names import as_names, column, columns
-from tablewright.functions.vectors import evaluated_once
+from tablewright.functions.numeric import evaluated_once
 from tablewright.operators.moments import Moments, table_moments
-from tablewright.operators.selection import exact_quantiles
+from tablewright.operators.ranking import exact_quantiles
 from tablewright.runtime import small_frame
 
 REPLICATE = "replicate"

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import column, columns
-from tablewright.functions.text import extract_number, parse_number
-from tablewright.functions.times import days_before
+from tablewright.functions.text import days_before, extract_number, parse_number
 from tablewright.operators import cleaning
 from tablewright.operators.encoding import OneHotEncoder, OneHotModel
 from tablewright.runtime import concurrently

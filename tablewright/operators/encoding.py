@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import ColumnOrName, column, columns, distinct_names
+from tablewright.functions.numeric import class_at, class_index
 from tablewright.functions.text import normalize_category
-from tablewright.functions.vectors import class_at, class_index
 from tablewright.operators.cleaning import value_or_null
 from tablewright.operators.joins import salted_join
 from tablewright.operators.ranking import rank_rows

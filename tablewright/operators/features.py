@@ -1,18 +1,24 @@
-"""Derived feature columns. Each function is one projection."""
+"""Derived feature columns, standard scores and equal-frequency bins. Only finite values are learned from."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.numeric import above_threshold, finite, power, signed
-from tablewright.functions.times import days_before
+from tablewright.functions.names import column
+from tablewright.functions.numeric import above_threshold, add_up, finite, is_finite, power, signed
+from tablewright.functions.text import days_before
 from tablewright.operators.cleaning import TIME_TYPES, columns_of_type
+from tablewright.operators.ranking import exact_quantiles
+from tablewright.stages import Fitted, Learner
 
 Degrees = int | Mapping[str, int]
 
@@ -68,3 +74,91 @@ def power_terms(names: Sequence[str], degrees: Degrees) -> list[tuple[str, int]]
 def add_powers(df: DataFrame, names: Sequence[str], degrees: Degrees) -> DataFrame:
     """Add ``<name>_<k>`` for every power k up to each column's degree, without cross terms."""
     return df.withColumns({f"{name}_{degree}": power(name, degree) for name, degree in power_terms(names, degrees)})
+
+
+@dataclass(eq=False)
+class Scaling(Fitted):
+    """Each column's mean and standard deviation. A column without a deviation scales to null."""
+
+    means: dict[str, float | None]
+    deviations: dict[str, float | None]
+    suffix: str = ""
+
+    def scaled(self, name: str) -> Column:
+        """The standard score of a column."""
+        return (finite(name) - F.lit(self.means[name])) / F.lit(self.deviations[name])
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({name + self.suffix: self.scaled(name) for name in self.means})
+
+
+@dataclass(eq=False)
+class Standardizer(Learner):
+    """Scale columns, by default all numeric ones, to mean 0 and standard deviation 1.
+
+    The deviation is the sample's, under which a constant column becomes null, or with ``population``
+    the population's, under which it becomes 0. Without a ``suffix`` the columns are replaced.
+    """
+
+    names: Sequence[str] | None = None
+    population: bool = False
+    suffix: str = ""
+
+    def _fit(self, df: DataFrame) -> Scaling:
+        names = columns_of_type(df) if self.names is None else self.names
+        deviation = F.stddev_pop if self.population else F.stddev_samp
+        summary = df.agg(*[F.struct(F.avg(value), deviation(value)) for value in map(finite, names)]).first()
+        if_constant = 1.0 if self.population else None
+        return Scaling(
+            {name: mean for name, (mean, _) in zip(names, summary)},
+            {name: spread or if_constant for name, (_, spread) in zip(names, summary)},
+            self.suffix,
+        )
+
+
+@dataclass(eq=False)
+class Bins(Fitted):
+    """Bins that are closed on the right, with edges from the minimum to the maximum."""
+
+    name: str
+    edges: list[float]
+    output_col: str = "bin"
+
+    def edge(self, number: Column) -> Column:
+        """The edge with this number: a bin's own number gives its lower edge, and the next its upper."""
+        return F.get(F.lit(self.edges).cast("array<double>"), number)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        passed = [(column(self.name) > float(edge)).cast("int") for edge in self.edges[1:-1]]
+        return df.withColumn(self.output_col, F.when(is_finite(self.name), add_up(passed)))
+
+
+@dataclass(eq=False)
+class QuantileBinner(Learner):
+    """Cut a column into ``bins`` classes of equal frequency, numbered from 0. Equal values share a bin.
+
+    The edges are exact, interpolated quantiles. With a ``rank_error``, as a share of the rows, they
+    come from one pass of a sketch instead. Repeated edges would leave a bin empty and are refused
+    unless ``allow_repeated_edges`` is set.
+    """
+
+    name: str
+    bins: int = 10
+    output_col: str = "bin"
+    rank_error: float | None = None
+    allow_repeated_edges: bool = False
+
+    def _fit(self, df: DataFrame) -> Bins:
+        if self.bins < 1:
+            raise ValueError(f"bins must be positive, not {self.bins}")
+        shares = [Fraction(step, self.bins) for step in range(self.bins + 1)]
+        if self.rank_error is None:
+            edges = exact_quantiles(df, self.name, shares).get((), [])
+        else:
+            value = finite(self.name)
+            sketch = F.percentile_approx(value, [float(share) for share in shares], math.ceil(1 / self.rank_error))
+            low, found, high = df.agg(F.min(value), sketch, F.max(value)).first()
+            edges = [low, *found[1:-1], high] if found else []
+        if len(set(edges)) < len(edges) and not self.allow_repeated_edges:
+            raise ValueError(f"{self.name} has too many ties for {self.bins} bins; the edges repeat: {edges}")
+        return Bins(self.name, edges, self.output_col)

@@ -1,22 +1,40 @@
-"""Row numbers over a whole table, or over groups too large for one task."""
+"""Row numbers, order statistics and distributions, of tables and groups too large for one task.
+
+Row numbers come from range partitions. Order statistics need no sort: a histogram shows which range of
+values holds each wanted rank, and further histograms inside those ranges narrow them until each holds one
+value. Only counts are shuffled, so ties and hot groups cost nothing. Two scans are usual, and a trillion
+rows take about four.
+"""
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from operator import itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
-from tablewright.functions.names import ColumnOrName, columns
+from tablewright.functions.names import ColumnOrName, column, columns
+from tablewright.functions.numeric import evaluated_once, finite, is_finite
 from tablewright.operators.joins import attach_per_group
-from tablewright.runtime import collect_tuples
+from tablewright.runtime import as_tuples, collect_bounded, collect_tuples, small_frame
 from tablewright.sources.workspace import checkpoint
 
 MAX_SPANS = 1_000_000
 
+BANDS_PER_LOG_UNIT = 64
+SLOTS_PER_RANGE = 4096
+MAX_HISTOGRAM_CELLS = 4_000_000
+
+Group = tuple
+
 
 @dataclass(frozen=True)
 class Ranked:
@@ -48,3 +66,181 @@ def rank_rows(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] =
         sizes[group] += count
     shifted = attach_per_group(laid_out, ["_part", *by], shifts, "_shift long")
     return Ranked(shifted.select(*columns(df.columns), (F.col("_slot") + F.col("_shift")).alias(name)), dict(sizes))
+
+
+class ValueRange(NamedTuple):
+    """The ``count`` values from ``low`` to ``high`` in one band, above ``below`` others of their group."""
+
+    band: int
+    low: float
+    high: float
+    below: int
+    count: int
+
+
+@dataclass(frozen=True)
+class OrderStatistics:
+    """Each group's number of finite values, and the run of equal values at each wanted rank."""
+
+    sizes: dict[Group, int]
+    runs: dict[tuple[Group, int], ValueRange]
+
+    def value(self, group: Group, rank: int) -> float:
+        """The value at a rank from 0."""
+        return self.runs[group, rank].low
+
+
+def value_band(name: str, per_log_unit: int = BANDS_PER_LOG_UNIT) -> Column:
+    """A whole number that never falls as a finite value rises, and takes few values whatever their scale."""
+    value = column(name).cast("double")
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * per_log_unit)
+
+
+def _banded(df: DataFrame, value: ColumnOrName, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The finite values with their ``band``, and the names that the grouping columns were given."""
+    keys = [f"key{number}" for number in range(len(by))]
+    value = column(value) if isinstance(value, str) else evaluated_once(value)
+    values = df.select(*columns(by), value).toDF(*keys, "value")
+    if not isinstance(values.schema["value"].dataType, IntegralType):
+        values = values.withColumn("value", F.col("value").cast("double"))
+    return values.where(is_finite("value")).withColumn("band", value_band("value")), keys
+
+
+def order_statistics(
+    df: DataFrame,
+    value: ColumnOrName,
+    ranks: Callable[[dict[Group, int]], dict[Group, Iterable[int]]],
+    by: Sequence[str] = (),
+) -> OrderStatistics:
+    """Find the values at exact ranks among the finite values of a numeric column, per group.
+
+    ``ranks`` receives the group sizes and returns each group's wanted ranks, counted from 0. A group
+    is the tuple of its ``by`` values.
+    """
+    values, keys = _banded(df, value, by)
+    cells = _histogram(values, keys)
+    sizes = {group: int(histogram["count"].sum()) for group, histogram in cells.items()}
+    runs = {
+        (group, rank): _range_holding(rank, cells[group], 0)
+        for group, wanted in ranks(sizes).items()
+        for rank in wanted
+    }
+    while wide := list({(group, run) for (group, _), run in runs.items() if run.low != run.high}):
+        cells = _narrow(values, keys, wide, SLOTS_PER_RANGE)
+        inside = {item: cells[(number,)] for number, item in enumerate(wide)}
+        for (group, rank), run in runs.items():
+            if (group, run) in inside:
+                runs[group, rank] = _range_holding(rank, inside[group, run], run.below)
+    return OrderStatistics(sizes, runs)
+
+
+def exact_quantiles(
+    df: DataFrame, value: ColumnOrName, shares: Sequence[Fraction | float], by: Sequence[str] = ()
+) -> dict[Group, list[float]]:
+    """Per group, the value at position ``(n - 1) * share``, interpolated linearly between its neighbours."""
+
+    def positions(size: int) -> list[tuple[int, Fraction]]:
+        return [divmod((size - 1) * Fraction(str(share)), 1) for share in shares]
+
+    def neighbours(sizes: dict[Group, int]) -> dict[Group, set[int]]:
+        return {
+            group: {rank + step for rank, rest in positions(size) for step in (0, bool(rest))}
+            for group, size in sizes.items()
+        }
+
+    found = order_statistics(df, value, neighbours, by)
+
+    def interpolate(group: Group, rank: int, rest: Fraction) -> float:
+        low, high = found.value(group, rank), found.value(group, rank + bool(rest))
+        return low + (high - low) * float(rest)
+
+    return {group: [interpolate(group, *at) for at in positions(size)] for group, size in found.sizes.items()}
+
+
+def value_ranges(
+    df: DataFrame, value: ColumnOrName, max_share: float, by: Sequence[str] = ()
+) -> dict[Group, list[ValueRange]]:
+    """Per group, all finite values in ascending ranges that hold one value or at most ``max_share`` of the rows."""
+
+    def listed(cells: dict[str, np.ndarray], below: int) -> list[ValueRange]:
+        fields = cells | {"below": below + np.cumsum(cells["count"]) - cells["count"]}
+        return [ValueRange(*cell) for cell in zip(*(fields[name].tolist() for name in ValueRange._fields))]
+
+    values, keys = _banded(df, value, by)
+    found = {group: listed(cells, 0) for group, cells in _histogram(values, keys).items()}
+    most = {group: max_share * sum(run.count for run in runs) for group, runs in found.items()}
+    while wide := [(g, run) for g, runs in found.items() for run in runs if run.count > most[g] and run.low < run.high]:
+        cells = _narrow(values, keys, wide, math.ceil(4 / max_share))
+        finer = {item: listed(cells[(number,)], item[1].below) for number, item in enumerate(wide)}
+        found = {g: [part for run in runs for part in finer.get((g, run), [run])] for g, runs in found.items()}
+    return found
+
+
+def _histogram(values: DataFrame, keys: list[str], *slot: Column) -> dict[Group, dict[str, np.ndarray]]:
+    """Per group, the band, count, least and greatest value of every occupied cell, in ascending order."""
+    cells = values.groupBy(*keys, "band", *slot).agg(
+        F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    table = collect_bounded(cells, "groups to rank", MAX_HISTOGRAM_CELLS).sort_by("low")
+    names = ["band", "low", "high", "count"]
+    if not keys:
+        return {(): {name: table[name].to_numpy() for name in names}} if table.num_rows else {}
+    grouped = table.group_by(keys, use_threads=False).aggregate([(name, "list") for name in names])
+    return {
+        group: {name: grouped[f"{name}_list"][row].values.to_numpy() for name in names}
+        for row, group in enumerate(as_tuples(grouped.select(keys)))
+    }
+
+
+def _narrow(values: DataFrame, keys: list[str], wide: list[tuple[Group, ValueRange]], slots: int) -> dict:
+    """A histogram inside each of the ranges, keyed by the range's position in the list."""
+    value_type = values.schema["value"].dataType
+    schema = StructType([values.schema[name] for name in (*keys, "band")])
+    schema = schema.add("first", value_type).add("last", value_type).add("range_no", "integer")
+    rows = [(*group, run.band, run.low, run.high, number) for number, (group, run) in enumerate(wide)]
+    ranges = small_frame(values.sparkSession, rows, schema)
+    near = values.where(F.col("value").between(min(run.low for _, run in wide), max(run.high for _, run in wide)))
+    same_band = [near["band"] == ranges["band"], *(near[name].eqNullSafe(ranges[name]) for name in keys)]
+    inside = near.join(F.broadcast(ranges), same_band)
+    value, first, last = F.col("value"), F.col("first"), F.col("last")
+    inside = inside.where(value.between(first, last)).drop(ranges["band"])
+    slots = max(2, min(slots, MAX_HISTOGRAM_CELLS // len(wide) - 1))
+    return _histogram(inside, ["range_no"], F.floor((value - first) / (last - first) * slots).alias("slot"))
+
+
+def _range_holding(rank: int, cells: dict[str, np.ndarray], below: int) -> ValueRange:
+    ends = below + np.cumsum(cells["count"])
+    at = np.searchsorted(ends, rank, side="right")
+    cell = {name: array[at].item() for name, array in cells.items()}
+    return ValueRange(below=int(ends[at]) - cell["count"], **cell)
+
+
+def ecdf(df: DataFrame, name: str, id_col: str) -> DataFrame:
+    """Every finite value with its id, its ``place`` from 1 to n and its ``height``, place / n.
+
+    Equal values get different heights, in order of their ids.
+    """
+    ranked = rank_rows(df.select(columns([id_col, name])).where(is_finite(name)), [name, id_col], name="place")
+    return ranked.rows.withColumn("height", F.col("place") / ranked.sizes.get((), 1))
+
+
+def ecdf_summary(df: DataFrame, names: Sequence[str], points: int = 100, rank_error: float = 1e-4) -> DataFrame:
+    """Each column's distribution as a short curve, from one pass of a quantile sketch.
+
+    ``x`` is a value of the column whose rank lies within ``rank_error * n_values`` of the share
+    ``point / points``; the last is the maximum. A column without finite values gives no rows.
+    """
+    shares = F.lit([point / points for point in range(1, points + 1)])
+
+    def curve(name: str) -> Column:
+        value = finite(name)
+        inner = F.slice(F.percentile_approx(value, shares, math.ceil(1 / rank_error)), 1, points - 1)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(value).alias("n_values"),
+            F.array_append(inner, F.max(value)).alias("curve"),
+        )
+
+    curves = df.agg(F.array(*map(curve, names)).alias("curves")).select(F.inline("curves"))
+    steps = curves.select("column_name", "n_values", F.posexplode("curve").alias("position", "x"))
+    return steps.select("column_name", (F.col("position") + 1).alias("point"), "n_values", "x")

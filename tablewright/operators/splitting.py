@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.draws import md5_digest, md5_key, random_key
 from tablewright.functions.names import ColumnOrName, as_names, column, columns
-from tablewright.functions.numeric import add_up
-from tablewright.functions.vectors import evaluated_once
+from tablewright.functions.numeric import add_up, evaluated_once
 from tablewright.operators.joins import attach_per_group
-from tablewright.operators.selection import Group, order_statistics
+from tablewright.operators.ranking import Group, order_statistics
 from tablewright.runtime import collect_tuples
 
 IS_TEST = "is_test"

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.vectors import class_at, top_class
+from tablewright.functions.numeric import class_at, top_class
 from tablewright.models.base import ClassifierModel, TrainingSet, as_examples, score_side_by_side
 from tablewright.models.gaussian import LinearDiscriminant, NaiveBayes, QuadraticDiscriminant
 from tablewright.models.kernels import KERNELS, GaussianKernel, PolynomialKernel, kernel_values

@@ -17,7 +17,7 @@ from tablewright.operators import cleaning, profiling
 from tablewright.operators.cleaner import LABEL, CleaningRules, TableCleaner
 from tablewright.plans.inputs import listing_cleaner
 from tablewright.runtime import concurrently, small_frame
-from tablewright.sources.batches import Journal
+from tablewright.sources.tables import Journal
 from tablewright.sources.workspace import checkpoint, fresh_folder, unique_name
 
 log = logging.getLogger(__name__)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import Pattern
-from tablewright.operators import counting, distribution
+from tablewright.operators import counting, ranking
 from tablewright.operators.features import add_threshold_flag
 
 VIEW, BEDROOMS = "(sea|lake) view", "[0-9]+ ?bed"
@@ -75,12 +75,12 @@ def frequent_name_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every log wage its place and height on the empirical cumulative distribution."""
-    heights = distribution.ecdf(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), "lwage", "person_id")
+    heights = ranking.ecdf(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), "lwage", "person_id")
     return heights.select("place", "lwage", "height")
 
 
 def ecdf_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the distributions of price, price change and visits by their hundred percentiles."""
     listings = spark.read.parquet(f"{data_dir}/listings.parquet")
-    curves = distribution.ecdf_summary(listings, ["price", "price_change", "visits"])
+    curves = ranking.ecdf_summary(listings, ["price", "price_change", "visits"])
     return curves.withColumnRenamed("point", "pct")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.evaluation.blending import blend_scores, member_weights, models_without, weighted_vote
 from tablewright.evaluation.metrics import accuracy_and_precision
-from tablewright.functions.vectors import class_at
+from tablewright.functions.numeric import class_at
 from tablewright.models.base import as_examples
 from tablewright.models.ensemble import PRESET_GRIDS, EnsembleModel, VotingEnsemble
 from tablewright.models.gaussian import QuadraticDiscriminant

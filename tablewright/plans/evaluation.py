@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.evaluation import abstention, lift, metrics
 from tablewright.evaluation.blending import models_without
-from tablewright.functions.numeric import add_up
-from tablewright.functions.vectors import is_complete, top_class
+from tablewright.functions.numeric import add_up, is_complete, top_class
 from tablewright.models.base import Classifier, ClassifierModel, TrainingSet, as_examples
 from tablewright.models.gaussian import LinearDiscriminant, QuadraticDiscriminant
 from tablewright.models.mllib import MLlibClassifier

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.numeric import finite, interaction
-from tablewright.functions.vectors import class_index
+from tablewright.functions.numeric import class_index, finite, interaction
 from tablewright.operators.cleaning import TIME_TYPES, columns_of_type
 from tablewright.operators.encoding import OneHotEncoder, OrdinalEncoder, encode_labels
-from tablewright.operators.features import add_powers, add_transformations, dates_to_days
-from tablewright.operators.scaling import QuantileBinner, Standardizer
+from tablewright.operators.features import QuantileBinner, Standardizer, add_powers, add_transformations, dates_to_days
 from tablewright.plans.inputs import LISTINGS_AS_OF
 from tablewright.sources.workspace import fresh_folder
 

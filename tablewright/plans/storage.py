@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tablewright.runtime import cached, concurrently, spread
 from tablewright.sources import tables
-from tablewright.sources.batches import Journal
 from tablewright.sources.files import absolute
 from tablewright.sources.stata import read_stata_files
+from tablewright.sources.tables import Journal
 from tablewright.sources.workspace import fresh_folder, unique_name
 from tablewright.streaming.posts import POST_COLUMNS, REASON, parse_posts
 

@@ -14,9 +14,7 @@ from tablewright.operators.counting import match_totals
 from tablewright.plans.cleaning import in_fixed_columns
 from tablewright.plans.counting import HASHTAG, LINK
 from tablewright.plans.inputs import N_FEATURES, SCORE_CLASSES, listing_cleaner
-from tablewright.sources.batches import Journal
-from tablewright.sources.parquet import stream_parquet
-from tablewright.sources.tables import POST_TABLE_COLUMNS, create_table
+from tablewright.sources.tables import POST_TABLE_COLUMNS, Journal, create_table, stream_parquet
 from tablewright.sources.workspace import fresh_folder
 from tablewright.streaming.capture import capture_posts, capture_temporarily, mark_kept, outcome_counts
 from tablewright.streaming.posts import PAYLOAD, REASON, SEQ, FieldMapping, parse_posts, route_to_phrases

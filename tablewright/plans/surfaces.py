@@ -12,7 +12,7 @@ from tablewright.evaluation.surfaces import MESH_COLUMNS, Surfaces, fit_surfaces
 from tablewright.functions.names import quote
 from tablewright.models.base import as_examples
 from tablewright.operators.encoding import LabelEncoder
-from tablewright.operators.scaling import QuantileBinner
+from tablewright.operators.features import QuantileBinner
 from tablewright.plans.inputs import N_FEATURES, SEED, TEST_SHARE
 from tablewright.runtime import concurrently
 from tablewright.sources.stata import read_stata_files, read_stata_folder

@@ -1,12 +1,15 @@
-"""Stored tables, addressed by their catalog name: create, append, query and drain."""
+"""Stored tables: create, query, stream, append to exactly once, and drain."""
 
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 import re
+from bisect import bisect_left
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
 from tablewright.functions.names import column, columns, quote
-from tablewright.runtime import cached
-from tablewright.sources.batches import Journal
-from tablewright.sources.files import absolute, make_folder
+from tablewright.runtime import cached, concurrently, core_count, leaves_cores_idle, task_count
+from tablewright.sources import files
 from tablewright.sources.workspace import fresh_folder, unique_name
 
 log = logging.getLogger(__name__)
@@ -26,6 +28,8 @@ WIDTH = "max_length"
 SQL_DECLARATION = "__CHAR_VARCHAR_TYPE_STRING"
 POST_TABLE_COLUMNS = "posted_at TIMESTAMP_NTZ, username VARCHAR(20), tweet VARCHAR(280)"
 
+BATCH_BYTES_PER_TASK = 1 << 30
+
 
 def declared_schema(declaration: str | StructType) -> StructType:
     """Read column declarations, keeping the width of each VARCHAR in the metadata of a string column.
@@ -50,8 +54,8 @@ def create_table(
     """
     if spark.catalog.tableExists(name):
         return True
-    existed = bool(location) and not make_folder(spark, location)
-    path = location and absolute(spark, location)
+    existed = bool(location) and not files.make_folder(spark, location)
+    path = location and files.absolute(spark, location)
     spark.catalog.createTable(name, path, source="parquet", schema=declared_schema(declaration))
     return existed
 
@@ -81,9 +85,9 @@ def create_staging_table(spark: SparkSession, job_folder: str, declaration: str
     """
     name = unique_name("staging")
     spark.catalog.createTable(name, source="parquet", schema=declared_schema(declaration))
-    job = hashlib.sha256(absolute(spark, job_folder).encode()).hexdigest()[:32]
+    job = hashlib.sha256(files.absolute(spark, job_folder).encode()).hexdigest()[:32]
     location = f"{parquet_location(spark, name).rsplit('/', 1)[0]}/staging_of_{job}"
-    make_folder(spark, location)
+    files.make_folder(spark, location)
     spark.sql(f"ALTER TABLE {name} SET LOCATION {path_literal(location)}")
     return name
 
@@ -155,7 +159,7 @@ def drain_table(spark: SparkSession, name: str, folder: str | None = None) -> Dr
         raise ValueError(f"{name} is not a managed table; stage rows in one from create_staging_table")
     folder = folder or fresh_folder(spark, "drained")
     journal, snapshot = Journal(spark, f"{folder}/journal"), f"{folder}/rows"
-    make_folder(spark, snapshot)
+    files.make_folder(spark, snapshot)
 
     staged = read_table(spark, name).withColumn("_file", F.col("_metadata.file_path"))
     secured = spark.read.schema(staged.schema).parquet(snapshot)
@@ -173,3 +177,59 @@ def drain_table(spark: SparkSession, name: str, folder: str | None = None) -> Dr
         raise RuntimeError(f"{name} still holds {rows_left} rows after draining; is it being written to?")
     log.info("Drained %s into %s; 0 rows are left", name, snapshot)
     return Drained(secured.drop("_file"), rows_left)
+
+
+def stream_parquet(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """One table of the data folder as a stream, oldest file first; files added later arrive as new batches.
+
+    A backlog is cut into batches sized for the cluster, or of ``files_per_batch``.
+    """
+    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.readStream.schema(stored.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(spark))
+    # The file source refuses the path of a single file, but accepts a glob that matches only that file.
+    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
+    stream = reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return stream.repartition(core_count(spark)) if leaves_cores_idle(stored) else stream
+
+
+class Journal:
+    """The batches that a job has stored, each with a note of how far the job had come.
+
+    A batch is written to a staging folder, then recorded, and only then moved into its tables. One that was not
+    recorded left no trace in them, and the move of the last recorded one is finished when the journal is opened
+    again. Rows therefore need no key. A journal serves one job at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, files.absolute(spark, folder)
+        beyond = 0
+        while files.exists(spark, self._entry(beyond)):
+            beyond = 2 * beyond + 1
+        self.n_batches = bisect_left(range(beyond), True, key=lambda n: not files.exists(spark, self._entry(n)))
+        self.last_note: dict = {}
+        if self.n_batches:
+            self._publish(json.loads(files.read_text(spark, self._entry(self.n_batches - 1))))
+
+    def append(self, rows_by_folder: Mapping[str, DataFrame], note: dict | Callable[[], dict] | None = None) -> None:
+        """Store one batch in the tables at these folders. A ``note`` that is a function is asked after the writes."""
+        staged = {f"{self.folder}/{unique_name('staged')}": folder for folder in rows_by_folder}
+        concurrently(self.spark, *[partial(rows_by_folder[to].write.parquet, path) for path, to in staged.items()])
+        entry = {
+            "moves": {path: files.absolute(self.spark, to) for path, to in staged.items()},
+            "note": note() if callable(note) else note or {},
+        }
+        files.write_text(self.spark, self._entry(self.n_batches), json.dumps(entry))
+        self.n_batches += 1
+        self._publish(entry)
+
+    def _entry(self, number: int) -> str:
+        return f"{self.folder}/{number}.json"
+
+    def _publish(self, entry: dict) -> None:
+        for staging, folder in entry["moves"].items():
+            files.move_parts(self.spark, staging, folder)
+        self.last_note = entry["note"]

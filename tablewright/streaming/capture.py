@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.names import column, columns
-from tablewright.operators.selection import order_statistics
+from tablewright.operators.ranking import order_statistics
 from tablewright.runtime import cached, spread, task_count
 from tablewright.sources import tables
-from tablewright.sources.batches import Journal
+from tablewright.sources.tables import Journal
 from tablewright.sources.workspace import fresh_folder, shared_folder
 from tablewright.streaming.posts import (
     PAYLOAD,
@@ -124,7 +124,8 @@ class Capture:
 
     def _resume_or_begin(self, last: Progress, number: int | None, rewind: bool) -> Progress:
         fields = self.mapping and [list(self.mapping.fields), self.mapping.columns, list(self.mapping.required)]
-        settings = f"phrases {self.phrases and sorted(self.phrases)}, limit {self.limit}, fields {fields}"
+        kind = "live" if self.feed.isStreaming else "stored"
+        settings = f"{kind} feed, phrases {self.phrases and sorted(self.phrases)}, limit {self.limit}, fields {fields}"
         if number is None:
             continues = last.settings == settings and (not last.ended or (self.limit is None and not rewind))
             number = last.number if continues else last.number + 1

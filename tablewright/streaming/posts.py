@@ -26,9 +26,8 @@ from pyspark.sql.types import (
 )
 
 from tablewright.functions.names import column
-from tablewright.functions.text import holds_phrase
-from tablewright.functions.times import parse_post_instant, parse_post_time
-from tablewright.functions.vectors import evaluated_once
+from tablewright.functions.numeric import evaluated_once
+from tablewright.functions.text import holds_phrase, parse_post_instant, parse_post_time
 from tablewright.sources.tables import declared_schema
 
 SEQ, PAYLOAD, REASON = "seq", "payload", "reason"

@@ -18,9 +18,8 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.names import column, columns
 from tablewright.runtime import cached
-from tablewright.sources.batches import Journal
 from tablewright.sources.files import OwnFolder, absolute, make_folder
-from tablewright.sources.tables import append_missing, create_table, insert_rows, path_literal, read_table
+from tablewright.sources.tables import Journal, append_missing, create_table, insert_rows, path_literal, read_table
 from tablewright.sources.workspace import fresh_folder, unique_name
 
 log = logging.getLogger(__name__)

@@ -17,7 +17,7 @@ from tablewright.models.regression import LinearModel
 from tablewright.models.svm import SupportVectorMachine, SupportVectorModel
 from tablewright.models.tree import DecisionTree
 from tablewright.models.tuning import GridSearch, bootstrap_folds, grid_points
-from tablewright.operators.scaling import Standardizer
+from tablewright.operators.features import Standardizer
 from tablewright.plans.classification import laplacian_kernel
 from tests import brute_force as plain
 from tests.odd_tables import NAN

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.evaluation import abstention, lift, metrics
 from tablewright.evaluation.surfaces import classifiers_by_name, fit_surfaces, mesh_grid
-from tablewright.functions.vectors import top_class
+from tablewright.functions.numeric import top_class
 from tablewright.models.base import ClassifierModel
 from tablewright.models.ensemble import EnsembleModel, Member
 from tablewright.models.gaussian import LinearDiscriminant

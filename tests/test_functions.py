@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.functions import draws, numeric, text, times, vectors
+from tablewright.functions import draws, numeric, text
 from tablewright.functions.names import distinct_names
 from tablewright.operators.features import add_powers, add_transformations, from_numpy
 from tests.odd_tables import INF, NAN
@@ -75,12 +75,12 @@ def test_times_ignore_the_session_time_zone(check, configure, zone):
     configure("spark.sql.session.timeZone", zone)
     as_of = datetime(2018, 3, 12)
     moments = [(datetime(2018, 3, 11, 2, 24), 0.9), (datetime(2018, 3, 13, 12), -1.5), (None, None)]
-    check("timestamp_ntz", times.days_before("x", as_of), moments)
-    check("date", times.days_before("x", as_of), [(date(2018, 3, 2), 10.0)])
+    check("timestamp_ntz", text.days_before("x", as_of), moments)
+    check("date", text.days_before("x", as_of), [(date(2018, 3, 2), 10.0)])
     written = [
         ("Mon Mar 11 04:30:01 +0200 2018", datetime(2018, 3, 11, 2, 30, 1)), ("Wed Feb 30 11:02:45 +0000 2018", None)
     ]
-    check("string", times.parse_post_time("x"), written)
+    check("string", text.parse_post_time("x"), written)
 
 
 def test_threshold_flag_is_strict_and_zero_for_missing_values(check):
@@ -116,11 +116,11 @@ def test_powers_refuse_anything_but_whole_degrees(table, degrees):
 
 def test_complete_vectors(check):
     incomplete = [None, [], [1.0], [1.0] * 3, [1.0, None], [NAN, 1.0], [INF, 1.0], [1.0, -INF]]
-    check("array<double>", vectors.is_complete("x", 2), [([0.0, -1e308], True), *[(v, False) for v in incomplete]])
+    check("array<double>", numeric.is_complete("x", 2), [([0.0, -1e308], True), *[(v, False) for v in incomplete]])
 
 
 def test_top_class_ties_go_to_the_earliest(check):
-    check("array<double>", vectors.top_class("x", ["a", "b", "c"]), [([0.2, 0.4, 0.4], "b"), (None, None)])
+    check("array<double>", numeric.top_class("x", ["a", "b", "c"]), [([0.2, 0.4, 0.4], "b"), (None, None)])
 
 
 def test_md5_key_is_the_start_of_the_digest(check):

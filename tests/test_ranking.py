@@ -4,9 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import bootstrap, selection, splitting
-from tablewright.operators.distribution import ecdf, ecdf_summary
-from tablewright.operators.ranking import rank_rows
+from tablewright.operators import bootstrap, ranking, splitting
+from tablewright.operators.ranking import ecdf, ecdf_summary, rank_rows
 from tests.brute_force import held_out_by_md5, stratified_folds
 from tests.odd_tables import INF, NAN
 from tests.support import assert_close, assert_rows, to_pandas
@@ -24,10 +23,10 @@ RANDOM = np.random.default_rng(3)
     ],
 )
 def test_order_statistics_are_exact_however_many_passes_it_takes(table, monkeypatch, kind, values):
-    monkeypatch.setattr(selection, "SLOTS_PER_RANGE", 8)
+    monkeypatch.setattr(ranking, "SLOTS_PER_RANGE", 8)
     missing = [None, NAN, INF, -INF] if kind == "double" else [None]
     ranks = {0, len(values) // 3, len(values) // 2, len(values) - 1}
-    found = selection.order_statistics(
+    found = ranking.order_statistics(
         table(f"x {kind}", *[(x,) for x in values + missing]), "x", lambda _: {(): ranks}
     )
     assert found.sizes == {(): len(values)}
@@ -37,7 +36,7 @@ def test_order_statistics_are_exact_however_many_passes_it_takes(table, monkeypa
 def test_quantiles_per_group(table):
     groups = {"a": RANDOM.normal(100, 0.01, 333), None: RANDOM.integers(5, size=100).astype(float)}
     rows = table("g string, x double", *[(name, x) for name, values in groups.items() for x in values])
-    found = selection.exact_quantiles(rows, "x", [0, 0.1, 0.5, 1], ["g"])
+    found = ranking.exact_quantiles(rows, "x", [0, 0.1, 0.5, 1], ["g"])
     for name, values in groups.items():
         assert_close(found[(name,)], np.quantile(values, [0, 0.1, 0.5, 1]), 1e-14)
 

@@ -7,8 +7,8 @@ import pytest
 from tablewright.plans.surfaces import store_decile_surfaces
 from tablewright.runtime import collect_bounded
 from tablewright.sources import files, tables, workspace
-from tablewright.sources.batches import Journal
 from tablewright.sources.stata import read_stata_folder
+from tablewright.sources.tables import Journal
 from tests.odd_tables import NAN, stata_bytes
 from tests.support import assert_rows
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.cleaner import TableCleaner
 from tablewright.plans import cleaning, storage, streams
 from tablewright.sources import files, tables
-from tablewright.sources.parquet import stream_parquet
+from tablewright.sources.tables import stream_parquet
 from tablewright.streaming import sinks
 from tablewright.streaming.capture import capture_posts, capture_temporarily
 from tablewright.streaming.posts import FieldMapping, parse_posts, project_fields
