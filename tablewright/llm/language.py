@@ -17,6 +17,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 # Further into a text, matches come from the text itself rather than the dictionary, so it is compressed in pieces.
 PIECE_BYTES = 2048
+# A few words alone would be stored uncompressed, at one size in every language. With this after them they never are.
+PADDING = b" " * 32
 
 
 def _letters(text: Column) -> Column:
@@ -89,7 +91,7 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
         def best(text: bytes | None) -> tuple[str | None, float]:
             if not text or not compressors:
                 return None, 0.0
-            pieces = [text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)]
+            pieces = [b" " + text[start : start + PIECE_BYTES] + PADDING for start in range(0, len(text), PIECE_BYTES)]
             sizes = [sum(len(compressor.compress(piece)) for piece in pieces) for compressor in compressors]
             smallest, runner_up = sorted([*sizes, np.inf])[:2]
             return languages[sizes.index(smallest)], 1 - smallest / runner_up

@@ -1,18 +1,22 @@
+import os
 import zlib
 
 from tablewright.llm.language import fit_dictionaries, identify_language, language_id
 from tests.llm.texts import SYLLABLES, prose
-from tests.support import assert_rows, to_pandas
+from tests.support import assert_rows, load, to_pandas
 
 LABELLED = "doc_id long, text string, lang string"
 SAMPLES = {language: prose(0, 2000, language).encode() for language in SYLLABLES}
 
 
-def test_held_out_accuracy(spark, corpus_dir, corpus):
+def test_held_out_accuracy(spark):
+    # Only the largest sample leaves enough errors to show that rejection removes them.
+    corpus_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    corpus = load(corpus_dir, "documents").sort_values("doc_id", ignore_index=True)
     result = to_pandas(language_id(spark, corpus_dir), "doc_id")
     assert list(result.held_out) == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in corpus.doc_id]
     right = (result.lang_pred == corpus.lang)[result.held_out]
-    assert right.mean() > 0.96 and right[~result.rejected].mean() > right.mean()
+    assert right.mean() > 0.99 and right[~result.rejected].mean() > right.mean()
     assert result.rejected.mean() < 0.02 and result.score.between(0, 1).all()
 
 
@@ -32,6 +36,12 @@ def test_whole_texts_count_and_odd_texts_are_undetermined(documents):
     assert_rows(identify_language(documents(rows), SAMPLES).select("doc_id", "lang_pred", "rejected"), expected)
 
 
+def test_two_words_are_enough(documents):
+    rows = [(number, prose(number, 2, "south")) for number in range(1, 41)]
+    result = to_pandas(identify_language(documents(rows), SAMPLES), "doc_id")
+    assert ((result.lang_pred == "south") & ~result.rejected).mean() >= 0.9
+
+
 def test_a_narrow_margin_is_rejected_and_a_tie_goes_to_the_first_name(documents):
     docs, outcome = documents([(1, prose(1, 200))]), ["lang_pred", "score", "rejected"]
     twins = {"b": SAMPLES["south"], "a": SAMPLES["south"]}
