@@ -45,20 +45,21 @@ class TreeModel(ClassifierModel):
     tree: Tree
     n_features: int
 
-    def _leaf_below(self, node: int) -> Column:
+    def _leaf_below(self, node: int, values: dict[int, Column]) -> Column | int:
         feature, left = self.tree.feature[node], int(self.tree.left[node])
         if feature < 0:
-            return F.lit(node)
-        goes_left = F.col(f"_x{feature}") <= float(self.tree.threshold[node])
-        return F.when(goes_left, self._leaf_below(left)).otherwise(self._leaf_below(left + 1))
+            return node
+        goes_left = values[feature] <= float(self.tree.threshold[node])
+        return F.when(goes_left, self._leaf_below(left, values)).otherwise(self._leaf_below(left + 1, values))
 
     def _with_leaf(self, df: DataFrame) -> DataFrame:
         tree = self.tree
         if len(tree.left) > MAX_INLINE_NODES:
             found = map_vectors(FEATURES, self.n_features, lambda vectors: tree.leaves(vectors)[:, None].astype(float))
             return df.withColumn(LEAF, found).withColumn(LEAF, F.col(LEAF)[0].cast("int"))
-        values = {f"_x{j}": F.coalesce(F.get(FEATURES, j), F.lit(0.0)) for j in set(tree.feature.tolist()) - {-1}}
-        leaf = F.when(is_complete(FEATURES, self.n_features), self._leaf_below(0))
+        used = set(tree.feature.tolist()) - {-1}
+        values = {f"_x{j}": F.coalesce(F.get(FEATURES, j), F.lit(0.0)) for j in used}
+        leaf = F.when(is_complete(FEATURES, self.n_features), self._leaf_below(0, {j: F.col(f"_x{j}") for j in used}))
         return df.withColumns(values).withColumn(LEAF, evaluated_once(leaf)).drop(*values)
 
     def _shares(self) -> Column:
