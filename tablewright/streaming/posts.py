@@ -40,6 +40,7 @@ class _Fields:
     """Some fields of a JSON object, by dotted path. Each is parsed as a variant, which keeps its JSON type."""
 
     def __init__(self, paths: Sequence[str]) -> None:
+        self.paths = paths
         self.schema = self._declare([path.split(".") for path in paths]).add(END_MARK, "string")
 
     def _declare(self, paths: list[list[str]]) -> DataType:
@@ -55,15 +56,28 @@ class _Fields:
         # the next element is an end mark that no payload can know.
         secret = secrets.token_hex(16)
         wrapped = F.concat(F.lit("["), F.col(PAYLOAD), F.lit(f',{{"{END_MARK}":"{secret}"}}]'))
-        parsed = feed.withColumn("_record", evaluated_once(F.from_json(wrapped, ArrayType(self.schema), STRICT_JSON)))
-        return parsed.withColumn("_record", F.when(F.get("_record", 1)[END_MARK] == secret, F.get("_record", 0)))
 
-    def value(self, path: str, kind: str) -> Column:
-        """A field of ``_record`` as this type; null if it is absent or does not convert."""
+        def first_element(schema: StructType) -> Column:
+            parsed = F.array(F.from_json(wrapped, ArrayType(schema), STRICT_JSON))
+            return F.transform(parsed, lambda own: F.when(F.get(own, 1)[END_MARK] == secret, F.get(own, 0)))[0]
+
+        # Bad syntax inside a declared field can pass as a null field, so only then is the syntax checked apart.
+        has_gap = reduce(or_, [self._variant(path)[0].isNull() for path in self.paths])
+        is_broken = F.isnotnull("_record") & has_gap & first_element(StructType([self.schema[END_MARK]])).isNull()
+        parsed = feed.withColumn("_record", evaluated_once(first_element(self.schema)))
+        return parsed.withColumn("_record", evaluated_once(F.when(~is_broken, F.col("_record"))))
+
+    def _variant(self, path: str) -> tuple[Column, list[str]]:
+        """The variant in ``_record`` that holds a field, and the keys that lead to the field inside it."""
         found, schema, keys = F.col("_record"), self.schema, path.split(".")
         while isinstance(schema, StructType):
             found, schema, keys = found[keys[0]], schema[keys[0]].dataType, keys[1:]
-        return F.try_variant_get(found, "$" + "".join(f'["{key}"]' for key in keys), kind)
+        return found, keys
+
+    def value(self, path: str, kind: str) -> Column:
+        """A field of ``_record`` as this type; null if it is absent or does not convert."""
+        variant, keys = self._variant(path)
+        return F.try_variant_get(variant, "$" + "".join(f'["{key}"]' for key in keys), kind)
 
     def text(self, path: str) -> Column:
         """A field that is a JSON string. Any JSON value converts to a string, but only a string to bytes."""

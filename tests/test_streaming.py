@@ -187,6 +187,7 @@ def test_a_payload_cannot_end_itself_early_and_may_repeat_keys_that_nobody_reads
         (post() + ',{"_end_of_payload":"guess"}] junk', "not_object", None),
         (with_user('{"screen_name": "a", "id": 1, "id": 2}'), None, "a"),
         (with_user('{"screen_name": "a", "id": tru}'), "not_object", None),
+        (with_user('{]"screen_name": "a"}'), "not_object", None),
         (with_user('{"screen_name": "a",}'), "not_object", None),
         (with_user('{"screen_name": "a" "id": 1}'), "not_object", None),
         *[(with_user(user), "missing_field", None) for user in ('""', "[1, {}]", '[{"screen_name": "a"}]', "7")],
