@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import text
@@ -16,7 +15,7 @@ from tablewright.functions.numeric import add_up
 from tablewright.operators import cleaning, profiling
 from tablewright.operators.cleaner import LABEL, CleaningRules, TableCleaner
 from tablewright.plans.inputs import listing_cleaner
-from tablewright.runtime import concurrently, small_frame
+from tablewright.runtime import cached, concurrently, small_frame
 from tablewright.sources.tables import Journal
 from tablewright.sources.workspace import checkpoint, fresh_folder, unique_name
 
@@ -56,13 +55,6 @@ def in_fixed_columns(cleaned: DataFrame, rules: CleaningRules) -> DataFrame:
     )
 
 
-def _counting_nulls(cleaned: DataFrame) -> tuple[DataFrame, Observation]:
-    """The same rows, and an observation of each column's filled values that their next write takes on the way."""
-    filled = Observation()
-    counts = [F.count(cleaning.value_or_null(cleaned, name)).alias(name) for name in cleaned.columns]
-    return cleaned.observe(filled, *counts), filled
-
-
 def _log_missing(filled: Mapping[str, int], id_col: str, always: Sequence[str]) -> None:
     n_rows = filled[id_col]
     for name, count in filled.items():
@@ -74,13 +66,15 @@ def store_clean_table(df: DataFrame, cleaner: TableCleaner, folder: str) -> tupl
     """Clean any table once, write its ``features`` and ``target`` under the folder, and log what is missing."""
     rules = cleaner.fit(df)
     cleaned = checkpoint(rules.transform(df))
-    observed, filled = _counting_nulls(cleaned)
-    concurrently(
+    features, target = rules.split_target(cleaned)
+    # An Observation would save the count its scan, but in Spark 4.1 it leaves the session unable to run MLlib models.
+    (_, filled), *_ = concurrently(
         df.sparkSession,
-        lambda: observed.drop(LABEL).write.parquet(f"{folder}/features"),
-        lambda: cleaned.select(columns([rules.id_col, LABEL])).write.parquet(f"{folder}/target"),
+        lambda: cleaning.count_filled(cleaned, cleaned.columns),
+        lambda: features.write.parquet(f"{folder}/features"),
+        lambda: target.write.parquet(f"{folder}/target"),
     )
-    _log_missing(filled.get, rules.id_col, always=[*rules.numeric_text, *rules.embedded_numbers, LABEL])
+    _log_missing(filled, rules.id_col, always=[*rules.numeric_text, *rules.embedded_numbers, LABEL])
     return rules, cleaned
 
 
@@ -118,11 +112,11 @@ def clean_batches(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     load = Journal(spark, f"{folder}/load")
     for number in range(load.n_batches, deduplication.last_note["n_batches"]):
-        cleaned = rules.derive_features(survivors.where(F.col("batch") == number))
-        observed, filled = _counting_nulls(cleaned)
-        parts = {f"{folder}/features": observed.drop(LABEL), f"{folder}/target": cleaned.select("row_id", LABEL)}
-        so_far = Counter(load.last_note)
-        load.append(parts, lambda: {name: so_far[name] + count for name, count in filled.get.items()})
+        with cached(rules.derive_features(survivors.where(F.col("batch") == number))) as cleaned:
+            _, filled = cleaning.count_filled(cleaned, cleaned.columns)
+            filled_so_far = {name: load.last_note.get(name, 0) + count for name, count in filled.items()}
+            features, target = rules.split_target(cleaned)
+            load.append({f"{folder}/features": features, f"{folder}/target": target}, filled_so_far)
         log.info("Stored batch %d", number + 1)
     _log_missing(load.last_note, "row_id", always=[LABEL])
     return in_fixed_columns(rules.derive_features(survivors), rules)

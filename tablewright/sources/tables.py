@@ -7,7 +7,7 @@ import json
 import logging
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
@@ -214,13 +214,13 @@ class Journal:
         if self.n_batches:
             self._publish(json.loads(files.read_text(spark, self._entry(self.n_batches - 1))))
 
-    def append(self, rows_by_folder: Mapping[str, DataFrame], note: dict | Callable[[], dict] | None = None) -> None:
-        """Store one batch in the tables at these folders. A ``note`` that is a function is asked after the writes."""
+    def append(self, rows_by_folder: Mapping[str, DataFrame], note: dict | None = None) -> None:
+        """Store one batch in the tables at these folders, together with a note that JSON can hold."""
         staged = {f"{self.folder}/{unique_name('staged')}": folder for folder in rows_by_folder}
         concurrently(self.spark, *[partial(rows_by_folder[to].write.parquet, path) for path, to in staged.items()])
         entry = {
             "moves": {path: files.absolute(self.spark, to) for path, to in staged.items()},
-            "note": note() if callable(note) else note or {},
+            "note": note or {},
         }
         files.write_text(self.spark, self._entry(self.n_batches), json.dumps(entry))
         self.n_batches += 1
