@@ -28,7 +28,9 @@ from tablewright.sources import files
 from tablewright.sources.workspace import checkpoint, fresh_folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 2 << 20
+REMEMBERED_BYTES = 48 << 20
+REMEMBERED_CHUNKS = 256
 READ_TOKENS = 2 << 20
 MISSING_DOC_ID = -(1 << 63)
 MANIFEST_SCHEMA = "part int, stem string, dtype string, n_docs long, n_tokens long, base long"
@@ -62,11 +64,13 @@ class Encoder:
     """Gives the library's ids for whole texts, without added special tokens, truncation or padding.
 
     Byte-level BPE first splits a text into words and never merges across them. So where a word must end whatever
-    surrounds it, the text can be cut, and the library need see each distinct piece of a batch only once.
+    surrounds it, the text can be cut, and the library need see each distinct piece only once. The encoder remembers
+    pieces up to :data:`REMEMBERED_BYTES`, and then starts afresh.
     """
 
     def __init__(self, file: TokenizerFile) -> None:
         self.file = file
+        self.known = pa.schema({"piece": pa.string(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     @cached_property
     def tokenizer(self) -> tokenizers.Tokenizer | sentencepiece.SentencePieceProcessor:
@@ -144,15 +148,37 @@ class Encoder:
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(utf8))
         pieces = pieces.dictionary_encode()
 
+        known = self.known if self.known.nbytes < REMEMBERED_BYTES else self.known.schema.empty_table()
+        distinct = pieces.dictionary.cast(pa.string())
+        places = pc.index_in(known["piece"], distinct)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), old)
+        learned = self._encode_pieces(distinct.take(new))
+        self.known = pa.concat_tables([known, learned])
+        if self.known["piece"].num_chunks > REMEMBERED_CHUNKS:
+            self.known = self.known.combine_chunks()
+
+        lists = pa.concat_tables([known.filter(places.is_valid()), learned])["ids"].combine_chunks()
+        encoded = lists.take(np.argsort(np.concatenate([old, new]))[pieces.indices.to_numpy()])
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Table:
+        """The library encodes many pieces per call, and the sizes of the tokens tell where each piece ends."""
         encodings = (
             self.tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
-            for some in batched(pieces.dictionary.to_numpy(zero_copy_only=False), 128)
+            for some in batched(pieces.to_numpy(zero_copy_only=False), 128)
         )
         ids = np.fromiter(chain.from_iterable(encodings), np.uint32)
         token_starts = np.cumulative_sum(self.token_bytes[ids], include_initial=True)
-        piece_starts = np.cumulative_sum(pc.binary_length(pieces.dictionary).to_numpy(), include_initial=True)
-        encoded = pa.LargeListArray.from_arrays(np.searchsorted(token_starts, piece_starts), ids).take(pieces.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        piece_starts = np.cumulative_sum(pc.binary_length(pieces).to_numpy(), include_initial=True)
+        lists = pa.ListArray.from_arrays(np.searchsorted(token_starts, piece_starts).astype(np.int32), ids)
+        return pa.table({"piece": pieces, "ids": lists})
+
+
+def _encoder_per_worker(spark: SparkSession, tokenizer: TokenizerFile) -> Callable[[], Encoder]:
+    """A Python worker keeps a broadcast's value between tasks, so an encoder put there is loaded only once."""
+    slot = spark.sparkContext.broadcast({})
+    return lambda: slot.value.setdefault("encoder", Encoder(tokenizer))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: TokenizerFile, end_id: int) -> DataFrame:
@@ -176,12 +202,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: TokenizerFile, en
         raise FileExistsError(f"{folder} already holds token files")
     files.make_folder(spark, folder)
     dtype = "<u2" if max(Encoder(tokenizer).largest_id, end_id) < 1 << 16 else "<u4"
+    worker_encoder = _encoder_per_worker(spark, tokenizer)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = text_slices(batches, ENCODE_BYTES)
         if (first := next(slices, None)) is None:
             return
-        task, encoder = TaskContext.get(), Encoder(tokenizer)
+        task, encoder = TaskContext.get(), worker_encoder()
         stem = f"part-{task.partitionId():06d}-{task.taskAttemptId()}"
         store, path = fs.FileSystem.from_uri(quote(f"{folder}/{stem}", safe="/:@"))
         n_docs = n_tokens = 0
@@ -273,11 +300,11 @@ def count_tokens(
     known = spark.read.schema(CACHE_SCHEMA).parquet(cache_dir).where(this_version)
     distinct = digests.groupBy("digest").agg(F.min("doc_id").alias("chosen_id"))
     misses = checkpoint(distinct.join(known, "digest", "left_anti").withColumnRenamed("digest", "missing"))
+    worker_encoder = _encoder_per_worker(spark, tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
         for rows in text_slices(batches, ENCODE_BYTES):
-            _, offsets = encoder.encode(rows["text"])
+            _, offsets = worker_encoder().encode(rows["text"])
             yield pa.record_batch({"digest": rows["digest"], "n_tokens": np.diff(offsets)})
 
     if n_misses := misses.count():
