@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,8 +70,8 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     languages = sorted(dictionaries)
     contents = [dictionaries[language] for language in languages]
 
-    @F.pandas_udf("lang string, margin double")
-    def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, margin double")
+    def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Short matches and a real search: the preset levels miss most of what single words have in common.
         settings = zstandard.ZstdCompressionParameters(
             strategy=zstandard.STRATEGY_GREEDY,
@@ -97,7 +97,8 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
             return languages[sizes.index(smallest)], 1 - smallest / runner_up
 
         for texts in batches:
-            yield pd.DataFrame(map(best, texts), columns=["lang", "margin"])
+            guesses = [best(text.as_py()) for text in texts]
+            yield pa.array(guesses, pa.struct({"lang": pa.string(), "margin": pa.float64()}))
 
     guessed = spread(docs).withColumn("lang_pred", classify(_letters(F.col("text")).cast("binary")))
     guess = F.col("lang_pred")

@@ -14,7 +14,7 @@ ROLLING_BASE = 0x9E3779B97F4A7C15
 ROLLING_INVERSE = pow(ROLLING_BASE, -1, 1 << 64)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a slice holds at most ``max_bytes`` of ``text`` plus one more text."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
@@ -22,6 +22,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 4 << 20) ->
         first_rows = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
         for start, end in pairwise([*first_rows, batch.num_rows]):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and would otherwise hold on to the most that they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def hash_words(
