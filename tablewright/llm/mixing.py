@@ -175,10 +175,11 @@ def mix_sources(
     start, end, block_start = F.col("start"), F.col("start") + F.col("size"), F.col("block") * block_words
     own_blocks = F.sequence(F.floor(start / block_words), F.floor((end - 1) / block_words))
     span_start, span_end = F.greatest(start, block_start), F.least(end, block_start + F.col("slot_words"))
+    # Spark estimates the slots by the number of shards, and left to itself would broadcast them all.
     spans = (
         laid_out.where(F.col("size") > 0)
         .withColumn("block", F.explode(own_blocks))
-        .join(slots, ["source_no", "block"])
+        .join(slots.hint("merge"), ["source_no", "block"])
         .where(span_end > span_start)
         .withColumns({"block_offset": span_start - block_start, "first_word": span_start - start})
         .withColumn("n_words", span_end - span_start)
