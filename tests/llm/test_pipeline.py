@@ -37,6 +37,14 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, cluttered, folder, re
     assert [row.start for row in index] == [0] + [row.start + row.n_tokens for row in index[:-1]]
 
 
+def test_too_many_ids_to_broadcast_drop_the_same_documents(spark, cluttered, folder, monkeypatch, no_broadcast):
+    monkeypatch.setattr(corpus_pipeline, "MAX_BROADCAST_IDS", 0)
+    texts = {1: prose(1, 50), 2: prose(1, 50), 3: QUESTION, None: prose(2, 50)}
+    docs = cluttered(DOCUMENTS, [(doc_id, text, None, None, None) for doc_id, text in texts.items()])
+    kept = corpus_pipeline.drop_contaminated(spark, corpus_pipeline.drop_near_copies(spark, docs, folder), folder)
+    assert Counter(row.doc_id for row in kept.collect()) == {1: 1, None: 1}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_no_rows_and_a_row_of_nulls(spark, cluttered, folder, name, stage):
     assert stage(spark, cluttered(DOCUMENTS, []), folder).isEmpty()
