@@ -283,8 +283,8 @@ def count_tokens(
     """Return ``doc_id``, ``n_bytes`` and ``n_tokens`` per row, encoding only content that the cache has not seen.
 
     The cache is a Parquet table, keyed by the SHA-256 digests of the tokenizer version and of the normalised
-    content. One document is encoded for each missing digest, and its count is appended. Nothing is ever replaced,
-    so a run that was stopped can simply be repeated.
+    content. One row is encoded for each missing digest, however often it repeats, and its count is appended.
+    Nothing is ever replaced, so a run that was stopped can simply be repeated.
 
     The content is ``text`` with null as empty, passed through ``normalise`` if that is given; it is what gets
     counted, whatever its length. Every row is returned, also with a null or repeated id. Other columns are ignored,
@@ -310,7 +310,12 @@ def count_tokens(
     if n_misses := misses.count():
         # With few misses no text moves at all. With many, texts move once, by id, so copies do not pile up.
         strategy = "broadcast" if n_misses * BYTES_PER_MISS <= broadcast_limit(spark) else "shuffle_hash"
-        is_chosen = F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("digest") == F.col("missing"))
+        is_chosen = F.col("digest") == F.col("missing")
+        if digests.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+            is_chosen &= F.col("doc_id").eqNullSafe(F.col("chosen_id"))
+        else:
+            # An id that repeats cannot single out one copy. Sorting does, and starts before the shuffle.
+            texts = texts.dropDuplicates(["digest"])
         chosen = texts.join(misses.hint(strategy), is_chosen, "left_semi").select("digest", "text")
         counted = chosen.mapInArrow(count, "digest binary, n_tokens long")
         entries = counted.withColumn("tokenizer", F.lit(tokenizer.version))

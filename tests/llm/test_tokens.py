@@ -109,6 +109,16 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, documents, tmp_pat
     assert entries_after([(4, "one")], TokenizerFile.read(FOLDER / "piece_bpe_32k.model")) == 4
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_repeated_rows_are_encoded_once(spark, documents, tmp_path, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    count_tokens(documents([(1, "known")]), str(tmp_path), BYTE_BPE)
+    rows = [(None, "no id"), (1, "known"), (2, "a second epoch"), (2, "same id"), (3, "same id")] * 20
+    counts = count_tokens(documents(rows), str(tmp_path), BYTE_BPE)
+    assert_rows(counts, [(doc_id, len(text), len(ids_of(text))) for doc_id, text in rows])
+    assert spark.read.schema(tokens.CACHE_SCHEMA).parquet(str(tmp_path)).count() == 4
+
+
 def test_both_jobs_agree_with_the_library(spark, corpus_dir, corpus):
     encoded = [np.array([*ids_of(text), 2], "<u4") for text in corpus.text]
     sizes = list(map(len, encoded))
