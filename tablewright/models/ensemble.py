@@ -21,9 +21,16 @@ from tablewright.models.base import (
     ClassifierModel,
     Folds,
     TrainingSet,
+    Validation,
     score_side_by_side,
 )
-from tablewright.models.gaussian import LinearDiscriminant, NaiveBayes, QuadraticDiscriminant
+from tablewright.models.gaussian import (
+    GaussianClassifier,
+    LinearDiscriminant,
+    NaiveBayes,
+    QuadraticDiscriminant,
+    cross_validate_together,
+)
 from tablewright.models.knn import NearestNeighbours
 from tablewright.models.tree import DecisionTree
 from tablewright.models.tuning import Grid, bootstrap_folds, grid_points, tune
@@ -130,18 +137,38 @@ class VotingEnsemble(Classifier):
     seed: int = 0
 
     def train(self, training: TrainingSet) -> EnsembleModel:
+        gaussians = [name for name, member in self.members.items() if isinstance(member, GaussianClassifier)]
+        others = [name for name in self.members if name not in gaussians]
         with training.held() as training:
             folds = bootstrap_folds(training, self.resamples, self.folds, self.seed)
             with cached(folds.rows) as rows:
-                tuned = concurrently(rows.sparkSession, *[partial(self._tune, name, folds) for name in self.members])
-        members = dict(zip(self.members, tuned))
-        total = sum(member.median_score for member in tuned)
-        weights = {name: m.median_score / total if total else 1 / len(tuned) for name, m in members.items()}
+                together, *apart = concurrently(
+                    rows.sparkSession,
+                    partial(self._tune_gaussians, gaussians, folds),
+                    *[partial(self._tune, name, folds) for name in others],
+                )
+        tuned = dict(zip(gaussians + others, together + apart))
+        members = {name: tuned[name] for name in self.members}
+        total = sum(member.median_score for member in members.values())
+        weights = {name: m.median_score / total if total else 1 / len(members) for name, m in members.items()}
         log.info("Ensemble weights: %s", weights)
         return EnsembleModel(training.classes, members, weights)
 
-    def _tune(self, name: str, folds: Folds) -> Member:
-        candidates = grid_points(self.grids.get(name, {}), self.sample, self.seed)
-        found = tune(self.members[name], folds, candidates)
+    def _candidates(self, name: str) -> list[dict]:
+        return grid_points(self.grids.get(name, {}), self.sample, self.seed)
+
+    def _tune_gaussians(self, names: list[str], folds: Folds) -> list[Member]:
+        """All candidates of these members are scored in one pass over the folds."""
+        if not names:
+            return []
+        trials = [(name, settings) for name in names for settings in self._candidates(name)]
+        accuracy = cross_validate_together([self.members[name].with_settings(own) for name, own in trials], folds)
+        return [
+            self._tune(name, folds, Validation(accuracy[:, [owner == name for owner, _ in trials]])) for name in names
+        ]
+
+    def _tune(self, name: str, folds: Folds, validation: Validation | None = None) -> Member:
+        candidates = self._candidates(name)
+        found = tune(self.members[name], folds, candidates, validation)
         scores = [float(in_resample[winner]) for in_resample, winner in zip(found.accuracies, found.winners)]
         return Member(found.model, candidates[found.best], scores, [candidates[winner] for winner in found.winners])

@@ -117,23 +117,29 @@ class GaussianClassifier(Classifier):
         return GaussianModel(list(moments), self._solve(moments), self.gives_margins)
 
     def cross_validate(self, folds: Folds, candidates: Sequence[Settings]) -> Validation:
-        """Two passes in all: the moments of the training folds are sums of per-fold moments."""
-        classes, width = folds.source.classes, folds.source.n_features
-        classifiers = [self.with_settings(settings) for settings in candidates]
-        fits = {}
-        for resample, held_out in np.ndindex(folds.n_resamples, folds.n_folds):
-            merged: dict[int, Moments] = {}
-            for (own_resample, fold, index), moments in sorted(folds.class_moments.items()):
-                if own_resample == resample and fold != held_out:
-                    merged[index] = merged.get(index, Moments.empty(width)) + moments
-            by_label = {classes[index]: merged[index] for index in sorted(merged)}
-            fits[resample, held_out] = np.array(sorted(merged)), [c._solve(by_label) for c in classifiers]
-
-        def predict(resample: int, fold: int, rows: pa.RecordBatch) -> list[np.ndarray]:
-            vectors, (present, discriminants) = to_matrix(rows[FEATURES], width), fits[resample, fold]
-            return [present[discriminant(vectors).argmax(axis=1)] for discriminant in discriminants]
-
-        return Validation(folds.accuracy(folds.rows.drop(LABEL), len(candidates), predict))
+        return Validation(cross_validate_together([self.with_settings(settings) for settings in candidates], folds))
+
+
+def cross_validate_together(classifiers: Sequence[GaussianClassifier], folds: Folds) -> np.ndarray:
+    """Held-out accuracy by resample, classifier and fold, for Gaussian classifiers of any kinds.
+
+    Two passes serve them all: the moments of the training folds are sums of per-fold moments.
+    """
+    classes, width = folds.source.classes, folds.source.n_features
+    fits = {}
+    for resample, held_out in np.ndindex(folds.n_resamples, folds.n_folds):
+        merged: dict[int, Moments] = {}
+        for (own_resample, fold, index), moments in sorted(folds.class_moments.items()):
+            if own_resample == resample and fold != held_out:
+                merged[index] = merged.get(index, Moments.empty(width)) + moments
+        by_label = {classes[index]: merged[index] for index in sorted(merged)}
+        fits[resample, held_out] = np.array(sorted(merged)), [c._solve(by_label) for c in classifiers]
+
+    def predict(resample: int, fold: int, rows: pa.RecordBatch) -> list[np.ndarray]:
+        vectors, (present, discriminants) = to_matrix(rows[FEATURES], width), fits[resample, fold]
+        return [present[discriminant(vectors).argmax(axis=1)] for discriminant in discriminants]
+
+    return folds.accuracy(folds.rows.drop(LABEL), len(classifiers), predict)
 
 
 def _log_priors(moments: dict[object, Moments], total: Moments) -> np.ndarray:

@@ -62,9 +62,14 @@ class Tuning(NamedTuple):
     model: ClassifierModel
 
 
-def tune(classifier: Classifier, folds: Folds, candidates: Sequence[dict]) -> Tuning:
-    """Cross-validate the candidates, and refit the one that wins in the most resamples on all rows."""
-    by_fold, refitted = classifier.cross_validate(folds, candidates)
+def tune(
+    classifier: Classifier, folds: Folds, candidates: Sequence[dict], validation: Validation | None = None
+) -> Tuning:
+    """Cross-validate the candidates, and refit the one that wins in the most resamples on all rows.
+
+    Pass their ``validation`` if they have already been judged along with other classifiers.
+    """
+    by_fold, refitted = validation or classifier.cross_validate(folds, candidates)
     accuracies = np.nanmean(by_fold, axis=2)
     winners = [best_position(in_resample) for in_resample in accuracies]
     best = min(statistics.multimode(winners))

@@ -5,9 +5,10 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import functions as F
 
 from tablewright.models import gaussian, growth, tree
-from tablewright.models.base import Classifier, ClassifierModel, TrainingSet
+from tablewright.models.base import Classifier, ClassifierModel, Folds, TrainingSet
 from tablewright.models.ensemble import VotingEnsemble
 from tablewright.models.gaussian import LinearDiscriminant, NaiveBayes, QuadraticDiscriminant
 from tablewright.models.kernels import KERNELS, kernel_values
@@ -16,7 +17,7 @@ from tablewright.models.mllib import MLlibClassifier
 from tablewright.models.regression import LinearModel
 from tablewright.models.svm import SupportVectorMachine, SupportVectorModel
 from tablewright.models.tree import DecisionTree
-from tablewright.models.tuning import GridSearch, bootstrap_folds, grid_points
+from tablewright.models.tuning import GridSearch, bootstrap_folds, grid_points, tune
 from tablewright.operators.features import Standardizer
 from tablewright.plans.classification import laplacian_kernel
 from tests import brute_force as plain
@@ -49,7 +50,7 @@ CLASSIFIERS = {
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_every_classifier_takes_text_labels_skips_odd_vectors_and_survives_saving(spark, table, thirds, tmp_path, name):
     odd = table("id long, features array<double>, label int", (-1, None, 0), (-2, [1.0], 1), (-3, [NAN, 1.0], 2))
-    rows = thirds.union(odd).selectExpr("id", "features", "array('low', 'mid', 'top''s')[label] AS label")
+    rows = thirds.union(odd).withColumn("label", F.lit(["low", "mid", "top's"])[F.col("label")])
     model = CLASSIFIERS[name]().fit(rows)
     model.save(str(tmp_path))
     scored = to_pandas(ClassifierModel.load(str(tmp_path)).transform(rows), "id")
@@ -158,6 +159,26 @@ def test_shared_passes_score_like_one_fit_per_fold(spark, classifier, grid):
     assert_close(shared.accuracy, separate.accuracy)
 
 
+def test_gaussian_members_share_one_pass_and_score_as_they_do_alone(thirds, monkeypatch):
+    members = {"qda": QuadraticDiscriminant(), "lda": LinearDiscriminant(), "gnb": NaiveBayes()}
+    grids = {"qda": {"shrinkage": [1, 0.5, 0]}, "gnb": {"smoothing": [10, 1e-9]}}
+    accuracy, passes = Folds.accuracy, []
+
+    def counted(folds, rows, n_settings, predict):
+        passes.append(n_settings)
+        return accuracy(folds, rows, n_settings, predict)
+
+    monkeypatch.setattr(Folds, "accuracy", counted)
+    ensemble = VotingEnsemble(members, grids, resamples=2).fit(thirds)
+    assert passes == [6]
+    folds = bootstrap_folds(TrainingSet(thirds), 2, 3, 0)
+    for name, member in ensemble.members.items():
+        candidates = grid_points(grids.get(name, {}))
+        alone = tune(members[name], folds, candidates)
+        assert member.settings == candidates[alone.best]
+        assert_close(member.scores, alone.accuracies.max(axis=1))
+
+
 def test_a_random_search_is_seeded_and_takes_a_small_grid_whole():
     grid = {"a": [1, 2, 3], "b": "wxyz"}
     assert grid_points(grid, 5, seed=1) == grid_points(grid, 5, seed=1) != grid_points(grid, 5, seed=2)
@@ -216,5 +237,5 @@ def test_machine_settings(spark, thirds):
             SupportVectorMachine(**settings)
     without_vectors = SupportVectorModel.from_support_vectors(thirds.limit(0), "label", 2, "linear")
     for kernel in KERNELS:
-        scored = without_vectors.with_kernel(kernel).transform(thirds.where("id = 0"))
-        assert_rows(scored.selectExpr("margin[1]", "prediction"), [(0.0, 1)])
+        scored = without_vectors.with_kernel(kernel).transform(thirds.where(F.col("id") == 0))
+        assert_rows(scored.select(F.col("margin")[1], "prediction"), [(0.0, 1)])
