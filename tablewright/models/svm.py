@@ -37,6 +37,8 @@ from tablewright.stages import saveable
 EXACT_TOLERANCE, APPROXIMATE_TOLERANCE, CALIBRATION_TOLERANCE = 0.005, 0.02, 0.05
 ROWS_AT_ONCE = 384
 KERNEL_VALUES_PER_TASK = 2_000_000
+# A task returns one Hessian per pair of classes. With fewer rows, sending them takes longer than summing them.
+MIN_CLASS_ROWS_PER_TASK = 1_000
 
 
 @saveable
@@ -225,7 +227,8 @@ class SupportVectorMachine(Classifier):
             return *(array[order[starts]] for array in arrays), np.diff(starts, append=len(order))
 
         calibration = None
-        tasks = training.n_rows * len(landmarks) * (n_classes - 1) / KERNEL_VALUES_PER_TASK
+        rows_per_task = KERNEL_VALUES_PER_TASK / (len(landmarks) * (n_classes - 1))
+        tasks = training.n_rows / max(rows_per_task, MIN_CLASS_ROWS_PER_TASK * n_classes)
         with packed(training.indexed.select(ID, FEATURES, CLASS_INDEX), to_block, tasks) as blocks:
             if self.probability:
                 solver.minimise(blocks, CALIBRATION_TOLERANCE, skip_held_out=True)
