@@ -57,7 +57,8 @@ def test_accuracy_and_weighted_precision(scored):
 
 def test_log_loss_of_lists_and_of_single_probabilities(table):
     single = table("label int, probability double", (1, 0.9), (0, 0.1), (0, 0.2), (1, 0.65))
-    unscaled = single.selectExpr("label", "array((1 - probability) / 2, probability / 2) AS probability")
+    halves = F.array((1 - F.col("probability")) / 2, F.col("probability") / 2)
+    unscaled = single.select("label", halves.alias("probability"))
     for rows in (single, unscaled):
         assert metrics.score_predictions(rows, [0, 1], "log_loss") == pytest.approx(0.216162, abs=1e-6)
     assert_rows(metrics.log_loss(unscaled, [0, 1, 2]), [(0, None, None, None, 4)])
@@ -112,12 +113,15 @@ def test_the_mesh_stops_below_the_end_of_each_range(spark):
 
 
 def test_unscaled_surfaces_with_text_ids_and_labels(spark):
-    rows = spark.range(200).selectExpr(
-        "string(id) AS key", "id % 20 AS `a.x`", "id % 7 AS b", "if(id % 20 < 10, 'lo', 'hi') AS y"
+    rows = spark.range(200).select(
+        F.col("id").cast("string").alias("key"),
+        (F.col("id") % 20).alias("a.x"),
+        (F.col("id") % 7).alias("b"),
+        F.when(F.col("id") % 20 < 10, "lo").otherwise("hi").alias("y"),
     )
     surfaces = fit_surfaces(rows, "key", ("a.x", "b"), "y", ["lda", "gnb"], scale=False, step=1)
     assert_rows(
-        surfaces.table().where("iy = 0 AND ix IN (0, 19)").select("x1", "lda", "gnb"),
+        surfaces.table().where((F.col("iy") == 0) & F.col("ix").isin(0, 19)).select("x1", "lda", "gnb"),
         [(-0.5, "lo", "lo"), (18.5, "hi", "hi")],
     )
     assert all(0 < score < 0.3 for score in surfaces.evaluate("log_loss").scores.values())

@@ -131,7 +131,7 @@ def test_poisson_copies_have_mean_and_variance_one(spark):
     keys = spark.range(200_000).select(draws.random_key(1, "id").alias("key"))
     copies = keys.select(draws.poisson_copies("key").alias("n"))
     assert tuple(
-        copies.selectExpr("avg(n)", "var_pop(n)", "avg(int(n = 0))").first()
+        copies.select(F.avg("n"), F.var_pop("n"), F.avg((F.col("n") == 0).cast("int"))).first()
     ) == pytest.approx((1, 1, 1 / math.e), abs=0.01)
 
 

@@ -29,10 +29,11 @@ def test_either_side_merges_on_its_index_when_it_has_no_key(table):
 @pytest.fixture
 def skewed(spark):
     """Null and -1 are hot on the left, 5 and -2 on the right; the negative keys have no partners."""
-    left = spark.range(15_000).selectExpr("id AS l", "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS a")
-    right = spark.range(15_000).selectExpr(
-        "id AS r", "CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN -2 ELSE nullif(id, 8) END AS b"
-    )
+    third = F.col("id") % 3
+    left_key = F.when(third == 0, None).when(third == 1, -1).otherwise(F.col("id"))
+    right_key = F.when(third == 0, 5).when(third == 1, -2).otherwise(F.nullif("id", F.lit(8)))
+    left = spark.range(15_000).select("id", left_key).toDF("l", "a")
+    right = spark.range(15_000).select("id", right_key).toDF("r", "b")
     return left, right
 
 
@@ -47,18 +48,19 @@ def test_salting_never_changes_a_join(skewed, no_broadcast, how):
 
 
 def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark, no_broadcast):
-    left = spark.range(4_000).selectExpr("id AS l", "0 * id AS a")
-    right = spark.range(4_000).selectExpr("id AS r", "0 * id AS b")
+    left = spark.range(4_000).select("id", 0 * F.col("id")).toDF("l", "a")
+    right = spark.range(4_000).select("id", 0 * F.col("id")).toDF("r", "b")
     assert joins.hot_keys(left, ["a"]) is not None
-    totals = joins.salted_join(left, right, ["a"], ["b"], "outer").selectExpr("count(*)", "sum(l * r)")
+    totals = joins.salted_join(left, right, ["a"], ["b"], "outer").agg(F.count("*"), F.sum(F.col("l") * F.col("r")))
     assert_rows(totals, [(4_000**2, sum(range(4_000)) ** 2)])
 
 
 def test_copies_under_a_hot_key_are_spread_over_tasks(spark, configure, no_broadcast):
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.shuffle.partitions", "32")
-    left = spark.range(0, 90_000, numPartitions=30).selectExpr("if(id % 3 = 0, 0, id) AS k")
-    merged = joins.merge(left, spark.range(90_000).selectExpr("id AS k"), "k", "k", "outer")
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    left = spark.range(0, 90_000, numPartitions=30).select(key.alias("k"))
+    merged = joins.merge(left, spark.range(90_000).toDF("k"), "k", "k", "outer")
     assert merged.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 15_000
 
 

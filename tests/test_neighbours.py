@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -39,7 +40,8 @@ def test_the_join_is_exact_with_hot_copies_crowded_queries_and_outliers(spark, e
     queries = np.vstack([random.normal(size=(300, 3)), random.normal(1, 0.05, (3_000, 3)), [[-50, 50, 0]]])
     train, queries = random.permutation(np.round(train * 16)), np.round(queries * 16)
     model = NearestNeighbours(k=4).fit(examples_of(spark, train, np.zeros(len(train))))
-    found = to_pandas(model.with_neighbours(examples_of(spark, queries)).selectExpr("id", "neighbours.id AS ids"), "id")
+    searched = model.with_neighbours(examples_of(spark, queries))
+    found = to_pandas(searched.select("id", F.col("neighbours.id").alias("ids")), "id")
     assert (np.vstack(found.ids) == plain.neighbours(train, queries, 4)[0]).all()
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablewright.operators import bootstrap, ranking, splitting
@@ -43,13 +44,13 @@ def test_quantiles_per_group(table):
 
 def test_ranks_continue_across_partitions_and_restart_per_group(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(3_000).selectExpr("id", "nullif(least(id % 10, 2), 1) AS g", "id * 7919 % 5 AS score")
+    group = F.nullif(F.least(F.col("id") % 10, F.lit(2)), F.lit(1))
+    rows = spark.range(3_000).withColumns({"g": group, "score": F.col("id") * 7919 % 5})
     ranked = rank_rows(rows, [F.desc("score"), "id"], ["g"])
     assert ranked.sizes == {(0,): 300, (None,): 300, (2,): 2_400}
-    assert ranked.rows.where("g = 2").select(F.spark_partition_id()).distinct().count() > 1
-    assert_rows(
-        ranked.rows, rows.selectExpr("*", "row_number() OVER (PARTITION BY g ORDER BY score DESC, id)").collect()
-    )
+    assert ranked.rows.where(F.col("g") == 2).select(F.spark_partition_id()).distinct().count() > 1
+    in_one_task = F.row_number().over(Window.partitionBy("g").orderBy(F.desc("score"), "id"))
+    assert_rows(ranked.rows, rows.select("*", in_one_task).collect())
 
 
 def test_ties_get_different_heights(table):
@@ -57,11 +58,12 @@ def test_ties_get_different_heights(table):
     assert_rows(
         ecdf(rows, "y", "id").select("y", "height"), [(2.0, 0.2), (4.0, 0.4), (4.0, 0.6), (5.0, 0.8), (5.0, 1.0)]
     )
-    assert ecdf(rows.where("id = 6"), "y", "id").isEmpty() and ecdf_summary(rows.where("id = 6"), ["y"]).isEmpty()
+    unusable = rows.where(F.col("id") == 6)
+    assert ecdf(unusable, "y", "id").isEmpty() and ecdf_summary(unusable, ["y"]).isEmpty()
 
 
 def held_out(rows, **options):
-    return {row.id for row in splitting.mark_test_rows(rows, "id", **options).where("is_test").collect()}
+    return {row.id for row in splitting.mark_test_rows(rows, "id", **options).where(F.col("is_test")).collect()}
 
 
 def test_a_split_depends_on_the_seed_and_not_on_the_layout(spark):
@@ -81,7 +83,8 @@ def test_a_portable_split_follows_the_whole_digest_when_keys_collide(spark, monk
 
 
 def test_null_and_nan_are_strata_like_any_other(spark):
-    rows = spark.range(300).selectExpr("id", "array(1D, NULL, double('nan'))[int(id % 3)] AS stratum")
+    stratum = F.when(F.col("id") % 3 == 0, 1.0).when(F.col("id") % 3 == 2, float("nan"))
+    rows = spark.range(300).withColumn("stratum", stratum)
     marked = splitting.mark_test_rows(rows, "id", stratify="stratum").groupBy("stratum")
     assert_rows(marked.agg(F.count("*"), F.count_if("is_test")).drop("stratum"), [(100, 30)] * 3)
 
@@ -99,7 +102,7 @@ def test_folds_are_consecutive_blocks_of_each_class(table):
 
 
 def test_resamples_depend_on_the_seed_and_not_on_the_layout(spark):
-    rows = spark.range(300).selectExpr("string(id) AS id")
+    rows = spark.range(300).select(F.col("id").cast("string"))
     for draw in (bootstrap.exact_resamples, bootstrap.poisson_resamples):
         drawn = set(draw(rows, "id", 2, seed=1).collect())
         assert drawn == set(
@@ -109,7 +112,7 @@ def test_resamples_depend_on_the_seed_and_not_on_the_layout(spark):
 
 
 def test_bootstrap_statistics_are_those_of_the_drawn_rows(spark):
-    rows = spark.range(3).selectExpr("id", "double(id * id) AS x", "1D AS one")
+    rows = spark.range(3).withColumns({"x": F.col("id") ** 2, "one": F.lit(1.0)})
     statistics = {"median": bootstrap.median("x"), "mean": F.avg("x"), "r": bootstrap.correlation("x", "one")}
     drawn = to_pandas(bootstrap.poisson_resamples(rows, "id", 60), "replicate", "id")
     samples = [drawn.x.repeat(drawn.copies * (drawn.replicate == n)) for n in range(1, 61)]

@@ -4,6 +4,7 @@ from functools import partial
 import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from tablewright import arrays
 from tablewright.models.collinearity import CollinearityPruner, inflation_factors
@@ -33,9 +34,9 @@ def test_a_line_and_its_scores(pairs):
     assert_rows(regression_scores(model, pairs, ["x"], "y"), [(5, 0.48, 0.6, 7 / 15)])
 
 
-@pytest.mark.parametrize("other", ["0.1 * x + 0.3", "0.7D"])
-def test_a_fit_that_is_not_unique_has_no_coefficients(pairs, other):
-    rows = pairs.selectExpr("*", f"{other} AS z")
+@pytest.mark.parametrize("slope, intercept", [(0.1, 0.3), (0.0, 0.7)])
+def test_a_fit_that_is_not_unique_has_no_coefficients(pairs, slope, intercept):
+    rows = pairs.withColumn("z", slope * F.col("x") + intercept)
     model = LeastSquares(["x", "z"], "y").fit(rows)
     assert model.coefficients is None and with_residuals(model, rows, "y").dropna(subset="residual").isEmpty()
     assert_rows(regression_scores(model, rows, ["x", "z"], "y"), [(5, None, None, None)])
@@ -59,7 +60,7 @@ def test_moments_stay_accurate_far_from_zero(table, monkeypatch, width, fan_in):
 
 
 def test_a_cubic_in_years_is_recovered_and_saved(spark, tmp_path):
-    rows = spark.range(1990, 2021).selectExpr("id AS year", "pow(id - 2000, 3) AS y")
+    rows = spark.range(1990, 2021).select("id", (F.col("id") - 2000) ** 3).toDF("year", "y")
     PolynomialRegression(["year"], "y", 3).fit(rows).save(str(tmp_path))
     model = PolynomialModel.load(str(tmp_path))
     assert_close(list(model.raw_coefficients().values()), [-8e9, 12e6, -6e3, 1])
@@ -69,7 +70,8 @@ def test_a_cubic_in_years_is_recovered_and_saved(spark, tmp_path):
 
 
 def test_any_mllib_regressor_can_stand_in_for_least_squares(spark):
-    rows = spark.range(60).selectExpr("id % 7 AS a", "id % 4 AS b", "sin(id) + id % 7 * (id % 4) AS y")
+    a, b = F.col("id") % 7, F.col("id") % 4
+    rows = spark.range(60).select(a, b, F.sin("id") + a * b).toDF("a", "b", "y")
     regressor, keys = partial(MLlibRegressor, LinearRegression()), ("interaction", "with_term")
     own, other = (
         to_pandas(compare_interactions(rows, "a", "b", "y", ["*", "/"], r), *keys) for r in (LeastSquares, regressor)
@@ -87,7 +89,7 @@ def test_the_first_offender_is_dropped_and_centring_matters(pairs):
 
 
 def test_only_perfectly_explained_columns_have_infinite_factors(pairs):
-    factors = to_pandas(inflation_factors(pairs.selectExpr("*", "x / 3 AS z"), ["x", "y", "z"]), "column_name")
+    factors = to_pandas(inflation_factors(pairs.withColumn("z", F.col("x") / 3), ["x", "y", "z"]), "column_name")
     assert_close(factors.vif_centered, [math.inf, 2.5, math.inf])
 
 

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.plans.surfaces import store_decile_surfaces
 from tablewright.runtime import collect_bounded
@@ -66,7 +67,8 @@ def test_a_partitioned_table_is_drained_and_an_external_one_is_left_alone(spark,
 
 
 def test_a_stopped_load_is_finished_without_repeats(spark, tmp_path, monkeypatch):
-    rows, folder = spark.range(0, 100, numPartitions=4).selectExpr("nullif(id % 3, 0) AS x"), tmp_path / "rows"
+    rows = spark.range(0, 100, numPartitions=4).select(F.nullifzero(F.col("id") % 3).alias("x"))
+    folder = tmp_path / "rows"
     for number in range(4):
         Journal(spark, f"{tmp_path}/journal").append({}, {"number": number})
     with monkeypatch.context() as patch:

@@ -208,7 +208,7 @@ def test_custom_fields_are_appended_to_a_table_with_a_history(spark, table, feed
     )
     assert_rows(capture.wait(), [(0, 99, "old"), (1, None, "ann"), (4, None, "ann"), (7, None, "ann")])
     assert_rows(
-        tables.read_table(spark, capture.rejected_table).where("reason = 'too_wide'").select("seq"),
+        tables.read_table(spark, capture.rejected_table).where(F.col("reason") == "too_wide").select("seq"),
         feed.seqs(0, 3, 6, 9),
     )
 
