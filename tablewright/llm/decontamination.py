@@ -155,7 +155,9 @@ def find_benchmark_overlap(
 
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
     excerpt_schema = "doc_id long, seeds array<long>, words array<long>, positions array<int>"
-    excerpts = checkpoint(texts.mapInArrow(excerpt, excerpt_schema))
+    # Excerpts are told apart by number, so that rows with a null or shared id do not meet each other's items.
+    numbered = texts.mapInArrow(excerpt, excerpt_schema).withColumn("excerpt_no", F.monotonically_increasing_id())
+    excerpts = checkpoint(numbered)
 
     # A seed's reach is the most words of its item that it can cover. An item's commonest stock phrases stay out of
     # the join as long as they cannot reach the coverage alone, and every candidate is credited with them instead.
@@ -175,9 +177,9 @@ def find_benchmark_overlap(
     )
     # Both sides of the joins on seed and on item are shuffled afresh, so adaptive execution splits the hot ones.
     candidates = (
-        excerpts.select(F.col("doc_id").alias("candidate_id"), F.explode("seeds").alias("seed"))
+        excerpts.select("excerpt_no", F.explode("seeds").alias("seed"))
         .join(telling_seeds, "seed")
-        .groupBy("candidate_id", "item_key")
+        .groupBy("excerpt_no", "item_key")
         .agg(((F.sum("reach") + F.max("credit")) / F.max("n_words")).alias("best_coverage"))
         .where(F.col("best_coverage") >= min_coverage)
     )
@@ -192,7 +194,7 @@ def find_benchmark_overlap(
             found = {"coverage": pa.array(coverages, pa.float64()), "tiles": pa.array(tilings, pa.list_(TILE))}
             yield pa.record_batch({"doc_id": batch["doc_id"], "item_id": batch["item_id"]} | found)
 
-    pairs = candidates.join(excerpts, F.col("candidate_id").eqNullSafe(F.col("doc_id"))).join(items, "item_key")
+    pairs = candidates.join(excerpts, "excerpt_no").join(items, "item_key")
     tiled = pairs.select("doc_id", "item_id", "item_words", "words", "positions").mapInArrow(
         tile,
         f"doc_id long, item_id {item_id_type}, coverage double, "

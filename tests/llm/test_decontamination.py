@@ -98,3 +98,18 @@ def test_empty_tables(documents, cluttered):
     row = (1, prose(0, 20))
     assert find_benchmark_overlap(documents([]), cluttered(ITEMS, [row])).isEmpty()
     assert find_benchmark_overlap(documents([row]), cluttered(ITEMS, [])).isEmpty()
+
+
+def test_rows_with_a_null_or_shared_id_are_tiled_only_with_their_own_items(spark, documents, table, monkeypatch):
+    tilings = spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        tilings.add(1)
+        return greedy_tiles(*arguments)
+
+    monkeypatch.setattr(decontamination, "greedy_tiles", counted)
+    items = [(number, " ".join(f"item{number}word{place}" for place in range(12))) for number in range(30)]
+    docs = documents([(doc_id, text) for _, text in items for doc_id in (None, 7)])
+    found = find_benchmark_overlap(docs, table(ITEMS, *items)).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(doc_id, n) for n, _ in items for doc_id in (None, 7)}
+    assert len(found) == tilings.value == 60
