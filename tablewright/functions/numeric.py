@@ -76,8 +76,8 @@ def weighted_sum(weights: Iterable[float], terms: Iterable[Column], offset: floa
     return add_up(parts) + float(offset)
 
 
-def is_complete(name: str, size: int) -> Column:
-    """Whether the list holds exactly ``size`` finite numbers; never null."""
+def is_complete(name: str, size: int | Column) -> Column:
+    """Whether the list holds exactly ``size`` finite numbers, and at least one; never null."""
     values = column(name)
     # array_contains gives null, not false, if the list holds a null. NaN sorts above infinity.
     finite = ~F.array_contains(values, -math.inf) & (F.array_max(values) < math.inf)

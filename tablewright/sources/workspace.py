@@ -43,3 +43,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def written(df: DataFrame, prefix: str) -> DataFrame:
+    """Store ``df`` as a table in the shared folder and read it back.
+
+    Loops cut their lineage this way, since a checkpoint inherits its plan's size estimate, which every join multiplies.
+    """
+    folder = f"{shared_folder(df.sparkSession).rstrip('/')}/{unique_name(prefix)}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
