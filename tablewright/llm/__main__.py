@@ -1,7 +1,19 @@
 """Run a text job: ``python -m tablewright.llm JOB DATA_DIR``. Without arguments, list the jobs."""
 
 from tablewright.cli import main
-from tablewright.llm import chat, decontamination, exact_dedup, language, mixing, near_dedup, quality, tokens
+from tablewright.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    language,
+    mixing,
+    near_dedup,
+    quality,
+    spelling,
+    tokens,
+    top_k,
+    whitening,
+)
 
 JOBS = [
     language.language_id,
@@ -14,6 +26,9 @@ JOBS = [
     chat.chat_texts,
     tokens.token_counts,
     tokens.token_files,
+    spelling.spelling_variants,
+    top_k.top_matches,
+    whitening.whitened_embeddings,
 ]
 
 if __name__ == "__main__":
