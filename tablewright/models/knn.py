@@ -27,6 +27,7 @@ from tablewright.models.base import (
     Validation,
     with_shares,
 )
+from tablewright.models.inverted_index import N_CANDIDATES, InvertedIndex, search_other_folds
 from tablewright.models.neighbours import NEIGHBOURS, Search, nearest_neighbours
 
 WEIGHTINGS = ("uniform", "distance")
@@ -48,10 +49,10 @@ def _vote_totals(neighbours: pa.ListArray, k: int, weighting: str, n_classes: in
 
 @dataclass(eq=False)
 class NeighboursModel(ClassifierModel):
-    """The training rows themselves, as a table. ``probability`` is each class's share of the vote."""
+    """The training rows themselves, as a table or in an index. ``probability`` is each class's share of the vote."""
 
     shuffles_rows: ClassVar[bool] = True
-    examples: DataFrame
+    examples: DataFrame | InvertedIndex
     n_rows: int
     n_features: int
     k: int
@@ -60,6 +61,8 @@ class NeighboursModel(ClassifierModel):
 
     def with_neighbours(self, df: DataFrame, exclude_self: bool = False) -> DataFrame:
         """Add ``neighbours``, nearest first. With ``exclude_self``, a row's own id is never among them."""
+        if isinstance(self.examples, InvertedIndex):
+            return self.examples.search(df, exclude_self).drop(N_CANDIDATES)
         search = Search(self.n_features, self.k + exclude_self, self.slack)
         found = nearest_neighbours(df, self.examples, self.n_rows, search)
         if not exclude_self:
@@ -89,32 +92,46 @@ class NearestNeighbours(Classifier):
     """The ``k`` nearest training rows vote, and tied votes go to the smallest class.
 
     Under the 'distance' weighting a vote counts 1 / distance, and neighbours at distance 0, if any,
-    vote alone. The search is exact unless ``slack`` is set; see :class:`Search`.
+    vote alone. The search is exact by default, which prunes well up to about ten features; ``slack`` loosens
+    it (see :class:`Search`). For more features set ``recall`` below 1: the rows then go into an
+    :class:`InvertedIndex`, tuned to find that share of the true neighbours of the rows given to ``fit``.
     """
 
     k: int = 5
     weighting: str = "uniform"
     slack: float = 0.0
+    recall: float = 1.0
 
     def __post_init__(self) -> None:
         super().__post_init__()
         if self.k < 1 or self.weighting not in WEIGHTINGS or self.slack < 0:
             raise ValueError(f"Expected a positive k, a weighting in {WEIGHTINGS} and no negative slack: {self}")
+        if not 0 < self.recall <= 1 or (self.slack and self.recall < 1):
+            raise ValueError(f"Expected a recall above 0 and at most 1, and no slack beside one below 1: {self}")
 
-    def train(self, training: TrainingSet) -> NeighboursModel:
+    def _fit(self, df: DataFrame) -> NeighboursModel:
+        return self.train(TrainingSet(df), likely_queries=df)
+
+    def train(self, training: TrainingSet, likely_queries: DataFrame | None = None) -> NeighboursModel:
         examples = training.indexed.select(ID, FEATURES, CLASS_INDEX)
+        if self.recall < 1:
+            queries = training.rows if likely_queries is None else likely_queries
+            examples = InvertedIndex.build(examples, self.k).tuned(queries, self.recall)
         shape = training.n_rows, training.n_features
         return NeighboursModel(training.classes, examples, *shape, self.k, self.weighting, self.slack)
 
     def cross_validate(self, folds: Folds, candidates: Sequence[Settings]) -> Validation:
-        """One search, for the largest k, serves every resample, fold and candidate."""
+        """One search, for the largest k and the best recall, serves every candidate."""
         variants = [self.with_settings(settings) for settings in candidates]
         rules, n_classes = [(variant.k, variant.weighting) for variant in variants], len(folds.source.classes)
         search = Search(folds.source.n_features, max(v.k for v in variants), min(v.slack for v in variants))
         queries = folds.rows.select("resample", "fold", "copies", CLASS_INDEX, ID, FEATURES)
-        found = nearest_neighbours(queries, folds.rows, folds.n_rows, search, folds.n_resamples).drop(ID, FEATURES)
+        if (recall := max(variant.recall for variant in variants)) < 1:
+            found = search_other_folds(queries, folds.n_resamples, folds.n_folds, search.k, recall)
+        else:
+            found = nearest_neighbours(queries, folds.rows, folds.n_rows, search, folds.n_resamples)
 
         def predict(resample: int, fold: int, rows: pa.RecordBatch) -> list[np.ndarray]:
             return [_vote_totals(rows[NEIGHBOURS], *rule, n_classes).argmax(axis=1) for rule in rules]
 
-        return Validation(folds.accuracy(found, len(candidates), predict))
+        return Validation(folds.accuracy(found.drop(ID, FEATURES), len(candidates), predict))

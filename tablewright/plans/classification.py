@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from tablewright.functions.numeric import class_at, top_class
 from tablewright.models.base import ClassifierModel, TrainingSet, as_examples, score_side_by_side
 from tablewright.models.gaussian import LinearDiscriminant, NaiveBayes, QuadraticDiscriminant
+from tablewright.models.inverted_index import InvertedIndex
 from tablewright.models.kernels import KERNELS, GaussianKernel, PolynomialKernel, kernel_values
-from tablewright.models.knn import NearestNeighbours
+from tablewright.models.knn import NearestNeighbours, NeighboursModel
 from tablewright.models.svm import SupportVectorMachine, SupportVectorModel
 from tablewright.models.tree import DecisionTree
 from tablewright.operators.encoding import LabelEncoder
 from tablewright.plans.inputs import N_FEATURES, SEED
-from tablewright.runtime import concurrently
+from tablewright.runtime import concurrently, small_frame
 from tablewright.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,9 @@ log = logging.getLogger(__name__)
 # Stored vectors with a weight at or below this are no support vectors.
 MIN_SUPPORT_WEIGHT = 0.05
 STORED_BIAS = 0.25
+EMBEDDING_LENGTH = 64
+# Recall is tuned on a sample, so this leaves a margin above the nine tenths that the searches must reach.
+RECALL = 0.94
 
 
 def lda_classify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,15 +93,50 @@ def knn_classify_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """List five near labelled neighbours of every vector and their vote, skipping barely reachable cells."""
     vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")
     examples = as_examples(vectors, "vec_id", "features", n_features=N_FEATURES)
-    model = NearestNeighbours(k=5, slack=1.0).fit(examples)
+    return _neighbours_and_vote(NearestNeighbours(k=5, slack=1.0).fit(examples), examples)
+
+
+def knn_classify_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Index and save the labelled embeddings, and list five near ones and their vote for every embedding."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    examples = as_examples(embeddings, "vec_id", "embedding", n_features=EMBEDDING_LENGTH)
+    model = NearestNeighbours(k=5, recall=RECALL).fit(examples)
+    folder = output_dir or fresh_folder(spark, "knn_classify_wide")
+    model.save(f"{folder}/model")
+    return _neighbours_and_vote(model, examples)
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find ten near others for each whose id is divisible by 100."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    examples = as_examples(embeddings, "vec_id", "embedding", n_features=EMBEDDING_LENGTH).select("id", "features")
+    queries = examples.where(F.col("id") % 100 == 0)
+    found = InvertedIndex.build(examples, k=10).tuned(queries, RECALL).search(queries, exclude_self=True)
+    return _one_row_per_neighbour(found, "n_candidates")
+
+
+def embedding_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each further probed list of the embeddings' index gains in recall and costs in candidates."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    examples = as_examples(embeddings, "vec_id", "embedding", n_features=EMBEDDING_LENGTH)
+    recalls, candidates = InvertedIndex.build(examples, k=10).recall_curve(examples)
+    points = zip(range(1, len(recalls) + 1), recalls, candidates)
+    return small_frame(spark, points, "n_probes int, recall double, mean_candidates double")
+
+
+def _neighbours_and_vote(model: NeighboursModel, examples: DataFrame) -> DataFrame:
     found = model.with_neighbours(examples.select("id", "features"), exclude_self=True)
-    listed = found.withColumn("votes", model.votes()).withColumn("prediction", top_class("votes", model.classes))
-    return listed.select("id", "prediction", F.posexplode("neighbours").alias("position", "near")).select(
+    voted = found.withColumn("votes", model.votes()).withColumn("prediction", top_class("votes", model.classes))
+    return _one_row_per_neighbour(voted, "prediction")
+
+
+def _one_row_per_neighbour(found: DataFrame, carried: str) -> DataFrame:
+    return found.select("id", carried, F.posexplode("neighbours").alias("position", "near")).select(
         F.col("id").alias("vec_id"),
         (F.col("position") + 1).alias("place"),
         F.col("near.id").alias("neighbour_id"),
         "near.distance",
-        "prediction",
+        carried,
     )
 
 

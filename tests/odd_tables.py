@@ -233,9 +233,23 @@ class _Builder:
             },
             "documents": {"doc_id": [1, 2, 3], "lang": ["en", None, "fr"], "n_chars": [5, None, 7]},
             "labels": {"doc_id": [2, 3, 4], "quality": [None, 1, None], "toxic": [None, 0, None]},
+            "embeddings": embeddings(700),
         }
 
 
+def embeddings(count):
+    """Noise in 64 dimensions, of which a third is one vector, a fifth has no label and a few are unusable."""
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(count, 64)).tolist()
+    vectors[::3] = [vectors[0]] * len(vectors[::3])
+    vectors[10:16] = [None, [], [1.0] * 63, [None, *vectors[1][1:]], [NAN] * 64, [INF, *vectors[1][1:]]]
+    return {
+        "vec_id": [10 * number * (2**33 + 1) for number in range(count)],
+        "embedding": pa.array(vectors, pa.list_(pa.float32())),
+        "label": pa.array(rng.integers(4, size=count), pa.int32(), mask=rng.random(count) < 0.2),
+    }
+
+
 def write_odd_tables(folder: Path) -> Path:
     """Write every table as a folder of three files."""
     for name, columns in _Builder().tables().items():
