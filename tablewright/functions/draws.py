@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +16,10 @@ from tablewright.functions.names import ColumnOrName, column, columns
 
 # P(X <= k) for a Poisson variable of mean 1, up to where a double can no longer tell it from 1.
 POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(17)))
+# The same shares of the signed 64-bit integers.
+POISSON_LIMITS = [int((share - 0.5) * 2**64) for share in POISSON_CDF]
+# The first, second, third and fifth prime of the XXH64 hash.
+PRIME_1, PRIME_2, PRIME_3, PRIME_5 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5
 
 
 def random_key(seed: int, *ids: ColumnOrName) -> Column:
@@ -39,9 +44,21 @@ def uniform(seed: int, *ids: ColumnOrName) -> Column:
 
 def poisson_copies(key_col: str) -> Column:
     """From a :func:`random_key`, how often a row is drawn into a resample: Poisson with mean 1."""
-    limits = [int((share - 0.5) * 2**64) for share in POISSON_CDF]
     key = column(key_col)
-    copies = F.when(key < limits[0], 0)
-    for count, limit in enumerate(limits[1:], start=1):
+    copies = F.when(key < POISSON_LIMITS[0], 0)
+    for count, limit in enumerate(POISSON_LIMITS[1:], start=1):
         copies = copies.when(key < limit, count)
-    return copies.otherwise(len(limits))
+    return copies.otherwise(len(POISSON_LIMITS))
+
+
+def copies_in_resample(keys: np.ndarray, replicate: int) -> np.ndarray:
+    """Given ``random_key(seed, *ids)``, the :func:`poisson_copies` of ``random_key(seed, *ids, replicate)``.
+
+    Spark hashes each further value with the hash so far as its seed. Taking that last step here lets a task draw
+    every resample from one copy of the rows.
+    """
+    mixed = (keys.view(np.uint64) + (PRIME_5 + 4)) ^ (replicate * PRIME_1 % 2**64)
+    mixed = (mixed << 23 | mixed >> 41) * PRIME_2 + PRIME_3
+    mixed = (mixed ^ mixed >> 33) * PRIME_2
+    mixed = (mixed ^ mixed >> 29) * PRIME_3
+    return np.searchsorted(POISSON_LIMITS, (mixed ^ mixed >> 32).view(np.int64), side="right")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+from numpy.polynomial import polynomial
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.models.regression import bootstrap_lines, finite_rows
+from tablewright.operators.array_statistics import Mergeable, bootstrap_arrays
 from tablewright.operators.bootstrap import bootstrap, correlation, exact_resamples, median
 from tablewright.operators.splitting import mark_test_rows, split_marked
 from tablewright.plans.inputs import SEED, TEST_SHARE
@@ -48,3 +52,54 @@ def bootstrap_custom_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics = {"correlation": correlation("iq", "lwage"), "median": median("lwage")}
     estimates = bootstrap(pairs, "person_id", statistics, 50, SEED, with_original=True)
     return estimates.unpivot("replicate", list(statistics), "statistic", "estimate")
+
+
+def polynomial_coefficients(x: np.ndarray, y: np.ndarray, degree: int) -> np.ndarray:
+    """The least-squares coefficients of x's powers from 0, or NaN if not unique; a function of the caller's own."""
+    return polynomial.polyfit(x, y, degree) if len(np.unique(x)) > degree else np.full(degree + 1, np.nan)
+
+
+def _factor_rows(x: np.ndarray, y: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray]:
+    """The square triangular factor of x's powers beside y, and enough different x to tell that the fit is unique."""
+    factor = np.linalg.qr(np.column_stack([polynomial.polyvander(x, degree), y]), mode="r")
+    return np.pad(factor, [(0, degree + 2 - len(factor)), (0, 0)]), np.unique(x)[: degree + 1]
+
+
+def _factor_both(a: tuple, b: tuple) -> tuple[np.ndarray, np.ndarray]:
+    return np.linalg.qr(np.vstack([a[0], b[0]]), mode="r"), np.union1d(a[1], b[1])[: len(a[0])]
+
+
+def _solve_factor(summary: tuple, degree: int) -> np.ndarray:
+    factor, different = summary
+    if len(different) <= degree:
+        return np.full(degree + 1, np.nan)
+    return np.linalg.solve(factor[:-1, :-1], factor[:-1, -1])
+
+
+POLYNOMIAL_IN_PARTS = Mergeable(_factor_rows, _factor_both, _solve_factor)
+
+
+def bootstrap_array_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap a NumPy fit of log wage as a parabola in experience; replicate 0 is the table itself."""
+    names = ["experience", "lwage"]
+    pairs = finite_rows(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), names)
+    return bootstrap_arrays(
+        pairs, "person_id", names, polynomial_coefficients, 200, SEED, {"degree": 2}, in_parts=POLYNOMIAL_IN_PARTS
+    )
+
+
+def bootstrap_distribution_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tabulate the share of log wages up to each tenth from 4 to 10, with a 95% band from 200 resamples."""
+    levels = [tenths / 10 for tenths in range(40, 101)]
+    shares_up_to = Mergeable(
+        summarise=lambda wages, levels: np.bincount(np.searchsorted(levels, wages), minlength=len(levels) + 1),
+        finish=lambda counts, levels: counts.cumsum()[:-1] / (counts.sum() or np.nan),
+    )
+    wages = finite_rows(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), ["lwage"])
+    shares = bootstrap_arrays(wages, "person_id", ["lwage"], shares_up_to, 200, SEED, {"levels": levels})
+    observed, resampled = (F.when(own, F.col("estimate")) for own in (F.col("replicate") == 0, F.col("replicate") > 0))
+    return shares.groupBy(F.get(F.lit(levels), "position").alias("lwage")).agg(
+        F.max(observed).alias("share"),
+        F.percentile(resampled, 0.025).alias("lower"),
+        F.percentile(resampled, 0.975).alias("upper"),
+    )

@@ -74,3 +74,9 @@ def examples_of(spark, features, labels=None):
     labels = [None] * len(features) if labels is None else [int(label) for label in labels]
     rows = zip(range(len(features)), np.asarray(features, float).tolist(), labels)
     return small_frame(spark, rows, "id long, features array<double>, label int")
+
+
+def resampled_arrays(resamples, *names):
+    """For each replicate in turn, the named columns with every row repeated as its ``copies`` say."""
+    rows = resamples.select("replicate", "copies", *names).toArrow().to_pandas()
+    return [[own[name].to_numpy(float).repeat(own.copies) for name in names] for _, own in rows.groupby("replicate")]
