@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ from tablewright.models.base import (
     Validation,
 )
 from tablewright.models.growth import Plan, Tree, grow_trees
-from tablewright.operators.ranking import ValueRange, value_ranges
+from tablewright.operators.value_summary import Span, feature_spans
+from tablewright.runtime import concurrently
 
 LEAF = "leaf"
 NO_FOLD = -1
@@ -75,7 +77,7 @@ class TreeModel(ClassifierModel):
 class DecisionTree(Classifier):
     """A binary tree of threshold splits that never splits a node of fewer than ``min_split`` rows.
 
-    The thresholds tried cut each feature into ``max_bins`` bins. They come from exact counts over all rows:
+    The thresholds tried cut each feature into ``max_bins`` bins. They come from one pass that counts all rows:
     a value that holds many rows gets a bin of its own, and so does every value if there are few.
     """
 
@@ -90,9 +92,10 @@ class DecisionTree(Classifier):
             raise ValueError(f"Expected a criterion in {CRITERIA}, a positive depth and at least 2 bins: {self}")
 
     def _edges(self, training: TrainingSet) -> np.ndarray:
-        values = training.rows.select(F.posexplode(FEATURES).alias("feature", "value"))
-        ranges = value_ranges(values, "value", 1 / self.max_bins, by=["feature"])
-        return np.array([_thresholds(ranges[(feature,)], self.max_bins) for feature in range(training.n_features)])
+        """The thresholds of every feature. The classes, which growing needs next, are counted meanwhile."""
+        summarise = partial(feature_spans, training.rows, FEATURES, training.n_features, 1 / self.max_bins)
+        spans, _ = concurrently(training.rows.sparkSession, summarise, lambda: training.class_counts)
+        return np.array([_thresholds(own, self.max_bins) for own in spans])
 
     def train(self, training: TrainingSet) -> TreeModel:
         plan = Plan(0, NO_FOLD, self.criterion, self.max_depth, self.min_split)
@@ -127,7 +130,7 @@ class DecisionTree(Classifier):
         return Validation(folds.accuracy(folds.rows.drop(LABEL), len(candidates), predict), refitted)
 
 
-def _thresholds(ranges: list[ValueRange], n_bins: int) -> np.ndarray:
+def _thresholds(ranges: list[Span], n_bins: int) -> np.ndarray:
     """Halve the fullest bin that can be cut between two ranges until there are ``n_bins``, or none can."""
     low, high = np.array([(run.low, run.high) for run in ranges]).T
     rows_before, cuts = np.cumsum([0, *(run.count for run in ranges)]), np.array([0, len(ranges)])

@@ -157,25 +157,6 @@ def exact_quantiles(
     return {group: [interpolate(group, *at) for at in positions(size)] for group, size in found.sizes.items()}
 
 
-def value_ranges(
-    df: DataFrame, value: ColumnOrName, max_share: float, by: Sequence[str] = ()
-) -> dict[Group, list[ValueRange]]:
-    """Per group, all finite values in ascending ranges that hold one value or at most ``max_share`` of the rows."""
-
-    def listed(cells: dict[str, np.ndarray], below: int) -> list[ValueRange]:
-        fields = cells | {"below": below + np.cumsum(cells["count"]) - cells["count"]}
-        return [ValueRange(*cell) for cell in zip(*(fields[name].tolist() for name in ValueRange._fields))]
-
-    values, keys = _banded(df, value, by)
-    found = {group: listed(cells, 0) for group, cells in _histogram(values, keys).items()}
-    most = {group: max_share * sum(run.count for run in runs) for group, runs in found.items()}
-    while wide := [(g, run) for g, runs in found.items() for run in runs if run.count > most[g] and run.low < run.high]:
-        cells = _narrow(values, keys, wide, math.ceil(4 / max_share))
-        finer = {item: listed(cells[(number,)], item[1].below) for number, item in enumerate(wide)}
-        found = {g: [part for run in runs for part in finer.get((g, run), [run])] for g, runs in found.items()}
-    return found
-
-
 def _histogram(values: DataFrame, keys: list[str], *slot: Column) -> dict[Group, dict[str, np.ndarray]]:
     """Per group, the band, count, least and greatest value of every occupied cell, in ascending order."""
     cells = values.groupBy(*keys, "band", *slot).agg(
