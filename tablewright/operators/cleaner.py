@@ -26,7 +26,7 @@ class CleaningRules(Fitted):
     """Fixed columns, levels and as-of date, so that every table, batch and stream gets the same features.
 
     ``transform`` drops duplicate and sparse rows and returns the id, the features and ``label``. On a
-    stream, duplicates stay, since finding them would take unbounded state.
+    stream it keeps no state, so duplicates stay; ``streaming.distinct.append_cleaned`` drops them there too.
     """
 
     id_col: str

@@ -62,7 +62,8 @@ def drain_staging_table(spark: SparkSession, data_dir: str, output_dir: str | No
     staging = tables.create_staging_table(spark, folder, tables.POST_TABLE_COLUMNS)
     load = Journal(spark, f"{folder}/load")
     if not load.n_batches:
-        load.append({tables.parquet_location(spark, staging): spark.read.parquet(f"{data_dir}/post_archive.parquet")})
+        location = tables.ParquetTable.named(spark, staging).location
+        load.append({location: spark.read.parquet(f"{data_dir}/post_archive.parquet")})
 
     drained = tables.drain_table(spark, staging, f"{folder}/drained")
     return drained.rows.withColumn("rows_left", F.lit(drained.rows_left).cast("long"))

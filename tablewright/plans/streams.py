@@ -16,8 +16,10 @@ from tablewright.plans.counting import HASHTAG, LINK
 from tablewright.plans.inputs import N_FEATURES, SCORE_CLASSES, listing_cleaner
 from tablewright.sources.tables import POST_TABLE_COLUMNS, Journal, create_table, stream_parquet
 from tablewright.sources.workspace import fresh_folder
-from tablewright.streaming.capture import capture_posts, capture_temporarily, mark_kept, outcome_counts
+from tablewright.streaming.capture import capture_by_day, capture_posts, capture_temporarily, mark_kept, outcome_counts
+from tablewright.streaming.distinct import Horizon, append_cleaned, append_distinct
 from tablewright.streaming.posts import PAYLOAD, REASON, SEQ, FieldMapping, parse_posts, route_to_phrases
+from tablewright.streaming.replay import stream_in_order
 from tablewright.streaming.sinks import Destination, append_stream, finish, keep_counts_current
 
 TRACKED_PHRASES = ["solar", "rent hike"]
@@ -29,8 +31,15 @@ def capture_to_table(spark: SparkSession, data_dir: str, output_dir: str | None
     return capture_posts(stream_parquet(spark, data_dir, "post_feed"), to, TRACKED_PHRASES).wait()
 
 
+def capture_text_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Capture all posts among the feed's bare strings into a lasting table with a partition per day."""
+    to = Destination.named_after(spark, "capture_text_feed", output_dir)
+    stored = capture_by_day(stream_parquet(spark, data_dir, "post_feed", only=[PAYLOAD]), to).wait()
+    return stored.select("post_day", "posted_at", "username", "tweet")
+
+
 def capture_temporary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Hand back the feed's first hundred posts about solar power, through a table that is left empty."""
+    """Stream the feed in order up to its hundredth post on solar power, and hand those back from a purged table."""
     folder = output_dir or fresh_folder(spark, "capture_temporary")
     feed = spark.read.parquet(f"{data_dir}/post_feed.parquet")
     return capture_temporarily(feed, ["solar"], limit=100, folder=folder)
@@ -47,7 +56,8 @@ def capture_repeated(spark: SparkSession, data_dir: str, output_dir: str | None
     feed = spark.read.parquet(f"{data_dir}/post_feed.parquet")
     capture_posts(feed, to, ["solar"], limit=100, number=1).wait()
     capture_posts(feed, to, ["solar"], limit=100, number=2).wait()
-    return capture_posts(feed, to, ["rent hike"], number=3).wait()
+    # Without a quota the order cannot change the rows, so the rest of the feed is streamed as it lies, unsorted.
+    return capture_posts(stream_parquet(spark, data_dir, "post_feed"), to, ["rent hike"], number=3).wait()
 
 
 def capture_custom_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,20 +106,46 @@ def stream_regex_counts(spark: SparkSession, data_dir: str, output_dir: str | No
     return finish(spark, keep_counts_current(counts, to, ["username"]), to)
 
 
+def stream_drop_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the arriving listings without empty rows and copies, however long after its original a copy comes."""
+    to = Destination.named_after(spark, "stream_drop_duplicates", output_dir)
+    listings = stream_in_order(spark.read.parquet(f"{data_dir}/listings.parquet"), "row_id", f"{to.folder}/arrivals")
+    return finish(spark, append_distinct(listings, "row_id", to), to)
+
+
+def stream_drop_redeliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the feed's records without payloads that come again within a week, remembering no more than that."""
+    to = Destination.named_after(spark, "stream_drop_redeliveries", output_dir)
+    feed = stream_in_order(spark.read.parquet(f"{data_dir}/post_feed.parquet"), SEQ, f"{to.folder}/arrivals")
+    return finish(spark, append_distinct(feed, SEQ, to, [PAYLOAD], Horizon("received_at", "7 days")), to)
+
+
+def _saved_cleaning_rules(spark: SparkSession, data_dir: str, folder: str) -> CleaningRules:
+    """Only the first run fits, so a restart cannot change the rules."""
+    if not CleaningRules.is_saved(spark, folder):
+        cleaner = listing_cleaner(one_hot=["deal"], normalize_levels=True, drop_first_level=False)
+        cleaner.fit(spark.read.parquet(f"{data_dir}/listings.parquet")).save(folder)
+    return CleaningRules.load(folder)
+
+
 def stream_clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the cleaning rules on the stored listings, and apply them unchanged to the stream of new ones."""
     to = Destination.named_after(spark, "stream_clean_listings", output_dir)
-    # Only the first run fits, so a restart cannot change the rules.
-    if not CleaningRules.is_saved(spark, f"{to.folder}/model"):
-        cleaner = listing_cleaner(one_hot=["deal"], normalize_levels=True, drop_first_level=False)
-        cleaner.fit(spark.read.parquet(f"{data_dir}/listings.parquet")).save(f"{to.folder}/model")
-    rules = CleaningRules.load(f"{to.folder}/model")
-
+    rules = _saved_cleaning_rules(spark, data_dir, f"{to.folder}/model")
     cleaned = rules.transform(stream_parquet(spark, data_dir, "new_listings"))
     stored = finish(spark, append_stream(cleaned, to, "row_id"), to)
     return in_fixed_columns(stored, rules).drop("seller_id", "price_change", "visits", "updated")
 
 
+def stream_clean_distinct_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the stream of new listings into a feature table that also stays free of their duplicates."""
+    to = Destination.named_after(spark, "stream_clean_distinct_listings", output_dir)
+    rules = _saved_cleaning_rules(spark, data_dir, f"{to.folder}/model")
+    new = stream_in_order(spark.read.parquet(f"{data_dir}/new_listings.parquet"), "row_id", f"{to.folder}/arrivals")
+    stored = finish(spark, append_cleaned(new, rules, to), to)
+    return in_fixed_columns(stored, rules).drop("seller_id", "price_change", "visits", "updated")
+
+
 def stream_classify_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score a stream of vectors with a saved linear discriminant, abstaining where it is unsure."""
     to = Destination.named_after(spark, "stream_classify_vectors", output_dir)

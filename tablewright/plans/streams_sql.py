@@ -15,6 +15,8 @@ _TRACKED = f"({holds_words('solar')} OR {holds_words('rent', 'hike')})"
 
 CAPTURE_TO_TABLE = f"SELECT seq, posted_at, username, tweet FROM {_POSTS} WHERE {_TRACKED}"
 
+CAPTURE_TEXT_FEED = f"SELECT posted_at::DATE AS post_day, posted_at, username, tweet FROM {_POSTS}"
+
 CAPTURE_TEMPORARY = f"""
     SELECT seq, posted_at, username, tweet FROM {_POSTS} WHERE {holds_words("solar")} ORDER BY seq LIMIT 100"""
 
@@ -66,6 +68,18 @@ STREAM_CLEAN_LISTINGS = f"""
     FROM {without_nan("new_listings")}
     WHERE row_id NOT IN (SELECT row_id FROM {without_nan("new_listings")} WHERE COLUMNS(* EXCLUDE row_id) IS NULL)"""
 
+
+def _first_copies(table: str) -> str:
+    return f"(SELECT min(row_id) AS row_id, * EXCLUDE row_id FROM {without_nan(table)} GROUP BY ALL)"
+
+
+STREAM_DROP_DUPLICATES = f"""
+    WITH firsts AS {_first_copies("listings")}
+    FROM firsts EXCEPT FROM firsts WHERE COLUMNS(* EXCLUDE row_id) IS NULL"""
+
+STREAM_CLEAN_DISTINCT_LISTINGS = f"""
+    FROM ({STREAM_CLEAN_LISTINGS}) WHERE row_id IN (SELECT row_id FROM {_first_copies("new_listings")})"""
+
 STREAM_CONFUSION_COUNTS = f"""
     SELECT model, CASE WHEN top > 0.5 THEN said ELSE 'unclassified' END AS predicted, label AS actual,
            count(*) AS n_rows

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import re
+import time
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tablewright.runtime import concurrently
+
+# Spark names a data file after its task and its number within that task.
+PART_NAME = re.compile(r"part-(\d+)-.+[-.]c(\d+)\..+")
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,14 +38,58 @@ def make_folder(spark: SparkSession, path: str) -> bool:
     return not file_system.exists(location) and file_system.mkdirs(location)
 
 
-def move_parts(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files of a finished write into another folder. Repeating this moves those that are left."""
-    file_system, folder = _resolve(spark, target)
-    file_system.mkdirs(folder)
-    for status in file_system.listStatus(_resolve(spark, source)[1]):
-        name = (path := status.getPath()).getName()
-        if name.startswith("part-") and not file_system.rename(path, folder.suffix(f"/{name}")):
-            raise OSError(f"Could not move {name} from {source} to {target}")
+def without_patterns(path: str) -> str:
+    """The path in a form that Spark's readers take literally, whatever brackets or stars it holds."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and folders."""
+    file_system, location = _resolve(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    file_system, location = _resolve(spark, source)
+    if not file_system.rename(location, spark._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def move_parts(spark: SparkSession, source: str, target: str) -> list[str]:
+    """Move the data files of a finished write into another folder, each to its partition, several at a time.
+
+    Repeating this moves those that are left. Either way it returns the folders that the write adds to.
+    """
+    moves, filled, unlisted = [], [], [""]
+    while unlisted:
+        inner = unlisted.pop()
+        names = names_in(spark, source + inner)
+        make_folder(spark, target + inner)
+        if partitions := [f"{inner}/{name}" for name in names if "=" in name]:
+            unlisted += partitions
+        else:
+            filled.append(target + inner)
+            moves += [f"{inner}/{name}" for name in names if name.startswith("part-")]
+    concurrently(spark, *[partial(rename, spark, source + path, target + path) for path in moves])
+    return filled
+
+
+def date_in_order(spark: SparkSession, folder: str, after: str | None = None) -> None:
+    """Give the data files of a sorted write rising modification times, later than those in the folder ``after``."""
+    file_system, location = _resolve(spark, folder)
+
+    def times(path: str) -> dict[str, int]:
+        listed = file_system.listStatus(_resolve(spark, path)[1])
+        return {status.getPath().getName(): status.getModificationTime() for status in listed}
+
+    parts = sorted(filter(None, map(PART_NAME.fullmatch, times(folder))), key=lambda part: (int(part[1]), int(part[2])))
+    latest = max([time.time_ns() // 1_000_000, *(times(after).values() if after else ())])
+    wanted = {part[0]: moment for moment, part in enumerate(parts, start=latest + 1)}
+    for name, moment in wanted.items():
+        file_system.setTimes(location.suffix(f"/{name}"), moment, -1)
+    if not wanted.items() <= times(folder).items():
+        raise OSError(f"The file system of {folder} cannot set modification times to the millisecond")
 
 
 class OwnFolder:

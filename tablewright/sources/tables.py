@@ -7,12 +7,13 @@ import json
 import logging
 import re
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
@@ -27,6 +28,8 @@ WIDTH = "max_length"
 # Where Spark notes the CHAR or VARCHAR type of a column that was declared in SQL.
 SQL_DECLARATION = "__CHAR_VARCHAR_TYPE_STRING"
 POST_TABLE_COLUMNS = "posted_at TIMESTAMP_NTZ, username VARCHAR(20), tweet VARCHAR(280)"
+# What stands for null in the name of a partition's folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 BATCH_BYTES_PER_TASK = 1 << 30
 
@@ -46,7 +49,11 @@ def declared_schema(declaration: str | StructType) -> StructType:
 
 
 def create_table(
-    spark: SparkSession, name: str, declaration: str | StructType = POST_TABLE_COLUMNS, location: str | None = None
+    spark: SparkSession,
+    name: str,
+    declaration: str | StructType = POST_TABLE_COLUMNS,
+    location: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> bool:
     """Create a Parquet table unless one of that name exists. Rows already at ``location`` become its rows.
 
@@ -55,22 +62,61 @@ def create_table(
     if spark.catalog.tableExists(name):
         return True
     existed = bool(location) and not files.make_folder(spark, location)
-    path = location and files.absolute(spark, location)
-    spark.catalog.createTable(name, path, source="parquet", schema=declared_schema(declaration))
+    path, schema = location and files.absolute(spark, location), declared_schema(declaration)
+    if not partition_by:
+        spark.catalog.createTable(name, path, source="parquet", schema=schema)
+        return existed
+
+    # Only SQL can declare partitions without writing to the location, and it knows a width only as a VARCHAR.
+    kinds = [f"varchar({width})" if (width := _declared_width(f)) else f.dataType.simpleString() for f in schema]
+    fields = ", ".join(f"{quote(field)} {kind}" for field, kind in zip(schema.names, kinds))
+    partitions, place = ", ".join(map(quote, partition_by)), f"LOCATION {path_literal(path)}" if path else ""
+    spark.sql(f"CREATE TABLE {name} ({fields}) USING parquet PARTITIONED BY ({partitions}) {place}")
+    if existed:
+        spark.catalog.recoverPartitions(name)
     return existed
 
 
-def _details(spark: SparkSession, name: str) -> dict[str, str]:
-    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
-    return {row.col_name: row.data_type for row in described}
+def _details(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
 
 
-def parquet_location(spark: SparkSession, name: str) -> str:
-    """The folder of a table that takes new rows as new Parquet files in it."""
-    details = _details(spark, name)
-    if details.get("Provider", "").lower() != "parquet" or details.keys() & {"# Partition Information", "Num Buckets"}:
-        raise ValueError(f"{name} is not a plain Parquet table")
-    return details["Location"]
+@dataclass(frozen=True)
+class ParquetTable:
+    """A catalog table that takes new rows as new Parquet files, with any partitions in their usual folders."""
+
+    spark: SparkSession
+    name: str
+    location: str
+    partition_by: list[str]
+
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> ParquetTable:
+        """Look the table up, and refuse one that has another format or buckets."""
+        details = _details(spark, name)
+        if details.get("provider", "").lower() != "parquet" or "num_buckets" in details:
+            raise ValueError(f"{name} is not a Parquet table without buckets")
+        return cls(spark, name, files.absolute(spark, details["location"]), details.get("partition_columns", []))
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer in the table's layout. A small partition gets one file, and a large one is split over tasks."""
+        if not self.partition_by:
+            return rows.write
+        return rows.hint("rebalance", *columns(self.partition_by)).write.partitionBy(self.partition_by)
+
+    def refresh(self, folders: Iterable[str]) -> None:
+        """Let readers see the new files in those of the folders that are this table's, adding partitions as needed."""
+
+        def clause(folder_name: str) -> str:
+            name, value = map(unquote, folder_name.split("="))
+            return f"{quote(name)} = {'NULL' if value == NULL_PARTITION else path_literal(value)}"
+
+        inside = f"{self.location}/"
+        partitions = [folder.removeprefix(inside).split("/") for folder in folders if folder.startswith(inside)]
+        if partitions:
+            listed = " ".join(f"PARTITION ({', '.join(map(clause, partition))})" for partition in partitions)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {listed}")
+        self.spark.catalog.refreshTable(self.name)
 
 
 def path_literal(path: str) -> str:
@@ -86,7 +132,7 @@ def create_staging_table(spark: SparkSession, job_folder: str, declaration: str
     name = unique_name("staging")
     spark.catalog.createTable(name, source="parquet", schema=declared_schema(declaration))
     job = hashlib.sha256(files.absolute(spark, job_folder).encode()).hexdigest()[:32]
-    location = f"{parquet_location(spark, name).rsplit('/', 1)[0]}/staging_of_{job}"
+    location = f"{ParquetTable.named(spark, name).location.rsplit('/', 1)[0]}/staging_of_{job}"
     files.make_folder(spark, location)
     spark.sql(f"ALTER TABLE {name} SET LOCATION {path_literal(location)}")
     return name
@@ -155,7 +201,7 @@ def drain_table(spark: SparkSession, name: str, folder: str | None = None) -> Dr
     not secured yet, and returns all rows. Only a managed table is drained; the files of an external one belong to
     whoever named its path. Nothing else may write to the table meanwhile.
     """
-    if _details(spark, name)["Type"] != "MANAGED":
+    if _details(spark, name)["type"] != "MANAGED":
         raise ValueError(f"{name} is not a managed table; stage rows in one from create_staging_table")
     folder = folder or fresh_folder(spark, "drained")
     journal, snapshot = Journal(spark, f"{folder}/journal"), f"{folder}/rows"
@@ -179,20 +225,21 @@ def drain_table(spark: SparkSession, name: str, folder: str | None = None) -> Dr
     return Drained(secured.drop("_file"), rows_left)
 
 
-def stream_parquet(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, only: Sequence[str] = ()
+) -> DataFrame:
     """One table of the data folder as a stream, oldest file first; files added later arrive as new batches.
 
-    A backlog is cut into batches sized for the cluster, or of ``files_per_batch``.
+    A backlog is cut into batches sized for the cluster, or of ``files_per_batch``. ``only`` picks columns.
     """
-    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    stored = spark.read.parquet(f"{data_dir}/{name}.parquet").select(columns(only) or "*")
     reader = spark.readStream.schema(stored.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(spark))
     # The file source refuses the path of a single file, but accepts a glob that matches only that file.
-    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
-    stream = reader.parquet(f"{folder}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{files.without_patterns(str(data_dir))}/{{{name}.parquet}}")
     return stream.repartition(core_count(spark)) if leaves_cores_idle(stored) else stream
 
 
@@ -211,13 +258,15 @@ class Journal:
             beyond = 2 * beyond + 1
         self.n_batches = bisect_left(range(beyond), True, key=lambda n: not files.exists(spark, self._entry(n)))
         self.last_note: dict = {}
+        self.last_folders: list[str] = []
         if self.n_batches:
             self._publish(json.loads(files.read_text(spark, self._entry(self.n_batches - 1))))
 
-    def append(self, rows_by_folder: Mapping[str, DataFrame], note: dict | None = None) -> None:
+    def append(self, rows_by_folder: Mapping[str, DataFrame | DataFrameWriter], note: dict | None = None) -> None:
         """Store one batch in the tables at these folders, together with a note that JSON can hold."""
         staged = {f"{self.folder}/{unique_name('staged')}": folder for folder in rows_by_folder}
-        concurrently(self.spark, *[partial(rows_by_folder[to].write.parquet, path) for path, to in staged.items()])
+        writers = [rows.write if isinstance(rows, DataFrame) else rows for rows in rows_by_folder.values()]
+        concurrently(self.spark, *[partial(writer.parquet, path) for writer, path in zip(writers, staged)])
         entry = {
             "moves": {path: files.absolute(self.spark, to) for path, to in staged.items()},
             "note": note or {},
@@ -230,6 +279,5 @@ class Journal:
         return f"{self.folder}/{number}.json"
 
     def _publish(self, entry: dict) -> None:
-        for staging, folder in entry["moves"].items():
-            files.move_parts(self.spark, staging, folder)
+        self.last_folders = [own for move in entry["moves"].items() for own in files.move_parts(self.spark, *move)]
         self.last_note = entry["note"]

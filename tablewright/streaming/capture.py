@@ -1,4 +1,8 @@
-"""Capturing the posts of a feed that match tracked phrases into a table."""
+"""Capturing the posts of a feed that match tracked phrases into a table.
+
+A streaming query delivers the batches. Each is staged, recorded in a journal under its number together with the
+remaining quota, and only then moved into the tables. So records need no key to be stored exactly once.
+"""
 
 from __future__ import annotations
 
@@ -8,37 +12,38 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from threading import Event
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.names import column, columns
+from tablewright.functions.names import as_names, column, columns
 from tablewright.operators.ranking import order_statistics
-from tablewright.runtime import cached, spread, task_count
-from tablewright.sources import tables
-from tablewright.sources.tables import Journal
-from tablewright.sources.workspace import fresh_folder, shared_folder
+from tablewright.runtime import cached
+from tablewright.sources import files, tables
+from tablewright.sources.tables import Journal, ParquetTable
+from tablewright.sources.workspace import checkpoint, fresh_folder
 from tablewright.streaming.posts import (
     PAYLOAD,
     POST_COLUMNS,
+    POST_DAY,
     REASON,
     SEQ,
     FieldMapping,
+    as_feed,
     matches_any,
     parse_posts,
     project_fields,
 )
+from tablewright.streaming.replay import Replay
 from tablewright.streaming.sinks import Destination, finish
 
 log = logging.getLogger(__name__)
 
 KEPT = "_kept"
 PROGRESS_STEPS = 5
-# A stored feed is read in ranges of seq that start this narrow and grow until they hold a full batch.
-FIRST_RANGE = 4096
-RANGE_GROWTH = 8
-BATCH_RECORDS_PER_TASK = 1_000_000
-MAX_SEQ = (1 << 63) - 1
+# Under a quota, a stored feed is released to the stream in growing numbers of records, so most of it never moves.
+FIRST_RELEASE = 4096
+RELEASE_GROWTH = 8
 
 
 def mark_kept(records: DataFrame, phrases: Sequence[str] | None, text_col: str = "tweet") -> DataFrame:
@@ -56,14 +61,33 @@ def outcome_counts() -> list[Column]:
     ]
 
 
-def _captured_schema(feed: DataFrame, mapping: FieldMapping | None) -> StructType:
+def _captured_schema(feed: DataFrame, mapping: FieldMapping | None, wanted: Sequence[str] = ()) -> StructType:
+    """The columns that a capture can fill. ``post_day`` is among them only if it is ``wanted``."""
     declared = mapping.columns if mapping else "{} timestamp_ntz, {} string, {} string".format(*POST_COLUMNS)
-    return StructType([feed.schema[SEQ], *tables.declared_schema(declared)])
+    schema = StructType([*feed.drop(PAYLOAD).schema, *tables.declared_schema(declared)])
+    adds_day = POST_DAY in wanted and POST_DAY not in schema.names and "posted_at" in schema.names
+    return schema.add(POST_DAY, "date") if adds_day else schema
+
+
+@dataclass(frozen=True)
+class Request:
+    """What a capture is to store, and how; see :func:`capture_posts`."""
+
+    phrases: Sequence[str] | None
+    limit: int | None
+    mapping: FieldMapping | None
+    set_aside: bool
+    partition_by: Sequence[str]
+    batch_records: int | None
 
 
 @dataclass(frozen=True)
 class Progress:
-    """A destination's capture ``number``: it began ``after`` one record, has read up to ``position`` and ``added``."""
+    """A destination's capture ``number``: it began ``after`` one record, has read up to ``position`` and ``added``.
+
+    A feed without ``seq`` has no positions. There a capture goes on with the ``stream`` of an earlier one, after
+    the batch ``batch_no``, and first takes the records that the capture ``left_by`` received beyond its quota.
+    """
 
     number: int = 0
     settings: str = ""
@@ -72,62 +96,66 @@ class Progress:
     added: int = 0
     batch_no: int = -1
     ended: bool = True
+    stream: int | None = None
+    left_by: int | None = None
 
 
 class Capture:
     """A capture that :func:`capture_posts` has set up. Malformed records go to :attr:`rejected_table`."""
 
-    def __init__(
-        self,
-        feed: DataFrame,
-        to: Destination,
-        phrases: Sequence[str] | None,
-        limit: int | None,
-        mapping: FieldMapping | None,
-        number: int | None,
-        rewind: bool,
-        set_aside: bool,
-    ) -> None:
+    def __init__(self, feed: DataFrame, to: Destination, request: Request, number: int | None, rewind: bool) -> None:
         spark = self.spark = feed.sparkSession
-        self.feed, self.to, self.phrases, self.limit, self.mapping = feed, to, phrases, limit, mapping
-        offered = _captured_schema(feed, mapping)
-        tables.create_table(spark, to.table, offered, f"{to.folder}/rows")
-        self.schema, self.location = spark.table(to.table).schema, tables.parquet_location(spark, to.table)
-        stored, wanted = ({field.name: field.dataType for field in schema} for schema in (self.schema, offered))
-        if {SEQ: wanted[SEQ]} | stored != wanted:
-            raise ValueError(f"{to.table} has {self.schema.toDDL()}, but the stream has {offered.toDDL()}")
-        self.rejected_table = f"{to.table}_rejected" if set_aside else None
-        if set_aside:
-            rejected = StructType([feed.schema[SEQ]]).add(REASON, "string").add(PAYLOAD, "string")
-            tables.create_table(spark, self.rejected_table, rejected, f"{to.folder}/rejected")
-            self.rejected_location = tables.parquet_location(spark, self.rejected_table)
-
+        self.feed, self.to, self.request, self.numbered = feed, to, request, SEQ in feed.columns
         self.journal, self.is_full = Journal(spark, f"{to.folder}/journal"), Event()
+        self.rejected_table = f"{to.table}_rejected" if request.set_aside else None
+        self._create_tables()
+        self.schema = spark.table(to.table).schema
+        self.targets = {name: ParquetTable.named(spark, name) for name in (to.table, self.rejected_table) if name}
+        self._show_last_batch()
+
         self.progress = self._resume_or_begin(Progress(**self.journal.last_note), number, rewind)
+        folder = f"{to.folder}/capture-{self.progress.stream or self.progress.number}"
+        self.own = Destination(to.table, folder, to.interval if feed.isStreaming else None)
         self.query = None
+        if self.progress.left_by not in (None, self.progress.number):
+            self._take_left_records()
         if feed.isStreaming and not self.progress.ended:
-            unread = feed if self.progress.after is None else feed.where(F.col(SEQ) > self.progress.after)
-            own = replace(to, folder=f"{to.folder}/capture-{self.progress.number}")
-            self.query = own.start(unread.select(SEQ, PAYLOAD), self._store)
+            self.query = self.own.start(self._unread(), self._receive)
 
     def wait(self) -> DataFrame:
-        """Go on until the feed is exhausted or the limit is reached, stop any stream and return the table."""
+        """Go on until the feed is exhausted or the limit is reached, stop the stream and return the table."""
         if self.query:
             finish(self.spark, self.query, self.to, self.is_full)
         elif not self.progress.ended:
-            self._read_in_ranges()
+            self._replay()
         # An endless stream that was stopped short of its limit has only been interrupted.
-        if not self.progress.ended and not (self.query and self.to.interval):
+        if not self.progress.ended and not self.own.interval:
             self._record({}, ended=True)
         log.info("Capture %d added %d rows to %s", self.progress.number, self.progress.added, self.to.table)
         return tables.read_table(self.spark, self.to.table)
 
+    def _create_tables(self) -> None:
+        spark, to, mapping, partition_by = self.spark, self.to, self.request.mapping, self.request.partition_by
+        declared = _captured_schema(self.feed, mapping, partition_by)
+        if unknown := set(partition_by) - set(declared.names):
+            raise ValueError(f"Cannot partition by {sorted(unknown)}; the captured columns are {declared.names}")
+        tables.create_table(spark, to.table, declared, f"{to.folder}/rows", partition_by)
+        existing = spark.table(to.table).schema
+        offered = _captured_schema(self.feed, mapping, [*existing.names, *partition_by])
+        stored, wanted = ({field.name: field.dataType for field in schema} for schema in (existing, offered))
+        if not (stored.items() <= wanted.items() and wanted.keys() - stored.keys() <= {SEQ}):
+            raise ValueError(f"{to.table} has {existing.toDDL()}, but the stream has {offered.toDDL()}")
+        if self.rejected_table:
+            rejected = StructType(list(self.feed.drop(PAYLOAD).schema)).add(REASON, "string").add(PAYLOAD, "string")
+            tables.create_table(spark, self.rejected_table, rejected, f"{to.folder}/rejected")
+
     def _resume_or_begin(self, last: Progress, number: int | None, rewind: bool) -> Progress:
-        fields = self.mapping and [list(self.mapping.fields), self.mapping.columns, list(self.mapping.required)]
-        kind = "live" if self.feed.isStreaming else "stored"
-        settings = f"{kind} feed, phrases {self.phrases and sorted(self.phrases)}, limit {self.limit}, fields {fields}"
+        phrases, limit, mapping = self.request.phrases, self.request.limit, self.request.mapping
+        fields = mapping and [list(mapping.fields), mapping.columns, list(mapping.required)]
+        kind = "bare" if not self.numbered else "live" if self.feed.isStreaming else "stored"
+        settings = f"{kind} feed, phrases {phrases and sorted(phrases)}, limit {limit}, fields {fields}"
         if number is None:
-            continues = last.settings == settings and (not last.ended or (self.limit is None and not rewind))
+            continues = last.settings == settings and (not last.ended or (limit is None and not rewind))
             number = last.number if continues else last.number + 1
         if number < last.number:
             log.info("Capture %d into %s was completed earlier", number, self.to.table)
@@ -135,85 +163,102 @@ class Capture:
         if number == last.number:
             if settings != last.settings:
                 raise ValueError(f"Capture {number} began with {last.settings}, and cannot resume with {settings}")
-            return replace(last, ended=last.ended and self.limit is not None)
-
-        after = None if rewind else last.position
+            return replace(last, ended=last.ended and limit is not None)
+
+        begun = Progress(number, settings, ended=limit == 0)
+        if rewind or not last.number:
+            return begun
+        if last.settings.startswith("bare") == self.numbered:
+            raise ValueError(f"A {kind} feed cannot continue after a {last.settings}; pass rewind=True")
+        if not self.numbered:
+            return replace(begun, stream=last.stream or last.number, batch_no=last.batch_no, left_by=last.left_by)
+        after = last.position
         if after is not None and settings != last.settings:
             log.warning("Capture %d has new settings, %s, for the records after %d only", number, settings, after)
-        return Progress(number, settings, after, after, ended=self.limit == 0)
-
-    def _read_in_ranges(self) -> None:
-        """Take a stored feed in order of seq, whatever the order of its files. Each range is pushed into the scan."""
-        position = self.progress.position
-        unread = self.feed if position is None else self.feed.where(F.col(SEQ) > position)
-        start, last = unread.agg(F.min(SEQ), F.max(SEQ)).first()
-        full_batch = BATCH_RECORDS_PER_TASK * task_count(self.spark)
-        width = full_batch if self.limit is None else FIRST_RANGE
-        while start is not None and start <= last and not self.progress.ended:
-            records = self.feed.where(F.col(SEQ).between(start, min(start + width - 1, MAX_SEQ)))
-            n_seen = self._store(spread(records.select(SEQ, PAYLOAD), width / FIRST_RANGE), self.progress.batch_no + 1)
-            start, width = start + width, math.ceil(width * min(RANGE_GROWTH, full_batch / max(n_seen, 1)))
+        return replace(begun, after=after, position=after)
+
+    def _unread(self) -> DataFrame:
+        return self.feed if self.progress.after is None else self.feed.where(F.col(SEQ) > self.progress.after)
+
+    def _replay(self) -> None:
+        """Stream a stored feed in order of seq, and release more of it whenever the stream has caught up."""
+        replay = Replay(self._unread(), SEQ, f"{self.own.folder}/feed", self.request.batch_records)
+        n_records, is_resumed = self.request.limit and FIRST_RELEASE, replay.position is not None
+        while not self.progress.ended and (is_resumed or replay.release(n_records)):
+            finish(self.spark, self.own.start(replay.stream(), self._receive), self.to, self.is_full)
+            n_records, is_resumed = n_records and n_records * RELEASE_GROWTH, False
+
+    def _take_left_records(self) -> None:
+        files.make_folder(self.spark, folder := f"{self.to.folder}/left-by-{self.progress.left_by}")
+        self._store(self.spark.read.schema(self.feed.schema).parquet(folder), left_by=None)
+
+    def _receive(self, records: DataFrame, batch_no: int) -> None:
+        """Store a batch, unless it is a repeat or lies beyond the quota, where the next capture will find it by seq."""
+        if batch_no > self.progress.batch_no and not (self.progress.ended and self.numbered):
+            self._store(records, batch_no=batch_no)
 
     def _classify(self, records: DataFrame) -> DataFrame:
         """Parse each record once. Only kept posts retain their fields, and only rejected records their payload."""
-        if self.mapping:
-            parsed = project_fields(records, self.mapping, None if self.phrases is None else "_text")
-            marked = mark_kept(parsed, self.phrases, "_text")
+        phrases, mapping = self.request.phrases, self.request.mapping
+        if mapping:
+            marked = mark_kept(project_fields(records, mapping, None if phrases is None else "_text"), phrases, "_text")
         else:
-            marked = mark_kept(parse_posts(records), self.phrases)
+            marked = mark_kept(parse_posts(records), phrases)
+        if POST_DAY in self.schema.names and POST_DAY not in marked.columns:
+            marked = marked.withColumn(POST_DAY, F.col("posted_at").cast("date"))
         too_wide = F.col(KEPT) & tables.exceeds_widths(self.schema)
         reason = F.when(too_wide, "too_wide").otherwise(F.col(REASON))
         return marked.select(
-            SEQ,
+            *records.drop(PAYLOAD).columns,
             *[F.when(F.col(KEPT), column(name)).alias(name) for name in self.schema.names if name != SEQ],
             (F.col(KEPT) & ~too_wide).alias(KEPT),
             reason.alias(REASON),
             F.when(reason.isNotNull(), F.col(PAYLOAD)).alias(PAYLOAD),
         )
 
-    def _store(self, records: DataFrame, batch_no: int) -> int:
-        """Store a batch up to the record that fills the quota, unless it is a repeat. Returns the batch's size."""
-        before = self.progress
-        if before.ended or batch_no <= before.batch_no:
-            return 0
+    def _store(self, records: DataFrame, **changes: int | bool | None) -> None:
+        """Store the records up to the one that fills the quota, and record that together with these changes."""
+        before, limit = self.progress, self.request.limit
+        left_folder = f"{self.to.folder}/left-by-{before.number}"
+        if before.ended:
+            self._record({left_folder: records}, **changes | {"left_by": before.number})
+            return
+        if limit is not None and not self.numbered:
+            records = checkpoint(records.withColumn(SEQ, F.monotonically_increasing_id()))
+
         with cached(self._classify(records)) as batch:
-            counts = batch.agg(*outcome_counts(), F.max(SEQ).alias("last_seq")).first()
-            log.info("%s, batch %d: %s", self.to.table, batch_no, counts.asDict())
-            if counts.n_seen == 0:
-                return 0
-            room = math.inf if self.limit is None else self.limit - before.added
-            last = counts.last_seq
+            counts = batch.agg(*outcome_counts(), F.max(SEQ if self.numbered else F.lit(None)).alias("last")).first()
+            log.info("%s, capture %d: %s", self.to.table, before.number, counts.asDict())
+            room, last, read, parts = math.inf if limit is None else limit - before.added, counts.last, batch, {}
             if counts.n_kept >= room:
                 last = order_statistics(batch.where(F.col(KEPT)), SEQ, lambda _: {(): [room - 1]}).value((), room - 1)
-            read = batch.where(F.col(SEQ) <= last)
-
-            parts = {}
+                read = batch.where(F.col(SEQ) <= last)
+                if not self.numbered:
+                    parts[left_folder], changes["left_by"] = records.where(F.col(SEQ) > last).drop(SEQ), before.number
+            if self.numbered and last is not None:
+                changes["position"] = last if before.position is None else max(last, before.position)
             if counts.n_kept:
-                parts[self.location] = read.where(F.col(KEPT)).select(columns(self.schema.names))
-            if counts.n_malformed and self.rejected_table:
-                parts[self.rejected_location] = read.where(F.isnotnull(REASON)).select(SEQ, REASON, PAYLOAD)
-            self._record(
-                parts,
-                position=last if before.position is None else max(last, before.position),
-                added=before.added + min(counts.n_kept, room),
-                batch_no=batch_no,
-                ended=counts.n_kept >= room,
-            )
-
-        fifths = {math.ceil((self.limit or 0) * step / PROGRESS_STEPS) for step in range(1, PROGRESS_STEPS + 1)}
-        for milestone in sorted(fifths):
-            if before.added < milestone <= self.progress.added:
-                log.info("Stored %d of %d posts", milestone, self.limit)
-        if self.progress.ended:
-            self.is_full.set()
-        return counts.n_seen
-
-    def _record(self, parts: dict[str, DataFrame], **changes: int | bool) -> None:
-        progress = replace(self.progress, **changes)
+                posts = self.targets[self.to.table]
+                parts[posts.location] = posts.writer(read.where(F.col(KEPT)).select(columns(self.schema.names)))
+            if counts.n_malformed and (rejected := self.targets.get(self.rejected_table)):
+                malformed = read.where(F.isnotnull(REASON)).select(*self.feed.drop(PAYLOAD).columns, REASON, PAYLOAD)
+                parts[rejected.location] = rejected.writer(malformed)
+            self._record(parts, added=before.added + min(counts.n_kept, room), ended=counts.n_kept >= room, **changes)
+
+    def _record(self, parts: dict[str, DataFrame | DataFrameWriter], **changes: int | bool | None) -> None:
+        before, progress, limit = self.progress, replace(self.progress, **changes), self.request.limit or 0
         self.journal.append(parts, asdict(progress))
         self.progress = progress
-        for table in filter(None, [self.to.table, self.rejected_table] if parts else []):
-            self.spark.catalog.refreshTable(table)
+        self._show_last_batch()
+        for milestone in sorted({math.ceil(limit * step / PROGRESS_STEPS) for step in range(1, PROGRESS_STEPS + 1)}):
+            if before.added < milestone <= progress.added:
+                log.info("Stored %d of %d posts", milestone, limit)
+        if progress.ended:
+            self.is_full.set()
+
+    def _show_last_batch(self) -> None:
+        for target in self.targets.values() if self.journal.last_folders else ():
+            target.refresh(self.journal.last_folders)
 
 
 def capture_posts(
@@ -225,17 +270,21 @@ def capture_posts(
     number: int | None = None,
     rewind: bool = False,
     set_aside: bool = True,
+    partition_by: str | Sequence[str] = (),
+    batch_records: int | None = None,
 ) -> Capture:
     """Set up a capture of a feed's matching posts into a table; :meth:`Capture.wait` sees it through.
 
-    A new table gets ``seq`` and either the post's time, name and text or the columns of ``mapping``. An existing
-    one may lack ``seq``. Malformed records, and those too wide for the table's declared columns, are counted and,
-    with ``set_aside``, stored whole in a second table. Given just a table name, the capture keeps its files under
-    that name in the shared folder.
+    ``feed`` is any stream of strings (see :func:`as_feed`), which starts at once. It may also be a stored table with
+    ``seq``, which is streamed in that order, in batches of at most ``batch_records``, and not much further than the
+    ``limit`` needs. The capture ends at the record that stores that many rows: by ``seq``, in whose order a stream's
+    batches must then arrive, or without one in the order in which Spark reads the records.
 
-    ``feed`` is a stream, which starts at once, or a stored table, which is read as a stream of consecutive ranges
-    of ``seq``. With a ``limit``, the capture ends at the record that stores that many rows; a stream's batches must
-    then arrive in order of ``seq``.
+    A new table gets any ``seq`` and either the post's time, name and text or the columns of ``mapping``. It is
+    partitioned by the columns in ``partition_by``, where ``post_day`` adds the day of ``posted_at``. An existing
+    table keeps its own partitions and may lack ``seq``. Malformed records, and those too wide for the table's declared
+    columns, are counted and, with ``set_aside``, stored whole in a second table. Given just a table name, the capture
+    keeps its files under that name in the shared folder.
 
     Calling again with the same arguments resumes a capture that was interrupted or has no limit. Any other call
     begins the next capture, with its own limit, after the record that ended the last one, or with ``rewind`` at the
@@ -244,9 +293,15 @@ def capture_posts(
     """
     if limit is not None and limit < 0:
         raise ValueError(f"The limit cannot be negative, as {limit} is")
-    if isinstance(to, str):
-        to = Destination(to, f"{shared_folder(feed.sparkSession)}/captures/{to}")
-    return Capture(feed, to, phrases, limit, mapping, number, rewind, set_aside)
+    if not feed.isStreaming and SEQ not in feed.columns:
+        raise ValueError(f"A stored feed needs {SEQ!r} to be put in order; read one without it as a stream")
+    request = Request(phrases, limit, mapping, set_aside, as_names(partition_by), batch_records)
+    return Capture(as_feed(feed), Destination.of(feed.sparkSession, to), request, number, rewind)
+
+
+def capture_by_day(feed: DataFrame, to: Destination | str, phrases: Sequence[str] | None = None) -> Capture:
+    """Capture any stream of strings into a table with a partition per ``post_day``; a late post goes to its own day."""
+    return capture_posts(feed, to, phrases, partition_by=POST_DAY)
 
 
 def capture_temporarily(
@@ -256,6 +311,7 @@ def capture_temporarily(
     folder: str | None = None,
     mapping: FieldMapping | None = None,
     interval: str | None = None,
+    batch_records: int | None = None,
 ) -> DataFrame:
     """Capture the first ``limit`` matching posts through a staging table of this call's own, and purge that.
 
@@ -264,7 +320,7 @@ def capture_temporarily(
     """
     spark = feed.sparkSession
     folder = folder or fresh_folder(spark, "temporary_posts")
-    staging = tables.create_staging_table(spark, folder, _captured_schema(feed, mapping))
+    staging = tables.create_staging_table(spark, folder, _captured_schema(as_feed(feed), mapping))
     to = Destination(staging, folder, interval)
-    capture_posts(feed, to, phrases, limit, mapping, number=1, set_aside=False).wait()
+    capture_posts(feed, to, phrases, limit, mapping, number=1, set_aside=False, batch_records=batch_records).wait()
     return tables.drain_table(spark, staging, f"{folder}/drained").rows

@@ -1,6 +1,6 @@
 """From the raw records of a feed to posts. Everything here works on tables and streams alike.
 
-A feed has the columns ``seq``, a unique number in arrival order, and ``payload``, the raw text. Each
+A feed has the column ``payload``, the raw text, and may have ``seq``, a unique number in arrival order. Each
 payload is parsed once, against a declared schema, and a record that is no post gets a ``reason``.
 """
 
@@ -32,10 +32,19 @@ from tablewright.sources.tables import declared_schema
 
 SEQ, PAYLOAD, REASON = "seq", "payload", "reason"
 POST_COLUMNS = ("posted_at", "username", "tweet")
+POST_DAY = "post_day"
 END_MARK = "_end_of_payload"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def as_feed(records: DataFrame) -> DataFrame:
+    """The ``payload`` and any ``seq``. The text may also be the only column, or ``value`` as most sources call it."""
+    found = [name for name in (PAYLOAD, "value") if name in records.columns] or records.columns
+    if len(found) > 1 and found[0] != PAYLOAD:
+        raise ValueError(f"Name the column of raw records {PAYLOAD!r} or 'value'; the feed has {records.columns}")
+    return records.select(*{SEQ} & set(records.columns), column(found[0]).cast("string").alias(PAYLOAD))
+
+
 class _Fields:
     """Some fields of a JSON object, by dotted path. Each is parsed as a variant, which keeps its JSON type."""
 

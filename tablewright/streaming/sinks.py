@@ -12,20 +12,16 @@ from dataclasses import dataclass
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewright.functions.names import column, columns
-from tablewright.runtime import cached
-from tablewright.sources.files import OwnFolder, absolute, make_folder
-from tablewright.sources.tables import Journal, append_missing, create_table, insert_rows, path_literal, read_table
-from tablewright.sources.workspace import fresh_folder, unique_name
+from tablewright.sources.keyed import KeyedTable
+from tablewright.sources.tables import append_missing, create_table, insert_rows, read_table
+from tablewright.sources.workspace import fresh_folder, shared_folder, unique_name
 
 log = logging.getLogger(__name__)
 
-KEY_BUCKET = "key_bucket"
-POLL_SECONDS = 1
+POLL_SECONDS = 0.25
 
 
 @dataclass(frozen=True)
@@ -45,6 +41,11 @@ class Destination:
         """A table name of this run's own, in the given folder or else in a new one."""
         return cls(unique_name(prefix), folder or fresh_folder(spark, prefix))
 
+    @classmethod
+    def of(cls, spark: SparkSession, to: Destination | str) -> Destination:
+        """The destination itself. Just a table name has its files under that name in the shared folder."""
+        return cls(to, f"{shared_folder(spark)}/captures/{to}") if isinstance(to, str) else to
+
     def start(self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
         """Start the stream, handing each batch and its number to ``store``."""
         writer = stream.writeStream.foreachBatch(store).outputMode(mode)
@@ -78,61 +79,19 @@ def append_stream(stream: DataFrame, to: Destination, key: str) -> StreamingQuer
     return to.start(stream, Appender(stream.sparkSession, to.table, stream.schema, key, f"{to.folder}/rows"))
 
 
-def keep_counts_current(counts: DataFrame, to: Destination, keys: Sequence[str], n_buckets: int = 16) -> StreamingQuery:
-    """Keep a streaming aggregation in the destination's table, with one stored row per key.
+def keep_counts_current(counts: DataFrame, to: Destination, keys: Sequence[str]) -> StreamingQuery:
+    """Keep a streaming aggregation under the destination's table name, with one row per key.
 
-    The table is partitioned by ``key_bucket``, a hash of the key. A batch writes a new version of each bucket that it
-    changes, records the versions, and points the partitions at them, so a repeated batch changes nothing. A version
-    that this run has replaced is removed one batch later, when readers have moved on. ``n_buckets`` is fixed by the
-    first run.
+    A batch writes the keys that it has changed and leaves the others where they are; see :class:`KeyedTable`.
     """
-    spark = counts.sparkSession
-    journal, versions = Journal(spark, f"{to.folder}/journal"), OwnFolder(spark, f"{to.folder}/versions")
-    current, n_buckets = journal.last_note.get("buckets", {}), journal.last_note.get("n_buckets", n_buckets)
-    bucketed = counts.withColumn(KEY_BUCKET, F.pmod(F.xxhash64(*columns(keys)), F.lit(n_buckets)))
-    make_folder(spark, root := absolute(spark, f"{to.folder}/rows"))
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {to.table} ({bucketed.schema.toNullable().toDDL()}) USING parquet "
-        f"PARTITIONED BY ({KEY_BUCKET}) LOCATION {path_literal(root)}"
-    )
-    replaced: list[str] = []
-
-    def point_at(buckets: dict[str, str]) -> None:
-        places = {f"PARTITION ({KEY_BUCKET} = {int(bucket)})": path_literal(path) for bucket, path in buckets.items()}
-        additions = " ".join(f"{partition} LOCATION {path}" for partition, path in places.items())
-        spark.sql(f"ALTER TABLE {to.table} ADD IF NOT EXISTS {additions}")
-        for bucket, (partition, path) in zip(buckets, places.items()):
-            if bucket in current:
-                spark.sql(f"ALTER TABLE {to.table} {partition} SET LOCATION {path}")
-
-    def store(changed: DataFrame, batch_no: int) -> None:
-        with cached(changed):
-            touched = [bucket for (bucket,) in changed.select(KEY_BUCKET).distinct().collect()]
-            if not touched:
-                return
-            stored = read_table(changed.sparkSession, to.table).where(F.col(KEY_BUCKET).isin(touched))
-            new_keys = changed.select(columns(keys)).toDF(*[f"_new{number}" for number in range(len(keys))])
-            same_key = [column(key).eqNullSafe(F.col(new)) for key, new in zip(keys, new_keys.columns)]
-            merged = stored.join(new_keys, same_key, "left_anti").unionByName(changed)
-            merged.hint("rebalance", KEY_BUCKET).write.partitionBy(KEY_BUCKET).parquet(f"{versions.path}/{batch_no}")
-
-        written = {str(bucket): f"{versions.path}/{batch_no}/{KEY_BUCKET}={bucket}" for bucket in touched}
-        journal.append({}, {"buckets": current | written, "n_buckets": n_buckets})
-        point_at(written)
-        for path in replaced:
-            versions.remove(path)
-        replaced[:] = [current[bucket] for bucket in written if bucket in current]
-        current.update(written)
-
-    if current:
-        point_at(current)
-    return to.start(bucketed, store, mode="update")
+    table = KeyedTable(counts.sparkSession, to.table, to.folder, counts.schema, keys)
+    return to.start(counts, lambda changed, batch_no: table.update(changed), mode="update")
 
 
 def finish(spark: SparkSession, query: StreamingQuery, to: Destination, until: Event | None = None) -> DataFrame:
     """Wait for the stream to end, or stop it once ``until`` is set, and return its table.
 
-    Meanwhile, every batch's size and observed metrics are logged.
+    Meanwhile, every batch's size and observed metrics are logged, and any rows that came too late for a watermark.
     """
     reported, ended = -1, False
     try:
@@ -141,7 +100,7 @@ def finish(spark: SparkSession, query: StreamingQuery, to: Destination, until: E
             reported = _log_progress(query, to.table, reported)
     finally:
         query.stop()
-    return read_table(spark, to.table).drop(KEY_BUCKET)
+    return read_table(spark, to.table)
 
 
 def _log_progress(query: StreamingQuery, table: str, reported: int) -> int:
@@ -152,5 +111,7 @@ def _log_progress(query: StreamingQuery, table: str, reported: int) -> int:
         if progress.batchId > reported and progress.numInputRows:
             observed = {name: row.asDict() for name, row in progress.observedMetrics.items()}
             log.info("%s, batch %d: %d records %s", table, progress.batchId, progress.numInputRows, observed)
+            if late := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                log.warning("%s, batch %d: dropped at least %d late rows", table, progress.batchId, late)
             reported = progress.batchId
     return max(reported, latest.batchId - 1)

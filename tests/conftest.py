@@ -7,6 +7,9 @@ import pytest
 
 from tablewright.runtime import small_frame
 from tablewright.session import build_session
+from tablewright.sources import files
+from tablewright.streaming.sinks import Destination
+from tests.feeds import Feed
 from tests.odd_tables import write_odd_tables
 
 BUILT = "built"
@@ -76,3 +79,31 @@ def reports(caplog):
 def table(spark):
     """Build a DataFrame from a schema and rows."""
     return lambda schema, *rows: small_frame(spark, rows, schema)
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    return Feed(spark, tmp_path / "in")
+
+
+@pytest.fixture
+def to(spark, tmp_path):
+    return Destination.named_after(spark, "captured", f"{tmp_path}/out")
+
+
+@pytest.fixture
+def stop(monkeypatch):
+    """Fail once, just before the n-th call of a file operation whose first path holds a text."""
+
+    def arrange(operation, nth, path_holds=""):
+        original, paths = getattr(files, operation), []
+
+        def failing(spark, path, *more):
+            paths.extend([path] * (path_holds in path))
+            if len(paths) == nth and path_holds in path:
+                raise OSError("stopped")
+            return original(spark, path, *more)
+
+        monkeypatch.setattr(files, operation, failing)
+
+    return arrange

@@ -1,7 +1,7 @@
 """The tables that jobs store beside their results hold what the results describe."""
 
-from tablewright.plans import cleaning, features, inputs_sql
-from tests.support import assert_rows, run_sql
+from tablewright.plans import cleaning, features, inputs_sql, streams
+from tests.support import assert_rows, load, run_sql
 
 
 def test_one_hot_stores_an_indicator_per_level(spark, data_dir, tmp_path):
@@ -37,3 +37,10 @@ def test_coercion_report_stores_the_parsed_numbers(spark, data_dir, tmp_path):
     cleaning.coercion_report(spark, data_dir, str(tmp_path))
     parsed = f"SELECT row_id, {inputs_sql.number('rooms')}, {inputs_sql.number('size_text')} FROM listings"
     assert_rows(spark.read.parquet(f"{tmp_path}/parsed"), run_sql(data_dir, parsed)[1])
+
+
+def test_a_payload_is_stored_at_its_first_delivery_and_not_again_within_a_week(spark, data_dir):
+    stored = streams.stream_drop_redeliveries(spark, data_dir).toArrow().to_pandas().sort_values("received_at")
+    firsts = load(data_dir, "post_feed").groupby("payload").seq.min()
+    assert stored.groupby("payload").seq.min().equals(firsts)
+    assert not (stored.groupby("payload").received_at.diff().dt.days < 7).any()

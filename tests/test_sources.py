@@ -47,7 +47,8 @@ def test_a_drain_deletes_the_rows_keeps_the_table_and_loses_nothing_in_a_stop(sp
         tables.drain_table(spark, name, folder)
     tables.append_rows(table("x int", (1,)), name)
     first = tables.drain_table(spark, name, folder)
-    assert first.rows_left == 0 and spark.read.schema("x int").parquet(tables.parquet_location(spark, name)).isEmpty()
+    location = tables.ParquetTable.named(spark, name).location
+    assert first.rows_left == 0 and spark.read.schema("x int").parquet(location).isEmpty()
     assert tables.drain_table(spark, tables.create_staging_table(spark, str(tmp_path), "x int")).rows.isEmpty()
 
     tables.append_rows(table("x int", (2,)), name)

@@ -12,48 +12,15 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.cleaner import TableCleaner
 from tablewright.plans import cleaning, storage, streams
-from tablewright.sources import files, tables
-from tablewright.sources.tables import stream_parquet
+from tablewright.sources import tables
 from tablewright.streaming import sinks
 from tablewright.streaming.capture import capture_posts, capture_temporarily
 from tablewright.streaming.posts import FieldMapping, parse_posts, project_fields
+from tests.feeds import forget_commit
 from tests.odd_tables import TIME, post
 from tests.support import assert_rows
 
 
-class Feed:
-    """Files of ten records: each has four posts about solar power, three others and three broken ones."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder, self.n_files = spark, folder, 0
-        (folder / "feed.parquet").mkdir(parents=True)
-
-    def deliver(self, n_files):
-        for number in range(self.n_files, self.n_files + n_files):
-            payloads = [[post("solar", f"user{n % 2}", id=n), post("wind"), "{bad"][n % 3] for n in range(10)]
-            path = self.folder / "feed.parquet" / f"{number}.parquet"
-            pq.write_table(pa.table({"seq": range(10 * number, 10 * number + 10), "payload": payloads})[::-1], path)
-            os.utime(path, (1_700_000_000 + number,) * 2)
-        self.n_files += n_files
-        return stream_parquet(self.spark, str(self.folder), "feed", files_per_batch=1)
-
-    def stored(self):
-        return self.spark.read.parquet(f"{self.folder}/feed.parquet")
-
-    def seqs(self, *places):
-        return [(seq,) for seq in range(10 * self.n_files) if seq % 10 in places]
-
-
-@pytest.fixture
-def feed(spark, tmp_path):
-    return Feed(spark, tmp_path / "in")
-
-
-@pytest.fixture
-def to(spark, tmp_path):
-    return sinks.Destination.named_after(spark, "captured", f"{tmp_path}/out")
-
-
 @pytest.fixture
 def crash(monkeypatch):
     """Make the n-th write to a table store only the rows under a condition, and then fail."""
@@ -73,24 +40,6 @@ def crash(monkeypatch):
     return arrange
 
 
-@pytest.fixture
-def stop(monkeypatch):
-    """Fail once, just before the n-th call of a file operation whose first path holds a text."""
-
-    def arrange(operation, nth, path_holds=""):
-        original, paths = getattr(files, operation), []
-
-        def failing(spark, path, *more):
-            paths.extend([path] * (path_holds in path))
-            if len(paths) == nth and path_holds in path:
-                raise OSError("stopped")
-            original(spark, path, *more)
-
-        monkeypatch.setattr(files, operation, failing)
-
-    return arrange
-
-
 @pytest.mark.parametrize(
     "moment", [("write_text", 2), ("move_parts", 3), ("move_parts", 4)], ids=["staged", "recorded", "half moved"]
 )
@@ -230,9 +179,7 @@ def test_counts_keep_one_stored_row_per_key_across_a_repeated_batch_and_a_new_ca
     with pytest.raises(StreamingQueryException):
         run(2, to)
     assert_rows(run(0, to), [("user0", 4), ("user1", 4), ("ann", 6), (None, 6)])
-    # Without its commit mark, the last batch runs again although it has been stored.
-    for name in ("1", ".1.crc"):
-        os.remove(f"{to.folder}/checkpoint/commits/{name}")
+    forget_commit(to.folder, 1)
     current = run(3, sinks.Destination.named_after(spark, "again", to.folder))
     assert_rows(current, [("user0", 10), ("user1", 10), ("ann", 15), (None, 15)])
     assert spark.read.parquet(*current.inputFiles()).count() == 4
