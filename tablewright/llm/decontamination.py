@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.words import hash_words, text_slices, window_hashes
+from tablewright.operators.joins import salted_join
 from tablewright.runtime import spread
 from tablewright.sources.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 # The Bloom filter of seeds has at most this many 64-bit slots. A larger benchmark lets more through to the join.
 MAX_FILTER_SLOTS = 1 << 22
 # A seed that occurs in more items than this is a stock phrase, such as "which of the following is".
 STOCK_PHRASE_ITEMS = 8
+# Fewer words than this turn up by chance, so an item that short matches only a document that says nothing else.
+MIN_WORDS_INSIDE = 3
+# The scripts that are written without spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 TILE = pa.struct([("item_start", pa.int32()), ("doc_start", pa.int32()), ("length", pa.int32())])
 
@@ -27,6 +36,10 @@ def _bare(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\p{L}\p{M}\p{N}]+", "")
 
 
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return hash_words(pc.replace_substring_regex(texts, UNSPACED, r" \0 "), _bare)
+
+
 def _filter_bits(seeds: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
     """Where seeds lie in a blocked Bloom filter whose size is a power of two: one slot each, and four bits in it."""
     bits = np.zeros_like(seeds)
@@ -81,44 +94,30 @@ def greedy_tiles(
         too_long = length
 
 
-def find_benchmark_overlap(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.5
-) -> DataFrame:
-    """Find the documents in which tiles of ``min_match`` words or more cover ``min_coverage`` of a benchmark item.
-
-    Takes ``(doc_id, text)`` and ``(item_id, text)``. Returns ``doc_id``, ``item_id``, ``coverage`` and ``tiles``, with
-    positions in words from 0. Words lie between ASCII white space and are compared without case and punctuation.
-
-    Every tile consists of seeds, runs of ``min_match`` words that both sides share. So one scan reduces the texts,
-    whatever their length, to the excerpts that a Bloom filter of the benchmark's seeds lets through. Their seeds are
-    joined to the benchmark's, and only the pairs whose shared seeds could reach the coverage are tiled.
-
-    A text on either side that is null, or has fewer than ``min_match`` words, matches nothing. Null ids are reported
-    as null. A repeated item counts once, and a repeated document is reported as often as it occurs. Other columns
-    are ignored, and an empty table on either side gives no rows.
-    """
-    if min_match < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
+def _read_items(benchmark: DataFrame, min_match: int) -> DataFrame:
+    """The distinct items with their hashed words and their seeds: all runs of ``width`` words."""
 
-    def read_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            words, offsets = hash_words(rows["text"], _bare)
-            each = np.split(words, offsets[1:-1])
+            words, offsets = _words(rows["text"])
+            each, widths = np.split(words, offsets[1:-1]), np.minimum(np.diff(offsets), min_match).astype(np.int32)
             yield pa.record_batch(
                 {
                     "item_key": rows["item_key"],
                     "item_id": rows["item_id"],
                     "item_words": [own.view(np.int64) for own in each],
-                    "seeds": [window_hashes(own, min_match).view(np.int64) for own in each],
+                    "width": widths,
+                    "seeds": [window_hashes(own, width).view(np.int64) for own, width in zip(each, widths)],
                 }
             )
 
-    distinct_items = benchmark.select(F.xxhash64("item_id", "text").alias("item_key"), "item_id", "text").distinct()
-    item_id_type = benchmark.schema["item_id"].dataType.simpleString()
-    item_schema = f"item_key long, item_id {item_id_type}, item_words array<long>, seeds array<long>"
-    items = checkpoint(distinct_items.mapInArrow(read_items, item_schema))
+    distinct = benchmark.select(F.xxhash64("item_id", "text").alias("item_key"), "item_id", "text").distinct()
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    schema = f"item_key long, item_id {id_type}, item_words array<long>, width int, seeds array<long>"
+    return checkpoint(distinct.mapInArrow(read, schema))
 
-    n_seeds = items.agg(F.sum(F.size("seeds"))).first()[0] or 0
+
+def _seed_filter(items: DataFrame, n_seeds: int) -> np.ndarray:
     n_slots = min(2 << n_seeds.bit_length(), MAX_FILTER_SLOTS)
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,88 +129,165 @@ def find_benchmark_overlap(
     used_slots = used_slots.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
     all_slots = np.zeros(n_slots, np.int64)
     all_slots[used_slots["slot"].to_numpy()] = used_slots["bits"].to_numpy()
-    bloom_filter = docs.sparkSession.sparkContext.broadcast(all_slots)
+    return all_slots
+
+
+def _excerpts(docs: DataFrame, seed_filter: np.ndarray, widths: list[int], min_inside: int) -> DataFrame:
+    """Reduce each text to the ``seeds`` that pass the filter, and the ``words`` and ``positions`` that they cover.
+
+    ``places`` are the positions with every gap cut to one. With the words they make up an excerpt's ``digest``,
+    which is thus the same wherever in a document the excerpt lies.
+    """
+    shared_filter = docs.sparkSession.sparkContext.broadcast(seed_filter)
+
+    def passing(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+        seeds = window_hashes(words, width)
+        slots, bits = _filter_bits(seeds, len(shared_filter.value))
+        hits = np.flatnonzero(shared_filter.value[slots] & bits == bits)
+        owners = np.searchsorted(offsets, hits, side="right") - 1
+        counts = (hits + width <= offsets[owners + 1]) & ((np.diff(offsets)[owners] == width) | (width >= min_inside))
+        return owners[counts], seeds[hits[counts]], (hits[counts, None] + np.arange(width)).ravel()
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            words, offsets = hash_words(rows["text"], _bare)
-            seeds = window_hashes(words, min_match)
-            slots, bits = _filter_bits(seeds, n_slots)
-            hits = np.flatnonzero(bloom_filter.value[slots] & bits == bits)
-            owners = np.searchsorted(offsets, hits, side="right") - 1
-            in_one_text = hits + min_match <= offsets[owners + 1]
-            owners, first_hits = np.unique(owners[in_one_text], return_index=True)
+            words, offsets = _words(rows["text"])
+            owners, seeds, covered = map(np.concatenate, zip(*(passing(words, offsets, width) for width in widths)))
+            by_owner, covered = np.argsort(owners), np.unique(covered)
+            owners, first_seeds = np.unique(owners[by_owner], return_index=True)
             if len(owners):
-                hits = np.split(hits[in_one_text], first_hits[1:])
-                covered = [np.unique(own[:, None] + np.arange(min_match)) for own in hits]
+                covered = np.split(covered, np.searchsorted(covered, offsets[owners[1:]]))
+                places = [np.minimum(np.diff(own, prepend=own[0]), 2).cumsum(dtype=np.int32) for own in covered]
+                contents = [words[own].view(np.int64) for own in covered]
                 yield pa.record_batch(
                     {
                         "doc_id": rows["doc_id"].take(owners),
-                        "seeds": [np.unique(seeds[own]).view(np.int64) for own in hits],
-                        "words": [words[own].view(np.int64) for own in covered],
                         "positions": [(own - offsets[row]).astype(np.int32) for own, row in zip(covered, owners)],
+                        "digest": [xxhash.xxh3_128_digest(np.concatenate(own)) for own in zip(contents, places)],
+                        "seeds": [np.unique(own).view(np.int64) for own in np.split(seeds[by_owner], first_seeds[1:])],
+                        "words": contents,
+                        "places": places,
                     }
                 )
 
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
-    excerpt_schema = "doc_id long, seeds array<long>, words array<long>, positions array<int>"
-    # Excerpts are told apart by number, so that rows with a null or shared id do not meet each other's items.
-    numbered = texts.mapInArrow(excerpt, excerpt_schema).withColumn("excerpt_no", F.monotonically_increasing_id())
-    excerpts = checkpoint(numbered)
+    located = "doc_id long, positions array<int>, digest binary"
+    return checkpoint(texts.mapInArrow(excerpt, f"{located}, seeds array<long>, words array<long>, places array<int>"))
+
+
+def _with_stock_words(items: DataFrame, stock_phrases: DataFrame) -> DataFrame:
+    """Set ``ignored`` to the positions of an item's stock phrases, unless they are all that it has."""
+    seeds = items.select("item_key", "width", F.posexplode("seeds").alias("start", "seed"))
+    positions = F.collect_list(F.sequence("start", F.col("start") + F.col("width") - 1))
+    in_stock = seeds.join(stock_phrases, "seed").groupBy("item_key").agg(F.flatten(positions).alias("stock"))
+    stock = F.array_distinct("stock")
+    ignored = F.when(F.array_size(stock) < F.size("item_words"), stock).otherwise(F.col("ignored"))
+    return checkpoint(items.join(in_stock, "item_key", "left").withColumn("ignored", ignored).drop("stock"))
 
-    # A seed's reach is the most words of its item that it can cover. An item's commonest stock phrases stay out of
-    # the join as long as they cannot reach the coverage alone, and every candidate is credited with them instead.
+
+def _candidates(excerpts: DataFrame, items: DataFrame, stock_phrases: DataFrame, min_coverage: float) -> DataFrame:
+    """The pairs of an excerpt's ``digest`` and an ``item_key`` whose shared seeds could reach the coverage.
+
+    A seed's reach is the most words of its item that it can cover. An item's commonest stock phrases stay out of
+    the join as long as they cannot reach the coverage alone, and every candidate is credited with them instead.
+    """
+    sizes = (F.size("item_words") - F.size("ignored")).alias("n_words"), F.size("ignored").alias("n_ignored")
+    is_stock = F.col("count").isNotNull()
     item_seeds = (
-        items.select("item_key", F.size("item_words").alias("n_words"), F.explode("seeds").alias("seed"))
-        .groupBy("item_key", "n_words", "seed")
-        .agg((F.count("*") * min_match).alias("reach"))
+        items.select("item_key", "width", *sizes, F.explode("seeds").alias("seed"))
+        .join(stock_phrases, "seed", "left")
+        .groupBy("item_key", "n_words", "seed", "count")
+        .agg(F.sum(F.when(is_stock & (F.col("n_ignored") > 0), 0).otherwise(F.col("width"))).alias("reach"))
     )
-    stock_phrases = checkpoint(item_seeds.groupBy("seed").count().where(F.col("count") > STOCK_PHRASE_ITEMS))
     same_item = Window.partitionBy("item_key")
     reach_so_far = F.sum("reach").over(same_item.orderBy(F.desc_nulls_last("count"), "seed"))
     telling_seeds = (
-        item_seeds.join(stock_phrases, "seed", "left")
-        .withColumn("skipped", F.col("count").isNotNull() & (reach_so_far / F.col("n_words") < min_coverage))
+        item_seeds.withColumn("skipped", is_stock & (reach_so_far / F.col("n_words") < min_coverage))
         .withColumn("credit", F.sum(F.when(F.col("skipped"), F.col("reach")).otherwise(0)).over(same_item))
         .where(~F.col("skipped"))
     )
     # Both sides of the joins on seed and on item are shuffled afresh, so adaptive execution splits the hot ones.
-    candidates = (
-        excerpts.select("excerpt_no", F.explode("seeds").alias("seed"))
+    return (
+        excerpts.select("digest", F.explode("seeds").alias("seed"))
         .join(telling_seeds, "seed")
-        .groupBy("excerpt_no", "item_key")
+        .groupBy("digest", "item_key")
         .agg(((F.sum("reach") + F.max("credit")) / F.max("n_words")).alias("best_coverage"))
         .where(F.col("best_coverage") >= min_coverage)
     )
 
-    def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tilings, coverages = [], []
-            for item, words, positions in zip(batch["item_words"], batch["words"], batch["positions"]):
-                item, words = item.values.to_numpy().view(np.uint64), words.values.to_numpy().view(np.uint64)
-                tilings.append(greedy_tiles(item, words, positions.values.to_numpy(), min_match))
-                coverages.append(sum(length for _, _, length in tilings[-1]) / len(item))
-            found = {"coverage": pa.array(coverages, pa.float64()), "tiles": pa.array(tilings, pa.list_(TILE))}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "item_id": batch["item_id"]} | found)
-
-    pairs = candidates.join(excerpts, "excerpt_no").join(items, "item_key")
-    tiled = pairs.select("doc_id", "item_id", "item_words", "words", "positions").mapInArrow(
-        tile,
-        f"doc_id long, item_id {item_id_type}, coverage double, "
+
+def _tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tile each pair. For now a tile's ``doc_start`` counts the words of the excerpt."""
+    for batch in batches:
+        tilings, coverages = [], []
+        lists = [batch[name].to_numpy(zero_copy_only=False) for name in ("item_words", "words", "places", "ignored")]
+        for item, words, places, ignored, width in zip(*lists, batch["width"].to_pylist()):
+            tiles = greedy_tiles(item.view(np.uint64), words.view(np.uint64), places, width)
+            tilings.append([(start, places.searchsorted(place), length) for start, place, length in tiles])
+            covered = {start + step for start, _, length in tiles for step in range(length)}
+            coverages.append(len(covered.difference(ignored)) / (len(item) - len(ignored)))
+        found = {"coverage": pa.array(coverages, pa.float64()), "tiles": pa.array(tilings, pa.list_(TILE))}
+        yield pa.record_batch({"tiled": batch["digest"], "item_id": batch["item_id"]} | found)
+
+
+def find_benchmark_overlap(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = 5,
+    min_coverage: float = 0.5,
+    ignore_stock_phrases: bool = False,
+) -> DataFrame:
+    """Find the documents in which tiles of ``min_match`` words or more cover ``min_coverage`` of a benchmark item.
+
+    Takes ``(doc_id, text)`` and ``(item_id, text)``. Returns ``doc_id``, ``item_id``, ``coverage`` and ``tiles``, with
+    positions in words from 0. Words lie between ASCII white space and are compared without case and punctuation; in
+    a script without spaces, each character is a word. With ``ignore_stock_phrases``, coverage counts only an item's
+    words outside the phrases that more than eight items share, such as a common instruction, if it has any.
+
+    Every tile consists of seeds, runs of ``min_match`` words that both sides share. So one scan reduces the texts,
+    whatever their length, to the excerpts that a Bloom filter of the benchmark's seeds lets through. The seeds of the
+    distinct excerpts are joined to the benchmark's, and only the pairs that could reach the coverage are tiled.
+
+    An item of fewer than ``min_match`` words must occur whole, and one of one or two must be the whole document.
+    A text that is null or has no words matches nothing; the number of such items is logged. Null ids are reported
+    as null. A repeated item counts once, and a repeated document is reported as often as it occurs. Of equally long
+    matches the earliest is tiled. Other columns are ignored, and an empty table on either side gives no rows.
+    """
+    if min_match < 1 or not 0 < min_coverage <= 1:
+        raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
+    items = _read_items(benchmark, min_match).withColumn("ignored", F.array().cast("array<int>"))
+    summary = items.agg(F.sum(F.size("seeds")), F.collect_set(F.nullifzero("width")), F.count_if(F.col("width") == 0))
+    n_seeds, widths, n_wordless = summary.first()
+    if n_wordless:
+        log.warning("%d benchmark items have no words, and cannot be matched", n_wordless)
+    seed_filter = _seed_filter(items, n_seeds or 0)
+    excerpts = _excerpts(docs, seed_filter, widths or [min_match], min(MIN_WORDS_INSIDE, min_match))
+    distinct = checkpoint(excerpts.drop("doc_id", "positions").distinct())
+
+    items_per_seed = items.select(F.explode(F.array_distinct("seeds")).alias("seed")).groupBy("seed").count()
+    stock_phrases = checkpoint(items_per_seed.where(F.col("count") > STOCK_PHRASE_ITEMS))
+    if ignore_stock_phrases and not stock_phrases.isEmpty():
+        items = _with_stock_words(items, stock_phrases)
+    pairs = _candidates(distinct, items, stock_phrases, min_coverage).join(distinct, "digest").join(items, "item_key")
+    tiled = pairs.select("digest", "item_id", "item_words", "width", "ignored", "words", "places").mapInArrow(
+        _tile,
+        f"tiled binary, item_id {items.schema['item_id'].dataType.simpleString()}, coverage double, "
         "tiles array<struct<item_start int, doc_start int, length int>>",
     )
-    return tiled.where(F.col("coverage") >= min_coverage)
+
+    owners, leaks = excerpts.select("doc_id", "positions", "digest"), tiled.where(F.col("coverage") >= min_coverage)
+    found = salted_join(owners, leaks, ["digest"], ["tiled"], unique=(False, True))
+    tiles = F.transform("tiles", lambda tile: tile.withField("doc_start", F.get("positions", tile["doc_start"])))
+    return found.select("doc_id", "item_id", "coverage", tiles.alias("tiles"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document whether it holds a benchmark item, and which one it covers most."""
+    """Tell for every document whether it holds a benchmark item, and which one it covers most.
+
+    Of equally covered items, the one with the largest id is named. Rows that share an id, or lack one, get one verdict.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    overlap = find_benchmark_overlap(docs, benchmark)
-    worst = overlap.groupBy("doc_id").agg(F.max(F.struct("coverage", "item_id")).alias("worst"))
-    return docs.select("doc_id").join(worst, "doc_id", "left").select(
-        "doc_id",
-        F.col("worst").isNotNull().alias("contaminated"),
-        "worst.item_id",
-        "worst.coverage",
-    )
+    overlap = find_benchmark_overlap(docs, benchmark, ignore_stock_phrases=True).withColumnRenamed("doc_id", "leak_id")
+    worst = overlap.groupBy("leak_id").agg(F.max(F.struct("coverage", "item_id")).alias("worst"))
+    judged = docs.select("doc_id").join(worst, F.col("doc_id").eqNullSafe(F.col("leak_id")), "left")
+    return judged.select("doc_id", F.col("worst").isNotNull().alias("contaminated"), "worst.item_id", "worst.coverage")

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -32,15 +33,26 @@ def plain_tiles(item, doc, min_match):
         tiles.append((i, j, size))
 
 
-def plain_overlap(docs, items):
+def plain_words(text):
+    spaced = regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]", r" \g<0> ", text or "")
+    return list(filter(None, (regex.sub(r"[^\p{L}\p{M}\p{N}]", "", word.lower()) for word in split_words(spaced))))
+
+
+def plain_overlap(docs, items, ignore_stock_phrases=False):
     def prepared(rows):
-        for key, text in rows:
-            bare = list(filter(None, (regex.sub(r"[^\p{L}\p{M}\p{N}]", "", w.lower()) for w in split_words(text))))
-            yield key, bare, {tuple(bare[start : start + 5]) for start in range(len(bare) - 4)}
+        bare = [(key, plain_words(text)) for key, text in rows]
+        return [(key, own, {tuple(own[at : at + 5]) for at in range(len(own) - 4)}) for key, own in bare if own]
 
-    for (doc_id, doc, doc_runs), (item_id, item, item_runs) in product(prepared(docs), prepared(items)):
-        if doc_runs & item_runs and (coverage := sum(t[2] for t in plain_tiles(item, doc, 5)) / len(item)) >= 0.5:
-            yield doc_id, item_id, coverage
+    docs, items = prepared(docs), prepared(items)
+    n_items = Counter(run for *_, runs in items for run in runs)
+    for item_id, item, item_runs in items:
+        stock = {at + step for at in range(len(item)) if n_items[tuple(item[at : at + 5])] > 8 for step in range(5)}
+        counted = (set(range(len(item))) - stock if ignore_stock_phrases else None) or set(range(len(item)))
+        for doc_id, doc, doc_runs in docs:
+            if doc_runs & item_runs or 3 <= len(item) < 5 or doc == item:
+                covered = {at + step for at, _, n in plain_tiles(item, doc, min(len(item), 5)) for step in range(n)}
+                if (coverage := len(covered & counted) / len(counted)) >= 0.5:
+                    yield doc_id, item_id, coverage
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -53,7 +65,7 @@ def test_tiles_equal_those_of_plain_greedy_tiling(item, doc, min_match):
 
 def test_the_job_agrees_with_tiling_every_pair(spark, corpus_dir, corpus):
     items = pq.read_table(f"{corpus_dir}/benchmark.parquet").to_pandas()
-    leaks = plain_overlap(zip(corpus.doc_id, corpus.text), zip(items.item_id, items.text))
+    leaks = plain_overlap(zip(corpus.doc_id, corpus.text), zip(items.item_id, items.text), True)
     leaks = sorted(leaks, key=lambda leak: leak[::-1])
     worst = {doc_id: (True, item_id, coverage) for doc_id, item_id, coverage in leaks}
     assert worst
@@ -75,6 +87,9 @@ def test_reordered_partial_and_odd_cases(documents, cluttered):
     ]
     items = cluttered(ITEMS, [(None, whole), (None, whole), (1, None), (2, ""), (3, " ".join(item[:4]))])
     found = find_benchmark_overlap(documents(rows), items).collect()
+    short = sorted((row.doc_id or 0, row.tiles[0].doc_start) for row in found if row.item_id == 3)
+    assert short == [(0, 0), (1, 15), (2, 0), (3, 0), (6, 150_000), (7, 0), (7, 0)]
+    found = [row for row in found if row.item_id != 3]
     assert sorted((row.doc_id or 0, row.item_id, row.coverage, row.tiles) for row in found) == [
         (0, None, 1.0, [(0, 0, 20)]),
         (1, None, 1.0, [(0, 15, 7), (7, 7, 7), (14, 0, 6)]),
@@ -100,7 +115,7 @@ def test_empty_tables(documents, cluttered):
     assert find_benchmark_overlap(documents([row]), cluttered(ITEMS, [])).isEmpty()
 
 
-def test_rows_with_a_null_or_shared_id_are_tiled_only_with_their_own_items(spark, documents, table, monkeypatch):
+def test_equal_excerpts_are_tiled_once_and_only_with_their_own_items(spark, documents, table, monkeypatch):
     tilings = spark.sparkContext.accumulator(0)
 
     def counted(*arguments):
@@ -112,4 +127,35 @@ def test_rows_with_a_null_or_shared_id_are_tiled_only_with_their_own_items(spark
     docs = documents([(doc_id, text) for _, text in items for doc_id in (None, 7)])
     found = find_benchmark_overlap(docs, table(ITEMS, *items)).collect()
     assert {(row.doc_id, row.item_id) for row in found} == {(doc_id, n) for n, _ in items for doc_id in (None, 7)}
-    assert len(found) == tilings.value == 60
+    assert (len(found), tilings.value) == (60, 30)
+
+
+def test_short_items_and_scripts_without_spaces_are_caught(spark, documents, table, tmp_path, reports):
+    # Made-up questions.
+    short, chinese = "What is photosynthesis exactly?", "光合作用需要哪些原料，又会产生什么物质？"
+    items = [(1, short), (2, chinese), (3, "Define entropy."), (4, "?!"), (5, None), (6, short.upper())]
+    rows = [(1, short), (2, f"{prose(0, 50)} {short} Well."), (3, "What is photosynthesis?"), (None, chinese)]
+    rows += [(5, f"老师问：{chinese[11:]}还有{chinese[:10]}"), (6, "光合作用很重要")]
+    rows += [(7, "define ENTROPY"), (8, "We define entropy as follows.")]
+    expected = list(plain_overlap(rows, items))
+    assert {(doc_id, item_id) for doc_id, item_id, _ in expected} >= {(1, 1), (2, 1), (None, 2), (5, 2), (7, 3)}
+    assert_rows(find_benchmark_overlap(documents(rows), table(ITEMS, *items)).drop("tiles"), expected)
+    assert "2 benchmark items have no words" in reports.text
+
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    table(ITEMS, *items).write.parquet(f"{tmp_path}/benchmark.parquet")
+    verdicts = benchmark_overlap(spark, str(tmp_path))
+    named = {1: 6, 2: 6, None: 2, 5: 2, 7: 3}
+    assert_rows(verdicts.drop("coverage"), [(doc_id, doc_id in named, named.get(doc_id)) for doc_id, _ in rows])
+
+
+def test_a_shared_instruction_alone_need_not_count_as_a_leak(documents, table, no_broadcast):
+    instruction = " ".join(words("instruction", 15))
+    items = [(number, f"{instruction} {prose(number, 2 + number % 9)}") for number in range(40)]
+    items += [(100 + number, prose("repeated", 12)) for number in range(10)]
+    rows = [(number, f"{prose(1000 + number, number)} {instruction}") for number in range(1, 30)]
+    rows += [(50, items[0][1]), (51, prose(8, 10)), (52, items[-1][1])]
+    found = find_benchmark_overlap(documents(rows), table(ITEMS, *items), ignore_stock_phrases=True)
+    expected = list(plain_overlap(rows, items, ignore_stock_phrases=True))
+    assert {doc_id for doc_id, *_ in expected} == {50, 51, 52}
+    assert_rows(found.drop("tiles"), expected)
