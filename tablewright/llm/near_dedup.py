@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.draws import uniform
+from tablewright.functions.numeric import add_up
 from tablewright.llm.words import hash_words, scramble, text_slices, window_hashes
 from tablewright.runtime import spread
 from tablewright.sources.workspace import checkpoint, fresh_folder
@@ -27,6 +28,8 @@ log = logging.getLogger(__name__)
 
 EMPTY_BIN = np.iinfo(np.uint64).max
 LEADER_GROWTH = 32
+PARITY_WORDS = 16
+MEMBERS_PER_SALT = 2048
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -65,6 +68,15 @@ def similarity_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
     return sketches
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bit per class of shingles that tells whether the set has an odd number of them (Sandes et al., 2020).
+
+    Where the bits of two sets differ, one has a shingle that the other lacks. So they bound the overlap from above.
+    """
+    counts = np.bincount((scramble(shingles) % (64 * PARITY_WORDS)).view(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits(counts % 2 == 1).view(np.int64)
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links, a hundred batches at a time, by links to the smallest node that they connect."""
     for some in batched(batches, 100):
@@ -119,7 +131,8 @@ def _band_buckets(sets: DataFrame) -> DataFrame:
     leaders = checkpoint(members.groupBy("bucket").agg(F.max_by("set_id", "company").alias("leader")))
     led = members.join(leaders, "bucket").withColumn("leads", F.col("set_id") == F.col("leader"))
     led = checkpoint(led.drop("company", "leader"))
-    return led.withColumns({"component": F.col("set_id"), "shareable": F.col("size")})
+    unsplit = {"parity": F.lit(None).cast("array<long>"), "n_salts": F.lit(1)}
+    return led.withColumns({"component": F.col("set_id"), "shareable": F.col("size")} | unsplit)
 
 
 def _prefix_buckets(owners: DataFrame, min_percent: int) -> DataFrame:
@@ -128,36 +141,56 @@ def _prefix_buckets(owners: DataFrame, min_percent: int) -> DataFrame:
     If a shingle is the rarest that two sets share, neither can share more than that shingle and its commoner ones.
     A set stays out of the buckets where this ``shareable`` number is too small for any link. Boilerplate, and the
     unedited part of many variants, are common, so they no longer bring together sets that differ otherwise.
+    Shingles that occur in the very same sets, as those around one edit do, share a bucket.
     """
-    size = F.size("shingles").cast("long").alias("size")
-    occurrences = owners.select("set_id", "component", size, F.explode("shingles").alias("bucket"))
-    summaries = occurrences.groupBy("bucket").agg(
+    identity = ["set_id", "variant"]
+    owners = owners.withColumns({"variant": F.hash("shingles"), "size": F.size("shingles").cast("long")})
+    occurrences = owners.select(*identity, "component", "size", F.explode("shingles").alias("shingle"))
+    summaries = occurrences.groupBy("shingle").agg(
         F.count("*").alias("frequency"),
+        F.bit_xor(F.xxhash64(*identity)).alias("bucket"),
         F.min("size").alias("least_size"),
         (F.min("component") < F.max("component")).alias("is_mixed"),
     )
     mixed = checkpoint(summaries.where(F.col("is_mixed")))
-    shareable = F.dense_rank().over(Window.partitionBy("set_id").orderBy(F.desc("frequency"), "bucket"))
-    ranked = occurrences.join(mixed, "bucket").withColumn("shareable", shareable.cast("long"))
-    can_link = _is_enough(F.col("shareable"), F.col("size"), F.greatest("least_size", "shareable"), min_percent)
-    return checkpoint(ranked.where(can_link).select(*occurrences.columns, "shareable"))
+    commonest_first = Window.partitionBy(*identity).orderBy(F.desc("frequency"), "bucket", "shingle")
+    ranked = occurrences.join(mixed, "shingle").withColumn("shareable", F.dense_rank().over(commonest_first))
+    shareable = F.col("shareable").cast("long")
+    can_link = _is_enough(shareable, F.col("size"), F.greatest("least_size", shareable), min_percent)
+    placed = ranked.where(can_link).groupBy(*identity, "component", "size", "bucket")
+    placed = placed.agg(F.max(shareable).alias("shareable")).join(owners.select(*identity, "parity"), identity)
+    return checkpoint(placed.drop("variant"))
 
 
-def _verified_links(members: DataFrame, shingled: DataFrame, min_percent: int) -> DataFrame:
-    """Compare leaders with their buckets' members of other components, and return the components that link."""
-    fields = ["set_id", "component", "size", "shareable"]
+def _candidate_pairs(members: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs of a leader and a member of another component in its bucket that sizes and parity bits let link.
+
+    A crowded bucket's members are dealt over several salts, and its leaders are copied to each.
+    """
+    fields = F.struct("set_id", "component", "size", "shareable", "parity")
+    dealt = members.select("bucket", F.pmod(F.hash("set_id"), "n_salts").alias("salt"), fields.alias("member"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
+    copied = members.where(F.col("leads")).select("bucket", every_salt.alias("salt"), fields.alias("leader"))
+
     member, leader = F.col("member"), F.col("leader")
-    best_overlap = F.least(member["shareable"], leader["shareable"])
-    pairs = (
-        members.select("bucket", F.struct(*fields).alias("member"))
-        .join(members.where(F.col("leads")).select("bucket", F.struct(*fields).alias("leader")), "bucket")
+    differences = [member["parity"][word].bitwiseXOR(leader["parity"][word]) for word in range(PARITY_WORDS)]
+    unshared = add_up(list(map(F.bit_count, differences)))
+    best_overlap = F.least(member["shareable"], leader["shareable"], (member["size"] + leader["size"] - unshared) / 2)
+    ends = [F.struct(end["set_id"].alias("set_id"), end["component"].alias("component")) for end in (member, leader)]
+    return (
+        dealt.join(copied, ["bucket", "salt"])
         .where(member["component"] != leader["component"])
         .where(_is_enough(best_overlap, member["size"], leader["size"], min_percent))
-        .select(F.least(member, leader).alias("a"), F.greatest(member, leader).alias("b"))
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .select("a.set_id", "a.component", "b.set_id", "b.component")
         .toDF("left_id", "left", "right_id", "right")
         .distinct()
     )
+
+
+def _verified_links(pairs: DataFrame, shingled: DataFrame, min_percent: int) -> DataFrame:
+    """Compare the pairs on their full sets, and return the components that link."""
+    shingled = shingled.select("set_id", "shingles")
     with_sets = pairs.join(shingled.toDF("left_id", "left_set"), "left_id")
     with_sets = with_sets.join(shingled.toDF("right_id", "right_set"), "right_id")
     overlap = F.size(F.array_intersect("left_set", "right_set")).cast("long")
@@ -172,11 +205,13 @@ def _unsettled(members: DataFrame, n_leaders: float) -> DataFrame:
     """
     shares = members.groupBy("bucket", "component").count()
     summaries = shares.groupBy("bucket").agg(
-        F.max_by("component", "count").alias("largest"), (F.sum("count") - F.max("count")).alias("outsiders")
+        F.max_by("component", "count").alias("largest"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.ceil(F.sum("count") / MEMBERS_PER_SALT).cast("int").alias("n_salts"),
     )
     mixed = checkpoint(summaries.where(F.col("outsiders") > 0))
     leads = (F.col("component") != F.col("largest")) & (uniform(0, "set_id") * F.col("outsiders") < n_leaders)
-    return members.join(mixed, "bucket").withColumn("leads", leads).drop("largest", "outsiders")
+    return members.drop("n_salts").join(mixed, "bucket").withColumn("leads", leads).drop("largest", "outsiders")
 
 
 def find_near_copies(
@@ -189,14 +224,16 @@ def find_near_copies(
 
     Equal sets are merged first. The others are candidates if a band of their sketches agrees; with the defaults, a
     pair at the threshold fails to in 5 cases of a million, and one at 85% in 6 of 100 billion. Every link is confirmed
-    on the full sets. A bucket is never expanded into all its pairs. One set leads: it is compared with the members
-    that are not yet in its component, and then leaves. The sets whose buckets still hold two components move to the
-    far emptier buckets of their rarest shingles. There the step repeats, with more leaders each time, until every
-    bucket is settled, so no candidate that could join two groups is passed over.
+    on the full sets. In each bucket one set leads: it is compared with the members that are not yet in its component,
+    and then leaves. The sets whose buckets still hold two components move to the far emptier buckets of their rarest
+    shingles. There the step repeats, with more leaders each time, until every bucket is settled, so no candidate
+    that could join two groups is passed over. Texts without rare shingles, such as filled-in forms, stay in crowded
+    buckets, and every pair of those is tested on 1,024 parity bits. That test moves no data but is quadratic.
 
     A text that is null or has no words is linked with nothing. A row without id joins the group of an equal set, if
-    one has an id, and else has a null component and is kept. Rows that share an id count as one document and should
-    share its text. Other columns are ignored, and no rows give no rows.
+    one has an id, and else has a null component and is kept. Repeated rows get equal results and add no
+    comparison. Rows that share just their id are each linked by their own text, and sets whose smallest ids are equal
+    are one group. Other columns are ignored, and no rows give no rows.
     """
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
 
@@ -217,8 +254,14 @@ def find_near_copies(
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            sets = [shingles.view(np.int64) for shingles in shingle_sets(rows["text"], shingle_words)]
-            yield pa.record_batch({"set_id": rows["doc_id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
+            sets = list(shingle_sets(rows["text"], shingle_words))
+            yield pa.record_batch(
+                {
+                    "set_id": rows["doc_id"],
+                    "shingles": pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64())),
+                    "parity": list(map(parity_bits, sets)),
+                }
+            )
 
     sketched = checkpoint(texts.mapInArrow(sketch, "doc_id long, size long, digest binary, buckets array<long>"))
     sets = checkpoint(
@@ -229,8 +272,13 @@ def find_near_copies(
     members = _band_buckets(sets)
     candidates = members.select(F.col("set_id").alias("doc_id")).distinct().hint("shuffle_hash")
     shingled = checkpoint(
-        texts.join(candidates, "doc_id", "left_semi").mapInArrow(shingle, "set_id long, shingles array<long>")
+        texts.join(candidates, "doc_id", "left_semi")
+        .mapInArrow(shingle, "set_id long, shingles array<long>, parity array<long>")
+        .where(F.size("shingles") > 0)
     )
+    # Repeated rows would multiply the comparisons, but dropping them shuffles all sets, so first see if there are any.
+    if not sketched.groupBy("doc_id").count().dropna().where(F.col("count") > 1).isEmpty():
+        shingled = checkpoint(shingled.distinct())
 
     groups = sets.select("digest", F.col("set_id").alias("component"))
     merged_component = F.coalesce("root", "component")
@@ -239,7 +287,8 @@ def find_near_copies(
         if members.isEmpty():
             break
         log.info("Comparing near copies with the leaders of their buckets, step %d", step)
-        merges = connected_components(_verified_links(members, shingled, min_percent)).toDF("component", "root")
+        links = _verified_links(_candidate_pairs(members, min_percent), shingled, min_percent)
+        merges = connected_components(links).toDF("component", "root")
         groups = groups.join(merges, "component", "left").withColumn("component", merged_component).drop("root")
         followers = members.where(~F.col("leads")).join(merges, "component", "left")
         followers = checkpoint(followers.withColumn("component", merged_component).drop("root"))

@@ -6,7 +6,7 @@ import pytest
 
 from tablewright.llm import near_dedup
 from tablewright.llm.near_dedup import EMPTY_BIN, connected_components, find_near_copies, similarity_sketches
-from tests.llm.texts import split_words, words
+from tests.llm.texts import filled_in_forms, split_words, words
 from tests.support import assert_rows
 
 
@@ -86,3 +86,35 @@ def test_odd_texts_and_the_exact_threshold(documents):
 
 def test_no_documents(documents):
     assert find_near_copies(documents([])).isEmpty()
+
+
+@pytest.fixture
+def comparisons(monkeypatch):
+    """For each step, how many pairs of full sets it compares."""
+    counts, verify = [], near_dedup._verified_links
+
+    def counted(pairs, shingled, min_percent):
+        ids = shingled.select("set_id")
+        counts.append(pairs.join(ids.toDF("left_id"), "left_id").join(ids.toDF("right_id"), "right_id").count())
+        return verify(pairs, shingled, min_percent)
+
+    monkeypatch.setattr(near_dedup, "_verified_links", counted)
+    return counts
+
+
+def test_filled_in_forms_lose_no_link_and_few_of_their_pairs_are_compared(documents, comparisons, monkeypatch):
+    monkeypatch.setattr(near_dedup, "MEMBERS_PER_SALT", 40)
+    rows = list(enumerate(filled_in_forms(1000)))
+    expected = compare_all_pairs(rows)
+    assert not all(kept for *_, kept in expected)
+    assert_rows(find_near_copies(documents(rows)), expected)
+    assert comparisons[0] < 32 * len(rows) and sum(comparisons[1:]) < len(rows)
+
+
+def test_repeated_rows_add_no_comparison_and_each_text_of_an_id_links(documents, comparisons):
+    first, second = " ".join(words(1, 90)), " ".join(words(2, 90))
+    rows = [(1, first), (2, f"{first} more")] * 300
+    assert_rows(find_near_copies(documents(rows)), [(1, 86, 1, True), (2, 87, 1, False)] * 300)
+    assert comparisons == [1]
+    found = find_near_copies(documents([*rows[:2], (2, second), (2, None), (3, f"{second} more")]))
+    assert_rows(found.select("doc_id", "component_id"), [(1, 1), (2, 1), (2, 1), (2, 2), (3, 1)])

@@ -21,5 +21,11 @@ def prose(seed, count, language="south"):
     return "".join(word + draw.choice([" "] * 8 + [". ", ".\n"]) for word in words(seed, count, language))
 
 
+def filled_in_forms(count):
+    """Texts of 16 fixed phrases, each followed by one of 8 answers, so that none has a rare shingle."""
+    draw, phrases = random.Random(0), [" ".join(words(f"phrase {number}", 14)) for number in range(16)]
+    return [" ".join(f"{phrase} answer{draw.randrange(8)}" for phrase in phrases) for _ in range(count)]
+
+
 def split_words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
