@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.numeric import evaluated_once
 from tablewright.llm.words import scramble
 from tablewright.runtime import collect_tuples, small_frame, spread, task_count
 from tablewright.sources.workspace import checkpoint
@@ -20,6 +21,7 @@ from tablewright.sources.workspace import checkpoint
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_AND_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 MAX_SOURCES = 100_000
+MIX_POSITION = "mix_position"
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,8 @@ class Mixture:
 
     ``documents`` has ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken`` for every input row.
     ``spans`` says which words fill each ``slot`` of each ``shard``: from ``block_offset`` on, the ``n_words`` words
-    that begin at ``first_word`` of the document, in pass ``epoch`` over its source.
+    that begin at ``first_word`` of the document, in pass ``epoch`` over its source. ``mix_position`` rises through
+    the shards, their slots and the spans in each.
     """
 
     documents: DataFrame
@@ -98,6 +101,7 @@ def mix_sources(
     block_words: int = 1024,
     shard_blocks: int = 4096,
     seed: int = 0,
+    max_sources: int = MAX_SOURCES,
 ) -> Mixture:
     """Plan a mix of ``size_ratio`` times the words of ``docs`` (``doc_id``, ``source``, ``text``), shared by weight.
 
@@ -105,7 +109,8 @@ def mix_sources(
     of a source are laid end to end and cut into blocks of ``block_words``. Each shard of ``shard_blocks`` slots draws
     how many go to each source. A source's slots run through a new permutation of its full blocks in every epoch,
     with the short block at its end coming last. Its last slot is cut so that it gives its target to the word.
-    The plan depends on the rows and the seed, not on their order or partitioning.
+    The plan depends on the rows and the seed, not on their order or partitioning. The driver holds a few numbers per
+    source, and refuses more than ``max_sources`` of them, or than ``weights`` names if that is more.
 
     Words lie between ASCII white space. A null or blank text has size 0 and is never taken, and a long one spans
     several blocks. Null is a source like any other, and a source without a weight gives nothing. Every row counts,
@@ -116,7 +121,8 @@ def mix_sources(
     texts = spread(docs.select("doc_id", "source", "text"))
     sized = checkpoint(texts.select("doc_id", "source", _row_key().alias("row_key"), size.alias("size")))
 
-    totals = collect_tuples(sized.groupBy("source").sum("size").orderBy("source"), "sources", MAX_SOURCES)
+    totals = sized.groupBy("source").sum("size").orderBy("source")
+    totals = collect_tuples(totals, "sources for max_sources", max(max_sources, len(weights)))
     names, sizes = [name for name, _ in totals], [words for _, words in totals]
     caps = [max_epochs * words for words in sizes]
     targets = share_out(Fraction(size_ratio) * sum(sizes), [weights.get(name, 0) for name in names], caps)
@@ -183,6 +189,7 @@ def mix_sources(
         .where(span_end > span_start)
         .withColumns({"block_offset": span_start - block_start, "first_word": span_start - start})
         .withColumn("n_words", span_end - span_start)
+        .withColumn(MIX_POSITION, (F.col("shard") * shard_blocks + F.col("slot")) * block_words + F.col("block_offset"))
     )
     taken = spans.groupBy("row_key", "start").agg(F.sum("n_words").alias("taken"))
     documents = laid_out.join(taken, ["row_key", "start"], "left").fillna({"taken": 0})
@@ -193,7 +200,11 @@ def mix_sources(
 
 
 def packed_blocks(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Carry out the plan as training blocks: ``shard``, ``slot``, ``source`` and the block's ``words``."""
+    """Carry out the plan for the same ``docs`` as training blocks: ``shard``, ``slot``, ``source`` and ``words``.
+
+    A null or blank text is in no block, a long one is in several, and a repeated row gives its words again. A null
+    source stays null. Other columns are ignored, and an empty plan gives no rows.
+    """
     texts = docs.select(_row_key().alias("row_key"), "text").dropDuplicates(["row_key"])
     span = F.struct("shard", "slot", "source", "block_offset", "first_word", "n_words")
     wanted = mixture.spans.groupBy("row_key").agg(F.collect_list(span).alias("spans"))
@@ -209,26 +220,40 @@ def packed_blocks(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Carry out the plan as rows of ``docs``: each once for every epoch that takes from it.
+    """Carry out the plan for the same ``docs`` as their rows: one for every span, with its ``mix_position``.
 
-    The text is unchanged where an epoch takes all of it, and else holds just the words taken, with their spacing.
+    In order of that position the rows run through the shards and slots. The text is unchanged where a span is the
+    whole document, and else holds the span's words with their spacing, so no row ever skips part of a document.
+
+    A null or blank text gives no row, a long one gives a row per block, and a repeated row gives its own. Other
+    columns are carried along, but for one named ``mix_position``. An empty plan gives no rows.
     """
-    rows = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    span = F.struct(F.col("first_word").cast("int").alias("first"), F.col("n_words").cast("int").alias("length"))
-    passes = mixture.spans.groupBy("row_key", "start", "epoch").agg(
-        F.sort_array(F.collect_list(span)).alias("spans"), (F.sum("n_words") < F.max("size")).alias("in_part")
+    rows = docs.drop(MIX_POSITION).select(_row_key().alias("row_key"), F.struct("*").alias("row"))
+    span = F.struct("first_word", "n_words", MIX_POSITION).cast("struct<first: int, length: int, position: long>")
+    wanted = mixture.spans.groupBy("row_key", "start").agg(
+        F.collect_list(span).alias("spans"), (F.min("n_words") < F.max("size")).alias("is_cut")
     )
-    words = F.when(F.col("in_part"), F.regexp_extract_all("row.text", F.lit(WORD_AND_SPACE), 0))
-    words_taken = F.flatten(F.transform("spans", lambda span: F.slice("words", span["first"] + 1, span["length"])))
-    text = F.when(F.col("words").isNull(), F.col("row.text")).otherwise(F.array_join(words_taken, ""))
-    copies = rows.join(passes, "row_key").withColumn("words", words)
-    return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
+    def passage(span: Column) -> Column:
+        cut_out = F.array_join(F.slice("words", span["first"] + 1, span["length"]), "")
+        row = F.col("row").withField("text", F.coalesce(cut_out, "row.text"))
+        return row.withField(MIX_POSITION, span["position"])
+
+    words = F.when(F.col("is_cut"), F.regexp_extract_all("row.text", F.lit(WORD_AND_SPACE), 0))
+    taken = rows.dropDuplicates(["row_key"]).join(wanted, "row_key").withColumn("words", evaluated_once(words))
+    return taken.select(F.inline(F.transform("spans", passage)))
 
-def rotating_weights(docs: DataFrame, pattern: Sequence[float] = (5, 2, 1)) -> dict[str | None, float]:
-    """Deal the weights of ``pattern`` to the sources again and again, in code point order with null last."""
+
+def rotating_weights(
+    docs: DataFrame, pattern: Sequence[float] = (5, 2, 1), max_sources: int = MAX_SOURCES
+) -> dict[str | None, float]:
+    """Deal the weights of ``pattern`` to the sources again and again, in code point order with null last.
+
+    More than ``max_sources`` sources raise an error, since the driver holds them all.
+    """
     sources = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
-    return {name: weight for (name,), weight in zip(collect_tuples(sources, "sources", MAX_SOURCES), cycle(pattern))}
+    names = collect_tuples(sources, "sources for max_sources", max_sources)
+    return {name: weight for (name,), weight in zip(names, cycle(pattern))}
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.names import column
 from tablewright.llm.words import text_slices
 from tablewright.runtime import broadcast_limit, small_frame, spread, task_count
 from tablewright.sources import files
@@ -181,8 +182,10 @@ def _encoder_per_worker(spark: SparkSession, tokenizer: TokenizerFile) -> Callab
     return lambda: slot.value.setdefault("encoder", Encoder(tokenizer))
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: TokenizerFile, end_id: int) -> DataFrame:
-    """Encode ``text``, end every document with ``end_id``, and store the ids in ascending order of ``doc_id``.
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer: TokenizerFile, end_id: int, order_by: str = "doc_id"
+) -> DataFrame:
+    """Encode ``text``, end every document with ``end_id``, and store the ids in order of the integer ``order_by``.
 
     Each range of documents becomes three flat little-endian files that can be memory-mapped: ``<stem>.bin`` with
     the ids, 16 bits wide if they all fit and else 32; ``<stem>.idx`` with the 64-bit offset of every document and
@@ -190,9 +193,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: TokenizerFile, en
     parts and gives each its ``base``, the number of ids in all earlier parts. It is written last and names only the
     files of task attempts that finished, so a lost executor leaves nothing that a reader would see.
 
-    A null text counts as empty and is stored as ``end_id`` alone. Every row is stored: null ids come first, and
-    rows that share an id are ordered by a hash of their text. Other columns are ignored, and no rows give an empty
-    manifest. Executors reach ``folder`` through PyArrow; it must not hold a manifest yet.
+    A null text counts as empty and is stored as ``end_id`` alone, and a very long one is stored whole. Every row is
+    stored: those with a null in ``order_by`` come first, and ties are ordered by a hash of their text. Other columns
+    are ignored, and no rows give an empty manifest. Executors reach ``folder`` through PyArrow; it must not hold a
+    manifest yet.
     """
     spark = docs.sparkSession
     folder = files.absolute(spark, folder)
@@ -227,8 +231,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: TokenizerFile, en
                 n_docs, n_tokens = n_docs + rows.num_rows, int(ends[-1])
         yield pa.record_batch({"part": [task.partitionId()], "stem": [stem], "docs": [n_docs], "tokens": [n_tokens]})
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    order = ["doc_id", F.xxhash64("text")]
+    numbers = [column(name).cast("long") for name in dict.fromkeys(["doc_id", order_by])]
+    texts = docs.select(*numbers, F.coalesce("text", F.lit("")).alias("text"))
+    order = [column(order_by), F.xxhash64("text")]
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     parts = sorted(in_order.mapInArrow(write_part, "part long, stem string, docs long, tokens long").collect())
 

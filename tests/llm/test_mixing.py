@@ -1,11 +1,13 @@
 from collections import Counter
 from fractions import Fraction
+from itertools import batched
 
 import numpy as np
 import pytest
 
 from tablewright.llm import mixing
 from tablewright.llm.mixing import draw_source_counts, mix_sources, mixed_documents, packed_blocks, permute, share_out
+from tablewright.llm.words import scramble
 from tests.llm.texts import split_words
 from tests.support import assert_close, assert_rows, to_pandas
 
@@ -51,6 +53,19 @@ def test_the_job_meets_every_target(spark, corpus_dir, corpus):
     assert result.taken.between(result.target // result.source_size * result["size"], 2 * result["size"]).all()
 
 
+def test_every_document_gives_the_words_that_lie_in_the_blocks_drawn(spark, corpus_dir):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    result = to_pandas(mixing.source_mix(spark, corpus_dir), "doc_id")
+    result["row_key"] = to_pandas(docs.select("doc_id", mixing._row_key().alias("row_key")), "doc_id").row_key
+    keys = np.random.default_rng(0).integers(1 << 63, size=(result.source.nunique(), 1), dtype=np.uint64)
+    for key, (_, own) in zip(keys, result.sort_values("row_key").groupby("source")):
+        owners = own.doc_id.repeat(own["size"]).tolist()
+        blocks, n_full = list(batched(owners, 1024)), len(owners) // 1024
+        orders = [permute(np.arange(n_full), np.full(n_full, n_full), scramble(key + epoch)) for epoch in (0, 1)]
+        drawn = [owner for order in orders for at in [*order, *range(n_full, len(blocks))] for owner in blocks[at]]
+        assert Counter(drawn[: round(own.target.iloc[0])]) == Counter(dict(zip(own.doc_id, own.taken)))
+
+
 def test_blocks_and_documents_hold_what_the_plan_takes(cluttered, no_broadcast):
     rows = [(n, ["hot", "hot", None, "thin"][n % 4], numbered_words(n, n % 37)) for n in range(200)]
     rows.append((200, "hot", numbered_words(200, 50_000)))
@@ -68,8 +83,11 @@ def test_blocks_and_documents_hold_what_the_plan_takes(cluttered, no_broadcast):
     assert Counter(int(word.split(":")[0]) for word in uses.elements()) == Counter({r.doc_id: r.taken for r in planned})
 
     mixed = mixed_documents(docs, mixture)
-    assert mixed.columns == docs.columns
-    assert Counter(word for row in mixed.collect() for word in row.text.split()) == uses
+    assert mixed.columns == [*docs.columns, "mix_position"]
+    passages = [row.text.split() for row in mixed.orderBy("mix_position").collect()]
+    in_slot_order = sorted(blocks, key=lambda block: (block.shard, block.slot))
+    assert [word for own in passages for word in own] == [word for block in in_slot_order for word in block.words]
+    assert all((np.diff([int(word.split(":")[1]) for word in own]) == 1).all() for own in passages)
 
 
 def test_nulls_repeated_rows_and_unweighted_sources(cluttered):
