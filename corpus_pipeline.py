@@ -1,7 +1,8 @@
 """From raw documents to token files for training.
 
 Documents of uncertain language, near copies and documents that hold benchmark items go. The rest is mixed to the
-sources' target weights and stored as token ids. Each stage is written as Parquet and read again by the next.
+sources' target weights and stored as token ids in the mixed order. Each stage is written as Parquet and read again by
+the next.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.decontamination import find_benchmark_overlap
 from tablewright.llm.language import fit_dictionaries, identify_language
-from tablewright.llm.mixing import mix_sources, mixed_documents, rotating_weights
+from tablewright.llm.mixing import MIX_POSITION, mix_sources, mixed_documents, rotating_weights
 from tablewright.llm.near_dedup import find_near_copies
 from tablewright.llm.tokens import TokenizerFile, read_token_files, write_token_files
 from tablewright.sources.workspace import checkpoint, fresh_folder
@@ -33,7 +34,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Learn the languages from the documents that name theirs, and drop those that no language clearly fits.
 
     Null texts and texts without letters go; so does everything if no document names a language. Nulls in other
-    columns and repeated rows pass. As in all stages, extra columns are dropped and no rows give no rows.
+    columns and repeated rows pass, and a very long text is judged whole. As in all stages, extra columns are dropped
+    and no rows give no rows.
     """
     identified = identify_language(docs.select(DOCUMENT_COLUMNS), fit_dictionaries(docs))
     return identified.where(~F.col("rejected")).select(DOCUMENT_COLUMNS)
@@ -43,6 +45,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the document with the smallest id of each group of near copies.
 
     Texts without words and rows without id belong to no group and stay. Rows that share an id stay or go together.
+    A very long text is compared whole.
     """
     copies = checkpoint(find_near_copies(docs).where(~F.col("kept")).select("doc_id"))
     strategy = "broadcast" if copies.count() <= MAX_BROADCAST_IDS else "shuffle_hash"
@@ -50,12 +53,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item or more, in any order.
+    """Drop the documents that hold half of a benchmark item or more, in any order and not counting stock phrases.
 
-    Null and short texts stay. Rows that share an id, or all lack one, stay or go together.
+    Texts without words stay, and a very long one is searched whole. Rows that share an id, or all lack one, stay or
+    go together.
     """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = checkpoint(find_benchmark_overlap(docs, benchmark).select(F.col("doc_id").alias("leak_id")))
+    overlap = find_benchmark_overlap(docs, benchmark, ignore_stock_phrases=True)
+    leaks = checkpoint(overlap.select(F.col("doc_id").alias("leak_id")))
     strategy = "broadcast" if leaks.count() <= MAX_BROADCAST_IDS else "shuffle_hash"
     is_leak = F.col("doc_id").eqNullSafe(F.col("leak_id"))
     return docs.select(DOCUMENT_COLUMNS).join(leaks.hint(strategy), is_leak, "left_anti")
@@ -64,7 +69,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources to 150% of their words, with weights of 5, 2 and 1 in turn and at most two epochs each.
 
-    A document appears under its own id once for each epoch that takes from it, cut to the words taken. Null is a
+    Every unbroken passage that a block takes from a document becomes a row under that document's id, so a very long
+    text gives many. One more column, ``mix_position``, holds their order, which a Parquet table would lose. Null is a
     source like any other, repeated rows count as documents of their own, and texts without words go.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
@@ -75,10 +81,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files, and list each document's place and checksum in them as read back.
 
-    Every row is stored, in order of id with null first. A null text is stored as the end id alone.
+    Every row is stored whole, however long, and ends with the end id; a null text is that id alone. The order is that
+    of ``mix_position`` or, for documents that were not mixed, of their ids with null first.
     """
     folder = fresh_folder(spark, "token_files")
-    write_token_files(docs, folder, TokenizerFile.read(), END_OF_DOCUMENT)
+    order_by = MIX_POSITION if (MIX_POSITION, "bigint") in docs.dtypes else "doc_id"
+    write_token_files(docs, folder, TokenizerFile.read(), END_OF_DOCUMENT, order_by)
     log.info("Token files are in %s", folder)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
