@@ -14,7 +14,6 @@ from tablewright.functions.draws import uniform
 from tablewright.runtime import collect_tuples, spread
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 # Further into a text, matches come from the text itself rather than the dictionary, so it is compressed in pieces.
 PIECE_BYTES = 2048
 # A few words alone would be stored uncompressed, at one size in every language. With this after them they never are.
@@ -27,16 +26,20 @@ def _letters(text: Column) -> Column:
 
 
 def fit_dictionaries(
-    labelled: DataFrame, docs_per_language: int = 500, dictionary_bytes: int = 64 << 10
+    labelled: DataFrame, docs_per_language: int = 500, dictionary_bytes: int = 64 << 10, max_languages: int = 500
 ) -> dict[str, bytes]:
     """Build a raw-content dictionary for every ``lang`` of the rows ``doc_id``, ``text`` and ``lang``.
 
     At most ``docs_per_language`` documents are sampled, by a hash of their id. Their distinct lines fill the
     dictionary in hash order, those that repeat coming last, since boilerplate says little about a language.
-    Rows with a null in any of the three columns, or without a letter, teach nothing. No rows give no dictionaries.
+    Every task holds all dictionaries, so more than ``max_languages`` languages raise an error.
+
+    Rows with a null in any of the three columns, or without a letter, teach nothing. A very long text offers all its
+    lines. A repeated row takes another place in the sample, and its lines count as repeating. Other columns are
+    ignored, and no rows give no dictionaries.
     """
     usable = labelled.select("doc_id", "text", "lang").dropna().where(F.col("text").rlike(r"\p{L}"))
-    sizes = dict(collect_tuples(usable.groupBy("lang").count(), "languages", MAX_LANGUAGES))
+    sizes = dict(collect_tuples(usable.groupBy("lang").count(), "languages for max_languages", max_languages))
     if not sizes:
         return {}
     # Only a shortlist of about twice the sample is ranked, so that no language's rows all meet in one task.

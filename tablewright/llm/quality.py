@@ -38,7 +38,10 @@ def learn_word_vectors(
 
     Words are hashed into ``n_slots``, which bounds the table whatever the vocabulary. Each slot has a sparse random
     index vector, and gathers those of the ``window`` words on either side of its occurrences. Its word vector is
-    that context plus its own index vector, both at unit length. Null texts add nothing.
+    that context plus its own index vector, both at unit length.
+
+    Null and empty texts add nothing, a very long one counts whole, and a repeated row counts again. Other columns
+    are ignored. With no rows, every slot has just its index vector.
     """
     rng = np.random.default_rng(seed)
     places = rng.random((dimensions, n_slots)).argsort(axis=0)[: len(INDEX_SIGNS)].astype(np.int16)
@@ -176,14 +179,16 @@ def fit_quality_model(
     hidden_units: int = 32,
     steps: int = 1500,
     seed: int = 0,
+    n_slots: int = 1 << 15,
 ) -> QualityModel:
     """Learn word vectors from all of ``docs`` (``doc_id``, ``text``), and the network from ``labels``.
 
     ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. At most ``max_training_rows`` of them are sampled, by a hash
     of the id, and only their features reach the driver. Rows with a null id or any other label are ignored, as are
     other columns. A document counts once, with the lower of its labels. Without labels every text scores 0.5.
+    Raise ``n_slots``, the number of word vectors, for a large vocabulary.
     """
-    vectors = learn_word_vectors(docs, seed=seed)
+    vectors = learn_word_vectors(docs, n_slots, seed=seed)
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):

@@ -86,3 +86,26 @@ def test_lines_with_a_hot_window_a_long_text_and_odd_ids(documents):
 @pytest.mark.parametrize("operator", [find_exact_copies, remove_repeated_lines])
 def test_no_documents(documents, operator):
     assert operator(documents([])).isEmpty()
+
+
+def test_the_copies_of_the_corpus_match_a_dictionary_of_texts(spark, corpus_dir, corpus):
+    expected = [
+        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in corpus.doc_id.groupby(corpus.text.fillna("")).agg(list).items()
+        for doc_id in ids
+    ]
+    assert_rows(exact_dedup.exact_copies(spark, corpus_dir), expected)
+
+
+def test_the_lines_of_the_corpus_match_one_sweep_with_a_set_of_windows(spark, corpus_dir, corpus):
+    seen, expected = set(), []
+    for doc_id, text in zip(corpus.doc_id, corpus.text):
+        lines, gone = text.split("\n"), set()
+        filled = [(number, bare) for number, line in enumerate(lines) if (bare := line.strip(" \t\r"))]
+        for numbers, window in (zip(*filled[start : start + 3]) for start in range(len(filled) - 2)):
+            if window in seen:
+                gone.update(range(numbers[0], numbers[-1] + 1))
+            seen.add(window)
+        remaining = "\n".join(line for number, line in enumerate(lines) if number not in gone)
+        expected.append((doc_id, remaining, len(lines), len(gone)))
+    assert_rows(exact_dedup.repeated_lines(spark, corpus_dir), expected)

@@ -1,5 +1,11 @@
 import os
 import zlib
+from itertools import batched
+
+import pyarrow as pa
+import pytest
+import regex
+import zstandard
 
 from tablewright.llm.language import fit_dictionaries, identify_language, language_id
 from tests.llm.texts import SYLLABLES, prose
@@ -54,3 +60,31 @@ def test_empty_tables(cluttered, documents):
     assert fit_dictionaries(cluttered(LABELLED, [])) == {}
     assert identify_language(documents([]), SAMPLES).isEmpty()
     assert_rows(identify_language(documents([(1, "text")]), {}).select("lang_pred", "score"), [("und", 0.0)])
+
+
+def test_the_job_matches_compressing_every_text_in_plain_python(spark, corpus_dir, corpus):
+    learned_from = corpus[[zlib.crc32(str(doc_id).encode()) % 4 != 2 for doc_id in corpus.doc_id]]
+    dictionaries = fit_dictionaries(spark.createDataFrame(pa.table(learned_from[["doc_id", "text", "lang"]])))
+    window_log = (max(map(len, dictionaries.values())) + 2048).bit_length()
+    search = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 4, "search_log": 4, "hash_log": 17, "chain_log": 17}
+    settings = zstandard.ZstdCompressionParameters(window_log=window_log, write_content_size=False, **search)
+    compressors = {}
+    for lang, content in dictionaries.items():
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        compressors[lang] = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
+
+    def guess(text):
+        letters = " ".join(regex.findall(r"[\p{L}\p{M}]+", text.lower())).encode()
+        pieces = [b" " + bytes(piece) + b" " * 32 for piece in batched(letters, 2048)]
+        sizes = sorted((sum(len(compress(piece)) for piece in pieces), lang) for lang, compress in compressors.items())
+        return (sizes[0][1], 1 - sizes[0][0] / sizes[1][0]) if letters else ("und", 0.0)
+
+    expected = [(doc_id, *guess(text)) for doc_id, text in zip(corpus.doc_id, corpus.text)]
+    assert_rows(language_id(spark, corpus_dir).select("doc_id", "lang_pred", "score"), expected)
+
+
+def test_the_number_of_languages_is_a_parameter(cluttered):
+    rows = cluttered(LABELLED, [(number, "some words", f"language {number}") for number in range(3)])
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_dictionaries(rows, max_languages=2)

@@ -1,8 +1,14 @@
 from collections import Counter
+from functools import partial
+from itertools import batched, pairwise
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tablewright.llm.mixing import mix_sources
+from tablewright.llm.tokens import TokenizerFile, read_token_files
 from tests.llm.texts import prose, split_words
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -25,7 +31,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, cluttered, folder, re
 
     index = corpus_pipeline.run(spark, folder).orderBy("start").collect()
     stored = [spark.read.parquet(line.split(" is in ")[1]) for line in reports.messages if line.startswith("Stage")]
-    assert all(table.columns == corpus_pipeline.DOCUMENT_COLUMNS for table in stored[:-1])
+    names = corpus_pipeline.DOCUMENT_COLUMNS
+    assert [table.columns for table in stored[:-1]] == [names, names, names, [*names, "mix_position"]]
     identified, distinct, uncontaminated, mixed = (table.collect() for table in stored[:-1])
     assert Counter(identified) == Counter(clean + odd + copies + leaks)
     assert Counter(distinct) == Counter(clean + odd + leaks)
@@ -33,10 +40,31 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, cluttered, folder, re
 
     before, after = (sum(len(split_words(row.text)) for row in rows) for rows in (uncontaminated, mixed))
     assert after == pytest.approx(1.5 * before, abs=2) and all(row.n_chars == len(row.text) for row in mixed)
-    assert Counter(row.doc_id for row in index) == Counter(row.doc_id for row in mixed)
+    assert [row.doc_id for row in index] == [row.doc_id for row in sorted(mixed, key=lambda row: row.mix_position)]
     assert [row.start for row in index] == [0] + [row.start + row.n_tokens for row in index[:-1]]
 
 
+def test_the_token_files_keep_the_mix_in_every_shard_and_mark_every_jump(spark, table, folder, reports, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "mix_sources", partial(mix_sources, block_words=32, shard_blocks=400))
+    sizes = [("aaaaabbc"[n % 8], 20 + n % 50) for n in range(800)] + [("b", 2000)]
+    rows = [(n, " ".join(f"{own}:{at}" for at in range(size)), None, own, 0) for n, (own, size) in enumerate(sizes)]
+    corpus_pipeline.mix_to_weights(spark, table(DOCUMENTS, *rows), folder).write.parquet(f"{folder}/mixed")
+    corpus_pipeline.store_token_ids(spark, spark.read.parquet(f"{folder}/mixed"), folder)
+
+    stored = read_token_files(spark, reports.messages[-1].split(" are in ")[1]).orderBy("start").collect()
+    tokenizer, sources = Tokenizer.from_buffer(TokenizerFile.read().content), []
+    for row in stored:
+        *ids, last = np.frombuffer(row.ids, "<u4").tolist()
+        names, places = zip(*(word.split(":") for word in tokenizer.decode(ids).split()))
+        assert last == corpus_pipeline.END_OF_DOCUMENT and (np.diff(list(map(int, places))) == 1).all()
+        sources += names
+    *full_shards, _ = batched(sources, 32 * 400)
+    assert len(full_shards) == 4
+    for shard in full_shards:
+        assert [shard.count(name) / len(shard) for name in "abc"] == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=0.08)
+    assert sum(row.doc_id == following.doc_id for row, following in pairwise(stored)) < 0.01 * len(stored)
+
+
 def test_too_many_ids_to_broadcast_drop_the_same_documents(spark, cluttered, folder, monkeypatch, no_broadcast):
     monkeypatch.setattr(corpus_pipeline, "MAX_BROADCAST_IDS", 0)
     texts = {1: prose(1, 50), 2: prose(1, 50), 3: QUESTION, None: prose(2, 50)}

@@ -1,15 +1,19 @@
+import re
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from tablewright.llm import quality
 from tablewright.llm.quality import fit_quality_model, learn_word_vectors, score_quality
 from tablewright.llm.words import hash_words
-from tests.llm.texts import prose, words
-from tests.support import assert_rows, to_pandas
+from tests.llm.texts import prose, split_words, words
+from tests.support import assert_close, assert_rows, to_pandas
 
 LABELS = "doc_id long, label int"
 
@@ -69,3 +73,30 @@ def test_empty_tables_and_a_single_class(documents, cluttered):
     assert_rows(score_quality(docs, untrained).select("score"), [(0.5,)] * 2)
     one_sided = fit_quality_model(docs, cluttered(LABELS, [(1, 1), (2, 1)]))
     assert_rows(score_quality(docs, one_sided).select("score"), [(0.75,)] * 2)
+
+
+def test_vectors_pools_and_scores_match_plain_python(spark, corpus_dir, corpus):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{corpus_dir}/labels.parquet").withColumnRenamed("quality", "label")
+    model = fit_quality_model(docs, labels, steps=200, n_slots=1000)
+
+    def slots_of(text):
+        spaced = re.sub(f"[{re.escape(string.punctuation)}]+", r" \g<0> ", text)
+        return [xxhash.xxh3_64_intdigest(word.encode()) % 1000 for word in split_words(spaced)]
+
+    texts, index, met = list(map(slots_of, corpus.text)), np.zeros((1000, 64)), np.zeros((1000, 1000))
+    for slot, draws in enumerate(np.random.default_rng(0).random((64, 1000)).T):
+        index[slot, draws.argsort()[:4]] = 1, 1, -1, -1
+    for pair, count in Counter(pair for own in texts for gap in (1, 2) for pair in zip(own, own[gap:])).items():
+        met[pair] = count
+    contexts = (met + met.T) @ index
+    vectors = contexts / np.linalg.norm(contexts, axis=1, keepdims=True) + index / 2
+    assert_close(model.vectors, vectors, 1e-6)
+
+    def score(slots, net=model.network):
+        mean = vectors[slots].mean(axis=0)
+        features = np.array([*mean, np.linalg.norm(mean), len(set(slots)) / len(slots), np.log(1 + len(slots))])
+        hidden = ((features - net.centre) / net.scale @ net.hidden_weights + net.hidden_bias).clip(0)
+        return 1 / (1 + np.exp(-(hidden @ net.output_weights + net.output_bias[0]) / net.temperature))
+
+    assert_close(to_pandas(score_quality(docs, model), "doc_id").score, list(map(score, texts)), 1e-4)
