@@ -1,4 +1,4 @@
-"""Preparing text for language-model training: filtering, deduplication, mixing, formatting and tokenizing.
+"""Preparing text for language-model training: filtering, deduplication, mixing, tokenizing and searching.
 
 Each module holds an operator on DataFrames and, at its end, the job that applies it to a data folder.
 """
