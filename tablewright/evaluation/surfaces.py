@@ -48,7 +48,7 @@ def classifiers_by_name(names: Sequence[str] | Mapping[str, Classifier]) -> Mapp
     """Default classifiers for the names lda, qda, gnb, knn, tree, svm and ensemble; a mapping as it is."""
     if isinstance(names, Mapping):
         return names
-    known = default_members() | {"svm": SupportVectorMachine("gaussian"), "ensemble": VotingEnsemble()}
+    known = default_members(n_features=2) | {"svm": SupportVectorMachine("gaussian"), "ensemble": VotingEnsemble()}
     if unknown := [name for name in names if name not in known]:
         raise ValueError(f"Unknown classifiers {unknown}; choose from {list(known)}")
     return {name: known[name] for name in names}

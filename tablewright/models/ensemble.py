@@ -39,6 +39,8 @@ from tablewright.stages import saveable
 
 log = logging.getLogger(__name__)
 
+MAX_EXACT_FEATURES = 16
+WIDE_RECALL = 0.95
 # Starting grids for the default members. The linear discriminant and naive Bayes have nothing to tune.
 PRESET_GRIDS: dict[str, Grid] = {
     "qda": {"shrinkage": [step / 7 for step in range(8)]},
@@ -47,13 +49,16 @@ PRESET_GRIDS: dict[str, Grid] = {
 }
 
 
-def default_members() -> dict[str, Classifier]:
-    """Five classifiers that make different kinds of mistakes."""
+def default_members(n_features: int) -> dict[str, Classifier]:
+    """Five classifiers that make different kinds of mistakes.
+
+    Beyond 16 features an exact neighbour search would compare nearly all pairs, so that member goes through an index.
+    """
     return {
         "lda": LinearDiscriminant(),
         "qda": QuadraticDiscriminant(),
         "gnb": NaiveBayes(),
-        "knn": NearestNeighbours(),
+        "knn": NearestNeighbours(recall=1.0 if n_features <= MAX_EXACT_FEATURES else WIDE_RECALL),
         "tree": DecisionTree(),
     }
 
@@ -125,11 +130,12 @@ class VotingEnsemble(Classifier):
     weight is proportional to its median score, and it is refitted with its commonest winning point.
 
     Attributes:
+        members: The classifiers by name; by default those of :func:`default_members`.
         grids: The settings to try by member name, such as :data:`PRESET_GRIDS`.
         sample: How many random points of each grid to try; None tries all.
     """
 
-    members: Mapping[str, Classifier] = field(default_factory=default_members)
+    members: Mapping[str, Classifier] | None = None
     grids: Mapping[str, Grid] = field(default_factory=dict)
     sample: int | None = 5
     folds: int = 3
@@ -137,6 +143,8 @@ class VotingEnsemble(Classifier):
     seed: int = 0
 
     def train(self, training: TrainingSet) -> EnsembleModel:
+        if self.members is None:
+            return self.with_settings({"members": default_members(training.n_features)}).train(training)
         gaussians = [name for name, member in self.members.items() if isinstance(member, GaussianClassifier)]
         others = [name for name in self.members if name not in gaussians]
         with training.held() as training:

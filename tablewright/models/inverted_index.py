@@ -50,11 +50,24 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.clip(to_matrix(vectors, width), -MAX_COORDINATE, MAX_COORDINATE)
 
 
-def _sample(rows: DataFrame, size: int, seed: int) -> tuple[pa.Table, int]:
-    """At most ``size`` random rows, the same under any layout, and the number of all rows."""
+def _sample(rows: DataFrame, size: int, n_rows: int, seed: int) -> pa.Table:
+    """At most ``size`` of the ``n_rows`` rows at random, the same under any layout."""
     drawn = rows.select(F.col(ID).cast("long"), F.col(FEATURES).cast("array<double>"), uniform(seed, ID).alias("draw"))
-    n_rows = rows.count()
-    return drawn.where(F.col("draw") * n_rows < 1.1 * size + 50).orderBy("draw", ID).limit(size).toArrow(), n_rows
+    return drawn.where(F.col("draw") * n_rows < 1.1 * size + 50).orderBy("draw", ID).limit(size).toArrow()
+
+
+def fit_centres(rows: DataFrame, sample_cells: int = 1 << 24, seed: int = 0) -> Centres:
+    """Centres for an index of these rows, from a sample of at most ``sample_cells`` numbers, which the driver holds.
+
+    There are about four times the root of the row count, but no more than a sixteenth of the sampled vectors.
+    """
+    n_rows, width = rows.agg(F.count("*"), F.max(F.size(FEATURES))).first()
+    if not n_rows:
+        raise ValueError("There are no rows to index")
+    sample = _sample(rows, max(sample_cells // width, 1), n_rows, seed)
+    different = np.unique(_matrix(sample[FEATURES], width), axis=0)
+    n_lists = min(LISTS_PER_ROOT_OF_ROWS * math.sqrt(n_rows), len(different) / MIN_SAMPLE_ROWS_PER_LIST)
+    return Centres.fit(different, math.ceil(n_lists), seed)
 
 
 @saveable
@@ -73,22 +86,16 @@ class InvertedIndex:
     n_probes: int
 
     @classmethod
-    def build(cls, rows: DataFrame, k: int, max_sample_rows: int = 200_000, seed: int = 0) -> InvertedIndex:
+    def build(cls, rows: DataFrame, k: int, centres: Centres | None = None) -> InvertedIndex:
         """Index all rows, which have ``id``, complete ``features`` of one length and perhaps a ``class_index``.
 
-        The centres come from at most ``max_sample_rows`` rows, which the driver holds. There are about four times
-        the root of the row count, but no more than a sixteenth of that sample. Of the copies of one vector only the
-        lowest k + 1 ids are filed, since no search can reach beyond them even if it leaves out one.
+        The centres are by default those of :func:`fit_centres`. Of the copies of one vector only the lowest k + 1
+        ids are filed, since no search can reach beyond them even if it leaves out one.
         """
+        centres = centres or fit_centres(rows)
+        n_lists, width = centres.points.shape
         defaults = {name: F.lit(1 if name == "copies" else 0) for name in FIELDS if name not in rows.columns}
         rows = rows.withColumns(defaults).select(*FIELDS, F.col(FEATURES).cast("array<double>"))
-        sample, n_rows = _sample(rows, max_sample_rows, seed)
-        if not n_rows:
-            raise ValueError("There are no rows to index")
-        width = len(sample[FEATURES][0])
-        different = np.unique(_matrix(sample[FEATURES], width), axis=0)
-        n_lists = math.ceil(min(LISTS_PER_ROOT_OF_ROWS * math.sqrt(n_rows), len(different) / MIN_SAMPLE_ROWS_PER_LIST))
-        centres = Centres.fit(different, n_lists, seed)
 
         @F.arrow_udf("int")
         def nearest_list(vectors: pa.Array) -> pa.Array:
@@ -113,7 +120,8 @@ class InvertedIndex:
         from one exhaustive scan of the index. Without any such neighbours, nothing can be missed.
         """
         width, k, centres = self.n_features, self.k, Centres(self.centres, self.list_sizes > 0)
-        sample, _ = _sample(queries.where(is_complete(FEATURES, width)), n_queries, seed)
+        complete = queries.where(is_complete(FEATURES, width))
+        sample = _sample(complete, n_queries, complete.count(), seed)
         asking, asking_ids = _matrix(sample[FEATURES], width), sample[ID].to_numpy()
         n_lists = np.count_nonzero(self.list_sizes)
         if not len(asking):
@@ -232,14 +240,18 @@ class InvertedIndex:
 
 
 def search_other_folds(rows: DataFrame, n_resamples: int, n_folds: int, k: int, recall: float) -> DataFrame:
-    """Add each row's ``neighbours`` among the other folds of its ``resample``, from an index per held-out ``fold``."""
+    """Add each row's ``neighbours`` among the other folds of its ``resample``, from an index per held-out ``fold``.
+
+    All these indexes share their centres, which know nothing of the labels.
+    """
+    centres = fit_centres(rows)
 
     def held_out(resample: int, fold: int) -> DataFrame:
         own = rows.where(F.col("resample") == resample)
         queries, others = own.where(F.col("fold") == fold), own.where(F.col("fold") != fold)
         if others.isEmpty():
             return queries.withColumn(NEIGHBOURS, F.array().cast(NEIGHBOURS_TYPE))
-        return InvertedIndex.build(others, k).tuned(queries, recall).search(queries).drop(N_CANDIDATES)
+        return InvertedIndex.build(others, k, centres).tuned(queries, recall).search(queries).drop(N_CANDIDATES)
 
     searches = [partial(held_out, *split) for split in np.ndindex(n_resamples, n_folds)]
     return reduce(DataFrame.unionByName, concurrently(rows.sparkSession, *searches))

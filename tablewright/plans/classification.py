@@ -19,7 +19,7 @@ from tablewright.models.knn import NearestNeighbours, NeighboursModel
 from tablewright.models.svm import SupportVectorMachine, SupportVectorModel
 from tablewright.models.tree import DecisionTree
 from tablewright.operators.encoding import LabelEncoder
-from tablewright.plans.inputs import N_FEATURES, SEED
+from tablewright.plans.inputs import EMBEDDING_LENGTH, N_FEATURES, SEED
 from tablewright.runtime import concurrently, small_frame
 from tablewright.sources.workspace import fresh_folder
 
@@ -28,7 +28,6 @@ log = logging.getLogger(__name__)
 # Stored vectors with a weight at or below this are no support vectors.
 MIN_SUPPORT_WEIGHT = 0.05
 STORED_BIAS = 0.25
-EMBEDDING_LENGTH = 64
 # Recall is tuned on a sample, so this leaves a margin above the nine tenths that the searches must reach.
 RECALL = 0.94
 

@@ -18,7 +18,7 @@ from tablewright.models.knn import NearestNeighbours
 from tablewright.models.tree import DecisionTree
 from tablewright.models.tuning import GridSearch
 from tablewright.operators.splitting import mark_test_rows, split_marked
-from tablewright.plans.inputs import N_FEATURES, SCORE_CLASSES, SEED, TEST_SHARE
+from tablewright.plans.inputs import EMBEDDING_LENGTH, N_FEATURES, SCORE_CLASSES, SEED, TEST_SHARE
 from tablewright.runtime import small_frame
 from tablewright.sources.workspace import fresh_folder
 
@@ -78,6 +78,17 @@ def ensemble_fit(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _resample_scores(spark, model).drop("winning_settings", "final_settings")
 
 
+def ensemble_fit_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit and save the ensemble on the embeddings, where its neighbour member searches through an index."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    examples = as_examples(embeddings, "vec_id", "embedding", n_features=EMBEDDING_LENGTH)
+    # A class with fewer rows than features has a singular covariance, unless that is shrunk.
+    model = VotingEnsemble(grids={"qda": {"shrinkage": [0.001, 0.01, 0.1]}}, seed=SEED).fit(examples)
+    folder = output_dir or fresh_folder(spark, "ensemble_fit_wide")
+    model.save(f"{folder}/model")
+    return _resample_scores(spark, model)
+
+
 def ensemble_tuned_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the ensemble with a random search per member, listing the winning settings as JSON."""
     vectors = spark.read.parquet(f"{data_dir}/feature_vectors.parquet")

@@ -5,8 +5,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tablewright.models.knn import NeighboursModel
-from tablewright.plans import classification
+from tablewright.models.base import as_examples
+from tablewright.models.ensemble import EnsembleModel, VotingEnsemble
+from tablewright.models.inverted_index import InvertedIndex
+from tablewright.models.knn import NearestNeighbours, NeighboursModel
+from tablewright.plans import classification, ensembles
+from tablewright.plans.inputs import SEED
 from tests.support import assert_close, load, to_pandas
 
 
@@ -50,3 +54,14 @@ def test_the_recall_curve_rises_to_an_exhaustive_search(spark, data_dir, usable)
     assert curve.recall.is_monotonic_increasing and curve.recall.iloc[-1] == 1
     filed = sum(min(copies, 11) for copies in Counter(map(tuple, usable.embedding)).values())
     assert curve.mean_candidates.iloc[-1] == filed and (curve.recall >= curve.mean_candidates / filed).all()
+
+
+def test_a_wide_ensemble_weighs_its_indexed_member_about_as_an_exact_one(spark, data_dir, usable, tmp_path):
+    scores = to_pandas(ensembles.ensemble_fit_wide(spark, data_dir, str(tmp_path)), "model", "round_no")
+    examples = as_examples(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id", "embedding", n_features=64)
+    exact = VotingEnsemble({"knn": NearestNeighbours()}, seed=SEED).fit(examples).members["knn"].scores
+    assert scores.cv_score[scores.model == "knn"].tolist() == pytest.approx(exact, abs=0.03)
+
+    model = EnsembleModel.load(f"{tmp_path}/model")
+    assert isinstance(model.members["knn"].model.examples, InvertedIndex)
+    assert model.transform(examples).dropna(subset="prediction").count() == len(usable)

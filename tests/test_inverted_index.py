@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.models import inverted_index
 from tablewright.models.centres import RunningNearest
-from tablewright.models.inverted_index import InvertedIndex
+from tablewright.models.inverted_index import InvertedIndex, fit_centres
 from tablewright.models.knn import NearestNeighbours, NeighboursModel
 from tablewright.models.tuning import GridSearch
 from tests.support import assert_close, assert_rows, examples_of, to_pandas
@@ -52,7 +52,7 @@ def test_probing_all_lists_is_exact_across_shards_and_tiles(spark, no_broadcast,
     vectors = np.random.default_rng(1).integers(2, size=(900, 30)).astype(float)
     vectors[::3] = vectors[0]
     rows = examples_of(spark, vectors).repartition(3)
-    index = InvertedIndex.build(rows, k=3, max_sample_rows=60)
+    index = InvertedIndex.build(rows, 3, fit_centres(rows, sample_cells=60 * 30))
     assert index.list_sizes.sum() == 600 + 4 and index.list_sizes.max() * 30 > 1.5 * 4000
 
     found = to_pandas(index.search(rows, exclude_self=True), "id")
