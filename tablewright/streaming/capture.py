@@ -184,7 +184,7 @@ class Capture:
         """Stream a stored feed in order of seq, and release more of it whenever the stream has caught up."""
         replay = Replay(self._unread(), SEQ, f"{self.own.folder}/feed", self.request.batch_records)
         n_records, is_resumed = self.request.limit and FIRST_RELEASE, replay.position is not None
-        while not self.progress.ended and (is_resumed or replay.release(n_records)):
+        while not self.progress.ended and (is_resumed or replay.release(n_records, caught_up=True)):
             finish(self.spark, self.own.start(replay.stream(), self._receive), self.to, self.is_full)
             n_records, is_resumed = n_records and n_records * RELEASE_GROWTH, False
 

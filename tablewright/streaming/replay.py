@@ -45,10 +45,12 @@ class Replay:
         reader = self.spark.readStream.schema(self.table.schema).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(files.without_patterns(self.released), recursiveFileLookup=True)
 
-    def release(self, n_rows: int | None = None) -> int:
+    def release(self, n_rows: int | None = None, caught_up: bool = False) -> int:
         """Release the next ``n_rows`` rows, or all that are left, and return how many there were.
 
-        Their range of keys is found from the key column alone, and only the rows in it are sorted and copied.
+        Their range of keys is found from the key column alone, and only the rows in it are sorted and copied. The
+        folder's file system must be able to set modification times, which object stores are not, unless the stream
+        has ``caught_up`` with all earlier rows and these make a single batch.
         """
         key = column(self.key)
         waiting = self.table if self.position is None else self.table.where(key > self.position)
@@ -59,7 +61,10 @@ class Replay:
         file_rows = min(self.file_rows, max(math.ceil(count / self.files_per_batch), MIN_FILE_ROWS))
         staged = f"{self.folder}/{unique_name('staged')}"
         in_order.sortWithinPartitions(key).write.option("maxRecordsPerFile", file_rows).parquet(staged)
-        files.date_in_order(self.spark, staged, None if self.position is None else f"{self.released}/{self.position}")
+        n_files = sum(name.startswith("part-") for name in files.names_in(self.spark, staged))
+        if n_files > self.files_per_batch or not caught_up:
+            earlier = None if self.position is None else f"{self.released}/{self.position}"
+            files.date_in_order(self.spark, staged, earlier)
         files.rename(self.spark, staged, f"{self.released}/{last}")
         self.position = last
         return count

@@ -221,6 +221,8 @@ def test_one_restart_catches_up_with_records_that_arrived_during_the_stop(spark,
         storage.drain_staging_table,
         streams.capture_repeated,
         streams.capture_temporary,
+        streams.capture_text_feed,
+        streams.stream_drop_duplicates,
         streams.stream_clean_listings,
         streams.stream_confusion_counts,
     ],
