@@ -63,3 +63,28 @@ def test_mentions_are_literal_and_count_once_per_post(spark, store):
     expected = [("a.b", 1, 0), ("bo", 1, 1), ("a.b", 2, 1), ("bo", 2, 1)]
     mentions = counting.frequent_name_mentions(spark, folder)
     assert_rows(mentions, [(name, date(2018, 9, day), count) for name, day, count in expected])
+
+
+def test_offers_meet_every_listing_of_their_reference_and_keep_unknown_sellers(spark, store):
+    store(
+        "sheet_rows",
+        "line_no long, c0 string, c1 string, c2 string, c3 string, c4 string",
+        (1, "Ref", "Date", "Offer (k)", "Agent", "Remarks"),
+        (2, "A", None, " 1e2 ", "Kim", None),
+        (3, "A", None, " 1e2 ", "Kim", None),
+        (4, "A", None, "n/a", "Kim", None),
+        (5, "a", None, "7", "Kim", None),
+        (6, None, None, "8", "Kim", None),
+        (7, "B", None, "-.5", None, "low"),
+    )
+    adverts = [(10, "A", 1, 99.0, "Ash"), (11, "A", 5, None, None), (12, "B", None, 1.0, "Elm"), (13, None, 1, 2.0, "")]
+    store("listings", "row_id long, ref_code string, seller_id long, price double, city string", *adverts)
+    folder = store("sellers", "seller_id long, seller_name string, city string", (1, "Ann", "Oak"), (2, "Bo", "Yew"))
+    assert_rows(
+        combining.sheet_offer_merge(spark, folder),
+        [
+            (2, 10, "A", "Kim", 100.0, 99.0, 1, "Ann", "Oak", "Ash"),
+            (2, 11, "A", "Kim", 100.0, None, 5, None, None, None),
+            (7, 12, "B", None, -0.5, 1.0, None, None, None, "Elm"),
+        ],
+    )
