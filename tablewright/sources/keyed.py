@@ -39,19 +39,20 @@ class KeyedTable:
         if not n_rows:
             self.own.remove(path)
             return
-        layers, merging = dict(self.layers), [path]
+        layers, merging = dict(self.layers), []
         while layers and next(reversed(layers.values())) <= max(LAYER_GROWTH * n_rows, MIN_LAYER_ROWS):
             below, rows_below = layers.popitem()
             merging, n_rows = [below, *merging], n_rows + rows_below
-        if len(merging) > 1:
-            path, n_rows = self._write(self.spark.sql(self._newest_rows(merging)))
+        if merging:
+            unmerged, (path, n_rows) = path, self._write(self.spark.sql(self._newest_rows([*merging, path])))
+            self.own.remove(unmerged)
 
         self.layers = layers | {path: n_rows}
         self.journal.append({}, {"layers": self.layers})
         self.spark.sql(f"ALTER VIEW {self.name} AS {self._newest_rows(list(self.layers))}")
         for old in self.merged_away:
             self.own.remove(old)
-        self.merged_away = [old for old in merging if old != path]
+        self.merged_away = merging
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         path = f"{self.own.path}/{unique_name('layer')}"

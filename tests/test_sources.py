@@ -73,7 +73,7 @@ def test_a_stopped_load_is_finished_without_repeats(spark, tmp_path, monkeypatch
     for number in range(4):
         Journal(spark, f"{tmp_path}/journal").append({}, {"number": number})
     with monkeypatch.context() as patch:
-        patch.setattr(files, "move_parts", lambda *paths: None)
+        patch.setattr(files, "move_parts", lambda *paths: [])
         Journal(spark, f"{tmp_path}/journal").append({str(folder): rows}, {"number": 4})
     # The stop came when one of the four files had been moved.
     folder.mkdir()

@@ -91,7 +91,7 @@ def test_successive_captures_grow_a_table_without_seq(spark, table, feed, to, st
     assert capture_posts(source, to, ["solar"], limit=3).wait().count() == 4
     # Opening the journal looks at the two moves of the last batch again; the third is the new capture's first.
     stop("move_parts", 3)
-    with pytest.raises((StreamingQueryException, OSError), match="stopped"):
+    with pytest.raises(StreamingQueryException, match="stopped"):
         capture_posts(source, to, ["solar"], limit=3, number=2).wait()
     with pytest.raises(ValueError, match="cannot resume"):
         capture_posts(source, to, ["wind"], limit=3, number=2)
@@ -119,7 +119,7 @@ def test_a_temporary_capture_parses_little_of_a_shuffled_backlog_and_leaves_noth
     backlog, known = spark.read.parquet(f"{tmp_path}/*.parquet"), set(spark.sql("SHOW TABLES").collect())
 
     stop("write_text", 2)
-    with pytest.raises(OSError, match="stopped"):
+    with pytest.raises(StreamingQueryException, match="stopped"):
         capture_temporarily(backlog, ["solar"], folder=f"{tmp_path}/out")
     rows = capture_temporarily(backlog, ["solar"], folder=f"{tmp_path}/out")
     assert_rows(rows.select("seq"), [(50 * n,) for n in range(100)])
@@ -183,7 +183,7 @@ def test_counts_keep_one_stored_row_per_key_across_a_repeated_batch_and_a_new_ca
     current = run(3, sinks.Destination.named_after(spark, "again", to.folder))
     assert_rows(current, [("user0", 10), ("user1", 10), ("ann", 15), (None, 15)])
     assert spark.read.parquet(*current.inputFiles()).count() == 4
-    last_run = current.inputFiles()[0].rsplit("/", 3)[0]
+    last_run = current.inputFiles()[0].rsplit("/", 2)[0]
     assert spark.read.parquet(last_run, recursiveFileLookup=True).count() == 8
 
 
