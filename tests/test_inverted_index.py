@@ -61,6 +61,14 @@ def test_probing_all_lists_is_exact_across_shards_and_tiles(spark, no_broadcast,
         assert [neighbour["id"] for neighbour in near] == others[:3]
 
 
+def test_copies_are_thinned_before_the_shuffle_and_no_plan_joins_all_pairs(spark, monkeypatch, capsys):
+    monkeypatch.setattr(inverted_index, "checkpoint", lambda df: df.explain() or df.checkpoint())
+    rows = examples_of(spark, topical(100)[0]).repartition(2).checkpoint()
+    InvertedIndex.build(rows, k=3).search(rows).explain()
+    plans = capsys.readouterr().out
+    assert "row_number(), 4, Partial" in plans and "Cartesian" not in plans and "NestedLoop" not in plans
+
+
 def test_recall_holds_for_new_queries_while_candidates_grow_far_slower_than_the_rows(spark):
     queries, candidates = topical(300, seed=1)[0], []
     for n_rows in (3000, 24_000):
