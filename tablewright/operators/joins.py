@@ -14,11 +14,13 @@ from pyspark.sql.types import StructField, StructType
 from tablewright.functions.names import as_names, column, columns, quote
 from tablewright.operators.cleaning import value_or_null
 from tablewright.runtime import broadcast_limit, concurrently, estimated_bytes, small_frame, task_count
+from tablewright.sources.workspace import checkpoint
 
 INDEX = "index"
 JOIN_KINDS = ("inner", "left", "right", "outer")
 KEY_SAMPLE_SHARE = 0.01
 MIN_SAMPLED_ROWS_OF_HOT_KEY = 20
+FILTER_BITS_PER_KEY = 4
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -102,6 +104,40 @@ def row_salt(df: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *hashable)
 
 
+def _filter_place(key: Column, n_words: int) -> tuple[Column, Column]:
+    """Where a key lies in a blocked Bloom filter: one 64-bit word, and a few bits in it."""
+    hashed, bits = F.xxhash64(key), F.lit(0).cast("long")
+    for number in range(FILTER_BITS_PER_KEY):
+        place = F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    return F.shiftrightunsigned(hashed, 6 * FILTER_BITS_PER_KEY) % n_words, bits
+
+
+def thin_by_keys(df: DataFrame, key: str, wanted: DataFrame, n_words: int) -> DataFrame:
+    """Every row whose ``key`` is in ``wanted``, and a few others, by a broadcast Bloom filter of ``n_words`` words.
+
+    The key must have the same type in both tables. At eight keys a word, about 3% of the other rows pass.
+    """
+    word, bits = _filter_place(column(key), n_words)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (word == words["_word"]) & (words["_bits"].bitwiseAND(bits) == bits)
+    return df.join(F.broadcast(words), may_be_wanted, "left_semi")
+
+
+def rows_with_keys(df: DataFrame, key: str, wanted: DataFrame, max_broadcast_rows: int = 1 << 21) -> DataFrame:
+    """The rows whose ``key``, an id or a digest, occurs in ``wanted``. A null key matches nothing.
+
+    This is a semi join for rows that are costly to move. Up to ``max_broadcast_rows`` distinct keys are broadcast,
+    and no row moves. Of more, a Bloom filter of that many words is broadcast, and only rows that pass it are shuffled.
+    """
+    wanted = checkpoint(wanted.select(column(key).cast(df.schema[key].dataType)).distinct())
+    strategy = "broadcast"
+    if wanted.count() > max_broadcast_rows:
+        df, strategy = thin_by_keys(df, key, wanted, max_broadcast_rows), "shuffle_hash"
+    keys = wanted.toDF("_wanted").hint(strategy)
+    return df.join(keys, column(key) == keys["_wanted"], "left_semi")
+
+
 def set_index(df: DataFrame, names: str | Sequence[str]) -> DataFrame:
     """Declare the columns that identify a row, which :func:`merge` uses when it is given no key."""
     places = {name: place for place, name in enumerate(as_names(names), start=1)}

@@ -89,3 +89,23 @@ def test_pattern_counts_count_rows_and_drop_null_groups(table):
 def test_the_frequency_band_is_strict_at_both_ends(table):
     rows = table("name string", *[(name,) for name in "abbccdddeeee"])
     assert_rows(counting.frequency_band(rows, "name", lower=1, upper=4, max_values=2), [("d", 3, 1), ("b", 2, 2)])
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [1, 100], ids=["filtered", "broadcast"])
+def test_rows_are_fetched_by_key_with_their_repeats_and_without_nulls(table, max_broadcast_rows):
+    rows = table("_word string, `a.b` long, _wanted int", ("x", 1, 0), ("x", 1, 0), ("y", 2, 1), ("z", None, 1))
+    wanted = table("`a.b` int", (1,), (1,), (7,), (None,))
+    assert_rows(joins.rows_with_keys(rows, "a.b", wanted, max_broadcast_rows), [("x", 1, 0)] * 2)
+    assert joins.rows_with_keys(rows, "a.b", rows, max_broadcast_rows).count() == 3
+    assert joins.rows_with_keys(rows, "a.b", wanted.limit(0), max_broadcast_rows).isEmpty()
+
+
+def test_the_filter_loses_no_wanted_row_and_passes_few_others(spark):
+    passed = joins.thin_by_keys(spark.range(200_000), "id", spark.range(0, 200_000, 25), n_words=1000)
+    n_wanted, n_others = passed.agg(F.count_if(F.col("id") % 25 == 0), F.count_if(F.col("id") % 25 != 0)).first()
+    assert n_wanted == 8000 and n_others < 0.04 * 192_000
+
+
+def test_few_keys_fetch_their_rows_without_a_shuffle(spark, no_broadcast, capsys):
+    joins.rows_with_keys(spark.range(1000), "id", spark.range(10)).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
