@@ -16,7 +16,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.draws import copies_in_resample, random_key
@@ -102,9 +102,29 @@ class _Resampling:
 
         return dealt.repartitionById(n_blocks * shares, "task").groupBy("task").applyInArrow(summarise, SUMMARIES_DDL)
 
-    def estimates(self, summaries: DataFrame) -> DataFrame:
-        """Merge each replicate's summaries one at a time, and list its statistics."""
-        statistic = self.statistic
+    def by_group(self, rows: DataFrame, groups: list[str]) -> DataFrame:
+        """A summary per part, group and replicate. A hot group stays spread over the tasks that read it."""
+
+        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in _in_parts(batches):
+                numbered = part.select(groups).append_column("row", pa.array(np.arange(len(part))))
+                found = numbered.group_by(groups, use_threads=False).aggregate([("row", "list")])
+                numbers = part.drop_columns(groups).combine_chunks()
+                for place, members in enumerate(found["row_list"]):
+                    own = self._summarise([numbers.take(members.values)], range(self.last + 1))
+                    names = found.select(groups).take(np.full(len(own), place))
+                    yield from pa.table([*names.columns, *own.columns], [*groups, *SUMMARIES.names]).to_batches()
+
+        return spread(rows).mapInArrow(summarise, f"{rows.select(groups).schema.toDDL()}, {SUMMARIES_DDL}")
+
+    def with_every_replicate(self, summaries: DataFrame) -> DataFrame:
+        """Add an empty summary for each replicate, so that one without rows has its statistics too."""
+        numbers = summaries.sparkSession.range(self.last + 1, numPartitions=1).select(F.col("id").cast("int"))
+        return summaries.unionByName(numbers.toDF(REPLICATE), allowMissingColumns=True)
+
+    def estimates(self, summaries: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+        """Merge the summaries of each group and replicate one at a time, and list their statistics."""
+        statistic, keys = self.statistic, [*groups, REPLICATE]
 
         def finish(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_drawn, merged = 0, None
@@ -117,16 +137,15 @@ class _Resampling:
             values = np.asarray(statistic.finish(merged, **self.keywords), float).ravel()
             yield pa.record_batch(
                 {
-                    REPLICATE: pa.repeat(key[0], len(values)),
+                    **{name: pa.repeat(value, len(values)) for name, value in zip(keys, key)},
                     "position": np.arange(len(values), dtype=np.int32),
                     "n_drawn": np.full(len(values), n_drawn),
                     "estimate": pa.array(values, mask=np.isnan(values)),
                 }
             )
 
-        numbers = summaries.sparkSession.range(self.last + 1, numPartitions=1).select(F.col("id").cast("int"))
-        every = summaries.unionByName(numbers.toDF(REPLICATE), allowMissingColumns=True).groupBy(REPLICATE)
-        return every.applyInArrow(finish, f"{REPLICATE} int, position int, n_drawn long, estimate double")
+        schema = f"{summaries.select(keys).schema.toDDL()}, position int, n_drawn long, estimate double"
+        return summaries.groupBy(keys).applyInArrow(finish, schema)
 
     def _summarise(self, parts: Iterable[pa.Table], replicates: range) -> pa.RecordBatch:
         sizes, merged = Counter(), {}
@@ -142,6 +161,13 @@ class _Resampling:
         return pa.record_batch([list(merged), list(sizes.values()), pickled], schema=SUMMARIES)
 
 
+def _key_and_arrays(id_cols: str | Sequence[str], names: Sequence[str], replicates: int, seed: int) -> list[Column]:
+    if replicates < 0 or not names:
+        raise ValueError("Expected at least one column, and no negative number of replicates")
+    values = [value.cast("double").alias(f"array{number}") for number, value in enumerate(columns(names))]
+    return [random_key(seed, *as_names(id_cols)).alias("key"), *values]
+
+
 def bootstrap_arrays(
     df: DataFrame,
     id_cols: str | Sequence[str],
@@ -164,11 +190,7 @@ def bootstrap_arrays(
     ``max_rows`` rows. A larger table needs ``in_parts``: the same statistics as a :class:`Mergeable` or, failing
     that, their :func:`block_average` over blocks of about ``max_rows`` rows.
     """
-    if replicates < 0 or not names:
-        raise ValueError("Expected at least one column, and no negative number of replicates")
-    values = [value.cast("double").alias(f"array{number}") for number, value in enumerate(columns(names))]
-    rows = df.select(random_key(seed, *as_names(id_cols)).alias("key"), *values)
-
+    rows = df.select(_key_and_arrays(id_cols, names, replicates, seed))
     n_rows, statistic = None, function
     if not isinstance(function, Mergeable):
         n_rows = rows.count()
@@ -179,12 +201,66 @@ def bootstrap_arrays(
             "pass in_parts=Mergeable(...) or in_parts=block_average(function)"
         )
     resampling = _Resampling(statistic, keywords or {}, len(names), replicates)
-    if not statistic.random_parts:
-        return resampling.estimates(resampling.scan(rows))
-    n_blocks = math.ceil((rows.count() if n_rows is None else n_rows) / max_rows)
-    return resampling.estimates(resampling.by_block(rows, max(n_blocks, 1)))
+    if statistic.random_parts:
+        n_blocks = math.ceil((rows.count() if n_rows is None else n_rows) / max_rows)
+        summaries = resampling.by_block(rows, max(n_blocks, 1))
+    else:
+        summaries = resampling.scan(rows)
+    return resampling.estimates(resampling.with_every_replicate(summaries))
+
+
+def bootstrap_groups(
+    df: DataFrame,
+    by: str | Sequence[str],
+    id_cols: str | Sequence[str],
+    names: Sequence[str],
+    statistic: Mergeable,
+    replicates: int,
+    seed: int = 0,
+    keywords: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """:func:`bootstrap_arrays` for every group of rows that agree in the columns ``by``, which lead the result.
+
+    All groups and resamples share one scan, and only summaries are shuffled, so a group may be of any size. Null is a
+    group like any other. A replicate that draws none of a small group's rows has no result for that group.
+    """
+    by = as_names(by)
+    if not by or statistic.random_parts:
+        raise ValueError("Expected a column to group by, and a statistic that merges parts of any size")
+    groups = [f"group{number}" for number in range(len(by))]
+    renamed = [own.alias(name) for own, name in zip(columns(by), groups)]
+    rows = df.select(*renamed, *_key_and_arrays(id_cols, names, replicates, seed))
+    resampling = _Resampling(statistic, keywords or {}, len(names), replicates)
+    estimates = resampling.estimates(resampling.by_group(rows, groups), groups)
+    return estimates.toDF(*by, *estimates.columns[len(by) :])
+
+
+def confidence_intervals(estimates: DataFrame, by: str | Sequence[str] = (), level: float = 0.95) -> DataFrame:
+    """Reduce a bootstrap to each group's and position's ``estimate``, ``bias``, ``standard_error`` and interval.
+
+    ``lower`` and ``upper`` enclose the middle ``level`` of the ``n_replicates`` resampled estimates that are not null.
+    """
+    if not 0 < level < 1:
+        raise ValueError(f"level must lie between 0 and 1, not {level}")
+    observed, resampled = (F.when(own, F.col("estimate")) for own in (F.col(REPLICATE) == 0, F.col(REPLICATE) > 0))
+    return estimates.groupBy(*columns(as_names(by)), "position").agg(
+        F.max(observed).alias("estimate"),
+        (F.avg(resampled) - F.max(observed)).alias("bias"),
+        F.stddev_samp(resampled).alias("standard_error"),
+        F.percentile(resampled, (1 - level) / 2).alias("lower"),
+        F.percentile(resampled, (1 + level) / 2).alias("upper"),
+        F.count(resampled).alias("n_replicates"),
+    )
 
 
 def aggregate_arrays(df: DataFrame, names: Sequence[str], statistic: Mergeable, /, **keywords: Any) -> DataFrame:
     """The statistic of the columns ``names`` over the whole table, from one scan, as ``position`` and ``estimate``."""
     return bootstrap_arrays(df, [], names, statistic, 0, keywords=keywords).select("position", "estimate")
+
+
+def aggregate_groups(
+    df: DataFrame, by: str | Sequence[str], names: Sequence[str], statistic: Mergeable, /, **keywords: Any
+) -> DataFrame:
+    """The statistic of every group, however large, as the columns ``by``, ``position``, ``n_rows`` and ``estimate``."""
+    estimates = bootstrap_groups(df, by, [], names, statistic, 0, keywords=keywords)
+    return estimates.drop(REPLICATE).withColumnRenamed("n_drawn", "n_rows")

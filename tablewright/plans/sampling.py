@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.models.regression import bootstrap_lines, finite_rows
-from tablewright.operators.array_statistics import Mergeable, bootstrap_arrays
+from tablewright.operators.array_statistics import (
+    Mergeable,
+    aggregate_groups,
+    bootstrap_arrays,
+    bootstrap_groups,
+    confidence_intervals,
+)
 from tablewright.operators.bootstrap import bootstrap, correlation, exact_resamples, median
 from tablewright.operators.splitting import mark_test_rows, split_marked
 from tablewright.plans.inputs import SEED, TEST_SHARE
@@ -97,9 +103,21 @@ def bootstrap_distribution_band(spark: SparkSession, data_dir: str) -> DataFrame
     )
     wages = finite_rows(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), ["lwage"])
     shares = bootstrap_arrays(wages, "person_id", ["lwage"], shares_up_to, 200, SEED, {"levels": levels})
-    observed, resampled = (F.when(own, F.col("estimate")) for own in (F.col("replicate") == 0, F.col("replicate") > 0))
-    return shares.groupBy(F.get(F.lit(levels), "position").alias("lwage")).agg(
-        F.max(observed).alias("share"),
-        F.percentile(resampled, 0.025).alias("lower"),
-        F.percentile(resampled, 0.975).alias("upper"),
-    )
+    level = F.get(F.lit(levels), "position").alias("lwage")
+    return confidence_intervals(shares).select(level, F.col("estimate").alias("share"), "lower", "upper")
+
+
+def wage_lines_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit log wage as a line in schooling for every sector and wave, with a NumPy function that merges its parts."""
+    names, groups = ["schooling", "lwage"], ["sector", "wave"]
+    pairs = finite_rows(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), names)
+    lines = aggregate_groups(pairs, groups, names, POLYNOMIAL_IN_PARTS, degree=1)
+    return lines.select(*groups, F.get(F.lit(["intercept", "slope"]), "position").alias("term"), "n_rows", "estimate")
+
+
+def bootstrap_sector_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every sector's parabola of log wage in experience, with errors and 95% intervals from 200 resamples."""
+    names = ["experience", "lwage"]
+    pairs = finite_rows(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), names)
+    parabolas = bootstrap_groups(pairs, "sector", "person_id", names, POLYNOMIAL_IN_PARTS, 200, SEED, {"degree": 2})
+    return confidence_intervals(parabolas, "sector").withColumnRenamed("position", "power")

@@ -31,3 +31,19 @@ def test_the_band_holds_the_middle_shares_of_the_resamples(spark, data_dir):
     levels = np.arange(40, 101) / 10
     shares = np.array([(wages[:, None] <= levels).mean(axis=0) for (wages,) in resamples(spark, data_dir, "lwage")])
     assert_close(band, np.column_stack([levels, shares[0], *np.quantile(shares[1:], [0.025, 0.975], axis=0)]))
+
+
+def test_each_sectors_intervals_are_those_of_numpy_on_the_same_resamples(spark, data_dir):
+    found = to_pandas(sampling.bootstrap_sector_intervals(spark, data_dir).fillna("", "sector"), "sector", "power")
+    answers = finite_rows(spark.read.parquet(f"{data_dir}/wage_survey.parquet"), ["experience", "lwage"])
+    answers = answers.select("person_id", "sector", "experience", "lwage").fillna("", "sector")
+    drawn = poisson_resamples(answers, "person_id", 200, SEED, with_original=True).toArrow().to_pandas()
+    assert set(found.sector) == set(drawn.sector)
+    for sector, rows in drawn.groupby("sector"):
+        unique = [own for _, own in rows.groupby("replicate") if own.experience.nunique() > 2]
+        fits = np.array([np.polyfit(own.experience, own.lwage, 2, w=np.sqrt(1.0 * own.copies))[::-1] for own in unique])
+        own = found[found.sector == sector]
+        assert own.n_replicates.tolist() == [max(len(fits) - 1, 0)] * 3
+        if len(fits) > 2:
+            expected = [fits[0], fits[1:].std(axis=0, ddof=1), *np.quantile(fits[1:], [0.025, 0.975], axis=0)]
+            assert_close(own[["estimate", "standard_error", "lower", "upper"]], np.column_stack(expected), 1e-6)

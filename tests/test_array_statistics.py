@@ -2,9 +2,18 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators import array_statistics
-from tablewright.operators.array_statistics import Mergeable, aggregate_arrays, block_average, bootstrap_arrays
+from tablewright.operators.array_statistics import (
+    Mergeable,
+    aggregate_arrays,
+    aggregate_groups,
+    block_average,
+    bootstrap_arrays,
+    bootstrap_groups,
+    confidence_intervals,
+)
 from tablewright.operators.bootstrap import poisson_resamples
 from tablewright.plans.sampling import POLYNOMIAL_IN_PARTS, polynomial_coefficients
 from tests.support import assert_close, assert_rows, resampled_arrays, to_pandas
@@ -79,3 +88,35 @@ def test_a_mergeable_statistic_is_an_aggregate_and_a_plain_function(table):
 def test_a_fit_that_is_not_unique_gives_nulls(table, function, rows):
     result = bootstrap_arrays(table(PAIRS, *rows), "id", ["x", "y"], function, 40, keywords={"degree": 2})
     assert_rows(result.drop("n_drawn"), [(replicate, at, None) for replicate in range(41) for at in range(3)])
+
+
+def test_a_hot_group_is_summarised_in_parts_and_equals_numpy(pairs, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    monkeypatch.setattr(array_statistics, "PART_ROWS", 200)
+
+    def few_rows(x, y, degree):
+        assert len(x) <= 300
+        return POLYNOMIAL_IN_PARTS.summarise(x, y, degree)
+
+    in_parts = Mergeable(few_rows, POLYNOMIAL_IN_PARTS.merge, POLYNOMIAL_IN_PARTS.finish)
+    grouped = pairs.withColumn("key", F.when(F.col("x") < 20, "hot").when(F.col("x") < 25, "cold"))
+    result = bootstrap_groups(grouped, "key", "id", ["x", "y"], in_parts, 5, 3, {"degree": 1}).checkpoint()
+    for own in (F.col("key").eqNullSafe(name) for name in ("hot", "cold", None)):
+        expected = [np.polyfit(x, y, 1)[::-1] for x, y in resamples(grouped.where(own), 5)]
+        assert_close(estimates(result.where(own)), expected)
+
+
+def test_groups_may_have_null_or_nan_keys_or_be_absent(table):
+    total, schema = Mergeable(lambda x, scale: scale * x.sum(keepdims=True)), "`a.b` double, row boolean, x int"
+    rows = table(schema, (np.nan, True, 1), (np.nan, True, 2), (None, None, 4), (None, None, 4), (0.5, None, None))
+    expected = [(np.nan, True, 0, 2, 6.0), (None, None, 0, 2, 16.0), (0.5, None, 0, 1, None)]
+    assert_rows(aggregate_groups(rows, ["a.b", "row"], ["x"], total, scale=2), expected)
+    assert aggregate_groups(table(schema), "row", ["x"], total, scale=2).isEmpty()
+    with pytest.raises(ValueError, match="any size"):
+        aggregate_groups(rows, "row", ["x"], block_average(np.median))
+
+
+def test_intervals_leave_out_null_estimates_and_the_table_itself(table):
+    rows = [(0, 0, 9.0), (1, 0, 1.0), (2, 0, 2.0), (3, 0, 3.0), (4, 0, None), (0, 1, None), (1, 1, None)]
+    intervals = confidence_intervals(table("replicate int, position int, estimate double", *rows), level=0.5)
+    assert_rows(intervals, [(0, 9.0, -7.0, 1.0, 1.5, 2.5, 3), (1, None, None, None, None, None, 0)])
