@@ -108,6 +108,21 @@ class InvertedIndex:
         numbers, counts = zip(*collect_tuples(filed.groupBy(LIST).count(), "lists", n_lists))
         return cls(filed, centres.points, np.bincount(numbers, counts, n_lists).astype(np.int64), k, len(numbers))
 
+    def extended(self, rows: DataFrame) -> InvertedIndex:
+        """The index with further rows, whose ids are new to it. Only they are read and filed, under the same centres.
+
+        Rows with incomplete ``features`` are left out. An exact index stays exact. A tuned one keeps its number of
+        probes, so tune it again if the new rows are unlike the old.
+        """
+        complete = rows.where(is_complete(FEATURES, self.n_features))
+        if complete.isEmpty():
+            return self
+        added = InvertedIndex.build(complete, self.k, Centres(self.centres))
+        sizes = self.list_sizes + added.list_sizes
+        is_exact = self.n_probes >= np.count_nonzero(self.list_sizes)
+        n_probes = int(np.count_nonzero(sizes)) if is_exact else self.n_probes
+        return replace(self, rows=self.rows.unionByName(added.rows), list_sizes=sizes, n_probes=n_probes)
+
     @property
     def n_features(self) -> int:
         """The length of the vectors."""

@@ -111,3 +111,16 @@ def test_a_search_of_settings_scores_about_as_the_exact_one_does(spark):
     exact = GridSearch(NearestNeighbours(), grid).fit(rows).accuracies
     assert GridSearch(NearestNeighbours(recall=0.97), grid).fit(rows).accuracies == pytest.approx(exact, abs=0.015)
     assert max(exact) < 0.98
+
+
+def test_an_extended_index_finds_old_and_new_rows_alike(spark, table):
+    vectors, queries = topical(1200)[0], topical(60, seed=1)[0]
+    rows, asking = examples_of(spark, vectors), examples_of(spark, queries)
+    first = InvertedIndex.build(rows.where(F.col("id") < 500), k=4)
+    assert first.extended(table("id long, features array<double>", (-1, [0.0]), (-2, None))) is first
+
+    grown = first.extended(rows.where(F.col("id") >= 500))
+    assert grown.list_sizes.sum() == 1200 and grown.centres is first.centres
+    assert recall_of(to_pandas(grown.search(asking), "id"), queries, vectors, 4) == 1
+    found = to_pandas(grown.tuned(rows, recall=0.97).search(asking), "id")
+    assert recall_of(found, queries, vectors, 4) >= 0.9 and found.n_candidates.mean() < 300
