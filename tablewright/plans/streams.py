@@ -120,6 +120,15 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str, output_dir: str
     return finish(spark, append_distinct(feed, SEQ, to, [PAYLOAD], Horizon("received_at", "7 days")), to)
 
 
+def stream_new_properties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the first arriving advert of every property whose reference is not among the stored listings."""
+    to = Destination.named_after(spark, "stream_new_properties", output_dir)
+    new = stream_in_order(spark.read.parquet(f"{data_dir}/new_listings.parquet"), "row_id", f"{to.folder}/arrivals")
+    listings = spark.read.parquet(f"{data_dir}/listings.parquet")
+    stored = finish(spark, append_distinct(new, "row_id", to, ["ref_code"], history=listings), to)
+    return stored.select("row_id", "ref_code", "seller_id", "city", "listed")
+
+
 def _saved_cleaning_rules(spark: SparkSession, data_dir: str, folder: str) -> CleaningRules:
     """Only the first run fits, so a restart cannot change the rules."""
     if not CleaningRules.is_saved(spark, folder):

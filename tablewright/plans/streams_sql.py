@@ -77,6 +77,10 @@ STREAM_DROP_DUPLICATES = f"""
     WITH firsts AS {_first_copies("listings")}
     FROM firsts EXCEPT FROM firsts WHERE COLUMNS(* EXCLUDE row_id) IS NULL"""
 
+STREAM_NEW_PROPERTIES = """
+    SELECT row_id, ref_code, seller_id, city, listed FROM new_listings ANTI JOIN listings USING (ref_code)
+    WHERE ref_code IS NOT NULL QUALIFY row_id = min(row_id) OVER (PARTITION BY ref_code)"""
+
 STREAM_CLEAN_DISTINCT_LISTINGS = f"""
     FROM ({STREAM_CLEAN_LISTINGS}) WHERE row_id IN (SELECT row_id FROM {_first_copies("new_listings")})"""
 

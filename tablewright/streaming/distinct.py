@@ -20,8 +20,10 @@ from pyspark.sql.types import AtomicType, DoubleType, FloatType, TimestampType
 from tablewright.functions.names import column, columns
 from tablewright.operators.cleaner import CleaningRules
 from tablewright.operators.cleaning import drop_sparse_rows, nan_to_null
+from tablewright.operators.joins import rows_with_keys
 from tablewright.runtime import default_settings
-from tablewright.sources import tables
+from tablewright.sources import files, tables
+from tablewright.sources.workspace import checkpoint
 from tablewright.streaming.sinks import Destination
 
 # State on the executors' disks instead of their heaps, and checkpoints that hold only what a batch has added.
@@ -80,6 +82,24 @@ def _new_digests(rows: DataFrame, digest: Column, horizon: Horizon | None) -> Da
     return thinned.withWatermark("time", horizon.span).dropDuplicatesWithinWatermark(["digest"]).select("digest")
 
 
+def _remember(history: DataFrame | None, compared: DataFrame, folder: str) -> str | None:
+    """Store the history's digests, under the types of the ``compared`` columns, once. Returns their path, if any."""
+    spark, path = compared.sparkSession, f"{folder}/digests"
+    journal = tables.Journal(spark, f"{folder}/journal")
+    if history is not None and not journal.n_batches:
+        alike = history.select([column(field.name).cast(field.dataType) for field in compared.schema])
+        files.make_folder(spark, path)
+        journal.append({path: nan_to_null(alike).select(row_digest(alike, alike.columns).alias("digest")).distinct()})
+    return path if journal.n_batches else None
+
+
+def _without_known(rows: DataFrame, digests_path: str) -> DataFrame:
+    """The rows whose digest is not stored. The stored digests are scanned, but only those of the batch move."""
+    rows = checkpoint(rows)
+    stored = rows.sparkSession.read.schema("digest binary").parquet(digests_path)
+    return rows.join(rows_with_keys(stored, "digest", rows), "digest", "left_anti")
+
+
 def append_distinct(
     stream: DataFrame,
     id_col: str,
@@ -88,6 +108,7 @@ def append_distinct(
     horizon: Horizon | None = None,
     drop_empty: bool = True,
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    history: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append to a table each row of a stream that is no copy of an earlier one, exactly once across restarts.
 
@@ -96,8 +117,10 @@ def append_distinct(
     if the stream arrives in order of id. With ``drop_empty``, rows that are null in all those columns go. ``derive``
     may turn the rows that stay into other columns before they are stored.
 
-    Rows are remembered for good, unless a ``horizon`` bounds the state. The table is created if absent, and must not
-    hold rows from anywhere else, since the stream would not know them.
+    Rows are remembered for good, unless a ``horizon`` bounds the state. Copies of the rows in ``history``, a table
+    with the compared columns, are dropped too, under any horizon. The first run that gets it stores its digests, and
+    from then on every batch scans those. The table is created if absent. One that holds rows from anywhere else is
+    continued only with a ``history``, such as the table itself, since the stream would not know them.
     """
     spark = stream.sparkSession
     to = Destination.of(spark, to)
@@ -105,12 +128,13 @@ def append_distinct(
     rows = nan_to_null(drop_sparse_rows(stream, compared) if drop_empty else stream)
     schema = derive(rows).schema
     journal = tables.Journal(spark, f"{to.folder}/journal")
+    known_digests = _remember(history, rows.select(columns(compared)), f"{to.folder}/history")
     if tables.create_table(spark, to.table, schema, f"{to.folder}/rows"):
         stored = tables.read_table(spark, to.table)
         if dict(stored.dtypes) != dict(derive(rows).dtypes):
             raise ValueError(f"{to.table} has {stored.schema.toDDL()}, but the stream has {schema.toDDL()}")
-        if not journal.n_batches and not stored.isEmpty():
-            raise ValueError(f"{to.table} holds rows that this stream has not seen; send them through it instead")
+        if not (journal.n_batches or known_digests or stored.isEmpty()):
+            raise ValueError(f"{to.table} holds rows that this stream has not seen; pass them as its history")
     target = tables.ParquetTable.named(spark, to.table)
     target.refresh(journal.last_folders)
 
@@ -122,7 +146,8 @@ def append_distinct(
         row = F.col("row")
         order = F.when(row.isNotNull(), F.struct(row[id_col].isNull(), row[id_col]))
         firsts = batch.groupBy("digest").agg(F.min_by(row, order).alias("row"), F.bool_or(row.isNull()).alias("is_new"))
-        added = derive(firsts.where(F.col("is_new")).select("row.*"))
+        new = firsts.where(F.col("is_new"))
+        added = derive((_without_known(new, known_digests) if known_digests else new).select("row.*"))
         journal.append({target.location: target.writer(added)}, {"batch_no": batch_no})
         target.refresh(journal.last_folders)
 

@@ -90,3 +90,22 @@ def test_digests_tell_apart_what_joined_texts_would_not(table):
     rows = [(*own, moment, [moment]) for own in texts] + [("ab", "c", later, [moment]), ("ab", "c", moment, [later])]
     df = table("`a.b` string, c string, at timestamp, history array<timestamp_ntz>", *rows, *rows)
     assert df.select(row_digest(df, df.columns)).distinct().count() == len(rows)
+
+
+def test_a_stored_table_is_continued_with_itself_as_history_across_a_stop(spark, table, feed, to, stop):
+    tables.create_table(spark, to.table, "id long, price double, note string", f"{to.folder}/rows")
+    tables.insert_rows(table("id long, price double, note string", (1, 1.0, "a"), (2, None, "b")), to.table)
+    stream = feed.add(chunk((3, 1.0, "a"), (4, 2.0, "a")), chunk((5, math.nan, "b"), (6, 2.0, "a"), (7, 3.0, "c")))
+    stop("write_text", 3)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        finish(spark, append_distinct(stream, "id", to, history=spark.table(to.table)), to)
+
+    resumed = append_distinct(feed.add(chunk((8, 1.0, "a"), (9, 3.0, "c"))), "id", to)
+    assert_rows(finish(spark, resumed, to), [(1, 1.0, "a"), (2, None, "b"), (4, 2.0, "a"), (7, 3.0, "c")])
+
+
+@pytest.mark.parametrize(("known", "kept"), [([], [1, 2]), ([("a", 1, True)] * 2, [2])], ids=["empty", "repeated"])
+def test_a_history_may_have_other_types_and_columns(spark, table, feed, to, known, kept):
+    history = table("note string, price int, digest boolean", *known)
+    query = append_distinct(feed.add(chunk((1, 1.0, "a"), (2, 1.5, "a"))), "id", to, history=history)
+    assert sorted(row.id for row in finish(spark, query, to).collect()) == kept
