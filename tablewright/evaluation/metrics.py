@@ -12,6 +12,7 @@ from tablewright.functions.names import column, columns
 from tablewright.functions.numeric import add_up, class_index, evaluated_once, finite, is_complete
 
 METRICS = ("accuracy", "precision", "log_loss")
+EPS = 1e-15
 
 
 def with_complete_scores(scored: DataFrame, score_col: str, n_classes: int) -> DataFrame:
@@ -24,6 +25,29 @@ def judged_rows(scored: DataFrame, classes: Sequence, score_col: str = "probabil
     return with_complete_scores(scored.where(F.col("label").isin(list(classes))), score_col, len(classes))
 
 
+def _agreement(actual: Column, said: Column, n_rows: Column, n_classes: int) -> tuple[Column, Column]:
+    """Accuracy and weighted precision as aggregates of the actual and the predicted class indexes."""
+
+    def weighted_precision(k: int) -> Column:
+        precision = F.try_divide(F.count_if((said == k) & (actual == k)), F.count_if(said == k))
+        return F.count_if(actual == k) * F.zeroifnull(precision)
+
+    weighted = add_up([weighted_precision(k) for k in range(n_classes)])
+    return F.try_divide(F.count_if(actual == said), n_rows), F.try_divide(weighted, n_rows)
+
+
+def _row_loss(actual: Column, classes: Sequence, eps: float) -> Column:
+    """A row's log loss, or null if it has no class index or no complete ``probability``."""
+    if len(set(classes)) < 2:
+        raise ValueError(f"Log loss needs at least two classes, not {list(classes)}")
+
+    def clipped(index: Column | int) -> Column:
+        return F.least(F.greatest(F.get("probability", index), F.lit(float(eps))), F.lit(1.0 - eps))
+
+    loss = -F.ln(clipped(actual) / add_up([clipped(k) for k in range(len(classes))]))
+    return F.when(actual.isNotNull() & is_complete("probability", len(classes)), loss)
+
+
 def accuracy_and_precision(predicted: DataFrame, classes: Sequence, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows``, ``accuracy`` and ``weighted_precision`` of the rows that have a label and a prediction.
 
@@ -32,22 +56,14 @@ def accuracy_and_precision(predicted: DataFrame, classes: Sequence, by: Sequence
     rows = predicted.where(F.isnotnull("label") & F.isnotnull("prediction")).select(
         *columns(by), class_index("label", classes).alias("_actual"), class_index("prediction", classes).alias("_said")
     )
-    actual, said = F.col("_actual"), F.col("_said")
-
-    def weighted_precision(k: int) -> Column:
-        precision = F.try_divide(F.count_if((said == k) & (actual == k)), F.count_if(said == k))
-        return F.count_if(actual == k) * F.zeroifnull(precision)
-
-    weighted = add_up([weighted_precision(k) for k in range(len(classes))])
+    accuracy, precision = _agreement(F.col("_actual"), F.col("_said"), F.count("*"), len(classes))
     return rows.groupBy(columns(by)).agg(
-        F.count("*").alias("n_rows"),
-        F.try_divide(F.count_if(actual == said), F.count("*")).alias("accuracy"),
-        F.try_divide(weighted, F.count("*")).alias("weighted_precision"),
+        F.count("*").alias("n_rows"), accuracy.alias("accuracy"), precision.alias("weighted_precision")
     )
 
 
 def log_loss(
-    scored: DataFrame, classes: Sequence, by: Sequence[str] = (), weight_col: str | None = None, eps: float = 1e-15
+    scored: DataFrame, classes: Sequence, by: Sequence[str] = (), weight_col: str | None = None, eps: float = EPS
 ) -> DataFrame:
     """``n_rows``, ``total_loss``, ``mean_loss`` and, over rows of positive weight, ``weighted_loss``.
 
@@ -55,17 +71,10 @@ def log_loss(
     ``probability`` may be a single number, that of the second. ``n_wrong_length`` counts the rows
     left out because their list does not have one entry per class.
     """
-    if len(set(classes)) < 2:
-        raise ValueError(f"Log loss needs at least two classes, not {list(classes)}")
     if not isinstance(scored.schema["probability"].dataType, ArrayType):
         scored = scored.withColumn("probability", F.array(1 - F.col("probability"), "probability"))
-
-    def clipped(index: Column | int) -> Column:
-        return F.least(F.greatest(F.get("probability", index), F.lit(float(eps))), F.lit(1.0 - eps))
-
-    loss = -F.ln(clipped(F.col("_actual")) / add_up([clipped(k) for k in range(len(classes))]))
     rows = scored.withColumn("_actual", class_index("label", classes)).withColumns({
-        "_loss": F.when(F.isnotnull("_actual") & is_complete("probability", len(classes)), loss),
+        "_loss": _row_loss(F.col("_actual"), classes, eps),
         "_weight": finite(weight_col) if weight_col else F.lit(1.0),
     })
     weight = F.when((F.col("_weight") > 0) & F.isnotnull("_loss"), F.col("_weight"))
@@ -78,6 +87,18 @@ def log_loss(
     )
 
 
+def metric_aggregate(classes: Sequence, metric: str) -> Column:
+    """One of :data:`METRICS` as an aggregate that passes over unlabelled rows, to be computed beside others."""
+    if metric not in METRICS:
+        raise ValueError(f"Unknown metric {metric!r}; choose from {METRICS}")
+    if metric == "log_loss":
+        return F.avg(_row_loss(class_index("label", classes), classes, EPS))
+    is_judged = F.isnotnull("label") & F.isnotnull("prediction")
+    actual, said = (F.when(is_judged, class_index(name, classes)) for name in ("label", "prediction"))
+    accuracy, precision = _agreement(actual, said, F.count_if(is_judged), len(classes))
+    return accuracy if metric == "accuracy" else precision
+
+
 def metric_table(scored: DataFrame, classes: Sequence, metric: str, by: Sequence[str] = ()) -> DataFrame:
     """One of :data:`METRICS` as the column ``score``, per group."""
     if metric not in METRICS:

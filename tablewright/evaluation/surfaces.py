@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.evaluation.abstention import confident_rows
-from tablewright.evaluation.metrics import metric_table
+from tablewright.evaluation.metrics import metric_aggregate
 from tablewright.functions.names import as_names, column, columns
 from tablewright.functions.numeric import top_class
 from tablewright.models.base import (
@@ -41,6 +41,7 @@ log = logging.getLogger(__name__)
 
 MESH_COLUMNS = ["ix", "iy", "x1", "x2"]
 MESH_PADDING = 0.5
+POINTS = "points"
 MESH_POINTS_PER_TASK = 1_000_000
 
 
@@ -117,37 +118,67 @@ class Surfaces:
                 scored = scored.withColumn(name, F.when(F.isnull("ix"), column(name)).otherwise(shown))
         return scored
 
-    def evaluate(self, metric: str = "accuracy", carried: Sequence[str] = ()) -> Evaluation:
-        """Score the mesh and the held-out rows together, so that a model joins its training rows only once.
-
-        ``carried`` names score columns of :meth:`table` to keep in the surface.
-        """
+    def _score_all_points(self) -> DataFrame:
+        """The mesh and the held-out rows together, so that a model joins its training rows only once."""
         mesh = self.mesh.withColumn(FEATURES, F.array("x1", "x2"))
         held_out = self.rows.where(F.col(IS_TEST)).select(ID, FEATURES, LABEL)
-        scored = self._score(mesh.unionByName(held_out, allowMissingColumns=True))
-        kind, suffix = (PROBABILITY, f"_{PROBABILITY}") if metric == "log_loss" else (PREDICTION, "")
-        if lacking := [name for name in self.models if name + suffix not in scored.columns]:
-            raise ValueError(f"Log loss needs probabilities, which {lacking} do not give")
+        return self._score(mesh.unionByName(held_out, allowMissingColumns=True))
 
-        shown, judged = [*MESH_COLUMNS, *self.models, *carried], [name + suffix for name in self.models]
-        scored = checkpoint(scored.select(columns(dict.fromkeys([*shown, *judged, LABEL]))))
-        outcomes = [column(name + suffix).alias(name) for name in self.models]
-        stacked = scored.where(F.isnull("ix")).unpivot(LABEL, outcomes, "model", kind)
-        found = metric_table(stacked, next(iter(self.models.values())).classes, metric, ["model"]).collect()
-        scores = dict.fromkeys(self.models) | dict(found)
+    def _outcomes(self, scored: DataFrame, metric: str) -> dict[str, dict[str, str]]:
+        """For each model, the columns that hold its prediction and, if the metric needs it, its probability."""
+        if metric != "log_loss":
+            return {name: {PREDICTION: name} for name in self.models}
+        if lacking := [name for name in self.models if f"{name}_{PROBABILITY}" not in scored.columns]:
+            raise ValueError(f"Log loss needs probabilities, which {lacking} do not give")
+        return {name: {PREDICTION: name, PROBABILITY: f"{name}_{PROBABILITY}"} for name in self.models}
+
+    def _per_model(self, scored: DataFrame, metric: str, *others: Column) -> list[Row]:
+        """Each model's name, its score on the labelled points, and other aggregates of its ``prediction``."""
+        outcomes = [
+            F.struct(F.lit(name).alias("model"), *[column(source).alias(kind) for kind, source in own.items()])
+            for name, own in self._outcomes(scored, metric).items()
+        ]
+        stacked = scored.select("ix", LABEL, F.inline(F.array(*outcomes)))
+        score = metric_aggregate(next(iter(self.models.values())).classes, metric)
+        return stacked.groupBy("model").agg(score.alias("score"), *others).collect()
+
+    def evaluate(self, metric: str = "accuracy", carried: Sequence[str] = (), path: str | None = None) -> Evaluation:
+        """Score the mesh and the held-out rows in one pass, and store them once.
+
+        ``carried`` names score columns of :meth:`table` to keep in the surface. With a ``path``, the points last as
+        the Parquet tables ``points=surface`` and ``points=held_out`` under it; otherwise they are a checkpoint.
+        """
+        scored, on_mesh = self._score_all_points(), F.isnotnull("ix")
+        shown = [*MESH_COLUMNS, *self.models, *carried]
+        judged = [source for own in self._outcomes(scored, metric).values() for source in own.values()]
+        scored = scored.select(columns(dict.fromkeys([*shown, *judged, LABEL])))
+        scored = scored.withColumn(POINTS, F.when(on_mesh, "surface").otherwise("held_out"))
+        if path is None:
+            stored = checkpoint(scored)
+        else:
+            scored.write.partitionBy(POINTS).parquet(path)
+            stored = scored.sparkSession.read.schema(scored.schema).parquet(path)
+        scores = dict.fromkeys(self.models) | dict(self._per_model(stored.where(F.col(POINTS) == "held_out"), metric))
         log.info("Held-out %s: %s", metric, scores)
-        return Evaluation(scored.where(F.isnotnull("ix")).select(columns(shown)), scores)
+        return Evaluation(stored.where(F.col(POINTS) == "surface").select(columns(shown)), scores)
 
     def leaderboard(self, metric: str = "accuracy") -> DataFrame:
-        """Per ``model``: ``n_train``, ``n_test``, its held-out ``score`` and the sorted ``classes`` on its surface."""
+        """Per ``model``: ``n_train``, ``n_test``, its held-out ``score`` and the sorted ``classes`` on its surface.
+
+        One aggregation gives both, so no scored point is stored.
+        """
         spark = self.rows.sparkSession
-        sizes, (surface, scores) = concurrently(
-            spark, self.rows.agg(F.count_if(~F.col(IS_TEST)), F.count_if(IS_TEST)).first, partial(self.evaluate, metric)
+        shown = F.sort_array(F.collect_set(F.when(F.isnotnull("ix"), F.col(PREDICTION))))
+        sizes, found = concurrently(
+            spark,
+            self.rows.agg(F.count_if(~F.col(IS_TEST)), F.count_if(IS_TEST)).first,
+            lambda: self._per_model(self._score_all_points(), metric, shown),
         )
-        shown = surface.agg(*[F.sort_array(F.collect_set(own)) for own in columns(self.models)]).first()
+        results = {name: own for name, *own in found}
+        log.info("Held-out %s: %s", metric, {name: results[name][0] for name in self.models})
         label_type = self.rows.schema[LABEL].dataType.simpleString()
         schema = f"model string, n_train long, n_test long, score double, classes array<{label_type}>"
-        return small_frame(spark, [(name, *sizes, scores[name], own) for name, own in zip(self.models, shown)], schema)
+        return small_frame(spark, [(name, *sizes, *results[name]) for name in self.models], schema)
 
     def observations(self, name: str) -> DataFrame:
         """Every row, training and held out, with one model's ``prediction`` and top ``probability``."""

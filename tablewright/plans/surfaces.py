@@ -33,7 +33,8 @@ def store_decile_surfaces(
 ) -> DataFrame:
     """From Stata files to the stored surfaces of models that predict one variable's decile from two others.
 
-    ``files`` is a folder, or a table of ``file_id`` and ``file_bytes``.
+    ``files`` is a folder, or a table of ``file_id`` and ``file_bytes``. The surface table is written to
+    ``surfaces/points=surface`` in ``folder``, beside the held-out predictions and the ``unreadable_files``.
     """
     schema = ", ".join(f"{quote(name)} double" for name in (*features, label))
     if isinstance(files, str):
@@ -43,12 +44,12 @@ def store_decile_surfaces(
     binned = QuantileBinner(label, 10, "decile").fit(loaded.observations).transform(loaded.observations)
     file_and_position = loaded.observations.columns[:2]
     surfaces = fit_surfaces(binned, file_and_position, features, "decile", models, TEST_SHARE, SEED)
-    concurrently(
+    evaluation, _ = concurrently(
         spark,
-        lambda: surfaces.evaluate().surface.write.parquet(f"{folder}/surfaces"),
+        lambda: surfaces.evaluate(path=f"{folder}/surfaces"),
         lambda: loaded.unreadable.write.parquet(f"{folder}/unreadable_files"),
     )
-    return spark.read.parquet(f"{folder}/surfaces")
+    return evaluation.surface
 
 
 def wage_decision_surfaces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

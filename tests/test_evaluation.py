@@ -135,3 +135,21 @@ def test_a_mesh_is_reported_and_split_by_its_size_and_refused_before_any_fit(spa
     rows = table("n int, a double, b double, y int", (1, 0, 0, 0), (2, 1, 1, 1), (3, 99_999, 99_999, 1))
     with pytest.raises(ValueError, match="exceeds 1,000,000"):
         fit_surfaces(rows, "n", ("a", "b"), "y", {"never fitted": None}, scale=False, max_mesh_points=10**6)
+
+
+@pytest.mark.parametrize("metric", metrics.METRICS)
+def test_the_leaderboard_and_the_stored_surface_agree_with_scoring_each_model_alone(spark, tmp_path, metric):
+    noisy_class = ((F.col("id") % 20 + F.col("id") % 9) / 10).cast("int").alias("y")
+    rows = spark.range(300).select("id", (F.col("id") % 20).alias("a"), (F.col("id") % 7).alias("b"), noisy_class)
+    surfaces = fit_surfaces(rows, "id", ("a", "b"), "y", ["lda", "gnb"], scale=False, step=1)
+    surface, scores = surfaces.evaluate(metric, path=f"{tmp_path}/points")
+    mesh = surfaces.table().select(surface.columns).collect()
+    assert_rows(spark.read.parquet(f"{tmp_path}/points/points=surface").select(surface.columns), mesh)
+
+    expected = []
+    for name, model in surfaces.models.items():
+        held_out = model.transform(surfaces.rows.where(F.col("is_test")))
+        alone = metrics.score_predictions(held_out, model.classes, metric)
+        assert scores[name] == pytest.approx(alone)
+        expected.append((name, 210, 90, alone, sorted({point[name] for point in mesh})))
+    assert_rows(surfaces.leaderboard(metric), expected)
