@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 from tablewright.functions.names import column, columns, quote
 from tablewright.runtime import cached, concurrently, core_count, leaves_cores_idle, task_count
 from tablewright.sources import files
-from tablewright.sources.workspace import fresh_folder, unique_name
+from tablewright.sources.workspace import fresh_folder, reachable_warehouse, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -128,11 +128,13 @@ def create_staging_table(spark: SparkSession, job_folder: str, declaration: str
     """Create a managed table of one job's own in the warehouse, and return its name.
 
     Its place there follows from ``job_folder``, so a job that resumes finds its rows even under a new catalog.
+    A cluster whose warehouse is the default one on the driver's disk stages in the shared folder instead.
     """
     name = unique_name("staging")
     spark.catalog.createTable(name, source="parquet", schema=declared_schema(declaration))
     job = hashlib.sha256(files.absolute(spark, job_folder).encode()).hexdigest()[:32]
-    location = f"{ParquetTable.named(spark, name).location.rsplit('/', 1)[0]}/staging_of_{job}"
+    warehouse = reachable_warehouse(spark, ParquetTable.named(spark, name).location.rsplit("/", 1)[0])
+    location = files.absolute(spark, f"{warehouse}/staging_of_{job}")
     files.make_folder(spark, location)
     spark.sql(f"ALTER TABLE {name} SET LOCATION {path_literal(location)}")
     return name

@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+DEFAULT_WAREHOUSE = "spark-warehouse"
+
+
+def _is_single_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,12 +24,18 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not _is_single_process(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
     return context.getCheckpointDir()
 
 
+def reachable_warehouse(spark: SparkSession, warehouse: str) -> str:
+    """The warehouse folder or, where a cluster left it at Spark's default on the driver's disk, the shared folder."""
+    is_default = warehouse.startswith("file:") and DEFAULT_WAREHOUSE in warehouse.split("/")
+    return shared_folder(spark).rstrip("/") if is_default and not _is_single_process(spark) else warehouse
+
+
 def unique_name(prefix: str) -> str:
     """A table or folder name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex}"

@@ -117,12 +117,19 @@ def test_a_summary_that_is_too_large_fails_instead_of_being_cut(spark):
         collect_bounded(spark.range(4), "things", 3)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings):
-        return SimpleNamespace(
-            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        )
+def cluster(settings):
+    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+
+
+def test_a_cluster_does_not_stage_rows_in_the_default_warehouse(spark):
+    session, default = cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "file:/home/ann/spark-warehouse/sales.db"
+    assert workspace.reachable_warehouse(session, default) == "hdfs:///shared"
+    assert workspace.reachable_warehouse(spark, default) == default
+    for chosen in ("file:/mnt/tables", "hdfs:///spark-warehouse"):
+        assert workspace.reachable_warehouse(session, chosen) == chosen
 
+
+def test_a_cluster_must_name_its_shared_folder():
     assert workspace.fresh_folder(
         cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "job"
     ).startswith("hdfs:///shared/job_")
