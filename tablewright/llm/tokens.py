@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -24,12 +25,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import column
 from tablewright.llm.words import text_slices
-from tablewright.runtime import broadcast_limit, small_frame, spread, task_count
+from tablewright.runtime import broadcast_limit, core_count, small_frame, spread, task_count
 from tablewright.sources import files
 from tablewright.sources.workspace import checkpoint, fresh_folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ENCODE_BYTES = 2 << 20
+MIN_PART_BYTES = 64 << 10
 REMEMBERED_BYTES = 48 << 20
 REMEMBERED_CHUNKS = 256
 READ_TOKENS = 2 << 20
@@ -182,8 +184,19 @@ def _encoder_per_worker(spark: SparkSession, tokenizer: TokenizerFile) -> Callab
     return lambda: slot.value.setdefault("encoder", Encoder(tokenizer))
 
 
+def _part_count(texts: DataFrame, part_bytes: int) -> int:
+    """Enough parts to hold ``part_bytes`` of text each on average, and to keep the cores busy on a smaller corpus."""
+    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    return math.ceil(max(n_bytes / part_bytes, min(2 * core_count(texts.sparkSession), n_bytes / MIN_PART_BYTES)))
+
+
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer: TokenizerFile, end_id: int, order_by: str = "doc_id"
+    docs: DataFrame,
+    folder: str,
+    tokenizer: TokenizerFile,
+    end_id: int,
+    order_by: str = "doc_id",
+    part_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Encode ``text``, end every document with ``end_id``, and store the ids in order of the integer ``order_by``.
 
@@ -191,7 +204,8 @@ def write_token_files(
     the ids, 16 bits wide if they all fit and else 32; ``<stem>.idx`` with the 64-bit offset of every document and
     of the end; and ``<stem>.doc`` with the 64-bit document ids. The table ``manifest``, which is returned, lists the
     parts and gives each its ``base``, the number of ids in all earlier parts. It is written last and names only the
-    files of task attempts that finished, so a lost executor leaves nothing that a reader would see.
+    files of task attempts that finished, so a lost executor leaves nothing that a reader would see. The number of
+    parts grows with the corpus, so that they hold at most ``part_bytes`` of text on average.
 
     A null text counts as empty and is stored as ``end_id`` alone, and a very long one is stored whole. Every row is
     stored: those with a null in ``order_by`` come first, and ties are ordered by a hash of their text. Other columns
@@ -234,7 +248,7 @@ def write_token_files(
     numbers = [column(name).cast("long") for name in dict.fromkeys(["doc_id", order_by])]
     texts = docs.select(*numbers, F.coalesce("text", F.lit("")).alias("text"))
     order = [column(order_by), F.xxhash64("text")]
-    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = texts.repartitionByRange(_part_count(texts, part_bytes), *order).sortWithinPartitions(*order)
     parts = sorted(in_order.mapInArrow(write_part, "part long, stem string, docs long, tokens long").collect())
 
     bases = accumulate((part.tokens for part in parts), initial=0)
@@ -298,7 +312,9 @@ def count_tokens(
     spark = docs.sparkSession
     content = F.coalesce(normalise(F.col("text")) if normalise else F.col("text"), F.lit(""))
     texts = spread(docs.select("doc_id", content.alias("text"))).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    digests = checkpoint(texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")))
+    # The salt splits a large group of copies even if they share their id or have none. The checkpoint fixes it.
+    salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(task_count(spark))).alias("salt")
+    digests = checkpoint(texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"), salt))
 
     files.make_folder(spark, cache_dir)
     this_version = F.col("tokenizer") == tokenizer.version
@@ -327,10 +343,9 @@ def count_tokens(
         entries.write.mode("append").partitionBy("tokenizer").parquet(cache_dir)
 
     stored = spark.read.schema(CACHE_SCHEMA).parquet(cache_dir).where(this_version)
-    salted = digests.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(task_count(spark))))
-    wanted = salted.select("digest", "salt").distinct()
+    wanted = digests.select("digest", "salt").distinct()
     counts = wanted.join(stored, "digest").groupBy("digest", "salt").agg(F.min("n_tokens").alias("n_tokens"))
-    return salted.join(counts, ["digest", "salt"]).select("doc_id", "n_bytes", "n_tokens")
+    return digests.join(counts, ["digest", "salt"]).select("doc_id", "n_bytes", "n_tokens")
 
 
 def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -73,6 +73,14 @@ def test_files_hold_all_ids_in_order_and_ignore_a_failed_attempt(spark, document
     assert_rows(read_token_files(spark, str(folder)), zip(doc_ids, starts.tolist(), map(len, expected), stored))
 
 
+def test_the_number_of_files_follows_the_corpus_and_not_the_session(documents, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "1")
+    for n_docs in (50, 150):
+        docs = documents([(number, "word " * 19 + "ends") for number in range(n_docs)])
+        manifest = write_token_files(docs, f"{tmp_path}/{n_docs}", BYTE_BPE, end_id=2, part_bytes=1000).collect()
+        assert len(manifest) == n_docs // 10 and sum(part.n_docs for part in manifest) == n_docs
+
+
 def test_wide_ids_existing_files_and_cut_files(spark, documents, tmp_path):
     (part,) = write_token_files(documents([(1, "a")]), str(tmp_path), BYTE_BPE, end_id=70_000).collect()
     assert np.fromfile(tmp_path / f"{part.stem}.bin", "<u4").tolist() == [*ids_of("a"), 70_000]
