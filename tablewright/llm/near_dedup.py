@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.draws import uniform
 from tablewright.functions.numeric import add_up
 from tablewright.llm.words import hash_words, scramble, text_slices, window_hashes
+from tablewright.operators.joins import rows_with_keys
 from tablewright.runtime import spread
 from tablewright.sources.workspace import checkpoint, fresh_folder
 
@@ -270,9 +271,8 @@ def find_near_copies(
         .agg(F.min("doc_id").alias("set_id"))
     )
     members = _band_buckets(sets)
-    candidates = members.select(F.col("set_id").alias("doc_id")).distinct().hint("shuffle_hash")
     shingled = checkpoint(
-        texts.join(candidates, "doc_id", "left_semi")
+        rows_with_keys(texts, "doc_id", members.select(F.col("set_id").alias("doc_id")))
         .mapInArrow(shingle, "set_id long, shingles array<long>, parity array<long>")
         .where(F.size("shingles") > 0)
     )
