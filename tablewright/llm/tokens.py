@@ -25,13 +25,16 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import column
 from tablewright.llm.words import text_slices
-from tablewright.runtime import broadcast_limit, core_count, small_frame, spread, task_count
+from tablewright.runtime import broadcast_limit, core_count, default_settings, small_frame, spread, task_count
 from tablewright.sources import files
 from tablewright.sources.workspace import checkpoint, fresh_folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ENCODE_BYTES = 2 << 20
+# A batch is held several times on its way to a worker, which encodes no more than this at once anyway.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(ENCODE_BYTES)}
 MIN_PART_BYTES = 64 << 10
+PARTS_PER_CORE = 4
 REMEMBERED_BYTES = 48 << 20
 REMEMBERED_CHUNKS = 256
 READ_TOKENS = 2 << 20
@@ -187,7 +190,8 @@ def _encoder_per_worker(spark: SparkSession, tokenizer: TokenizerFile) -> Callab
 def _part_count(texts: DataFrame, part_bytes: int) -> int:
     """Enough parts to hold ``part_bytes`` of text each on average, and to keep the cores busy on a smaller corpus."""
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    return math.ceil(max(n_bytes / part_bytes, min(2 * core_count(texts.sparkSession), n_bytes / MIN_PART_BYTES)))
+    for_cores = min(PARTS_PER_CORE * core_count(texts.sparkSession), n_bytes / MIN_PART_BYTES)
+    return math.ceil(max(n_bytes / part_bytes, for_cores))
 
 
 def write_token_files(
@@ -249,7 +253,8 @@ def write_token_files(
     texts = docs.select(*numbers, F.coalesce("text", F.lit("")).alias("text"))
     order = [column(order_by), F.xxhash64("text")]
     in_order = texts.repartitionByRange(_part_count(texts, part_bytes), *order).sortWithinPartitions(*order)
-    parts = sorted(in_order.mapInArrow(write_part, "part long, stem string, docs long, tokens long").collect())
+    with default_settings(spark, SMALL_BATCHES):
+        parts = sorted(in_order.mapInArrow(write_part, "part long, stem string, docs long, tokens long").collect())
 
     bases = accumulate((part.tokens for part in parts), initial=0)
     listed = [(part.part, part.stem, dtype, part.docs, part.tokens, base) for part, base in zip(parts, bases)]
