@@ -65,6 +65,26 @@ class Centres:
         chosen = [np.argpartition(self.distances(some), count - 1)[:, :count].astype(np.int32) for some in chunks]
         return np.sort(np.vstack(chosen))
 
+    def within_reach(self, vectors: np.ndarray, reaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """In ascending pairs, each vector's row and every centre that a point within its reach may be assigned to.
+
+        Such a point would lie beyond the plane halfway between that centre and the vector's own, so a centre whose
+        plane is out of reach is ruled out. Wherever rounding could decide, the centre stays.
+        """
+        in_use, pairs = np.isfinite(self.lengths), []
+        extents = np.sqrt(np.where(in_use, self.lengths, 0))
+        for some in in_chunks(np.arange(len(vectors)), len(self.points)):
+            distances, reach = self.distances(vectors[some]), reaches[some, None]
+            own = distances.argmin(axis=1)
+            both = extents[own, None] + extents
+            between = np.where(in_use, self.distances(self.points[own]) + self.lengths[own, None], 0)
+            apart = np.sqrt(np.abs(between) + PRODUCT_ERROR * both**2)
+            farthest = np.sqrt(_squared_lengths(vectors[some] - self.middle))[:, None] + reach + both
+            excess = distances - distances.min(axis=1, keepdims=True)
+            rows, numbers = np.nonzero(excess <= 2 * apart * reach + PRODUCT_ERROR * farthest**2)
+            pairs.append((some[rows], numbers.astype(np.int32)))
+        return tuple(map(np.concatenate, zip(*pairs)))
+
 
 class RunningNearest:
     """Each query's k nearest ``rows`` of ``vectors`` among those compared so far, by distance and then lowest id.

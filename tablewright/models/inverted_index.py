@@ -2,7 +2,8 @@
 
 Centres are fitted by k-means on a bounded sample, and every row is filed in the list of its nearest centre. A query
 is compared only with the lists of its nearest centres. How many lists that takes depends on the data, so it is not a
-setting: it is measured against an exhaustive search for a sample of the queries.
+setting: it is measured against an exhaustive search for a sample of the queries. An exact search
+instead probes every list that geometry cannot rule out.
 
 Neighbouring lists form a shard, and a query moves once to each shard in which it probes any list. Shards and their
 queries meet in tiles of bounded size, so a crowded list or a popular one is split like any other.
@@ -19,7 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.arrays import sum_over_batches, to_matrix
@@ -40,6 +41,8 @@ log = logging.getLogger(__name__)
 LIST, N_CANDIDATES = "list_no", "n_candidates"
 LISTS_PER_ROOT_OF_ROWS = 4
 MIN_SAMPLE_ROWS_PER_LIST = 16
+# An exact search first probes so many lists, to learn how far away its neighbours can be.
+SCOUTING_PROBES = 2
 # Each side of a tile holds about this many numbers.
 TILE_CELLS = 1 << 23
 MIN_COMPARISONS_PER_TASK = 1 << 20
@@ -119,8 +122,7 @@ class InvertedIndex:
             return self
         added = InvertedIndex.build(complete, self.k, Centres(self.centres))
         sizes = self.list_sizes + added.list_sizes
-        is_exact = self.n_probes >= np.count_nonzero(self.list_sizes)
-        n_probes = int(np.count_nonzero(sizes)) if is_exact else self.n_probes
+        n_probes = int(np.count_nonzero(sizes)) if self.is_exact else self.n_probes
         return replace(self, rows=self.rows.unionByName(added.rows), list_sizes=sizes, n_probes=n_probes)
 
     @property
@@ -128,6 +130,11 @@ class InvertedIndex:
         """The length of the vectors."""
         return self.centres.shape[1]
 
+    @property
+    def is_exact(self) -> bool:
+        """Whether :meth:`search` probes all lists."""
+        return self.n_probes >= np.count_nonzero(self.list_sizes)
+
     def recall_curve(self, queries: DataFrame, n_queries: int = 1000, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """For 1, 2, ... probed lists, the share of true neighbours that is found and the mean number of candidates.
 
@@ -178,9 +185,25 @@ class InvertedIndex:
         A query always probes enough lists to get k neighbours, if the index has that many. With ``exclude_self``,
         the row with its own ``id`` is not among them. One with incomplete ``features`` gets an empty list.
         """
+        return self._search(queries, exclude_self)
+
+    def search_exactly(self, queries: DataFrame, exclude_self: bool = False) -> DataFrame:
+        """Like :meth:`search`, but with the true neighbours, ties included, however the index is tuned.
+
+        A first pass over a query's nearest lists finds k rows, so no true neighbour is farther than the last of
+        them. The second pass probes the lists that can hold a row within that reach: few for clustered vectors, and
+        all for pure noise. ``n_candidates`` counts the rows compared in both passes.
+        """
+        scouted = replace(self, n_probes=SCOUTING_PROBES).search(queries, exclude_self)
+        reach = F.coalesce(F.array_max(f"{NEIGHBOURS}.distance"), F.lit(0.0))
+        bounded = scouted.withColumns({"_reach": reach, "_scouted": F.col(N_CANDIDATES)}).drop(NEIGHBOURS)
+        found = self._search(bounded, exclude_self, F.col("_reach"))
+        return found.withColumn(N_CANDIDATES, F.col(N_CANDIDATES) + F.col("_scouted")).drop("_reach", "_scouted")
+
+    def _search(self, queries: DataFrame, exclude_self: bool, reach: Column | None = None) -> DataFrame:
         k = self.k + exclude_self
         vector = complete_or_null(FEATURES, self.n_features).cast("array<double>")
-        routed = self._with_visits(queries.withColumn("_vector", vector))
+        routed = self._with_visits(queries.withColumn("_vector", vector), reach)
         routed = checkpoint(routed.withColumn("_query", F.monotonically_increasing_id()))
         visits = routed.select("_query", "_vector", F.hash("_query").alias(SALT), F.inline("_visits"))
         # A query gets at most k rows from each tile of the few shards that it visits.
@@ -197,17 +220,24 @@ class InvertedIndex:
     def _shard_of_list(self) -> np.ndarray:
         return (np.cumsum(self.list_sizes) - self.list_sizes) * self.n_features // TILE_CELLS
 
-    def _with_visits(self, queries: DataFrame) -> DataFrame:
-        """Add ``_visits``: for each shard that a query needs, the lists that it probes there and their total size."""
+    def _with_visits(self, queries: DataFrame, reach: Column | None) -> DataFrame:
+        """Add ``_visits``: for each shard that a query needs, the lists that it probes there and their total size.
+
+        Those are the lists within its ``reach`` or, without one, its nearest.
+        """
         width, sizes, shard_of_list = self.n_features, self.list_sizes, self._shard_of_list()
         centres, smallest_first = Centres(self.centres, sizes > 0), np.sort(sizes[sizes > 0])
         always_enough = np.searchsorted(smallest_first.cumsum(), self.k + 1) + 1
         n_probes = min(max(self.n_probes, always_enough), len(smallest_first))
 
         @F.arrow_udf(VISITS_TYPE)
-        def visits_of(vectors: pa.Array) -> pa.Array:
-            lists = centres.several_nearest(_matrix(vectors, width), n_probes).ravel()
-            owners, shards = np.repeat(np.flatnonzero(vectors.is_valid()), n_probes), shard_of_list[lists]
+        def visits_of(vectors: pa.Array, *reaches: pa.Array) -> pa.Array:
+            present, matrix = np.flatnonzero(vectors.is_valid()), _matrix(vectors, width)
+            if reaches:
+                rows, lists = centres.within_reach(matrix, reaches[0].to_numpy()[present])
+            else:
+                rows, lists = np.arange(len(matrix)).repeat(n_probes), centres.several_nearest(matrix, n_probes).ravel()
+            owners, shards = present[rows], shard_of_list[lists]
             starts = np.flatnonzero(np.diff([owners, shards], prepend=-1).any(axis=0))
             bounds = np.append(starts, len(lists)).astype(np.int32)
             candidates = np.diff(np.cumulative_sum(sizes[lists], include_initial=True)[bounds])
@@ -216,7 +246,8 @@ class InvertedIndex:
             first_visits = np.searchsorted(owners[starts], np.arange(len(vectors) + 1)).astype(np.int32)
             return pa.ListArray.from_arrays(first_visits, visits)
 
-        return spread(queries).withColumn("_visits", visits_of("_vector"))
+        visits = visits_of("_vector") if reach is None else visits_of("_vector", reach)
+        return spread(queries).withColumn("_visits", visits)
 
     def _compare(self, visits: DataFrame, k: int) -> DataFrame:
         """For every visit and tile of its shard, the k nearest rows of the probed lists, as ``_found``."""
@@ -257,7 +288,7 @@ class InvertedIndex:
 def search_other_folds(rows: DataFrame, n_resamples: int, n_folds: int, k: int, recall: float) -> DataFrame:
     """Add each row's ``neighbours`` among the other folds of its ``resample``, from an index per held-out ``fold``.
 
-    All these indexes share their centres, which know nothing of the labels.
+    All these indexes share their centres, which know nothing of the labels. At a ``recall`` of 1 the search is exact.
     """
     centres = fit_centres(rows)
 
@@ -266,7 +297,9 @@ def search_other_folds(rows: DataFrame, n_resamples: int, n_folds: int, k: int,
         queries, others = own.where(F.col("fold") == fold), own.where(F.col("fold") != fold)
         if others.isEmpty():
             return queries.withColumn(NEIGHBOURS, F.array().cast(NEIGHBOURS_TYPE))
-        return InvertedIndex.build(others, k, centres).tuned(queries, recall).search(queries).drop(N_CANDIDATES)
+        index = InvertedIndex.build(others, k, centres)
+        found = index.tuned(queries, recall).search(queries) if recall < 1 else index.search_exactly(queries)
+        return found.drop(N_CANDIDATES)
 
     searches = [partial(held_out, *split) for split in np.ndindex(n_resamples, n_folds)]
     return reduce(DataFrame.unionByName, concurrently(rows.sparkSession, *searches))

@@ -31,6 +31,12 @@ from tablewright.models.inverted_index import N_CANDIDATES, InvertedIndex, searc
 from tablewright.models.neighbours import NEIGHBOURS, Search, nearest_neighbours
 
 WEIGHTINGS = ("uniform", "distance")
+# Beyond so many features, cells cut along the axes rule out next to nothing.
+MAX_CELL_FEATURES = 16
+
+
+def _needs_index(n_features: int, slack: float, recall: float) -> bool:
+    return recall < 1 or (n_features > MAX_CELL_FEATURES and not slack)
 
 
 def _vote_totals(neighbours: pa.ListArray, k: int, weighting: str, n_classes: int) -> np.ndarray:
@@ -62,7 +68,8 @@ class NeighboursModel(ClassifierModel):
     def with_neighbours(self, df: DataFrame, exclude_self: bool = False) -> DataFrame:
         """Add ``neighbours``, nearest first. With ``exclude_self``, a row's own id is never among them."""
         if isinstance(self.examples, InvertedIndex):
-            return self.examples.search(df, exclude_self).drop(N_CANDIDATES)
+            find = self.examples.search_exactly if self.examples.is_exact else self.examples.search
+            return find(df, exclude_self).drop(N_CANDIDATES)
         search = Search(self.n_features, self.k + exclude_self, self.slack)
         found = nearest_neighbours(df, self.examples, self.n_rows, search)
         if not exclude_self:
@@ -92,9 +99,9 @@ class NearestNeighbours(Classifier):
     """The ``k`` nearest training rows vote, and tied votes go to the smallest class.
 
     Under the 'distance' weighting a vote counts 1 / distance, and neighbours at distance 0, if any,
-    vote alone. The search is exact by default, which prunes well up to about ten features; ``slack`` loosens
-    it (see :class:`Search`). For more features set ``recall`` below 1: the rows then go into an
-    :class:`InvertedIndex`, tuned to find that share of the true neighbours of the rows given to ``fit``.
+    vote alone. The search is exact by default: through cells, which ``slack`` loosens (see :class:`Search`), or
+    beyond 16 features through an :class:`InvertedIndex`. With a ``recall`` below 1 the rows always go into that
+    index, tuned to find that share of the true neighbours of the rows given to ``fit``.
     """
 
     k: int = 5
@@ -114,9 +121,10 @@ class NearestNeighbours(Classifier):
 
     def train(self, training: TrainingSet, likely_queries: DataFrame | None = None) -> NeighboursModel:
         examples = training.indexed.select(ID, FEATURES, CLASS_INDEX)
+        if _needs_index(training.n_features, self.slack, self.recall):
+            examples = InvertedIndex.build(examples, self.k)
         if self.recall < 1:
-            queries = training.rows if likely_queries is None else likely_queries
-            examples = InvertedIndex.build(examples, self.k).tuned(queries, self.recall)
+            examples = examples.tuned(training.rows if likely_queries is None else likely_queries, self.recall)
         shape = training.n_rows, training.n_features
         return NeighboursModel(training.classes, examples, *shape, self.k, self.weighting, self.slack)
 
@@ -126,7 +134,8 @@ class NearestNeighbours(Classifier):
         rules, n_classes = [(variant.k, variant.weighting) for variant in variants], len(folds.source.classes)
         search = Search(folds.source.n_features, max(v.k for v in variants), min(v.slack for v in variants))
         queries = folds.rows.select("resample", "fold", "copies", CLASS_INDEX, ID, FEATURES)
-        if (recall := max(variant.recall for variant in variants)) < 1:
+        recall = max(variant.recall for variant in variants)
+        if _needs_index(folds.source.n_features, search.slack, recall):
             found = search_other_folds(queries, folds.n_resamples, folds.n_folds, search.k, recall)
         else:
             found = nearest_neighbours(queries, folds.rows, folds.n_rows, search, folds.n_resamples)

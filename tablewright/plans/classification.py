@@ -114,6 +114,14 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_row_per_neighbour(found, "n_candidates")
 
 
+def search_embeddings_exactly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten truly nearest others for each embedding whose id is divisible by 100, ties to the lower id."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    examples = as_examples(embeddings, "vec_id", "embedding", n_features=EMBEDDING_LENGTH).select("id", "features")
+    queries = examples.where(F.col("id") % 100 == 0)
+    return _one_row_per_neighbour(InvertedIndex.build(examples, k=10).search_exactly(queries, exclude_self=True))
+
+
 def embedding_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each further probed list of the embeddings' index gains in recall and costs in candidates."""
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
@@ -129,13 +137,13 @@ def _neighbours_and_vote(model: NeighboursModel, examples: DataFrame) -> DataFra
     return _one_row_per_neighbour(voted, "prediction")
 
 
-def _one_row_per_neighbour(found: DataFrame, carried: str) -> DataFrame:
-    return found.select("id", carried, F.posexplode("neighbours").alias("position", "near")).select(
+def _one_row_per_neighbour(found: DataFrame, *carried: str) -> DataFrame:
+    return found.select("id", *carried, F.posexplode("neighbours").alias("position", "near")).select(
         F.col("id").alias("vec_id"),
         (F.col("position") + 1).alias("place"),
         F.col("near.id").alias("neighbour_id"),
         "near.distance",
-        carried,
+        *carried,
     )
 
 

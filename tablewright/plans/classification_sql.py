@@ -1,4 +1,4 @@
-"""The results of the kernel and naive Bayes jobs, in DuckDB's SQL."""
+"""The results of the kernel, naive Bayes and exact search jobs, in DuckDB's SQL."""
 
 from tablewright.plans.inputs_sql import USABLE_VECTORS, complete
 
@@ -35,3 +35,16 @@ GAUSSIAN_NB_CLASSIFY = f"""
         FROM cells JOIN fit USING (axis) GROUP BY vec_id, class)
     SELECT vec_id, min(class) FILTER (behind = 0) AS prediction, 1 / sum(exp(behind)) AS probability
     FROM (SELECT *, score - max(score) OVER (PARTITION BY vec_id) AS behind FROM scores) GROUP BY vec_id"""
+
+SEARCH_EMBEDDINGS_EXACTLY = f"""
+WITH vectors AS (SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings WHERE {complete("embedding", 64)}),
+distances AS (
+    SELECT query.vec_id, other.vec_id AS neighbour_id, list_distance(query.vector, other.vector) AS distance
+    FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 100 = 0
+)
+SELECT vec_id, row_number() OVER (PARTITION BY vec_id ORDER BY distance, neighbour_id)::INT AS place,
+       neighbour_id, distance
+FROM distances
+QUALIFY place <= 10
+"""
