@@ -15,7 +15,8 @@ from tablewright.functions.numeric import add_up
 from tablewright.operators import cleaning, profiling
 from tablewright.operators.cleaner import LABEL, CleaningRules, TableCleaner
 from tablewright.plans.inputs import listing_cleaner
-from tablewright.runtime import cached, concurrently, small_frame
+from tablewright.runtime import concurrently, small_frame
+from tablewright.sources import files
 from tablewright.sources.tables import Journal
 from tablewright.sources.workspace import checkpoint, fresh_folder, unique_name
 
@@ -110,16 +111,20 @@ def clean_batches(spark: SparkSession, data_dir: str, output_dir: str | None = N
     stored = spark.read.schema(survivors.withColumn("batch", F.lit(0)).schema)
     survivors = stored.parquet(f"{folder}/{deduplication.last_note['name']}")
 
-    load = Journal(spark, f"{folder}/load")
+    load, paths = Journal(spark, f"{folder}/load"), [f"{folder}/features", f"{folder}/target"]
     for number in range(load.n_batches, deduplication.last_note["n_batches"]):
-        with cached(rules.derive_features(survivors.where(F.col("batch") == number))) as cleaned:
-            _, filled = cleaning.count_filled(cleaned, cleaned.columns)
-            filled_so_far = {name: load.last_note.get(name, 0) + count for name, count in filled.items()}
-            features, target = rules.split_target(cleaned)
-            load.append({f"{folder}/features": features, f"{folder}/target": target}, filled_so_far)
+        cleaned = rules.derive_features(survivors.where(F.col("batch") == number))
+        load.append(dict(zip(paths, rules.split_target(cleaned))))
         log.info("Stored batch %d", number + 1)
-    _log_missing(load.last_note, "row_id", always=[LABEL])
-    return in_fixed_columns(rules.derive_features(survivors), rules)
+
+    def read_back(path: str, like: DataFrame) -> DataFrame:
+        files.make_folder(spark, path)
+        return spark.read.schema(like.schema).parquet(path)
+
+    features, target = map(read_back, paths, rules.split_target(rules.derive_features(survivors)))
+    counts = concurrently(spark, *[partial(cleaning.count_filled, own, own.columns) for own in (features, target)])
+    _log_missing({name: count for _, filled in counts for name, count in filled.items()}, "row_id", always=[LABEL])
+    return in_fixed_columns(features.join(target, "row_id"), rules)
 
 
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
