@@ -94,7 +94,8 @@ class Whitening(Fitted):
     """The map from a vector to its ``whitened`` list: its centred projections on the components, at unit variance.
 
     ``components`` holds unit vectors in rows, by falling ``variances``. The mean is kept as a row of the data, the
-    ``origin``, plus an ``offset``, since as one number it would lose the last digits of data far from zero.
+    ``origin``, plus an ``offset``, since as one number it would lose the last digits of data far from zero. The
+    triangular ``factor`` covers all directions, also those beyond ``n_components``, so that more rows can be added.
 
     ``transform`` keeps every row and column, and replaces any column named ``whitened``. A vector that is null, of
     another length or not finite gives null. It needs no shuffle, and works on streams too.
@@ -107,6 +108,43 @@ class Whitening(Fitted):
     components: np.ndarray
     variances: np.ndarray
     total_variance: float
+    factor: np.ndarray
+    n_components: int | None
+
+    @classmethod
+    def of_factor(
+        cls,
+        vector_col: str,
+        n_rows: int,
+        origin: np.ndarray,
+        offset: np.ndarray,
+        factor: np.ndarray,
+        n_components: int | None,
+    ) -> Whitening:
+        """The whitening of rows whose centred QR decomposition has this R."""
+        _, spreads, directions = np.linalg.svd(factor)
+        kept = np.flatnonzero(spreads > RANK_TOLERANCE * spreads[0])[:n_components]
+        signs = np.sign(directions[kept, np.abs(directions[kept]).argmax(axis=1)])
+        components, variances = directions[kept] * signs[:, None], spreads**2 / max(n_rows, 1)
+        total = float(variances.sum())
+        return cls(vector_col, n_rows, origin, offset, components, variances[kept], total, factor, n_components)
+
+    def extended(self, df: DataFrame) -> Whitening:
+        """The whitening of the rows seen so far together with those of ``df``, which alone are read.
+
+        The new rows get their own factor. Stacked on the old one and on a row for the gap between the two means, it
+        has the Gram matrix of all centred rows, so no covariance is formed here either. Vectors that are null, not
+        finite or of another length are left out, one that was seen before counts again, and no rows change nothing.
+        """
+        if not self.n_rows:
+            return fit_whitening(df, self.n_components, self.vector_col)
+        added = fit_whitening(df.where(is_complete(self.vector_col, len(self.origin))), vector_col=self.vector_col)
+        if not added.n_rows:
+            return self
+        n_rows, gap = self.n_rows + added.n_rows, (added.origin - self.origin) + (added.offset - self.offset)
+        stacked = np.vstack([self.factor, added.factor, math.sqrt(self.n_rows * added.n_rows / n_rows) * gap])
+        offset, factor = self.offset + gap * added.n_rows / n_rows, np.linalg.qr(stacked, mode="r")
+        return Whitening.of_factor(self.vector_col, n_rows, self.origin, offset, factor, self.n_components)
 
     @property
     def explained(self) -> np.ndarray:
@@ -144,7 +182,7 @@ def fit_whitening(df: DataFrame, n_components: int | None = None, vector_col: st
         by_length = finite.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n"), F.min("vector"))
         commonest = by_length.orderBy(F.desc("n"), "length").first()
         if commonest is None:
-            return Whitening(vector_col, 0, np.zeros(1), np.zeros(1), np.zeros((0, 1)), np.zeros(0), 0.0)
+            return Whitening.of_factor(vector_col, 0, np.zeros(1), np.zeros(1), np.zeros((1, 1)), n_components)
         width, n_rows, origin = commonest[0], commonest[1], np.array(commonest[2], float)
         vectors = finite.where(F.size("vector") == width)
         offset = _sums(vectors, width, lambda rows: rows - origin)[1] / n_rows
@@ -153,13 +191,7 @@ def fit_whitening(df: DataFrame, n_components: int | None = None, vector_col: st
             return _sums(vectors, width, lambda rows: solved(rows - origin - offset))[2]
 
         factor = triangular_factor(gram_after, n_rows, width)
-
-    _, spreads, directions = np.linalg.svd(factor)
-    kept = np.flatnonzero(spreads > RANK_TOLERANCE * spreads[0])[:n_components]
-    signs = np.sign(directions[kept, np.abs(directions[kept]).argmax(axis=1)])
-    variances = spreads**2 / n_rows
-    components = directions[kept] * signs[:, None]
-    return Whitening(vector_col, n_rows, origin, offset, components, variances[kept], float(variances.sum()))
+    return Whitening.of_factor(vector_col, n_rows, origin, offset, factor, n_components)
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,24 @@ def test_the_job_matches_numpy(spark, corpus_dir):
     matrix = np.vstack(load(corpus_dir, "embeddings").sort_values("vec_id").embedding).astype(float)
     found = np.vstack(to_pandas(whitened_embeddings(spark, corpus_dir), "vec_id").whitened)
     assert_close(found, whitened_by_numpy(matrix, 16)[0])
+
+
+def test_deliveries_with_different_means_add_up_to_the_fit_of_all_rows(cluttered, tmp_path):
+    matrix = np.round(with_spreads(np.linspace(40, 5, 10), 600))
+    matrix[400:] += np.arange(10) * 9
+    rows = cluttered(VECTORS, enumerate((matrix + 1e15).tolist()))
+    fit_whitening(rows.where("vec_id < 3"), 4).save(f"{tmp_path}/whitening")
+    whitening = Whitening.load(f"{tmp_path}/whitening")
+    for delivery in ("vec_id BETWEEN 3 AND 399", "vec_id = 400", "vec_id > 400"):
+        whitening = whitening.extended(rows.where(delivery))
+    expected, explained = whitened_by_numpy(matrix, 4)
+    assert_close(np.vstack(to_pandas(whitening.transform(rows), "vec_id").whitened), expected, 1e-10)
+    assert_close(whitening.explained, explained[:4], 1e-11)
+
+
+def test_extending_keeps_weak_directions_and_passes_over_unusable_rows(cluttered):
+    spreads = np.logspace(0, -10, 6)
+    rows = cluttered(VECTORS, enumerate(with_spreads(spreads, 400).tolist()))
+    whitening = fit_whitening(rows.limit(0)).extended(rows.where("vec_id < 150")).extended(rows.where("vec_id >= 150"))
+    np.testing.assert_allclose(whitening.variances, spreads**2, rtol=1e-4)
+    assert whitening.extended(cluttered(VECTORS, [(1, None), (2, [1.0]), (3, [math.nan] * 6)])) is whitening
