@@ -64,11 +64,14 @@ class ListReader:
         return self.known[is_wanted]
 
 
-def best_rows(reader: ListReader, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def best_rows(
+    reader: ListReader, queries: np.ndarray, k: int, floors: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's k best rows, ties to the earlier row; their scores; and the share of the lists that it needed.
 
     A row stays in the race while its upper bound reaches the k-th highest lower bound. A query stops when only k
-    rows are left, or when the scores of all that are left are certain, as with ties.
+    rows are left, or when the scores of all that are left are certain, as with ties. Rows that cannot reach
+    their query's entry in ``floors`` leave the race too, so places below that score may be missing or not the best.
     """
     k = min(k, len(reader.rows))
     reading, racing = np.arange(len(queries)), np.arange(len(reader.rows))
@@ -78,6 +81,8 @@ def best_rows(reader: ListReader, queries: np.ndarray, k: int) -> tuple[np.ndarr
         share_read[reading] = reader.share_read
         lower, upper = reader.bounds(queries[reading], racing)
         in_race = upper >= np.partition(lower, -k, axis=1)[:, [-k]]
+        if floors is not None:
+            in_race &= upper >= floors[reading, None]
         goes_on = (in_race.sum(axis=1) > k) & (in_race & (lower < upper)).any(axis=1)
         is_finalist[racing[in_race[~goes_on].any(axis=0)]] = True
         reading, racing = reading[goes_on], racing[in_race[goes_on].any(axis=0)]
@@ -107,6 +112,13 @@ def _usable(vectors: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     return rows, dict(collect_tuples(rows.groupBy(GROUP).count(), "lengths of vectors"))
 
 
+def _with_floors(queries: DataFrame, earlier: DataFrame, k: int) -> DataFrame:
+    """Add the score of each query's k-th earlier hit as its ``floor``, or the least long if it has fewer hits."""
+    last = earlier.where(F.col("rank") == k).groupBy(F.col("query_id").alias("vec_id"))
+    known = queries.join(last.agg(F.min("score").alias("floor")), "vec_id", "left")
+    return known.withColumn("floor", F.coalesce("floor", F.lit(-(2**63))))
+
+
 def top_inner_products(
     queries: DataFrame,
     vectors: DataFrame,
@@ -114,6 +126,7 @@ def top_inner_products(
     scale: float = 256,
     exclude_own: bool = True,
     block_cells: int = 1 << 21,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Each query's ``k`` vectors of highest inner product, exactly. Both tables have ``vec_id`` and ``embedding``.
 
@@ -122,6 +135,9 @@ def top_inner_products(
     stopped. With ``exclude_own``, a query does not find the vector with its own id. A shard and a block of queries
     each hold about ``block_cells`` numbers; neither side is broadcast or collected.
 
+    ``earlier`` is the result of the same queries and settings on vectors with other ids. The result then covers both
+    deliveries, though only the new one is read, and a query stops as soon as no row can reach its earlier k-th score.
+
     Ties go to the smaller id, and a query with fewer than k candidates gets them all. A row takes no part if its id
     or vector is null, or a component is null or not finite. Vectors of any length meet only those of the same
     length. An id counts once, with the greatest of its vectors. Other columns are ignored, and an empty table on
@@ -148,15 +164,20 @@ def top_inner_products(
         query_ids, vec_ids, hits = asking["vec_id"].to_numpy(), shard["vec_id"].to_numpy(), []
         step = math.ceil(PAIRS_AT_ONCE / len(shard))
         for some in (slice(start, start + step) for start in range(0, len(asking), step)):
-            best, scores, share_read = best_rows(ListReader(rows, values), weights[some], k + exclude_own)
+            floors = asking["floor"][some].to_numpy() if "floor" in asking.column_names else None
+            best, scores, share_read = best_rows(ListReader(rows, values), weights[some], k + exclude_own, floors)
             owners, share_read = (np.repeat(own, best.shape[1]) for own in (query_ids[some], share_read))
             found = [owners, vec_ids[best.ravel()], scores.ravel(), share_read]
             counts = (owners != found[1]) | (not exclude_own)
             hits.append(pa.table([own[counts] for own in found], schema=HITS))
         return pa.concat_tables(hits)
 
+    if earlier is not None:
+        queries = _with_floors(queries, earlier, k)
     tiles = meet_in_tiles(queries, vectors, {length: ways(length) for length in n_queries.keys() & n_vectors.keys()})
     hits = tiles.applyInArrow(search, "query_id long, vec_id long, score long, share_read double")
+    if earlier is not None:
+        hits = hits.unionByName(earlier.select(hits.columns))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score", "share_read").where(F.col("rank") <= k)
 

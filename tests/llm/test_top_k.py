@@ -90,3 +90,31 @@ def test_the_job_matches_all_scores_and_its_sql(spark, corpus_dir):
     names, expected = run_sql(corpus_dir, TOP_MATCHES_SQL)
     assert result.columns == names
     assert_rows(result, expected)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.data(), st.integers(1, 40), st.integers(1, 7))
+def test_a_floor_loses_no_place_that_reaches_it(data, n_rows, k):
+    vectors, queries = (data.draw(arrays(int, (n, 3), elements=st.integers(-5, 5))) for n in (n_rows, 4))
+    floors = data.draw(arrays(int, 4, elements=st.integers(-40, 40)))
+    best, scores, _ = best_rows(reader_of(vectors), queries, k, floors)
+    for rows, found, exact, floor in zip(best, scores, queries @ vectors.T, floors, strict=True):
+        expected = np.argsort(-exact, stable=True)[:k]
+        assert rows[found >= floor].tolist() == expected[exact[expected] >= floor].tolist()
+
+
+def test_high_floors_end_the_reading_sooner():
+    rng = np.random.default_rng(0)
+    vectors, queries = rng.normal(0, 30, (2000, 8)).round(), rng.normal(0, 30, (50, 8)).round()
+    floors = 2 * (queries @ vectors.T).max(axis=1)
+    with_floors, without = (best_rows(reader_of(vectors), queries, 5, own)[2].mean() for own in (floors, None))
+    assert with_floors < 0.6 < without
+
+
+def test_searching_delivery_by_delivery_equals_searching_all_at_once(cluttered, no_broadcast):
+    rows = list(enumerate(np.random.default_rng(3).integers(-2, 3, (240, 4)).astype(float).tolist()))
+    queries, found = cluttered(VECTORS, rows[::20]), None
+    for delivery in (rows[238:], rows[120:238], [], rows[:120], [(-1, [0.0] * 4)]):
+        found = top_inner_products(queries, cluttered(VECTORS, delivery), block_cells=200, earlier=found)
+        found = cluttered(found.schema, found.collect())
+    assert_rows(found.select("query_id", "rank", "vec_id", "score"), all_scores(rows[::20], [*rows, *delivery], 5))
