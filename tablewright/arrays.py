@@ -59,6 +59,12 @@ def map_vectors(vectors: str, width: int, function: Callable[[np.ndarray], np.nd
     return evaluated_once(apply(complete_or_null(vectors, width).cast("array<double>")))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Spark keeps idle workers, and their allocators would keep each at its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _as_row(value: object) -> pa.RecordBatch:
     return pa.record_batch({"block": [pickle.dumps(value, protocol=5)]})
 

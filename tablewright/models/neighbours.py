@@ -3,7 +3,8 @@
 If the training rows are within the session's broadcast threshold, every task searches them directly.
 Otherwise space is cut into cells of about equal population. Each query meets its own cell, which
 bounds the distance of its k-th neighbour, and then only the other cells within that distance. Copies
-of a vector are cut to the k lowest ids before the shuffle, since no others can be a neighbour.
+of a vector are cut to the k lowest ids before the shuffle, since no others can be a neighbour. A task
+holds the points of one cell, and the queries pass them in chunks.
 
 What an approximate search skips depends on the cells. It therefore goes by cell at every size, with cells
 that depend on the training rows alone.
@@ -12,13 +13,13 @@ that depend on the training rows alone.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,12 +31,14 @@ from tablewright.functions.numeric import complete_or_null, evaluated_once
 from tablewright.models.base import CLASS_INDEX, FEATURES, ID
 from tablewright.models.point_index import MAX_COORDINATE, KdTree, PointIndex
 from tablewright.operators.joins import row_salt
+from tablewright.operators.lookups import look_up_by_group
 from tablewright.runtime import broadcast_limit, collect_bounded, core_count, spread
 from tablewright.sources.workspace import checkpoint
 
 NEIGHBOURS = "neighbours"
 FIELDS = (ID, CLASS_INDEX, "copies")
 NEIGHBOURS_TYPE = f"array<struct<distance: double, {ID}: long, {CLASS_INDEX}: int, copies: int>>"
+NEIGHBOUR_BYTES = 24
 ROWS_PER_CELL = 200_000
 MIN_APPROXIMATE_CELLS = 16
 MAX_LEAVES = 1 << 17
@@ -93,16 +96,21 @@ def _thinned(points: pa.Table, search: Search) -> tuple[pa.Table, np.ndarray]:
 
 
 class _Points:
-    """The training rows in one task, indexed on demand for each resample and held-out fold."""
+    """The training rows in one task, indexed on demand for each resample and held-out fold.
 
-    def __init__(self, table: pa.Table, search: Search) -> None:
+    Where the probes come ``in_turn``, one fold after the other, only the latest index is kept.
+    """
+
+    def __init__(self, table: pa.Table, search: Search, in_turn: bool = False) -> None:
         table, _ = _thinned(table, search)
-        self.vectors, self.search = _vectors(table, search.n_features), search
+        self.vectors, self.search, self.in_turn = _vectors(table, search.n_features), search, in_turn
         self.fields = {name: table[name].to_numpy() for name in ("_resample", "_fold", *FIELDS)}
         self.indexes: dict[tuple[int, int], tuple[np.ndarray, PointIndex | None]] = {}
 
     def _index(self, resample: int, fold: int) -> tuple[np.ndarray, PointIndex | None]:
         if (resample, fold) not in self.indexes:
+            if self.in_turn:
+                self.indexes.clear()
             rows = np.flatnonzero((self.fields["_resample"] == resample) & (self.fields["_fold"] != fold))
             self.indexes[resample, fold] = rows, PointIndex(self.vectors[rows], self.search.k) if len(rows) else None
         return self.indexes[resample, fold]
@@ -216,32 +224,40 @@ def _search_by_cell(probes: DataFrame, points: DataFrame, search: Search, cells:
     def cell_of(vectors: pa.Array, resamples: pa.Array) -> pa.Array:
         return cells.own(pa.table({"_vector": vectors, "_resample": resamples}))
 
-    def search_home(key: tuple[pa.Scalar, ...], asking: pa.Table, training: pa.Table) -> pa.Table:
-        neighbours, radius = _Points(training, search).nearest(asking)
-        others = cells.others(key[0].as_py(), asking, radius / (1 + search.slack))
+    def search_home(training: _Points, asking: pa.Table) -> pa.Table:
+        neighbours, radius = training.nearest(asking)
+        others = cells.others(asking["_cell"][0].as_py(), asking, radius / (1 + search.slack))
         return pa.table([*asking.columns, neighbours, radius, others], schema=layout)
 
-    def search_abroad(asking: pa.Table, training: pa.Table) -> pa.Table:
-        neighbours, _ = _Points(training, search).nearest(asking)
+    def search_abroad(training: _Points, asking: pa.Table) -> pa.Table:
+        neighbours, _ = training.nearest(asking)
         found = pa.table({"_query": asking["_query"], "_more": neighbours})
         return found.filter(neighbours.value_lengths().to_numpy() > 0)
 
     points = checkpoint(_place_points(points, search, cells))
-    home = _meet(probes, cell_of("_vector", "_resample"), points, cells).applyInArrow(search_home, schema)
+    home = _meet(probes, cell_of("_vector", "_resample"), points, cells, search, search_home, schema)
     home = checkpoint(home.withColumn("_query", F.monotonically_increasing_id()))
 
     visits = home.select("_query", "_vector", "_resample", "_fold", "_radius", F.explode("_cells").alias("_cell"))
     visits = visits.withColumn("_salt", F.hash("_query"))
-    abroad = _meet(visits, F.col("_cell"), points, cells)
-    replies = abroad.applyInArrow(search_abroad, f"_query long, _more {NEIGHBOURS_TYPE}")
+    reply = f"_query long, _more {NEIGHBOURS_TYPE}"
+    replies = _meet(visits, F.col("_cell"), points, cells, search, search_abroad, reply)
     # A query gets at most k further neighbours from each cell within its reach.
     more = replies.groupBy("_query").agg(F.flatten(F.collect_list("_more")).alias("_more"))
     merged = F.coalesce(F.slice(F.sort_array(F.concat(NEIGHBOURS, "_more")), 1, search.k), NEIGHBOURS)
     return home.join(more, "_query", "left").withColumn(NEIGHBOURS, merged)
 
 
-def _meet(probes: DataFrame, cell: Column, points: DataFrame, cells: _Cells) -> PandasCogroupedOps:
-    """Bring together the probes and points of each cell. The probes of a cell that a sample shows to be
+def _meet(
+    probes: DataFrame,
+    cell: Column,
+    points: DataFrame,
+    cells: _Cells,
+    search: Search,
+    answer: Callable[[_Points, pa.Table], pa.Table],
+    schema: str | StructType,
+) -> DataFrame:
+    """Answer the probes of each cell from its points. The probes of a cell that a sample shows to be
     crowded are dealt by their ``_salt`` into groups, each of which meets its own copy of the points.
     """
     spark = probes.sparkSession
@@ -256,9 +272,12 @@ def _meet(probes: DataFrame, cell: Column, points: DataFrame, cells: _Cells) ->
             return df.withColumn("_ways", F.lit(1))
         return df.join(F.broadcast(spark.createDataFrame(crowded)), "_cell", "left").fillna(1, ["_ways"])
 
+    def hold(batches: Iterable[pa.RecordBatch]) -> _Points:
+        return _Points(pa.Table.from_batches(batches), search, in_turn=True)
+
     probes, first = probes.withColumn("_cell", cell), F.col("_cell")
     dealt = with_ways(probes).withColumn("_salt", first + F.pmod("_salt", "_ways")).select(columns(probes.columns))
     copied = with_ways(points).withColumn("_salt", F.explode(F.sequence(first, first + F.col("_ways") - 1)))
     # Cells are numbered almost consecutively, so this gives each its own task, where hashing would pile them up.
-    left, right = (side.repartitionById(cells.count, "_salt").groupBy("_cell", "_salt") for side in (dealt, copied))
-    return left.cogroup(right)
+    keys, answer_bytes = ["_cell", "_salt"], search.k * NEIGHBOUR_BYTES
+    return look_up_by_group(dealt, copied, keys, cells.count, hold, answer, schema, "_fold", answer_bytes)
