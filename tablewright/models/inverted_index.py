@@ -6,14 +6,15 @@ setting: it is measured against an exhaustive search for a sample of the queries
 instead probes every list that geometry cannot rule out.
 
 Neighbouring lists form a shard, and a query moves once to each shard in which it probes any list. Shards and their
-queries meet in tiles of bounded size, so a crowded list or a popular one is split like any other.
+queries meet in tiles of bounded size, so a crowded list or a popular one is split like any other. A task holds
+one copy of a tile's rows, and the queries pass them in chunks.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import pairwise
@@ -29,9 +30,10 @@ from tablewright.functions.names import columns
 from tablewright.functions.numeric import complete_or_null, is_complete
 from tablewright.models.base import FEATURES, ID
 from tablewright.models.centres import Centres, RunningNearest, in_chunks
-from tablewright.models.neighbours import FIELDS, NEIGHBOURS, NEIGHBOURS_TYPE
+from tablewright.models.neighbours import FIELDS, NEIGHBOUR_BYTES, NEIGHBOURS, NEIGHBOURS_TYPE
 from tablewright.models.point_index import MAX_COORDINATE
-from tablewright.operators.tiles import GROUP, SALT, meet_in_tiles
+from tablewright.operators.lookups import look_up_by_group
+from tablewright.operators.tiles import GROUP, SALT, TILE, deal_into_tiles
 from tablewright.runtime import collect_tuples, concurrently, core_count, spread
 from tablewright.sources.workspace import checkpoint
 from tablewright.stages import saveable
@@ -230,8 +232,7 @@ class InvertedIndex:
         always_enough = np.searchsorted(smallest_first.cumsum(), self.k + 1) + 1
         n_probes = min(max(self.n_probes, always_enough), len(smallest_first))
 
-        @F.arrow_udf(VISITS_TYPE)
-        def visits_of(vectors: pa.Array, *reaches: pa.Array) -> pa.Array:
+        def route(vectors: pa.Array, *reaches: pa.Array) -> pa.Array:
             present, matrix = np.flatnonzero(vectors.is_valid()), _matrix(vectors, width)
             if reaches:
                 rows, lists = centres.within_reach(matrix, reaches[0].to_numpy()[present])
@@ -246,6 +247,12 @@ class InvertedIndex:
             first_visits = np.searchsorted(owners[starts], np.arange(len(vectors) + 1)).astype(np.int32)
             return pa.ListArray.from_arrays(first_visits, visits)
 
+        @F.arrow_udf(VISITS_TYPE)
+        def visits_of(*batch: pa.Array) -> pa.Array:
+            # A query may probe every list, so fewer are routed at once as the lists become more.
+            chunks = in_chunks(np.arange(len(batch[0])), len(sizes))
+            return pa.concat_arrays([route(*(values.take(some) for values in batch)) for some in chunks])
+
         visits = visits_of("_vector") if reach is None else visits_of("_vector", reach)
         return spread(queries).withColumn("_visits", visits)
 
@@ -264,25 +271,34 @@ class InvertedIndex:
             across = max(round(shard_cells[shard] / TILE_CELLS), 1)
             ways[shard] = math.ceil(max(visit_cells / TILE_CELLS, comparisons / per_task / across)), across
 
-        def search_tile(asking: pa.Table, members: pa.Table) -> pa.Table:
-            members, probed = members.sort_by(LIST), asking["_lists"].combine_chunks()
-            sides = _matrix(asking["_vector"], width), _matrix(members[FEATURES], width)
-            nearest = RunningNearest(*sides, members[ID].to_numpy(), k)
+        def hold(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+            # The buffer grows in place, where joining the batches would hold every vector twice.
+            vectors, parts = bytearray(), []
+            for batch in batches:
+                vectors += _matrix(batch[FEATURES], width).tobytes()
+                parts.append([np.array(batch[name]) for name in (LIST, *FIELDS)])
+            fields = dict(zip((LIST, *FIELDS), map(np.concatenate, zip(*parts))))
+            return np.frombuffer(vectors).reshape(-1, width), fields
+
+        def search_tile(tile: tuple[np.ndarray, dict[str, np.ndarray]], asking: pa.Table) -> pa.Table:
+            (vectors, members), probed = tile, asking["_lists"].combine_chunks()
+            nearest = RunningNearest(_matrix(asking["_vector"], width), vectors, members[ID], k)
             by_list = np.argsort(lists := probed.flatten().to_numpy(), kind="stable")
             visitors, lists = np.repeat(np.arange(len(asking)), probed.value_lengths())[by_list], lists[by_list]
-            numbers, starts = np.unique(members[LIST].to_numpy(), return_index=True)
-            for number, (start, end) in zip(numbers, pairwise([*starts, len(members)])):
-                own = slice(lists.searchsorted(number), lists.searchsorted(number, side="right"))
-                nearest.compare(visitors[own], np.arange(start, end), centres[number])
+            numbers, starts = np.unique(members[LIST], return_index=True)
+            for number, (start, end) in zip(numbers, pairwise([*starts, len(vectors)])):
+                if len(own := visitors[lists.searchsorted(number) : lists.searchsorted(number, side="right")]):
+                    nearest.compare(own, np.arange(start, end), centres[number])
 
             filled = np.isfinite(nearest.distances)
-            values = [nearest.distances[filled], *(members[name].to_numpy()[nearest.rows[filled]] for name in FIELDS)]
+            values = [nearest.distances[filled], *(members[name][nearest.rows[filled]] for name in FIELDS)]
             offsets = np.cumulative_sum(filled.sum(axis=1), include_initial=True, dtype=np.int32)
             found = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(values, ["distance", *FIELDS]))
             return pa.table({"_query": asking["_query"], "_found": found})
 
-        tiles = meet_in_tiles(visits.drop("_candidates"), rows, ways)
-        return tiles.applyInArrow(search_tile, f"_query long, _found {NEIGHBOURS_TYPE}")
+        *sides, n_tasks = deal_into_tiles(visits.drop("_candidates"), rows, ways)
+        reply = f"_query long, _found {NEIGHBOURS_TYPE}"
+        return look_up_by_group(*sides, [TILE], n_tasks, hold, search_tile, reply, LIST, k * NEIGHBOUR_BYTES)
 
 
 def search_other_folds(rows: DataFrame, n_resamples: int, n_folds: int, k: int, recall: float) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tablewright.runtime import small_frame, task_count
@@ -15,7 +15,18 @@ MAX_TASKS_PER_SLOT = 16
 
 
 def meet_in_tiles(left: DataFrame, right: DataFrame, ways: Mapping[int, tuple[int, int]]) -> PandasCogroupedOps:
-    """Cogroup two tables so that a left and a right row of the same ``_group`` meet in exactly one tile.
+    """Cogroup two tables by the tiles of :func:`deal_into_tiles`."""
+    *sides, n_tasks = deal_into_tiles(left, right, ways)
+    # Tiles are numbered consecutively, so this loads all tasks alike, where hashing would pile some up.
+    in_rows, in_columns = (side.repartitionById(n_tasks, TILE).groupBy(TILE) for side in sides)
+    return in_rows.cogroup(in_columns)
+
+
+def deal_into_tiles(
+    left: DataFrame, right: DataFrame, ways: Mapping[int, tuple[int, int]]
+) -> tuple[DataFrame, DataFrame, int]:
+    """Both tables with ``_tile``, so that a left and a right row of the same ``_group`` share exactly one tile, and
+    the number of tasks for those tiles.
 
     ``ways`` says for each group into how many blocks its left and its right rows are dealt, by their ``_salt``. A
     tile is one block of each side, so a row moves once per block of the other side and not once per partner.
@@ -27,13 +38,10 @@ def meet_in_tiles(left: DataFrame, right: DataFrame, ways: Mapping[int, tuple[in
     layout = F.broadcast(small_frame(spark, rows, f"{GROUP} long, _first int, _down int, _across int"))
     first, down, across = F.col("_first"), F.col("_down"), F.col("_across")
 
-    def placed(side: DataFrame, start: Column, count: Column, step: Column) -> GroupedData:
+    def placed(side: DataFrame, start: Column, count: Column, step: Column) -> DataFrame:
         tiles = F.explode(F.sequence(start, start + (count - 1) * step, step))
-        copies = side.join(layout, GROUP).withColumn(TILE, tiles).drop(SALT, "_first", "_down", "_across")
-        # Tiles are numbered consecutively, so this loads all tasks alike, where hashing would pile some up.
-        n_tasks = min(max(n_tiles, 1), MAX_TASKS_PER_SLOT * task_count(spark))
-        return copies.repartitionById(n_tasks, TILE).groupBy(TILE)
+        return side.join(layout, GROUP).withColumn(TILE, tiles).drop(SALT, "_first", "_down", "_across")
 
     in_rows = placed(left, first + F.pmod(SALT, down).cast("int") * across, across, F.lit(1))
     in_columns = placed(right, first + F.pmod(SALT, across).cast("int"), down, across)
-    return in_rows.cogroup(in_columns)
+    return in_rows, in_columns, min(max(n_tiles, 1), MAX_TASKS_PER_SLOT * task_count(spark))
