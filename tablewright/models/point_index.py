@@ -15,6 +15,7 @@ ROUNDING = 1e-12
 LEAF_POINTS = 640
 QUERIES_AT_ONCE = 16_384
 MAX_DISTANCES_AT_ONCE = 1 << 17
+MAX_NEW_PAIRS = 1 << 18
 # Up to here, squared distances are still finite.
 MAX_COORDINATE = 1e140
 
@@ -133,11 +134,12 @@ class PointIndex:
         return np.maximum(radius / (1 + slack), np.minimum(gap, radius))
 
     def _candidates(self, queries: np.ndarray, radius: np.ndarray, slack: float) -> tuple[np.ndarray, ...]:
-        """Query, point and distance of the pairs within the radius.
+        """Query, point and distance of pairs within the radius, among them each query's k nearest.
 
-        A matrix product shortlists them, and only those are measured exactly.
+        A matrix product shortlists them, and only those are measured exactly. A loose radius can hold any number
+        of points, so whenever many pairs have gathered, those beyond their query's k-th are dropped.
         """
-        parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        parts, n_new = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
         for leaf, rows in self.tree.reach(queries, self._reach(queries, radius, slack)):
             own, members = self.leaves[leaf][0], self.tree.members[leaf]
             for chunk, excess, _ in self._excess(leaf, queries, rows, radius):
@@ -146,6 +148,9 @@ class PointIndex:
                 query, member = chunk[row], hits - row * len(own)
                 squared = _squared_norms(queries.take(query, axis=0) - own.take(member, axis=0))
                 parts.append((query, members[member], np.sqrt(squared)))
+                n_new += len(query)
+                if n_new > MAX_NEW_PAIRS:
+                    parts, n_new = [_nearest_pairs(parts, self.k)], 0
         return tuple(map(np.concatenate, zip(*parts)))
 
     def search(self, queries: np.ndarray, radius: np.ndarray | None, slack: float) -> tuple[np.ndarray, np.ndarray]:
@@ -174,6 +179,13 @@ class PointIndex:
         return positions[first_copy], distances[first_copy]
 
 
+def _nearest_pairs(parts: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """Of several parts of queries, points and distances, the pairs that are among their query's first k."""
+    pairs = tuple(map(np.concatenate, zip(*parts)))
+    best, _ = _first_per_query(*pairs, k)
+    return tuple(values[best] for values in pairs)
+
+
 def _first_per_query(query: np.ndarray, point: np.ndarray, distance: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Which pairs are among their query's first k by distance and then point, and in which place."""
     # A fast integer sort, by query and the leading bits of the distance, leaves only ties for the exact sort.
