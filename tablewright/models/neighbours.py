@@ -39,7 +39,9 @@ NEIGHBOURS = "neighbours"
 FIELDS = (ID, CLASS_INDEX, "copies")
 NEIGHBOURS_TYPE = f"array<struct<distance: double, {ID}: long, {CLASS_INDEX}: int, copies: int>>"
 NEIGHBOUR_BYTES = 24
-ROWS_PER_CELL = 200_000
+# A task's memory follows the size of its cell. Only an approximate search's results depend on that size.
+ROWS_PER_EXACT_CELL = 100_000
+ROWS_PER_APPROXIMATE_CELL = 200_000
 MIN_APPROXIMATE_CELLS = 16
 MAX_LEAVES = 1 << 17
 MAX_SAMPLE_ROWS = 1 << 21
@@ -180,7 +182,7 @@ class _Cells:
 def _cut_space(points: DataFrame, n_rows: int, n_resamples: int, search: Search) -> _Cells:
     """Cells of about equal population, from a sample of bounded size."""
     least = MIN_APPROXIMATE_CELLS if search.slack else 2 * core_count(points.sparkSession)
-    wanted = max(least, n_rows / ROWS_PER_CELL)
+    wanted = max(least, n_rows / (ROWS_PER_APPROXIMATE_CELL if search.slack else ROWS_PER_EXACT_CELL))
     n_leaves = min(math.ceil(wanted / n_resamples), MAX_LEAVES)
     share = min(SAMPLE_ROWS_PER_LEAF * n_leaves, MAX_SAMPLE_ROWS) / n_rows
     sample = points.where(uniform(0, ID, "_resample") < share).select("_vector")

@@ -53,3 +53,9 @@ def test_nested_and_null_columns_of_the_queries_come_back_unchanged(spark, no_br
     }
     queries = rows.withColumns(extra)
     assert_rows(NearestNeighbours(k=2).fit(rows).with_neighbours(queries).drop("neighbours"), queries.collect())
+
+
+def test_the_cells_of_an_exact_search_stay_small_in_a_large_table(spark):
+    vector = F.array(F.rand(1), F.rand(2)).alias("_vector")
+    points = spark.range(3_000_000).select("id", vector, F.lit(0).alias("_resample"))
+    assert neighbours._cut_space(points, 3_000_000, 1, neighbours.Search(2, 5)).rows_per_cell <= 100_000
