@@ -91,11 +91,13 @@ class Blocks:
 
 
 @contextmanager
-def packed(rows: DataFrame, to_block: Callable[[pa.Table], Block], tasks: float) -> Iterator[Blocks]:
+def packed(
+    rows: DataFrame, to_block: Callable[[pa.Table], Block], tasks: float, block_bytes: int = BLOCK_BYTES
+) -> Iterator[Blocks]:
     """Cache rows as blocks of NumPy arrays, so that an iterative fit converts them once rather than per pass.
 
-    ``tasks`` is how many tasks one pass has work for. The cache spills to disk, and a lost block is
-    rebuilt from its lineage.
+    ``tasks`` is how many tasks one pass has work for. A block is made of about ``block_bytes`` of rows. The
+    cache spills to disk, and a lost block is rebuilt from its lineage.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +105,7 @@ def packed(rows: DataFrame, to_block: Callable[[pa.Table], Block], tasks: float)
         for batch in batches:
             pending.append(batch)
             size += batch.nbytes
-            if size >= BLOCK_BYTES:
+            if size >= block_bytes:
                 yield _as_row(to_block(pa.Table.from_batches(pending)))
                 pending, size = [], 0
         if pending:

@@ -24,6 +24,8 @@ MAX_SUMMED_CELLS = 1 << 19
 CELLS_PER_GROUP = 1 << 17
 MAX_CELLS_PER_TASK = 1 << 23
 ROW_VISITS_PER_TASK = 100_000
+# Binning and counting a block take several times its size.
+BLOCK_BYTES = 4 << 20
 
 Shape = tuple[int, int, int]
 
@@ -225,7 +227,8 @@ def grow_trees(rows: DataFrame, n_rows: int, edges: np.ndarray, n_classes: int,
     root = Tree(np.array([-1]), np.array([-1]), np.array([-1]), np.zeros((1, n_classes)))
     frontiers = [_Frontier(plan, root, np.array([0])) for plan in plans]
     tasks = n_rows * len(plans) / ROW_VISITS_PER_TASK
-    with packed(rows.select(FEATURES, CLASS_INDEX, "copies", "resample", "fold"), to_block, tasks) as blocks:
+    needed = rows.select(FEATURES, CLASS_INDEX, "copies", "resample", "fold")
+    with packed(needed, to_block, tasks, BLOCK_BYTES) as blocks:
         for depth in range(max(plan.max_depth for plan in plans)):
             growing = {n: f for n, f in enumerate(frontiers) if len(f.nodes) and depth < f.plan.max_depth}
             if not growing:
