@@ -7,7 +7,7 @@ they are kept sparse and shuffled by group of nodes, so that only the chosen spl
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -15,14 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tablewright.arrays import Block, Blocks, packed, to_lists, to_matrix, unpack
+from tablewright.arrays import Block, Blocks, packed, release_memory, to_lists, to_matrix, unpack
 from tablewright.models.base import CLASS_INDEX, FEATURES
 from tablewright.runtime import core_count
 from tablewright.stages import saveable
 
 MAX_SUMMED_CELLS = 1 << 19
 CELLS_PER_GROUP = 1 << 17
-MAX_CELLS_PER_TASK = 1 << 23
+MAX_CELLS_PER_TASK = 1 << 19
 ROW_VISITS_PER_TASK = 100_000
 # Binning and counting a block take several times its size.
 BLOCK_BYTES = 4 << 20
@@ -108,6 +108,20 @@ def _add_up(cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
     return occupied, np.bincount(position, weights).astype(float)
 
 
+def _sparse_totals(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`_add_up` over many parts, in several instalments if the occupied cells are too many to hold."""
+    held, n_new = [], 0
+    for cells, weights in parts:
+        held.append((cells, weights))
+        n_new += len(cells)
+        if n_new > MAX_CELLS_PER_TASK:
+            held, n_new = [_add_up(*map(np.concatenate, zip(*held)))], 0
+            if len(held[0][0]) > MAX_CELLS_PER_TASK:
+                yield held.pop()
+    if held:
+        yield _add_up(*map(np.concatenate, zip(*held)))
+
+
 def _purity(counts: np.ndarray, criterion: str) -> np.ndarray:
     """A side's size times its negated impurity, up to a constant; minus infinity for an empty side."""
     size = counts.sum(axis=-1)
@@ -153,29 +167,23 @@ def _splits_by_shuffle(blocks: Blocks, frontiers: dict[int, _Frontier], shape: S
     group_cells = group_nodes * node_cells
     rules = {number: (frontier.plan.criterion, len(frontier.nodes)) for number, frontier in frontiers.items()}
 
-    def emit(totals: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for number, (cells, weights) in totals.items():
-            groups, starts = np.unique(cells // group_cells, return_index=True)
-            offsets = np.append(starts, len(cells)).astype(np.int32)
-            yield pa.record_batch({
-                "tree": np.full(len(groups), number),
-                "group": groups,
-                "cells": pa.ListArray.from_arrays(offsets, (cells % group_cells).astype(np.int32)),
-                "weights": pa.ListArray.from_arrays(offsets, weights),
-            })
-        totals.clear()
+    def by_group(number: int, cells: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+        groups, starts = np.unique(cells // group_cells, return_index=True)
+        offsets = np.append(starts, len(cells)).astype(np.int32)
+        return pa.record_batch({
+            "tree": np.full(len(groups), number),
+            "group": groups,
+            "cells": pa.ListArray.from_arrays(offsets, (cells % group_cells).astype(np.int32)),
+            "weights": pa.ListArray.from_arrays(offsets, weights),
+        })
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for block in unpack(batches):
+        # Binned rows are far smaller than the histograms of all trees, so the trees take turns on a batch.
+        for batch in batches:
             for number, frontier in frontiers.items():
-                found = _add_up(*_count_block(block, frontier, shape))
-                if number in totals:
-                    found = _add_up(*map(np.concatenate, zip(totals[number], found)))
-                totals[number] = found
-            if sum(len(cells) for cells, _ in totals.values()) > MAX_CELLS_PER_TASK:
-                yield from emit(totals)
-        yield from emit(totals)
+                parts = (_count_block(block, frontier, shape) for block in unpack([batch]))
+                yield from (by_group(number, *totals) for totals in _sparse_totals(parts))
+        release_memory()
 
     def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, first = key[0].as_py(), key[1].as_py() * group_nodes
